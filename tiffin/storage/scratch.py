@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tiffin.session import concurrently
 from tiffin.storage.files import Location, NewFolder, parquet_writer
 
+_application_folders: dict[tuple[str, str], NewFolder] = {}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     """A new folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
@@ -18,14 +21,12 @@ def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"file://{tempfile.gettempdir()}"
-    return _application_folder(Location(spark, root)).new_folder(label)
-
-
-@cache
-def _application_folder(root: Location) -> NewFolder:
-    folder = root.new_folder("tiffin")
-    folder.discard_on_exit()
-    return folder
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _application_folders:
+        folder = Location(spark, root).new_folder("tiffin")
+        folder.discard_on_exit()
+        _application_folders[key] = folder
+    return _application_folders[key].new_folder(label)
 
 
 class Scratch:
@@ -62,3 +63,8 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them until the application ends."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several DataFrames side by side."""
+    return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
