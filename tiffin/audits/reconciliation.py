@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.money import MEASURE_TOTAL, MONEY_TOTAL, sum_measure, sum_money
 from tiffin.functions.times import OPEN_END, month_start, time_literal
 from tiffin.operators.history import as_of
-from tiffin.operators.quality import accepted
-from tiffin.plans import parsing, payouts
+from tiffin.plans import parsing
 from tiffin.plans.views import OrderViews, SalesViews
 from tiffin.reports.histories import observed_prices
 from tiffin.storage.scratch import materialize
@@ -44,11 +43,7 @@ def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def payout_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Both marts by month: revenue credited to no courier, all payouts, and what the platform keeps."""
-    views = SalesViews.of(spark, folder)
-    totals = materialize(views.order_totals)
-    settlements = payouts.check_settlements(totals, views.restaurants)
-    ledger = payouts.check_ledger(payouts.credited_orders(totals, views.order_deliveries), views.couriers)
-    return reconcile_marts(accepted(settlements), accepted(ledger))
+    return reconcile_marts(*SalesViews.of(spark, folder).both_marts())
 
 
 def reconcile_marts(settlements: DataFrame, ledger: DataFrame) -> DataFrame:

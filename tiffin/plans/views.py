@@ -121,6 +121,13 @@ class SalesViews(OrderViews):
     def ledger(self) -> DataFrame:
         return accepted(self.checked_ledger)
 
+    def both_marts(self) -> tuple[DataFrame, DataFrame]:
+        """The settlements and the ledger, from order totals that are computed only once."""
+        totals = materialize(self.order_totals)
+        credits = payouts.credited_orders(totals, self.order_deliveries)
+        settlements = payouts.check_settlements(totals, self.restaurants)
+        return accepted(settlements), accepted(payouts.check_ledger(credits, self.couriers))
+
 
 def _with_id(dimension: DataFrame, key: str) -> DataFrame:
     return dimension.withColumn("id", hashed_id([key]))
