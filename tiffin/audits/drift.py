@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.documents import document_fields, parse_documents
@@ -15,41 +15,37 @@ from tiffin.operators.merge import compare, latest_per_key
 from tiffin.operators.ordered import following, previous, running_max, scan
 from tiffin.plans import staging
 from tiffin.sources.raw import TIME_COLUMNS, Sources, spread
+from tiffin.storage.scratch import materialize
 
 POLLING_INTERVAL = timedelta(minutes=15)
 JSON_COLUMNS = {"order_docs": "object_value", "user_docs": "object_value", "bonus_outbox": "event_value"}
 
 
-def document_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+def profile_fields(sources: Sources) -> DataFrame:
     """Each top-level JSON field and type in the raw documents: how often it occurs, from when to when."""
-    sources = Sources.from_folder(spark, folder)
-    texts = reduce(
-        DataFrame.union,
-        (
-            sources[name].selectExpr(f"'{name}' AS source", f"{TIME_COLUMNS[name]} AS seen", f"{column} AS text")
-            for name, column in JSON_COLUMNS.items()
-        ),
+    texts = (
+        sources[name].selectExpr(f"'{name}' AS source", f"{TIME_COLUMNS[name]} AS seen", f"{column} AS text")
+        for name, column in JSON_COLUMNS.items()
     )
     return (
-        document_fields(spread(texts), "text")
+        document_fields(spread(reduce(DataFrame.union, texts)), "text")
         .groupBy("source", "field", "json_type")
         .agg(F.expr("count(*) AS row_count"), F.expr("min(seen) AS first_seen"), F.expr("max(seen) AS last_seen"))
     )
 
 
-def outbox_late_events(spark: SparkSession, folder: str, tolerance: timedelta = POLLING_INTERVAL) -> DataFrame:
-    """Events committed after others that are newer by more than ``tolerance``. A time cursor would miss them."""
-    events = Sources.from_folder(spark, folder)["bonus_outbox"].select("id", "event_ts", "event_type").distinct()
+def late_events(outbox: DataFrame, tolerance: timedelta = POLLING_INTERVAL) -> DataFrame:
+    """Events committed after others that are newer by more than ``tolerance``."""
+    events = outbox.select("id", "event_ts", "event_type").distinct()
     # The running maximum includes the event itself, which makes no difference to one that is late.
     events = scan(events, [], ["id"], newest_before=running_max("event_ts"))
     own, newest = F.col("event_ts"), F.col("newest_before")
     return events.where(newest - own > F.lit(tolerance)).withColumn("late_seconds", seconds_between(own, newest))
 
 
-def courier_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_changes(courier_feed: DataFrame) -> DataFrame:
     """Couriers added, renamed or removed from one full snapshot to the next."""
-    key = ["courier_id", "fetched_at"]
-    feed = staging.COURIERS.valid(Sources.from_folder(spark, folder)["courier_feed"])
+    key, feed = ["courier_id", "fetched_at"], staging.COURIERS.valid(courier_feed)
     names = latest_per_key(feed.withColumnRenamed("id", "courier_id"), key)
     snapshots = scan(feed.select("fetched_at").distinct(), [], ["fetched_at"], next_fetch=following("fetched_at"))
     expected = lookup(names, snapshots.dropna(), "fetched_at", "inner").selectExpr(
@@ -63,11 +59,11 @@ def courier_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def order_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+def status_changes(order_docs: DataFrame) -> DataFrame:
     """Each change of an order's status between its readable versions, and how long it took."""
-    documents = staging.ORDERS.pending(Sources.from_folder(spark, folder)["order_docs"])
-    versions = (
-        parse_documents(latest_per_key(documents, ["object_id", "update_ts"]), "object_value", "final_status: string")
+    documents = latest_per_key(staging.ORDERS.pending(order_docs), ["object_id", "update_ts"])
+    versions = materialize(
+        parse_documents(documents, "object_value", "final_status: string")
         .selectExpr("object_id AS order_key", "update_ts AS changed_at", "document.final_status AS status")
         .where("status IS NOT NULL")
     )

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.documents import parse_documents
-from tiffin.operators.joins import lookup
 from tiffin.operators.quality import missing_parents
 from tiffin.plans import staging
-from tiffin.plans.views import OrderViews
+from tiffin.plans.views import Views
 from tiffin.sources.raw import Sources, spread
 
 # What is meant to identify a row in each raw table.
@@ -24,24 +23,22 @@ SOURCE_KEYS = {
 }
 
 
-def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_keys(sources: Sources) -> DataFrame:
     """Keys held by several raw rows. ``distinct_rows`` is 1 for mere repeats and more for conflicts."""
-    sources = Sources.from_folder(spark, folder)
-    return reduce(DataFrame.union, (_repeated_keys(name, sources[name], key) for name, key in SOURCE_KEYS.items()))
+    return reduce(DataFrame.union, (_repeated_in(name, sources[name], key) for name, key in SOURCE_KEYS.items()))
 
 
-def _repeated_keys(source: str, raw: DataFrame, key: tuple[str, ...]) -> DataFrame:
+def _repeated_in(source: str, raw: DataFrame, key: tuple[str, ...]) -> DataFrame:
     versions = raw.dropna(subset=list(key)).groupBy(raw.columns).agg(F.expr("count(*) AS copies"))
     keys = versions.groupBy(*key).agg(F.expr("sum(copies) AS row_count"), F.expr("count(*) AS distinct_rows"))
     first, second, *_ = (*key, "''")
     return keys.where("row_count > 1").selectExpr(
-        f"'{source}' AS source", f"CAST({first} AS string) AS key_1", f"{second} AS key_2", "row_count", "distinct_rows"
+        f"'{source}' AS source", f"string({first}) AS key_1", f"{second} AS key_2", "row_count", "distinct_rows"
     )
 
 
-def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+def dangling_references(views: Views) -> DataFrame:
     """Ids by which one source system names something that the warehouse does not hold."""
-    views = OrderViews.of(spark, folder)
     deliveries, accounts = views.staged_deliveries, views.staged(staging.ACCOUNTS)
     relations = {
         "delivery_order": missing_parents(deliveries, "order_id", views.staged(staging.ORDERS), "object_id"),
@@ -52,18 +49,17 @@ def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS relation", "*") for name, rows in relations.items()))
 
 
-def approx_hot_keys(spark: SparkSession, folder: str, min_percent: float = 1) -> DataFrame:
+def hot_keys(order_docs: DataFrame, delivery_feed: DataFrame, min_percent: float = 1) -> DataFrame:
     """Couriers, restaurants and users named by at least ``min_percent`` of the raw rows of their kind.
 
     Counts combine within each task before the shuffle, so exact ones cost little and are given.
     """
-    sources = Sources.from_folder(spark, folder)
-    orders = parse_documents(
-        spread(sources["order_docs"]), "object_value", "restaurant: struct<id: string>, user: struct<id: string>"
-    )
-    keys = orders.selectExpr(
+    parents = "restaurant: struct<id: string>, user: struct<id: string>"
+    of_orders = parse_documents(spread(order_docs), "object_value", parents).selectExpr(
         "stack(2, 'restaurant', document.restaurant.id, 'user', document.user.id) AS (kind, key_value)"
-    ).union(sources["delivery_feed"].selectExpr("'courier'", "courier_id"))
+    )
+    keys = of_orders.union(delivery_feed.selectExpr("'courier'", "courier_id"))
     counts = keys.dropna().groupBy("kind", "key_value").agg(F.expr("count(*) AS estimated_rows"))
     totals = counts.groupBy("kind").agg(F.expr("sum(estimated_rows) AS total_rows"))
-    return lookup(counts, totals, "kind").where(f"estimated_rows * 100 >= total_rows * {min_percent}")
+    # The totals are three rows, one per kind.
+    return counts.join(F.broadcast(totals), "kind").where(f"estimated_rows * 100 >= total_rows * {min_percent}")

@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import MEASURE_TOTAL, MONEY_TOTAL, sum_measure, sum_money
 from tiffin.functions.times import OPEN_END, month_start, time_literal
 from tiffin.operators.history import as_of
-from tiffin.plans import parsing
-from tiffin.plans.views import OrderViews, SalesViews
-from tiffin.reports.histories import observed_prices
-from tiffin.storage.scratch import materialize
+from tiffin.operators.joins import lookup
+from tiffin.operators.quality import rejected
+from tiffin.plans import parsing, payouts
+from tiffin.plans.dimensions import IS_DELIVERED
+from tiffin.plans.tables import COURIER_LEDGER
+from tiffin.storage.scratch import materialize, materialize_all
 
 
-def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed orders whose booked revenue is missing, or differs by any amount from the sum of their items."""
-    views = SalesViews.of(spark, folder)
-    ordered = (
-        parsing.item_lines(views.parsed_orders)
-        .groupBy("order_key")
-        .agg(sum_measure(F.expr("price * quantity")).alias("ordered"))
-    )
-    paid = views.paid_lines.groupBy("order_key").agg(sum_measure("total_sum").alias("paid_sum"))
+def reconcile_orders(orders: DataFrame, parsed_orders: DataFrame, sales: DataFrame) -> DataFrame:
+    """The ``orders`` whose booked revenue is missing, or differs by any amount from the sum of their items."""
+    items = parsing.item_lines(parsed_orders)
+    ordered = items.groupBy("order_key").agg(sum_measure(F.expr("price * quantity")).alias("ordered"))
+    paid = sales.groupBy("order_key").agg(sum_measure("total_sum").alias("paid_sum"))
     return (
-        views.closed_orders.join(ordered, "order_key", "left")
+        orders.join(ordered, "order_key", "left")
         .join(paid, "order_key", "left")
         .selectExpr("*", f"CAST(coalesce(ordered, 0) AS {MEASURE_TOTAL}) AS items_sum")
         .where("NOT (paid_sum <=> items_sum)")
@@ -41,11 +39,6 @@ def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def payout_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Both marts by month: revenue credited to no courier, all payouts, and what the platform keeps."""
-    return reconcile_marts(*SalesViews.of(spark, folder).both_marts())
-
-
 def reconcile_marts(settlements: DataFrame, ledger: DataFrame) -> DataFrame:
     """Monthly sums of the two marts' rounded values. Both show the fee, and it is counted once."""
     restaurants = settlements.selectExpr(
@@ -76,13 +69,36 @@ def reconcile_marts(settlements: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def payment_price_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Every payment line's price beside the list price that its product had at the time of the event."""
-    views = OrderViews.of(spark, folder)
-    lines = parsing.payment_lines(views.parsed_payments).selectExpr(
+def explain_uncredited(totals: DataFrame, order_deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
+    """The order totals that are in no row of the ledger, each with a ``reason``.
+
+    That is ``no_delivery`` if the order has no usable delivery, ``unknown_courier``, or else the reason
+    for which its courier's month is withheld.
+    """
+    deliveries = order_deliveries.select("order_key", "delivery_id", "courier_id", "rate", "tip_sum")
+    orders = totals.select("order_key", "restaurant_id", "order_ts", "line_count", "total_sum")
+    orders = materialize(orders.join(deliveries, "order_key", "left"))
+    withheld = rejected(payouts.check_ledger(orders.where(IS_DELIVERED), couriers))
+    dated = orders.selectExpr("*", *payouts.LEDGER_MONTH)
+    explained = lookup(dated, withheld.select(*COURIER_LEDGER.key, "reason"), COURIER_LEDGER.key).selectExpr(
+        "order_key",
+        "restaurant_id",
+        "courier_id",
+        "order_ts",
+        "total_sum",
+        """CASE WHEN delivery_id IS NULL THEN 'no_delivery'
+                WHEN courier_id IS NULL THEN 'unknown_courier'
+                ELSE reason END AS reason""",
+    )
+    return rejected(explained)
+
+
+def compare_prices(payments: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each line of the parsed ``payments`` with the last of the ``prices`` observed at or before its event."""
+    lines = parsing.payment_lines(payments).selectExpr(
         "event_id", "position", "product_id", "price AS charged_price", "event_ts AS at"
     )
-    prices = observed_prices(views.parsed_orders, views.restaurants).withColumnRenamed("update_ts", "at")
+    lines, prices = materialize_all(lines, prices.withColumnRenamed("update_ts", "at"))
     list_price = F.when(F.col("at") < time_literal(OPEN_END), F.col("product_price")).alias("list_price")
     return (
         as_of(lines, prices, ["product_id"], "at", ["event_id", "position"])
@@ -91,15 +107,14 @@ def payment_price_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def payout_audit_sample(spark: SparkSession, folder: str, label: str = "audit", draws: int = 3) -> DataFrame:
-    """A few orders from each restaurant's month, drawn in a way that an outside auditor can repeat.
+def draw_sample(totals: DataFrame, label: str, draws: int = 3) -> DataFrame:
+    """From each restaurant's month, the ``draws`` orders with the smallest SHA-256 of ``label:order_key``.
 
-    The orders with the smallest SHA-256 of ``label:order_key`` are drawn. ``weight`` is the number of
-    orders that each one stands for.
+    ``weight`` is the number of orders that each one stands for.
     """
     group = ["restaurant_id", "month_start"]
-    totals = SalesViews.of(spark, folder).order_totals
-    orders = materialize(totals.select("order_key", "restaurant_id", month_start("order_ts").alias("month_start"), "total_sum"))
+    dated = totals.withColumn("month_start", month_start("order_ts"))
+    orders = materialize(dated.select("order_key", *group, "total_sum"))
     ticket = F.sha2(F.concat(F.lit(f"{label}:"), "order_key"), 256)
     # Spark applies a small rank limit inside every task first, so a large group is never gathered.
     drawn = orders.withColumn("draw", F.row_number().over(Window.partitionBy(group).orderBy(ticket)))
@@ -107,7 +122,6 @@ def payout_audit_sample(spark: SparkSession, folder: str, label: str = "audit",
     return (
         drawn.where(f"draw <= {draws}")
         .join(sizes, group)
-        .selectExpr(
-            "order_key", *group, "draw", "total_sum", "group_orders", f"group_orders / least(group_orders, {draws}) AS weight"
-        )
+        .select("order_key", *group, "draw", "total_sum", "group_orders")
+        .selectExpr("*", f"group_orders / least(group_orders, {draws}) AS weight")
     )

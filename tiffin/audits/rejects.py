@@ -1,30 +1,25 @@
-"""The rows that each layer sets aside, and why."""
+"""The rows that the loads set aside, and why."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.operators import quality
 from tiffin.operators.quality import OnError
 from tiffin.plans import detail, dimensions, staging, tables
-from tiffin.plans.queries import loaded_through
-from tiffin.plans.views import SalesViews
-from tiffin.sources.raw import Sources
+from tiffin.storage.warehouse import Warehouse
 
 # All that a delivery record must satisfy on its way through staging into the dimension.
 DELIVERY_RULES = (*staging.DELIVERIES.rules, dimensions.RATE_IN_RANGE)
 
-
-def rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine of the order dimension: unreadable orders, and finished ones that do not resolve."""
-    warehouse = loaded_through(spark, folder, detail.ORDERS, deliveries=False)
-    return warehouse.read(tables.REJECTED_ORDERS).drop("object_value")
-
-
-def rejected_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine of the sales facts: single lines, and whole events under position -1."""
-    warehouse = loaded_through(spark, folder, detail.SALES, deliveries=False)
-    return warehouse.read(tables.REJECTED_PAYMENTS).drop("event_value")
+QUARANTINES = (
+    *(load.quarantine for load in (*staging.LOADS, *detail.LOADS) if load.quarantine),
+    tables.WITHHELD_SETTLEMENTS,
+    tables.WITHHELD_LEDGER,
+)
 
 
 def validate_deliveries(feed: DataFrame, on_error: OnError = OnError.QUARANTINE) -> tuple[DataFrame, DataFrame]:
@@ -36,13 +31,7 @@ def validate_deliveries(feed: DataFrame, on_error: OnError = OnError.QUARANTINE)
     return quality.accepted(quality.check(parsed, DELIVERY_RULES)).select(feed.columns), failing
 
 
-def delivery_violations(spark: SparkSession, folder: str, on_error: OnError = OnError.QUARANTINE) -> DataFrame:
-    """Every rule broken by every fetched delivery record, superseded ones included."""
-    _, failing = validate_deliveries(Sources.from_folder(spark, folder)["delivery_feed"], on_error)
-    return failing
-
-
-def ledger_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """The courier months withheld from the ledger, with the orders and revenue at stake."""
-    withheld = quality.rejected(SalesViews.of(spark, folder).checked_ledger)
-    return withheld.select(*tables.COURIER_LEDGER.key, "reason", "orders_count", "revenue")
+def count_quarantined(warehouse: Warehouse) -> DataFrame:
+    """How many rows each load is holding back at present, by ``job`` and ``reason``."""
+    held = (warehouse.read(spec).selectExpr(f"'{spec.name}' AS job", quality.REASON) for spec in QUARANTINES)
+    return reduce(DataFrame.union, held).groupBy("job", quality.REASON).agg(F.expr("count(*) AS rows_held"))

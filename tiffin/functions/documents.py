@@ -6,7 +6,7 @@ the digits as written and whether they were quoted, which :func:`amount` and :fu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import MEASURE, MONEY
@@ -19,13 +19,22 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "mismatch",
 }
+# The JSON type of a variant, by the first letters of its Spark type. All others are numbers.
+_JSON_TYPES = "map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null')"
 
 # An amount written as a string: digits with an optional minus and an optional fraction.
 _QUOTED_AMOUNT = r'^"(-?[0-9]+(?:\.[0-9]+)?)"$'
+# Amounts are read to this many places before they are rounded half to even.
+_PLACES_READ = 18
 # Past the sixth place, only "is any digit non-zero" can affect rounding to five places.
 _NONZERO_TAIL = r"(?<kept>\.[0-9]{6})0*[1-9][0-9]*$"
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Make the session's variant parser take the last of two equal names instead of refusing the text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_documents(rows: DataFrame, text: str, fields: str) -> DataFrame:
     """Add ``document``: the column ``text`` parsed into a struct of the declared ``fields``.
 
@@ -36,66 +45,62 @@ def parse_documents(rows: DataFrame, text: str, fields: str) -> DataFrame:
     Documents that fit the schema take one typed pass. Only the others are read a second time, by
     the slower variant parser.
     """
-    pair = f"array<struct<{fields}, {_MARK}: boolean>>"
-    wrapped = _wrapped(rows, text)
-    typed = F.from_json(wrapped, f"struct<{_MARK}: {pair}, mismatch: string>", _STANDARD_JSON)
-    forgiving = F.try_variant_get(F.try_parse_json(wrapped), f"$.{_MARK}", pair)
-    either = F.when(F.isnull("_typed.mismatch"), F.col(f"_typed.{_MARK}")).otherwise(forgiving)
+    accept_repeated_names(rows.sparkSession)
+    marked, pair = _with_marker(text), f"array<struct<{fields}, {_MARK}: boolean>>"
+    typed = F.from_json(marked, f"struct<{_MARK}: {pair}, mismatch: string>", _STANDARD_JSON)
+    either = F.when(F.isnull("_typed.mismatch"), F.col(f"_typed.{_MARK}")).otherwise(_forgiving(marked, pair))
     return (
-        rows.select("*", _once(typed).alias("_typed"))
-        .select("*", _once(either).alias("_pair"))
-        .selectExpr("*", f"IF(get(_pair, 1).{_MARK}, get(_pair, 0), NULL) AS document")
-        .drop("_typed", "_pair")
+        rows.withColumn("_typed", _once(typed))
+        .withColumn("_pair", _once(either))
+        .selectExpr("* EXCEPT (_typed, _pair)", f"IF(get(_pair, 1).{_MARK}, get(_pair, 0), NULL) AS document")
     )
 
 
 def document_fields(rows: DataFrame, text: str) -> DataFrame:
     """Each row once per top-level ``field`` of its JSON object, with the ``json_type`` of the value."""
-    pair = F.try_variant_get(F.try_parse_json(_wrapped(rows, text)), f"$.{_MARK}", "array<map<string, variant>>")
-    kind = "schema_of_variant(_value)"
+    accept_repeated_names(rows.sparkSession)
+    json_type = f"coalesce({_JSON_TYPES}[left(schema_of_variant(_value), 3)], 'number')"
     return (
-        rows.select("*", _once(pair).alias("_pair"))
+        rows.withColumn("_pair", _once(_forgiving(_with_marker(text), "array<map<string, variant>>")))
         .where(f"map_contains_key(get(_pair, 1), '{_MARK}')")
         .selectExpr("*", "explode(get(_pair, 0)) AS (field, _value)")
-        .selectExpr(
-            *rows.columns,
-            "field",
-            f"""CASE WHEN {kind} LIKE 'OBJECT%' THEN 'object'
-                     WHEN {kind} LIKE 'ARRAY%' THEN 'array'
-                     WHEN {kind} IN ('STRING', 'BOOLEAN') THEN lower({kind})
-                     WHEN {kind} = 'VOID' THEN 'null'
-                     ELSE 'number' END AS json_type""",
-        )
+        .selectExpr("* EXCEPT (_pair, _value)", f"{json_type} AS json_type")
     )
 
 
-def _wrapped(rows: DataFrame, text: str) -> Column:
-    """The text inside its marker array. Also lets the session's variant parser accept repeated names."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
-
-
-def _once(value: Column) -> Column:
-    """Evaluate ``value`` once per row: Catalyst copies projections into filters, but not generators."""
-    return F.explode_outer(F.array(value))
-
-
-def _amount_text(value: Column) -> Column:
-    """The digits of a JSON number or quoted amount; anything else stays text that casts to null."""
-    return F.regexp_replace(F.to_json(value), _QUOTED_AMOUNT, "$1")
-
-
 def amount(value: Column) -> Column:
     """A variant as money: two places, half away from zero. Null if it is no amount or too large."""
-    return _amount_text(value).try_cast(MONEY)
+    text = F.to_json(value)
+    return F.coalesce(text.try_cast(MONEY), _unquoted(text).try_cast(MONEY))
 
 
 def precise_amount(value: Column) -> Column:
     """A variant as a fact measure: five places, half to even. Null if it is no amount or too large."""
-    digits = F.regexp_replace(_amount_text(value), _NONZERO_TAIL, "${kept}1")
-    return F.bround(digits.try_cast("decimal(38,23)"), 5).try_cast(MEASURE)
+    text, exact = F.to_json(value), f"decimal(38,{_PLACES_READ})"
+    # Nearly all amounts are short numbers, and only the others pay for regular expressions.
+    short_number = F.when(F.octet_length(text) <= _PLACES_READ, text).try_cast(exact)
+    any_amount = F.regexp_replace(_unquoted(text), _NONZERO_TAIL, "${kept}1").try_cast(exact)
+    return F.bround(F.coalesce(short_number, any_amount), 5).try_cast(MEASURE)
 
 
 def integer(value: Column, width: str = "int") -> Column:
     """A variant that is a JSON integer and fits ``width``. Null for ``"2"``, ``2.0`` and the like."""
     return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast(width))
+
+
+def _with_marker(text: str) -> Column:
+    return F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+
+
+def _forgiving(marked: Column, pair: str) -> Column:
+    return F.try_variant_get(F.try_parse_json(marked), f"$.{_MARK}", pair)
+
+
+def _once(value: Column) -> Column:
+    """Evaluate ``value`` once per row: Catalyst copies projections into filters, but not generators."""
+    return F.explode_outer(F.array(value))
+
+
+def _unquoted(json_text: Column) -> Column:
+    """The digits of a quoted amount. Any other JSON text stays as it is."""
+    return F.regexp_replace(json_text, _QUOTED_AMOUNT, "$1")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType
 
@@ -47,4 +47,7 @@ def batch_bound(pending: DataFrame, column: str, size: int) -> Cursor | None:
     """
     if size < 1:
         raise ValueError(f"a batch needs at least one row, got {size}")
-    return high_water_mark(pending.select(column).orderBy(column).limit(size), column)
+    # Counting first bounds what is gathered by the number of shuffle partitions, not of input files.
+    earliest = pending.groupBy(column).count().orderBy(column).limit(size)
+    rows_before = F.sum("count").over(Window.orderBy(column)) - F.col("count")
+    return high_water_mark(earliest.withColumn("before", rows_before).where(f"before < {size}"), column)

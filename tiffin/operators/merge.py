@@ -17,17 +17,21 @@ RESTATED = "_restated"
 CHANGE = "_change"
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, key: Sequence[str], version: Sequence[str] = (), aggregates: Sequence[Column] = ()
+) -> DataFrame:
     """One row per key: the greatest by ``version``, then by the other columns, nulls lowest.
 
     The order is total, so the result does not depend on partitioning or on retries. Each task
     reduces its own rows first, so a key with very many versions does not gather in one place.
+    Named ``aggregates`` over all rows of a key are added as further columns.
     """
     ranked = [*version, *(name for name in rows.columns if name not in (*key, *version))]
-    if not ranked:
+    if not ranked and not aggregates:
         return rows.distinct()
-    latest = rows.groupBy(*key).agg(F.expr(f"max(struct({_listed(ranked)})) AS latest"))
-    return latest.selectExpr(*(f"`{name}`" if name in key else f"latest.`{name}`" for name in rows.columns))
+    latest = rows.groupBy(*key).agg(F.expr(f"max(struct({_listed(ranked)})) AS latest"), *aggregates)
+    own = (f"`{name}`" if name in key else f"latest.`{name}`" for name in rows.columns)
+    return latest.selectExpr(*own, f"* EXCEPT ({_listed([*key, 'latest'])})")
 
 
 def conform(rows: DataFrame, layout: StructType, defaults: Mapping[str, str] | None = None) -> DataFrame:
@@ -81,7 +85,7 @@ def merge(
         return f"IF({CHANGE} IN ({takes_new}), new.`{name}`, old.`{name}`) AS `{name}`"
 
     return (
-        old.join(new, list(key), "full")
+        new.join(old, list(key), "full")
         .selectExpr("*", f"{change} AS {CHANGE}")
         .selectExpr(
             *(f"`{name}`" if name in key else merged(name) for name in batch.columns),

@@ -78,7 +78,8 @@ def following(value: str) -> Scan:
 def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per scan, computed within each ``key`` in ascending ``order``.
 
-    The key may be empty and must not be null; key and order together must be unique.
+    The key may be empty and must not be null; key and order together must be unique. The rows are
+    computed twice, once to sample the ranges, so costly ones are best materialized first.
     """
     # Range bounds come from a sample. Writing the rows fixes them for both readers below.
     ranged = materialize(rows.repartitionByRange(*key, *order).withColumn(_RANGE, F.spark_partition_id()))

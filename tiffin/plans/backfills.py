@@ -40,12 +40,12 @@ def ingest_export(warehouse: Warehouse, path: str, load: StagingLoad = staging.O
     with Scratch(warehouse.spark) as scratch:
         lines = scratch.keep(read_export(warehouse.spark, path))
         documents = load.pending(accepted(lines))
-        corrupt = staging.quarantine_records(rejected(lines), ["object_value"])
+        corrupt = staging.with_record(rejected(lines), ["object_value"])
         versions, *_ = concurrently(
             warehouse.spark,
             lambda: materialize(documents.groupBy("object_id").agg(F.expr("count(*) AS versions"))),
-            lambda: table.upsert(documents),
-            lambda: warehouse.table(CORRUPT_EXPORT_LINES).upsert(corrupt),
+            lambda: table.upsert(load.table.latest(documents)),
+            lambda: warehouse.table(CORRUPT_EXPORT_LINES).upsert(corrupt.distinct()),
         )
     return table.read().join(versions, "object_id")
 

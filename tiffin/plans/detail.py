@@ -43,6 +43,15 @@ class Increment:
     def all(self, spec: TableSpec) -> DataFrame:
         return self.warehouse.read(spec)
 
+    def needed(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
+        """The rows for ``keys``, so that a small increment never shuffles a whole table. A first run needs all."""
+        return self.all(spec) if self.is_first else self.warehouse.table(spec).rows_for(keys)
+
+    def keep_needed(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
+        """As :meth:`needed`, for rows that are read more than once."""
+        rows = self.needed(spec, keys)
+        return rows if self.is_first else self.scratch.keep(rows)
+
     def new(self, spec: TableSpec) -> DataFrame:
         """The rows inserted or updated since the last run."""
         return self.warehouse.table(spec).written_since(self.cursor.get(spec.name, 0))
@@ -63,13 +72,14 @@ class Batch:
     """What a run stores.
 
     ``rows`` restate the table for the keys in ``scope``; without a scope they are upserted.
-    ``rejected`` restate the quarantine for the keys in ``rechecked``.
+    ``rejected`` restate the quarantine for the keys in ``rechecked``, joined to their staged ``texts``.
     """
 
     rows: DataFrame
     scope: DataFrame | None = None
     rejected: DataFrame | None = None
     rechecked: DataFrame | None = None
+    texts: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -131,38 +141,38 @@ def _couriers(run: Increment) -> Batch:
 
 def _deliveries(run: Increment) -> Batch:
     """A changed record competes again with those of the same delivery under other orders."""
-    keys, staged = run.new(tables.STG_DELIVERIES).select("delivery_id"), run.all(tables.STG_DELIVERIES)
-    if not run.is_first:
-        staged = run.scratch.keep(matching(staged, keys))
+    keys = run.new(tables.STG_DELIVERIES).select("delivery_id")
+    staged = run.keep_needed(tables.STG_DELIVERIES, keys)
     return Batch(dimensions.deliveries(staged), keys, rejected(dimensions.check_deliveries(staged)), keys)
 
 
 def _products(run: Increment) -> Batch:
-    orders, restaurants = run.new(tables.PARSED_ORDERS), run.all(tables.DM_RESTAURANTS)
-    keys = orders.select("order_key")
+    keys = run.new(tables.PARSED_ORDERS).select("order_key")
     if not run.is_first:
         held = matching(run.ever(tables.REJECTED_ITEMS), run.came_or_went(tables.DM_RESTAURANTS))
-        keys = _order_keys(run, orders, held)
-        orders = run.scratch.keep(matching(run.all(tables.PARSED_ORDERS), keys))
+        keys = _order_keys(run, keys, held)
+    orders, restaurants = run.keep_needed(tables.PARSED_ORDERS, keys), run.all(tables.DM_RESTAURANTS)
     products = run.scratch.keep(dimensions.products(orders, restaurants))
     return Batch(products, rejected=dimensions.rejected_items(orders, restaurants), rechecked=keys)
 
 
 def _orders(run: Increment) -> Batch:
-    orders, staged_deliveries = run.all(tables.PARSED_ORDERS), run.all(tables.STG_DELIVERIES)
-    keys = orders.select("order_key")
-    if not run.is_first:
-        keys = _affected_orders(run)
-        orders = matching(orders, keys)
-        staged_deliveries = matching(staged_deliveries, keys.toDF("order_id"))
-    checked = dimensions.check_orders(orders, run.all(tables.DM_RESTAURANTS), run.all(tables.DM_USERS))
-    times = run.all(tables.DM_TIMESTAMPS).selectExpr("ts AS order_ts", "id AS timestamp_ref")
-    deliveries = dimensions.order_deliveries(
-        staged_deliveries, run.all(tables.DM_DELIVERIES), run.all(tables.DM_COURIERS)
-    ).select("order_key", "delivery_id", "delivery_ref", "courier_id", "courier_ref")
-    checked = run.scratch.keep(lookup(checked, times, "order_ts").join(deliveries, "order_key", "left"))
-    texts = run.all(tables.STG_ORDERS).selectExpr("object_id AS order_key", "object_value")
-    return Batch(accepted(checked), keys, texts.join(run.scratch.keep(rejected(checked)), "order_key"), keys)
+    keys = run.all(tables.PARSED_ORDERS).select("order_key") if run.is_first else _affected_orders(run)
+    orders, records = concurrently(
+        run.warehouse.spark,
+        lambda: run.keep_needed(tables.PARSED_ORDERS, keys),
+        lambda: run.keep_needed(tables.STG_DELIVERIES, keys.toDF("order_id")),
+    )
+    users = run.needed(tables.DM_USERS, orders.select("user_id"))
+    times = run.needed(tables.DM_TIMESTAMPS, orders.selectExpr("order_ts AS ts"))
+    known_deliveries = run.needed(tables.DM_DELIVERIES, records.select("delivery_id"))
+    deliveries = dimensions.order_deliveries(records, known_deliveries, run.all(tables.DM_COURIERS))
+
+    checked = dimensions.check_orders(orders, run.all(tables.DM_RESTAURANTS), users)
+    checked = lookup(checked, times.selectExpr("ts AS order_ts", "id AS timestamp_ref"), "order_ts")
+    checked = run.scratch.keep(checked.join(deliveries.drop("delivery_ts", "rate", "tip_sum"), "order_key", "left"))
+    texts = run.needed(tables.STG_ORDERS, keys.toDF("object_id")).selectExpr("object_id AS order_key", "object_value")
+    return Batch(accepted(checked), keys, rejected(checked), keys, texts)
 
 
 def _affected_orders(run: Increment) -> DataFrame:
@@ -183,17 +193,17 @@ def _affected_orders(run: Increment) -> DataFrame:
 
 def _sales(run: Increment) -> Batch:
     """An affected order is recomputed from all its events, so a retried event cannot undo a newer one."""
-    payments = run.all(tables.PARSED_PAYMENTS)
+    payments = run.new(tables.PARSED_PAYMENTS)
     if not run.is_first:
-        new = run.new(tables.PARSED_PAYMENTS)
         held = matching(run.ever(tables.REJECTED_PAYMENTS), run.came_or_went(tables.DM_PRODUCTS))
-        keys = _order_keys(run, new, held, run.came_or_went(tables.DM_ORDERS))
-        payments = run.scratch.keep(matching(payments, keys).unionByName(new.where("order_key IS NULL")))
-    checked = sales.check_payments(payments, run.all(tables.DM_ORDERS), run.all(tables.DM_PRODUCTS))
+        affected = _order_keys(run, payments, held, run.came_or_went(tables.DM_ORDERS))
+        without_order = payments.where("order_key IS NULL")
+        payments = run.scratch.keep(run.needed(tables.PARSED_PAYMENTS, affected).unionByName(without_order))
+    orders, events = payments.select("order_key"), payments.select("event_id")
+    checked = sales.check_payments(payments, run.needed(tables.DM_ORDERS, orders), run.all(tables.DM_PRODUCTS))
     checked = run.scratch.keep(checked)
-    texts = run.all(tables.STG_BONUS_EVENTS).selectExpr("id AS event_id", "event_value")
-    dropped = texts.join(run.scratch.keep(sales.rejected_payments(checked)), "event_id")
-    return Batch(sales.facts(checked), payments.select("order_key"), dropped, payments.select("event_id"))
+    texts = run.needed(tables.STG_BONUS_EVENTS, events.toDF("id")).selectExpr("id AS event_id", "event_value")
+    return Batch(sales.facts(checked), orders, sales.rejected_payments(checked), events, texts)
 
 
 def _order_keys(run: Increment, *frames: DataFrame) -> DataFrame:
@@ -288,16 +298,10 @@ def run_load(warehouse: Warehouse, load: DetailLoad, on_error: OnError = OnError
         batch = load.batch(increment)
         if load.quarantine and on_error == OnError.FAIL:
             fail_on_any(batch.rejected, f"{load.name} cannot load a row")
-
-        def set_aside() -> Written:
-            if not load.quarantine:
-                return Written()
-            return warehouse.table(load.quarantine).restate(batch.rejected, batch.rechecked)
-
         written, quarantined, rows_read = concurrently(
             warehouse.spark,
             lambda: store(warehouse.table(load.table), batch, scratch),
-            set_aside,
+            lambda: _set_aside(warehouse.table(load.quarantine), batch, scratch) if load.quarantine else Written(),
             increment.new(load.inputs[0]).count,
         )
     run = DetailRun(load.name, cursor, rows_read, written.total, quarantined.inserted + quarantined.updated)
@@ -311,3 +315,11 @@ def store(table: Table, batch: Batch, scratch: Scratch) -> Written:
     if "id" in issued.columns:
         rows = assign_ids(rows, table.spec.key, issued, scratch)
     return table.upsert(rows) if batch.scope is None else table.restate(rows, batch.scope)
+
+
+def _set_aside(quarantine: Table, batch: Batch, scratch: Scratch) -> Written:
+    rows = batch.rejected
+    if batch.texts is not None:
+        # Once Spark knows how few the rejected rows are, it can fetch their texts without a shuffle.
+        rows = batch.texts.join(scratch.keep(rows), batch.rechecked.columns)
+    return quarantine.restate(rows, batch.rechecked)

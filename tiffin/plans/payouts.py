@@ -42,6 +42,8 @@ LEDGER_COLUMNS = (
     "courier_tips_sum",
     "courier_reward_sum",
 )
+# The month in which an order counts.
+LEDGER_MONTH = ("year(order_ts) AS settlement_year", "month(order_ts) AS settlement_month")
 
 OVERFLOW = Rule("overflow", "overflows")
 LEDGER_RULES = (
@@ -104,9 +106,7 @@ def check_ledger(
     Beside the ledger's columns, the result explains the pay with ``tier`` and ``floor_applied``.
     """
     weight = "line_count" if grain == Grain.LINE else "1"
-    months = credits.groupBy(
-        "courier_id", F.expr("year(order_ts) AS settlement_year"), F.expr("month(order_ts) AS settlement_month")
-    ).agg(
+    months = credits.groupBy("courier_id", *map(F.expr, LEDGER_MONTH)).agg(
         F.expr("count(*) AS orders_count"),
         sum_measure("total_sum").alias("revenue"),
         F.expr(f"sum(rate * {weight}) AS rate_sum"),

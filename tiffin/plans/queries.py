@@ -1,8 +1,7 @@
-"""Each table of the warehouse as a function of a source folder.
+"""Each table of the warehouse as a function of a folder.
 
-A function named after a load runs that load, and those it depends on, in an empty temporary
-warehouse and returns the stored rows. That shows what a set of sources would produce without
-touching a warehouse that is in use.
+Given a source folder, a function named after a load runs that load, and those it depends on, in an
+empty temporary warehouse and returns the stored rows. No function changes a warehouse that is in use.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from tiffin.functions.money import MONEY
 from tiffin.operators.cursors import cursor_text
 from tiffin.operators.quality import accepted
 from tiffin.plans import detail, marts, parsing, payouts, staging, tables
-from tiffin.plans.full_run import run_warehouse
-from tiffin.plans.views import OrderViews, SalesViews
+from tiffin.plans.trial import fully_loaded, loaded_through, staged_by
+from tiffin.plans.views import order_views, sales_views
 from tiffin.sources.raw import Sources
 from tiffin.storage.scratch import materialize
 from tiffin.storage.warehouse import Warehouse
@@ -29,20 +28,7 @@ SALES_COLUMNS = ("order_key", "product_id", "count", "price", "total_sum", "bonu
 
 
 def _staged(spark: SparkSession, folder: str, load: staging.StagingLoad) -> DataFrame:
-    warehouse = Warehouse.temporary(spark)
-    staging.run_load(warehouse, load, Sources.from_folder(spark, folder)[load.source])
-    return warehouse.read(load.table)
-
-
-def loaded_through(spark: SparkSession, folder: str, load: detail.DetailLoad, deliveries: bool = True) -> Warehouse:
-    """A temporary warehouse filled as far as ``load``, optionally without the courier service."""
-    warehouse, loads = Warehouse.temporary(spark), detail.with_prerequisites(load)
-    unwanted = () if deliveries else (*staging.SYSTEMS["courier"], detail.COURIERS, detail.DELIVERIES)
-    inputs = {spec for each in loads for spec in each.inputs}
-    feeding = [each for each in staging.LOADS if each.table in inputs and each not in unwanted]
-    staging.run_staging(warehouse, Sources.from_folder(spark, folder), feeding)
-    detail.run_detail(warehouse, [each for each in loads if each not in unwanted], verify=False)
-    return warehouse
+    return staged_by(spark, folder, load).read(load.table)
 
 
 def _detail(spark: SparkSession, folder: str, load: detail.DetailLoad) -> DataFrame:
@@ -150,7 +136,7 @@ def dm_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def dm_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Finished orders of known restaurants and users, with their delivery and courier where known."""
-    return _detail(spark, folder, detail.ORDERS).drop(*tables.FOREIGN_KEYS[tables.DM_ORDERS])
+    return _detail(spark, folder, detail.ORDERS).drop("item_count", *tables.FOREIGN_KEYS[tables.DM_ORDERS])
 
 
 def fct_product_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,20 +164,20 @@ def detail_layer_run(spark: SparkSession, folder: str) -> DataFrame:
 def settlement_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each restaurant is owed per day: revenue, bonuses, the platform's fee and the payout."""
     warehouse = Warehouse.temporary(spark)
-    marts.store_settlements(warehouse, SalesViews.of(spark, folder).checked_settlements)
+    marts.store_settlements(warehouse, sales_views(spark, folder).checked_settlements)
     return warehouse.read(tables.SETTLEMENT_REPORT)
 
 
 def courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """What each courier is owed per month: pay by rating tier, plus their share of the tips."""
     warehouse = Warehouse.temporary(spark)
-    marts.store_ledger(warehouse, SalesViews.of(spark, folder).checked_ledger)
+    marts.store_ledger(warehouse, sales_views(spark, folder).checked_ledger)
     return warehouse.read(tables.COURIER_LEDGER).select(*payouts.LEDGER_COLUMNS)
 
 
 def courier_ledger_line_grain(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger if ratings and tips counted once per sales line, and how much more that would pay."""
-    views = SalesViews.of(spark, folder)
+    views = sales_views(spark, folder)
     credits = materialize(views.credits)
     by_order, by_line = (
         accepted(payouts.check_ledger(credits, views.couriers, grain=grain))
@@ -205,26 +191,25 @@ def courier_ledger_line_grain(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run every layer of the warehouse and return both stored marts as one payout register."""
-    warehouse = Warehouse.temporary(spark)
-    run_warehouse(warehouse, Sources.from_folder(spark, folder))
+    warehouse = fully_loaded(spark, folder)
     return payouts.payout_register(warehouse.read(tables.SETTLEMENT_REPORT), warehouse.read(tables.COURIER_LEDGER))
 
 
 def order_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The typed header of every staged order, whatever its status and even if it is unreadable."""
-    return OrderViews.of(spark, folder).parsed_orders.drop("items")
+    return order_views(spark, folder).parsed_orders.drop("items")
 
 
 def order_item_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every item of every readable staged order. An unusable field is null and the line stays."""
-    return parsing.item_lines(OrderViews.of(spark, folder).parsed_orders).select(
+    return parsing.item_lines(order_views(spark, folder).parsed_orders).select(
         "order_key", "position", "update_ts", "product_id", "product_name", "price", "quantity"
     )
 
 
 def payment_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every readable payment event, typed but not yet looked up or merged."""
-    lines = parsing.payment_lines(OrderViews.of(spark, folder).parsed_payments)
+    lines = parsing.payment_lines(order_views(spark, folder).parsed_payments)
     event = ("event_id", "position", "event_ts", "order_key", "account_id")
     return lines.select(*event, "product_id", "quantity", *parsing.PAYMENT_AMOUNTS)
 
@@ -232,5 +217,5 @@ def payment_lines(spark: SparkSession, folder: str) -> DataFrame:
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The unrounded sales of each closed order, on which both marts rest."""
     order = ("order_key", "restaurant_id", "user_id", "order_ts")
-    totals = SalesViews.of(spark, folder).order_totals
+    totals = sales_views(spark, folder).order_totals
     return totals.select(*order, "line_count", "total_sum", "bonus_payment", "bonus_grant")

@@ -20,7 +20,7 @@ from tiffin.operators.merge import FIRST_LOAD, LAST_LOAD, compare
 from tiffin.operators.quality import duplicate_keys, fail_on_any
 from tiffin.plans import detail, dimensions, marts, payouts, sales, staging, tables
 from tiffin.plans.queries import PRODUCT_COLUMNS
-from tiffin.plans.views import OrderViews, SalesViews
+from tiffin.plans.views import Views
 from tiffin.session import concurrently
 from tiffin.sources.raw import Sources
 from tiffin.storage.scratch import Scratch, materialize
@@ -35,14 +35,14 @@ ORDER_KEYS = TableSpec("detail", "order_keys", "order_key string, id bigint", ke
 
 
 def _then_and_now(
-    spark: SparkSession, folder: str, cutoff: datetime, view: Callable[[SalesViews], DataFrame]
+    spark: SparkSession, folder: str, cutoff: datetime, view: Callable[[Views], DataFrame]
 ) -> list[DataFrame]:
     """One view of the sources at ``cutoff`` and of all of them, computed side by side."""
     sources = Sources.from_folder(spark, folder)
     return concurrently(
         spark,
-        lambda: materialize(view(SalesViews(sources.before(cutoff)))),
-        lambda: materialize(view(SalesViews(sources))),
+        lambda: materialize(view(Views(sources.before(cutoff)))),
+        lambda: materialize(view(Views(sources))),
     )
 
 
@@ -140,7 +140,7 @@ def products_incremental_merge(spark: SparkSession, folder: str, cutoff: datetim
     table, versions = Warehouse.temporary(spark).table(tables.DM_PRODUCTS), []
 
     def batch_of(documents: DataFrame) -> DataFrame:
-        views = OrderViews(sources.replacing(order_docs=documents))
+        views = Views(sources.replacing(order_docs=documents), reuse_orders=False)
         return materialize(dimensions.products(views.parsed_orders, views.restaurants))
 
     for products in concurrently(
@@ -158,9 +158,9 @@ def surrogate_key_assignment(spark: SparkSession, folder: str, cutoff: datetime
     sources = Sources.from_folder(spark, folder)
     table = Warehouse.temporary(spark).table(ORDER_KEYS)
     earlier, later = sources.before(cutoff)["order_docs"], _from(sources["order_docs"], cutoff)
-    _register(table, earlier.selectExpr("object_id AS order_key"), load=1)
+    _register(table, earlier.selectExpr("object_id AS order_key").distinct(), load=1)
     after_first = table.read().withColumnRenamed("id", "id_after_first")
-    _register(table, later.selectExpr("object_id AS order_key"), load=2)
+    _register(table, later.selectExpr("object_id AS order_key").distinct(), load=2)
     fail_on_any(duplicate_keys(table.read(), ["id"]), "two order keys share an id")
     registered = table.changes_since(0).selectExpr("order_key", f"{FIRST_LOAD} AS first_load", "id")
     return registered.join(after_first, "order_key", "left")

@@ -11,19 +11,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import Period, parse_time
 from tiffin.operators import quality
 from tiffin.operators.cursors import Cursor, batch_bound, high_water_mark, is_after, up_to
-from tiffin.operators.merge import latest_per_key
 from tiffin.operators.quality import OnError, Rule, not_negative, required
 from tiffin.plans import tables
 from tiffin.session import concurrently
 from tiffin.sources.raw import Sources
-from tiffin.storage.table import TableSpec
+from tiffin.storage.table import Table, TableSpec
 from tiffin.storage.warehouse import Warehouse
 
 # Where the incremental loads begin when no cursor has been saved.
@@ -81,7 +81,7 @@ class StagingLoad:
 
     def staged(self, raw: DataFrame) -> DataFrame:
         """What loading ``raw`` into an empty table would store, without storing it."""
-        return latest_per_key(self.valid(self.pending(raw)), self.table.key, self.table.version)
+        return self.table.latest(self.valid(self.pending(raw)))
 
 
 def _as_json(columns: Sequence[str]) -> Column:
@@ -181,6 +181,9 @@ class StagingOptions:
     rescan: bool = False
 
 
+DEFAULT_OPTIONS = StagingOptions()
+
+
 @dataclass(frozen=True)
 class StagingRun:
     """What one run of a load did. ``number`` is also stamped on the rows that it changed."""
@@ -193,11 +196,19 @@ class StagingRun:
     rows_written: int = 0
 
 
+class Tally(NamedTuple):
+    """The source records that were offered to a table: how many, the furthest position, the rows they changed."""
+
+    records: int
+    furthest: Cursor | None
+    rows_written: int
+
+
 def run_staging(
     warehouse: Warehouse,
     sources: Sources,
     loads: Sequence[StagingLoad] = LOADS,
-    options: StagingOptions = StagingOptions(),
+    options: StagingOptions = DEFAULT_OPTIONS,
 ) -> list[StagingRun]:
     """Run the loads side by side. One that fails neither stops nor undoes the others."""
 
@@ -208,9 +219,12 @@ def run_staging(
 
 
 def run_load(
-    warehouse: Warehouse, load: StagingLoad, raw: DataFrame, options: StagingOptions = StagingOptions()
+    warehouse: Warehouse, load: StagingLoad, raw: DataFrame, options: StagingOptions = DEFAULT_OPTIONS
 ) -> StagingRun:
-    """Stage what is new in ``raw``. A run that reads nothing leaves table and cursor as they are."""
+    """Stage what is new in ``raw``. A run that reads nothing leaves table and cursor as they are.
+
+    ``raw`` must give the same rows each time it is read, as all readers in :mod:`tiffin.sources` do.
+    """
     run = write_batch(warehouse, load, raw, options)
     if run.rows_read:
         warehouse.progress(load.name).append(asdict(run), after=run.number - 1)
@@ -218,7 +232,7 @@ def run_load(
 
 
 def run_delivery_day(
-    warehouse: Warehouse, feed: DataFrame, run_date: date, options: StagingOptions = StagingOptions()
+    warehouse: Warehouse, feed: DataFrame, run_date: date, options: StagingOptions = DEFAULT_OPTIONS
 ) -> StagingRun:
     """Stage the deliveries made on one day, however late they were fetched."""
     return run_load(warehouse, DELIVERIES, delivered_in(feed, Period.day(run_date)), options)
@@ -231,7 +245,7 @@ def delivered_in(feed: DataFrame, period: Period) -> DataFrame:
 
 
 def write_batch(
-    warehouse: Warehouse, load: StagingLoad, raw: DataFrame, options: StagingOptions = StagingOptions()
+    warehouse: Warehouse, load: StagingLoad, raw: DataFrame, options: StagingOptions = DEFAULT_OPTIONS
 ) -> StagingRun:
     """All of :func:`run_load` but its last step: the data are stored, the cursor is not yet saved."""
     finished_runs, progress = warehouse.progress(load.name).latest()
@@ -239,38 +253,38 @@ def write_batch(
     batch = load.pending(raw, None if options.rescan else saved_cursor)
     if load.is_incremental and options.batch_size is not None:
         batch = up_to(batch, load.cursor_column, batch_bound(batch, load.cursor_column, options.batch_size))
-
-    position = load.cursor_column if load.is_incremental else "NULL"
-    rows_read, rows_rejected, cursor = (
-        load.check(batch).selectExpr("count(*)", f"count({quality.REASON})", f"max({position})").first()
-    )
-    if load.is_incremental:
-        # A live source may grow while it is read; rows past the counted ones wait for the next run.
-        batch = up_to(batch, load.cursor_column, cursor)
-    if rows_rejected and options.on_error == OnError.FAIL:
+    if options.on_error == OnError.FAIL:
         quality.fail_on_any(quality.rejected(load.check(batch)), f"{load.name} read an invalid record")
 
-    table, quarantine = warehouse.table(load.table), warehouse.table(load.quarantine)
+    valid, invalid = store_records(warehouse, load, batch, finished_runs + 1)
+    rows_read = valid.records + invalid.records
     if not rows_read:
-        table.ensure()
-        quarantine.ensure()
         return StagingRun(load.name, finished_runs, saved_cursor)
-    written, _ = concurrently(
-        warehouse.spark,
-        lambda: table.upsert(load.valid(batch), load=finished_runs + 1),
-        lambda: quarantine.upsert(set_aside(load, batch)) if rows_rejected else quarantine.ensure(),
-    )
-    if not load.is_incremental:
-        cursor = high_water_mark(table.read(), load.cursor_column)
-    return StagingRun(load.name, finished_runs + 1, cursor, rows_read, rows_rejected, written.total)
+    if load.is_incremental:
+        cursor = max(tally.furthest for tally in (valid, invalid) if tally.records)
+    else:
+        cursor = high_water_mark(warehouse.read(load.table), load.cursor_column)
+    return StagingRun(load.name, finished_runs + 1, cursor, rows_read, invalid.records, valid.rows_written)
 
 
-def set_aside(load: StagingLoad, raw: DataFrame) -> DataFrame:
-    """The invalid records of ``raw`` in the layout of the load's quarantine."""
-    return quarantine_records(quality.rejected(load.check(raw)), raw.columns)
+def store_records(warehouse: Warehouse, load: StagingLoad, batch: DataFrame, number: int = 0) -> list[Tally]:
+    """Upsert the valid records into the load's table and the others into its quarantine, and tally both."""
+    position = load.cursor_column if load.is_incremental else "NULL"
+
+    def store(spec: TableSpec, records: DataFrame) -> Tally:
+        # The tally rides on the aggregation that picks the latest versions, and needs no pass of its own.
+        latest, observation = spec.latest(records, F.expr("count(*) AS versions")), Observation()
+        tally = (F.expr("coalesce(sum(versions), 0) AS records"), F.expr(f"max({position}) AS furthest"))
+        written = warehouse.table(spec).upsert(latest.observe(observation, *tally), number)
+        return Tally(**observation.get, rows_written=written.total)
+
+    return concurrently(
+        warehouse.spark,
+        lambda: store(load.table, load.valid(batch)),
+        lambda: store(load.quarantine, with_record(quality.rejected(load.check(batch)), batch.columns)),
+    )
 
 
-def quarantine_records(rejected: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rejected rows with the given source columns as one JSON ``record``, keyed by its digest."""
-    records = rejected.select(quality.REASON, _as_json(columns).alias("record"))
-    return records.withColumn("fingerprint", F.sha2("record", 256))
+def with_record(rejected: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add what a quarantine keeps: the source ``columns`` as one JSON ``record``, and its ``fingerprint``."""
+    return rejected.withColumn("record", _as_json(columns)).selectExpr("*", "sha2(record, 256) AS fingerprint")

@@ -100,8 +100,8 @@ DM_ORDERS = TableSpec(
     "detail",
     "dm_orders",
     """id bigint, order_key string, order_status string, restaurant_id string, order_ts timestamp_ntz,
-    user_id string, courier_id string, delivery_id string, restaurant_ref bigint, timestamp_ref bigint,
-    user_ref bigint, courier_ref bigint, delivery_ref bigint""",
+    user_id string, courier_id string, delivery_id string, item_count int, restaurant_ref bigint,
+    timestamp_ref bigint, user_ref bigint, courier_ref bigint, delivery_ref bigint""",
     key=("order_key",),
 )
 FCT_PRODUCT_SALES = TableSpec(

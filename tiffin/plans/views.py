@@ -1,41 +1,59 @@
-"""The warehouse's tables computed straight from the sources, for reports that store nothing.
+"""The warehouse's tables as DataFrames for audits, reports and models to build on.
 
-The views use the same transformations as the loads, and give the rows of one load into an empty
-warehouse. Their ``id`` columns only tell found parents from missing ones and are not to be kept.
+They are read from a stored warehouse, or else computed straight from a source folder by the same
+transformations as the loads, which gives the rows of one load into an empty warehouse.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators.joins import lookup
 from tiffin.operators.keys import hashed_id
 from tiffin.operators.quality import accepted
-from tiffin.plans import dimensions, parsing, payouts, sales, staging
+from tiffin.plans import dimensions, parsing, payouts, sales, staging, tables
 from tiffin.plans.staging import StagingLoad
 from tiffin.sources.raw import Sources
 from tiffin.storage.scratch import materialize
+from tiffin.storage.table import TableSpec
+from tiffin.storage.warehouse import Warehouse
 
 
-class OrderViews:
-    """The staged tables and every dimension but products. Nothing runs until a result is used."""
+def order_views(spark: SparkSession, folder: str) -> Views:
+    """The views of a warehouse or a source folder, for work that reads the orders only once."""
+    return _open(spark, folder, reuse_orders=False)
 
-    def __init__(self, sources: Sources) -> None:
-        self.sources = sources
 
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(Sources.from_folder(spark, folder))
+def sales_views(spark: SparkSession, folder: str) -> Views:
+    """The views of a warehouse or a source folder, for work that needs both orders and products."""
+    return _open(spark, folder, reuse_orders=True)
+
+
+def _open(spark: SparkSession, folder: str, reuse_orders: bool) -> Views:
+    if warehouse := Warehouse.at(spark, folder):
+        return StoredViews(warehouse)
+    return Views(Sources.from_folder(spark, folder), reuse_orders)
+
+
+class Views:
+    """Tables computed from the sources. Their ``id`` columns only tell found parents from missing ones.
+
+    With ``reuse_orders`` the order documents are parsed when first asked for, and the result is kept.
+    """
+
+    def __init__(self, sources: Sources, reuse_orders: bool = True) -> None:
+        self._sources = sources
+        self._reuse_orders = reuse_orders
 
     def staged(self, load: StagingLoad) -> DataFrame:
-        return load.staged(self.sources[load.source])
+        return load.staged(self._sources[load.source])
 
     @cached_property
     def parsed_orders(self) -> DataFrame:
-        return parsing.parse_orders(self.staged(staging.ORDERS))
+        orders = parsing.parse_orders(self.staged(staging.ORDERS))
+        return materialize(orders) if self._reuse_orders else orders
 
     @cached_property
     def parsed_payments(self) -> DataFrame:
@@ -61,6 +79,10 @@ class OrderViews:
     def deliveries(self) -> DataFrame:
         return _with_id(dimensions.deliveries(self.staged_deliveries), "delivery_id")
 
+    @cached_property
+    def products(self) -> DataFrame:
+        return _with_id(dimensions.products(self.parsed_orders, self.restaurants), "product_id")
+
     @cached_property
     def orders(self) -> DataFrame:
         """The order dimension without its delivery columns, which :attr:`order_deliveries` holds."""
@@ -75,21 +97,9 @@ class OrderViews:
     def order_deliveries(self) -> DataFrame:
         return dimensions.order_deliveries(self.staged_deliveries, self.deliveries, self.couriers)
 
-
-class SalesViews(OrderViews):
-    """Adds products, sales and payouts. They read orders several times, so these are parsed up front."""
-
-    @cached_property
-    def parsed_orders(self) -> DataFrame:
-        return materialize(parsing.parse_orders(self.staged(staging.ORDERS)))
-
-    @cached_property
-    def products(self) -> DataFrame:
-        return _with_id(dimensions.products(self.parsed_orders, self.restaurants), "product_id")
-
     @cached_property
     def paid_lines(self) -> DataFrame:
-        """The sales facts, and those of unknown orders, which any join with orders leaves out."""
+        """The sales facts, and perhaps those of unknown orders, which any join with orders leaves out."""
         return sales.facts(sales.check_lines(parsing.payment_lines(self.parsed_payments), self.products))
 
     @cached_property
@@ -124,10 +134,48 @@ class SalesViews(OrderViews):
     def both_marts(self) -> tuple[DataFrame, DataFrame]:
         """The settlements and the ledger, from order totals that are computed only once."""
         totals = materialize(self.order_totals)
-        credits = payouts.credited_orders(totals, self.order_deliveries)
         settlements = payouts.check_settlements(totals, self.restaurants)
-        return accepted(settlements), accepted(payouts.check_ledger(credits, self.couriers))
+        ledger = payouts.check_ledger(payouts.credited_orders(totals, self.order_deliveries), self.couriers)
+        return accepted(settlements), accepted(ledger)
 
 
 def _with_id(dimension: DataFrame, key: str) -> DataFrame:
     return dimension.withColumn("id", hashed_id([key]))
+
+
+def _stored(spec: TableSpec) -> cached_property[DataFrame]:
+    return cached_property(lambda views: views.warehouse.read(spec))
+
+
+class StoredViews(Views):
+    """The same views, taken from a warehouse's tables wherever it holds one. No source is read."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(Sources.from_frames())
+        self.warehouse = warehouse
+
+    def staged(self, load: StagingLoad) -> DataFrame:
+        return self.warehouse.read(load.table)
+
+    parsed_orders = _stored(tables.PARSED_ORDERS)
+    parsed_payments = _stored(tables.PARSED_PAYMENTS)
+    users = _stored(tables.DM_USERS)
+    restaurants = _stored(tables.DM_RESTAURANTS)
+    couriers = _stored(tables.DM_COURIERS)
+    deliveries = _stored(tables.DM_DELIVERIES)
+    products = _stored(tables.DM_PRODUCTS)
+    paid_lines = _stored(tables.FCT_PRODUCT_SALES)
+    settlements = _stored(tables.SETTLEMENT_REPORT)
+    ledger = _stored(tables.COURIER_LEDGER)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self.warehouse.read(tables.DM_ORDERS).drop("courier_id", "courier_ref", "delivery_id", "delivery_ref")
+
+    @cached_property
+    def order_deliveries(self) -> DataFrame:
+        references = self.warehouse.read(tables.DM_ORDERS).select("order_key", "courier_id", "delivery_id")
+        return lookup(references, self.deliveries.drop("id"), "delivery_id")
+
+    def both_marts(self) -> tuple[DataFrame, DataFrame]:
+        return self.settlements, self.ledger

@@ -1 +1 @@
-"""Reports on payouts, deliveries, customers and products, computed from a source folder."""
+"""Reports on payouts, deliveries, customers and products."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.documents import parse_documents
@@ -14,11 +14,9 @@ from tiffin.operators.components import connected_components
 from tiffin.operators.history import as_of
 from tiffin.operators.joins import lookup
 from tiffin.operators.merge import latest_per_key
-from tiffin.plans import staging
 from tiffin.plans.parsing import IS_CLOSED
-from tiffin.plans.views import OrderViews, SalesViews
 from tiffin.reports.levels import by_restaurant_and_month
-from tiffin.sources.raw import Sources, spread
+from tiffin.sources.raw import spread
 from tiffin.storage.scratch import materialize
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
@@ -37,9 +35,8 @@ ORDER_VALUE_PERCENTILES = (10, 25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 10_000
 
 
-def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(totals: DataFrame) -> DataFrame:
     """For the customers who first ordered in a month: how many order in each later month, and for how much."""
-    totals = SalesViews.of(spark, folder).order_totals
     # Both windows run over months, of which a user or a cohort has few.
     user_months = (
         totals.groupBy("user_id", month_start("order_ts").alias("month"))
@@ -72,19 +69,10 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct customers per restaurant and month, per restaurant, per month and overall."""
-    warehouse = Warehouse.temporary(spark)
-    store_customer_sketches(warehouse, OrderViews.of(spark, folder).parsed_orders)
-    return distinct_customers(warehouse.read(CUSTOMER_SKETCHES))
-
-
-def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def order_value_quantiles(totals: DataFrame) -> DataFrame:
     """Estimated percentiles of order revenue per month. Each is the exact value of a real order."""
-    totals = SalesViews.of(spark, folder).order_totals
-    values = materialize(
-        totals.select(month_start("order_ts").alias("month_start"), "total_sum", F.expr("double(total_sum) AS estimate"))
-    )
+    values = materialize(totals.select(month_start("order_ts").alias("month_start"), "total_sum"))
+    values = values.withColumn("estimate", F.col("total_sum").cast("double"))
     shares = [percent / 100 for percent in ORDER_VALUE_PERCENTILES]
     estimates = (
         values.groupBy("month_start")
@@ -100,12 +88,11 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def linked_user_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def link_accounts(user_docs: DataFrame) -> DataFrame:
     """Accounts resolved into customers, by chains of logins that any of their versions have shared."""
-    documents = spread(Sources.from_folder(spark, folder)["user_docs"])
     # Only A to Z are folded: other letters that differ in case may be different people's choices.
     login = F.translate(F.trim("document.login"), string.ascii_uppercase, string.ascii_lowercase)
-    versions = parse_documents(documents, "object_value", "login: string")
+    versions = parse_documents(spread(user_docs), "object_value", "login: string")
     logins = materialize(versions.select(F.expr("object_id AS node"), login.alias("login")).distinct())
 
     used = logins.where("login != ''")
@@ -121,15 +108,14 @@ def linked_user_accounts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def loyalty_rank_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Each bonus account with its owner's total spending and the highest rank which that has reached."""
-    views = SalesViews.of(spark, folder)
-    spending = views.order_totals.groupBy("user_id").agg(F.expr("sum(total_sum) AS spend"))
-    accounts = views.staged(staging.ACCOUNTS).selectExpr("id AS account_id", "order_user_id AS user_id")
+def assign_ranks(accounts: DataFrame, ranks: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each staged bonus account with its owner's total spending and the highest rank which that has reached."""
+    spending = totals.groupBy("user_id").agg(F.expr("sum(total_sum) AS spend"))
+    accounts = accounts.selectExpr("id AS account_id", "order_user_id AS user_id")
     accounts = lookup(accounts, spending, "user_id").selectExpr(
         "account_id", "user_id", f"CAST(coalesce(spend, 0) AS {MEASURE_TOTAL}) AS spend"
     )
-    ranks = views.staged(staging.RANKS).selectExpr(
+    ranks = ranks.selectExpr(
         "min_payment_threshold AS spend", "id AS rank_id", "name AS rank_name", "bonus_percent"
     )
     return as_of(accounts, latest_per_key(ranks, ["spend"], ["rank_id"]), [], "spend", ["account_id"])

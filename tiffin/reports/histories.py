@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tiffin.operators.history import validity_intervals
 from tiffin.operators.joins import matching
 from tiffin.operators.merge import latest_per_key
 from tiffin.plans import dimensions, staging
-from tiffin.plans.views import OrderViews
-from tiffin.sources.raw import Sources
 
 
 def observed_prices(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -19,16 +17,14 @@ def observed_prices(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     return latest_per_key(prices, ["product_id", "update_ts"], ["order_key", "position"]).drop("order_key", "position")
 
 
-def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every price that a product has been ordered at, and from when until when."""
-    views = OrderViews.of(spark, folder)
-    prices = observed_prices(views.parsed_orders, views.restaurants)
-    return validity_intervals(prices, "product_id", "update_ts", "product_price")
+def price_history(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """One version per run of equal observed prices. A return to an old price starts a new one."""
+    return validity_intervals(observed_prices(orders, restaurants), "product_id", "update_ts", "product_price")
 
 
-def restaurant_name_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every name that a restaurant has had, and from when until when, whatever order versions came in."""
-    documents = staging.RESTAURANTS.pending(Sources.from_folder(spark, folder)["restaurant_docs"])
+def name_history(restaurant_docs: DataFrame) -> DataFrame:
+    """One version per run of equal names in the raw documents, whatever order they arrived in."""
+    documents = staging.RESTAURANTS.pending(restaurant_docs)
     names = documents.selectExpr("_id AS restaurant_id", "update_ts", "name AS restaurant_name").dropna()
     names = latest_per_key(names, ["restaurant_id", "update_ts"])
     return validity_intervals(names, "restaurant_id", "update_ts", "restaurant_name")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import sum_measure
 from tiffin.functions.times import month_start
 from tiffin.operators.itemsets import frequent_sets
 from tiffin.operators.joins import lookup
-from tiffin.plans.views import SalesViews
+from tiffin.plans.views import Views
 from tiffin.storage.files import parquet_writer
 from tiffin.storage.scratch import materialize
 from tiffin.storage.warehouse import Warehouse
@@ -19,11 +19,11 @@ from tiffin.storage.warehouse import Warehouse
 WIDE_SALES = "wide_sales"
 
 
-def top_products_per_restaurant(spark: SparkSession, folder: str, places: int = 5) -> DataFrame:
+def best_sellers(sales: DataFrame, products: DataFrame, places: int = 5) -> DataFrame:
     """Each restaurant's best-selling products of each month, with their share of its revenue."""
-    views, group = SalesViews.of(spark, folder), ["restaurant_id", "month_start"]
+    group = ["restaurant_id", "month_start"]
     sold = materialize(
-        views.closed_sales.groupBy("restaurant_id", month_start("order_ts").alias("month_start"), "product_id").agg(
+        sales.groupBy("restaurant_id", month_start("order_ts").alias("month_start"), "product_id").agg(
             F.sum("count").alias("units"), sum_measure("total_sum").alias("revenue")
         )
     )
@@ -31,7 +31,7 @@ def top_products_per_restaurant(spark: SparkSession, folder: str, places: int =
     place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("revenue"), "product_id"))
     best = sold.withColumn("place", place).where(f"place <= {places}")
     totals = sold.groupBy(group).agg(F.sum("revenue").alias("all_revenue"))
-    named = lookup(best.join(totals, group), views.products.select("product_id", "product_name"), "product_id")
+    named = lookup(best.join(totals, group), products.select("product_id", "product_name"), "product_id")
     return named.selectExpr(
         *group,
         "place",
@@ -43,13 +43,11 @@ def top_products_per_restaurant(spark: SparkSession, folder: str, places: int =
     )
 
 
-def frequent_product_sets(
-    spark: SparkSession, folder: str, max_size: int = 4, min_baskets: int = 5, min_share: Fraction = Fraction(2, 100)
+def bought_together(
+    sales: DataFrame, max_size: int = 4, min_baskets: int = 5, min_share: Fraction = Fraction(2, 100)
 ) -> DataFrame:
-    """The sets of two to ``max_size`` products that are often in one closed order at a restaurant."""
-    purchases = SalesViews.of(spark, folder).closed_sales.selectExpr(
-        "restaurant_id AS market", "order_key AS basket", "product_id AS item"
-    )
+    """The sets of two to ``max_size`` products in at least ``min_baskets`` and ``min_share`` of a restaurant's orders."""
+    purchases = sales.selectExpr("restaurant_id AS market", "order_key AS basket", "product_id AS item")
     return frequent_sets(purchases, max_size, min_baskets, min_share).selectExpr(
         "market AS restaurant_id",
         "array_join(items, ',') AS product_ids",
@@ -59,7 +57,7 @@ def frequent_product_sets(
     )
 
 
-def wide_sales(views: SalesViews) -> DataFrame:
+def wide_sales(views: Views) -> DataFrame:
     """Every sales fact, cancelled orders included, with the present attributes of all its dimensions."""
     deliveries = views.order_deliveries.select("order_key", "courier_id", "delivery_ts")
     orders = views.orders.join(deliveries, "order_key", "left")

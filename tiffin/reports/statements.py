@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import MONEY_TOTAL, sum_money
 from tiffin.functions.times import month_start
 from tiffin.plans.tables import COURIER_LEDGER
-from tiffin.plans.views import SalesViews
 from tiffin.reports.levels import by_restaurant_and_month
 
 
-def settlement_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def roll_up(settlements: DataFrame) -> DataFrame:
     """Daily settlements totalled into monthly statements, by restaurant, by month and overall."""
-    days = SalesViews.of(spark, folder).settlements.withColumn("month_start", month_start("settlement_date"))
+    days = settlements.withColumn("month_start", month_start("settlement_date"))
     amounts = ("orders_total_sum", "order_processing_fee", "restaurant_reward_sum")
     return by_restaurant_and_month(
         days,
@@ -24,7 +23,7 @@ def settlement_rollup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def restaurant_running_payout(spark: SparkSession, folder: str) -> DataFrame:
+def running_payouts(settlements: DataFrame) -> DataFrame:
     """Each settlement with the payout accrued so far that month, and the seven days that end with it.
 
     The windows hold one row per day, so even the busiest restaurant's are small.
@@ -32,7 +31,7 @@ def restaurant_running_payout(spark: SparkSession, folder: str) -> DataFrame:
     by_day = Window.partitionBy("restaurant_id").orderBy(F.unix_date("settlement_date"))
     week = by_day.rangeBetween(-6, 0)
     month = Window.partitionBy("restaurant_id", month_start("settlement_date")).orderBy("settlement_date")
-    return SalesViews.of(spark, folder).settlements.select(
+    return settlements.select(
         "restaurant_id",
         "settlement_date",
         "restaurant_reward_sum",
@@ -42,23 +41,22 @@ def restaurant_running_payout(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def courier_tier_moves(spark: SparkSession, folder: str) -> DataFrame:
-    """Each courier month's pay tier, whether its floor applied, and how long the courier has held it."""
+def tier_moves(ledger: DataFrame) -> DataFrame:
+    """For ledger rows with their ``tier`` and ``floor_applied``: the tier a month before, and how long it has held."""
     by_month = Window.partitionBy("courier_id").orderBy("month_number")
     follows_on = F.lag("month_number").over(by_month) == F.col("month_number") - 1
     run_start = F.max(F.expr("IF(previous_tier <=> tier, NULL, month_number)")).over(by_month)
     return (
-        SalesViews.of(spark, folder)
-        .ledger.withColumn("month_number", F.expr("settlement_year * 12 + settlement_month"))
+        ledger.withColumn("month_number", F.expr("settlement_year * 12 + settlement_month"))
         .withColumn("previous_tier", F.when(follows_on, F.lag("tier").over(by_month)))
         .withColumn("months_in_tier", F.col("month_number") - run_start + 1)
         .select(*COURIER_LEDGER.key, "tier", "floor_applied", "previous_tier", "months_in_tier")
     )
 
 
-def largest_courier_payouts(spark: SparkSession, folder: str, cap: int = 1000) -> DataFrame:
-    """The ``cap`` largest monthly payouts, numbered for approval. The ledger itself is never capped."""
+def largest_payouts(ledger: DataFrame, cap: int) -> DataFrame:
+    """The ``cap`` largest monthly payouts, numbered from 1. Only those reach the window."""
     ranking = (F.desc("courier_reward_sum"), *COURIER_LEDGER.key)
-    largest = SalesViews.of(spark, folder).ledger.orderBy(*ranking).limit(cap)
+    largest = ledger.orderBy(*ranking).limit(cap)
     place = F.row_number().over(Window.orderBy(*ranking)).alias("place")
     return largest.select(*COURIER_LEDGER.key, place, "courier_name", "orders_count", "courier_reward_sum")

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import floor_time, month_start, seconds_between
 from tiffin.plans.dimensions import IS_DELIVERED
-from tiffin.plans.views import OrderViews
 
 # A longer gap between order and delivery, or none at all, is taken for a clock error.
 LONGEST_TRIP = timedelta(hours=24)
 
 
-def trips(views: OrderViews) -> DataFrame:
-    """Closed orders with a known courier and a delivery at a plausible time."""
+def plausible_trips(orders: DataFrame, order_deliveries: DataFrame) -> DataFrame:
+    """The orders with a known courier and a delivery at a plausible time."""
     ordered, delivered = F.col("order_ts"), F.col("delivery_ts")
     return (
-        views.closed_orders.join(views.order_deliveries.where(IS_DELIVERED), "order_key")
+        orders.join(order_deliveries.where(IS_DELIVERED), "order_key")
         .where((delivered > ordered) & (delivered - ordered <= F.lit(LONGEST_TRIP)))
         .select(
             "order_key",
@@ -36,22 +35,13 @@ def trips(views: OrderViews) -> DataFrame:
     )
 
 
-def delivery_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """The wait, rating and tip of every delivered order."""
-    return trips(OrderViews.of(spark, folder))
-
-
-def delivery_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+def wait_percentiles(trips: DataFrame) -> DataFrame:
     """The exact median, 90th and 99th percentile and longest wait per restaurant and month.
 
     Trips are first counted per whole second of waiting, so no group has more rows than a day has seconds.
     """
     group = ["restaurant_id", "month_start"]
-    histogram = (
-        delivery_trips(spark, folder)
-        .groupBy("restaurant_id", month_start("order_ts").alias("month_start"), "wait_seconds")
-        .count()
-    )
+    histogram = trips.groupBy("restaurant_id", month_start("order_ts").alias("month_start"), "wait_seconds").count()
     whole_group = Window.partitionBy(group)
     ranked = histogram.withColumns(
         {
@@ -68,7 +58,7 @@ def delivery_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def peak_orders_in_flight(spark: SparkSession, folder: str) -> DataFrame:
+def daily_peaks(trips: DataFrame) -> DataFrame:
     """Each day's greatest number of orders placed but not yet delivered, and when it was first reached.
 
     A trip adds one at its start and takes one away at its end. If it runs past midnight it adds one
@@ -77,7 +67,7 @@ def peak_orders_in_flight(spark: SparkSession, folder: str) -> DataFrame:
     """
     second = timedelta(seconds=1)
     end = floor_time(F.col("delivery_ts") + F.lit(second - timedelta.resolution), second)
-    spans = delivery_trips(spark, folder).select("order_ts", end.alias("end_ts"))
+    spans = trips.select("order_ts", end.alias("end_ts"))
     steps = spans.selectExpr(
         """stack(3,
             order_ts, 1, 1,

@@ -13,17 +13,22 @@ class Journal:
 
     def __init__(self, folder: Location) -> None:
         self._folder = folder
+        self._last_seen: tuple[int, dict[str, Any]] = (0, {})
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The number and content of the newest record; ``(0, {})`` if there is none."""
-        number, step = 0, 1
+        seen, record = self._last_seen
+        number, step = seen, 1
         # Probing in growing steps takes a few requests, however long the history has become.
         while step:
             if self._file(number + step).exists():
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        return number, json.loads(self._file(number).read_text()) if number else {}
+        if number > seen:
+            record = json.loads(self._file(number).read_text())
+            self._last_seen = number, record
+        return number, record
 
     def append(self, record: dict[str, Any], after: int) -> None:
         """Add the record that follows number ``after``. Fails if another writer got there first."""

@@ -1,21 +1,22 @@
-"""Keyed tables on plain Parquet.
+"""Upserts into folders of plain Parquet, which has no ``MERGE INTO``.
 
 Every write goes to a new folder, and a journal record then names the folders that make up the
 table. Readers therefore never see half a write, and a failed job leaves the table as it was.
-A large table takes only the changed rows of each load, and is rewritten once those add up.
-Each table must have one writer at a time.
+A small table is simply rewritten. A large one takes only the changed rows of each load, and is
+compacted once those add up. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tiffin.operators.joins import lookup, matching
+from tiffin.operators.joins import lookup, matching, within_bounds
 from tiffin.operators.merge import (
     AUDIT_COLUMNS,
     CHANGE,
@@ -53,22 +54,28 @@ class TableSpec:
     keep: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict, hash=False)
 
+    @cached_property
+    def layout(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
+    def latest(self, versions: DataFrame, *aggregates: Column) -> DataFrame:
+        """The one row of each key that the table would keep, and any ``aggregates`` over all of them."""
+        return latest_per_key(versions, self.key, self.version, aggregates)
+
 
 @dataclass(frozen=True)
 class Compaction:
-    """When a write rewrites the whole table instead of adding a folder of changes."""
+    """Up to which size a table is rewritten by every load, and how many changes a larger one collects."""
 
     small_table_bytes: int = 64 * 1024 * 1024
     max_change_share: float = 0.2
     max_change_folders: int = 200
 
-    def is_due(self, folder_bytes: list[int]) -> bool:
-        base, *changes = folder_bytes
-        return (
-            base <= self.small_table_bytes
-            or sum(changes) > base * self.max_change_share
-            or len(changes) >= self.max_change_folders
-        )
+    def is_due(self, base_bytes: int, *change_bytes: int) -> bool:
+        return sum(change_bytes) > base_bytes * self.max_change_share or len(change_bytes) >= self.max_change_folders
+
+
+DEFAULT_COMPACTION = Compaction()
 
 
 @dataclass(frozen=True)
@@ -104,11 +111,15 @@ class _State:
     def load(self) -> int:
         return self.folders[-1].load if self.folders else 0
 
+    @property
+    def sizes(self) -> list[int]:
+        return [folder.bytes for folder in self.folders]
+
 
 class Table:
     """A stored table. One that was never written reads as empty."""
 
-    def __init__(self, location: Location, spec: TableSpec, compaction: Compaction = Compaction()) -> None:
+    def __init__(self, location: Location, spec: TableSpec, compaction: Compaction = DEFAULT_COMPACTION) -> None:
         self.spec = spec
         self.spark = location.spark
         self._data = location / "data"
@@ -124,9 +135,13 @@ class Table:
         """The present rows. Later writes do not affect the returned DataFrame."""
         return self.written_since(0)
 
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The present rows that agree with some row of ``keys``, which should be cheap to read twice."""
+        return _present(self._matching(self._state(), keys))
+
     def written_since(self, load: int) -> DataFrame:
         """The present rows that were inserted or updated after ``load``."""
-        return self.changes_since(load).where(f"NOT {DELETED}").drop(*AUDIT_COLUMNS)
+        return _present(self.changes_since(load))
 
     def changes_since(self, load: int) -> DataFrame:
         """The last state of every row changed after ``load``, deleted ones too, with audit columns."""
@@ -139,22 +154,27 @@ class Table:
             self._commit(state)
 
     def upsert(self, batch: DataFrame, load: int = 0) -> Written:
-        """Insert new keys and update known ones. Of several rows for a key, the greatest version wins.
+        """Insert new keys, and update known ones unless their stored version is greater.
 
-        Changed rows are stamped with ``load``, or with the next unused load number if that is higher.
+        The batch must have one row per key. Changed rows are stamped with ``load``, or with the next
+        unused load number if that is higher.
         """
-        state = self._state()
-        batch = conform(batch, state.layout, self.spec.defaults)
-        return self._write(state, latest_per_key(batch, self.spec.key, self.spec.version), None, load)
+        return self._write(batch, None, load)
 
     def restate(self, batch: DataFrame, scope: Scope | None = None, load: int = 0) -> Written:
         """Make the rows in ``scope``, by default all, equal to ``batch``; what it lacks is deleted.
 
         The batch must have one row per key and lie within the scope.
         """
+        return self._write(batch, F.lit(True) if scope is None else scope, load)
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder, so that readers have no changes to apply. No row changes."""
         state = self._state()
-        batch = conform(batch, state.layout, self.spec.defaults)
-        return self._write(state, batch, F.lit(True) if scope is None else scope, load)
+        if len(state.folders) > 1:
+            folder = self._data.new_folder(f"load-{state.load:08d}")
+            parquet_writer(self._scan(state).sortWithinPartitions(*self.spec.key)).save(folder.path)
+            self._commit(replace(state, folders=(_Folder(folder.name, state.load, folder.size()),)))
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses. They can go once no job is reading or writing."""
@@ -163,11 +183,10 @@ class Table:
 
     def _state(self) -> _State:
         number, record = self._journal.latest()
-        declared = StructType.fromDDL(self.spec.columns)
         if not record:
-            return _State(number, declared, False, ())
+            return _State(number, self.spec.layout, False, ())
         saved = StructType.fromJson(record["layout"])
-        added = [self._with_default(column) for column in declared if column.name not in saved.names]
+        added = [self._with_default(column) for column in self.spec.layout if column.name not in saved.names]
         folders = tuple(_Folder(**folder) for folder in record["folders"])
         return _State(number, StructType([*saved, *added]), not added, folders)
 
@@ -176,6 +195,9 @@ class Table:
         default = self.spec.defaults.get(column.name)
         return StructField(column.name, column.dataType, True, {"EXISTS_DEFAULT": default} if default else {})
 
+    def _is_small(self, state: _State) -> bool:
+        return sum(state.sizes) <= self._compaction.small_table_bytes
+
     def _scan(self, state: _State, since: int = 0) -> DataFrame:
         layout = StructType([*state.layout]).add(FIRST_LOAD, "integer").add(LAST_LOAD, "integer")
         reader = self.spark.read.schema(layout.add(DELETED, "boolean"))
@@ -186,26 +208,33 @@ class Table:
         if paths[1:]:
             later, key = reader.parquet(*paths[1:]), list(self.spec.key)
             untouched = rows.join(later.select(key), key, "left_anti")
-            rows = latest_per_key(later, key, [LAST_LOAD]).unionByName(untouched)
+            rows = (latest_per_key(later, key, [LAST_LOAD]) if paths[2:] else later).unionByName(untouched)
         return rows.where(f"{LAST_LOAD} > {since}") if since else rows
 
-    def _write(self, state: _State, batch: DataFrame, scope: Scope | None, load: int) -> Written:
-        load = max(load, state.load + 1)
+    def _matching(self, state: _State, keys: DataFrame) -> DataFrame:
+        stored = self._scan(state)
+        return matching(stored if self._is_small(state) else within_bounds(stored, keys), keys)
+
+    def _write(self, batch: DataFrame, scope: Scope | None, load: int) -> Written:
+        state, spec = self._state(), self.spec
+        batch, load = conform(batch, state.layout, spec.defaults), max(load, state.load + 1)
         if not state.folders:
             return self._add_folder(state, as_inserted(batch, load), load)
-        spec, stored = self.spec, self._scan(state)
-        if self._compaction.is_due([folder.bytes for folder in state.folders]):
-            rows = merge(_mark_scope(stored, scope), batch, spec.key, load, spec.version, spec.keep)
+        if self._is_small(state):
+            rows = merge(_mark_scope(self._scan(state), scope), batch, spec.key, load, spec.version, spec.keep)
             return self._add_folder(replace(state, folders=()), rows, load)
+        if self._compaction.is_due(*state.sizes):
+            self.compact()
+            state = self._state()
         with Scratch(self.spark) as scratch:
             # Written keys have a known size, so Spark can pick out their rows without a shuffle.
             if scope is None:
                 batch = scratch.keep(batch)
-                touched = matching(stored, scratch.keep(batch.select(*spec.key)))
+                touched = self._matching(state, scratch.keep(batch.select(*spec.key)))
             elif isinstance(scope, DataFrame):
-                touched = matching(stored, scratch.keep(scope.distinct()))
+                touched = self._matching(state, scratch.keep(scope.distinct()))
             else:
-                touched = stored.where(scope)
+                touched = self._scan(state).where(scope)
             touched = touched.withColumn(RESTATED, F.lit(scope is not None))
             rows = merge(touched, batch, spec.key, load, spec.version, spec.keep)
             return self._add_folder(state, rows.where(f"{CHANGE} != 'unchanged'"), load)
@@ -228,6 +257,10 @@ class Table:
         self._journal.append(record, after=state.number)
 
 
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT {DELETED}").drop(*AUDIT_COLUMNS)
+
+
 def _mark_scope(stored: DataFrame, scope: Scope | None) -> DataFrame:
     if isinstance(scope, DataFrame):
         stored = lookup(stored, scope.distinct().withColumn(RESTATED, F.lit(True)), scope.columns)

@@ -10,24 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.storage.files import Location
 from tiffin.storage.journal import Journal
 from tiffin.storage.scratch import scratch_folder
-from tiffin.storage.table import Compaction, Table, TableSpec
+from tiffin.storage.table import DEFAULT_COMPACTION, Compaction, Table, TableSpec
 
 
 class Warehouse:
-    """Access to everything stored under ``folder``. It holds no state of its own."""
+    """Access to everything stored under ``folder``. Every read sees what was last committed there."""
 
-    def __init__(self, spark: SparkSession, folder: str, compaction: Compaction = Compaction()) -> None:
+    def __init__(self, spark: SparkSession, folder: str, compaction: Compaction = DEFAULT_COMPACTION) -> None:
         self.spark = spark
         self.location = Location(spark, folder)
         self._compaction = compaction
+        self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared checkpoint folder that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "warehouse").path)
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> Warehouse | None:
+        """The warehouse in ``folder``, if a load has ever finished there."""
+        return cls(spark, folder) if (Location(spark, folder) / "progress").exists() else None
+
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.location / spec.layer / spec.name, spec, self._compaction)
+        return self._tables.setdefault(spec, Table(self.location / spec.layer / spec.name, spec, self._compaction))
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()

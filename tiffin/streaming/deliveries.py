@@ -46,20 +46,19 @@ def courier_ledger(
     """Stage deliveries, credit each order to its courier, and restate the courier months that changed."""
 
     def credit_orders(changed: DataFrame, scratch: Scratch) -> None:
-        staged = warehouse.read(tables.STG_DELIVERIES)
+        staged = warehouse.table(tables.STG_DELIVERIES)
         # Orders that share a delivery id share its rating and tip, so a change concerns them all.
-        keys = matching(staged, changed.select("delivery_id")).selectExpr("order_id AS order_key")
+        keys = staged.rows_for(changed.select("delivery_id")).selectExpr("order_id AS order_key")
         keys = scratch.keep(keys.distinct())
-        theirs = matching(staged, keys.toDF("order_id"))
-        known = dimensions.deliveries(matching(staged, theirs.select("delivery_id")))
+        theirs = scratch.keep(staged.rows_for(keys.toDF("order_id")))
+        known = dimensions.deliveries(staged.rows_for(theirs.select("delivery_id")))
         delivered = dimensions.order_deliveries(theirs, known.withColumn("id", hashed_id(["delivery_id"])), couriers)
         credits = payouts.credited_orders(matching(order_totals, keys), delivered)
         warehouse.table(CREDITED_ORDERS).restate(credits, keys)
 
     def restate_months(changed: DataFrame, scratch: Scratch) -> None:
-        month = ("year(order_ts) AS settlement_year", "month(order_ts) AS settlement_month")
-        months = scratch.keep(changed.selectExpr("courier_id", *month).distinct())
-        credits = matching(warehouse.read(CREDITED_ORDERS).selectExpr("*", *month), months)
+        months = scratch.keep(changed.selectExpr("courier_id", *payouts.LEDGER_MONTH).distinct())
+        credits = matching(warehouse.read(CREDITED_ORDERS).selectExpr("*", *payouts.LEDGER_MONTH), months)
         marts.store_ledger(warehouse, payouts.check_ledger(credits, couriers, tariff), months)
 
     def apply(records: DataFrame) -> None:
@@ -75,7 +74,7 @@ def courier_shifts(warehouse: Warehouse, longest_pause: timedelta = LONGEST_PAUS
 
     def apply(records: DataFrame) -> None:
         sightings, shifts = warehouse.table(SIGHTINGS), warehouse.table(SHIFTS)
-        sightings.upsert(staging.DELIVERIES.valid(records))
+        sightings.upsert(staging.DELIVERIES.valid(records).select(*SIGHTINGS.key).distinct())
         # Adding sightings twice would count them twice. So the shifts are stamped with the last load
         # of sightings that they include, which makes data and cursor one commit.
         if sightings.last_load > shifts.last_load:

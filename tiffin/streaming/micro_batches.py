@@ -10,8 +10,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.plans.staging import StagingLoad, set_aside
-from tiffin.session import concurrently
+from tiffin.functions.documents import accept_repeated_names
+from tiffin.plans.staging import StagingLoad, store_records
 from tiffin.sources.raw import SCHEMAS, table_path
 from tiffin.storage.files import parquet_writer
 from tiffin.storage.scratch import Scratch, scratch_folder
@@ -29,11 +29,13 @@ class StreamJob:
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Without ``every``, the query stops once it has caught up."""
+        # Batches run in a copy of the session, and their plans mix with those of the original.
+        accept_repeated_names(stream.sparkSession)
         writer = stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
         writer = writer.option("checkpointLocation", self.warehouse.checkpoint(self.name))
         if every is None:
             return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+        return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
 
     def drain(self, stream: DataFrame) -> None:
         """Process all that has arrived, and return when it is stored."""
@@ -58,12 +60,7 @@ def replay(spark: SparkSession, folder: str, source: str, batches: int = 3) -> D
 
 def stage_batch(warehouse: Warehouse, load: StagingLoad, raw: DataFrame) -> None:
     """Stage rows by the rules of ``load``. The checkpoint stands in for its cursor, so late rows load too."""
-    batch = load.pending(raw)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.table(load.table).upsert(load.valid(batch)),
-        lambda: warehouse.table(load.quarantine).upsert(set_aside(load, batch)),
-    )
+    store_records(warehouse, load, load.pending(raw))
 
 
 def catch_up(warehouse: Warehouse, job: str, source: TableSpec, apply: Callable[[DataFrame, Scratch], object]) -> None:

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import lookup, matching
+from tiffin.operators.joins import lookup
 from tiffin.plans import parsing, staging, tables
 from tiffin.session import concurrently
 from tiffin.storage.scratch import Scratch
@@ -68,10 +68,10 @@ def delivery_matches(warehouse: Warehouse, promise: timedelta = DELIVERY_PROMISE
                 warehouse.spark,
                 lambda: scratch.keep(mentioned.distinct()),
                 lambda: warehouse.table(_MATCH_ORDERS).upsert(_states(documents)),
-                lambda: warehouse.table(_MATCH_DELIVERIES).upsert(staging.DELIVERIES.valid(records)),
+                lambda: warehouse.table(_MATCH_DELIVERIES).upsert(staging.DELIVERIES.staged(records)),
             )
-            orders = matching(warehouse.read(_MATCH_ORDERS), keys)
-            deliveries = matching(warehouse.read(_MATCH_DELIVERIES).withColumnRenamed("order_id", "order_key"), keys)
+            orders = warehouse.table(_MATCH_ORDERS).rows_for(keys)
+            deliveries = warehouse.table(_MATCH_DELIVERIES).rows_for(keys.toDF("order_id"))
             warehouse.table(DELIVERY_MATCHES).restate(_match(orders, deliveries, promise), keys)
 
     return StreamJob(warehouse, DELIVERY_MATCHES.name, apply)
@@ -81,9 +81,10 @@ def _match(orders: DataFrame, deliveries: DataFrame, promise: timedelta) -> Data
     closed = orders.where(f"{parsing.IS_CLOSED} AND order_ts IS NOT NULL").select("order_key", "order_ts")
     placed = F.col("order_ts")
     in_time = (
-        lookup(deliveries, closed, "order_key", "inner")
+        lookup(deliveries.withColumnRenamed("order_id", "order_key"), closed, "order_key", "inner")
         .where(F.col("delivery_ts").between(placed, placed + F.lit(promise)))
         .groupBy("order_key")
         .agg(F.expr("count(*) AS deliveries"), F.expr("min(delivery_ts) AS first_delivery_ts"))
     )
-    return closed.join(in_time, "order_key", "left").fillna({"deliveries": 0}).selectExpr("*", "deliveries = 0 AS overdue")
+    matches = closed.join(in_time, "order_key", "left").fillna({"deliveries": 0})
+    return matches.withColumn("overdue", F.col("deliveries") == 0)

@@ -61,8 +61,11 @@ def product_sales(warehouse: Warehouse, orders: DataFrame, products: DataFrame)
     def apply(batch: DataFrame) -> None:
         events = staging.EVENTS.staged(batch)
         with Scratch(warehouse.spark) as scratch:
-            checked = scratch.keep(sales.check_payments(parsing.parse_payments(events), orders, products))
-            dropped = events.selectExpr("id AS event_id", "event_value").join(sales.rejected_payments(checked), "event_id")
+            payments = scratch.keep(parsing.parse_payments(events))
+            their_orders = matching(orders, payments.select("order_key"))
+            checked = scratch.keep(sales.check_payments(payments, their_orders, products))
+            texts = events.selectExpr("id AS event_id", "event_value")
+            dropped = texts.join(sales.rejected_payments(checked), "event_id")
             concurrently(
                 warehouse.spark,
                 lambda: warehouse.table(tables.FCT_PRODUCT_SALES).upsert(sales.facts(checked)),
@@ -81,13 +84,15 @@ def settlements(
 ) -> StreamJob:
     """Do the work of :func:`product_sales`, and restate the restaurant days whose facts changed."""
     name, facts = "live_settlements", product_sales(warehouse, orders, products)
-    closed = orders.where(parsing.IS_CLOSED).withColumn("settlement_date", F.to_date("order_ts"))
+    closed = orders.where(parsing.IS_CLOSED).selectExpr(
+        "order_key", "order_status", "order_ts", "restaurant_id", "to_date(order_ts) AS settlement_date"
+    )
 
     def restate_days(changed: DataFrame, scratch: Scratch) -> None:
         days = matching(closed, changed.select("order_key")).select(*tables.SETTLEMENT_REPORT.key)
         days = scratch.keep(days.distinct())
-        their_orders = matching(closed, days)
-        their_sales = matching(warehouse.read(tables.FCT_PRODUCT_SALES), their_orders.select("order_key"))
+        their_orders = scratch.keep(matching(closed, days))
+        their_sales = warehouse.table(tables.FCT_PRODUCT_SALES).rows_for(their_orders.select("order_key"))
         totals = payouts.order_totals(their_sales, their_orders)
         marts.store_settlements(warehouse, payouts.check_settlements(totals, restaurants, tariff), days)
 
@@ -117,7 +122,7 @@ def bonus_balances(warehouse: Warehouse) -> StreamJob:
 
     def apply(batch: DataFrame) -> None:
         complete = _lines(batch).dropna(subset=[*BONUS_LINES.key, "bonus_payment", "bonus_grant"])
-        warehouse.table(BONUS_LINES).upsert(complete)
+        warehouse.table(BONUS_LINES).upsert(BONUS_LINES.latest(complete.select(BONUS_LINES.layout.names)))
         _regroup(
             warehouse,
             BONUS_LINES,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.plans import payouts, tables
 from tiffin.plans.queries import SALES_COLUMNS
-from tiffin.plans.views import SalesViews
+from tiffin.plans.views import sales_views
 from tiffin.storage.scratch import materialize_all
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming import deliveries, orders, payments
@@ -30,7 +30,7 @@ def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales facts after streaming the outbox against finished dimensions."""
-    warehouse, views = Warehouse.temporary(spark), SalesViews.of(spark, folder)
+    warehouse, views = Warehouse.temporary(spark), sales_views(spark, folder)
     job = payments.product_sales(warehouse, *materialize_all(views.orders, views.products))
     job.drain(replay(spark, folder, "bonus_outbox"))
     return warehouse.read(tables.FCT_PRODUCT_SALES).select(*SALES_COLUMNS)
@@ -38,7 +38,7 @@ def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_settlement_report(spark: SparkSession, folder: str) -> DataFrame:
     """The daily settlements after streaming the outbox against finished dimensions."""
-    warehouse, views = Warehouse.temporary(spark), SalesViews.of(spark, folder)
+    warehouse, views = Warehouse.temporary(spark), sales_views(spark, folder)
     job = payments.settlements(warehouse, *materialize_all(views.orders, views.products, views.restaurants))
     job.drain(replay(spark, folder, "bonus_outbox"))
     return warehouse.read(tables.SETTLEMENT_REPORT)
@@ -46,7 +46,7 @@ def stream_settlement_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The courier ledger after streaming the delivery feed against finished orders and sales."""
-    warehouse, views = Warehouse.temporary(spark), SalesViews.of(spark, folder)
+    warehouse, views = Warehouse.temporary(spark), sales_views(spark, folder)
     job = deliveries.courier_ledger(warehouse, *materialize_all(views.order_totals, views.couriers))
     job.drain(replay(spark, folder, "delivery_feed"))
     return warehouse.read(tables.COURIER_LEDGER).select(*payouts.LEDGER_COLUMNS)
