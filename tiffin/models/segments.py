@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import sum_measure
@@ -26,19 +26,12 @@ def segment_customers(warehouse: Warehouse, totals: DataFrame, segments: int = 5
 
     The measures are compared as standardised logarithms, so that a few huge accounts do not decide.
     """
-    per_user = totals.groupBy("user_id").agg(
-        F.expr("max(to_date(order_ts)) AS last_day"), F.expr("count(*) AS orders"), sum_measure("total_sum").alias("spend")
-    )
-    users, latest = Scratch(warehouse.spark).keep_and_measure(per_user, F.expr("max(unix_date(last_day)) AS day"))
-    users = users.selectExpr("user_id", f"{latest['day'] or 0} - unix_date(last_day) AS recency_days", "orders", "spend")
-    if latest["day"] is None:
+    users = _measured_users(totals)
+    if users.isEmpty():
         return users.withColumn("segment", F.lit(1))
-
-    logs = {name: f"log1p(greatest(double({name}), 0))" for name in MEASURES}
-    moments = (f"array(avg({log}), IF(min({log}) = max({log}), 0, stddev_pop({log}))) AS {name}" for name, log in logs.items())
-    scaling = users.selectExpr(*moments).first().asDict()
-    axes = (f"({logs[name]} - {mean!r}D) / {spread!r}D" if spread else "0D" for name, (mean, spread) in scaling.items())
-    points = users.withColumn("point", F.expr(f"array({', '.join(axes)})"))
+    scaling = _scaling(users)
+    axes = ((_logarithm(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scaling.items())
+    points = users.withColumn("point", F.array(*axes))
 
     model = _cluster(points, segments)
     assigned = model.transform(points.withColumn("features", array_to_vector("point")))
@@ -53,18 +46,40 @@ def segment_customers(warehouse: Warehouse, totals: DataFrame, segments: int = 5
     return assigned.select(*users.columns, segment.alias("segment"))
 
 
+def _measured_users(totals: DataFrame) -> DataFrame:
+    """Each user's orders and spend, and the days from their last order to the last of anybody."""
+    per_user = totals.groupBy("user_id").agg(
+        F.expr("max(unix_date(to_date(order_ts))) AS last_day"),
+        F.expr("count(*) AS orders"),
+        sum_measure("total_sum").alias("spend"),
+    )
+    users, latest = Scratch(totals.sparkSession).keep_and_measure(per_user, F.expr("coalesce(max(last_day), 0) AS day"))
+    return users.select("user_id", (latest["day"] - F.col("last_day")).alias("recency_days"), "orders", "spend")
+
+
+def _logarithm(measure: str) -> Column:
+    return F.expr(f"log1p(greatest(double({measure}), 0))")
+
+
+def _scaling(users: DataFrame) -> dict[str, list[float]]:
+    """The mean and the standard deviation of each logarithm. That of a constant is exactly 0."""
+
+    def moments(values: Column) -> Column:
+        return F.array(F.avg(values), F.when(F.min(values) < F.max(values), F.stddev_pop(values)).otherwise(0.0))
+
+    return users.select(*(moments(_logarithm(name)).alias(name) for name in MEASURES)).first().asDict()
+
+
 def _cluster(points: DataFrame, segments: int) -> KMeansModel:
     """Fit on the distinct points, weighted by their users, and prefer a fit that fills all segments."""
-    spark = points.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(points.sparkSession) as scratch:
         distinct = scratch.keep(points.groupBy("point").count()).withColumn("features", array_to_vector("point"))
-        starts = [
-            KMeans(k=segments, weightCol="count", initMode=mode, seed=seed, maxIter=60, tol=1e-2) for mode, seed in STARTS
-        ]
 
-        def fit(start: KMeans) -> tuple[tuple[int, float], KMeansModel]:
-            model = start.fit(distinct)
+        def fit(mode: str, seed: int) -> tuple[tuple[int, float], KMeansModel]:
+            # The default solver fails if it finds fewer centres than it was asked for.
+            means = KMeans(k=segments, weightCol="count", initMode=mode, seed=seed, maxIter=60, tol=1e-2, solver="row")
+            model = means.fit(distinct)
             return (model.summary.clusterSizes.count(0), model.summary.trainingCost), model
 
-        fits = concurrently(spark, *(partial(fit, start) for start in starts))
+        fits = concurrently(points.sparkSession, *(partial(fit, *start) for start in STARTS))
     return min(fits, key=lambda fitted: fitted[0])[1]

@@ -8,6 +8,7 @@ withdrawn, its children go back there.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass
@@ -27,6 +28,8 @@ from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import Table, TableSpec, Written
 from tiffin.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -306,6 +309,7 @@ def run_load(warehouse: Warehouse, load: DetailLoad, on_error: OnError = OnError
         )
     run = DetailRun(load.name, cursor, rows_read, written.total, quarantined.inserted + quarantined.updated)
     progress.append(asdict(run), after=finished_runs)
+    log.info("%s", run)
     return run
 
 

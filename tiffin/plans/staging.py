@@ -7,6 +7,7 @@ costs only the repeated work.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
@@ -26,6 +27,8 @@ from tiffin.sources.raw import Sources
 from tiffin.storage.table import Table, TableSpec
 from tiffin.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Where the incremental loads begin when no cursor has been saved.
 FIRST_EVENT_CURSOR = -1
 FIRST_DOCUMENT_CURSOR = datetime(2022, 1, 1)
@@ -228,6 +231,7 @@ def run_load(
     run = write_batch(warehouse, load, raw, options)
     if run.rows_read:
         warehouse.progress(load.name).append(asdict(run), after=run.number - 1)
+    log.info("%s", run)
     return run
 
 
@@ -272,10 +276,14 @@ def store_records(warehouse: Warehouse, load: StagingLoad, batch: DataFrame, num
     position = load.cursor_column if load.is_incremental else "NULL"
 
     def store(spec: TableSpec, records: DataFrame) -> Tally:
+        table = warehouse.table(spec)
+        if records.isEmpty():
+            table.ensure()
+            return Tally(records=0, furthest=None, rows_written=0)
         # The tally rides on the aggregation that picks the latest versions, and needs no pass of its own.
         latest, observation = spec.latest(records, F.expr("count(*) AS versions")), Observation()
         tally = (F.expr("coalesce(sum(versions), 0) AS records"), F.expr(f"max({position}) AS furthest"))
-        written = warehouse.table(spec).upsert(latest.observe(observation, *tally), number)
+        written = table.upsert(latest.observe(observation, *tally), number)
         return Tally(**observation.get, rows_written=written.total)
 
     return concurrently(

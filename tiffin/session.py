@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates several hundred classes, and streaming jobs need the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -12,7 +12,7 @@ class Journal:
     """Records numbered from 1 without gaps. They are never changed or removed."""
 
     def __init__(self, folder: Location) -> None:
-        self._folder = folder
+        self.folder = folder
         self._last_seen: tuple[int, dict[str, Any]] = (0, {})
 
     def latest(self) -> tuple[int, dict[str, Any]]:
@@ -35,4 +35,4 @@ class Journal:
         self._file(after + 1).create_text(json.dumps(record, indent=1, default=str))
 
     def _file(self, number: int) -> Location:
-        return self._folder / f"{number:010d}.json"
+        return self.folder / f"{number:010d}.json"

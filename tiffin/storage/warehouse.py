@@ -42,6 +42,10 @@ class Warehouse:
         """One record per finished run of a load, with its cursor and row counts."""
         return Journal(self.location / "progress" / job)
 
+    def jobs(self) -> list[str]:
+        """The loads that have finished at least one run."""
+        return sorted(job.name for job in (self.location / "progress").children())
+
     def checkpoint(self, stream: str) -> str:
         """Where Structured Streaming keeps the offsets of a stream that feeds this warehouse."""
         return (self.location / "checkpoints" / stream).path

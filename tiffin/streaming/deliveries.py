@@ -17,6 +17,7 @@ from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.micro_batches import StreamJob, catch_up, stage_batch
 
 LONGEST_PAUSE = timedelta(hours=2)
+_FEED = (staging.DELIVERIES.source,)
 
 # The courier is part of the key, so a reassignment shows as a change in both couriers' months.
 CREDITED_ORDERS = TableSpec(
@@ -66,7 +67,7 @@ def courier_ledger(
         catch_up(warehouse, CREDITED_ORDERS.name, tables.STG_DELIVERIES, credit_orders)
         catch_up(warehouse, "live_ledger", CREDITED_ORDERS, restate_months)
 
-    return StreamJob(warehouse, "live_ledger", apply)
+    return StreamJob(warehouse, "live_ledger", _FEED, apply)
 
 
 def courier_shifts(warehouse: Warehouse, longest_pause: timedelta = LONGEST_PAUSE) -> StreamJob:
@@ -84,4 +85,4 @@ def courier_shifts(warehouse: Warehouse, longest_pause: timedelta = LONGEST_PAUS
             merged = join_nearby(spans.union(matching(stored, couriers)), "courier_id", longest_pause)
             shifts.restate(merged.toDF(*stored.columns), couriers, load=sightings.last_load)
 
-    return StreamJob(warehouse, SHIFTS.name, apply)
+    return StreamJob(warehouse, SHIFTS.name, _FEED, apply)

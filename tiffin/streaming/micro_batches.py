@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,41 +22,63 @@ from tiffin.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class StreamJob:
-    """What to do with each micro-batch, and the warehouse that holds the outcome and the checkpoint."""
+    """A job on one or more raw tables, and the warehouse that holds its outcome and its checkpoint.
+
+    For each micro-batch, ``apply`` is given one DataFrame per name in ``sources``.
+    """
 
     warehouse: Warehouse
     name: str
-    apply: Callable[[DataFrame], None]
+    sources: tuple[str, ...]
+    apply: Callable[..., None]
 
-    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Resume from the checkpoint. Without ``every``, the query stops once it has caught up."""
+    def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Resume from the checkpoint, with one stream per source. Without ``every``, stop once caught up."""
         # Batches run in a copy of the session, and their plans mix with those of the original.
-        accept_repeated_names(stream.sparkSession)
-        writer = stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        accept_repeated_names(self.warehouse.spark)
+        writer = self._combined(streams).writeStream.foreachBatch(lambda batch, _: self.apply(*self._parts(batch)))
         writer = writer.option("checkpointLocation", self.warehouse.checkpoint(self.name))
         if every is None:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
 
-    def drain(self, stream: DataFrame) -> None:
-        """Process all that has arrived, and return when it is stored."""
-        self.start(stream).awaitTermination()
+    def watch(self, folder: str, files_per_batch: int, every: timedelta | None = None) -> StreamingQuery:
+        """Start on the Parquet files that land in the tables of a source folder."""
+        spark = self.warehouse.spark
+        streams = (_file_stream(spark, table_path(folder, name), name, files_per_batch) for name in self.sources)
+        return self.start(*streams, every=every)
+
+    def replay(self, folder: str, batches: int = 3) -> Warehouse:
+        """Fill a new warehouse from a finished source folder, in about ``batches`` micro-batches."""
+        streams = (_replayed(self.warehouse.spark, folder, name, batches) for name in self.sources)
+        self.start(*streams).awaitTermination()
+        return self.warehouse
+
+    def _combined(self, streams: tuple[DataFrame, ...]) -> DataFrame:
+        """Several streams as one, each in a struct column of its own, so that they share a checkpoint."""
+        if len(self.sources) == 1:
+            return streams[0]
+        named = (stream.selectExpr(f"struct(*) AS {name}") for name, stream in zip(self.sources, streams, strict=True))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+    def _parts(self, batch: DataFrame) -> list[DataFrame]:
+        if len(self.sources) == 1:
+            return [batch]
+        return [batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in self.sources]
 
 
-def watch(spark: SparkSession, path: str, source: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that land in ``path``, as a stream of the raw table ``source``."""
+def _file_stream(spark: SparkSession, path: str, source: str, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[source]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def replay(spark: SparkSession, folder: str, source: str, batches: int = 3) -> DataFrame:
-    """A stored raw table as a stream of about ``batches`` micro-batches, to backfill a streaming job."""
+def _replayed(spark: SparkSession, folder: str, source: str, batches: int) -> DataFrame:
     path, reader = table_path(folder, source), spark.read.schema(SCHEMAS[source])
     table = reader.parquet(path)
     if len(table.inputFiles()) < max(batches, 2):
-        # A file is the smallest unit that a stream can take.
+        # A file is the smallest unit that a stream can take, so a table of too few is cut up first.
         path = scratch_folder(spark, source).path
         parquet_writer(table).option("maxRecordsPerFile", math.ceil(table.count() / batches)).save(path)
-    return watch(spark, path, source, math.ceil(len(reader.parquet(path).inputFiles()) / batches))
+    return _file_stream(spark, path, source, math.ceil(len(reader.parquet(path).inputFiles()) / batches))
 
 
 def stage_batch(warehouse: Warehouse, load: StagingLoad, raw: DataFrame) -> None:

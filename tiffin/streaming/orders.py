@@ -48,22 +48,15 @@ def order_states(warehouse: Warehouse) -> StreamJob:
     def apply(documents: DataFrame) -> None:
         warehouse.table(ORDER_STATES).upsert(_states(documents))
 
-    return StreamJob(warehouse, ORDER_STATES.name, apply)
-
-
-def side_by_side(documents: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Both streams as one, for :func:`delivery_matches`, so that they share a checkpoint."""
-    orders = documents.select(F.struct("*").alias("document"))
-    return orders.unionByName(deliveries.select(F.struct("*").alias("delivery")), allowMissingColumns=True)
+    return StreamJob(warehouse, ORDER_STATES.name, (staging.ORDERS.source,), apply)
 
 
 def delivery_matches(warehouse: Warehouse, promise: timedelta = DELIVERY_PROMISE) -> StreamJob:
     """Flag closed orders without a delivery within ``promise``. Either side may come first, by any delay."""
 
-    def apply(batch: DataFrame) -> None:
-        documents, records = batch.select("document.*"), batch.select("delivery.*")
+    def apply(documents: DataFrame, records: DataFrame) -> None:
+        mentioned = documents.selectExpr("object_id AS order_key").union(records.select("order_id"))
         with Scratch(warehouse.spark) as scratch:
-            mentioned = batch.selectExpr("coalesce(document.object_id, delivery.order_id) AS order_key")
             keys, *_ = concurrently(
                 warehouse.spark,
                 lambda: scratch.keep(mentioned.distinct()),
@@ -74,7 +67,7 @@ def delivery_matches(warehouse: Warehouse, promise: timedelta = DELIVERY_PROMISE
             deliveries = warehouse.table(_MATCH_DELIVERIES).rows_for(keys.toDF("order_id"))
             warehouse.table(DELIVERY_MATCHES).restate(_match(orders, deliveries, promise), keys)
 
-    return StreamJob(warehouse, DELIVERY_MATCHES.name, apply)
+    return StreamJob(warehouse, DELIVERY_MATCHES.name, (staging.ORDERS.source, staging.DELIVERIES.source), apply)
 
 
 def _match(orders: DataFrame, deliveries: DataFrame, promise: timedelta) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.micro_batches import StreamJob, catch_up, stage_batch
 
 WINDOW_LENGTH = timedelta(minutes=15)
+_OUTBOX = (staging.EVENTS.source,)
 _FLOWS = ("product_cost", "bonus_payment", "bonus_grant")
 _FLOW_COLUMNS = ", ".join(f"{name} decimal(28,5)" for name in _FLOWS)
 
@@ -52,7 +54,7 @@ BONUS_BALANCES = TableSpec(
 
 def outbox_ingest(warehouse: Warehouse) -> StreamJob:
     """Stage each event once, however often and however late it is delivered."""
-    return StreamJob(warehouse, "outbox_ingest", lambda events: stage_batch(warehouse, staging.EVENTS, events))
+    return StreamJob(warehouse, "outbox_ingest", _OUTBOX, partial(stage_batch, warehouse, staging.EVENTS))
 
 
 def product_sales(warehouse: Warehouse, orders: DataFrame, products: DataFrame) -> StreamJob:
@@ -72,7 +74,7 @@ def product_sales(warehouse: Warehouse, orders: DataFrame, products: DataFrame)
                 lambda: warehouse.table(tables.REJECTED_PAYMENTS).upsert(dropped),
             )
 
-    return StreamJob(warehouse, "product_sales", apply)
+    return StreamJob(warehouse, "product_sales", _OUTBOX, apply)
 
 
 def settlements(
@@ -100,7 +102,7 @@ def settlements(
         facts.apply(batch)
         catch_up(warehouse, name, tables.FCT_PRODUCT_SALES, restate_days)
 
-    return StreamJob(warehouse, name, apply)
+    return StreamJob(warehouse, name, _OUTBOX, apply)
 
 
 def payment_windows(warehouse: Warehouse, length: timedelta = WINDOW_LENGTH) -> StreamJob:
@@ -114,7 +116,7 @@ def payment_windows(warehouse: Warehouse, length: timedelta = WINDOW_LENGTH) ->
         counts = (F.expr("count(*) AS events"), F.expr("sum(line_count) AS line_count"))
         _regroup(warehouse, EVENT_TOTALS, PAYMENT_WINDOWS, *counts, *flows)
 
-    return StreamJob(warehouse, PAYMENT_WINDOWS.name, apply)
+    return StreamJob(warehouse, PAYMENT_WINDOWS.name, _OUTBOX, apply)
 
 
 def bonus_balances(warehouse: Warehouse) -> StreamJob:
@@ -134,7 +136,7 @@ def bonus_balances(warehouse: Warehouse) -> StreamJob:
             F.expr("max(event_id) AS last_event_id"),
         )
 
-    return StreamJob(warehouse, BONUS_BALANCES.name, apply)
+    return StreamJob(warehouse, BONUS_BALANCES.name, _OUTBOX, apply)
 
 
 def _lines(batch: DataFrame) -> DataFrame:

@@ -11,71 +11,56 @@ from tiffin.plans.views import sales_views
 from tiffin.storage.scratch import materialize_all
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming import deliveries, orders, payments
-from tiffin.streaming.micro_batches import replay
 
 
 def stream_outbox_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The staged events after streaming the outbox, each with its date."""
-    warehouse = Warehouse.temporary(spark)
-    payments.outbox_ingest(warehouse).drain(replay(spark, folder, "bonus_outbox"))
-    return warehouse.read(tables.STG_BONUS_EVENTS).withColumn("event_date", F.to_date("event_ts"))
+    job = payments.outbox_ingest(Warehouse.temporary(spark))
+    return job.replay(folder).read(tables.STG_BONUS_EVENTS).withColumn("event_date", F.to_date("event_ts"))
 
 
 def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every order after streaming its versions."""
-    warehouse = Warehouse.temporary(spark)
-    orders.order_states(warehouse).drain(replay(spark, folder, "order_docs"))
-    return warehouse.read(orders.ORDER_STATES).drop("object_value")
+    job = orders.order_states(Warehouse.temporary(spark))
+    return job.replay(folder).read(orders.ORDER_STATES).drop("object_value")
 
 
 def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales facts after streaming the outbox against finished dimensions."""
-    warehouse, views = Warehouse.temporary(spark), sales_views(spark, folder)
-    job = payments.product_sales(warehouse, *materialize_all(views.orders, views.products))
-    job.drain(replay(spark, folder, "bonus_outbox"))
-    return warehouse.read(tables.FCT_PRODUCT_SALES).select(*SALES_COLUMNS)
+    views = sales_views(spark, folder)
+    job = payments.product_sales(Warehouse.temporary(spark), *materialize_all(views.orders, views.products))
+    return job.replay(folder).read(tables.FCT_PRODUCT_SALES).select(*SALES_COLUMNS)
 
 
 def stream_settlement_report(spark: SparkSession, folder: str) -> DataFrame:
     """The daily settlements after streaming the outbox against finished dimensions."""
-    warehouse, views = Warehouse.temporary(spark), sales_views(spark, folder)
-    job = payments.settlements(warehouse, *materialize_all(views.orders, views.products, views.restaurants))
-    job.drain(replay(spark, folder, "bonus_outbox"))
-    return warehouse.read(tables.SETTLEMENT_REPORT)
+    views = sales_views(spark, folder)
+    dimensions = materialize_all(views.orders, views.products, views.restaurants)
+    return payments.settlements(Warehouse.temporary(spark), *dimensions).replay(folder).read(tables.SETTLEMENT_REPORT)
 
 
 def stream_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The courier ledger after streaming the delivery feed against finished orders and sales."""
-    warehouse, views = Warehouse.temporary(spark), sales_views(spark, folder)
-    job = deliveries.courier_ledger(warehouse, *materialize_all(views.order_totals, views.couriers))
-    job.drain(replay(spark, folder, "delivery_feed"))
-    return warehouse.read(tables.COURIER_LEDGER).select(*payouts.LEDGER_COLUMNS)
+    views = sales_views(spark, folder)
+    job = deliveries.courier_ledger(Warehouse.temporary(spark), *materialize_all(views.order_totals, views.couriers))
+    return job.replay(folder).read(tables.COURIER_LEDGER).select(*payouts.LEDGER_COLUMNS)
 
 
 def stream_payment_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Payment traffic and bonus flow per quarter of an hour, after streaming the outbox."""
-    warehouse = Warehouse.temporary(spark)
-    payments.payment_windows(warehouse).drain(replay(spark, folder, "bonus_outbox"))
-    return warehouse.read(payments.PAYMENT_WINDOWS)
+    return payments.payment_windows(Warehouse.temporary(spark)).replay(folder).read(payments.PAYMENT_WINDOWS)
 
 
 def stream_order_delivery_match(spark: SparkSession, folder: str) -> DataFrame:
     """Closed orders with their timely deliveries, or flagged as overdue, after streaming both sources."""
-    warehouse = Warehouse.temporary(spark)
-    both = orders.side_by_side(replay(spark, folder, "order_docs"), replay(spark, folder, "delivery_feed"))
-    orders.delivery_matches(warehouse).drain(both)
-    return warehouse.read(orders.DELIVERY_MATCHES)
+    return orders.delivery_matches(Warehouse.temporary(spark)).replay(folder).read(orders.DELIVERY_MATCHES)
 
 
 def stream_bonus_balance(spark: SparkSession, folder: str) -> DataFrame:
     """The balance of every bonus account after streaming the outbox."""
-    warehouse = Warehouse.temporary(spark)
-    payments.bonus_balances(warehouse).drain(replay(spark, folder, "bonus_outbox"))
-    return warehouse.read(payments.BONUS_BALANCES)
+    return payments.bonus_balances(Warehouse.temporary(spark)).replay(folder).read(payments.BONUS_BALANCES)
 
 
 def stream_courier_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """The working shifts of every courier after streaming the delivery feed."""
-    warehouse = Warehouse.temporary(spark)
-    deliveries.courier_shifts(warehouse).drain(replay(spark, folder, "delivery_feed"))
-    return warehouse.read(deliveries.SHIFTS)
+    return deliveries.courier_shifts(Warehouse.temporary(spark)).replay(folder).read(deliveries.SHIFTS)
