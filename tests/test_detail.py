@@ -9,7 +9,7 @@ from tests.support import frame, rows, stopping_at
 from tiffin import DataQualityError, OnError, StagingOptions, run_detail, run_staging, tables
 from tiffin.operators.quality import accepted, rejected
 from tiffin.plans import detail, dimensions, sales
-from tiffin.plans.integrity import key_problems
+from tiffin.plans.integrity import key_mentions, key_problems, verify_keys
 from tiffin.plans.views import Views
 
 LATER = NOON + timedelta(days=1)
@@ -83,7 +83,7 @@ def test_messy_rows_in_three_random_waves_end_as_one_load_would(spark, large_war
         part.tables = {name: records[wave::3] for name, records in everything.tables.items()}
         load(large_warehouse, part)
 
-    views = Views(everything.sources(spark))
+    views = Views(spark, everything.sources(spark)).ready_for_sales()
     orders = dimensions.check_orders(views.parsed_orders, views.restaurants, views.users)
     # A product is active from the first load that saw it, so the facts are held to the stored products.
     payments = sales.check_payments(views.parsed_payments, views.orders, large_warehouse.read(tables.DM_PRODUCTS))
@@ -113,7 +113,7 @@ def test_which_lines_of_a_payment_count(spark):
     scenario.payment(4, "o1", line("p2", None), made=NOON - timedelta(microseconds=1))
     scenario.payment(5, "o1", line("p2", 21), made=dimensions.OPEN_END)
     scenario.payment(6, None)
-    views = Views(scenario.sources(spark))
+    views = Views(spark, scenario.sources(spark))
     checked = sales.check_payments(views.parsed_payments, views.orders, views.products)
     assert rows(sales.facts(checked), "product_id", "total_sum") == [("p1", 11), ("p2", 20)]
     assert rows(sales.rejected_payments(checked), "event_id", "position", "reason") == [
@@ -136,11 +136,16 @@ def test_a_strict_load_fails_before_it_stores_anything(spark, warehouse):
     assert warehouse.table(tables.DM_DELIVERIES).last_load == 0
 
 
-def test_shared_ids_and_dangling_references_are_found(spark, warehouse):
-    warehouse.table(tables.DM_USERS).upsert(frame(spark, "id bigint, user_id string", [(1, "a"), (1, "b"), (2, "c")]))
-    orders = [(1, "o1", 2), (2, "o2", 3), (3, "o3", None)]
-    warehouse.table(tables.DM_ORDERS).upsert(frame(spark, "id bigint, order_key string, user_ref bigint", orders))
-    problems = key_problems(warehouse, [tables.DM_USERS, tables.DM_ORDERS])
-    assert rows(problems) == [("dm_users id", "1", 2), ("dm_users id", "3", 0)]
-    with pytest.raises(DataQualityError, match="breaks a key"):
+def test_a_new_row_that_shares_an_id_or_points_nowhere_fails_the_run(spark, warehouse):
+    users, orders = specs = tables.DM_USERS, tables.DM_ORDERS
+    user_columns, order_columns = "id bigint, user_id string", "id bigint, order_key string, user_ref bigint"
+    warehouse.table(users).upsert(frame(spark, user_columns, [(1, "a"), (2, "b")]))
+    verify_keys(warehouse, specs)
+    warehouse.table(orders).upsert(frame(spark, order_columns, [(1, "o1", 2), (2, "o2", None)]))
+    verify_keys(warehouse, specs)
+
+    warehouse.table(users).upsert(frame(spark, user_columns, [(1, "c")]))
+    with pytest.raises(DataQualityError, match="'subject': 'dm_users id', 'value': '1', 'owners': 2"):
         run_detail(warehouse, [detail.COURIERS])
+    warehouse.table(orders).upsert(frame(spark, order_columns, [(3, "o3", 3)]))
+    assert rows(key_problems(key_mentions(warehouse, specs, since={})), "value", "owners") == [("1", 2), ("3", 0)]

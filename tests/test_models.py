@@ -17,7 +17,7 @@ from tiffin.models import anomalies, demand, outcomes, ratings, recommendations,
 from tiffin.models.holdout import TRAINING_END, read_quality, split_at
 from tiffin.models.track_record import TrackRecordModel
 from tiffin.plans import replays, tables
-from tiffin.plans.views import StoredViews, order_views
+from tiffin.plans.views import StoredViews, open_views
 from tiffin.reports import queries as reports
 from tiffin.sql_specs import sql_spec
 from tiffin.storage.scratch import materialize
@@ -69,7 +69,7 @@ def test_low_ratings_are_ranked_well_without_seeing_them(warehouse, trips):
 
 
 def test_cancellations_are_ranked_well_and_open_orders_are_scored(spark, warehouse, data_dir):
-    scored = outcomes.score_cancellations(warehouse, order_views(spark, str(data_dir / "sf0.1")).parsed_orders)
+    scored = outcomes.score_cancellations(warehouse, open_views(spark, str(data_dir / "sf0.1")).parsed_orders)
     assert exact_area_under_roc(scored, "cancelled", "cancel_probability") >= 0.62
     assert set(rows(scored, "cancelled", "cancel_probability BETWEEN 0 AND 1")) == {(None, True), (False, True), (True, True)}
 

@@ -29,7 +29,7 @@ JOBS = [
 @pytest.mark.parametrize(("make_job", "lookups", "table", "sql"), JOBS, ids=[case[0].__name__ for case in JOBS])
 def test_a_restarted_stream_ends_as_the_batch_result(spark, large_warehouse, tmp_path, make_job, lookups, table, sql):
     scenario, landing = messy(3), tmp_path / "landing"
-    views = Views(scenario.sources(spark))
+    views = Views(spark, scenario.sources(spark))
     job = make_job(large_warehouse, *(materialize(getattr(views, name)) for name in lookups))
 
     def land(part):

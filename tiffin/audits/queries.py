@@ -11,7 +11,7 @@ from tiffin.audits import drift, keys, reconciliation, rejects
 from tiffin.operators.quality import OnError, rejected
 from tiffin.plans import detail, tables
 from tiffin.plans.trial import fully_loaded, loaded_through
-from tiffin.plans.views import order_views, sales_views
+from tiffin.plans.views import open_views, sales_views
 from tiffin.reports.histories import observed_prices
 from tiffin.sources.raw import Sources
 
@@ -56,7 +56,7 @@ def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """References between the source systems whose parent is missing, with the number of rows affected."""
-    return keys.dangling_references(order_views(spark, folder))
+    return keys.dangling_references(open_views(spark, folder))
 
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ def uncredited_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_price_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every payment line's price beside the list price that its product had at the time of the event."""
-    views = order_views(spark, folder)
+    views = open_views(spark, folder)
     return reconciliation.compare_prices(views.parsed_payments, observed_prices(views.parsed_orders, views.restaurants))
 
 

@@ -28,7 +28,7 @@ def validate_deliveries(feed: DataFrame, on_error: OnError = OnError.QUARANTINE)
     failing = quality.violations(parsed, DELIVERY_RULES).select("rule", *feed.columns)
     if on_error == OnError.FAIL:
         quality.fail_on_any(failing, "a delivery record is invalid")
-    return quality.accepted(quality.check(parsed, DELIVERY_RULES)).select(feed.columns), failing
+    return quality.passing(parsed, DELIVERY_RULES).select(feed.columns), failing
 
 
 def count_quarantined(warehouse: Warehouse) -> DataFrame:

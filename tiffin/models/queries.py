@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.models import anomalies, demand, outcomes, ratings, recommendations, segments
-from tiffin.plans.views import order_views, sales_views
+from tiffin.plans.views import open_views, sales_views
 from tiffin.reports.queries import delivery_trips
 from tiffin.storage.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ def low_rating_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out orders, open ones included, with their probability of being cancelled."""
-    return outcomes.score_cancellations(Warehouse.temporary(spark), order_views(spark, folder).parsed_orders)
+    return outcomes.score_cancellations(Warehouse.temporary(spark), open_views(spark, folder).parsed_orders)
 
 
 def courier_rating_adjusted(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +32,7 @@ def courier_rating_adjusted(spark: SparkSession, folder: str) -> DataFrame:
 
 def restaurant_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each restaurant's forecast and actual closed orders per day, for the four held-out weeks."""
-    return demand.forecast_demand(Warehouse.temporary(spark), order_views(spark, folder).closed_orders)
+    return demand.forecast_demand(Warehouse.temporary(spark), open_views(spark, folder).closed_orders)
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:

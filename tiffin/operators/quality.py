@@ -64,6 +64,16 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(f"{REASON} IS NOT NULL")
 
 
+def passing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that break no rule. Unlike a filter on ``reason``, the rules themselves can reach a scan."""
+    return rows.where(" AND ".join(f"({rule.broken_when}) IS NOT TRUE" for rule in rules))
+
+
+def failing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The other rows, with their reason. A search for nulls skips the Parquet files that have none."""
+    return check(rows.where(" OR ".join(f"({rule.broken_when})" for rule in rules)), rules)
+
+
 def violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each row once for every rule that it breaks, named in ``rule``."""
     verdicts = ", ".join(rule.verdict for rule in rules)

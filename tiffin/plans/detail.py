@@ -22,7 +22,7 @@ from tiffin.operators.keys import assign_ids
 from tiffin.operators.merge import DELETED, FIRST_LOAD
 from tiffin.operators.quality import OnError, accepted, fail_on_any, rejected
 from tiffin.plans import dimensions, parsing, sales, tables
-from tiffin.plans.integrity import key_problems
+from tiffin.plans.integrity import verify_keys
 from tiffin.session import concurrently
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import Table, TableSpec, Written
@@ -283,8 +283,7 @@ def run_detail(
             started[load.table] = pool.submit(inheritable_thread_target(warehouse.spark)(run_after), load, earlier)
     runs = [future.result() for future in started.values()]
     if verify:
-        problems = key_problems(warehouse, [load.table for load in STAR_LOADS])
-        fail_on_any(problems, "the detail layer breaks a key")
+        verify_keys(warehouse, [load.table for load in STAR_LOADS])
     return runs
 
 

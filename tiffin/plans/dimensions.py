@@ -13,7 +13,7 @@ from tiffin.functions.documents import parse_documents
 from tiffin.functions.times import OPEN_END, calendar_parts, time_literal
 from tiffin.operators.joins import lookup
 from tiffin.operators.merge import latest_per_key
-from tiffin.operators.quality import REASON, Rule, accepted, check, in_range, rejected, required
+from tiffin.operators.quality import REASON, Rule, accepted, check, failing, in_range, passing, required
 from tiffin.plans.parsing import IS_FINISHED, item_lines
 from tiffin.plans.tables import WHOLE
 
@@ -71,7 +71,7 @@ def timestamps(orders: DataFrame) -> DataFrame:
 
 def usable_items(orders: DataFrame) -> DataFrame:
     """The item lines that name a product and its price, from orders of any status."""
-    return accepted(check(item_lines(orders), ITEM_RULES))
+    return passing(item_lines(orders), ITEM_RULES)
 
 
 def products(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -102,9 +102,9 @@ def products(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
 def rejected_items(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The whole orders and the single lines that contribute nothing to :func:`products`."""
     columns = ["order_key", "position", REASON, "restaurant_id"]
-    whole = check(_with_restaurant(orders, restaurants), [UNREADABLE, UNKNOWN_RESTAURANT, MISSING_ITEMS])
-    lines = check(item_lines(orders), ITEM_RULES)
-    return rejected(whole.withColumn("position", F.lit(WHOLE)).select(columns).union(lines.select(columns)))
+    whole = failing(_with_restaurant(orders, restaurants), [UNREADABLE, UNKNOWN_RESTAURANT, MISSING_ITEMS])
+    lines = failing(item_lines(orders), ITEM_RULES)
+    return whole.withColumn("position", F.lit(WHOLE)).select(columns).union(lines.select(columns))
 
 
 def check_orders(orders: DataFrame, restaurants: DataFrame, users: DataFrame) -> DataFrame:

@@ -2,33 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.joins import matching
+from tiffin.operators.quality import fail_on_any
 from tiffin.plans.tables import FOREIGN_KEYS
+from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
 
 
-def key_problems(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
-    """The business keys and ids that do not belong to exactly one row of their table.
+def verify_keys(warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
+    """Raise unless each key and id in the rows written since the last passed check has exactly one owner."""
+    progress = warehouse.progress("key_checks")
+    passed_checks, last_check = progress.latest()
+    cursor = {spec.name: warehouse.table(spec).last_load for spec in specs}
+    if cursor == last_check.get("cursor"):
+        return
+    with Scratch(warehouse.spark) as scratch:
+        mentions = key_mentions(warehouse, specs, since={})
+        if passed_checks:
+            recent = key_mentions(warehouse, specs, since=last_check["cursor"])
+            mentions = matching(mentions, scratch.keep(recent.drop("owns")))
+        fail_on_any(key_problems(mentions), "the detail layer breaks a key")
+    progress.append({"cursor": cursor}, after=passed_checks)
+
+
+def key_problems(mentions: DataFrame) -> DataFrame:
+    """The values whose number of ``owners`` is not 1: 0 for a dangling reference, more for a duplicate."""
+    return mentions.groupBy("subject", "value").agg(F.expr("sum(owns) AS owners")).where("owners != 1")
+
 
-    ``owners`` is 0 for an id that is only pointed to, and above 1 for a duplicate. All checks share
-    one scan of each table and one aggregation. Withdrawn rows still own their id.
+def key_mentions(warehouse: Warehouse, specs: Sequence[TableSpec], since: Mapping[str, int]) -> DataFrame:
+    """Each row's claim to its own key and id, and its use of the ids of its parents.
+
+    In this form all checks share one scan of each table and one aggregation. Withdrawn rows still own
+    their id. ``since`` gives, by table name, the last load to leave out.
     """
-    mentions = reduce(DataFrame.union, (_mentions(warehouse, spec) for spec in specs))
-    return mentions.groupBy("subject", "value").agg(F.expr("sum(owns) AS owners")).where("owners != 1")
+    parts = (_mentions(spec, warehouse.table(spec).changes_since(since.get(spec.name, 0))) for spec in specs)
+    return reduce(DataFrame.union, parts)
 
 
-def _mentions(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """Each row's claim to its own key and id, and its use of the ids of its parents."""
-    rows = warehouse.table(spec).changes_since(0)
-    mentions = [(f"{spec.name} key", f"to_json(struct({', '.join(spec.key)}))", 1)]
+def _mentions(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    key = spec.key[0] if len(spec.key) == 1 else f"to_json(array({', '.join(spec.key)}))"
+    mentions = [(f"{spec.name} key", key, 1)]
     if "id" in rows.columns:
         mentions.append((f"{spec.name} id", "id", 1))
     mentions += [(f"{parent.name} id", column, 0) for column, parent in FOREIGN_KEYS.get(spec, {}).items()]
-    cells = ", ".join(f"'{subject}', CAST({value} AS string), {owns}" for subject, value, owns in mentions)
+    cells = ", ".join(f"'{subject}', string({value}), {owns}" for subject, value, owns in mentions)
     return rows.selectExpr(f"stack({len(mentions)}, {cells}) AS (subject, value, owns)").where("value IS NOT NULL")

@@ -18,6 +18,7 @@ PAYMENT_FIELDS = """
 
 PAYMENT_EVENT = "bonus_transaction"
 PAYMENT_AMOUNTS = ("price", "product_cost", "bonus_payment", "bonus_grant")
+PAYMENT_LINE = ("product_id", "quantity", *PAYMENT_AMOUNTS)
 
 IS_CLOSED = "order_status = 'CLOSED'"
 IS_FINISHED = "order_status IN ('CLOSED', 'CANCELLED')"
@@ -51,21 +52,22 @@ def _typed_item(item: Column) -> Column:
     )
 
 
-def parse_payments(staged: DataFrame, *carried: str) -> DataFrame:
+def parse_payments(staged: DataFrame) -> DataFrame:
     """One typed row per payment event, unreadable ones included, with its ``lines`` as an array.
 
-    Events of other types are dropped before any parsing. ``carried`` names columns to pass through.
+    ``has_gaps`` says whether any line lacks a usable value. Events of other types are never parsed.
     """
     payments = staged.where(f"event_type = '{PAYMENT_EVENT}'")
-    return parse_documents(payments, "event_value", PAYMENT_FIELDS).select(
+    events = parse_documents(payments, "event_value", PAYMENT_FIELDS).select(
         F.expr("id AS event_id"),
         "event_ts",
         F.expr("document IS NOT NULL AS readable"),
         F.expr("document.order_id AS order_key"),
         integer(F.col("document.user_id"), "bigint").alias("account_id"),
         F.transform("document.product_payments", _typed_payment).alias("lines"),
-        *carried,
     )
+    gap = " OR ".join(f"line.{name} IS NULL" for name in PAYMENT_LINE)
+    return events.selectExpr("*", f"exists(lines, line -> {gap}) IS TRUE AS has_gaps")
 
 
 def _typed_payment(line: Column) -> Column:

@@ -17,7 +17,7 @@ from tiffin.operators.cursors import cursor_text
 from tiffin.operators.quality import accepted
 from tiffin.plans import detail, marts, parsing, payouts, staging, tables
 from tiffin.plans.trial import fully_loaded, loaded_through, staged_by
-from tiffin.plans.views import order_views, sales_views
+from tiffin.plans.views import open_views, sales_views
 from tiffin.sources.raw import Sources
 from tiffin.storage.scratch import materialize
 from tiffin.storage.warehouse import Warehouse
@@ -197,21 +197,21 @@ def warehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The typed header of every staged order, whatever its status and even if it is unreadable."""
-    return order_views(spark, folder).parsed_orders.drop("items")
+    return open_views(spark, folder).parsed_orders.drop("items")
 
 
 def order_item_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every item of every readable staged order. An unusable field is null and the line stays."""
-    return parsing.item_lines(order_views(spark, folder).parsed_orders).select(
+    return parsing.item_lines(open_views(spark, folder).parsed_orders).select(
         "order_key", "position", "update_ts", "product_id", "product_name", "price", "quantity"
     )
 
 
 def payment_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every readable payment event, typed but not yet looked up or merged."""
-    lines = parsing.payment_lines(order_views(spark, folder).parsed_payments)
+    lines = parsing.payment_lines(open_views(spark, folder).parsed_payments)
     event = ("event_id", "position", "event_ts", "order_key", "account_id")
-    return lines.select(*event, "product_id", "quantity", *parsing.PAYMENT_AMOUNTS)
+    return lines.select(*event, *parsing.PAYMENT_LINE)
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:

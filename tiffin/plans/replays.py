@@ -41,8 +41,8 @@ def _then_and_now(
     sources = Sources.from_folder(spark, folder)
     return concurrently(
         spark,
-        lambda: materialize(view(Views(sources.before(cutoff)))),
-        lambda: materialize(view(Views(sources))),
+        lambda: materialize(view(Views(spark, sources.before(cutoff)).ready_for_sales())),
+        lambda: materialize(view(Views(spark, sources).ready_for_sales())),
     )
 
 
@@ -140,7 +140,7 @@ def products_incremental_merge(spark: SparkSession, folder: str, cutoff: datetim
     table, versions = Warehouse.temporary(spark).table(tables.DM_PRODUCTS), []
 
     def batch_of(documents: DataFrame) -> DataFrame:
-        views = Views(sources.replacing(order_docs=documents), reuse_orders=False)
+        views = Views(spark, sources.replacing(order_docs=documents))
         return materialize(dimensions.products(views.parsed_orders, views.restaurants))
 
     for products in concurrently(

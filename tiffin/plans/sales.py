@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tiffin.operators.joins import lookup
 from tiffin.operators.merge import latest_per_key
 from tiffin.operators.quality import REASON, Rule, accepted, check, rejected
 from tiffin.plans.dimensions import UNREADABLE
-from tiffin.plans.parsing import PAYMENT_AMOUNTS, flatten
+from tiffin.plans.parsing import PAYMENT_LINE, flatten
 from tiffin.plans.tables import FCT_PRODUCT_SALES, WHOLE
 
 UNKNOWN_ORDER = Rule("unknown_order", "order_ref IS NULL")
@@ -23,39 +25,43 @@ LINE_RULES = (BAD_LINE, UNKNOWN_PRODUCT, Rule("product_not_active", "NOT product
 WHOLE_EVENT_REASONS = [rule.reason for rule in (*EVENT_RULES, BAD_LINE)]
 
 
-def check_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Match payment lines to the products active at the time of their event, and add ``reason``.
+def check_lines(payments: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines of parsed payments, matched to the products active at the time, each with a ``reason``."""
+    return _with_reason(_matched_lines(payments, products).where("position IS NOT NULL"), LINE_RULES)
+
+
+def check_payments(payments: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The checked lines of events whose order is known, and one row with a reason for each other event."""
+    events = lookup(payments, orders.selectExpr("order_key", "id AS order_ref"), "order_key")
+    events = events.withColumn("lines", F.expr(f"IF({UNKNOWN_ORDER.broken_when}, NULL, lines)"))
+    lines = _matched_lines(events, products).where(f"position IS NOT NULL OR {UNKNOWN_ORDER.broken_when}")
+    return _with_reason(lines, (*EVENT_RULES, *LINE_RULES))
+
+
+def _matched_lines(payments: DataFrame, products: DataFrame) -> DataFrame:
+    """Flatten the events and say of each line whether its product is active and its event has a bad line.
 
-    A line without a product id, or an incomplete line of a matched product, spoils its whole event.
-    That takes a window per event, which holds no more than the lines of one payload.
+    A line is bad if it has no product id, or is incomplete although its product matches. Only events
+    with such a gap need a window, which then holds no more than the lines of one payload.
     """
-    incomplete = " OR ".join(f"{name} IS NULL" for name in ("quantity", *PAYMENT_AMOUNTS))
     validity = products.selectExpr("product_id", "id AS product_ref", "active_from", "active_to")
-    flagged = (
-        lookup(lines, validity, "product_id")
-        .selectExpr("*", "active_from <= event_ts AND event_ts < active_to AS product_is_active")
-        .selectExpr(
-            "*",
-            f"""bool_or(product_id IS NULL OR product_is_active AND ({incomplete}))
-                OVER (PARTITION BY event_id) AS event_has_bad_line""",
-        )
+    lines = lookup(flatten(payments, "lines"), validity, "product_id").selectExpr(
+        "* EXCEPT (active_from, active_to)", "active_from <= event_ts AND event_ts < active_to AS product_is_active"
     )
-    return check(flagged, LINE_RULES).drop("active_from", "active_to", "product_is_active", "event_has_bad_line")
+    incomplete = " OR ".join(f"{name} IS NULL" for name in PAYMENT_LINE)
+    any_bad = f"bool_or(product_id IS NULL OR product_is_active AND ({incomplete})) OVER (PARTITION BY event_id)"
+    doubtful = lines.where("has_gaps").selectExpr("*", f"{any_bad} AS event_has_bad_line")
+    return doubtful.union(lines.where("NOT has_gaps").selectExpr("*", "false"))
 
 
-def check_payments(payments: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """The checked lines of events whose order is known, and one row with a reason for each other event."""
-    events = check(lookup(payments, orders.selectExpr("order_key", "id AS order_ref"), "order_key"), EVENT_RULES)
-    events = events.withColumn("lines", F.expr(f"IF({REASON} IS NULL, lines, NULL)"))
-    lines = flatten(events.withColumnRenamed(REASON, "event_reason"), "lines")
-    checked = check_lines(lines.where("position IS NOT NULL OR event_reason IS NOT NULL"), products)
-    return checked.withColumn(REASON, F.coalesce("event_reason", REASON)).drop("event_reason", "readable")
+def _with_reason(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    evidence = ("readable", "has_gaps", "event_ts", "product_is_active", "event_has_bad_line")
+    return check(lines, rules).drop("account_id", *evidence)
 
 
 def facts(checked: DataFrame) -> DataFrame:
     """One row per order and product. A later line replaces an earlier one; nothing is summed."""
-    lines = accepted(checked).drop("event_ts", "account_id", "readable", "event_value")
-    lines = lines.withColumnsRenamed({"quantity": "count", "product_cost": "total_sum"})
+    lines = accepted(checked).withColumnsRenamed({"quantity": "count", "product_cost": "total_sum"})
     return latest_per_key(lines, FCT_PRODUCT_SALES.key, FCT_PRODUCT_SALES.version)
 
 

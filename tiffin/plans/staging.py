@@ -75,12 +75,13 @@ class StagingLoad:
             return raw
         return raw.where(is_after(raw, self.cursor_column, self.start if cursor is None else cursor))
 
-    def check(self, raw: DataFrame) -> DataFrame:
-        return quality.check(self.parse(raw), self.rules)
-
     def valid(self, raw: DataFrame) -> DataFrame:
         """Every valid record, repeats and old versions included, in the table's layout."""
-        return self.shape(quality.accepted(self.check(raw)))
+        return self.shape(quality.passing(self.parse(raw), self.rules))
+
+    def invalid(self, raw: DataFrame) -> DataFrame:
+        """Every other record, with its ``reason``."""
+        return quality.failing(self.parse(raw), self.rules)
 
     def staged(self, raw: DataFrame) -> DataFrame:
         """What loading ``raw`` into an empty table would store, without storing it."""
@@ -258,7 +259,7 @@ def write_batch(
     if load.is_incremental and options.batch_size is not None:
         batch = up_to(batch, load.cursor_column, batch_bound(batch, load.cursor_column, options.batch_size))
     if options.on_error == OnError.FAIL:
-        quality.fail_on_any(quality.rejected(load.check(batch)), f"{load.name} read an invalid record")
+        quality.fail_on_any(load.invalid(batch), f"{load.name} read an invalid record")
 
     valid, invalid = store_records(warehouse, load, batch, finished_runs + 1)
     rows_read = valid.records + invalid.records
@@ -289,7 +290,7 @@ def store_records(warehouse: Warehouse, load: StagingLoad, batch: DataFrame, num
     return concurrently(
         warehouse.spark,
         lambda: store(load.table, load.valid(batch)),
-        lambda: store(load.quarantine, with_record(quality.rejected(load.check(batch)), batch.columns)),
+        lambda: store(load.quarantine, with_record(load.invalid(batch), batch.columns)),
     )
 
 

@@ -55,7 +55,7 @@ PARSED_PAYMENTS = TableSpec(
     "parsed_payments",
     """event_id bigint, event_ts timestamp_ntz, readable boolean, order_key string, account_id bigint,
     lines array<struct<product_id: string, quantity: int, price: decimal(19,5),
-    product_cost: decimal(19,5), bonus_payment: decimal(19,5), bonus_grant: decimal(19,5)>>""",
+    product_cost: decimal(19,5), bonus_payment: decimal(19,5), bonus_grant: decimal(19,5)>>, has_gaps boolean""",
     key=("event_id",),
 )
 

@@ -6,7 +6,8 @@ transformations as the loads, which gives the rows of one load into an empty war
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,45 +16,50 @@ from tiffin.operators.keys import hashed_id
 from tiffin.operators.quality import accepted
 from tiffin.plans import dimensions, parsing, payouts, sales, staging, tables
 from tiffin.plans.staging import StagingLoad
+from tiffin.session import concurrently
 from tiffin.sources.raw import Sources
 from tiffin.storage.scratch import materialize
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
 
 
-def order_views(spark: SparkSession, folder: str) -> Views:
-    """The views of a warehouse or a source folder, for work that reads the orders only once."""
-    return _open(spark, folder, reuse_orders=False)
+def open_views(spark: SparkSession, folder: str) -> Views:
+    """The views of a warehouse or of a source folder. Nothing runs until a result is used."""
+    warehouse = Warehouse.at(spark, folder)
+    return StoredViews(warehouse) if warehouse else Views(spark, Sources.from_folder(spark, folder))
 
 
 def sales_views(spark: SparkSession, folder: str) -> Views:
-    """The views of a warehouse or a source folder, for work that needs both orders and products."""
-    return _open(spark, folder, reuse_orders=True)
+    """As :func:`open_views`, prepared for work on the sales facts."""
+    return open_views(spark, folder).ready_for_sales()
 
 
-def _open(spark: SparkSession, folder: str, reuse_orders: bool) -> Views:
-    if warehouse := Warehouse.at(spark, folder):
-        return StoredViews(warehouse)
-    return Views(Sources.from_folder(spark, folder), reuse_orders)
+class Views:
+    """Tables computed from the sources. Their ``id`` columns only tell found parents from missing ones."""
 
+    def __init__(self, spark: SparkSession, sources: Sources) -> None:
+        self._spark = spark
+        self._sources = sources
 
-class Views:
-    """Tables computed from the sources. Their ``id`` columns only tell found parents from missing ones.
+    def keep(self, *names: str) -> Self:
+        """Compute the named views now, side by side, so that later ones are built on the results."""
 
-    With ``reuse_orders`` the order documents are parsed when first asked for, and the result is kept.
-    """
+        def compute(name: str) -> None:
+            setattr(self, name, materialize(getattr(self, name)))
 
-    def __init__(self, sources: Sources, reuse_orders: bool = True) -> None:
-        self._sources = sources
-        self._reuse_orders = reuse_orders
+        concurrently(self._spark, *(partial(compute, name) for name in names))
+        return self
+
+    def ready_for_sales(self) -> Self:
+        """Keep what the sales facts read more than once, so that no document is parsed twice."""
+        return self.keep("parsed_orders", "parsed_payments", "users", "restaurants").keep("product_validity")
 
     def staged(self, load: StagingLoad) -> DataFrame:
         return load.staged(self._sources[load.source])
 
     @cached_property
     def parsed_orders(self) -> DataFrame:
-        orders = parsing.parse_orders(self.staged(staging.ORDERS))
-        return materialize(orders) if self._reuse_orders else orders
+        return parsing.parse_orders(self.staged(staging.ORDERS))
 
     @cached_property
     def parsed_payments(self) -> DataFrame:
@@ -83,6 +89,11 @@ class Views:
     def products(self) -> DataFrame:
         return _with_id(dimensions.products(self.parsed_orders, self.restaurants), "product_id")
 
+    @cached_property
+    def product_validity(self) -> DataFrame:
+        """All that payments need to know of the products, which is cheaper to work out than the rest."""
+        return self.products.select("id", "product_id", "active_from", "active_to")
+
     @cached_property
     def orders(self) -> DataFrame:
         """The order dimension without its delivery columns, which :attr:`order_deliveries` holds."""
@@ -100,7 +111,7 @@ class Views:
     @cached_property
     def paid_lines(self) -> DataFrame:
         """The sales facts, and perhaps those of unknown orders, which any join with orders leaves out."""
-        return sales.facts(sales.check_lines(parsing.payment_lines(self.parsed_payments), self.products))
+        return sales.facts(sales.check_lines(self.parsed_payments, self.product_validity))
 
     @cached_property
     def closed_sales(self) -> DataFrame:
@@ -151,9 +162,13 @@ class StoredViews(Views):
     """The same views, taken from a warehouse's tables wherever it holds one. No source is read."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(Sources.from_frames())
+        super().__init__(warehouse.spark, Sources.from_frames())
         self.warehouse = warehouse
 
+    def keep(self, *names: str) -> Self:
+        """What is costly to compute is stored already."""
+        return self
+
     def staged(self, load: StagingLoad) -> DataFrame:
         return self.warehouse.read(load.table)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators.quality import accepted
 from tiffin.plans import staging
-from tiffin.plans.views import order_views, sales_views
+from tiffin.plans.views import open_views, sales_views
 from tiffin.reports import customers, histories, products, statements, trips
 from tiffin.sources.raw import Sources
 from tiffin.storage.warehouse import Warehouse
@@ -38,7 +38,7 @@ def largest_courier_payouts(spark: SparkSession, folder: str, cap: int = 1000) -
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every price that a product has been ordered at, and from when until when."""
-    views = order_views(spark, folder)
+    views = open_views(spark, folder)
     return histories.price_history(views.parsed_orders, views.restaurants)
 
 
@@ -49,7 +49,7 @@ def restaurant_name_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The wait, rating and tip of every closed order that was delivered within a day."""
-    views = order_views(spark, folder)
+    views = open_views(spark, folder)
     return trips.plausible_trips(views.closed_orders, views.order_deliveries)
 
 
@@ -87,7 +87,7 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per restaurant and month, per restaurant, per month and overall."""
     warehouse = Warehouse.temporary(spark)
-    customers.store_customer_sketches(warehouse, order_views(spark, folder).parsed_orders)
+    customers.store_customer_sketches(warehouse, open_views(spark, folder).parsed_orders)
     return customers.distinct_customers(warehouse.read(customers.CUSTOMER_SKETCHES))
 
 

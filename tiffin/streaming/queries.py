@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tiffin.plans import payouts, tables
 from tiffin.plans.queries import SALES_COLUMNS
-from tiffin.plans.views import sales_views
-from tiffin.storage.scratch import materialize_all
+from tiffin.plans.views import Views, open_views, sales_views
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming import deliveries, orders, payments
 
 
+def _finished_dimensions(spark: SparkSession, folder: str) -> Views:
+    return open_views(spark, folder).keep("parsed_orders", "users", "restaurants").keep("orders", "product_validity")
+
+
 def stream_outbox_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The staged events after streaming the outbox, each with its date."""
     job = payments.outbox_ingest(Warehouse.temporary(spark))
@@ -27,22 +30,22 @@ def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales facts after streaming the outbox against finished dimensions."""
-    views = sales_views(spark, folder)
-    job = payments.product_sales(Warehouse.temporary(spark), *materialize_all(views.orders, views.products))
+    views = _finished_dimensions(spark, folder)
+    job = payments.product_sales(Warehouse.temporary(spark), views.orders, views.product_validity)
     return job.replay(folder).read(tables.FCT_PRODUCT_SALES).select(*SALES_COLUMNS)
 
 
 def stream_settlement_report(spark: SparkSession, folder: str) -> DataFrame:
     """The daily settlements after streaming the outbox against finished dimensions."""
-    views = sales_views(spark, folder)
-    dimensions = materialize_all(views.orders, views.products, views.restaurants)
-    return payments.settlements(Warehouse.temporary(spark), *dimensions).replay(folder).read(tables.SETTLEMENT_REPORT)
+    views = _finished_dimensions(spark, folder)
+    job = payments.settlements(Warehouse.temporary(spark), views.orders, views.product_validity, views.restaurants)
+    return job.replay(folder).read(tables.SETTLEMENT_REPORT)
 
 
 def stream_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The courier ledger after streaming the delivery feed against finished orders and sales."""
-    views = sales_views(spark, folder)
-    job = deliveries.courier_ledger(Warehouse.temporary(spark), *materialize_all(views.order_totals, views.couriers))
+    views = sales_views(spark, folder).keep("order_totals", "couriers")
+    job = deliveries.courier_ledger(Warehouse.temporary(spark), views.order_totals, views.couriers)
     return job.replay(folder).read(tables.COURIER_LEDGER).select(*payouts.LEDGER_COLUMNS)
 
 
