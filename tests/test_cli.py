@@ -53,3 +53,13 @@ def test_a_broken_rule_ends_a_strict_run_with_its_reason(tiffin, tmp_path, capsy
     with pytest.raises(SystemExit, match="1"):
         tiffin("run", scenario.write(tmp_path / "sources"), tmp_path / "warehouse", "--on-error", "fail")
     assert "missing_name" in capsys.readouterr().err
+
+
+def test_query_parameters_are_typed_and_checked(spark, tiffin, tmp_path):
+    scenario = Scenario()
+    scenario.delivery("o1", "d1")
+    sources = scenario.write(tmp_path / "sources")
+    tiffin("query", sources, "stg_deliveries_day", "run_date=2025-03-01", "--output", tmp_path / "day")
+    assert spark.read.parquet(str(tmp_path / "day")).count() == 1
+    with pytest.raises(SystemExit, match="no parameter day"):
+        tiffin("query", sources, "stg_deliveries_day", "day=2025-03-01")

@@ -15,7 +15,6 @@ from tests.scenario import messy
 from tests.support import at, frame, rows, run_sql
 from tiffin.models import anomalies, demand, outcomes, ratings, recommendations, segments
 from tiffin.models.holdout import TRAINING_END, read_quality, split_at
-from tiffin.models.track_record import TrackRecordModel
 from tiffin.plans import replays, tables
 from tiffin.plans.views import StoredViews, open_views
 from tiffin.reports import queries as reports
@@ -52,9 +51,9 @@ def test_predicted_waits_beat_the_median_and_the_model_is_kept(warehouse, trips)
     assert error <= 0.92 * (scored.wait_seconds - training.toPandas().wait_seconds.median()).abs().mean()
     assert read_quality(warehouse, outcomes.WAIT_MODEL)["mean_absolute_error"] == pytest.approx(error)
 
-    kept = TrackRecordModel.load(warehouse.published(outcomes.WAIT_MODEL))
-    again = kept.predict(outcomes.order_features(later)).toPandas()
-    assert np.expm1(again.prediction).median() == pytest.approx(scored.predicted_seconds.median())
+    just_placed = later.drop("delivery_ts", "wait_seconds", "rate", "tip_sum")
+    again = outcomes.published_model(warehouse, outcomes.WAIT_MODEL).predict(just_placed).toPandas()
+    assert sorted(again.prediction) == pytest.approx(sorted(scored.predicted_seconds))
 
 
 def test_low_ratings_are_ranked_well_without_seeing_them(warehouse, trips):

@@ -90,14 +90,33 @@ def test_a_restaurant_document_is_staged_without_loss(warehouse):
     assert document == {"_id": "r1", "update_ts": "2025-01-01 10:00:00.000001", "name": name, "menu": menu}
 
 
-def test_a_run_date_loads_its_own_day_and_leaves_other_rows(spark, warehouse):
+def test_a_run_date_loads_its_own_day_and_leaves_other_rows(warehouse):
     scenario = Scenario()
     times = ["2025-02-28 23:59:59.999999", "2025-03-01 00:00:00", "2025-03-01 23:59:59.9", "2025-03-02 00:00:00"]
     for number, made in enumerate(times):
-        scenario.delivery(f"o{number}", "d", made=made, fetched=at("2025-06-01"))
-    feed = scenario.sources(spark)["delivery_feed"]
-    assert [staging.run_delivery_day(warehouse, feed, date(2025, 3, day)).rows_written for day in (2, 1, 1)] == [1, 2, 0]
+        scenario.delivery(f"o{number}", "d", made=made, fetched=at("2025-06-01") + timedelta(days=number))
+    runs = [stage(warehouse, staging.DELIVERIES, scenario, run_date=date(2025, 3, day)) for day in (2, 1, 1)]
+    assert [run.rows_written for run in runs] == [1, 2, 0]
     assert rows(warehouse.read(tables.STG_DELIVERIES), "order_id") == [("o1",), ("o2",), ("o3",)]
+    assert stage(warehouse, staging.DELIVERIES, scenario).rows_written == 1
+
+
+def test_deliveries_resume_at_the_last_poll_so_that_late_ratings_count(warehouse):
+    scenario, polls = Scenario(), [NOON + timedelta(days=day) for day in range(3)]
+    scenario.delivery("o1", "d1", rate=None, made=NOON, fetched=polls[0])
+    scenario.delivery("o2", "d2", made=polls[1], fetched=polls[1])
+    stage(warehouse, staging.DELIVERIES, scenario)
+    scenario.delivery("o3", "d3", made=NOON, fetched=polls[1])
+    scenario.delivery("o1", "d1", rate=2, made=NOON, fetched=polls[2])
+    run = stage(warehouse, staging.DELIVERIES, scenario)
+    assert (run.cursor, run.read_through, run.rows_read, run.rows_written) == (polls[1], polls[2], 3, 2)
+
+
+def test_a_run_that_finds_nothing_still_takes_a_number(warehouse):
+    scenario = Scenario()
+    assert stage(warehouse, staging.ORDERS, scenario).cursor is None
+    scenario.order("o1")
+    assert stage(warehouse, staging.ORDERS, scenario).number == warehouse.table(tables.STG_ORDERS).last_load == 2
 
 
 def test_a_strict_load_stores_nothing_and_does_not_block_the_others(spark, warehouse):
@@ -108,7 +127,8 @@ def test_a_strict_load_stores_nothing_and_does_not_block_the_others(spark, wareh
     with pytest.raises(DataQualityError, match="missing_order_user_id"):
         run_staging(warehouse, scenario.sources(spark), staging.SYSTEMS["bonus"], StagingOptions(OnError.FAIL))
     assert warehouse.read(tables.STG_BONUS_USERS).count() == 0
-    assert warehouse.jobs() == [tables.STG_BONUS_EVENTS.name]
+    assert warehouse.read(tables.STG_BONUS_EVENTS).count() == 1
+    assert warehouse.jobs() == [staging.EVENTS.name, staging.RANKS.name]
 
 
 def test_a_load_opens_only_its_own_source(spark, warehouse):

@@ -51,7 +51,7 @@ def test_a_repeated_write_commits_nothing(spark, any_warehouse):
     table, batch = any_warehouse.table(SPEC), frame(spark, COLUMNS, [(1, 1, "a")])
     table.upsert(batch)
     assert table.upsert(batch) == table.restate(batch) == table.upsert(batch.limit(0)) == Written()
-    assert (table.last_load, table.superseded_folders()) == (1, [])
+    assert (table.last_load, any_warehouse.superseded_folders()) == (1, [])
 
 
 def test_kept_columns_stay_as_first_written(spark, any_warehouse):
@@ -85,7 +85,9 @@ def test_a_large_table_stores_only_changes_until_it_is_compacted(spark, large_wa
     table.compact()
     assert rows(table.changes_since(0)) == before
     assert rows(table.written_since(1)) == [(5, 2, "b")]
-    assert len(table.superseded_folders()) == 2
+    superseded = large_warehouse.superseded_folders()
+    assert len(superseded) == 2
+    assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
 def test_old_rows_show_the_default_of_an_added_column(spark, any_warehouse):

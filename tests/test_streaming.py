@@ -1,20 +1,24 @@
 """Every streaming job on shuffled, messy rows, killed in the middle of a batch and restarted."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.scenario import messy
 from tests.support import arrow_table, in_order, rows, run_sql, stopping_at
 from tiffin import tables
+from tiffin.plans import staging
 from tiffin.plans.views import Views
 from tiffin.sources.raw import SCHEMAS
 from tiffin.sql_specs import sql_spec
 from tiffin.storage.scratch import materialize
 from tiffin.streaming import deliveries, orders, payments
+from tiffin.streaming.micro_batches import ingest
 
 # The job, the views that it looks things up in, the table that it keeps, and the SQL for that table.
 JOBS = [
-    (payments.outbox_ingest, [], tables.STG_BONUS_EVENTS, "stg_bonus_events"),
+    (partial(ingest, load=staging.EVENTS), [], tables.STG_BONUS_EVENTS, "stg_bonus_events"),
     (payments.product_sales, ["orders", "products"], tables.REJECTED_PAYMENTS, "rejected_payments"),
     (payments.settlements, ["orders", "products", "restaurants"], tables.SETTLEMENT_REPORT, "settlement_report"),
     (payments.payment_windows, [], payments.PAYMENT_WINDOWS, "payment_windows"),
@@ -26,7 +30,7 @@ JOBS = [
 ]
 
 
-@pytest.mark.parametrize(("make_job", "lookups", "table", "sql"), JOBS, ids=[case[0].__name__ for case in JOBS])
+@pytest.mark.parametrize(("make_job", "lookups", "table", "sql"), JOBS, ids=[case[-1] for case in JOBS])
 def test_a_restarted_stream_ends_as_the_batch_result(spark, large_warehouse, tmp_path, make_job, lookups, table, sql):
     scenario, landing = messy(3), tmp_path / "landing"
     views = Views(spark, scenario.sources(spark))

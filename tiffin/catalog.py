@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.audits import queries as audits
 from tiffin.models import queries as models
-from tiffin.plans import backlog, replays
+from tiffin.plans import backlog, replays, staging
 from tiffin.plans import queries as loads
 from tiffin.plans.views import StoredViews
 from tiffin.reports import queries as reports
+from tiffin.storage.scratch import materialize
 from tiffin.streaming import deliveries, orders, payments
 from tiffin.streaming import queries as streams
-from tiffin.streaming.micro_batches import StreamJob
+from tiffin.streaming.micro_batches import StreamJob, ingest
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -33,13 +34,20 @@ QUERIES: dict[str, Query] = {
 
 # Jobs that look up dimensions see them as they were stored when the job started.
 STREAM_JOBS: dict[str, Callable[[StoredViews], StreamJob]] = {
-    "outbox_ingest": lambda views: payments.outbox_ingest(views.warehouse),
+    "stage_events": lambda views: ingest(views.warehouse, staging.EVENTS),
+    "stage_restaurants": lambda views: ingest(views.warehouse, staging.RESTAURANTS),
+    "stage_orders": lambda views: ingest(views.warehouse, staging.ORDERS),
+    "stage_users": lambda views: ingest(views.warehouse, staging.USERS),
+    "stage_couriers": lambda views: ingest(views.warehouse, staging.COURIERS),
+    "stage_deliveries": lambda views: ingest(views.warehouse, staging.DELIVERIES),
     "product_sales": lambda views: payments.product_sales(views.warehouse, views.orders, views.products),
     "settlements": lambda views: payments.settlements(views.warehouse, views.orders, views.products, views.restaurants),
     "payment_windows": lambda views: payments.payment_windows(views.warehouse),
     "bonus_balances": lambda views: payments.bonus_balances(views.warehouse),
     "order_states": lambda views: orders.order_states(views.warehouse),
     "delivery_matches": lambda views: orders.delivery_matches(views.warehouse),
-    "courier_ledger": lambda views: deliveries.courier_ledger(views.warehouse, views.order_totals, views.couriers),
+    "courier_ledger": lambda views: deliveries.courier_ledger(
+        views.warehouse, materialize(views.order_totals), views.couriers
+    ),
     "courier_shifts": lambda views: deliveries.courier_shifts(views.warehouse),
 }

@@ -56,13 +56,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> object:
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> object:
     """Copy what is new in the sources into the staging layer."""
-    sources = Sources.from_folder(spark, args.sources)
-    if args.run_date:
-        day = Period.day(args.run_date)
-        sources = sources.replacing(delivery_feed=staging.delivered_in(sources["delivery_feed"], day))
+    warehouse, sources = Warehouse(spark, args.warehouse), Sources.from_folder(spark, args.sources)
     loads = staging.SYSTEMS[args.system] if args.system else staging.LOADS
-    options = staging.StagingOptions(args.on_error, args.batch_size, args.rescan)
-    return staging.run_staging(Warehouse(spark, args.warehouse), sources, loads, options)
+    options = staging.StagingOptions(args.on_error, args.batch_size, args.rescan, args.run_date)
+    return staging.run_staging(warehouse, sources, loads, options)
 
 
 def detail(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -83,7 +80,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or save a table, an audit, a report or the output of a model."""
-    rows = QUERIES[args.name](spark, args.folder)
+    rows = QUERIES[args.name](spark, args.folder, **_query_parameters(args.name, args.parameters))
     if args.output:
         rows.write.format(args.format).option("header", "true").save(args.output)
     else:
@@ -96,6 +93,11 @@ def status(spark: SparkSession, args: argparse.Namespace) -> object:
     return {job: warehouse.progress(job).latest()[1] for job in warehouse.jobs()}
 
 
+def superseded(spark: SparkSession, args: argparse.Namespace) -> object:
+    """List the data folders that no table uses any more. Nothing is deleted."""
+    return Warehouse(spark, args.warehouse).superseded_folders()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tiffin", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -133,15 +135,40 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add(query, "folder")
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name}\n    {inspect.getdoc(each).splitlines()[0]}" for name, each in QUERIES.items())
+    sub.epilog = "\n".join(map(_described, QUERIES))
     sub.add_argument("name", choices=QUERIES, metavar="name", help="one of the names below")
+    sub.add_argument("parameters", nargs="*", metavar="parameter=value", help="such as cap=50 or period=2025-02")
     sub.add_argument("--output", help="a new folder for all rows; without it the first few are shown")
     sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
     add(status, "warehouse")
+    add(superseded, "warehouse")
     return parser
 
 
+def _defaults(name: str) -> dict[str, object]:
+    """The parameters of a query after its session and folder, with their default values."""
+    _, _, *others = inspect.signature(QUERIES[name]).parameters.values()
+    return {parameter.name: parameter.default for parameter in others}
+
+
+def _described(name: str) -> str:
+    usage = " ".join([name, *(f"[{parameter}=]" for parameter in _defaults(name))])
+    return f"{usage}\n    {QUERIES[name].__doc__.splitlines()[0]}"
+
+
+def _query_parameters(name: str, assignments: Sequence[str]) -> dict[str, object]:
+    """Each ``parameter=value`` read as the type of that parameter's default."""
+    readers, values = {date: date.fromisoformat, datetime: datetime.fromisoformat, Period: _month}, _defaults(name)
+    for assignment in assignments:
+        parameter, _, text = assignment.partition("=")
+        if parameter not in values:
+            raise SystemExit(f"{name} has no parameter {parameter}")
+        kind = type(values[parameter])
+        values[parameter] = readers.get(kind, kind)(text)
+    return values
+
+
 def _month(text: str) -> Period:
     first = datetime.strptime(text, "%Y-%m")
     return Period.month(first.year, first.month)

@@ -7,40 +7,42 @@ it scores nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.models.holdout import TRAINING_END, area_under_roc, report_quality, split_at
-from tiffin.models.track_record import TrackRecordModel
+from tiffin.models.track_record import Formula, TrackRecordModel
 from tiffin.storage.scratch import materialize
 from tiffin.storage.warehouse import Warehouse
 
 WAIT_MODEL, RATING_MODEL, CANCELLATION_MODEL = "delivery_time", "low_rating", "order_cancellation"
-HIGHEST_LOW_RATE = 3
+IS_LOW_RATING = "rate <= 3"
 # Waits outside these quantiles of the training data are mostly deliveries confirmed late.
 USUAL_WAITS = (0.02, 0.98)
 
+_HOUR = "hour(order_ts)"
+_ORDER_SIZE = "log1p(coalesce(item_count, 0))"
 
-def order_features(orders: DataFrame) -> DataFrame:
-    """Add what every model knows about an order from the moment it is placed."""
-    return orders.selectExpr("*", "hour(order_ts) AS hour", "log1p(coalesce(item_count, 0)) AS log_items")
+
+def published_model(warehouse: Warehouse, name: str) -> TrackRecordModel:
+    """The newest fit of one of the three models, ready to score new orders."""
+    return TrackRecordModel.load(warehouse.published(name))
 
 
 def score_waits(warehouse: Warehouse, trips: DataFrame, training_end: datetime = TRAINING_END) -> DataFrame:
     """Predict each later trip's wait. Learning its logarithm aims at the median, not at rare extremes."""
-    training, later = split_at(order_features(materialize(trips)), training_end)
+    training, later = split_at(materialize(trips), training_end)
     shortest, median, longest = _usual_waits(training)
-    training = training.selectExpr("*", f"log1p(least(greatest(wait_seconds, {shortest}), {longest})) AS target")
-    factors = ("restaurant_id", "courier_id", "hour")
-    predicted = _fit_and_predict(warehouse, WAIT_MODEL, training, later, factors, ["log_items"], logistic=False)
-    scored = materialize(
-        predicted.selectExpr(
-            "order_key", "wait_seconds", f"least(greatest(expm1(prediction), {shortest}), {longest}) AS predicted_seconds"
-        )
+    formula = Formula(
+        target=f"log1p(least(greatest(wait_seconds, {shortest}), {longest}))",
+        factors=["restaurant_id", "courier_id", _HOUR],
+        numeric=[_ORDER_SIZE],
+        prediction=f"least(greatest(expm1(expected), {shortest}), {longest})",
     )
+    predicted = _fit_and_predict(warehouse, WAIT_MODEL, formula, training, later)
+    scored = materialize(predicted.selectExpr("order_key", "wait_seconds", "prediction AS predicted_seconds"))
     errors = scored.selectExpr(
         "avg(abs(wait_seconds - predicted_seconds)) AS mean_absolute_error",
         f"avg(abs(wait_seconds - {median})) AS error_of_training_median",
@@ -51,16 +53,17 @@ def score_waits(warehouse: Warehouse, trips: DataFrame, training_end: datetime =
 
 def score_ratings(warehouse: Warehouse, trips: DataFrame, training_end: datetime = TRAINING_END) -> DataFrame:
     """Give each later trip, rated yet or not, its probability of a low rating."""
-    trips = order_features(materialize(trips)).selectExpr("*", f"rate <= {HIGHEST_LOW_RATE} AS is_low")
-    shortest, median, longest = _usual_waits(split_at(trips, training_end)[0])
-    trips = trips.selectExpr("*", f"least(greatest(wait_seconds, {shortest}), {longest}) / 3600 AS wait_hours")
-    # Customers hardly notice a wait until it is longer than usual.
-    trips = trips.selectExpr("*", f"greatest(wait_hours - {median} / 3600, 0) AS hours_late")
-    training, later = split_at(trips, training_end)
-    training = training.where("is_low IS NOT NULL").selectExpr("*", "double(is_low) AS target")
-    factors, numeric = ("restaurant_id", "courier_id"), ("wait_hours", "hours_late", "log_items")
-    predicted = _fit_and_predict(warehouse, RATING_MODEL, training, later, factors, numeric, logistic=True)
-    scored = materialize(predicted.selectExpr("order_key", "is_low", "prediction AS low_probability"))
+    training, later = split_at(materialize(trips), training_end)
+    shortest, median, longest = _usual_waits(training)
+    formula = Formula(
+        target=IS_LOW_RATING,
+        factors=["restaurant_id", "courier_id"],
+        # Customers hardly notice a wait until it is longer than usual, so that part counts separately.
+        numeric=[_ORDER_SIZE, *(f"least(greatest(wait_seconds, {start}), {longest})" for start in (shortest, median))],
+        logistic=True,
+    )
+    predicted = _fit_and_predict(warehouse, RATING_MODEL, formula, training, later)
+    scored = materialize(predicted.selectExpr("order_key", f"{IS_LOW_RATING} AS is_low", "prediction AS low_probability"))
     report_quality(warehouse, RATING_MODEL, {"area_under_roc": area_under_roc(scored, "is_low", "low_probability")})
     return scored
 
@@ -75,12 +78,14 @@ def score_cancellations(warehouse: Warehouse, headers: DataFrame, training_end:
         "item_count",
         "nullif(order_status, 'OPEN') = 'CANCELLED' AS cancelled",
     )
-    # Single night hours are too quiet to judge one by one, so the night is also a feature as a whole.
-    orders = order_features(materialize(orders)).selectExpr("*", "double(hour NOT BETWEEN 7 AND 21) AS at_night")
-    training, later = split_at(orders, training_end)
-    training = training.where("cancelled IS NOT NULL").selectExpr("*", "double(cancelled) AS target")
-    factors, numeric = ("restaurant_id", "user_id", "hour"), ("log_items", "at_night")
-    predicted = _fit_and_predict(warehouse, CANCELLATION_MODEL, training, later, factors, numeric, logistic=True)
+    formula = Formula(
+        target="cancelled",
+        factors=["restaurant_id", "user_id", _HOUR],
+        # Single night hours are too quiet to judge one by one, so the night is also a feature as a whole.
+        numeric=[_ORDER_SIZE, f"double({_HOUR} NOT BETWEEN 7 AND 21)"],
+        logistic=True,
+    )
+    predicted = _fit_and_predict(warehouse, CANCELLATION_MODEL, formula, *split_at(materialize(orders), training_end))
     scored = materialize(predicted.selectExpr("order_key", "cancelled", "prediction AS cancel_probability"))
     quality = {"area_under_roc": area_under_roc(scored, "cancelled", "cancel_probability")}
     report_quality(warehouse, CANCELLATION_MODEL, quality)
@@ -94,16 +99,10 @@ def _usual_waits(trips: DataFrame) -> list[int]:
 
 
 def _fit_and_predict(
-    warehouse: Warehouse,
-    name: str,
-    training: DataFrame,
-    later: DataFrame,
-    factors: Sequence[str],
-    numeric: Sequence[str],
-    logistic: bool,
+    warehouse: Warehouse, name: str, formula: Formula, training: DataFrame, later: DataFrame
 ) -> DataFrame:
-    if training.isEmpty():
+    if training.where(f"({formula.target}) IS NOT NULL").isEmpty():
         return later.withColumn("prediction", F.lit(0.0)).limit(0)
     with warehouse.publishing(name) as edition:
-        model = TrackRecordModel.fit(edition, training, factors, numeric, logistic)
+        model = TrackRecordModel.fit(edition, formula, training)
     return model.predict(later)

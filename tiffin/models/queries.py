@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.models import anomalies, demand, outcomes, ratings, recommendations, segments
+from tiffin.models.holdout import TRAINING_END
 from tiffin.plans.views import open_views, sales_views
 from tiffin.reports.queries import delivery_trips
 from tiffin.storage.warehouse import Warehouse
 
 
-def delivery_time_model(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_time_model(spark: SparkSession, folder: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """True and predicted waits of the held-out trips, from restaurant, courier, hour and order size."""
-    return outcomes.score_waits(Warehouse.temporary(spark), delivery_trips(spark, folder))
+    return outcomes.score_waits(Warehouse.temporary(spark), delivery_trips(spark, folder), training_end)
 
 
-def low_rating_model(spark: SparkSession, folder: str) -> DataFrame:
+def low_rating_model(spark: SparkSession, folder: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """The held-out trips with their probability of a rating that would pull a courier's tier down."""
-    return outcomes.score_ratings(Warehouse.temporary(spark), delivery_trips(spark, folder))
+    return outcomes.score_ratings(Warehouse.temporary(spark), delivery_trips(spark, folder), training_end)
 
 
-def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
+def order_cancellation_model(spark: SparkSession, folder: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """The held-out orders, open ones included, with their probability of being cancelled."""
-    return outcomes.score_cancellations(Warehouse.temporary(spark), open_views(spark, folder).parsed_orders)
+    headers = open_views(spark, folder).parsed_orders
+    return outcomes.score_cancellations(Warehouse.temporary(spark), headers, training_end)
 
 
 def courier_rating_adjusted(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,14 +34,15 @@ def courier_rating_adjusted(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.adjusted_ratings(delivery_trips(spark, folder))
 
 
-def restaurant_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def restaurant_demand_forecast(spark: SparkSession, folder: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """Each restaurant's forecast and actual closed orders per day, for the four held-out weeks."""
-    return demand.forecast_demand(Warehouse.temporary(spark), open_views(spark, folder).closed_orders)
+    orders = open_views(spark, folder).closed_orders
+    return demand.forecast_demand(Warehouse.temporary(spark), orders, training_end.date())
 
 
-def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, folder: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """Five new products for every customer of the training period."""
-    return recommendations.recommend(Warehouse.temporary(spark), sales_views(spark, folder).closed_sales)
+    return recommendations.recommend(Warehouse.temporary(spark), sales_views(spark, folder).closed_sales, training_end)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,10 @@ an unseen key simply counts as average.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,76 +23,84 @@ from tiffin.storage.scratch import Scratch
 
 # A key's record is diluted with this many average outcomes.
 PRIOR_ROWS = 20
-_RECORD_COLUMNS = "factor string, level string, seen bigint, excess double"
+_RECORD_COLUMNS = "factor int, level string, seen bigint, excess double"
+
+
+@dataclass(frozen=True)
+class Formula:
+    """What a model learns and from what, as SQL expressions over its input rows.
+
+    ``factors`` are keys and may be null; ``numeric`` features must not be. With ``logistic`` the target
+    is 0 or 1. ``prediction`` turns the ``expected`` target into the model's output.
+    """
+
+    target: str
+    factors: list[str]
+    numeric: list[str]
+    logistic: bool = False
+    prediction: str = "expected"
 
 
 @dataclass(frozen=True)
 class TrackRecordModel:
-    """A fitted model, stored in ``folder``. ``weights`` has an entry for each factor and numeric feature."""
+    """A fitted model, stored whole in ``folder``. ``weights`` follow the factors, then the numeric features."""
 
     folder: Location
-    factors: list[str]
-    weights: dict[str, float]
+    formula: Formula
+    weights: list[float]
     intercept: float
-    logistic: bool
 
     @classmethod
-    def fit(
-        cls, folder: Location, training: DataFrame, factors: Sequence[str], numeric: Sequence[str], logistic: bool
-    ) -> TrackRecordModel:
-        """Learn the column ``target`` from rows that are not empty, and store the model in ``folder``.
-
-        With ``logistic``, the target is 0 or 1. Numeric features must not be null; factors may be.
-        """
+    def fit(cls, folder: Location, formula: Formula, training: DataFrame) -> TrackRecordModel:
+        """Learn from the rows that have a target, of which there must be some, and store the model."""
+        training = training.selectExpr("*", f"double({formula.target}) AS target").where("target IS NOT NULL")
         mean = training.agg(F.avg("target")).first()[0]
-        levels = ", ".join(f"'{factor}', string({factor})" for factor in factors)
+        training = training.withColumn("excess", F.col("target") - mean)
+        levels = ", ".join(f"string({factor})" for factor in formula.factors)
         records = (
-            training.selectExpr(f"stack({len(factors)}, {levels}) AS (factor, level)", "target")
+            training.selectExpr(f"posexplode(array({levels})) AS (factor, level)", "excess")
             .groupBy("factor", "level")
-            .agg(F.expr("count(*) AS seen"), F.sum(F.col("target") - mean).alias("excess"))
+            .agg(F.expr("count(*) AS seen"), F.expr("sum(excess) AS excess"))
         )
         parquet_writer(records).partitionBy("factor").save((folder / "records").path)
 
         # A training row is left out of its own keys' records, or they would give its outcome away.
-        others = [
-            ((F.col(f"{factor}_excess") - (F.col("target") - mean)) / (F.col(f"{factor}_seen") - 1 + PRIOR_ROWS)).alias(factor)
-            for factor in factors
-        ]
-        features = _with_records(training, folder, factors).select(*others, *numeric, "target").fillna(0.0)
-        names = [*factors, *numeric]
-        regression = LogisticRegression(maxIter=30, tol=1e-4) if logistic else LinearRegression(solver="normal")
+        others = [_record(f"excess_{n} - excess", f"seen_{n} - 1") for n in range(len(formula.factors))]
+        features = F.array(*map(F.expr, [*others, *formula.numeric])).alias("features")
+        regression = LogisticRegression(maxIter=30, tol=1e-4) if formula.logistic else LinearRegression(solver="normal")
         with Scratch(folder.spark) as scratch:
-            vectors = VectorAssembler(inputCols=names, outputCol="features").transform(scratch.keep(features))
-            fitted = regression.setLabelCol("target").setRegParam(1e-3).fit(vectors)
-
-        settings = {
-            "factors": list(factors),
-            "weights": dict(zip(names, fitted.coefficients.toArray().tolist(), strict=True)),
-            "intercept": fitted.intercept,
-            "logistic": logistic,
-        }
-        (folder / "model.json").create_text(json.dumps(settings, indent=1))
-        return cls(folder, **settings)
+            examples = scratch.keep(_with_records(training, folder, formula).select(features, "target"))
+            examples = examples.withColumn("features", array_to_vector("features"))
+            fitted = regression.setLabelCol("target").setRegParam(1e-3).fit(examples)
+
+        fit = {"weights": fitted.coefficients.toArray().tolist(), "intercept": fitted.intercept}
+        (folder / "model.json").create_text(json.dumps({"formula": asdict(formula), **fit}, indent=1))
+        return cls(folder, formula, **fit)
 
     @classmethod
     def load(cls, folder: Location) -> TrackRecordModel:
-        return cls(folder, **json.loads((folder / "model.json").read_text()))
+        stored = json.loads((folder / "model.json").read_text())
+        return cls(folder, Formula(**stored["formula"]), stored["weights"], stored["intercept"])
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``: the expected target, which for a logistic model is a probability."""
-        score = F.lit(self.intercept)
-        for name, weight in self.weights.items():
-            record = f"coalesce({name}_excess / ({name}_seen + {PRIOR_ROWS}), 0)"
-            score += F.expr(record if name in self.factors else name) * weight
-        prediction = 1 / (1 + F.exp(-score)) if self.logistic else score
-        return _with_records(rows, self.folder, self.factors).select(*rows.columns, prediction.alias("prediction"))
+        """Add ``prediction`` to rows like those that the model learned from. They need no target."""
+        records = [_record(f"excess_{n}", f"seen_{n}") for n in range(len(self.formula.factors))]
+        terms = zip([*records, *self.formula.numeric], self.weights, strict=True)
+        score = sum((F.expr(feature) * weight for feature, weight in terms), F.lit(self.intercept))
+        return (
+            _with_records(rows, self.folder, self.formula)
+            .withColumn("expected", 1 / (1 + F.exp(-score)) if self.formula.logistic else score)
+            .selectExpr(*rows.columns, f"{self.formula.prediction} AS prediction")
+        )
 
 
-def _with_records(rows: DataFrame, folder: Location, factors: Sequence[str]) -> DataFrame:
+def _record(excess: str, seen: str) -> str:
+    return f"coalesce(({excess}) / ({seen} + {PRIOR_ROWS}), 0)"
+
+
+def _with_records(rows: DataFrame, folder: Location, formula: Formula) -> DataFrame:
     records = folder.spark.read.schema(_RECORD_COLUMNS).parquet((folder / "records").path)
-    for factor in factors:
-        known = records.where(f"factor = '{factor}'").selectExpr(
-            "level", f"seen AS {factor}_seen", f"excess AS {factor}_excess"
-        )
+    for n, factor in enumerate(formula.factors):
+        known = records.where(f"factor = {n}").selectExpr("level", f"seen AS seen_{n}", f"excess AS excess_{n}")
         rows = lookup(rows.selectExpr("*", f"string({factor}) AS level"), known, "level").drop("level")
     return rows

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.quality import DataQualityError
 from tiffin.storage.scratch import Scratch
+from tiffin.storage.table import Table
 
 ID_BITS = 63
 MAX_ATTEMPTS = 32
@@ -19,6 +20,13 @@ def hashed_id(key: Sequence[str], attempt: Column | None = None, bits: int = ID_
     return F.shiftrightunsigned(F.xxhash64(F.lit(0) if attempt is None else attempt, *key), 64 - bits)
 
 
+def with_ids(rows: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
+    """``rows`` ready to be written to ``table``: with a surrogate ``id``, if the table has such a column."""
+    if "id" not in table.spec.layout.names:
+        return rows
+    return assign_ids(rows, table.spec.key, table.changes_since(0), scratch)
+
+
 def assign_ids(
     rows: DataFrame, key: Sequence[str], issued: DataFrame, scratch: Scratch, bits: int = ID_BITS
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tiffin.operators.joins import lookup, matching
-from tiffin.operators.keys import assign_ids
+from tiffin.operators.keys import with_ids
 from tiffin.operators.merge import DELETED, FIRST_LOAD
 from tiffin.operators.quality import OnError, accepted, fail_on_any, rejected
 from tiffin.plans import dimensions, parsing, sales, tables
@@ -302,7 +302,7 @@ def run_load(warehouse: Warehouse, load: DetailLoad, on_error: OnError = OnError
             fail_on_any(batch.rejected, f"{load.name} cannot load a row")
         written, quarantined, rows_read = concurrently(
             warehouse.spark,
-            lambda: store(warehouse.table(load.table), batch, scratch),
+            lambda: _store(warehouse.table(load.table), batch, scratch),
             lambda: _set_aside(warehouse.table(load.quarantine), batch, scratch) if load.quarantine else Written(),
             increment.new(load.inputs[0]).count,
         )
@@ -312,11 +312,8 @@ def run_load(warehouse: Warehouse, load: DetailLoad, on_error: OnError = OnError
     return run
 
 
-def store(table: Table, batch: Batch, scratch: Scratch) -> Written:
-    """Write a batch's rows, giving them surrogate ids if the table has an ``id`` column."""
-    rows, issued = batch.rows, table.changes_since(0)
-    if "id" in issued.columns:
-        rows = assign_ids(rows, table.spec.key, issued, scratch)
+def _store(table: Table, batch: Batch, scratch: Scratch) -> Written:
+    rows = with_ids(batch.rows, table, scratch)
     return table.upsert(rows) if batch.scope is None else table.restate(rows, batch.scope)
 
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.tariff import STANDARD_TARIFF, Tariff
 from tiffin.functions.times import Period
-from tiffin.operators.joins import lookup, matching
-from tiffin.operators.keys import assign_ids
+from tiffin.operators.joins import lookup
+from tiffin.operators.keys import with_ids
 from tiffin.operators.quality import OnError, accepted, fail_on_any, rejected
 from tiffin.plans import payouts, tables
 from tiffin.plans.payouts import Grain
 from tiffin.session import concurrently
 from tiffin.storage.scratch import Scratch
-from tiffin.storage.table import Scope, Written
+from tiffin.storage.table import Scope, Table, Written
 from tiffin.storage.warehouse import Warehouse
 
 
@@ -33,14 +33,8 @@ def refresh_marts(
 
     A courier's pay depends on the whole month, so a period of single days leaves the ledger alone.
     """
-    orders, sales = warehouse.read(tables.DM_ORDERS), warehouse.read(tables.FCT_PRODUCT_SALES)
-    orders = orders.select("order_key", "order_status", "order_ts", "restaurant_id", "courier_id", "delivery_id")
-    if period:
-        orders = orders.where(period.contains(F.col("order_ts")))
-        sales = matching(sales, orders.select("order_key"))
-
     with Scratch(warehouse.spark) as scratch:
-        totals = scratch.keep(payouts.order_totals(sales, orders))
+        totals = scratch.keep(_order_totals(warehouse, period, scratch))
 
         def settle() -> Written:
             checked = payouts.check_settlements(totals, warehouse.read(tables.DM_RESTAURANTS), tariff)
@@ -72,30 +66,35 @@ def store_settlements(
     warehouse: Warehouse, checked: DataFrame, scope: Scope | None = None, on_error: OnError = OnError.QUARANTINE
 ) -> Written:
     """Make the stored settlements in ``scope`` equal to the valid rows of ``checked``."""
-    with Scratch(warehouse.spark) as scratch:
-        checked = scratch.keep(checked)
-        if on_error == OnError.FAIL:
-            fail_on_any(rejected(checked), "a settlement cannot be paid")
-        written, _ = concurrently(
-            warehouse.spark,
-            lambda: warehouse.table(tables.SETTLEMENT_REPORT).restate(accepted(checked), scope),
-            lambda: warehouse.table(tables.WITHHELD_SETTLEMENTS).restate(rejected(checked), scope),
-        )
-    return written
+    mart, withheld = warehouse.table(tables.SETTLEMENT_REPORT), warehouse.table(tables.WITHHELD_SETTLEMENTS)
+    return _store(mart, withheld, checked, scope, on_error)
 
 
 def store_ledger(
     warehouse: Warehouse, checked: DataFrame, scope: Scope | None = None, on_error: OnError = OnError.QUARANTINE
 ) -> Written:
     """Make the stored ledger in ``scope`` equal to the valid rows of ``checked``, but for kept columns."""
-    ledger = warehouse.table(tables.COURIER_LEDGER)
-    with Scratch(warehouse.spark) as scratch:
+    mart, withheld = warehouse.table(tables.COURIER_LEDGER), warehouse.table(tables.WITHHELD_LEDGER)
+    return _store(mart, withheld, checked, scope, on_error)
+
+
+def _order_totals(warehouse: Warehouse, period: Period | None, scratch: Scratch) -> DataFrame:
+    sales, orders = warehouse.table(tables.FCT_PRODUCT_SALES), warehouse.read(tables.DM_ORDERS)
+    orders = orders.select("order_key", "order_status", "order_ts", "restaurant_id", "courier_id", "delivery_id")
+    if period is None:
+        return payouts.order_totals(sales.read(), orders)
+    orders = scratch.keep(orders.where(period.contains(F.col("order_ts"))))
+    return payouts.order_totals(sales.rows_for(orders.select("order_key")), orders)
+
+
+def _store(mart: Table, withheld: Table, checked: DataFrame, scope: Scope | None, on_error: OnError) -> Written:
+    with Scratch(mart.spark) as scratch:
         checked = scratch.keep(checked)
         if on_error == OnError.FAIL:
-            fail_on_any(rejected(checked), "a courier month cannot be paid")
+            fail_on_any(rejected(checked), f"{mart.spec.name} has a row that cannot be paid")
         written, _ = concurrently(
-            warehouse.spark,
-            lambda: ledger.restate(assign_ids(accepted(checked), ledger.spec.key, ledger.changes_since(0), scratch), scope),
-            lambda: warehouse.table(tables.WITHHELD_LEDGER).restate(rejected(checked), scope),
+            mart.spark,
+            lambda: mart.restate(with_ids(accepted(checked), mart, scratch), scope),
+            lambda: withheld.restate(rejected(checked), scope),
         )
     return written

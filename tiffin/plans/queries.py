@@ -76,9 +76,9 @@ def stg_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stg_deliveries_day(spark: SparkSession, folder: str, run_date: date = date(2025, 1, 1)) -> DataFrame:
-    """What the scheduled delivery load stages for one run date."""
-    warehouse = Warehouse.temporary(spark)
-    staging.run_delivery_day(warehouse, Sources.from_folder(spark, folder)["delivery_feed"], run_date)
+    """The deliveries made on one run date, however late they were fetched, as the daily load stages them."""
+    warehouse, feed = Warehouse.temporary(spark), Sources.from_folder(spark, folder)["delivery_feed"]
+    staging.run_load(warehouse, staging.DELIVERIES, feed, staging.StagingOptions(run_date=run_date))
     return warehouse.read(tables.STG_DELIVERIES).select(*DELIVERY_COLUMNS)
 
 

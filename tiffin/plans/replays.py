@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.money import MONEY_TOTAL
 from tiffin.functions.times import Period, time_literal
 from tiffin.operators.cursors import up_to
-from tiffin.operators.keys import assign_ids
+from tiffin.operators.keys import with_ids
 from tiffin.operators.merge import FIRST_LOAD, LAST_LOAD, compare
 from tiffin.operators.quality import duplicate_keys, fail_on_any
 from tiffin.plans import detail, dimensions, marts, payouts, sales, staging, tables
@@ -168,4 +168,4 @@ def surrogate_key_assignment(spark: SparkSession, folder: str, cutoff: datetime
 
 def _register(table: Table, rows: DataFrame, load: int = 0) -> None:
     with Scratch(table.spark) as scratch:
-        table.upsert(assign_ids(rows, table.spec.key, table.changes_since(0), scratch), load)
+        table.upsert(with_ids(rows, table, scratch), load)

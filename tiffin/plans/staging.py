@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import Period, parse_time
 from tiffin.operators import quality
-from tiffin.operators.cursors import Cursor, batch_bound, high_water_mark, is_after, up_to
+from tiffin.operators.cursors import Cursor, batch_bound, cursor_literal, high_water_mark, is_after, up_to
 from tiffin.operators.quality import OnError, Rule, not_negative, required
 from tiffin.plans import tables
 from tiffin.session import concurrently
@@ -45,8 +45,9 @@ class StagingLoad:
     """How one source table becomes one staging table.
 
     A load with a ``start`` is incremental: it reads only rows whose ``cursor_column`` lies after the
-    saved cursor. One without reads all it is given, and its cursor merely records how far the stored
-    data reach. ``parse`` adds columns for the rules to test; ``shape`` lays out the valid rows.
+    saved cursor. For the others the cursor merely records how far the stored data reach; they read all
+    they are given, or if they have a ``poll_column``, all from the last poll that they saw.
+    ``parse`` adds columns for the rules to test; ``shape`` lays out the valid rows.
     """
 
     source: str
@@ -54,6 +55,7 @@ class StagingLoad:
     rules: tuple[Rule, ...]
     cursor_column: str
     start: Cursor | None = None
+    poll_column: str | None = None
     parse: Callable[[DataFrame], DataFrame] = _unchanged
     shape: Callable[[DataFrame], DataFrame] = _unchanged
 
@@ -69,11 +71,19 @@ class StagingLoad:
     def is_incremental(self) -> bool:
         return self.start is not None
 
-    def pending(self, raw: DataFrame, cursor: Cursor | None = None) -> DataFrame:
-        """The source rows that a run from ``cursor`` has to read."""
-        if not self.is_incremental:
+    @property
+    def position_column(self) -> str | None:
+        """The source column along which a run resumes, if there is one."""
+        return self.cursor_column if self.is_incremental else self.poll_column
+
+    def pending(self, raw: DataFrame, read_through: Cursor | None = None) -> DataFrame:
+        """The source rows that are left when earlier runs have got as far as ``read_through``."""
+        if self.is_incremental:
+            return raw.where(is_after(raw, self.cursor_column, self.start if read_through is None else read_through))
+        if read_through is None:
             return raw
-        return raw.where(is_after(raw, self.cursor_column, self.start if cursor is None else cursor))
+        # The last poll is read again, in case it was still landing.
+        return raw.where(F.col(self.poll_column) >= cursor_literal(raw, self.poll_column, read_through))
 
     def valid(self, raw: DataFrame) -> DataFrame:
         """Every valid record, repeats and old versions included, in the table's layout."""
@@ -150,7 +160,7 @@ COURIERS = StagingLoad(
     cursor_column="id",
     shape=lambda couriers: couriers.withColumnRenamed("_id", "id"),
 )
-# Ratings and tips change weeks after a delivery, so its time cannot serve as a filtering cursor.
+# Ratings and tips change weeks after a delivery, so runs resume by the time of the poll instead.
 DELIVERIES = StagingLoad(
     "delivery_feed",
     tables.STG_DELIVERIES,
@@ -159,6 +169,7 @@ DELIVERIES = StagingLoad(
         Rule("bad_delivery_ts", "delivery_ts IS NOT NULL AND delivered_at IS NULL"),
     ),
     cursor_column="delivery_ts",
+    poll_column="fetched_at",
     parse=_with_delivery_time,
     shape=_typed_delivery,
 )
@@ -177,12 +188,14 @@ class StagingOptions:
 
     ``batch_size`` lets an incremental load stop after about that many rows and leave the rest to
     its next run. ``rescan`` makes it read from its start, to pick up rows that reached the source
-    behind the cursor.
+    behind the cursor. ``run_date`` gives the delivery load the deliveries made on that day, however
+    late they were fetched.
     """
 
     on_error: OnError = OnError.QUARANTINE
     batch_size: int | None = None
     rescan: bool = False
+    run_date: date | None = None
 
 
 DEFAULT_OPTIONS = StagingOptions()
@@ -190,14 +203,15 @@ DEFAULT_OPTIONS = StagingOptions()
 
 @dataclass(frozen=True)
 class StagingRun:
-    """What one run of a load did. ``number`` is also stamped on the rows that it changed."""
+    """What one run did. ``number`` is stamped on the rows it changed; the next resumes at ``read_through``."""
 
     job: str
     number: int
     cursor: Cursor | None
-    rows_read: int = 0
-    rows_rejected: int = 0
-    rows_written: int = 0
+    read_through: Cursor | None
+    rows_read: int
+    rows_rejected: int
+    rows_written: int
 
 
 class Tally(NamedTuple):
@@ -230,19 +244,11 @@ def run_load(
     ``raw`` must give the same rows each time it is read, as all readers in :mod:`tiffin.sources` do.
     """
     run = write_batch(warehouse, load, raw, options)
-    if run.rows_read:
-        warehouse.progress(load.name).append(asdict(run), after=run.number - 1)
+    warehouse.progress(load.name).append(asdict(run), after=run.number - 1)
     log.info("%s", run)
     return run
 
 
-def run_delivery_day(
-    warehouse: Warehouse, feed: DataFrame, run_date: date, options: StagingOptions = DEFAULT_OPTIONS
-) -> StagingRun:
-    """Stage the deliveries made on one day, however late they were fetched."""
-    return run_load(warehouse, DELIVERIES, delivered_in(feed, Period.day(run_date)), options)
-
-
 def delivered_in(feed: DataFrame, period: Period) -> DataFrame:
     """The raw delivery records of a period. Valid times sort as text, so the filter reaches the scan."""
     delivered = F.col("delivery_ts")
@@ -254,27 +260,34 @@ def write_batch(
 ) -> StagingRun:
     """All of :func:`run_load` but its last step: the data are stored, the cursor is not yet saved."""
     finished_runs, progress = warehouse.progress(load.name).latest()
-    saved_cursor = progress.get("cursor")
-    batch = load.pending(raw, None if options.rescan else saved_cursor)
+    read_through, for_one_day = progress.get("read_through"), load is DELIVERIES and options.run_date is not None
+    if for_one_day:
+        batch = delivered_in(raw, Period.day(options.run_date))
+    else:
+        batch = load.pending(raw, None if options.rescan else read_through)
     if load.is_incremental and options.batch_size is not None:
         batch = up_to(batch, load.cursor_column, batch_bound(batch, load.cursor_column, options.batch_size))
     if options.on_error == OnError.FAIL:
         quality.fail_on_any(load.invalid(batch), f"{load.name} read an invalid record")
 
     valid, invalid = store_records(warehouse, load, batch, finished_runs + 1)
-    rows_read = valid.records + invalid.records
-    if not rows_read:
-        return StagingRun(load.name, finished_runs, saved_cursor)
-    if load.is_incremental:
-        cursor = max(tally.furthest for tally in (valid, invalid) if tally.records)
-    else:
-        cursor = high_water_mark(warehouse.read(load.table), load.cursor_column)
-    return StagingRun(load.name, finished_runs + 1, cursor, rows_read, invalid.records, valid.rows_written)
+    if not for_one_day:
+        reached = [tally.furthest for tally in (valid, invalid) if tally.furthest is not None]
+        read_through = max(reached, default=read_through)
+    return StagingRun(
+        job=load.name,
+        number=finished_runs + 1,
+        cursor=read_through if load.is_incremental else high_water_mark(warehouse.read(load.table), load.cursor_column),
+        read_through=read_through,
+        rows_read=valid.records + invalid.records,
+        rows_rejected=invalid.records,
+        rows_written=valid.rows_written,
+    )
 
 
 def store_records(warehouse: Warehouse, load: StagingLoad, batch: DataFrame, number: int = 0) -> list[Tally]:
     """Upsert the valid records into the load's table and the others into its quarantine, and tally both."""
-    position = load.cursor_column if load.is_incremental else "NULL"
+    position = load.position_column or "NULL"
 
     def store(spec: TableSpec, records: DataFrame) -> Tally:
         table = warehouse.table(spec)

@@ -36,6 +36,8 @@ from tiffin.storage.scratch import Scratch
 # The stored rows that a batch restates: a predicate on key columns, or values of some key columns.
 Scope = Column | DataFrame
 
+_DATA, _JOURNAL = "data", "journal"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -122,8 +124,8 @@ class Table:
     def __init__(self, location: Location, spec: TableSpec, compaction: Compaction = DEFAULT_COMPACTION) -> None:
         self.spec = spec
         self.spark = location.spark
-        self._data = location / "data"
-        self._journal = Journal(location / "journal")
+        self._data = location / _DATA
+        self._journal = Journal(location / _JOURNAL)
         self._compaction = compaction
 
     @property
@@ -176,11 +178,6 @@ class Table:
             parquet_writer(self._scan(state).sortWithinPartitions(*self.spec.key)).save(folder.path)
             self._commit(replace(state, folders=(_Folder(folder.name, state.load, folder.size()),)))
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the table no longer uses. They can go once no job is reading or writing."""
-        used = {folder.name for folder in self._state().folders}
-        return sorted(child.path for child in self._data.children() if child.name not in used)
-
     def _state(self) -> _State:
         number, record = self._journal.latest()
         if not record:
@@ -257,6 +254,13 @@ class Table:
         self._journal.append(record, after=state.number)
 
 
+def superseded_folders(table: Location) -> list[str]:
+    """The data folders that the table stored at a location no longer uses."""
+    _, record = Journal(table / _JOURNAL).latest()
+    used = {folder["name"] for folder in record.get("folders", ())}
+    return [child.path for child in (table / _DATA).children() if child.name not in used]
+
+
 def _present(rows: DataFrame) -> DataFrame:
     return rows.where(f"NOT {DELETED}").drop(*AUDIT_COLUMNS)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.storage.files import Location
 from tiffin.storage.journal import Journal
 from tiffin.storage.scratch import scratch_folder
-from tiffin.storage.table import DEFAULT_COMPACTION, Compaction, Table, TableSpec
+from tiffin.storage.table import DEFAULT_COMPACTION, Compaction, Table, TableSpec, superseded_folders
 
 
 class Warehouse:
@@ -38,6 +38,11 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def superseded_folders(self) -> list[str]:
+        """Data folders that no table uses any more. They can be removed while no job is running."""
+        tables = (table for layer in self.location.children() for table in layer.children())
+        return sorted(path for table in tables for path in superseded_folders(table))
+
     def progress(self, job: str) -> Journal:
         """One record per finished run of a load, with its cursor and row counts."""
         return Journal(self.location / "progress" / job)

@@ -14,7 +14,7 @@ from tiffin.plans import dimensions, marts, payouts, staging, tables
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
-from tiffin.streaming.micro_batches import StreamJob, catch_up, stage_batch
+from tiffin.streaming.micro_batches import StreamJob, catch_up, ingest
 
 LONGEST_PAUSE = timedelta(hours=2)
 _FEED = (staging.DELIVERIES.source,)
@@ -63,7 +63,7 @@ def courier_ledger(
         marts.store_ledger(warehouse, payouts.check_ledger(credits, couriers, tariff), months)
 
     def apply(records: DataFrame) -> None:
-        stage_batch(warehouse, staging.DELIVERIES, records)
+        ingest(warehouse, staging.DELIVERIES).apply(records)
         catch_up(warehouse, CREDITED_ORDERS.name, tables.STG_DELIVERIES, credit_orders)
         catch_up(warehouse, "live_ledger", CREDITED_ORDERS, restate_months)
 

@@ -30,7 +30,7 @@ class StreamJob:
     warehouse: Warehouse
     name: str
     sources: tuple[str, ...]
-    apply: Callable[..., None]
+    apply: Callable[..., object]
 
     def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the checkpoint, with one stream per source. Without ``every``, stop once caught up."""
@@ -81,9 +81,9 @@ def _replayed(spark: SparkSession, folder: str, source: str, batches: int) -> Da
     return _file_stream(spark, path, source, math.ceil(len(reader.parquet(path).inputFiles()) / batches))
 
 
-def stage_batch(warehouse: Warehouse, load: StagingLoad, raw: DataFrame) -> None:
-    """Stage rows by the rules of ``load``. The checkpoint stands in for its cursor, so late rows load too."""
-    store_records(warehouse, load, load.pending(raw))
+def ingest(warehouse: Warehouse, load: StagingLoad) -> StreamJob:
+    """Stage a source by the rules of ``load``. The checkpoint stands in for its cursor, so late rows load too."""
+    return StreamJob(warehouse, load.name, (load.source,), lambda raw: store_records(warehouse, load, load.pending(raw)))
 
 
 def catch_up(warehouse: Warehouse, job: str, source: TableSpec, apply: Callable[[DataFrame, Scratch], object]) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from tiffin.session import concurrently
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
-from tiffin.streaming.micro_batches import StreamJob, catch_up, stage_batch
+from tiffin.streaming.micro_batches import StreamJob, catch_up
 
 WINDOW_LENGTH = timedelta(minutes=15)
 _OUTBOX = (staging.EVENTS.source,)
@@ -52,11 +51,6 @@ BONUS_BALANCES = TableSpec(
 )
 
 
-def outbox_ingest(warehouse: Warehouse) -> StreamJob:
-    """Stage each event once, however often and however late it is delivered."""
-    return StreamJob(warehouse, "outbox_ingest", _OUTBOX, partial(stage_batch, warehouse, staging.EVENTS))
-
-
 def product_sales(warehouse: Warehouse, orders: DataFrame, products: DataFrame) -> StreamJob:
     """Keep the sales facts and their quarantine current, against dimensions that stand still."""
 
@@ -148,7 +142,7 @@ def _regroup(warehouse: Warehouse, source: TableSpec, target: TableSpec, *aggreg
 
     def restate(changed: DataFrame, scratch: Scratch) -> None:
         groups = scratch.keep(changed.select(*target.key).distinct())
-        members = matching(warehouse.read(source), groups)
+        members = warehouse.table(source).rows_for(groups)
         warehouse.table(target).restate(members.groupBy(*target.key).agg(*aggregates), groups)
 
     catch_up(warehouse, target.name, source, restate)

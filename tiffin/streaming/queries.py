@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.plans import payouts, tables
+from tiffin.plans import payouts, staging, tables
 from tiffin.plans.queries import SALES_COLUMNS
 from tiffin.plans.views import Views, open_views, sales_views
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming import deliveries, orders, payments
+from tiffin.streaming.micro_batches import ingest
 
 
 def _finished_dimensions(spark: SparkSession, folder: str) -> Views:
@@ -18,7 +19,7 @@ def _finished_dimensions(spark: SparkSession, folder: str) -> Views:
 
 def stream_outbox_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The staged events after streaming the outbox, each with its date."""
-    job = payments.outbox_ingest(Warehouse.temporary(spark))
+    job = ingest(Warehouse.temporary(spark), staging.EVENTS)
     return job.replay(folder).read(tables.STG_BONUS_EVENTS).withColumn("event_date", F.to_date("event_ts"))
 
 
