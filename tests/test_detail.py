@@ -20,7 +20,7 @@ def load(warehouse, scenario):
     return {run.job: run for run in run_detail(warehouse)}
 
 
-def test_held_rows_load_once_their_parents_arrive_even_across_a_stop(spark, warehouse):
+def test_held_rows_load_once_their_parents_arrive_even_across_a_stop(warehouse):
     scenario = with_parents()
     scenario.order("no restaurant", item("p2"), restaurant="r2")
     scenario.order("no user", user="u2")

@@ -37,7 +37,7 @@ def test_a_field_of_the_wrong_shape_is_null_and_spares_its_siblings(spark):
     expected = {
         '{"owner": "bare", "items": [{"id": "p"}], "status": "ok"}': (None, ["p"], "ok"),
         '{"owner": [{"id": "u"}], "items": {"id": "p"}, "status": "ok"}': (None, None, "ok"),
-        '{"owner": {"id": "u"}, "items": [1, {"id": "p"}, null, ""], "status": "ok"}': ("u", [None, "p", None, None], "ok"),
+        '{"owner": {"id": "u"}, "items": [1, {"id": "p"}, null, ""]}': ("u", [None, "p", None, None], None),
         '{"owner": {"id": 17}, "items": "", "status": true}': ("17", None, "true"),
         '{"owner": {"id": {"n":1}}, "items": [], "Status": "ok"}': ('{"n":1}', [], None),
         '{"status": "first", "status": "\\u006cast"}': (None, None, "last"),

@@ -7,23 +7,35 @@ import pytest
 
 from tests.scenario import item, line, with_parents
 from tests.support import at, frame, rows
-from tiffin import DataQualityError, Grain, OnError, Period, Tariff, refresh_marts, run_detail, run_staging
-from tiffin import run_warehouse, tables
-from tiffin.plans import marts, payouts
+from tiffin import DataQualityError, Grain, OnError, Period, Tariff, run_detail, run_staging, run_warehouse
+from tiffin.plans import marts, payouts, tables
+from tiffin.plans.marts import refresh_marts
 from tiffin.storage.table import Written
 
-# Order, restaurant, time, status, (courier, rating, tip) and lines of (product, cost, bonuses paid, granted).
-ORDERS = [
-    ("o1", "r1", "03-01 10:00:00", "CLOSED", ("c1", 5, 100), [("p1", 1000, 100, 45), ("p2", 500, 0, 25), ("p3", 300, 0, 15)]),
-    ("o2", "r1", "03-01 10:00:00", "CLOSED", ("c1", 2, 0), [("p1", 1000, 0, 50)]),
-    ("o3", "r2", "03-31 23:59:59", "CLOSED", ("c2", 4, "10.10"), [("p4", 5000, 500, 225)]),
-    ("o4", "r2", "04-01 00:00:00", "CLOSED", ("c2", 4, 0), [("p4", 2500, 0, 125)]),
-    ("o5", "r2", "04-01 12:00:00", "CLOSED", ("c2", 5, 50), [("p4", 2500, 0, 125)]),
-    ("o6", "r1", "04-02 09:00:00", "CLOSED", ("c3", 5, 0), [("p5", 100.1, 100.1, 0)]),
-    ("o7", "r1", "04-02 10:00:00", "CANCELLED", ("c3", 1, 0), [("p1", 1000, 0, 0)]),
-    ("o8", "r1", "04-03 11:00:00", "CLOSED", None, [("p2", 500, 0, 25)]),
-    ("o9", "r1", "04-03 12:00:00", "OPEN", None, [("p2", 500, 0, 25)]),
-]
+# By order: restaurant, time, status, and the delivery's courier, rating and tip.
+ORDERS = {
+    "o1": ("r1", "2025-03-01 10:00:00", "CLOSED", ("c1", 5, 100)),
+    "o2": ("r1", "2025-03-01 10:00:00", "CLOSED", ("c1", 2, 0)),
+    "o3": ("r2", "2025-03-31 23:59:59", "CLOSED", ("c2", 4, "10.10")),
+    "o4": ("r2", "2025-04-01 00:00:00", "CLOSED", ("c2", 4, 0)),
+    "o5": ("r2", "2025-04-01 12:00:00", "CLOSED", ("c2", 5, 50)),
+    "o6": ("r1", "2025-04-02 09:00:00", "CLOSED", ("c3", 5, 0)),
+    "o7": ("r1", "2025-04-02 10:00:00", "CANCELLED", ("c3", 1, 0)),
+    "o8": ("r1", "2025-04-03 11:00:00", "CLOSED", None),
+    "o9": ("r1", "2025-04-03 12:00:00", "OPEN", None),
+}
+# By order: each line's product, cost, bonuses paid and bonuses granted.
+LINES = {
+    "o1": [("p1", 1000, 100, 45), ("p2", 500, 0, 25), ("p3", 300, 0, 15)],
+    "o2": [("p1", 1000, 0, 50)],
+    "o3": [("p4", 5000, 500, 225)],
+    "o4": [("p4", 2500, 0, 125)],
+    "o5": [("p4", 2500, 0, 125)],
+    "o6": [("p5", 100.1, 100.1, 0)],
+    "o7": [("p1", 1000, 0, 0)],
+    "o8": [("p2", 500, 0, 25)],
+    "o9": [("p2", 500, 0, 25)],
+}
 SETTLEMENTS = [
     "r1 Canteen 2025-03-01 2 2800.00 100.00 135.00 700.00 2000.00",
     "r1 Canteen 2025-04-02 1 100.10 100.10 0.00 25.03 -25.03",
@@ -44,8 +56,8 @@ CREDITS = "courier_id string, order_ts timestamp_ntz, total_sum decimal(28,5), r
 def example():
     scenario = with_parents()
     scenario.restaurant("r2")
-    for event, (order, restaurant, time, status, delivery, lines) in enumerate(ORDERS):
-        placed = at(f"2025-{time}")
+    for event, (order, (restaurant, time, status, delivery)) in enumerate(ORDERS.items()):
+        placed, lines = at(time), LINES[order]
         scenario.order(order, *(item(each[0]) for each in lines), restaurant=restaurant, placed=placed, status=status)
         scenario.payment(event, order, *(line(*each) for each in lines), made=placed)
         if delivery:
@@ -71,7 +83,8 @@ def test_the_worked_example_at_both_grains(spark, warehouse, example):
     assert set(run_warehouse(warehouse, example.sources(spark)).marts.values()) == {Written()}
 
     refresh_marts(warehouse, grain=Grain.LINE)
-    assert printed(warehouse) == [*SETTLEMENTS, "c1 Rider 2025 3 2 2800.00 4.25 700.00 300.00 300.00 585.00", *LEDGER[1:]]
+    three_tips = "c1 Rider 2025 3 2 2800.00 4.25 700.00 300.00 300.00 585.00"
+    assert printed(warehouse) == [*SETTLEMENTS, three_tips, *LEDGER[1:]]
 
 
 def test_a_refresh_restates_its_period_only_and_pays_no_order_twice(spark, warehouse, example):

@@ -70,14 +70,16 @@ def test_low_ratings_are_ranked_well_without_seeing_them(warehouse, trips):
 def test_cancellations_are_ranked_well_and_open_orders_are_scored(spark, warehouse, data_dir):
     scored = outcomes.score_cancellations(warehouse, open_views(spark, str(data_dir / "sf0.1")).parsed_orders)
     assert exact_area_under_roc(scored, "cancelled", "cancel_probability") >= 0.62
-    assert set(rows(scored, "cancelled", "cancel_probability BETWEEN 0 AND 1")) == {(None, True), (False, True), (True, True)}
+    kinds = set(rows(scored, "cancelled", "cancel_probability BETWEEN 0 AND 1"))
+    assert kinds == {(None, True), (False, True), (True, True)}
 
 
 @pytest.mark.parametrize("past_rate", [5, 1])
 def test_one_past_trip_is_enough_to_score_unseen_keys(spark, warehouse, past_rate):
     few = frame(spark, TRIPS, [("o1", "r1", "c1", BEFORE, 600, 2, past_rate), ("o2", "r2", "c2", AFTER, 0, None, None)])
     assert rows(outcomes.score_waits(warehouse, few)) == [("o2", 0, 600)]
-    assert rows(outcomes.score_ratings(warehouse, few), "order_key", "low_probability BETWEEN 0 AND 1") == [("o2", True)]
+    rated = outcomes.score_ratings(warehouse, few)
+    assert rows(rated, "order_key", "low_probability BETWEEN 0 AND 1") == [("o2", True)]
 
 
 def test_nothing_is_scored_without_a_rating_to_learn_from(spark, warehouse):

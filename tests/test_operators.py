@@ -57,7 +57,8 @@ def test_compare_names_each_change(spark):
 def test_joins_never_match_null_keys(spark):
     children = frame(spark, "n int, key string", [(1, "a"), (2, "A"), (3, None), (4, "c"), (5, "b")])
     parents = frame(spark, "key string, name string", [("a", "first"), ("c", "last"), (None, "nobody")])
-    assert rows(lookup(children, parents, "key"), "n", "name") == list(enumerate(["first", None, None, "last", None], 1))
+    named = rows(lookup(children, parents, "key"), "n", "name")
+    assert named == [(1, "first"), (2, None), (3, None), (4, "last"), (5, None)]
     assert rows(matching(children, parents.select("key"))) == [(1, "a"), (4, "c")]
     assert rows(within_bounds(children, parents.select("key"))) == [(1, "a"), (4, "c"), (5, "b")]
     assert rows(within_bounds(children, parents.select("key").limit(0))) == []
@@ -107,8 +108,8 @@ def test_scans_carry_over_the_cuts_in_a_large_group(spark, many_partitions, key)
 def test_a_return_to_an_old_value_starts_a_new_interval(spark, many_partitions):
     days = [START + timedelta(days=n) for n in range(6)]
     observed = [*(("a", day, price) for day, price in zip(days, [5, 5, 7, 5, 5, 5])), ("b", days[3], 5)]
-    intervals = validity_intervals(frame(spark, "key string, at timestamp_ntz, price int", observed), "key", "at", "price")
-    assert rows(intervals) == [
+    prices = frame(spark, "key string, at timestamp_ntz, price int", observed)
+    assert rows(validity_intervals(prices, "key", "at", "price")) == [
         ("a", 1, 5, days[0], days[2]),
         ("a", 2, 7, days[2], days[3]),
         ("a", 3, 5, days[3], OPEN_END),

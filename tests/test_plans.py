@@ -47,13 +47,14 @@ def test_cursors_and_run_dates_reach_the_scan(spark, folder):
     sources = Sources.from_folder(spark, folder)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "GreaterThan(id,7)" in planned(staging.EVENTS.pending(sources["bonus_outbox"], 7))
-        assert "GreaterThan(update_ts,2025-02-01" in planned(staging.ORDERS.pending(sources["order_docs"], "2025-02-01"))
+        documents = staging.ORDERS.pending(sources["order_docs"], "2025-02-01")
+        assert "GreaterThan(update_ts,2025-02-01" in planned(documents)
         day = staging.delivered_in(sources["delivery_feed"], Period.day(date(2025, 1, 1)))
         assert "LessThan(delivery_ts,2025-01-02)" in planned(day)
 
 
 def test_a_lookup_splits_a_hot_key_even_if_the_parents_were_just_grouped_by_it(spark):
-    children = spark.range(0, 300_000, 1, 16).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    children = spark.range(0, 300_000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
     parents = latest_per_key(spark.range(300_000).selectExpr("id AS key", "id AS value"), ["key"])
     with settings(spark, AS_IF_LARGE):
         joined = lookup(children, parents, "key").selectExpr("max(concat(text, value))")

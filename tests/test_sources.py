@@ -79,7 +79,10 @@ def test_an_export_is_staged_and_its_corrupt_lines_are_kept(warehouse, tmp_path)
 
 def test_windows_cover_a_period_without_running_over(spark):
     windows = time_windows(spark, Period.day(date(2025, 3, 1)), timedelta(hours=16))
-    assert rows(windows) == [("2025-03-01 00:00:00", "2025-03-01 16:00:00"), ("2025-03-01 16:00:00", "2025-03-02 00:00:00")]
+    assert rows(windows) == [
+        ("2025-03-01 00:00:00", "2025-03-01 16:00:00"),
+        ("2025-03-01 16:00:00", "2025-03-02 00:00:00"),
+    ]
 
 
 @pytest.mark.parametrize("bad_page", [OSError("timed out"), '[{"order_id"', '{"error": "busy"}', "[]"])

@@ -66,7 +66,7 @@ def both_results(spark, name, folder, sources):
 
 
 def in_background(request, work):
-    """Start ``work`` for each selected test that uses the fixture. Small Spark jobs mostly wait, so they overlap well."""
+    """Start ``work`` for each selected test that uses the fixture. Small Spark jobs overlap well."""
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {name: pool.submit(work, name) for name in names}

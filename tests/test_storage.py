@@ -42,7 +42,8 @@ def test_random_writes_behave_like_a_dictionary(spark, any_warehouse):
         changed = {key for key in expected if expected[key] != before.get(key)}
         assert rows(table.read()) == sorted(expected.values())
         assert rows(table.written_since(seen), "key") == [(key,) for key in sorted(changed)]
-        assert written == Written(len(changed - set(before)), len(changed & set(before)), len(set(before) - set(expected)))
+        known = set(before)
+        assert written == Written(len(changed - known), len(changed & known), len(known - set(expected)))
     wanted = frame(spark, "key int", [(8,), (9,), (9,), (12,), (None,)])
     assert rows(table.rows_for(wanted)) == [expected[key] for key in (8, 9, 12) if key in expected]
 
@@ -81,12 +82,13 @@ def test_a_large_table_stores_only_changes_until_it_is_compacted(spark, large_wa
     table.upsert(frame(spark, COLUMNS, [(5, 2, "b"), (6, 1, "a")]))
     assert spark.read.parquet(*set(table.read().inputFiles()) - base).count() == 1
 
-    before = rows(table.changes_since(0))
-    table.compact()
-    assert rows(table.changes_since(0)) == before
-    assert rows(table.written_since(1)) == [(5, 2, "b")]
+    table.upsert(frame(spark, COLUMNS, [(6, 2, "b")]))
+    assert large_warehouse.superseded_folders() == []
+    table.upsert(frame(spark, COLUMNS, [(6, 2, "b")]))
+    assert table.read().count() == 100
+    assert rows(table.written_since(1)) == [(5, 2, "b"), (6, 2, "b")]
     superseded = large_warehouse.superseded_folders()
-    assert len(superseded) == 2
+    assert len(superseded) == 3
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 

@@ -131,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(stream, "sources", "warehouse")
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("--files-per-batch", type=int, default=1000)
-    sub.add_argument("--every", type=_minutes, metavar="MINUTES", help="keep running instead of stopping when caught up")
+    sub.add_argument("--every", type=_minutes, metavar="MINUTES", help="keep running instead of stopping")
 
     sub = add(query, "folder")
     sub.formatter_class = argparse.RawDescriptionHelpFormatter

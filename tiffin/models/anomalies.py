@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import lookup
 from tiffin.operators.ordered import running_sum, scan
 from tiffin.storage.scratch import materialize
 
@@ -49,24 +48,34 @@ def score_payouts(settlements: DataFrame, ledger: DataFrame) -> DataFrame:
             _signals(ledger, "courier", month, COURIER_SIGNALS)
         )
     )
+    scores = (
+        _with_deviation(signals)
+        .groupBy(*_PAYOUT, "reward_sum")
+        .agg(
+            F.expr("round(sqrt(sum(deviation * deviation)), 6) AS anomaly_score"),
+            F.expr("max_by(signal, struct(abs(deviation), signal)) AS main_signal"),
+            F.expr("max_by(deviation, struct(abs(deviation), signal)) AS main_deviation"),
+        )
+    )
+    scores = materialize(scores).withColumn("calm", -F.col("anomaly_score"))
+    return scan(scores, ["payee_type"], ["calm", "payee_id", "period_start"], place=running_sum("1")).drop("calm")
+
+
+def _with_deviation(signals: DataFrame) -> DataFrame:
+    """Add how far each value lies from what is expected of its payee, in robust standard deviations."""
     kind = ["payee_type", "signal"]
-    normal = signals.groupBy(kind).agg(F.percentile_approx("value", [0.1, 0.5, 0.9]).alias("usual"))
+    # Rounded logarithms take few values, so exact percentiles are cheap, and unlike estimates they are repeatable.
+    normal = signals.groupBy(kind).agg(F.percentile(F.round("value", 3), [0.1, 0.5, 0.9]).alias("usual"))
     # A payee has at most one payout a day, so this window is small.
     history = Window.partitionBy(*kind, "payee_id")
-    deviations = (
-        lookup(signals, normal, kind)
+    # There is one row of normal values per signal.
+    return (
+        signals.join(F.broadcast(normal), kind)
         .withColumns({"own": F.median("value").over(history), "others": F.count("*").over(history) - 1})
         .withColumn("expected", F.expr(f"usual[1] + (own - usual[1]) * others / (others + {PRIOR_PERIODS})"))
         .withColumn("spread", F.expr(f"greatest((usual[2] - usual[0]) / {DECILE_RANGE}, {LEAST_DEVIATION})"))
         .withColumn("deviation", F.expr("(value - expected) / spread"))
     )
-    scores = deviations.groupBy(*_PAYOUT, "reward_sum").agg(
-        F.expr("round(sqrt(sum(deviation * deviation)), 6) AS anomaly_score"),
-        F.expr("max(struct(abs(deviation), signal, deviation)) AS main"),
-    )
-    scores = scores.selectExpr("*", "main.signal AS main_signal", "main.deviation AS main_deviation", "-anomaly_score AS calm")
-    ranked = scan(scores.drop("main"), ["payee_type"], ["calm", "payee_id", "period_start"], place=running_sum("1"))
-    return ranked.drop("calm")
 
 
 def _signals(mart: DataFrame, payee: str, period: str, signals: dict[str, str]) -> DataFrame:

@@ -63,7 +63,9 @@ def score_ratings(warehouse: Warehouse, trips: DataFrame, training_end: datetime
         logistic=True,
     )
     predicted = _fit_and_predict(warehouse, RATING_MODEL, formula, training, later)
-    scored = materialize(predicted.selectExpr("order_key", f"{IS_LOW_RATING} AS is_low", "prediction AS low_probability"))
+    scored = materialize(
+        predicted.selectExpr("order_key", f"{IS_LOW_RATING} AS is_low", "prediction AS low_probability")
+    )
     report_quality(warehouse, RATING_MODEL, {"area_under_roc": area_under_roc(scored, "is_low", "low_probability")})
     return scored
 

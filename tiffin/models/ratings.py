@@ -40,7 +40,8 @@ def adjusted_ratings(trips: DataFrame, penalty: float = 10, tolerance: float = 1
     )
     # Each diagonal entry exceeds the rest of its row by the penalty, which bounds the error.
     solved = _solve(couriers, pairs, largest_residual=tolerance * penalty)
-    return solved.select("courier_id", "rated_trips", "raw_rate", (F.col("effect") + overall["mean"]).alias("adjusted_rate"))
+    adjusted_rate = (F.col("effect") + overall["mean"]).alias("adjusted_rate")
+    return solved.select("courier_id", "rated_trips", "raw_rate", adjusted_rate)
 
 
 def _solve(couriers: DataFrame, pairs: DataFrame, largest_residual: float) -> DataFrame:
@@ -76,5 +77,6 @@ def _with_response(state: DataFrame, pairs: DataFrame) -> DataFrame:
     """Set ``response`` to the matrix times ``guess``: out to the restaurants and back again."""
     outward = lookup(pairs, state.select("courier_id", "guess"), "courier_id")
     restaurants = outward.groupBy("restaurant_id").agg(F.expr("sum(share * guess) AS absorbed"))
-    back = lookup(pairs, restaurants, "restaurant_id").groupBy("courier_id").agg(F.expr("sum(trips * absorbed) AS echo"))
+    inward = lookup(pairs, restaurants, "restaurant_id")
+    back = inward.groupBy("courier_id").agg(F.expr("sum(trips * absorbed) AS echo"))
     return state.join(back, "courier_id").withColumn("response", F.expr("diagonal * guess - echo")).drop("echo")

@@ -29,9 +29,13 @@ RECOMMENDATIONS = TableSpec(
 # The shelf of all products. Restaurant shelves have a prefix, so no id can be mistaken for it.
 _EVERYTHING = "all"
 _RESTAURANT_SHELF = "concat('at ', restaurant_id) AS shelf"
+# One row is expanded into at most this many ranks, so that a user who buys everything does not fall to one task.
+_RANKS_PER_ROW = 10_000
 
 
-def recommend(warehouse: Warehouse, sales: DataFrame, training_end: datetime = TRAINING_END, places: int = 5) -> DataFrame:
+def recommend(
+    warehouse: Warehouse, sales: DataFrame, training_end: datetime = TRAINING_END, places: int = 5
+) -> DataFrame:
     """Store and return the recommendations learned from ``sales`` before ``training_end``.
 
     The number of users who later bought one is published beside that for plain best-sellers.
@@ -62,22 +66,34 @@ def _candidates(training: DataFrame, places: int) -> DataFrame:
     )
     # One extra order per user stands for the chance of trying somewhere new.
     visits = visits.union(visits.selectExpr("user_id", f"'{_EVERYTHING}'", "1L").distinct())
+    wanted = _ranks_wanted(visits, lookup(bought, homes, "product_id"), places)
+    offered = lookup(wanted, _shelves(homes, bought, visits), ["shelf", "rank"], "inner")
+    return offered.join(bought, ["user_id", "product_id"], "left_anti").selectExpr(
+        "user_id", "product_id", "shelf", "chance * appeal AS score"
+    )
+
+
+def _shelves(homes: DataFrame, bought: DataFrame, visits: DataFrame) -> DataFrame:
+    """The products of each shelf by ``rank``, with their ``appeal``: the share of its customers who bought them."""
     overall = bought.groupBy("product_id").agg(F.expr("count(*) AS buyers"), F.lit(_EVERYTHING).alias("shelf"))
     customers = visits.groupBy("shelf").agg(F.expr("count(*) AS customers"))
     stock = lookup(homes.unionByName(overall), customers, "shelf").selectExpr(
         "shelf", "product_id", "-buyers AS rarity", "buyers / customers AS appeal"
     )
-    shelves = scan(stock, ["shelf"], ["rarity", "product_id"], rank=running_sum("1"))
+    return scan(stock, ["shelf"], ["rarity", "product_id"], rank=running_sum("1"))
 
-    owned = lookup(bought, homes, "product_id").selectExpr("user_id", f"explode(array(shelf, '{_EVERYTHING}')) AS shelf")
+
+def _ranks_wanted(visits: DataFrame, bought: DataFrame, places: int) -> DataFrame:
+    """For each user and shelf, the ``chance`` of ordering from it and every ``rank`` that has to be scored."""
+    owned = bought.selectExpr("user_id", f"explode(array(shelf, '{_EVERYTHING}')) AS shelf")
     owned = owned.groupBy("user_id", "shelf").agg(F.expr("count(*) AS owned"))
     all_orders = visits.groupBy("user_id").agg(F.expr("sum(orders) AS all_orders"))
-    wanted = lookup(visits.join(owned, ["user_id", "shelf"], "left"), all_orders, "user_id").selectExpr(
-        "user_id", "shelf", "orders / all_orders AS chance", f"explode(sequence(1L, coalesce(owned, 0) + {places})) AS rank"
-    )
-    offered = lookup(wanted, shelves, ["shelf", "rank"], "inner")
-    return offered.join(bought, ["user_id", "product_id"], "left_anti").selectExpr(
-        "user_id", "product_id", "shelf", "chance * appeal AS score"
+    return (
+        lookup(visits.join(owned, ["user_id", "shelf"], "left"), all_orders, "user_id")
+        .selectExpr("user_id", "shelf", "orders / all_orders AS chance", f"coalesce(owned, 0) + {places} AS depth")
+        .selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L)) AS first_rank")
+        .repartition("user_id", "first_rank")
+        .selectExpr("*", f"explode(sequence(first_rank, least(first_rank + {_RANKS_PER_ROW - 1}, depth))) AS rank")
     )
 
 

@@ -33,7 +33,7 @@ def frequent_sets(purchases: DataFrame, max_size: int, min_baskets: int, min_sha
     )
 
     found = []
-    candidates = purchases.selectExpr("market", "CAST(array() AS array<string>) AS head", "basket", "item", "1L AS copies")
+    candidates = purchases.selectExpr("*", "CAST(array() AS array<string>) AS head", "1L AS copies")
     for size in range(1, max_size + 1):
         counted = candidates.groupBy("market", "head", "item").agg(F.expr("sum(copies) AS baskets"))
         frequent = materialize(lookup(counted.where(f"baskets >= {min_baskets}"), markets, "market").where(is_frequent))
@@ -54,5 +54,9 @@ def _extend(survivors: DataFrame) -> DataFrame:
         .repartition(survivors.sparkSession.sparkContext.defaultParallelism)
     )
     return remainders.selectExpr("*", "posexplode(rest) AS (place, chosen)").selectExpr(
-        "market", "array_append(head, chosen) AS head", "basket", "explode(slice(rest, place + 2, size(rest))) AS item", "copies"
+        "market",
+        "basket",
+        "copies",
+        "array_append(head, chosen) AS head",
+        "explode(slice(rest, place + 2, size(rest))) AS item",
     )

@@ -53,8 +53,9 @@ def backlog(load: StagingLoad, raw: DataFrame, cursor: Cursor) -> DataFrame:
 def outbox_batch_plan(spark: SparkSession, folder: str, size: int = EVENT_BATCH) -> DataFrame:
     """The event log cut into id ranges of ``size`` events, so that a backfill can resume range by range."""
     pending = staging.EVENTS.pending(Sources.from_folder(spark, folder)["bonus_outbox"])
-    events = scan(pending.select("id", "event_ts").distinct(), [], ["id"], place=running_sum("1"), before=previous("id"))
-    return events.groupBy(F.expr(f"(place - 1) DIV {size} + 1 AS batch_no")).agg(
+    events = pending.select("id", "event_ts").distinct()
+    numbered = scan(events, [], ["id"], place=running_sum("1"), before=previous("id"))
+    return numbered.groupBy(F.expr(f"(place - 1) DIV {size} + 1 AS batch_no")).agg(
         F.expr(f"min(coalesce(before, {FIRST_EVENT_CURSOR})) AS after_id"),
         F.expr("max(id) AS last_id"),
         F.expr("count(*) AS events"),

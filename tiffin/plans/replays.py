@@ -58,9 +58,10 @@ def settlement_refresh(spark: SparkSession, folder: str, cutoff: datetime = PAYD
         marts.store_settlements(warehouse, checked)
         versions.append(warehouse.read(tables.SETTLEMENT_REPORT))
     key = tables.SETTLEMENT_REPORT.key
+    rewards = (f"{side}.restaurant_reward_sum AS {side}_reward" for side in ("old", "new"))
     return (
         compare(*versions, key)
-        .selectExpr(*key, "change", "old.restaurant_reward_sum AS old_reward", "new.restaurant_reward_sum AS new_reward")
+        .selectExpr(*key, "change", *rewards)
         .selectExpr("*", f"CAST(coalesce(new_reward, 0) - coalesce(old_reward, 0) AS {MONEY_TOTAL}) AS adjustment")
     )
 

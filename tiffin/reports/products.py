@@ -46,7 +46,7 @@ def best_sellers(sales: DataFrame, products: DataFrame, places: int = 5) -> Data
 def bought_together(
     sales: DataFrame, max_size: int = 4, min_baskets: int = 5, min_share: Fraction = Fraction(2, 100)
 ) -> DataFrame:
-    """The sets of two to ``max_size`` products in at least ``min_baskets`` and ``min_share`` of a restaurant's orders."""
+    """Sets of two to ``max_size`` products that reach both ``min_baskets`` and ``min_share`` at a restaurant."""
     purchases = sales.selectExpr("restaurant_id AS market", "order_key AS basket", "product_id AS item")
     return frequent_sets(purchases, max_size, min_baskets, min_share).selectExpr(
         "market AS restaurant_id",
@@ -90,8 +90,3 @@ def publish_wide_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
         parquet_writer(sales.hint("rebalance", "order_month")).partitionBy("order_month").save(edition.path)
     published = warehouse.spark.read.schema(sales.schema).parquet(warehouse.published(WIDE_SALES).path)
     return published.select(sales.columns)
-
-
-def sales_wide_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide sales table as its readers see it once it is published."""
-    return publish_wide_sales(Warehouse.temporary(spark), wide_sales(SalesViews.of(spark, folder)))

@@ -41,9 +41,10 @@ def http_transport(base_url: str, headers: Mapping[str, str], timeout: float = 6
 
     def get(endpoint: str, parameters: Mapping[str, str | int]) -> str:
         url = f"{base_url.rstrip('/')}/{endpoint}?{urllib.parse.urlencode(parameters)}"
+        request = urllib.request.Request(url, headers=dict(headers))
         for attempt in itertools.count(1):
             try:
-                with urllib.request.urlopen(urllib.request.Request(url, headers=dict(headers)), timeout=timeout) as reply:
+                with urllib.request.urlopen(request, timeout=timeout) as reply:
                     return reply.read().decode()
             except OSError as error:
                 refused = isinstance(error, urllib.error.HTTPError) and error.code < 500 and error.code != 429

@@ -2,8 +2,8 @@
 
 Every write goes to a new folder, and a journal record then names the folders that make up the
 table. Readers therefore never see half a write, and a failed job leaves the table as it was.
-A small table is simply rewritten. A large one takes only the changed rows of each load, and is
-compacted once those add up. Each table must have one writer at a time.
+A small table is simply rewritten. A large one takes only the changed rows of each load, until
+those add up to enough for a rewrite. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -166,18 +166,10 @@ class Table:
     def restate(self, batch: DataFrame, scope: Scope | None = None, load: int = 0) -> Written:
         """Make the rows in ``scope``, by default all, equal to ``batch``; what it lacks is deleted.
 
-        The batch must have one row per key and lie within the scope.
+        The batch must have one row per key, and no stored key outside the scope.
         """
         return self._write(batch, F.lit(True) if scope is None else scope, load)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, so that readers have no changes to apply. No row changes."""
-        state = self._state()
-        if len(state.folders) > 1:
-            folder = self._data.new_folder(f"load-{state.load:08d}")
-            parquet_writer(self._scan(state).sortWithinPartitions(*self.spec.key)).save(folder.path)
-            self._commit(replace(state, folders=(_Folder(folder.name, state.load, folder.size()),)))
-
     def _state(self) -> _State:
         number, record = self._journal.latest()
         if not record:
@@ -213,37 +205,40 @@ class Table:
         return matching(stored if self._is_small(state) else within_bounds(stored, keys), keys)
 
     def _write(self, batch: DataFrame, scope: Scope | None, load: int) -> Written:
-        state, spec = self._state(), self.spec
-        batch, load = conform(batch, state.layout, spec.defaults), max(load, state.load + 1)
-        if not state.folders:
-            return self._add_folder(state, as_inserted(batch, load), load)
+        state = self._state()
+        batch, load = conform(batch, state.layout, self.spec.defaults), max(load, state.load + 1)
         if self._is_small(state):
-            rows = merge(_mark_scope(self._scan(state), scope), batch, spec.key, load, spec.version, spec.keep)
-            return self._add_folder(replace(state, folders=()), rows, load)
-        if self._compaction.is_due(*state.sizes):
-            self.compact()
-            state = self._state()
+            return self._rewrite(state, batch, scope, load)
         with Scratch(self.spark) as scratch:
-            # Written keys have a known size, so Spark can pick out their rows without a shuffle.
-            if scope is None:
-                batch = scratch.keep(batch)
-                touched = self._matching(state, scratch.keep(batch.select(*spec.key)))
-            elif isinstance(scope, DataFrame):
-                touched = self._matching(state, scratch.keep(scope.distinct()))
-            else:
+            batch = scratch.keep(batch)
+            if self._compaction.is_due(*state.sizes, scratch.size()):
+                return self._rewrite(state, batch, scope, load)
+            if isinstance(scope, Column):
                 touched = self._scan(state).where(scope)
-            touched = touched.withColumn(RESTATED, F.lit(scope is not None))
-            rows = merge(touched, batch, spec.key, load, spec.version, spec.keep)
-            return self._add_folder(state, rows.where(f"{CHANGE} != 'unchanged'"), load)
+            else:
+                # Written keys have a known size, so Spark can pick out their rows without a shuffle.
+                keys = batch.select(*self.spec.key) if scope is None else scope.distinct()
+                touched = self._matching(state, scratch.keep(keys))
+            rows = self._merge(touched.withColumn(RESTATED, F.lit(scope is not None)), batch, load)
+            return self._add_folder(state, rows.where(f"{CHANGE} != 'unchanged'"), load, on_top_of=state.folders)
+
+    def _rewrite(self, state: _State, batch: DataFrame, scope: Scope | None, load: int) -> Written:
+        if not state.folders:
+            return self._add_folder(state, as_inserted(batch, load), load)
+        return self._add_folder(state, self._merge(_mark_scope(self._scan(state), scope), batch, load), load)
+
+    def _merge(self, stored: DataFrame, batch: DataFrame, load: int) -> DataFrame:
+        return merge(stored, batch, self.spec.key, load, self.spec.version, self.spec.keep)
 
-    def _add_folder(self, state: _State, rows: DataFrame, load: int) -> Written:
-        """Write merged rows and commit them on top of ``state``, unless they change nothing."""
+    def _add_folder(self, state: _State, rows: DataFrame, load: int, on_top_of: tuple[_Folder, ...] = ()) -> Written:
+        """Write merged rows and commit them, if that changes the table or leaves it with fewer folders."""
         folder, observation = self._data.new_folder(f"load-{load:08d}"), Observation()
         counts = (F.expr(f"count_if({CHANGE} = '{kind}') AS {kind}") for kind in asdict(Written()))
         parquet_writer(rows.observe(observation, *counts).drop(CHANGE)).save(folder.path)
         written = Written(**observation.get)
-        if written.total:
-            self._commit(replace(state, folders=(*state.folders, _Folder(folder.name, load, folder.size()))))
+        folders = (*on_top_of, _Folder(folder.name, load, folder.size()))
+        if written.total or len(folders) < len(state.folders):
+            self._commit(replace(state, folders=folders))
         else:
             folder.discard()
             self.ensure()

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.functions.tariff import STANDARD_TARIFF, Tariff
 from tiffin.operators.history import join_nearby
-from tiffin.operators.joins import matching
+from tiffin.operators.joins import lookup, matching
 from tiffin.operators.keys import hashed_id
 from tiffin.plans import dimensions, marts, payouts, staging, tables
 from tiffin.storage.scratch import Scratch
@@ -23,8 +24,8 @@ _FEED = (staging.DELIVERIES.source,)
 CREDITED_ORDERS = TableSpec(
     "live",
     "credited_orders",
-    """order_key string, courier_id string, order_ts timestamp_ntz, line_count bigint, total_sum decimal(28,5),
-    rate int, tip_sum decimal(14,2)""",
+    """order_key string, courier_id string, order_ts timestamp_ntz, settlement_year int, settlement_month int,
+    total_sum decimal(28,5), rate int, tip_sum decimal(14,2)""",
     key=("order_key", "courier_id"),
 )
 SIGHTINGS = TableSpec(
@@ -55,11 +56,11 @@ def courier_ledger(
         known = dimensions.deliveries(staged.rows_for(theirs.select("delivery_id")))
         delivered = dimensions.order_deliveries(theirs, known.withColumn("id", hashed_id(["delivery_id"])), couriers)
         credits = payouts.credited_orders(matching(order_totals, keys), delivered)
-        warehouse.table(CREDITED_ORDERS).restate(credits, keys)
+        warehouse.table(CREDITED_ORDERS).restate(credits.selectExpr("*", *payouts.LEDGER_MONTH), keys)
 
     def restate_months(changed: DataFrame, scratch: Scratch) -> None:
-        months = scratch.keep(changed.selectExpr("courier_id", *payouts.LEDGER_MONTH).distinct())
-        credits = matching(warehouse.read(CREDITED_ORDERS).selectExpr("*", *payouts.LEDGER_MONTH), months)
+        months = scratch.keep(changed.select(*tables.COURIER_LEDGER.key).distinct())
+        credits = warehouse.table(CREDITED_ORDERS).rows_for(months)
         marts.store_ledger(warehouse, payouts.check_ledger(credits, couriers, tariff), months)
 
     def apply(records: DataFrame) -> None:
@@ -80,9 +81,15 @@ def courier_shifts(warehouse: Warehouse, longest_pause: timedelta = LONGEST_PAUS
         # of sightings that they include, which makes data and cursor one commit.
         if sightings.last_load > shifts.last_load:
             added = sightings.written_since(shifts.last_load)
-            couriers, stored = added.select("courier_id").distinct(), shifts.read()
+            nearby = _shifts_in_reach(shifts.read(), added, longest_pause)
             spans = added.selectExpr("courier_id", "delivery_ts AS start", "delivery_ts AS end", "1L AS weight")
-            merged = join_nearby(spans.union(matching(stored, couriers)), "courier_id", longest_pause)
-            shifts.restate(merged.toDF(*stored.columns), couriers, load=sightings.last_load)
+            merged = join_nearby(spans.union(nearby), "courier_id", longest_pause)
+            shifts.restate(merged.toDF(*nearby.columns), nearby.select(*SHIFTS.key), load=sightings.last_load)
 
     return StreamJob(warehouse, SHIFTS.name, _FEED, apply)
+
+
+def _shifts_in_reach(shifts: DataFrame, added: DataFrame, longest_pause: timedelta) -> DataFrame:
+    """The shifts that new sightings may extend: not those that ended long before a courier's earliest one."""
+    reach = added.groupBy("courier_id").agg((F.min("delivery_ts") - F.lit(longest_pause)).alias("reach"))
+    return lookup(shifts, reach, "courier_id", "inner").where("shift_end >= reach").select(shifts.columns)

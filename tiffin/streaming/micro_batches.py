@@ -30,7 +30,7 @@ class StreamJob:
     warehouse: Warehouse
     name: str
     sources: tuple[str, ...]
-    apply: Callable[..., object]
+    apply: Callable[..., None]
 
     def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the checkpoint, with one stream per source. Without ``every``, stop once caught up."""
@@ -83,7 +83,11 @@ def _replayed(spark: SparkSession, folder: str, source: str, batches: int) -> Da
 
 def ingest(warehouse: Warehouse, load: StagingLoad) -> StreamJob:
     """Stage a source by the rules of ``load``. The checkpoint stands in for its cursor, so late rows load too."""
-    return StreamJob(warehouse, load.name, (load.source,), lambda raw: store_records(warehouse, load, load.pending(raw)))
+
+    def apply(raw: DataFrame) -> None:
+        store_records(warehouse, load, load.pending(raw))
+
+    return StreamJob(warehouse, load.name, (load.source,), apply)
 
 
 def catch_up(warehouse: Warehouse, job: str, source: TableSpec, apply: Callable[[DataFrame, Scratch], object]) -> None:
