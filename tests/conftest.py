@@ -7,10 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import AS_IF_LARGE, PLANNED_STOPS, Stop
 from tiffin import Sources, Warehouse, build_session, run_warehouse
-from tiffin.storage.table import Compaction
-
-pytest.register_assert_rewrite("tests.support")
+from tiffin.storage.journal import Journal
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -28,6 +28,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def journals_obey_planned_stops() -> Iterator[None]:
+    append = Journal.append
+
+    def append_or_stop(journal: Journal, record: dict, after: int) -> None:
+        if PLANNED_STOPS.get(journal.folder.path) == after + 1:
+            raise Stop("stopped as planned")
+        append(journal, record, after)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Journal, "append", append_or_stop)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -41,8 +55,7 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def large_warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse whose tables are all written the way large ones are."""
-    compaction = Compaction(small_table_bytes=0, max_change_share=100, max_change_folders=3)
-    return Warehouse(spark, str(tmp_path / "large"), compaction)
+    return Warehouse(spark, str(tmp_path / "large"), AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -15,10 +16,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tiffin.sources.raw import SCHEMAS
-from tiffin.storage.journal import Journal
+from tiffin.storage.table import Compaction
+from tiffin.storage.warehouse import Warehouse
 
 at = datetime.fromisoformat
 
+# Treats every table as a large one, which is rewritten after two folders of changes.
+AS_IF_LARGE = Compaction(small_table_bytes=0, max_change_share=100, max_change_folders=3)
+
+# By journal folder, the number of the record that is not to be added.
+PLANNED_STOPS: dict[str, int] = {}
+
 
 def arrow_table(columns: str, records: Iterable[tuple]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(columns))
@@ -71,15 +79,18 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopping_at(journal: str, record: int = 1) -> Iterator[None]:
-    """Expect the block to be stopped just before it adds a numbered record to a warehouse's journal."""
-    append = Journal.append
+def stopping_at(warehouse: Warehouse, journal: str, record: int) -> Iterator[None]:
+    """Expect the block to be stopped just before it adds a numbered record to one of the warehouse's journals."""
+    folder = (warehouse.location / journal).path
+    PLANNED_STOPS[folder] = record
+    with pytest.raises(Exception, match="stopped as planned"):
+        yield
+    del PLANNED_STOPS[folder]
 
-    def append_or_stop(self: Journal, content: dict, after: int) -> None:
-        if self.folder.path.endswith(journal) and after + 1 == record:
-            raise Stop(f"stopped at {journal}")
-        append(self, content, after)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=f"stopped at {journal}"):
-        patch.setattr(Journal, "append", append_or_stop)
-        yield
+def in_background(request: pytest.FixtureRequest, work: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start ``work`` for the ``name`` of each selected test that uses the fixture. Small Spark jobs overlap well."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(work, name) for name in (test.callspec.params["name"] for test in tests)}
+    pool.shutdown(cancel_futures=True)

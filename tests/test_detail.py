@@ -9,8 +9,9 @@ from tests.support import frame, rows, stopping_at
 from tiffin import DataQualityError, OnError, StagingOptions, run_detail, run_staging, tables
 from tiffin.operators.quality import accepted, rejected
 from tiffin.plans import detail, dimensions, sales
-from tiffin.plans.integrity import key_mentions, key_problems, verify_keys
+from tiffin.plans.integrity import key_problems, verify_keys
 from tiffin.plans.views import Views
+from tiffin.storage.scratch import Scratch
 
 LATER = NOON + timedelta(days=1)
 
@@ -49,7 +50,7 @@ def test_held_rows_load_once_their_parents_arrive_even_across_a_stop(warehouse):
     scenario.order("open", item("p1", 120), saved=LATER)
     scenario.delivery("no delivery", "d2")
     scenario.payment(5, "no user", line("p1", 70))
-    with stopping_at("progress/dm_orders", record=2):
+    with stopping_at(warehouse, "progress/dm_orders", record=2):
         load(warehouse, scenario)
     runs = {run.job: run for run in run_detail(warehouse)}
 
@@ -148,4 +149,5 @@ def test_a_new_row_that_shares_an_id_or_points_nowhere_fails_the_run(spark, ware
     with pytest.raises(DataQualityError, match="'subject': 'dm_users id', 'value': '1', 'owners': 2"):
         run_detail(warehouse, [detail.COURIERS])
     warehouse.table(orders).upsert(frame(spark, order_columns, [(3, "o3", 3)]))
-    assert rows(key_problems(key_mentions(warehouse, specs, since={})), "value", "owners") == [("1", 2), ("3", 0)]
+    problems = key_problems([warehouse.table(spec) for spec in specs], {users.name: 1, orders.name: 1}, Scratch(spark))
+    assert rows(problems, "value", "owners") == [("1", 2), ("3", 0)]

@@ -15,7 +15,7 @@ from tiffin.storage.scratch import materialize
 from tiffin.storage.table import TableSpec
 
 # Makes a few megabytes behave as terabytes would: nothing is broadcast, and partitions can be oversized.
-AS_IF_LARGE = {
+CLUSTER_SIZED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -56,7 +56,7 @@ def test_cursors_and_run_dates_reach_the_scan(spark, folder):
 def test_a_lookup_splits_a_hot_key_even_if_the_parents_were_just_grouped_by_it(spark):
     children = spark.range(0, 300_000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
     parents = latest_per_key(spark.range(300_000).selectExpr("id AS key", "id AS value"), ["key"])
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, CLUSTER_SIZED):
         joined = lookup(children, parents, "key").selectExpr("max(concat(text, value))")
         assert "skew=true" in final_plan(joined)
 

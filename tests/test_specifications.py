@@ -1,11 +1,9 @@
 """Every query that SQL can state, against that SQL as DuckDB runs it."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.scenario import Scenario, messy
-from tests.support import in_order, rows, run_sql
+from tests.support import in_background, in_order, rows, run_sql
 from tiffin.catalog import QUERIES
 from tiffin.sql_specs import sql_spec
 
@@ -65,14 +63,6 @@ def both_results(spark, name, folder, sources):
     return rows(QUERIES[name](spark, folder), *expected.columns), in_order(expected.fetchall())
 
 
-def in_background(request, work):
-    """Start ``work`` for each selected test that uses the fixture. Small Spark jobs overlap well."""
-    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(work, name) for name in names}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.fixture(scope="module")
 def messy_results(request, spark, tmp_path_factory):
     folder = messy(4).write(tmp_path_factory.mktemp("messy"))

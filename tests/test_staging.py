@@ -61,7 +61,7 @@ def test_a_stop_between_data_and_cursor_leaves_no_trace(warehouse):
     stage(warehouse, staging.ORDERS, scenario)
     for key in ("o1", "o2"):
         scenario.order(key, saved=NOON + timedelta(days=1))
-    with stopping_at("progress/stg_orders", record=2):
+    with stopping_at(warehouse, "progress/stg_orders", record=2):
         stage(warehouse, staging.ORDERS, scenario)
     run = stage(warehouse, staging.ORDERS, scenario)
     assert (run.number, run.cursor, run.rows_read) == (2, NOON + timedelta(days=1), 2)

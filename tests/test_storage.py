@@ -68,7 +68,7 @@ def test_readers_see_neither_failed_nor_later_writes(spark, any_warehouse):
     opened, batch = table.read(), spark.range(0, 4, 1, 4).selectExpr("id AS key", "2 AS version", "'new' AS label")
     with pytest.raises(PySparkException, match="bad row"):
         table.upsert(batch.withColumn("label", F.expr("IF(key = 3, raise_error('bad row'), label)")))
-    with stopping_at("things/journal", record=2):
+    with stopping_at(any_warehouse, "layer/things/journal", record=2):
         table.upsert(batch)
     assert rows(table.read()) == [(1, 1, "old")]
     assert table.upsert(batch) == Written(inserted=3, updated=1)

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.scenario import messy
-from tests.support import arrow_table, in_order, rows, run_sql, stopping_at
-from tiffin import tables
+from tests.support import AS_IF_LARGE, arrow_table, in_background, in_order, rows, run_sql, stopping_at
+from tiffin import Warehouse, tables
 from tiffin.plans import staging
 from tiffin.plans.views import Views
 from tiffin.sources.raw import SCHEMAS
@@ -16,40 +16,53 @@ from tiffin.storage.scratch import materialize
 from tiffin.streaming import deliveries, orders, payments
 from tiffin.streaming.micro_batches import ingest
 
-# The job, the views that it looks things up in, the table that it keeps, and the SQL for that table.
-JOBS = [
-    (partial(ingest, load=staging.EVENTS), [], tables.STG_BONUS_EVENTS, "stg_bonus_events"),
-    (payments.product_sales, ["orders", "products"], tables.REJECTED_PAYMENTS, "rejected_payments"),
-    (payments.settlements, ["orders", "products", "restaurants"], tables.SETTLEMENT_REPORT, "settlement_report"),
-    (payments.payment_windows, [], payments.PAYMENT_WINDOWS, "payment_windows"),
-    (payments.bonus_balances, [], payments.BONUS_BALANCES, "bonus_balances"),
-    (orders.order_states, [], orders.ORDER_STATES, "order_headers"),
-    (orders.delivery_matches, [], orders.DELIVERY_MATCHES, "order_delivery_matches"),
-    (deliveries.courier_ledger, ["order_totals", "couriers"], tables.COURIER_LEDGER, "courier_ledger"),
-    (deliveries.courier_shifts, [], deliveries.SHIFTS, "courier_shifts"),
-]
-
-
-@pytest.mark.parametrize(("make_job", "lookups", "table", "sql"), JOBS, ids=[case[-1] for case in JOBS])
-def test_a_restarted_stream_ends_as_the_batch_result(spark, large_warehouse, tmp_path, make_job, lookups, table, sql):
-    scenario, landing = messy(3), tmp_path / "landing"
-    views = Views(spark, scenario.sources(spark))
-    job = make_job(large_warehouse, *(materialize(getattr(views, name)) for name in lookups))
+# By the name of the SQL for a table: the job that keeps it, the views that the job looks things up in, the table.
+JOBS = {
+    "stg_bonus_events": (partial(ingest, load=staging.EVENTS), [], tables.STG_BONUS_EVENTS),
+    "rejected_payments": (payments.product_sales, ["orders", "products"], tables.REJECTED_PAYMENTS),
+    "settlement_report": (payments.settlements, ["orders", "products", "restaurants"], tables.SETTLEMENT_REPORT),
+    "payment_windows": (payments.payment_windows, [], payments.PAYMENT_WINDOWS),
+    "bonus_balances": (payments.bonus_balances, [], payments.BONUS_BALANCES),
+    "order_headers": (orders.order_states, [], orders.ORDER_STATES),
+    "order_delivery_matches": (orders.delivery_matches, [], orders.DELIVERY_MATCHES),
+    "courier_ledger": (deliveries.courier_ledger, ["order_totals", "couriers"], tables.COURIER_LEDGER),
+    "courier_shifts": (deliveries.courier_shifts, [], deliveries.SHIFTS),
+}
+
+
+def stop_and_restart(spark, folder, name):
+    """The batches that the restarted job ran, the rows of its table, and those that the SQL gives."""
+    (make_job, lookups, table), scenario, landing = JOBS[name], messy(3), folder / "landing"
+    warehouse, views = Warehouse(spark, str(folder / "warehouse"), AS_IF_LARGE), Views(spark, scenario.sources(spark))
+    job = make_job(warehouse, *(materialize(getattr(views, view)) for view in lookups))
 
     def land(part):
         for source in job.sources:
-            folder = landing / f"{source}.parquet"
-            folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(SCHEMAS[source], scenario.tables[source][part::3]), folder / f"{part}.parquet")
+            files = landing / f"{source}.parquet"
+            files.mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(SCHEMAS[source], scenario.tables[source][part::3]), files / f"{part}.parquet")
 
     land(0)
     land(1)
-    with stopping_at(f"{table.layer}/{table.name}/journal", record=2):
+    with stopping_at(warehouse, f"{table.layer}/{table.name}/journal", record=2):
         job.watch(str(landing), files_per_batch=1).awaitTermination()
     land(2)
     restarted = job.watch(str(landing), files_per_batch=1)
     restarted.awaitTermination()
 
-    expected = run_sql(sql_spec(sql), scenario.write(tmp_path / "whole"))
-    assert [progress.batchId for progress in restarted.recentProgress] == [1, 2]
-    assert rows(large_warehouse.read(table), *expected.columns) == in_order(expected.fetchall()) != []
+    expected = run_sql(sql_spec(name), scenario.write(folder / "whole"))
+    batches = [progress.batchId for progress in restarted.recentProgress]
+    return batches, rows(warehouse.read(table), *expected.columns), in_order(expected.fetchall())
+
+
+@pytest.fixture(scope="module")
+def restarts(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+    yield from in_background(request, lambda name: stop_and_restart(spark, folder / name, name))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_restarted_stream_ends_as_the_batch_result(restarts, name):
+    batches, found, expected = restarts[name].result()
+    assert batches == [1, 2]
+    assert found == expected != []

@@ -1,4 +1,9 @@
-"""Unique and foreign keys of the detail layer. Parquet enforces neither, so they are checked."""
+"""Unique and foreign keys of the detail layer. Parquet enforces neither, so they are checked.
+
+Each row *owns* its business key and its id, and *mentions* the ids of its parents. Every value must
+have exactly one owner. In that form all checks share one scan of each table and one aggregation.
+Withdrawn rows still own their id.
+"""
 
 from __future__ import annotations
 
@@ -8,50 +13,52 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import matching
+from tiffin.operators.joins import matching, within_bounds
+from tiffin.operators.merge import LAST_LOAD
 from tiffin.operators.quality import fail_on_any
 from tiffin.plans.tables import FOREIGN_KEYS
 from tiffin.storage.scratch import Scratch
-from tiffin.storage.table import TableSpec
+from tiffin.storage.table import Table, TableSpec
 from tiffin.storage.warehouse import Warehouse
 
 
 def verify_keys(warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
-    """Raise unless each key and id in the rows written since the last passed check has exactly one owner."""
-    progress = warehouse.progress("key_checks")
+    """Raise if a row written since the last passed check repeats a key or an id, or points nowhere."""
+    progress, tables = warehouse.progress("key_checks"), [warehouse.table(spec) for spec in specs]
     passed_checks, last_check = progress.latest()
-    cursor = {spec.name: warehouse.table(spec).last_load for spec in specs}
-    if cursor == last_check.get("cursor"):
-        return
-    with Scratch(warehouse.spark) as scratch:
-        mentions = key_mentions(warehouse, specs, since={})
-        if passed_checks:
-            recent = key_mentions(warehouse, specs, since=last_check["cursor"])
-            mentions = matching(mentions, scratch.keep(recent.drop("owns")))
-        fail_on_any(key_problems(mentions), "the detail layer breaks a key")
-    progress.append({"cursor": cursor}, after=passed_checks)
-
-
-def key_problems(mentions: DataFrame) -> DataFrame:
-    """The values whose number of ``owners`` is not 1: 0 for a dangling reference, more for a duplicate."""
-    return mentions.groupBy("subject", "value").agg(F.expr("sum(owns) AS owners")).where("owners != 1")
+    checked, cursor = last_check.get("cursor", {}), {table.spec.name: table.last_load for table in tables}
+    if cursor != checked:
+        with Scratch(warehouse.spark) as scratch:
+            fail_on_any(key_problems(tables, checked, scratch), "the detail layer breaks a key")
+        progress.append({"cursor": cursor}, after=passed_checks)
 
 
-def key_mentions(warehouse: Warehouse, specs: Sequence[TableSpec], since: Mapping[str, int]) -> DataFrame:
-    """Each row's claim to its own key and id, and its use of the ids of its parents.
+def key_problems(tables: Sequence[Table], checked: Mapping[str, int], scratch: Scratch) -> DataFrame:
+    """The values whose number of ``owners`` is not 1, among the rows after each table's last ``checked`` load."""
+    recent, older = [], []
+    for table in tables:
+        spec, since = table.spec, checked.get(table.spec.name, 0)
+        recent.append(_mentions(spec, table.changes_since(since), FOREIGN_KEYS.get(spec, {})))
+        if since:
+            older.append(_mentions(spec, _possible_owners(table, since), parents={}))
+    mentions = reduce(DataFrame.union, recent)
+    if older:
+        mentions = scratch.keep(mentions)
+        mentions = mentions.union(matching(reduce(DataFrame.union, older), mentions.drop("owns")))
+    return mentions.groupBy("subject", "value").agg(F.expr("sum(owns) AS owners")).where("owners != 1")
+
 
-    In this form all checks share one scan of each table and one aggregation. Withdrawn rows still own
-    their id. ``since`` gives, by table name, the last load to leave out.
-    """
-    parts = (_mentions(spec, warehouse.table(spec).changes_since(since.get(spec.name, 0))) for spec in specs)
-    return reduce(DataFrame.union, parts)
+def _possible_owners(table: Table, since: int) -> DataFrame:
+    """The checked rows that a newer one could clash with or point to. Without ids, only nearby keys can."""
+    rows = table.changes_since(0).where(f"{LAST_LOAD} <= {since}")
+    return rows if "id" in rows.columns else within_bounds(rows, table.changes_since(since).select(*table.spec.key))
 
 
-def _mentions(spec: TableSpec, rows: DataFrame) -> DataFrame:
+def _mentions(spec: TableSpec, rows: DataFrame, parents: Mapping[str, TableSpec]) -> DataFrame:
     key = spec.key[0] if len(spec.key) == 1 else f"to_json(array({', '.join(spec.key)}))"
     mentions = [(f"{spec.name} key", key, 1)]
     if "id" in rows.columns:
         mentions.append((f"{spec.name} id", "id", 1))
-    mentions += [(f"{parent.name} id", column, 0) for column, parent in FOREIGN_KEYS.get(spec, {}).items()]
+    mentions += [(f"{parent.name} id", column, 0) for column, parent in parents.items()]
     cells = ", ".join(f"'{subject}', string({value}), {owns}" for subject, value, owns in mentions)
     return rows.selectExpr(f"stack({len(mentions)}, {cells}) AS (subject, value, owns)").where("value IS NOT NULL")
