@@ -38,6 +38,7 @@ WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 # Between them, these read every stored table that a view can be taken from.
 ON_A_WAREHOUSE = [
     "stg_orders",
+    "courier_ledger",
     "dm_timestamps",
     "dm_orders",
     "warehouse_full_run",

@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -137,3 +138,9 @@ def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_its_own_files(s
         assert file.is_relative_to(urlparse(shared).path)
     assert not file.exists()
     assert lasting.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        Scratch(cluster)

@@ -66,3 +66,11 @@ def test_a_restarted_stream_ends_as_the_batch_result(restarts, name):
     batches, found, expected = restarts[name].result()
     assert batches == [1, 2]
     assert found == expected != []
+
+
+def test_a_stopped_replay_of_a_single_file_resumes(warehouse, tmp_path):
+    job, folder = deliveries.courier_shifts(warehouse), messy(3).write(tmp_path / "sources")
+    with stopping_at(warehouse, "live/courier_shifts/journal", record=3):
+        job.replay(folder)
+    shifts = job.replay(folder).read(deliveries.SHIFTS)
+    assert rows(shifts) == in_order(run_sql(sql_spec("courier_shifts"), folder).fetchall())

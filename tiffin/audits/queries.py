@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.audits import drift, keys, reconciliation, rejects
 from tiffin.operators.quality import OnError, rejected
 from tiffin.plans import detail, tables
-from tiffin.plans.trial import fully_loaded, loaded_through
+from tiffin.plans.full_run import run_warehouse
+from tiffin.plans.trial import loaded_by, loaded_through
 from tiffin.plans.views import open_views, sales_views
 from tiffin.reports.histories import observed_prices
 from tiffin.sources.raw import Sources
@@ -46,7 +47,7 @@ def ledger_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows each load of each layer holds back, by reason: the first thing to check after a run."""
-    return rejects.count_quarantined(fully_loaded(spark, folder))
+    return rejects.count_quarantined(loaded_by(spark, folder, run_warehouse))
 
 
 def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ the digits as written and whether they were quoted, which :func:`amount` and :fu
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "mismatch",
 }
+_LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 # The JSON type of a variant, by the first letters of its Spark type. All others are numbers.
 _JSON_TYPES = "map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null')"
 
@@ -68,6 +71,11 @@ def document_fields(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
+def as_json(columns: Sequence[str]) -> Column:
+    """The columns as one JSON object that keeps nulls and microseconds."""
+    return F.to_json(F.struct(*columns), _LOSSLESS_JSON)
+
+
 def amount(value: Column) -> Column:
     """A variant as money: two places, half away from zero. Null if it is no amount or too large."""
     text = F.to_json(value)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 # Every merged row says which load inserted it, which last changed it, and whether it was deleted.
 FIRST_LOAD, LAST_LOAD, DELETED = "_first_load", "_last_load", "_deleted"
-AUDIT_COLUMNS = (FIRST_LOAD, LAST_LOAD, DELETED)
+AUDIT_LAYOUT = StructType().add(FIRST_LOAD, "integer").add(LAST_LOAD, "integer").add(DELETED, "boolean")
 # Input of merge(): whether the batch has the last word on a stored row.
 RESTATED = "_restated"
 # Output of merge(): 'inserted', 'updated', 'deleted' or 'unchanged'.
@@ -70,7 +70,7 @@ def merge(
     batch row whose ``version`` is at least its own. Columns in ``keep`` stay as first written.
     """
     values = [name for name in batch.columns if name not in key]
-    old = stored.selectExpr(*_quoted(key), f"struct({_listed([*values, *AUDIT_COLUMNS, RESTATED])}) AS old")
+    old = stored.selectExpr(*_quoted(key), f"struct({_listed([*values, *AUDIT_LAYOUT.names, RESTATED])}) AS old")
     new = batch.selectExpr(*_quoted(key), f"struct({_listed(values)}) AS new")
     stale = f"struct({_listed(version, 'new')}) < struct({_listed(version, 'old')})" if version else "false"
     change = f"""

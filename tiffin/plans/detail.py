@@ -1,114 +1,27 @@
 """The detail layer: incremental loads of the dimensions and the sales facts.
 
-A load's cursor is the last load number it has seen of each input table. It works out which keys
-the changes since then affect, recomputes just those, and saves the cursor last. Rows that lack a
-parent wait in the load's quarantine and are recomputed when that parent arrives; when a parent is
-withdrawn, its children go back there.
+Rows that lack a parent wait in their load's quarantine and are recomputed when that parent arrives.
+When a restaurant, user or order is withdrawn, its orders and payments go back there.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tiffin.operators.joins import lookup, matching
-from tiffin.operators.keys import with_ids
-from tiffin.operators.merge import DELETED, FIRST_LOAD
-from tiffin.operators.quality import OnError, accepted, fail_on_any, rejected
+from tiffin.operators.quality import OnError, accepted, rejected
 from tiffin.plans import dimensions, parsing, sales, tables
+from tiffin.plans.increments import Batch, DetailLoad, DetailRun, Increment, run_load
 from tiffin.plans.integrity import verify_keys
 from tiffin.session import concurrently
-from tiffin.storage.scratch import Scratch
-from tiffin.storage.table import Table, TableSpec, Written
+from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Increment:
-    """The warehouse as one run of a load sees it."""
-
-    warehouse: Warehouse
-    cursor: Mapping[str, int]
-    scratch: Scratch
-
-    @property
-    def is_first(self) -> bool:
-        return not self.cursor
-
-    def all(self, spec: TableSpec) -> DataFrame:
-        return self.warehouse.read(spec)
-
-    def needed(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
-        """The rows for ``keys``, so that a small increment never shuffles a whole table. A first run needs all."""
-        return self.all(spec) if self.is_first else self.warehouse.table(spec).rows_for(keys)
-
-    def keep_needed(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
-        """As :meth:`needed`, for rows that are read more than once."""
-        rows = self.needed(spec, keys)
-        return rows if self.is_first else self.scratch.keep(rows)
-
-    def new(self, spec: TableSpec) -> DataFrame:
-        """The rows inserted or updated since the last run."""
-        return self.warehouse.table(spec).written_since(self.cursor.get(spec.name, 0))
-
-    def came_or_went(self, spec: TableSpec) -> DataFrame:
-        """The keys inserted or deleted since the last run. A mere update does not concern children."""
-        seen = self.cursor.get(spec.name, 0)
-        changes = self.warehouse.table(spec).changes_since(seen)
-        return changes.where(f"{DELETED} OR {FIRST_LOAD} > {seen}").select(*spec.key)
-
-    def ever(self, spec: TableSpec) -> DataFrame:
-        """Present and deleted rows, so that a restart still finds what a stopped run had removed."""
-        return self.warehouse.table(spec).changes_since(0)
-
-
-@dataclass(frozen=True)
-class Batch:
-    """What a run stores.
-
-    ``rows`` restate the table for the keys in ``scope``; without a scope they are upserted.
-    ``rejected`` restate the quarantine for the keys in ``rechecked``, joined to their staged ``texts``.
-    """
-
-    rows: DataFrame
-    scope: DataFrame | None = None
-    rejected: DataFrame | None = None
-    rechecked: DataFrame | None = None
-    texts: DataFrame | None = None
-
-
-@dataclass(frozen=True)
-class DetailLoad:
-    """How a detail table follows its ``inputs``, of which the first supplies its rows."""
-
-    table: TableSpec
-    inputs: tuple[TableSpec, ...]
-    batch: Callable[[Increment], Batch]
-    quarantine: TableSpec | None = None
-
-    @property
-    def name(self) -> str:
-        return self.table.name
-
-
-@dataclass(frozen=True)
-class DetailRun:
-    """What one run of a load did."""
-
-    job: str
-    cursor: dict[str, int]
-    rows_read: int = 0
-    rows_written: int = 0
-    rows_quarantined: int = 0
-
 
 def _parsed_orders(run: Increment) -> Batch:
     staged = run.new(tables.STG_ORDERS)
@@ -121,6 +34,7 @@ def _parsed_payments(run: Increment) -> Batch:
 
 
 def _users(run: Increment) -> Batch:
+    """A user whose newest document is invalid is withdrawn. No older version stands in."""
     checked = run.scratch.keep(dimensions.check_users(run.new(tables.STG_USERS)))
     keys = checked.select("user_id")
     return Batch(accepted(checked), keys, rejected(checked), keys)
@@ -133,6 +47,7 @@ def _restaurants(run: Increment) -> Batch:
 
 
 def _timestamps(run: Increment) -> Batch:
+    """Times are only ever added."""
     orders = run.new(tables.PARSED_ORDERS)
     bad_times = rejected(dimensions.check_order_times(orders))
     return Batch(dimensions.timestamps(orders), rejected=bad_times, rechecked=orders.select("order_key"))
@@ -150,6 +65,7 @@ def _deliveries(run: Increment) -> Batch:
 
 
 def _products(run: Increment) -> Batch:
+    """Changed orders, and those that were waiting for their restaurant, add or update products."""
     keys = run.new(tables.PARSED_ORDERS).select("order_key")
     if not run.is_first:
         held = matching(run.ever(tables.REJECTED_ITEMS), run.came_or_went(tables.DM_RESTAURANTS))
@@ -160,6 +76,7 @@ def _products(run: Increment) -> Batch:
 
 
 def _orders(run: Increment) -> Batch:
+    """Each affected order has all five of its references resolved afresh."""
     keys = run.all(tables.PARSED_ORDERS).select("order_key") if run.is_first else _affected_orders(run)
     orders, records = concurrently(
         run.warehouse.spark,
@@ -285,41 +202,3 @@ def run_detail(
     if verify:
         verify_keys(warehouse, [load.table for load in STAR_LOADS])
     return runs
-
-
-def run_load(warehouse: Warehouse, load: DetailLoad, on_error: OnError = OnError.QUARANTINE) -> DetailRun:
-    """Bring one table and its quarantine up to date with its inputs."""
-    progress = warehouse.progress(load.name)
-    finished_runs, last_run = progress.latest()
-    cursor = {spec.name: warehouse.table(spec).last_load for spec in load.inputs}
-    if cursor == last_run.get("cursor"):
-        return DetailRun(load.name, cursor)
-
-    with Scratch(warehouse.spark) as scratch:
-        increment = Increment(warehouse, last_run.get("cursor", {}), scratch)
-        batch = load.batch(increment)
-        if load.quarantine and on_error == OnError.FAIL:
-            fail_on_any(batch.rejected, f"{load.name} cannot load a row")
-        written, quarantined, rows_read = concurrently(
-            warehouse.spark,
-            lambda: _store(warehouse.table(load.table), batch, scratch),
-            lambda: _set_aside(warehouse.table(load.quarantine), batch, scratch) if load.quarantine else Written(),
-            increment.new(load.inputs[0]).count,
-        )
-    run = DetailRun(load.name, cursor, rows_read, written.total, quarantined.inserted + quarantined.updated)
-    progress.append(asdict(run), after=finished_runs)
-    log.info("%s", run)
-    return run
-
-
-def _store(table: Table, batch: Batch, scratch: Scratch) -> Written:
-    rows = with_ids(batch.rows, table, scratch)
-    return table.upsert(rows) if batch.scope is None else table.restate(rows, batch.scope)
-
-
-def _set_aside(quarantine: Table, batch: Batch, scratch: Scratch) -> Written:
-    rows = batch.rejected
-    if batch.texts is not None:
-        # Once Spark knows how few the rejected rows are, it can fetch their texts without a shuffle.
-        rows = batch.texts.join(scratch.keep(rows), batch.rechecked.columns)
-    return quarantine.restate(rows, batch.rechecked)

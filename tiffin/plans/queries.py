@@ -1,23 +1,26 @@
 """Each table of the warehouse as a function of a folder.
 
 Given a source folder, a function named after a load runs that load, and those it depends on, in an
-empty temporary warehouse and returns the stored rows. No function changes a warehouse that is in use.
+empty temporary warehouse and returns the stored rows. Given a warehouse, it returns that table as it
+stands. The accounts of whole layers always need a source folder.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import MONEY
+from tiffin.functions.times import Period
 from tiffin.operators.cursors import cursor_text
 from tiffin.operators.quality import accepted
 from tiffin.plans import detail, marts, parsing, payouts, staging, tables
-from tiffin.plans.trial import fully_loaded, loaded_through, staged_by
-from tiffin.plans.views import open_views, sales_views
+from tiffin.plans.full_run import run_warehouse
+from tiffin.plans.trial import loaded_by, loaded_through
+from tiffin.plans.views import Views, open_views, sales_views
 from tiffin.sources.raw import Sources
 from tiffin.storage.scratch import materialize
 from tiffin.storage.warehouse import Warehouse
@@ -27,8 +30,9 @@ PRODUCT_COLUMNS = ("product_id", "product_name", "product_price", "active_from",
 SALES_COLUMNS = ("order_key", "product_id", "count", "price", "total_sum", "bonus_payment", "bonus_grant")
 
 
-def _staged(spark: SparkSession, folder: str, load: staging.StagingLoad) -> DataFrame:
-    return staged_by(spark, folder, load).read(load.table)
+def _staged(spark: SparkSession, folder: str, load: staging.StagingLoad, run_date: date | None = None) -> DataFrame:
+    run = partial(staging.run_staging, loads=[load], options=staging.StagingOptions(run_date=run_date))
+    return loaded_by(spark, folder, run).read(load.table)
 
 
 def _detail(spark: SparkSession, folder: str, load: detail.DetailLoad) -> DataFrame:
@@ -77,9 +81,8 @@ def stg_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def stg_deliveries_day(spark: SparkSession, folder: str, run_date: date = date(2025, 1, 1)) -> DataFrame:
     """The deliveries made on one run date, however late they were fetched, as the daily load stages them."""
-    warehouse, feed = Warehouse.temporary(spark), Sources.from_folder(spark, folder)["delivery_feed"]
-    staging.run_load(warehouse, staging.DELIVERIES, feed, staging.StagingOptions(run_date=run_date))
-    return warehouse.read(tables.STG_DELIVERIES).select(*DELIVERY_COLUMNS)
+    staged = _staged(spark, folder, staging.DELIVERIES, run_date)
+    return staged.where(Period.day(run_date).contains(F.col("delivery_ts"))).select(*DELIVERY_COLUMNS)
 
 
 def staging_layer_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,16 +166,20 @@ def detail_layer_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def settlement_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each restaurant is owed per day: revenue, bonuses, the platform's fee and the payout."""
-    warehouse = Warehouse.temporary(spark)
-    marts.store_settlements(warehouse, sales_views(spark, folder).checked_settlements)
-    return warehouse.read(tables.SETTLEMENT_REPORT)
+
+    def run(warehouse: Warehouse, sources: Sources) -> None:
+        marts.store_settlements(warehouse, Views(spark, sources).ready_for_sales().checked_settlements)
+
+    return loaded_by(spark, folder, run).read(tables.SETTLEMENT_REPORT)
 
 
 def courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """What each courier is owed per month: pay by rating tier, plus their share of the tips."""
-    warehouse = Warehouse.temporary(spark)
-    marts.store_ledger(warehouse, sales_views(spark, folder).checked_ledger)
-    return warehouse.read(tables.COURIER_LEDGER).select(*payouts.LEDGER_COLUMNS)
+
+    def run(warehouse: Warehouse, sources: Sources) -> None:
+        marts.store_ledger(warehouse, Views(spark, sources).ready_for_sales().checked_ledger)
+
+    return loaded_by(spark, folder, run).read(tables.COURIER_LEDGER).select(*payouts.LEDGER_COLUMNS)
 
 
 def courier_ledger_line_grain(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +198,7 @@ def courier_ledger_line_grain(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run every layer of the warehouse and return both stored marts as one payout register."""
-    warehouse = fully_loaded(spark, folder)
+    warehouse = loaded_by(spark, folder, run_warehouse)
     return payouts.payout_register(warehouse.read(tables.SETTLEMENT_REPORT), warehouse.read(tables.COURIER_LEDGER))
 
 

@@ -14,16 +14,17 @@ from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tiffin.functions.documents import as_json
 from tiffin.functions.times import Period, parse_time
 from tiffin.operators import quality
 from tiffin.operators.cursors import Cursor, batch_bound, cursor_literal, high_water_mark, is_after, up_to
 from tiffin.operators.quality import OnError, Rule, not_negative, required
 from tiffin.plans import tables
 from tiffin.session import concurrently
-from tiffin.sources.raw import Sources
+from tiffin.sources.raw import Sources, envelope
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
 
@@ -33,8 +34,6 @@ log = logging.getLogger(__name__)
 FIRST_EVENT_CURSOR = -1
 FIRST_DOCUMENT_CURSOR = datetime(2022, 1, 1)
 
-_LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
-
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -98,18 +97,8 @@ class StagingLoad:
         return self.table.latest(self.valid(self.pending(raw)))
 
 
-def _as_json(columns: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*columns), _LOSSLESS_JSON)
-
-
 def _restaurant_envelope(documents: DataFrame) -> DataFrame:
-    return documents.select(
-        F.col("_id").alias("object_id"),
-        "update_ts",
-        _as_json(documents.columns).alias("object_value"),
-        "name",
-        F.array_size("menu").alias("menu_size"),
-    )
+    return envelope(documents, F.col("name"), F.array_size("menu").alias("menu_size"))
 
 
 def _with_delivery_time(records: DataFrame) -> DataFrame:
@@ -241,7 +230,7 @@ def run_load(
 ) -> StagingRun:
     """Stage what is new in ``raw``. A run that reads nothing leaves table and cursor as they are.
 
-    ``raw`` must give the same rows each time it is read, as all readers in :mod:`tiffin.sources` do.
+    ``raw`` is read more than once and must not grow meanwhile. The readers in :mod:`tiffin.sources` see to that.
     """
     run = write_batch(warehouse, load, raw, options)
     warehouse.progress(load.name).append(asdict(run), after=run.number - 1)
@@ -309,4 +298,4 @@ def store_records(warehouse: Warehouse, load: StagingLoad, batch: DataFrame, num
 
 def with_record(rejected: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add what a quarantine keeps: the source ``columns`` as one JSON ``record``, and its ``fingerprint``."""
-    return rejected.withColumn("record", _as_json(columns)).selectExpr("*", "sha2(record, 256) AS fingerprint")
+    return rejected.withColumn("record", as_json(columns)).selectExpr("*", "sha2(record, 256) AS fingerprint")

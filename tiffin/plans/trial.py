@@ -1,44 +1,37 @@
-"""Trial runs: loads into a temporary warehouse, which show what a set of sources would produce.
-
-Where a function is given a warehouse instead of a source folder, it returns that and loads nothing.
-"""
+"""Trial runs: loads into a temporary warehouse, which show what a set of sources would produce."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 from tiffin.plans import detail, staging
-from tiffin.plans.full_run import run_warehouse
 from tiffin.sources.raw import Sources
 from tiffin.storage.warehouse import Warehouse
 
 
-def staged_by(spark: SparkSession, folder: str, load: staging.StagingLoad) -> Warehouse:
-    """A warehouse in which one staging load has run."""
+def loaded_by(spark: SparkSession, folder: str, run: Callable[[Warehouse, Sources], object]) -> Warehouse:
+    """A temporary warehouse that ``run`` has filled from a source folder.
+
+    If the folder is a warehouse already, that is returned as it stands and nothing is run.
+    """
     if stored := Warehouse.at(spark, folder):
         return stored
     warehouse = Warehouse.temporary(spark)
-    staging.run_load(warehouse, load, Sources.from_folder(spark, folder)[load.source])
+    run(warehouse, Sources.from_folder(spark, folder))
     return warehouse
 
 
 def loaded_through(spark: SparkSession, folder: str, load: detail.DetailLoad, deliveries: bool = True) -> Warehouse:
     """A warehouse in which ``load`` and all that it depends on have run, optionally but for the courier service."""
-    if stored := Warehouse.at(spark, folder):
-        return stored
-    warehouse, loads = Warehouse.temporary(spark), detail.with_prerequisites(load)
     unwanted = () if deliveries else (*staging.SYSTEMS["courier"], detail.COURIERS, detail.DELIVERIES)
+    loads = [each for each in detail.with_prerequisites(load) if each not in unwanted]
     inputs = {spec for each in loads for spec in each.inputs}
     feeding = [each for each in staging.LOADS if each.table in inputs and each not in unwanted]
-    staging.run_staging(warehouse, Sources.from_folder(spark, folder), feeding)
-    detail.run_detail(warehouse, [each for each in loads if each not in unwanted], verify=False)
-    return warehouse
 
+    def run(warehouse: Warehouse, sources: Sources) -> None:
+        staging.run_staging(warehouse, sources, feeding)
+        detail.run_detail(warehouse, loads, verify=False)
 
-def fully_loaded(spark: SparkSession, folder: str) -> Warehouse:
-    """A warehouse in which every layer has run."""
-    if stored := Warehouse.at(spark, folder):
-        return stored
-    warehouse = Warehouse.temporary(spark)
-    run_warehouse(warehouse, Sources.from_folder(spark, folder))
-    return warehouse
+    return loaded_by(spark, folder, run)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions.documents import as_json
 from tiffin.functions.times import time_literal
 
 DOCUMENT_ENVELOPE = "object_id string, update_ts timestamp_ntz, object_value string"
@@ -74,6 +75,12 @@ class Sources:
         return Sources(open_table)
 
 
+def envelope(documents: DataFrame, *beside: Column) -> DataFrame:
+    """Nested records, as a connector to a document store returns them, as JSON text with key and update time."""
+    key = F.col("_id").cast("string").alias("object_id")
+    return documents.select(key, "update_ts", as_json(documents.columns).alias("object_value"), *beside)
+
+
 def spread(raw: DataFrame) -> DataFrame:
     """Deal a table of few files out over all cores, ahead of costly work on every row."""
     cores = raw.sparkSession.sparkContext.defaultParallelism

@@ -18,10 +18,9 @@ from pyspark.sql.types import StructField, StructType
 
 from tiffin.operators.joins import lookup, matching, within_bounds
 from tiffin.operators.merge import (
-    AUDIT_COLUMNS,
+    AUDIT_LAYOUT,
     CHANGE,
     DELETED,
-    FIRST_LOAD,
     LAST_LOAD,
     RESTATED,
     as_inserted,
@@ -188,11 +187,11 @@ class Table:
         return sum(state.sizes) <= self._compaction.small_table_bytes
 
     def _scan(self, state: _State, since: int = 0) -> DataFrame:
-        layout = StructType([*state.layout]).add(FIRST_LOAD, "integer").add(LAST_LOAD, "integer")
-        reader = self.spark.read.schema(layout.add(DELETED, "boolean"))
+        layout = StructType([*state.layout, *AUDIT_LAYOUT])
         paths = [(self._data / folder.name).path for folder in state.folders if folder.load > since]
         if not paths:
-            return reader.parquet().limit(0)
+            return conform(self.spark.range(0), layout).limit(0)
+        reader = self.spark.read.schema(layout)
         rows = reader.parquet(paths[0])
         if paths[1:]:
             later, key = reader.parquet(*paths[1:]), list(self.spec.key)
@@ -257,7 +256,7 @@ def superseded_folders(table: Location) -> list[str]:
 
 
 def _present(rows: DataFrame) -> DataFrame:
-    return rows.where(f"NOT {DELETED}").drop(*AUDIT_COLUMNS)
+    return rows.where(f"NOT {DELETED}").drop(*AUDIT_LAYOUT.names)
 
 
 def _mark_scope(stored: DataFrame, scope: Scope | None) -> DataFrame:

@@ -58,16 +58,22 @@ class Warehouse:
     @contextmanager
     def publishing(self, name: str) -> Iterator[Location]:
         """A new folder for an export or a model. It replaces the last one if the block succeeds."""
-        home = self.location / "published" / name
-        journal, edition = Journal(home / "journal"), home.new_folder("edition")
+        journal = self._editions(name)
         number, _ = journal.latest()
+        edition = (self.location / "published" / name).new_folder("edition")
         yield edition
         journal.append({"edition": edition.name}, after=number)
 
+    def has_published(self, name: str) -> bool:
+        number, _ = self._editions(name).latest()
+        return number > 0
+
     def published(self, name: str) -> Location:
         """The folder of the newest complete edition."""
-        home = self.location / "published" / name
-        _, record = Journal(home / "journal").latest()
+        _, record = self._editions(name).latest()
         if not record:
             raise FileNotFoundError(f"nothing has been published as {name} in {self.location.path}")
-        return home / record["edition"]
+        return self.location / "published" / name / record["edition"]
+
+    def _editions(self, name: str) -> Journal:
+        return Journal(self.location / "published" / name / "journal")

@@ -15,7 +15,7 @@ from tiffin.functions.documents import accept_repeated_names
 from tiffin.plans.staging import StagingLoad, store_records
 from tiffin.sources.raw import SCHEMAS, table_path
 from tiffin.storage.files import parquet_writer
-from tiffin.storage.scratch import Scratch, scratch_folder
+from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
 
@@ -49,11 +49,23 @@ class StreamJob:
         return self.start(*streams, every=every)
 
     def replay(self, folder: str, batches: int = 3) -> Warehouse:
-        """Fill a new warehouse from a finished source folder, in about ``batches`` micro-batches."""
-        streams = (_replayed(self.warehouse.spark, folder, name, batches) for name in self.sources)
-        self.start(*streams).awaitTermination()
+        """Work through a finished source folder in about ``batches`` micro-batches, or resume doing so."""
+        self.start(*(self._replayed(folder, name, batches) for name in self.sources)).awaitTermination()
         return self.warehouse
 
+    def _replayed(self, folder: str, source: str, batches: int) -> DataFrame:
+        spark, path = self.warehouse.spark, table_path(folder, source)
+        reader, pieces = spark.read.schema(SCHEMAS[source]), f"{self.name}_{source}_pieces"
+        table = reader.parquet(path)
+        if len(table.inputFiles()) < max(batches, 2):
+            # A file is the smallest unit that a stream can take, so a table of too few is cut up, once.
+            if not self.warehouse.has_published(pieces):
+                rows_per_file = math.ceil(table.count() / batches)
+                with self.warehouse.publishing(pieces) as edition:
+                    parquet_writer(table).option("maxRecordsPerFile", rows_per_file).save(edition.path)
+            path = self.warehouse.published(pieces).path
+        return _file_stream(spark, path, source, math.ceil(len(reader.parquet(path).inputFiles()) / batches))
+
     def _combined(self, streams: tuple[DataFrame, ...]) -> DataFrame:
         """Several streams as one, each in a struct column of its own, so that they share a checkpoint."""
         if len(self.sources) == 1:
@@ -71,16 +83,6 @@ def _file_stream(spark: SparkSession, path: str, source: str, files_per_batch: i
     return spark.readStream.schema(SCHEMAS[source]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _replayed(spark: SparkSession, folder: str, source: str, batches: int) -> DataFrame:
-    path, reader = table_path(folder, source), spark.read.schema(SCHEMAS[source])
-    table = reader.parquet(path)
-    if len(table.inputFiles()) < max(batches, 2):
-        # A file is the smallest unit that a stream can take, so a table of too few is cut up first.
-        path = scratch_folder(spark, source).path
-        parquet_writer(table).option("maxRecordsPerFile", math.ceil(table.count() / batches)).save(path)
-    return _file_stream(spark, path, source, math.ceil(len(reader.parquet(path).inputFiles()) / batches))
-
-
 def ingest(warehouse: Warehouse, load: StagingLoad) -> StreamJob:
     """Stage a source by the rules of ``load``. The checkpoint stands in for its cursor, so late rows load too."""
 
