@@ -6,15 +6,15 @@ import json
 import pytest
 
 from tests.scenario import Scenario, line, with_parents
-from tiffin import Warehouse
-from tiffin.cli import main
+from tests.support import rows
+from tiffin import Warehouse, cli, tables
 from tiffin.streaming.payments import BONUS_BALANCES
 
 
 @pytest.fixture
 def tiffin(spark, capsys):
     def call(*arguments):
-        main([str(argument) for argument in arguments])
+        cli.main([str(argument) for argument in arguments])
         return json.loads(capsys.readouterr().out or "null")
 
     return call
@@ -63,3 +63,28 @@ def test_query_parameters_are_typed_and_checked(spark, tiffin, tmp_path):
     assert spark.read.parquet(str(tmp_path / "day")).count() == 1
     with pytest.raises(SystemExit, match="no parameter day"):
         tiffin("query", sources, "stg_deliveries_day", "day=2025-03-01")
+
+
+def test_a_poll_asks_for_the_days_up_to_the_run_date(spark, tiffin, tmp_path, monkeypatch):
+    def transport(url, headers):
+        def get(endpoint, asked):
+            record = {"order_id": url, "courier_id": headers["Key"], "delivery_ts": asked.get("from")}
+            return json.dumps([] if asked["offset"] else [record | {"delivery_id": asked.get("to")}])
+
+        return get
+
+    # The address and the key are made up, and nothing is sent anywhere.
+    settings, warehouse = tmp_path / "settings.json", tmp_path / "warehouse"
+    settings.write_text(json.dumps({"courier": {"url": "https://couriers.example", "headers": {"Key": "made-up"}}}))
+    monkeypatch.setattr(cli, "http_transport", transport)
+    tiffin("poll", warehouse, "courier", settings, "--run-date", "2025-03-01", "--days", "2")
+    staged = Warehouse(spark, str(warehouse)).read(tables.STG_DELIVERIES)
+    assert rows(staged, "string(delivery_ts)") == [("2025-02-28 00:00:00",), ("2025-03-01 00:00:00",)]
+
+
+def test_an_export_of_restaurants_is_staged_with_their_names(spark, tiffin, tmp_path):
+    export, warehouse = tmp_path / "restaurants.jsonl", tmp_path / "warehouse"
+    export.write_text('{"_id": "r1", "update_ts": "2025-03-01 10:00:00", "name": "Canteen", "menu": [{}, {}]}')
+    assert tiffin("ingest", export, warehouse, "restaurants") == {"documents": 1}
+    staged = Warehouse(spark, str(warehouse)).read(tables.STG_RESTAURANTS)
+    assert rows(staged, "object_id", "name", "menu_size") == [("r1", "Canteen", 2)]

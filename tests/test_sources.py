@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from tests.scenario import NOON
 from tests.support import at, frame, rows
 from tiffin import Period, tables
-from tiffin.plans import backfills, staging
+from tiffin.plans import backfills, polling, staging
 from tiffin.sources import courier_service
 from tiffin.sources.bonus_database import read_bonus_table
 from tiffin.sources.courier_service import CourierService, ServiceError, http_transport, time_windows
@@ -23,6 +23,7 @@ from tiffin.sources.raw import SCHEMAS
 from tiffin.sources.saved_cursors import read_cursors
 
 THREE_DAYS = Period(date(2025, 3, 1), date(2025, 3, 4))
+COURIERS = [{"_id": f"c{n:02}", "name": "Rider"} for n in range(30)]
 # 25 records of one instant on the first day, which therefore tie across pages, and one on the second.
 DELIVERIES = [
     {"order_id": f"o{n}", "delivery_id": "d", "courier_id": "c", "delivery_ts": f"2025-03-0{1 + n // 25} 00:00:00"}
@@ -31,22 +32,22 @@ DELIVERIES = [
 ]
 
 
-def service_of(records, broken=()):
-    """A service that pages through ``records``. ``broken`` maps a window's start and an offset to a bad reply."""
-    replies = dict(broken)
+def service_of(deliveries, broken=()):
+    """A service with these deliveries. ``broken`` maps a window's start and an offset to a bad reply."""
+    replies, records = dict(broken), {"couriers": COURIERS, "deliveries": deliveries}
 
-    def get(_, asked):
+    def get(endpoint, asked):
         start, offset = asked.get("from"), asked["offset"]
         reply = replies.get((start, offset))
         if isinstance(reply, Exception):
             raise reply
-        listed = [record for record in records if not start or start <= record["delivery_ts"] < asked["to"]]
+        listed = [record for record in records[endpoint] if not start or start <= record["delivery_ts"] < asked["to"]]
         return reply or json.dumps(listed[offset : offset + asked["limit"]])
 
     return CourierService(get, page_size=10, readers_per_window=2, connections=2)
 
 
-def test_the_outbox_is_read_over_jdbc_in_ranges_after_the_cursor(spark, warehouse, tmp_path):
+def test_the_outbox_is_read_over_jdbc_in_ranges_and_polled_from_its_cursor(spark, warehouse, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     connection = {"url": "jdbc:derby:memory:bonus;create=true"}
 
@@ -60,7 +61,8 @@ def test_the_outbox_is_read_over_jdbc_in_ranges_after_the_cursor(spark, warehous
     assert pending.rdd.glom().map(len).collect().count(0) == 0
     assert staging.run_load(warehouse, staging.EVENTS, pending).cursor == 19
     assert rows(warehouse.read(tables.STG_BONUS_EVENTS)) == [(n, NOON, "promo_notice", "{}") for n in range(8, 20)]
-    assert rows(read_bonus_table(spark, "bonus_outbox", "outbox", connection, after_id=20)) == []
+    polls = [polling.poll_bonus_database(warehouse, connection, {"bonus_outbox": "outbox"}) for _ in range(2)]
+    assert [(run.cursor, run.rows_read) for [run] in polls] == [(20, 1), (20, 0)]
 
 
 def test_an_export_is_staged_and_its_corrupt_lines_are_kept(warehouse, tmp_path):
@@ -98,11 +100,15 @@ def test_a_bad_page_fails_its_window_and_the_next_run_reads_only_that(spark, war
     assert staging.run_load(warehouse, staging.DELIVERIES, backfills.extracted_feed(warehouse)).rows_written == 26
 
 
-def test_a_courier_snapshot_is_read_whole_or_not_at_all(spark):
-    couriers = [{"_id": f"c{n:02}", "name": "Rider"} for n in range(30)]
-    assert rows(service_of(couriers).couriers(spark), "_id", "name") == [tuple(each.values()) for each in couriers]
+def test_a_poll_picks_up_late_ratings_and_stages_no_incomplete_snapshot(warehouse):
     with pytest.raises(ServiceError, match="timed out"):
-        service_of(couriers, {(None, 20): OSError("timed out")}).couriers(spark)
+        polling.poll_courier_service(warehouse, service_of(DELIVERIES, {(None, 20): OSError("timed out")}), THREE_DAYS)
+    assert [warehouse.read(spec).count() for spec in (tables.STG_COURIERS, tables.STG_DELIVERIES)] == [0, 26]
+
+    rated_again = [record | {"rate": 1} for record in DELIVERIES]
+    polling.poll_courier_service(warehouse, service_of(rated_again), Period.day(date(2025, 3, 2)))
+    assert rows(warehouse.read(tables.STG_COURIERS), "id", "name") == [tuple(each.values()) for each in COURIERS]
+    assert rows(warehouse.read(tables.STG_DELIVERIES).where("rate = 1"), "order_id") == [("o25",)]
 
 
 def test_executors_can_fetch_pages_without_this_package(tmp_path):

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -16,12 +17,15 @@ from tiffin.catalog import QUERIES, STREAM_JOBS
 from tiffin.functions.times import Period
 from tiffin.operators.quality import DataQualityError, OnError
 from tiffin.plans import staging
+from tiffin.plans.backfills import ingest_export
 from tiffin.plans.detail import run_detail
 from tiffin.plans.full_run import run_warehouse
 from tiffin.plans.marts import refresh_marts
 from tiffin.plans.payouts import Grain
+from tiffin.plans.polling import poll_bonus_database, poll_courier_service
 from tiffin.plans.views import StoredViews
 from tiffin.session import build_session
+from tiffin.sources.courier_service import CourierService, ServiceError, http_transport
 from tiffin.sources.raw import Sources
 from tiffin.storage.warehouse import Warehouse
 
@@ -32,7 +36,9 @@ _FOLDERS = {
     "sources": "folder that holds each raw table as NAME.parquet",
     "warehouse": "folder of the warehouse; it is created if need be",
     "folder": "a warehouse or a source folder",
+    "export": "file or folder with one JSON document per line",
 }
+_COLLECTIONS = {"restaurants": staging.RESTAURANTS, "orders": staging.ORDERS, "users": staging.USERS}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -43,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tiffin").setLevel(logging.INFO)
     try:
         report = args.command(build_session(), args)
-    except DataQualityError as error:
+    except (DataQualityError, ServiceError) as error:
         parser.exit(1, f"{error}\n")
     if report is not None:
         print(json.dumps(report, indent=1, default=lambda value: asdict(value) if is_dataclass(value) else str(value)))
@@ -62,6 +68,22 @@ def stage(spark: SparkSession, args: argparse.Namespace) -> object:
     return staging.run_staging(warehouse, sources, loads, options)
 
 
+def poll(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Stage straight from the bonus database or the courier service."""
+    warehouse, settings = Warehouse(spark, args.warehouse), json.loads(args.settings.read_text())[args.system]
+    if args.system == "bonus":
+        return poll_bonus_database(warehouse, settings["connection"], settings["tables"], args.on_error)
+    service = CourierService(http_transport(settings["url"], settings.get("headers", {})))
+    end = args.run_date + timedelta(days=1)
+    return poll_courier_service(warehouse, service, Period(end - timedelta(days=args.days), end), args.on_error)
+
+
+def ingest(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Stage a JSON Lines export of restaurants, orders or users."""
+    staged = ingest_export(Warehouse(spark, args.warehouse), args.export, _COLLECTIONS[args.collection])
+    return {"documents": staged.count()}
+
+
 def detail(spark: SparkSession, args: argparse.Namespace) -> object:
     """Bring the dimensions and the sales facts up to date with the staging layer."""
     return run_detail(Warehouse(spark, args.warehouse), on_error=args.on_error, verify=args.verify)
@@ -119,6 +141,15 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--batch-size", type=int, help="leave all but about this many rows to later runs")
     sub.add_argument("--rescan", action="store_true", help="also pick up rows that arrived behind a cursor")
 
+    sub = add(poll, "warehouse", checks_rows=True)
+    sub.add_argument("system", choices=("bonus", "courier"))
+    sub.add_argument("settings", type=Path, help="JSON file that says how to reach each system")
+    sub.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="the last day to fetch")
+    sub.add_argument("--days", type=int, default=1, help="how many days of deliveries to fetch")
+
+    sub = add(ingest, "export", "warehouse")
+    sub.add_argument("collection", choices=_COLLECTIONS)
+
     sub = add(detail, "warehouse", checks_rows=True)
     sub.add_argument("--skip-key-checks", dest="verify", action="store_false", help="do not verify keys afterwards")
 

@@ -83,7 +83,7 @@ def score_cancellations(warehouse: Warehouse, headers: DataFrame, training_end:
     formula = Formula(
         target="cancelled",
         factors=["restaurant_id", "user_id", _HOUR],
-        # Single night hours are too quiet to judge one by one, so the night is also a feature as a whole.
+        # Single night hours are too quiet to learn from one by one, so the night is also a feature as a whole.
         numeric=[_ORDER_SIZE, f"double({_HOUR} NOT BETWEEN 7 AND 21)"],
         logistic=True,
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.documents import parse_documents
 from tiffin.functions.money import MONEY_TOTAL
 from tiffin.operators.cursors import batch_bound, is_after, up_to
 from tiffin.operators.quality import accepted, rejected
@@ -31,7 +32,7 @@ FINISHED_WINDOWS = TableSpec(
 
 
 def ingest_export(warehouse: Warehouse, path: str, load: StagingLoad = staging.ORDERS) -> DataFrame:
-    """Stage a JSON Lines export of orders or users, and quarantine its corrupt lines.
+    """Stage a JSON Lines export of one collection of the order system, and quarantine its corrupt lines.
 
     The load's cursor is neither used nor moved. Returns the stored document of each key in the
     export, with the number of ``versions`` that the export held of it.
@@ -40,6 +41,8 @@ def ingest_export(warehouse: Warehouse, path: str, load: StagingLoad = staging.O
     with Scratch(warehouse.spark) as scratch:
         lines = scratch.keep(read_export(warehouse.spark, path))
         documents = load.pending(accepted(lines))
+        if load is staging.RESTAURANTS:
+            documents = _with_name_and_menu_size(documents)
         corrupt = staging.with_record(rejected(lines), ["object_value"])
         versions, *_ = concurrently(
             warehouse.spark,
@@ -50,6 +53,11 @@ def ingest_export(warehouse: Warehouse, path: str, load: StagingLoad = staging.O
     return table.read().join(versions, "object_id")
 
 
+def _with_name_and_menu_size(restaurants: DataFrame) -> DataFrame:
+    parsed = parse_documents(restaurants, "object_value", "name: string, menu: array<struct<id: string>>")
+    return parsed.selectExpr("* EXCEPT (document)", "document.name", "array_size(document.menu) AS menu_size")
+
+
 def extract_deliveries(
     warehouse: Warehouse, service: CourierService, windows: DataFrame, windows_per_commit: int = 500
 ) -> None:
@@ -75,7 +83,7 @@ def extract_deliveries(
 
 
 def extracted_feed(warehouse: Warehouse) -> DataFrame:
-    """The extracted records as the raw table ``delivery_feed``."""
+    """The extracted records as ``delivery_feed``. Stage them with ``rescan`` if a later poll was staged first."""
     return warehouse.read(EXTRACTED_DELIVERIES).drop(*EXTRACTED_DELIVERIES.key)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.documents import amount, integer, parse_documents
 from tiffin.functions.times import Period, format_time, time_literal
+from tiffin.operators.joins import lookup
 from tiffin.storage.scratch import Scratch
 
 # Takes an endpoint and query parameters, and returns the body of the response or raises.
@@ -73,6 +74,12 @@ class Fetched:
     records: DataFrame
     outcomes: DataFrame
 
+    def all_records(self) -> DataFrame:
+        """The records, provided that every window was read whole."""
+        if failure := self.outcomes.where("error IS NOT NULL").first():
+            raise ServiceError(f"the service's answer is incomplete: {failure.error}")
+        return self.records
+
 
 @dataclass(frozen=True)
 class CourierService:
@@ -87,14 +94,11 @@ class CourierService:
     readers_per_window: int = 4
     connections: int = 16
 
-    def couriers(self, spark: SparkSession) -> DataFrame:
+    def couriers(self, scratch: Scratch) -> DataFrame:
         """A full snapshot in the layout of ``courier_feed``. An incomplete one raises."""
-        everything = spark.sql("SELECT '' AS window_from, '' AS window_to")
-        fetched = self._fetch("couriers", {}, _COURIER_FIELDS, everything, Scratch(spark))
-        failure = fetched.outcomes.where("error IS NOT NULL").first()
-        if failure:
-            raise ServiceError(f"the courier snapshot is incomplete: {failure.error}")
-        return fetched.records.select("record.*", _now().alias("fetched_at"))
+        everything = scratch.spark.sql("SELECT '' AS window_from, '' AS window_to")
+        fetched = self._fetch("couriers", {}, _COURIER_FIELDS, everything, scratch)
+        return fetched.all_records().select("record.*", _now().alias("fetched_at"))
 
     def deliveries(self, windows: DataFrame, scratch: Scratch) -> Fetched:
         """The deliveries of each window in the layout of ``delivery_feed``, with window and ``record_no``."""
@@ -127,7 +131,7 @@ class CourierService:
             F.expr("count_if(size(records) > 0) AS pages"),
             F.expr(f"coalesce(min(error), IF({has_gap}, 'the pages do not fit together', NULL)) AS error"),
         )
-        whole = pages.join(outcomes.where("error IS NOT NULL"), WINDOW, "left_anti")
+        whole = lookup(pages, outcomes.where("error IS NOT NULL"), WINDOW, "left_anti")
         records = whole.selectExpr("*", "posexplode(records) AS (position, record)")
         return Fetched(records.selectExpr(*WINDOW, "offset + position AS record_no", "record"), outcomes)
 

@@ -37,6 +37,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
         self._folder = scratch_folder(spark, "scratch")
 
     def __enter__(self) -> Scratch:
