@@ -6,9 +6,10 @@ import json
 import pytest
 
 from tests.scenario import Scenario, line, with_parents
-from tests.support import rows
+from tests.support import at, rows
 from tiffin import Warehouse, cli, tables
-from tiffin.streaming.payments import BONUS_BALANCES
+from tiffin.catalog import STREAM_JOBS
+from tiffin.plans.views import StoredViews
 
 
 @pytest.fixture
@@ -20,31 +21,35 @@ def tiffin(spark, capsys):
     return call
 
 
-def test_layer_by_layer_to_a_payout_file(tiffin, tmp_path):
+def test_layer_by_layer_to_a_payout_file_which_streams_then_keep_current(spark, tiffin, tmp_path):
+    def payouts(output):
+        tiffin("query", warehouse, "warehouse_full_run", "--output", output, "--format", "csv")
+        lines = [row for file in output.glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+        return {row["payee_id"]: row["reward_sum"] for row in lines}
+
     scenario, warehouse = with_parents(), tmp_path / "warehouse"
     scenario.order("o1")
     scenario.payment(1, "o1", line("p1", 4000))
     scenario.delivery("o1", "d1")
     scenario.delivery("o2", "d2", made="2025-03-02 10:00:00")
-    sources = scenario.write(tmp_path / "sources")
-
-    tiffin("stage", sources, warehouse, "--run-date", "2025-03-01")
+    tiffin("stage", scenario.write(tmp_path / "sources"), warehouse, "--run-date", "2025-03-01")
     tiffin("detail", warehouse)
     assert tiffin("marts", warehouse, "--month", "2025-03")["courier_ledger"]["inserted"] == 1
     assert tiffin("status", warehouse)["stg_deliveries"]["cursor"] == "2025-03-01 13:00:00"
+    assert payouts(tmp_path / "first") == {"r1": "3000.00", "c1": "400.00"}
 
-    tiffin("query", warehouse, "warehouse_full_run", "--output", tmp_path / "payouts", "--format", "csv")
-    files = (tmp_path / "payouts").glob("*.csv")
-    payouts = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
-    assert {row["payee_id"]: row["reward_sum"] for row in payouts} == {"r1": "3000.00", "c1": "400.00"}
+    corrections, landing = Scenario(), tmp_path / "landing"
+    corrections.payment(2, "o1", line("p1", 3000))
+    corrections.delivery("o1", "d1", rate=4, fetched=at("2025-04-01"))
+    for source, job in (("bonus_outbox", "settlements"), ("delivery_feed", "courier_ledger")):
+        corrections.sources(spark)[source].write.parquet(str(landing / f"{source}.parquet"))
+        tiffin("stream", landing, warehouse, job)
+    assert payouts(tmp_path / "second") == {"r1": "2250.00", "c1": "210.00"}
+    assert any("marts/courier_ledger" in folder for folder in tiffin("superseded", warehouse))
 
 
-def test_a_stream_catches_up_and_stops(spark, tiffin, tmp_path):
-    scenario = Scenario()
-    scenario.payment(1, "o1", line("p1", paid=2, granted=5))
-    scenario.sources(spark)["bonus_outbox"].write.parquet(str(tmp_path / "bonus_outbox.parquet"))
-    tiffin("stream", tmp_path, tmp_path / "warehouse", "bonus_balances")
-    assert Warehouse(spark, str(tmp_path / "warehouse")).read(BONUS_BALANCES).first().balance == 3
+def test_every_streaming_job_has_a_checkpoint_of_its_own(warehouse):
+    assert len({make_job(StoredViews(warehouse)).name for make_job in STREAM_JOBS.values()}) == len(STREAM_JOBS)
 
 
 def test_a_broken_rule_ends_a_strict_run_with_its_reason(tiffin, tmp_path, capsys):

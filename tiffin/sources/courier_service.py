@@ -126,11 +126,7 @@ class CourierService:
                 "coalesce(error, IF(document.records IS NULL, 'a page is no JSON array', NULL)) AS error",
             )
         )
-        has_gap = "sum(size(records)) != max(offset + size(records)) FILTER (WHERE size(records) > 0)"
-        outcomes = pages.groupBy(WINDOW).agg(
-            F.expr("count_if(size(records) > 0) AS pages"),
-            F.expr(f"coalesce(min(error), IF({has_gap}, 'the pages do not fit together', NULL)) AS error"),
-        )
+        outcomes = scratch.keep(_outcomes(pages))
         whole = lookup(pages, outcomes.where("error IS NOT NULL"), WINDOW, "left_anti")
         records = whole.selectExpr("*", "posexplode(records) AS (position, record)")
         return Fetched(records.selectExpr(*WINDOW, "offset + position AS record_no", "record"), outcomes)
@@ -162,5 +158,14 @@ class CourierService:
         return read
 
 
+def _outcomes(pages: DataFrame) -> DataFrame:
+    """A window also fails if its records leave a gap, as when a page before the last one is short or empty."""
+    has_gap = "sum(size(records)) != max(offset + size(records)) FILTER (WHERE size(records) > 0)"
+    return pages.groupBy(WINDOW).agg(
+        F.expr("count_if(size(records) > 0) AS pages"),
+        F.expr(f"coalesce(min(error), IF({has_gap}, 'the pages do not fit together', NULL)) AS error"),
+    )
+
+
 def _now() -> Column:
     return time_literal(datetime.now(UTC).replace(tzinfo=None))
