@@ -48,11 +48,14 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create a small file so that it appears whole or not at all. An existing file is an error."""
         file_system, path = self._resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(file_system.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path} was created by another writer")
 
