@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import exact_dedup, language, pii, simhash
+from tiffin.llm import bpe, exact_dedup, language, line_dedup, packing, pii, simhash, top_k
+from tiffin.llm.token_counts import UnigramModel, count_tokens
+from tiffin.llm.token_ids import ByteLevelTokenizer
+
+END_OF_DOCUMENT_ID = 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def is_held_out() -> Column:
     """Whether a document lies in the fixed quarter that the language model never learns from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
@@ -36,6 +47,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's length in tokens of the 32k piece vocabulary, split as a unigram tokenizer would."""
+    model = UnigramModel.from_sentencepiece(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    return count_tokens(read_table(spark, folder, "documents"), model)
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint in hexadecimal, and its group of near copies."""
     groups = simhash.group_near_copies(read_table(spark, folder, "documents"))
@@ -47,8 +64,44 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.group_copies(read_table(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product after quantizing to 1/64."""
+    vectors = top_k.quantize(read_table(spark, folder, "embeddings"), scale=64)
+    return top_k.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` in windows of 2048 tokens of the 50k byte-level vocabulary."""
+    tokenizer = ByteLevelTokenizer.from_file(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    return packing.pack(docs, tokenizer, END_OF_DOCUMENT_ID, window=2048)
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies once all are packed, with a checksum of its ids."""
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer_dir).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language, and whether it was held out from training."""
     docs = read_table(spark, folder, "documents")
     guesses = language.identify_languages(docs, language.fit_language_model(docs.where(~is_held_out())))
     return guesses.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded with the 50k byte-level ranks and decoded again, with digests of both."""
+    ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    little_endian = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
+    return bpe.encode(read_table(spark, folder, "documents"), ranks).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(bpe.concatenate(F.col("ids"), little_endian), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier line of the corpus equals or resembles."""
+    return line_dedup.dedup_lines(read_table(spark, folder, "documents"))
