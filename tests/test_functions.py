@@ -29,6 +29,8 @@ def test_only_one_well_formed_object_is_readable(spark):
     broken = ["", " ", "null", "1", '"a"', "[]", '[{"a": "x"}]', '{"a": "x"', '{"a": "x",}', "{'a': 'x'}", "{a: 1}"]
     tails = ['{"a": "x"} x', '{"a": "x"}{}', '{"a": "x"},{}', '{"a": "x"}]}', '{"a": "x"}}']
     bad_values = ['{"b": NaN}', '{"b": 01}', '{"b": +1}', '{"b": "\\x"}', '{"b": "line\nbreak"}', None]
+    marker = '{"end_5f0c9a7e41d2":true}'
+    tails += [f'{{"a": "x"}},{marker}', f'{{"a": "x"}},{marker}]}}', '{"a": "x"},{"end_5f0c9a7e41d2":1}]}']
     found = parsed(spark, readable + broken + tails + bad_values, "a: string", F.isnotnull("document"))
     assert {text for text, is_readable in found.items() if is_readable} == set(readable)
 
@@ -60,11 +62,23 @@ def test_amounts_round_exactly_from_the_written_digits(spark, reader, places, ro
         for tail in tails * 20
     ]
     written = [*numbers, *(f'"{number}"' for number in numbers), "7", '"007"', "1.5e3", "2.5E-5", "999999999999.99"]
+    written += [f"{Decimal(number):e}" for number in numbers] + [number + "0" * 30 + end for number in numbers for end in "01"]
     with localcontext(prec=60):
         expected = {value: Decimal(value.strip('"')).quantize(Decimal(places), rounding) for value in written}
     assert read_values(spark, written, reader) == expected
 
 
+def test_numbers_that_no_double_can_hold_keep_their_digits(spark):
+    expected = {"1234567890123.123456e0": "1234567890123.12346", "1.0000050000000000001e0": "1.00001", "25e-6": "0.00002"}
+    assert read_values(spark, expected, precise_amount) == {text: Decimal(value) for text, value in expected.items()}
+
+
+def test_a_number_in_a_text_field_reads_as_written(spark):
+    texts = {f'{{"a": {number}{rest}}}': number for number in ("1.50", "-2E+3", "7") for rest in ("", ', "b": 1')}
+    texts['{"a": "\\"a\\": 1.50,"}'] = '"a": 1.50,'
+    assert parsed(spark, texts, "a: string, b: struct<c: string>", F.col("document.a")) == texts
+
+
 @pytest.mark.parametrize("reader", [amount, precise_amount])
 def test_other_values_are_no_amounts(spark, reader):
     strings = ["n/a", "349,90", "", " 1", "1 ", "+1", "1.", ".5", "1e3", "1\\n", "١٢"]

@@ -6,6 +6,7 @@ the digits as written and whether they were quoted, which :func:`amount` and :fu
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tiffin.functions.money import MEASURE, MONEY
 
 # Spark stops reading at the end of the first JSON value and ignores whatever follows. Parsing the
 # text as the first of exactly two array elements, the second being this marker, exposes such tails.
+# The marker's value is a hash of the text, so the text cannot bring a marker of its own.
 _MARK = "end_5f0c9a7e41d2"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -27,10 +29,16 @@ _JSON_TYPES = "map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boo
 
 # An amount written as a string: digits with an optional minus and an optional fraction.
 _QUOTED_AMOUNT = r'^"(-?[0-9]+(?:\.[0-9]+)?)"$'
-# Amounts are read to this many places before they are rounded half to even.
+# An amount of up to this many characters fits a decimal of as many places.
 _PLACES_READ = 18
-# Past the sixth place, only "is any digit non-zero" can affect rounding to five places.
-_NONZERO_TAIL = r"(?<kept>\.[0-9]{6})0*[1-9][0-9]*$"
+
+# Spark turns some JSON numbers into doubles, which loses their written digits. A string field suffers
+# from any fraction or exponent, and a variant from an exponent or from more than 38 digits.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]{1,3})?"
+_INEXACT_AS = {"string": r"(?=-?[0-9]++[.eE])", "variant": r"(?=[-0-9.]++[eE]|[-0-9.]{39})"}
+# Such a number is quoted before parsing. For a variant it is also wrapped, to tell it from a real string.
+_PROTECTED_AS = {"string": '$1"$2"', "variant": f'$1{{"{_MARK}":"$2"}}'}
+_PROTECTED_NUMBER = rf'^\{{"{_MARK}":"({_NUMBER})"\}}$'
 
 
 def accept_repeated_names(spark: SparkSession) -> None:
@@ -49,13 +57,13 @@ def parse_documents(rows: DataFrame, text: str, fields: str) -> DataFrame:
     the slower variant parser.
     """
     accept_repeated_names(rows.sparkSession)
-    marked, pair = _with_marker(text), f"array<struct<{fields}, {_MARK}: boolean>>"
+    marked, pair = _with_marker(_with_exact_numbers(text, fields), text), f"array<struct<{fields}, {_MARK}: bigint>>"
     typed = F.from_json(marked, f"struct<{_MARK}: {pair}, mismatch: string>", _STANDARD_JSON)
     either = F.when(F.isnull("_typed.mismatch"), F.col(f"_typed.{_MARK}")).otherwise(_forgiving(marked, pair))
     return (
         rows.withColumn("_typed", _once(typed))
         .withColumn("_pair", _once(either))
-        .selectExpr("* EXCEPT (_typed, _pair)", f"IF(get(_pair, 1).{_MARK}, get(_pair, 0), NULL) AS document")
+        .selectExpr("* EXCEPT (_typed, _pair)", f"IF({_ends_at_marker(text)}, get(_pair, 0), NULL) AS document")
     )
 
 
@@ -64,8 +72,8 @@ def document_fields(rows: DataFrame, text: str) -> DataFrame:
     accept_repeated_names(rows.sparkSession)
     json_type = f"coalesce({_JSON_TYPES}[left(schema_of_variant(_value), 3)], 'number')"
     return (
-        rows.withColumn("_pair", _once(_forgiving(_with_marker(text), "array<map<string, variant>>")))
-        .where(f"map_contains_key(get(_pair, 1), '{_MARK}')")
+        rows.withColumn("_pair", _once(_forgiving(_with_marker(F.col(text), text), "array<map<string, variant>>")))
+        .where(_ends_at_marker(text))
         .selectExpr("*", "explode(get(_pair, 0)) AS (field, _value)")
         .selectExpr("* EXCEPT (_pair, _value)", f"{json_type} AS json_type")
     )
@@ -79,16 +87,20 @@ def as_json(columns: Sequence[str]) -> Column:
 def amount(value: Column) -> Column:
     """A variant as money: two places, half away from zero. Null if it is no amount or too large."""
     text = F.to_json(value)
-    return F.coalesce(text.try_cast(MONEY), _unquoted(text).try_cast(MONEY))
+    return F.coalesce(text.try_cast(MONEY), _written_number(text).try_cast(MONEY))
 
 
 def precise_amount(value: Column) -> Column:
     """A variant as a fact measure: five places, half to even. Null if it is no amount or too large."""
-    text, exact = F.to_json(value), f"decimal(38,{_PLACES_READ})"
+    text = F.to_json(value)
     # Nearly all amounts are short numbers, and only the others pay for regular expressions.
-    short_number = F.when(F.octet_length(text) <= _PLACES_READ, text).try_cast(exact)
-    any_amount = F.regexp_replace(_unquoted(text), _NONZERO_TAIL, "${kept}1").try_cast(exact)
-    return F.bround(F.coalesce(short_number, any_amount), 5).try_cast(MEASURE)
+    short_number = F.when(F.octet_length(text) <= _PLACES_READ, text).try_cast(f"decimal(38,{_PLACES_READ})")
+    # A cast rounds half up from all digits. Only a tie differs from that, and a tie has no seventh place.
+    number = _written_number(text)
+    six_places = number.try_cast("decimal(37,6)")
+    is_whole = _significant_digits(six_places.cast("string")) == _significant_digits(number)
+    any_amount = F.when(is_whole, F.bround(six_places, 5)).otherwise(number.try_cast(MEASURE))
+    return F.coalesce(F.bround(short_number, 5).try_cast(MEASURE), any_amount.try_cast(MEASURE))
 
 
 def integer(value: Column, width: str = "int") -> Column:
@@ -96,8 +108,23 @@ def integer(value: Column, width: str = "int") -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast(width))
 
 
-def _with_marker(text: str) -> Column:
-    return F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+def _with_exact_numbers(text: str, fields: str) -> Column:
+    """The text with those numbers of declared fields protected that parsing would change."""
+    protected = F.col(text)
+    for kind, inexact in _INEXACT_AS.items():
+        if names := "|".join(re.findall(rf"(\w+): {kind}", fields)):
+            field = rf'("(?:{names})"\s*:\s*){inexact}({_NUMBER})(?=\s*[,}}])'
+            protected = F.regexp_replace(protected, field, _PROTECTED_AS[kind])
+    return protected
+
+
+def _with_marker(json_text: Column, source: str) -> Column:
+    seal = F.xxhash64(source).cast("string")
+    return F.concat(F.lit(f'{{"{_MARK}":['), json_text, F.lit(f',{{"{_MARK}":'), seal, F.lit("}]}"))
+
+
+def _ends_at_marker(source: str) -> str:
+    return f"try_cast(get(_pair, 1).{_MARK} AS bigint) = xxhash64({source})"
 
 
 def _forgiving(marked: Column, pair: str) -> Column:
@@ -109,6 +136,10 @@ def _once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def _unquoted(json_text: Column) -> Column:
-    """The digits of a quoted amount. Any other JSON text stays as it is."""
-    return F.regexp_replace(json_text, _QUOTED_AMOUNT, "$1")
+def _written_number(json_text: Column) -> Column:
+    """The digits of a quoted amount or of a protected number. Any other JSON text stays as it is."""
+    return F.regexp_replace(json_text, f"{_QUOTED_AMOUNT}|{_PROTECTED_NUMBER}", "$1$2")
+
+
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number, "[eE].*|[-.]", ""), F.lit("0"))
