@@ -116,6 +116,18 @@ def test_a_restaurant_with_one_stray_order_gets_a_forecast(spark, warehouse):
     assert rows(demand.forecast_demand(warehouse, orders)) == [("r1", date(2025, 3, day), 0, 0) for day in range(1, 29)]
 
 
+def test_old_orders_count_by_their_age_and_a_stray_date_does_not(spark, warehouse):
+    def forecast(*days_ago):
+        orders = [("r1", TRAINING_END - timedelta(days=days)) for days in days_ago]
+        forecasts = demand.forecast_demand(warehouse, frame(spark, "restaurant_id string, order_ts timestamp_ntz", orders))
+        return [expected for *_, expected in rows(forecasts)]
+
+    one_a_day = range(1, 200)
+    assert forecast(*one_a_day) == forecast(*range(1, 11), 20_000) == pytest.approx([1] * 28)
+    assert min(forecast(*one_a_day, *[150] * 50)) > 1.01
+    assert min(forecast(150)) > 0
+
+
 def test_recommendations_are_new_products_and_beat_best_sellers(warehouse, views):
     bought, bought_later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
     for user, product, placed in rows(views.closed_sales, "user_id", "product_id", "order_ts"):

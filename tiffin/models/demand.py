@@ -13,8 +13,6 @@ from tiffin.storage.scratch import materialize
 from tiffin.storage.warehouse import Warehouse
 
 DEMAND_MODEL = "restaurant_demand"
-# Days older than this carry no weight, which also makes stray dates harmless.
-HISTORY_DAYS = 112
 HALF_LIFE_DAYS = 28
 # A restaurant's own pattern counts as much as the common one once a weekday has seen this many orders.
 PATTERN_PRIOR_ORDERS = 50
@@ -43,21 +41,22 @@ def forecast_demand(
 
 def _weekday_forecasts(history: DataFrame) -> DataFrame:
     """Seven rows per restaurant. Days count from the first forecast day, which is also weekday 0."""
-    calendar = (
-        history.groupBy("restaurant_id")
-        .agg(F.expr(f"least(greatest(min(day), {-HISTORY_DAYS}), -7) AS opened"))
-        .selectExpr("restaurant_id", "explode(sequence(opened, -1)) AS day")
+    weighted = history.selectExpr("*", "pmod(day, 7) AS weekday", f"pow(2, day / {HALF_LIFE_DAYS}) AS weight")
+    observed = weighted.groupBy("restaurant_id", "weekday").agg(
+        F.expr("sum(weight * orders) AS observed"), F.expr("sum(orders) FILTER (WHERE day >= -7) AS last_week")
     )
+    # A stray date, so old that its weight is lost in rounding, does not say when a restaurant opened.
+    opened = F.expr("least(coalesce(min(day) FILTER (WHERE 1 + weight > 1), min(day)), -7) AS opened")
+    # The weights of one weekday since the opening, with or without orders, are a geometric series.
+    weekly, weeks = f"pow(2, -7 / {HALF_LIFE_DAYS})", "(weekday - opened) div 7"
+    exposure = f"pow(2, (weekday - 7) / {HALF_LIFE_DAYS}) * (1 - pow({weekly}, {weeks})) / (1 - {weekly})"
     weekdays = (
-        calendar.join(history, ["restaurant_id", "day"], "left")
-        .fillna({"orders": 0})
-        .withColumn("weight", F.expr(f"pow(2, day / {HALF_LIFE_DAYS})"))
-        .groupBy("restaurant_id", F.expr("pmod(day, 7) AS weekday"))
-        .agg(
-            F.expr("sum(weight * orders) AS observed"),
-            F.expr("sum(weight) AS exposure"),
-            F.expr("max_by(orders, day) AS last_week"),
-        )
+        weighted.groupBy("restaurant_id")
+        .agg(opened)
+        .selectExpr("*", "explode(sequence(0, 6)) AS weekday")
+        .withColumn("exposure", F.expr(exposure))
+        .join(observed, ["restaurant_id", "weekday"], "left")
+        .fillna({"observed": 0, "last_week": 0})
     )
     pattern = weekdays.groupBy("weekday").agg(F.expr("(sum(observed) + 1) / sum(exposure) AS common_rate"))
     own_week = Window.partitionBy("restaurant_id")

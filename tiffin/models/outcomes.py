@@ -17,6 +17,8 @@ from tiffin.models.track_record import Formula, TrackRecordModel
 from tiffin.storage.scratch import materialize
 from tiffin.storage.warehouse import Warehouse
 
+Quantiles = tuple[float, float]
+
 WAIT_MODEL, RATING_MODEL, CANCELLATION_MODEL = "delivery_time", "low_rating", "order_cancellation"
 IS_LOW_RATING = "rate <= 3"
 # Waits outside these quantiles of the training data are mostly deliveries confirmed late.
@@ -31,10 +33,15 @@ def published_model(warehouse: Warehouse, name: str) -> TrackRecordModel:
     return TrackRecordModel.load(warehouse.published(name))
 
 
-def score_waits(warehouse: Warehouse, trips: DataFrame, training_end: datetime = TRAINING_END) -> DataFrame:
-    """Predict each later trip's wait. Learning its logarithm aims at the median, not at rare extremes."""
+def score_waits(
+    warehouse: Warehouse, trips: DataFrame, training_end: datetime = TRAINING_END, usual: Quantiles = USUAL_WAITS
+) -> DataFrame:
+    """Predict each later trip's wait. Learning its logarithm aims at the median, not at rare extremes.
+
+    Training waits and predictions are held within the ``usual`` quantiles; ``(0, 1)`` turns that off.
+    """
     training, later = split_at(materialize(trips), training_end)
-    shortest, median, longest = _usual_waits(training)
+    shortest, median, longest = _usual_waits(training, usual)
     formula = Formula(
         target=f"log1p(least(greatest(wait_seconds, {shortest}), {longest}))",
         factors=["restaurant_id", "courier_id", _HOUR],
@@ -51,10 +58,12 @@ def score_waits(warehouse: Warehouse, trips: DataFrame, training_end: datetime =
     return scored
 
 
-def score_ratings(warehouse: Warehouse, trips: DataFrame, training_end: datetime = TRAINING_END) -> DataFrame:
-    """Give each later trip, rated yet or not, its probability of a low rating."""
+def score_ratings(
+    warehouse: Warehouse, trips: DataFrame, training_end: datetime = TRAINING_END, usual: Quantiles = USUAL_WAITS
+) -> DataFrame:
+    """Give each later trip, rated yet or not, its probability of a low rating. Waits count within ``usual``."""
     training, later = split_at(materialize(trips), training_end)
-    shortest, median, longest = _usual_waits(training)
+    shortest, median, longest = _usual_waits(training, usual)
     formula = Formula(
         target=IS_LOW_RATING,
         factors=["restaurant_id", "courier_id"],
@@ -94,9 +103,9 @@ def score_cancellations(warehouse: Warehouse, headers: DataFrame, training_end:
     return scored
 
 
-def _usual_waits(trips: DataFrame) -> list[int]:
+def _usual_waits(trips: DataFrame, usual: Quantiles) -> list[int]:
     """The shortest usual, the median and the longest usual wait in seconds; zeros without trips."""
-    low, high = USUAL_WAITS
+    low, high = usual
     return trips.agg(F.percentile_approx("wait_seconds", [low, 0.5, high])).first()[0] or [0, 0, 0]
 
 

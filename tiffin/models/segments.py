@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -15,6 +16,8 @@ from tiffin.session import concurrently
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SEGMENT_MODEL = "customer_segments"
 MEASURES = ("recency_days", "orders", "spend")
 # k-means finds a local optimum, so the best of a few starts is kept.
@@ -79,6 +82,8 @@ def _cluster(points: DataFrame, segments: int) -> KMeansModel:
             # The default solver fails if it finds fewer centres than it was asked for.
             means = KMeans(k=segments, weightCol="count", initMode=mode, seed=seed, maxIter=60, tol=1e-2, solver="row")
             model = means.fit(distinct)
+            if model.summary.numIter >= means.getMaxIter():
+                log.warning("k-means from seed %d had not converged after %d iterations", seed, means.getMaxIter())
             return (model.summary.clusterSizes.count(0), model.summary.trainingCost), model
 
         fits = concurrently(points.sparkSession, *(partial(fit, *start) for start in STARTS))

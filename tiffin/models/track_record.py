@@ -9,6 +9,7 @@ an unseen key simply counts as average.
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,6 +22,8 @@ from tiffin.operators.joins import lookup
 from tiffin.storage.files import Location, parquet_writer
 from tiffin.storage.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 # A key's record is diluted with this many average outcomes.
 PRIOR_ROWS = 20
 _RECORD_COLUMNS = "factor int, level string, seen bigint, excess double"
@@ -72,6 +75,8 @@ class TrackRecordModel:
             examples = scratch.keep(_with_records(training, folder, formula).select(features, "target"))
             examples = examples.withColumn("features", array_to_vector("features"))
             fitted = regression.setLabelCol("target").setRegParam(1e-3).fit(examples)
+            if formula.logistic and fitted.summary.totalIterations >= regression.getMaxIter():
+                log.warning("the fit of %s stopped at %d iterations", formula.target, regression.getMaxIter())
 
         fit = {"weights": fitted.coefficients.toArray().tolist(), "intercept": fitted.intercept}
         (folder / "model.json").create_text(json.dumps({"formula": asdict(formula), **fit}, indent=1))
