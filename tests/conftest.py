@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import AS_IF_LARGE, PLANNED_STOPS, Stop
+from tests.support import PLANNED_STOPS, Stop
 from tiffin import Sources, Warehouse, build_session, run_warehouse
 from tiffin.storage.journal import Journal
 
@@ -44,6 +44,8 @@ def journals_obey_planned_stops() -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,12 +54,6 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def large_warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    """An empty warehouse whose tables are all written the way large ones are."""
-    return Warehouse(spark, str(tmp_path / "large"), AS_IF_LARGE)
-
-
 @pytest.fixture(scope="session")
 def loaded(spark: SparkSession, data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> Warehouse:
     """A warehouse loaded from the middle-sized sample sources. Tests must not change it."""

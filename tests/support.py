@@ -16,14 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tiffin.sources.raw import SCHEMAS
-from tiffin.storage.table import Compaction
 from tiffin.storage.warehouse import Warehouse
 
 at = datetime.fromisoformat
 
-# Treats every table as a large one, which is rewritten after two folders of changes.
-AS_IF_LARGE = Compaction(small_table_bytes=0, max_change_share=100, max_change_folders=3)
-
 # By journal folder, the number of the record that is not to be added.
 PLANNED_STOPS: dict[str, int] = {}
 

@@ -9,7 +9,8 @@ from tests.scenario import Scenario, line, with_parents
 from tests.support import at, rows
 from tiffin import Warehouse, cli, tables
 from tiffin.catalog import STREAM_JOBS
-from tiffin.plans.views import StoredViews
+from tiffin.models.track_record import TrackRecordModel
+from tiffin.reports.products import WIDE_SALES
 
 
 @pytest.fixture
@@ -49,7 +50,7 @@ def test_layer_by_layer_to_a_payout_file_which_streams_then_keep_current(spark,
 
 
 def test_every_streaming_job_has_a_checkpoint_of_its_own(warehouse):
-    assert len({make_job(StoredViews(warehouse)).name for make_job in STREAM_JOBS.values()}) == len(STREAM_JOBS)
+    assert len({make_job(warehouse).name for make_job in STREAM_JOBS.values()}) == len(STREAM_JOBS)
 
 
 def test_a_broken_rule_ends_a_strict_run_with_its_reason(tiffin, tmp_path, capsys):
@@ -70,7 +71,7 @@ def test_query_parameters_are_typed_and_checked(spark, tiffin, tmp_path):
         tiffin("query", sources, "stg_deliveries_day", "day=2025-03-01")
 
 
-def test_a_poll_asks_for_the_days_up_to_the_run_date(spark, tiffin, tmp_path, monkeypatch):
+def test_a_poll_asks_for_the_days_from_before_its_cursor(spark, tiffin, tmp_path, monkeypatch):
     def transport(url, headers):
         def get(endpoint, asked):
             record = {"order_id": url, "courier_id": headers["Key"], "delivery_ts": asked.get("from")}
@@ -82,14 +83,37 @@ def test_a_poll_asks_for_the_days_up_to_the_run_date(spark, tiffin, tmp_path, mo
     settings, warehouse = tmp_path / "settings.json", tmp_path / "warehouse"
     settings.write_text(json.dumps({"courier": {"url": "https://couriers.example", "headers": {"Key": "made-up"}}}))
     monkeypatch.setattr(cli, "http_transport", transport)
-    tiffin("poll", warehouse, "courier", settings, "--run-date", "2025-03-01", "--days", "2")
-    staged = Warehouse(spark, str(warehouse)).read(tables.STG_DELIVERIES)
-    assert rows(staged, "string(delivery_ts)") == [("2025-02-28 00:00:00",), ("2025-03-01 00:00:00",)]
+    tiffin("poll", warehouse, "courier", settings, "--until", "2025-03-02")
+    _, run = tiffin("poll", warehouse, "courier", settings, "--until", "2025-03-04")
+    assert (run["rows_read"], run["cursor"]) == (45, "2025-03-03 00:00:00")
+    staged = Warehouse(spark, str(warehouse)).table(tables.STG_DELIVERIES).written_since(1)
+    assert rows(staged, "string(delivery_ts)") == [("2025-03-02 00:00:00",), ("2025-03-03 00:00:00",)]
 
 
 def test_an_export_of_restaurants_is_staged_with_their_names(spark, tiffin, tmp_path):
     export, warehouse = tmp_path / "restaurants.jsonl", tmp_path / "warehouse"
     export.write_text('{"_id": "r1", "update_ts": "2025-03-01 10:00:00", "name": "Canteen", "menu": [{}, {}]}')
-    assert tiffin("ingest", export, warehouse, "restaurants") == {"documents": 1}
+    assert tiffin("ingest", export, warehouse, "restaurants")["keys_inserted"] == 1
+    assert tiffin("status", warehouse)["stg_restaurants"]["cursor"] == "2025-03-01 10:00:00"
     staged = Warehouse(spark, str(warehouse)).read(tables.STG_RESTAURANTS)
     assert rows(staged, "object_id", "name", "menu_size") == [("r1", "Canteen", 2)]
+
+
+def test_a_kept_model_scores_orders_without_being_fitted_again(spark, tiffin, data_dir, tmp_path, monkeypatch):
+    sources, kept = data_dir / "sf0.001", tmp_path / "models"
+    tiffin("query", sources, "delivery_time_model", f"target={kept}", "--output", tmp_path / "fitted")
+    monkeypatch.delattr(TrackRecordModel, "fit")
+    tiffin("score", kept, "delivery_time", "--orders", sources, "--since", "2025-03-01", "--output", tmp_path / "scored")
+    fitted, scored = (spark.read.parquet(str(tmp_path / name)) for name in ("fitted", "scored"))
+    assert rows(scored, "order_key", "prediction") == rows(fitted, "order_key", "predicted_seconds") != []
+
+
+def test_a_second_export_replaces_the_first_in_the_given_warehouse(spark, tiffin, tmp_path):
+    scenario, warehouse = with_parents(), tmp_path / "warehouse"
+    scenario.order("o1")
+    for event, cost in enumerate([100, 70]):
+        scenario.payment(event, "o1", line("p1", cost))
+        tiffin("run", scenario.write(tmp_path / f"sources{event}"), warehouse)
+        tiffin("query", warehouse, "sales_wide_export", "--output", tmp_path / f"shown{event}")
+    published = Warehouse(spark, str(warehouse)).published(WIDE_SALES)
+    assert rows(spark.read.parquet(published.path), "total_sum") == [(70,)]

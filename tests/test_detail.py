@@ -5,10 +5,10 @@ from datetime import timedelta
 import pytest
 
 from tests.scenario import NOON, Scenario, item, line, messy, with_parents
-from tests.support import frame, rows, stopping_at
+from tests.support import at, frame, rows, stopping_at
 from tiffin import DataQualityError, OnError, StagingOptions, run_detail, run_staging, tables
 from tiffin.operators.quality import accepted, rejected
-from tiffin.plans import detail, dimensions, sales
+from tiffin.plans import detail, dimensions, replays, sales
 from tiffin.plans.integrity import key_problems, verify_keys
 from tiffin.plans.views import Views
 from tiffin.storage.scratch import Scratch
@@ -77,17 +77,17 @@ def test_held_rows_load_once_their_parents_arrive_even_across_a_stop(warehouse):
         assert rows(warehouse.read(quarantine)) == []
 
 
-def test_messy_rows_in_three_random_waves_end_as_one_load_would(spark, large_warehouse):
+def test_messy_rows_in_three_random_waves_end_as_one_load_would(spark, warehouse):
     everything = messy(2)
     for wave in range(3):
         part = Scenario()
         part.tables = {name: records[wave::3] for name, records in everything.tables.items()}
-        load(large_warehouse, part)
+        load(warehouse, part)
 
     views = Views(spark, everything.sources(spark)).ready_for_sales()
     orders = dimensions.check_orders(views.parsed_orders, views.restaurants, views.users)
     # A product is active from the first load that saw it, so the facts are held to the stored products.
-    payments = sales.check_payments(views.parsed_payments, views.orders, large_warehouse.read(tables.DM_PRODUCTS))
+    payments = sales.check_payments(views.parsed_payments, views.orders, warehouse.read(tables.DM_PRODUCTS))
     expected = {
         tables.DM_USERS: views.users,
         tables.DM_RESTAURANTS: views.restaurants,
@@ -101,8 +101,10 @@ def test_messy_rows_in_three_random_waves_end_as_one_load_would(spark, large_war
     }
     for spec, one_load in expected.items():
         columns = [name for name in spec.layout.names if name in one_load.columns]
-        assert rows(large_warehouse.read(spec), *columns) == rows(one_load, *columns) != [], spec.name
-    assert not any(run.rows_read or run.rows_written for run in run_detail(large_warehouse))
+        assert rows(warehouse.read(spec), *columns) == rows(one_load, *columns) != [], spec.name
+    attributes = ("product_id", "product_name", "product_price", "restaurant_id")
+    assert set(rows(views.products, *attributes)) <= set(rows(warehouse.read(tables.DM_PRODUCTS), *attributes))
+    assert not any(run.rows_read or run.rows_written for run in run_detail(warehouse))
 
 
 def test_which_lines_of_a_payment_count(spark):
@@ -146,8 +148,55 @@ def test_a_new_row_that_shares_an_id_or_points_nowhere_fails_the_run(spark, ware
     verify_keys(warehouse, specs)
 
     warehouse.table(users).upsert(frame(spark, user_columns, [(1, "c")]))
-    with pytest.raises(DataQualityError, match="'subject': 'dm_users id', 'value': '1', 'owners': 2"):
+    with pytest.raises(DataQualityError, match="'subject': 'dm_users id', 'id': 1, 'key': '', 'owners': 2"):
         run_detail(warehouse, [detail.COURIERS])
     warehouse.table(orders).upsert(frame(spark, order_columns, [(3, "o3", 3)]))
     problems = key_problems([warehouse.table(spec) for spec in specs], {users.name: 1, orders.name: 1}, Scratch(spark))
-    assert rows(problems, "value", "owners") == [("1", 2), ("3", 0)]
+    assert rows(problems, "id", "owners") == [(1, 2), (3, 0)]
+
+
+def test_an_old_child_of_a_withdrawn_parent_fails_the_check(spark, warehouse):
+    restaurants, products = map(warehouse.table, specs := (tables.DM_RESTAURANTS, tables.DM_PRODUCTS))
+    restaurants.upsert(frame(spark, "id bigint, restaurant_id string", [(1, "r1"), (2, "r2"), (3, "r3")]))
+    products.upsert(frame(spark, "id bigint, product_id string, restaurant_ref bigint", [(1, "p1", 2)]))
+    verify_keys(warehouse, specs)
+    restaurants.restate(restaurants.read().where("id < 3"))
+    verify_keys(warehouse, specs)
+    restaurants.restate(restaurants.read().where("id < 2"))
+    with pytest.raises(DataQualityError, match="'subject': 'dm_restaurants id', 'id': 2, 'key': '', 'owners': 0"):
+        verify_keys(warehouse, specs)
+
+
+def test_products_follow_a_restaurant_that_is_withdrawn_and_returns(warehouse):
+    def stored():
+        load(warehouse, scenario)
+        products = rows(warehouse.read(tables.DM_PRODUCTS), "product_id", "product_price", "restaurant_id")
+        return products, rows(warehouse.read(tables.FCT_PRODUCT_SALES), "product_id", "total_sum")
+
+    scenario = with_parents()
+    scenario.restaurant("r2")
+    scenario.order("o1", item("shared", 100))
+    scenario.order("o2", item("shared", 120), item("own", 500), restaurant="r2", status="OPEN")
+    scenario.payment(1, "o1", line("shared", 100), line("own", 500))
+    with_both = [("own", 500, "r2"), ("shared", 120, "r2")], [("own", 500), ("shared", 100)]
+    assert stored() == with_both
+    scenario.restaurant("r2", None, LATER)
+    assert stored() == ([("shared", 100, "r1")], [("shared", 100)])
+    assert rows(warehouse.read(tables.REJECTED_ITEMS), "order_key", "reason") == [("o2", "unknown_restaurant")]
+    scenario.restaurant("r2", "Reopened", LATER + timedelta(days=1))
+    assert stored() == with_both
+
+
+def test_two_runs_pay_more_than_one_for_a_product_that_keeps_its_first_date(spark, tmp_path):
+    scenario, january = with_parents(), at("2025-01-15 12:00")
+    scenario.order("saved again", item("p1"), placed=january)
+    scenario.order("saved again", item("p1"), placed=january, saved=NOON)
+    scenario.payment(1, "saved again", line("p1", 100), made=january)
+    scenario.order("saved once", item("p2"), placed=january)
+    scenario.payment(2, "saved once", line("p2", 400), made=january)
+    scenario.restaurant("withdrawn")
+    scenario.restaurant("withdrawn", None, NOON)
+    scenario.order("orphaned", item("p3"), restaurant="withdrawn", placed=january)
+    scenario.payment(3, "orphaned", line("p3", 900), made=january)
+    register = replays.warehouse_incremental_run(spark, scenario.write(tmp_path))
+    assert rows(register, "payee_id", "reward_sum", "single_run_reward", "difference") == [("r1", 375, 300, 75)]

@@ -8,9 +8,10 @@ import pytest
 from tests.support import final_plan, settings
 from tiffin import Period, Sources
 from tiffin.catalog import QUERIES
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import lookup, matching
 from tiffin.operators.merge import latest_per_key
 from tiffin.plans import staging
+from tiffin.plans.marts import stored_order_totals
 from tiffin.storage.scratch import materialize
 from tiffin.storage.table import TableSpec
 
@@ -66,11 +67,26 @@ def test_ranked_reports_cut_each_group_down_before_the_shuffle(spark, loaded):
         assert re.search(r"WindowGroupLimit .*Partial", planned(QUERIES[name](spark, loaded.location.path)))
 
 
-def test_a_few_keys_are_fetched_from_a_large_table_by_range_and_without_a_shuffle(spark, large_warehouse):
-    table = large_warehouse.table(TableSpec("layer", "events", "id bigint, text string", key=("id",)))
-    for batch in (spark.range(1000), spark.range(1000, 1010)):
-        table.upsert(batch)
+def test_a_hot_user_among_the_wanted_keys_is_combined_before_the_join(spark):
+    users = spark.range(1000).toDF("user_id")
+    wanted = spark.range(0, 300_000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS user_id")
+    with settings(spark, CLUSTER_SIZED):
+        plan = final_plan(matching(users, wanted))
+    assert re.search(r"LeftSemi.*HashAggregate.*Exchange.*HashAggregate", plan, re.DOTALL)
+
+
+def test_a_few_keys_are_fetched_from_their_own_partitions_and_without_shuffling_the_table(spark, warehouse):
+    table = warehouse.table(TableSpec("layer", "events", "id bigint, day date, text string", ("id",), dated_by="day"))
+    for ids in (spark.range(1000), spark.range(1000, 1010)):
+        table.upsert(ids.selectExpr("id", "make_date(2025, id div 100 + 1, 1) AS day"))
+    assert "Join" not in planned(table.read())
+    found = table.rows_for(materialize(spark.range(990, 1005)))
+    assert {file.split("/")[-2] for file in found.inputFiles() if "=" in file} == {"dated=2025-10", "dated=2025-11"}
+    assert "BroadcastHashJoin" in final_plan(found) and found.count() == 15
+
+
+def test_the_period_of_a_mart_refresh_reaches_the_scans_of_orders_and_facts(spark, loaded):
+    totals = stored_order_totals(loaded, [Period.day(date(2025, 1, 20))])
+    assert {file.split("/")[-2] for file in totals.inputFiles()} == {"dated=2025-01"}
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(table.rows_for(materialize(spark.range(990, 1005))))
-    assert "GreaterThanOrEqual(id,990)" in plan
-    assert "hashpartitioning" not in plan
+        assert planned(totals).count("GreaterThanOrEqual(order_ts,2025-01-20") == 2

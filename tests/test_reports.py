@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
-from tests.scenario import Scenario
+from tests.scenario import Scenario, item, line, with_parents
 from tests.support import at, frame, rows
-from tiffin import DataQualityError, OnError
+from tiffin import DataQualityError, OnError, run_warehouse
 from tiffin.audits import drift, rejects
+from tiffin.audits import queries as audits
 from tiffin.reports import customers, products, statements, trips
 
 
@@ -68,3 +69,40 @@ def test_a_second_export_replaces_the_first_with_one_folder_per_month(spark, war
     assert rows(products.publish_wide_sales(warehouse, frame(spark, columns, sales))) == sales
     folders = warehouse.published(products.WIDE_SALES).children()
     assert sorted(folder.name for folder in folders) == ["order_month=2025-01", "order_month=2025-02"]
+
+
+def test_what_a_small_run_leaves_out_and_why(spark, warehouse):
+    scenario = with_parents()
+    scenario.courier("unrated")
+    scenario.courier("nameless", None)
+    scenario.courier("nameless", None)
+    for event, order in enumerate(["credited", "undelivered", "rated six", "by a stranger", "never rated"]):
+        scenario.order(order)
+        scenario.payment(event, order, line("p1"))
+    scenario.delivery("credited", "d1")
+    scenario.delivery("rated six", "d2", rate=6)
+    scenario.delivery("by a stranger", "d3", "stranger")
+    scenario.delivery("never rated", "d4", "unrated", rate=None)
+    scenario.order("odd lines", item("p1"), item(None), item("p2", "n/a"), status="OPEN")
+    scenario.order("elsewhere", restaurant="r9", status="OPEN")
+    run_warehouse(warehouse, scenario.sources(spark))
+
+    assert rows(audits.uncredited_orders(spark, warehouse.location.path), "order_key", "reason") == [
+        ("by a stranger", "unknown_courier"),
+        ("never rated", "no_rate"),
+        ("rated six", "rate_out_of_range"),
+        ("undelivered", "no_delivery"),
+    ]
+    assert rows(audits.rejected_items(spark, warehouse.location.path)) == [
+        ("elsewhere", -1, "unknown_restaurant", "r9"),
+        ("odd lines", 1, "missing_product_id", "r1"),
+        ("odd lines", 2, "missing_price", "r1"),
+    ]
+    assert rows(audits.quarantine_summary(spark, warehouse.location.path)) == [
+        ("courier_ledger", "no_rate", 1),
+        ("dm_deliveries", "rate_out_of_range", 1),
+        ("dm_products", "missing_price", 1),
+        ("dm_products", "missing_product_id", 1),
+        ("dm_products", "unknown_restaurant", 1),
+        ("stg_couriers", "missing_name", 1),
+    ]

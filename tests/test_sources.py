@@ -15,12 +15,14 @@ from pyspark import cloudpickle
 from tests.scenario import NOON
 from tests.support import at, frame, rows
 from tiffin import Period, tables
-from tiffin.plans import backfills, polling, staging
+from tiffin.audits.rejects import count_quarantined
+from tiffin.plans import backfills, exports, polling, staging
 from tiffin.sources import courier_service
 from tiffin.sources.bonus_database import read_bonus_table
 from tiffin.sources.courier_service import CourierService, ServiceError, http_transport, time_windows
 from tiffin.sources.raw import SCHEMAS
 from tiffin.sources.saved_cursors import read_cursors
+from tiffin.storage.scratch import Scratch
 
 THREE_DAYS = Period(date(2025, 3, 1), date(2025, 3, 4))
 COURIERS = [{"_id": f"c{n:02}", "name": "Rider"} for n in range(30)]
@@ -41,7 +43,9 @@ def service_of(deliveries, broken=()):
         reply = replies.get((start, offset))
         if isinstance(reply, Exception):
             raise reply
-        listed = [record for record in records[endpoint] if not start or start <= record["delivery_ts"] < asked["to"]]
+        listed = records[endpoint]
+        if "to" in asked:
+            listed = [record for record in listed if (start or "") <= record["delivery_ts"] < asked["to"]]
         return reply or json.dumps(listed[offset : offset + asked["limit"]])
 
     return CourierService(get, page_size=10, readers_per_window=2, connections=2)
@@ -65,7 +69,7 @@ def test_the_outbox_is_read_over_jdbc_in_ranges_and_polled_from_its_cursor(spark
     assert [(run.cursor, run.rows_read) for [run] in polls] == [(20, 1), (20, 0)]
 
 
-def test_an_export_is_staged_and_its_corrupt_lines_are_kept(warehouse, tmp_path):
+def test_an_export_is_staged_and_its_corrupt_lines_are_kept(spark, warehouse, tmp_path):
     old, new = (f'{{"_id": "o1", "update_ts": "2025-03-0{day} 10:00:00", "note": "щи"}}' for day in (1, 2))
     corrupt = {
         '{"_id": "o1", "update_ts": "2025-03-03 10:00:00"': "unreadable",
@@ -73,10 +77,26 @@ def test_an_export_is_staged_and_its_corrupt_lines_are_kept(warehouse, tmp_path)
         '{"_id": "o1", "update_ts": "tomorrow"}': "bad_update_ts",
     }
     (tmp_path / "orders.jsonl").write_text("\n".join([new, old, old, *corrupt, *corrupt]), encoding="utf-8")
-    staged = backfills.ingest_export(warehouse, str(tmp_path / "orders.jsonl"))
+    _, staged = exports.ingest_export(warehouse, str(tmp_path / "orders.jsonl"), staging.ORDERS, Scratch(spark))
     assert rows(staged) == [("o1", at("2025-03-02 10:00"), new, 3)]
-    quarantine = warehouse.read(backfills.CORRUPT_EXPORT_LINES)
+    quarantine = warehouse.read(exports.corrupt_lines(staging.ORDERS))
     assert rows(quarantine, "get_json_object(record, '$.object_value')", "reason") == sorted(corrupt.items())
+    assert rows(count_quarantined(warehouse)) == [("stg_orders_export", why, 1) for why in sorted(corrupt.values())]
+
+
+def test_an_export_is_resumed_after_its_cursor_and_its_finished_files(spark, warehouse, tmp_path):
+    def ingest(file=None, *documents):
+        lines = (json.dumps({"_id": key, "update_ts": f"2025-03-0{day} 10:00:00"}) for key, day in documents)
+        if file:
+            (export / file).write_text("\n".join([*lines, "corrupt"]))
+        run, _ = exports.ingest_export(warehouse, str(export), staging.USERS, Scratch(spark))
+        return run.rows_read, run.keys_inserted, run.keys_updated, str(run.cursor)
+
+    (export := tmp_path / "export").mkdir()
+    assert ingest("first [1] 50%.jsonl", ("u1", 1), ("u2", 2)) == (3, 2, 0, "2025-03-02 10:00:00")
+    assert ingest("second.jsonl", ("behind", 2), ("u1", 3), ("u3", 4)) == (3, 1, 1, "2025-03-04 10:00:00")
+    assert ingest() == (0, 0, 0, "2025-03-04 10:00:00")
+    assert warehouse.table(tables.STG_USERS).last_load == 2
 
 
 def test_windows_cover_a_period_without_running_over(spark):
@@ -100,15 +120,28 @@ def test_a_bad_page_fails_its_window_and_the_next_run_reads_only_that(spark, war
     assert staging.run_load(warehouse, staging.DELIVERIES, backfills.extracted_feed(warehouse)).rows_written == 26
 
 
-def test_a_poll_picks_up_late_ratings_and_stages_no_incomplete_snapshot(warehouse):
+def test_an_incomplete_snapshot_stages_nothing_and_does_not_stop_the_deliveries(warehouse):
     with pytest.raises(ServiceError, match="timed out"):
-        polling.poll_courier_service(warehouse, service_of(DELIVERIES, {(None, 20): OSError("timed out")}), THREE_DAYS)
-    assert [warehouse.read(spec).count() for spec in (tables.STG_COURIERS, tables.STG_DELIVERIES)] == [0, 26]
-
-    rated_again = [record | {"rate": 1} for record in DELIVERIES]
-    polling.poll_courier_service(warehouse, service_of(rated_again), Period.day(date(2025, 3, 2)))
+        polling.poll_courier_service(warehouse, service_of(DELIVERIES, {(None, 20): OSError("timed out")}), NOON)
+    assert [warehouse.read(spec).count() for spec in (tables.STG_COURIERS, tables.STG_DELIVERIES)] == [0, 25]
+    polling.poll_courier_service(warehouse, service_of(DELIVERIES), NOON)
     assert rows(warehouse.read(tables.STG_COURIERS), "id", "name") == [tuple(each.values()) for each in COURIERS]
-    assert rows(warehouse.read(tables.STG_DELIVERIES).where("rate = 1"), "order_id") == [("o25",)]
+
+
+def test_polls_catch_up_on_missed_and_failed_days_and_on_late_ratings(spark, warehouse):
+    def poll(now, deliveries, broken=()):
+        run, _ = polling.poll_deliveries(warehouse, service_of(deliveries, broken), Scratch(spark), at(now))
+        return run.rows_read, run.rows_written
+
+    unusable = DELIVERIES[0] | {"order_id": None}
+    assert poll("2025-03-01 23:00", [unusable, *DELIVERIES]) == (26, 25)
+    with pytest.raises(ServiceError, match="timed out"):
+        poll("2025-03-02 23:00", DELIVERIES, {("2025-03-01 00:00:00", 10): OSError("timed out")})
+    assert poll("2025-03-03 23:00", [unusable, *DELIVERIES]) == (27, 1)
+    assert poll("2025-04-06 23:00", [DELIVERIES[0] | {"rate": 1}, *DELIVERIES[1:]]) == (26, 1)
+    changed = warehouse.table(tables.STG_DELIVERIES).written_since(1)
+    assert rows(changed, "order_id", "rate") == [("o0", 1), ("o25", 5)]
+    assert warehouse.read(staging.DELIVERIES.quarantine).count() == 1
 
 
 def test_executors_can_fetch_pages_without_this_package(tmp_path):

@@ -22,6 +22,7 @@ SQL_NAMES = {
     "stream_product_sales": "fct_product_sales",
     "stream_settlement_report": "settlement_report",
     "stream_courier_ledger": "courier_ledger",
+    "stream_warehouse_run": "payout_register",
     "stream_payment_windows": "payment_windows",
     "stream_order_delivery_match": "order_delivery_matches",
     "stream_bonus_balance": "bonus_balances",

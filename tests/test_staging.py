@@ -37,13 +37,13 @@ def test_the_event_cursor_moves_past_quarantined_events(warehouse):
     assert stage(warehouse, staging.EVENTS, scenario).rows_read == 0
 
 
-def test_a_rescan_finds_rows_that_arrived_behind_the_cursor(large_warehouse):
+def test_a_rescan_finds_rows_that_arrived_behind_the_cursor(warehouse):
     scenario = Scenario()
     scenario.payment(10, "o1")
-    stage(large_warehouse, staging.EVENTS, scenario)
+    stage(warehouse, staging.EVENTS, scenario)
     scenario.payment(5, "o1")
-    assert stage(large_warehouse, staging.EVENTS, scenario).rows_written == 0
-    run = stage(large_warehouse, staging.EVENTS, scenario, rescan=True)
+    assert stage(warehouse, staging.EVENTS, scenario).rows_written == 0
+    run = stage(warehouse, staging.EVENTS, scenario, rescan=True)
     assert (run.cursor, run.rows_read, run.rows_written) == (10, 2, 1)
 
 

@@ -1,7 +1,8 @@
-"""Keyed tables, in the way small ones are written and in the way large ones are."""
+"""Keyed tables, journals, published results and scratch space."""
 
 import random
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,22 +12,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import Stop, frame, rows, stopping_at
-from tiffin import Warehouse
+from tiffin import Period, Warehouse
 from tiffin.storage.journal import Journal
 from tiffin.storage.scratch import Scratch
-from tiffin.storage.table import TableSpec, Written
+from tiffin.storage.table import PartitionBy, TableSpec, Written
 
 COLUMNS = "key int, version int, label string"
-SPEC = TableSpec("layer", "things", COLUMNS, key=("key",), version=("version",))
+# Version 0 lies in January 2025, version 1 in February and so on, so an update can move its row.
+SPEC = TableSpec("layer", "things", COLUMNS, ("key",), ("version",), dated_by="make_date(2025, version + 1, 15)")
 
 
-@pytest.fixture(params=["warehouse", "large_warehouse"])
-def any_warehouse(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_random_writes_behave_like_a_dictionary(spark, any_warehouse):
-    rng, table, expected = random.Random(7), any_warehouse.table(SPEC), {}
+@pytest.mark.parametrize("dated_by", [SPEC.dated_by, "make_date(2025, nullif(key % 4, 0), 1)", "NULL"])
+def test_random_writes_behave_like_a_dictionary(spark, warehouse, dated_by):
+    rng, table, expected = random.Random(7), warehouse.table(replace(SPEC, dated_by=dated_by)), {}
     for step in range(9):
         before, seen = dict(expected), table.last_load
         scope = range(rng.randrange(6), rng.randrange(14, 20))
@@ -49,57 +47,70 @@ def test_random_writes_behave_like_a_dictionary(spark, any_warehouse):
     assert rows(table.rows_for(wanted)) == [expected[key] for key in (8, 9, 12) if key in expected]
 
 
-def test_a_repeated_write_commits_nothing(spark, any_warehouse):
-    table, batch = any_warehouse.table(SPEC), frame(spark, COLUMNS, [(1, 1, "a")])
+def test_a_repeated_write_commits_nothing(spark, warehouse):
+    table, batch = warehouse.table(SPEC), frame(spark, COLUMNS, [(1, 1, "a")])
     table.upsert(batch)
     assert table.upsert(batch) == table.restate(batch) == table.upsert(batch.limit(0)) == Written()
-    assert (table.last_load, any_warehouse.superseded_folders()) == (1, [])
+    assert (table.last_load, warehouse.superseded_folders()) == (1, [])
 
 
-def test_kept_columns_stay_as_first_written(spark, any_warehouse):
-    table = any_warehouse.table(replace(SPEC, keep=("label",)))
+def test_kept_columns_stay_as_first_written(spark, warehouse):
+    table = warehouse.table(replace(SPEC, keep=("label",)))
     table.upsert(frame(spark, COLUMNS, [(1, 1, "first"), (2, 1, None)]))
     table.restate(frame(spark, COLUMNS, [(1, 2, "second"), (2, 2, "second"), (3, 2, "second")]))
     assert rows(table.read()) == [(1, 2, "first"), (2, 2, None), (3, 2, "second")]
 
 
-def test_readers_see_neither_failed_nor_later_writes(spark, any_warehouse):
-    table = any_warehouse.table(SPEC)
+def test_readers_see_neither_failed_nor_later_writes(spark, warehouse):
+    table = warehouse.table(SPEC)
     table.upsert(frame(spark, COLUMNS, [(1, 1, "old")]))
     opened, batch = table.read(), spark.range(0, 4, 1, 4).selectExpr("id AS key", "2 AS version", "'new' AS label")
     with pytest.raises(PySparkException, match="bad row"):
         table.upsert(batch.withColumn("label", F.expr("IF(key = 3, raise_error('bad row'), label)")))
-    with stopping_at(any_warehouse, "layer/things/journal", record=2):
+    with stopping_at(warehouse, "layer/things/journal", record=2):
         table.upsert(batch)
     assert rows(table.read()) == [(1, 1, "old")]
     assert table.upsert(batch) == Written(inserted=3, updated=1)
     assert rows(opened) == [(1, 1, "old")]
 
 
-def test_a_large_table_stores_only_changes_until_it_is_compacted(spark, large_warehouse):
-    table = large_warehouse.table(SPEC)
-    table.upsert(frame(spark, COLUMNS, [(key, 1, "a") for key in range(100)]))
-    base = set(table.read().inputFiles())
-    table.upsert(frame(spark, COLUMNS, [(5, 2, "b"), (6, 1, "a")]))
-    assert spark.read.parquet(*set(table.read().inputFiles()) - base).count() == 1
-
-    table.upsert(frame(spark, COLUMNS, [(6, 2, "b")]))
-    assert large_warehouse.superseded_folders() == []
-    table.upsert(frame(spark, COLUMNS, [(6, 2, "b")]))
-    assert table.read().count() == 100
-    assert rows(table.written_since(1)) == [(5, 2, "b"), (6, 2, "b")]
-    superseded = large_warehouse.superseded_folders()
-    assert len(superseded) == 3
+def test_a_write_leaves_the_files_of_other_months_alone(spark, warehouse):
+    def files(month):
+        return set(table.read([Period.month(2025, month)]).inputFiles())
+
+    table, records = warehouse.table(SPEC), [(0, 0, "a"), (1, 1, "a"), (2, 2, "a"), (3, 2, "a")]
+    table.upsert(frame(spark, COLUMNS, records))
+    january, february, march = map(files, (1, 2, 3))
+    table.restate(frame(spark, COLUMNS, [*records[:3], (3, 2, "b")]))
+    assert (files(1), files(2)) == (january, february) and not files(3) & march
+    assert table.months_changed_since(1) == {Period.month(2025, 3)}
+
+    table.upsert(frame(spark, COLUMNS, [(0, 3, "moved")]))
+    assert (files(1), files(2)) == (set(), february)
+    assert table.months_changed_since(2) == {Period.month(2025, 1), Period.month(2025, 4)}
+    assert rows(table.read()) == [(0, 3, "moved"), (1, 1, "a"), (2, 2, "a"), (3, 2, "b")]
+    superseded = warehouse.superseded_folders()
+    assert all(any(folder in file for folder in superseded) for file in january | march)
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
-def test_old_rows_show_the_default_of_an_added_column(spark, any_warehouse):
-    any_warehouse.table(SPEC).upsert(frame(spark, COLUMNS, [(1, 1, "old")]))
-    wider = any_warehouse.table(replace(SPEC, columns=f"{COLUMNS}, note string, tip int", defaults={"tip": "0"}))
+def test_a_table_keeps_the_partitioning_that_it_was_created_with(spark, warehouse):
+    spec = replace(SPEC, dated_by="make_date(2025, 1, key)")
+    Warehouse(spark, warehouse.location.path, PartitionBy.DAY).table(spec).ensure()
+    table = warehouse.table(spec)
+    table.upsert(frame(spark, COLUMNS, [(day, 1, "a") for day in (1, 2, 3)]))
+    second = table.read([Period.day(date(2025, 1, 2))])
+    assert rows(second) == [(2, 1, "a")] and len(second.inputFiles()) == 1
+    assert table.read([Period.month(2025, 1)]).count() == 3
+
+
+def test_old_rows_show_the_default_of_an_added_column(spark, warehouse):
+    warehouse.table(SPEC).upsert(frame(spark, COLUMNS, [(1, 1, "old")]))
+    wider = warehouse.table(replace(SPEC, columns=f"{COLUMNS}, note string, tip int", defaults={"tip": "0"}))
     wider.ensure()
     wider.ensure()
     wider.upsert(frame(spark, f"{COLUMNS}, tip int", [(2, 1, "new", None)]))
-    assert rows(any_warehouse.read(SPEC)) == [(1, 1, "old", None, 0), (2, 1, "new", None, None)]
+    assert rows(warehouse.read(SPEC)) == [(1, 1, "old", None, 0), (2, 1, "new", None, None)]
 
 
 def test_a_table_sees_commits_made_through_another_handle(spark, warehouse):

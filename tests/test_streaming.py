@@ -1,52 +1,58 @@
 """Every streaming job on shuffled, messy rows, killed in the middle of a batch and restarted."""
 
+from datetime import date, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.scenario import messy
-from tests.support import AS_IF_LARGE, arrow_table, in_background, in_order, rows, run_sql, stopping_at
-from tiffin import Warehouse, tables
-from tiffin.plans import staging
-from tiffin.plans.views import Views
+from tests.scenario import NOON, Scenario, line, messy, with_parents
+from tests.support import arrow_table, in_background, in_order, rows, run_sql, stopping_at
+from tiffin import Warehouse, run_warehouse, tables
+from tiffin.plans import detail, staging
+from tiffin.plans.marts import MARTS
+from tiffin.plans.payouts import payout_register
+from tiffin.plans.trial import load_through
 from tiffin.sources.raw import SCHEMAS
 from tiffin.sql_specs import sql_spec
-from tiffin.storage.scratch import materialize
-from tiffin.streaming import deliveries, orders, payments
+from tiffin.streaming import deliveries, layers, orders, payments
 from tiffin.streaming.micro_batches import ingest
 
-# By the name of the SQL for a table: the job that keeps it, the views that the job looks things up in, the table.
+# By the name of the SQL for a table: the job that keeps it, the loads that have run before the job, the table.
 JOBS = {
     "stg_bonus_events": (partial(ingest, load=staging.EVENTS), [], tables.STG_BONUS_EVENTS),
-    "rejected_payments": (payments.product_sales, ["orders", "products"], tables.REJECTED_PAYMENTS),
-    "settlement_report": (payments.settlements, ["orders", "products", "restaurants"], tables.SETTLEMENT_REPORT),
+    "rejected_payments": (layers.product_sales, [detail.ORDERS, detail.PRODUCTS], tables.REJECTED_PAYMENTS),
+    "settlement_report": (layers.settlements, [detail.ORDERS, detail.PRODUCTS], tables.SETTLEMENT_REPORT),
+    "courier_ledger": (layers.courier_ledger, [detail.SALES], tables.COURIER_LEDGER),
     "payment_windows": (payments.payment_windows, [], payments.PAYMENT_WINDOWS),
     "bonus_balances": (payments.bonus_balances, [], payments.BONUS_BALANCES),
     "order_headers": (orders.order_states, [], orders.ORDER_STATES),
     "order_delivery_matches": (orders.delivery_matches, [], orders.DELIVERY_MATCHES),
-    "courier_ledger": (deliveries.courier_ledger, ["order_totals", "couriers"], tables.COURIER_LEDGER),
     "courier_shifts": (deliveries.courier_shifts, [], deliveries.SHIFTS),
 }
 
 
+def land(landing, job, scenario, part, parts=1):
+    """Add every ``parts``-th row of the job's sources to a landing folder, as files named after ``part``."""
+    for source in job.sources:
+        files = landing / f"{source}.parquet"
+        files.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(SCHEMAS[source], scenario.tables[source][part % parts :: parts]), files / ".draft")
+        (files / ".draft").rename(files / f"{part}.parquet")
+
+
 def stop_and_restart(spark, folder, name):
     """The batches that the restarted job ran, the rows of its table, and those that the SQL gives."""
-    (make_job, lookups, table), scenario, landing = JOBS[name], messy(3), folder / "landing"
-    warehouse, views = Warehouse(spark, str(folder / "warehouse"), AS_IF_LARGE), Views(spark, scenario.sources(spark))
-    job = make_job(warehouse, *(materialize(getattr(views, view)) for view in lookups))
-
-    def land(part):
-        for source in job.sources:
-            files = landing / f"{source}.parquet"
-            files.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(SCHEMAS[source], scenario.tables[source][part::3]), files / f"{part}.parquet")
-
-    land(0)
-    land(1)
+    (make_job, earlier_loads, table), scenario, landing = JOBS[name], messy(3), folder / "landing"
+    job = make_job(warehouse := Warehouse(spark, str(folder / "warehouse")))
+    nothing_yet = {source: Scenario().sources(spark)[source] for source in job.sources}
+    load_through(warehouse, scenario.sources(spark).replacing(**nothing_yet), *earlier_loads)
+
+    land(landing, job, scenario, 0, 3)
+    land(landing, job, scenario, 1, 3)
     with stopping_at(warehouse, f"{table.layer}/{table.name}/journal", record=2):
         job.watch(str(landing), files_per_batch=1).awaitTermination()
-    land(2)
+    land(landing, job, scenario, 2, 3)
     restarted = job.watch(str(landing), files_per_batch=1)
     restarted.awaitTermination()
 
@@ -74,3 +80,35 @@ def test_a_stopped_replay_of_a_single_file_resumes(warehouse, tmp_path):
         job.replay(folder)
     shifts = job.replay(folder).read(deliveries.SHIFTS)
     assert rows(shifts) == in_order(run_sql(sql_spec("courier_shifts"), folder).fetchall())
+
+
+def test_a_running_stream_settles_an_order_that_a_batch_run_loads_after_its_payment(spark, warehouse, tmp_path):
+    job, early, later, parents = layers.settlements(warehouse), Scenario(), Scenario(), with_parents()
+    early.payment(1, "o1", line("p1", 400))
+    later.payment(2, "o2", line("p1", 100))
+    parents.order("o1")
+    parents.order("o2")
+    land(tmp_path, job, early, 0)
+    running = job.watch(str(tmp_path), files_per_batch=1, every=timedelta(milliseconds=100))
+    try:
+        running.processAllAvailable()
+        assert rows(warehouse.read(tables.REJECTED_PAYMENTS), "reason") == [("unknown_order",)]
+        load_through(warehouse, parents.sources(spark), detail.ORDERS, detail.PRODUCTS)
+        land(tmp_path, job, later, 1)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows(warehouse.read(tables.SETTLEMENT_REPORT), "orders_count", "orders_total_sum") == [(2, 500)]
+
+
+def test_a_streamed_change_of_date_moves_an_order_to_another_month_of_both_marts(spark, warehouse, tmp_path):
+    scenario, change = with_parents(), Scenario()
+    scenario.order("o1")
+    scenario.payment(1, "o1", line("p1", 4000))
+    scenario.delivery("o1", "d1")
+    run_warehouse(warehouse, scenario.sources(spark))
+    change.order("o1", placed=NOON + timedelta(days=31))
+    land(tmp_path, job := layers.everything(warehouse), change, 0)
+    job.watch(str(tmp_path), files_per_batch=1).awaitTermination()
+    register = rows(payout_register(*map(warehouse.read, MARTS)), "payee_id", "period_start", "reward_sum")
+    assert register == [("c1", date(2025, 4, 1), 400), ("r1", date(2025, 4, 1), 3000)]

@@ -31,7 +31,7 @@ def rejected_items(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of the sales facts: single lines, and whole events under position -1."""
     warehouse = loaded_through(spark, folder, detail.SALES, deliveries=False)
-    return warehouse.read(tables.REJECTED_PAYMENTS).drop("event_value")
+    return warehouse.read(tables.REJECTED_PAYMENTS).drop("event_value", "event_ts")
 
 
 def delivery_violations(spark: SparkSession, folder: str, on_error: OnError = OnError.QUARANTINE) -> DataFrame:
@@ -100,7 +100,9 @@ def payout_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def uncredited_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The paid orders for which no courier is paid, each with the cause: the detail behind the monthly gap."""
     views = sales_views(spark, folder)
-    return reconciliation.explain_uncredited(views.order_totals, views.order_deliveries, views.couriers)
+    return reconciliation.explain_uncredited(
+        views.order_totals, views.order_deliveries, views.staged_deliveries, views.couriers
+    )
 
 
 def payment_price_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tiffin.operators.history import as_of
 from tiffin.operators.joins import lookup
 from tiffin.operators.quality import rejected
 from tiffin.plans import parsing, payouts
-from tiffin.plans.dimensions import IS_DELIVERED
+from tiffin.plans.dimensions import IS_DELIVERED, RATE_IN_RANGE
 from tiffin.plans.tables import COURIER_LEDGER
 from tiffin.storage.scratch import materialize, materialize_all
 
@@ -69,15 +69,18 @@ def reconcile_marts(settlements: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def explain_uncredited(totals: DataFrame, order_deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
+def explain_uncredited(
+    totals: DataFrame, order_deliveries: DataFrame, staged_deliveries: DataFrame, couriers: DataFrame
+) -> DataFrame:
     """The order totals that are in no row of the ledger, each with a ``reason``.
 
-    That is ``no_delivery`` if the order has no usable delivery, ``unknown_courier``, or else the reason
-    for which its courier's month is withheld.
+    That is ``no_delivery`` if none is staged, ``rate_out_of_range`` if the order's delivery is quarantined
+    for its rating, ``unknown_courier``, or else the reason for which its courier's month is withheld.
     """
     deliveries = order_deliveries.select("order_key", "delivery_id", "courier_id", "rate", "tip_sum")
     orders = totals.select("order_key", "restaurant_id", "order_ts", "line_count", "total_sum")
-    orders = materialize(orders.join(deliveries, "order_key", "left"))
+    staged = staged_deliveries.selectExpr("order_id AS order_key", "true AS is_staged").distinct()
+    orders = materialize(orders.join(deliveries, "order_key", "left").join(staged, "order_key", "left"))
     withheld = rejected(payouts.check_ledger(orders.where(IS_DELIVERED), couriers))
     dated = orders.selectExpr("*", *payouts.LEDGER_MONTH)
     explained = lookup(dated, withheld.select(*COURIER_LEDGER.key, "reason"), COURIER_LEDGER.key).selectExpr(
@@ -86,9 +89,10 @@ def explain_uncredited(totals: DataFrame, order_deliveries: DataFrame, couriers:
         "courier_id",
         "order_ts",
         "total_sum",
-        """CASE WHEN delivery_id IS NULL THEN 'no_delivery'
-                WHEN courier_id IS NULL THEN 'unknown_courier'
-                ELSE reason END AS reason""",
+        f"""CASE WHEN is_staged IS NULL THEN 'no_delivery'
+                 WHEN delivery_id IS NULL THEN '{RATE_IN_RANGE.reason}'
+                 WHEN courier_id IS NULL THEN 'unknown_courier'
+                 ELSE reason END AS reason""",
     )
     return rejected(explained)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators import quality
 from tiffin.operators.quality import OnError
-from tiffin.plans import detail, dimensions, staging, tables
+from tiffin.plans import detail, dimensions, exports, staging, tables
 from tiffin.storage.warehouse import Warehouse
 
 # All that a delivery record must satisfy on its way through staging into the dimension.
@@ -17,6 +17,7 @@ DELIVERY_RULES = (*staging.DELIVERIES.rules, dimensions.RATE_IN_RANGE)
 
 QUARANTINES = (
     *(load.quarantine for load in (*staging.LOADS, *detail.LOADS) if load.quarantine),
+    *map(exports.corrupt_lines, exports.COLLECTIONS.values()),
     tables.WITHHELD_SETTLEMENTS,
     tables.WITHHELD_LEDGER,
 )
@@ -32,6 +33,9 @@ def validate_deliveries(feed: DataFrame, on_error: OnError = OnError.QUARANTINE)
 
 
 def count_quarantined(warehouse: Warehouse) -> DataFrame:
-    """How many rows each load is holding back at present, by ``job`` and ``reason``."""
+    """How many rows each load is holding back at present, by ``job`` and ``reason``.
+
+    The unit is the stored quarantine row: a raw record or export line counts once however often it came.
+    """
     held = (warehouse.read(spec).selectExpr(f"'{spec.name}' AS job", quality.REASON) for spec in QUARANTINES)
     return reduce(DataFrame.union, held).groupBy("job", quality.REASON).agg(F.expr("count(*) AS rows_held"))

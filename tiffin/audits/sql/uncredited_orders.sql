@@ -1,6 +1,7 @@
 SELECT
     order_key, totals.restaurant_id, placed.courier_id, totals.order_ts, total_sum,
-    CASE WHEN delivery_id IS NULL THEN 'no_delivery'
+    CASE WHEN order_key NOT IN (SELECT order_id FROM stg_deliveries) THEN 'no_delivery'
+         WHEN delivery_id IS NULL THEN 'rate_out_of_range'
          WHEN placed.courier_id IS NULL THEN 'unknown_courier'
          ELSE months.reason END AS reason
 FROM order_totals AS totals

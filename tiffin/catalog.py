@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +12,9 @@ from tiffin.audits import queries as audits
 from tiffin.models import queries as models
 from tiffin.plans import backlog, replays, staging
 from tiffin.plans import queries as loads
-from tiffin.plans.views import StoredViews
 from tiffin.reports import queries as reports
-from tiffin.storage.scratch import materialize
-from tiffin.streaming import deliveries, orders, payments
+from tiffin.storage.warehouse import Warehouse
+from tiffin.streaming import deliveries, layers, orders, payments
 from tiffin.streaming import queries as streams
 from tiffin.streaming.micro_batches import StreamJob, ingest
 
@@ -32,22 +32,21 @@ QUERIES: dict[str, Query] = {
     if _is_query(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# Jobs that look up dimensions see them as they were stored when the job started.
-STREAM_JOBS: dict[str, Callable[[StoredViews], StreamJob]] = {
-    "stage_events": lambda views: ingest(views.warehouse, staging.EVENTS),
-    "stage_restaurants": lambda views: ingest(views.warehouse, staging.RESTAURANTS),
-    "stage_orders": lambda views: ingest(views.warehouse, staging.ORDERS),
-    "stage_users": lambda views: ingest(views.warehouse, staging.USERS),
-    "stage_couriers": lambda views: ingest(views.warehouse, staging.COURIERS),
-    "stage_deliveries": lambda views: ingest(views.warehouse, staging.DELIVERIES),
-    "product_sales": lambda views: payments.product_sales(views.warehouse, views.orders, views.products),
-    "settlements": lambda views: payments.settlements(views.warehouse, views.orders, views.products, views.restaurants),
-    "payment_windows": lambda views: payments.payment_windows(views.warehouse),
-    "bonus_balances": lambda views: payments.bonus_balances(views.warehouse),
-    "order_states": lambda views: orders.order_states(views.warehouse),
-    "delivery_matches": lambda views: orders.delivery_matches(views.warehouse),
-    "courier_ledger": lambda views: deliveries.courier_ledger(
-        views.warehouse, materialize(views.order_totals), views.couriers
-    ),
-    "courier_shifts": lambda views: deliveries.courier_shifts(views.warehouse),
+STREAM_JOBS: dict[str, Callable[[Warehouse], StreamJob]] = {
+    "stage_events": partial(ingest, load=staging.EVENTS),
+    "stage_restaurants": partial(ingest, load=staging.RESTAURANTS),
+    "stage_orders": partial(ingest, load=staging.ORDERS),
+    "stage_users": partial(ingest, load=staging.USERS),
+    "stage_couriers": partial(ingest, load=staging.COURIERS),
+    "stage_deliveries": partial(ingest, load=staging.DELIVERIES),
+    "product_sales": layers.product_sales,
+    "settlements": layers.settlements,
+    "courier_ledger": layers.courier_ledger,
+    "trade": layers.trade,
+    "everything": layers.everything,
+    "payment_windows": payments.payment_windows,
+    "bonus_balances": payments.bonus_balances,
+    "order_states": orders.order_states,
+    "delivery_matches": orders.delivery_matches,
+    "courier_shifts": deliveries.courier_shifts,
 }

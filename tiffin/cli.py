@@ -11,22 +11,24 @@ from dataclasses import asdict, is_dataclass
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.catalog import QUERIES, STREAM_JOBS
 from tiffin.functions.times import Period
+from tiffin.models.scoring import MODEL_INPUTS, predict
 from tiffin.operators.quality import DataQualityError, OnError
 from tiffin.plans import staging
-from tiffin.plans.backfills import ingest_export
 from tiffin.plans.detail import run_detail
+from tiffin.plans.exports import COLLECTIONS, ingest_export
 from tiffin.plans.full_run import run_warehouse
-from tiffin.plans.marts import refresh_marts
+from tiffin.plans.marts import refresh_changed_months, refresh_marts
 from tiffin.plans.payouts import Grain
-from tiffin.plans.polling import poll_bonus_database, poll_courier_service
-from tiffin.plans.views import StoredViews
+from tiffin.plans.polling import CORRECTION_PERIOD, poll_bonus_database, poll_courier_service
 from tiffin.session import build_session
 from tiffin.sources.courier_service import CourierService, ServiceError, http_transport
 from tiffin.sources.raw import Sources
+from tiffin.storage.scratch import Scratch
+from tiffin.storage.table import PartitionBy
 from tiffin.storage.warehouse import Warehouse
 
 # A command returns what it has to report, which is printed as JSON.
@@ -38,7 +40,6 @@ _FOLDERS = {
     "folder": "a warehouse or a source folder",
     "export": "file or folder with one JSON document per line",
 }
-_COLLECTIONS = {"restaurants": staging.RESTAURANTS, "orders": staging.ORDERS, "users": staging.USERS}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -57,12 +58,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> object:
     """Run every layer, from the sources to both payout marts."""
-    return run_warehouse(Warehouse(spark, args.warehouse), Sources.from_folder(spark, args.sources), args.on_error)
+    return run_warehouse(_warehouse(spark, args), Sources.from_folder(spark, args.sources), args.on_error)
 
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> object:
     """Copy what is new in the sources into the staging layer."""
-    warehouse, sources = Warehouse(spark, args.warehouse), Sources.from_folder(spark, args.sources)
+    warehouse, sources = _warehouse(spark, args), Sources.from_folder(spark, args.sources)
     loads = staging.SYSTEMS[args.system] if args.system else staging.LOADS
     options = staging.StagingOptions(args.on_error, args.batch_size, args.rescan, args.run_date)
     return staging.run_staging(warehouse, sources, loads, options)
@@ -70,67 +71,86 @@ def stage(spark: SparkSession, args: argparse.Namespace) -> object:
 
 def poll(spark: SparkSession, args: argparse.Namespace) -> object:
     """Stage straight from the bonus database or the courier service."""
-    warehouse, settings = Warehouse(spark, args.warehouse), json.loads(args.settings.read_text())[args.system]
+    warehouse, settings = _warehouse(spark, args), json.loads(args.settings.read_text())[args.system]
     if args.system == "bonus":
         return poll_bonus_database(warehouse, settings["connection"], settings["tables"], args.on_error)
     service = CourierService(http_transport(settings["url"], settings.get("headers", {})))
-    end = args.run_date + timedelta(days=1)
-    return poll_courier_service(warehouse, service, Period(end - timedelta(days=args.days), end), args.on_error)
+    return poll_courier_service(warehouse, service, args.until, timedelta(days=args.look_back), args.on_error)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> object:
-    """Stage a JSON Lines export of restaurants, orders or users."""
-    staged = ingest_export(Warehouse(spark, args.warehouse), args.export, _COLLECTIONS[args.collection])
-    return {"documents": staged.count()}
+    """Stage what is new in a JSON Lines export of restaurants, orders or users."""
+    with Scratch(spark) as scratch:
+        report, _ = ingest_export(_warehouse(spark, args), args.export, COLLECTIONS[args.collection], scratch)
+    return report
 
 
 def detail(spark: SparkSession, args: argparse.Namespace) -> object:
     """Bring the dimensions and the sales facts up to date with the staging layer."""
-    return run_detail(Warehouse(spark, args.warehouse), on_error=args.on_error, verify=args.verify)
+    return run_detail(_warehouse(spark, args), on_error=args.on_error, verify=args.verify)
 
 
 def marts(spark: SparkSession, args: argparse.Namespace) -> object:
-    """Recompute the payout marts from the detail layer, for all history or for one period."""
-    return refresh_marts(Warehouse(spark, args.warehouse), args.period, grain=args.grain, on_error=args.on_error)
+    """Recompute the payout marts from the detail layer, for all history, one period or the changed months."""
+    refresh, periods = refresh_changed_months if args.changed else refresh_marts, [args.period] if args.period else []
+    return refresh(_warehouse(spark, args), *periods, grain=args.grain, on_error=args.on_error)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the files that land in a source folder."""
-    job = STREAM_JOBS[args.job](StoredViews(Warehouse(spark, args.warehouse)))
+    job = STREAM_JOBS[args.job](_warehouse(spark, args))
     job.watch(args.sources, args.files_per_batch, args.every).awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or save a table, an audit, a report or the output of a model."""
-    rows = QUERIES[args.name](spark, args.folder, **_query_parameters(args.name, args.parameters))
-    if args.output:
-        rows.write.format(args.format).option("header", "true").save(args.output)
-    else:
-        rows.show(truncate=40)
+    _deliver(QUERIES[args.name](spark, args.folder, **_query_parameters(args.name, args.parameters)), args)
+
+
+def score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a model that is published in the warehouse, without fitting it again."""
+    _deliver(predict(_warehouse(spark, args), args.model, args.orders or args.warehouse, args.since), args)
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> object:
     """Report the cursor and the row counts of each load's last run."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     return {job: warehouse.progress(job).latest()[1] for job in warehouse.jobs()}
 
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> object:
     """List the data folders that no table uses any more. Nothing is deleted."""
-    return Warehouse(spark, args.warehouse).superseded_folders()
+    return _warehouse(spark, args).superseded_folders()
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.format(args.format).option("header", "true").save(args.output)
+    else:
+        rows.show(truncate=40)
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, PartitionBy[args.partition_by.upper()])
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tiffin", description=__doc__)
+    parser.add_argument("--partition-by", choices=("month", "day"), default="month", help="for tables yet to be made")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Command, *folders: str, checks_rows: bool = False) -> argparse.ArgumentParser:
+    def add(
+        command: Command, *folders: str, checks_rows: bool = False, gives_rows: bool = False
+    ) -> argparse.ArgumentParser:
         sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         for folder in folders:
             sub.add_argument(folder, help=_FOLDERS[folder])
         if checks_rows:
             sub.add_argument("--on-error", type=OnError, choices=list(OnError), default=OnError.QUARANTINE)
+        if gives_rows:
+            sub.add_argument("--output", help="a new folder for all rows; without it the first few are shown")
+            sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
         return sub
 
     add(run, "sources", "warehouse", checks_rows=True)
@@ -144,11 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(poll, "warehouse", checks_rows=True)
     sub.add_argument("system", choices=("bonus", "courier"))
     sub.add_argument("settings", type=Path, help="JSON file that says how to reach each system")
-    sub.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="the last day to fetch")
-    sub.add_argument("--days", type=int, default=1, help="how many days of deliveries to fetch")
+    sub.add_argument("--until", type=datetime.fromisoformat, help="fetch deliveries made before this time, not now")
+    sub.add_argument("--look-back", type=int, default=CORRECTION_PERIOD.days, help="days to read again for corrections")
 
     sub = add(ingest, "export", "warehouse")
-    sub.add_argument("collection", choices=_COLLECTIONS)
+    sub.add_argument("collection", choices=COLLECTIONS)
 
     sub = add(detail, "warehouse", checks_rows=True)
     sub.add_argument("--skip-key-checks", dest="verify", action="store_false", help="do not verify keys afterwards")
@@ -157,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     period = sub.add_mutually_exclusive_group()
     period.add_argument("--month", dest="period", type=_month, metavar="YYYY-MM")
     period.add_argument("--day", dest="period", type=_day, metavar="YYYY-MM-DD", help="leaves the ledger alone")
+    period.add_argument("--changed", action="store_true", help="the months that changed since this last ran")
     sub.add_argument("--grain", type=Grain, choices=list(Grain), default=Grain.ORDER, help=Grain.__doc__)
 
     sub = add(stream, "sources", "warehouse")
@@ -164,13 +185,16 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-batch", type=int, default=1000)
     sub.add_argument("--every", type=_minutes, metavar="MINUTES", help="keep running instead of stopping")
 
-    sub = add(query, "folder")
+    sub = add(query, "folder", gives_rows=True)
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
     sub.epilog = "\n".join(map(_described, QUERIES))
     sub.add_argument("name", choices=QUERIES, metavar="name", help="one of the names below")
     sub.add_argument("parameters", nargs="*", metavar="parameter=value", help="such as cap=50 or period=2025-02")
-    sub.add_argument("--output", help="a new folder for all rows; without it the first few are shown")
-    sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+
+    sub = add(score, "warehouse", gives_rows=True)
+    sub.add_argument("model", choices=MODEL_INPUTS)
+    sub.add_argument("--orders", help="a warehouse or source folder to score instead of this warehouse")
+    sub.add_argument("--since", type=datetime.fromisoformat, default=datetime.min, help="only orders placed from then")
 
     add(status, "warehouse")
     add(superseded, "warehouse")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -91,3 +93,8 @@ class Period:
     def contains(self, moment: Column) -> Column:
         """Whether a date or time lies in the period."""
         return (moment >= time_literal(self.start)) & (moment < time_literal(self.end))
+
+
+def in_any(periods: Iterable[Period], moment: Column) -> Column:
+    """Whether a date or time lies in one of the periods."""
+    return reduce(lambda so_far, period: so_far | period.contains(moment), periods, F.lit(False))

@@ -1,4 +1,8 @@
-"""Each model fitted on a warehouse or a source folder. What it publishes goes to a temporary warehouse."""
+"""Each model fitted on a warehouse or a source folder.
+
+The fit and its held-out figures are kept in the warehouse ``target``, by default in the given warehouse.
+A fit on a source folder without a target is a trial, and is gone when the application ends.
+"""
 
 from __future__ import annotations
 
@@ -13,20 +17,29 @@ from tiffin.reports.queries import delivery_trips
 from tiffin.storage.warehouse import Warehouse
 
 
-def delivery_time_model(spark: SparkSession, folder: str, training_end: datetime = TRAINING_END) -> DataFrame:
+def delivery_time_model(
+    spark: SparkSession, folder: str, training_end: datetime = TRAINING_END, target: str = ""
+) -> DataFrame:
     """True and predicted waits of the held-out trips, from restaurant, courier, hour and order size."""
-    return outcomes.score_waits(Warehouse.temporary(spark), delivery_trips(spark, folder), training_end)
+    warehouse = Warehouse.for_results(spark, folder, target)
+    return outcomes.score_waits(warehouse, delivery_trips(spark, folder), training_end)
 
 
-def low_rating_model(spark: SparkSession, folder: str, training_end: datetime = TRAINING_END) -> DataFrame:
+def low_rating_model(
+    spark: SparkSession, folder: str, training_end: datetime = TRAINING_END, target: str = ""
+) -> DataFrame:
     """The held-out trips with their probability of a rating that would pull a courier's tier down."""
-    return outcomes.score_ratings(Warehouse.temporary(spark), delivery_trips(spark, folder), training_end)
+    warehouse = Warehouse.for_results(spark, folder, target)
+    return outcomes.score_ratings(warehouse, delivery_trips(spark, folder), training_end)
 
 
-def order_cancellation_model(spark: SparkSession, folder: str, training_end: datetime = TRAINING_END) -> DataFrame:
+def order_cancellation_model(
+    spark: SparkSession, folder: str, training_end: datetime = TRAINING_END, target: str = ""
+) -> DataFrame:
     """The held-out orders, open ones included, with their probability of being cancelled."""
     headers = open_views(spark, folder).parsed_orders
-    return outcomes.score_cancellations(Warehouse.temporary(spark), headers, training_end)
+    warehouse = Warehouse.for_results(spark, folder, target)
+    return outcomes.score_cancellations(warehouse, headers, training_end)
 
 
 def courier_rating_adjusted(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,20 +47,27 @@ def courier_rating_adjusted(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.adjusted_ratings(delivery_trips(spark, folder))
 
 
-def restaurant_demand_forecast(spark: SparkSession, folder: str, training_end: datetime = TRAINING_END) -> DataFrame:
+def restaurant_demand_forecast(
+    spark: SparkSession, folder: str, training_end: datetime = TRAINING_END, target: str = ""
+) -> DataFrame:
     """Each restaurant's forecast and actual closed orders per day, for the four held-out weeks."""
     orders = open_views(spark, folder).closed_orders
-    return demand.forecast_demand(Warehouse.temporary(spark), orders, training_end.date())
+    warehouse = Warehouse.for_results(spark, folder, target)
+    return demand.forecast_demand(warehouse, orders, training_end.date())
 
 
-def product_recommendations(spark: SparkSession, folder: str, training_end: datetime = TRAINING_END) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, folder: str, training_end: datetime = TRAINING_END, target: str = ""
+) -> DataFrame:
     """Five new products for every customer of the training period."""
-    return recommendations.recommend(Warehouse.temporary(spark), sales_views(spark, folder).closed_sales, training_end)
+    warehouse = Warehouse.for_results(spark, folder, target)
+    return recommendations.recommend(warehouse, sales_views(spark, folder).closed_sales, training_end)
 
 
-def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+def customer_segments(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """Every paying customer with their recency, orders, spend and one of five segments."""
-    return segments.segment_customers(Warehouse.temporary(spark), sales_views(spark, folder).order_totals)
+    warehouse = Warehouse.for_results(spark, folder, target)
+    return segments.segment_customers(warehouse, sales_views(spark, folder).order_totals)
 
 
 def payout_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,17 +25,9 @@ def lookup(rows: DataFrame, parents: DataFrame, key: str | Sequence[str], how: s
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all of its columns."""
-    return lookup(rows, keys, keys.columns, "left_semi").selectExpr(*(f"`{name}`" for name in rows.columns))
+    """The rows that agree with some row of ``keys`` in all of its columns.
 
-
-def within_bounds(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that lie between the least and the greatest value of each column of ``keys``.
-
-    The bounds are found at once and reach the scan as literals. Where keys grow over time, as event
-    ids and document ids tend to, Parquet statistics then skip all history that a batch does not touch.
+    Spark cannot split the right side of a semi join, so repeats of a key are combined before they get there.
     """
-    bounds = keys.selectExpr(*(f"array(string(min(`{name}`)), string(max(`{name}`)))" for name in keys.columns))
-    for column, ends in zip(keys.schema, bounds.first(), strict=True):
-        rows = rows.where(F.col(column.name).between(*(F.lit(end).cast(column.dataType) for end in ends)))
-    return rows
+    found = lookup(rows, keys.distinct(), keys.columns, "left_semi")
+    return found.selectExpr(*(f"`{name}`" for name in rows.columns))

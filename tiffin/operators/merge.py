@@ -68,9 +68,11 @@ def merge(
     ``stored`` has the batch's columns, the audit columns and ``_restated``. A restated row takes
     the batch's values, or is marked deleted if the batch lacks it. Any other row yields only to a
     batch row whose ``version`` is at least its own. Columns in ``keep`` stay as first written.
+    Any further columns of ``stored`` are passed through, as nulls for new keys.
     """
     values = [name for name in batch.columns if name not in key]
-    old = stored.selectExpr(*_quoted(key), f"struct({_listed([*values, *AUDIT_LAYOUT.names, RESTATED])}) AS old")
+    further = [name for name in stored.columns if name not in (*batch.columns, *AUDIT_LAYOUT.names, RESTATED)]
+    old = stored.selectExpr(*_quoted(key), f"struct(* EXCEPT ({_listed(key)})) AS old")
     new = batch.selectExpr(*_quoted(key), f"struct({_listed(values)}) AS new")
     stale = f"struct({_listed(version, 'new')}) < struct({_listed(version, 'old')})" if version else "false"
     change = f"""
@@ -93,6 +95,7 @@ def merge(
             f"IF({CHANGE} = 'unchanged', old.{LAST_LOAD}, {load}) AS {LAST_LOAD}",
             f"IF({CHANGE} = 'unchanged', old.{DELETED}, {CHANGE} = 'deleted') AS {DELETED}",
             CHANGE,
+            *(f"old.{name}" for name in _quoted(further)),
         )
     )
 

@@ -1,63 +1,30 @@
-"""Bulk intake of history: exported order documents, and deliveries paged out of the courier service."""
+"""Bulk intake of delivery history, paged out of the courier service window by window."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.documents import parse_documents
 from tiffin.functions.money import MONEY_TOTAL
 from tiffin.operators.cursors import batch_bound, is_after, up_to
-from tiffin.operators.quality import accepted, rejected
-from tiffin.plans import staging, tables
-from tiffin.plans.staging import StagingLoad
-from tiffin.session import concurrently
 from tiffin.sources.courier_service import WINDOW, CourierService, ServiceError
-from tiffin.sources.document_exports import read_export
 from tiffin.sources.raw import SCHEMAS
-from tiffin.storage.scratch import Scratch, materialize
+from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
 
-CORRUPT_EXPORT_LINES = tables.raw_quarantine("document_exports")
 EXTRACTED_DELIVERIES = TableSpec(
     "landing",
     "deliveries",
     f"window_from string, window_to string, record_no bigint, {SCHEMAS['delivery_feed']}",
     key=(*WINDOW, "record_no"),
+    dated_by="window_from",
 )
 FINISHED_WINDOWS = TableSpec(
     "landing", "delivery_windows", "window_from string, window_to string, pages bigint", key=tuple(WINDOW)
 )
 
 
-def ingest_export(warehouse: Warehouse, path: str, load: StagingLoad = staging.ORDERS) -> DataFrame:
-    """Stage a JSON Lines export of one collection of the order system, and quarantine its corrupt lines.
-
-    The load's cursor is neither used nor moved. Returns the stored document of each key in the
-    export, with the number of ``versions`` that the export held of it.
-    """
-    table = warehouse.table(load.table)
-    with Scratch(warehouse.spark) as scratch:
-        lines = scratch.keep(read_export(warehouse.spark, path))
-        documents = load.pending(accepted(lines))
-        if load is staging.RESTAURANTS:
-            documents = _with_name_and_menu_size(documents)
-        corrupt = staging.with_record(rejected(lines), ["object_value"])
-        versions, *_ = concurrently(
-            warehouse.spark,
-            lambda: materialize(documents.groupBy("object_id").agg(F.expr("count(*) AS versions"))),
-            lambda: table.upsert(load.table.latest(documents)),
-            lambda: warehouse.table(CORRUPT_EXPORT_LINES).upsert(corrupt.distinct()),
-        )
-    return table.read().join(versions, "object_id")
-
-
-def _with_name_and_menu_size(restaurants: DataFrame) -> DataFrame:
-    parsed = parse_documents(restaurants, "object_value", "name: string, menu: array<struct<id: string>>")
-    return parsed.selectExpr("* EXCEPT (document)", "document.name", "array_size(document.menu) AS menu_size")
-
-
 def extract_deliveries(
     warehouse: Warehouse, service: CourierService, windows: DataFrame, windows_per_commit: int = 500
 ) -> None:

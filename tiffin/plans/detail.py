@@ -1,17 +1,18 @@
 """The detail layer: incremental loads of the dimensions and the sales facts.
 
 Rows that lack a parent wait in their load's quarantine and are recomputed when that parent arrives.
-When a restaurant, user or order is withdrawn, its orders and payments go back there.
+When a restaurant, user, product or order is withdrawn, the rows that need it go back there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup, matching
 from tiffin.operators.quality import OnError, accepted, rejected
@@ -24,13 +25,13 @@ from tiffin.storage.warehouse import Warehouse
 
 
 def _parsed_orders(run: Increment) -> Batch:
-    staged = run.new(tables.STG_ORDERS)
-    return Batch(parsing.parse_orders(staged), staged.selectExpr("object_id AS order_key"))
+    keys = run.new_keys(tables.STG_ORDERS, "object_id AS order_key")
+    return Batch(parsing.parse_orders(run.new(tables.STG_ORDERS)), keys)
 
 
 def _parsed_payments(run: Increment) -> Batch:
-    staged = run.new(tables.STG_BONUS_EVENTS)
-    return Batch(parsing.parse_payments(staged), staged.selectExpr("id AS event_id"))
+    keys = run.new_keys(tables.STG_BONUS_EVENTS, "id AS event_id")
+    return Batch(parsing.parse_payments(run.new(tables.STG_BONUS_EVENTS)), keys)
 
 
 def _users(run: Increment) -> Batch:
@@ -50,7 +51,8 @@ def _timestamps(run: Increment) -> Batch:
     """Times are only ever added."""
     orders = run.new(tables.PARSED_ORDERS)
     bad_times = rejected(dimensions.check_order_times(orders))
-    return Batch(dimensions.timestamps(orders), rejected=bad_times, rechecked=orders.select("order_key"))
+    times = run.scratch.keep(dimensions.timestamps(orders))
+    return Batch(times, rejected=bad_times, rechecked=orders.select("order_key"))
 
 
 def _couriers(run: Increment) -> Batch:
@@ -59,55 +61,83 @@ def _couriers(run: Increment) -> Batch:
 
 def _deliveries(run: Increment) -> Batch:
     """A changed record competes again with those of the same delivery under other orders."""
-    keys = run.new(tables.STG_DELIVERIES).select("delivery_id")
+    keys = run.new_keys(tables.STG_DELIVERIES, "delivery_id")
     staged = run.keep_needed(tables.STG_DELIVERIES, keys)
-    return Batch(dimensions.deliveries(staged), keys, rejected(dimensions.check_deliveries(staged)), keys)
+    deliveries = run.scratch.keep(dimensions.deliveries(staged))
+    return Batch(deliveries, keys, rejected(dimensions.check_deliveries(staged)), keys)
 
 
 def _products(run: Increment) -> Batch:
-    """Changed orders, and those that were waiting for their restaurant, add or update products."""
+    """Changed orders, and those whose restaurant came or went, add, update or withdraw products."""
     keys = run.new(tables.PARSED_ORDERS).select("order_key")
     if not run.is_first:
-        held = matching(run.ever(tables.REJECTED_ITEMS), run.came_or_went(tables.DM_RESTAURANTS))
-        keys = _order_keys(run, keys, held)
+        held = run.children(run.ever(tables.REJECTED_ITEMS), run.came_or_went(tables.DM_RESTAURANTS))
+        orphaned = run.children(run.all(tables.PARSED_ORDERS), run.went(tables.DM_RESTAURANTS))
+        keys = _order_keys(run, keys, held, orphaned)
     orders, restaurants = run.keep_needed(tables.PARSED_ORDERS, keys), run.all(tables.DM_RESTAURANTS)
     products = run.scratch.keep(dimensions.products(orders, restaurants))
-    return Batch(products, rejected=dimensions.rejected_items(orders, restaurants), rechecked=keys)
+    set_aside = {"rejected": dimensions.rejected_items(orders, restaurants), "rechecked": keys}
+    if run.is_first or (unfounded := _unfounded_products(run, keys, products)).isEmpty():
+        return Batch(products, **set_aside)
+
+    # These fall back on their best remaining line. One that has none stays for as long as its restaurant does.
+    ids = unfounded.select("product_id")
+    derived = run.scratch.keep(dimensions.products(run.all(tables.PARSED_ORDERS), restaurants, only=ids))
+    staying = matching(unfounded, restaurants.select("restaurant_id")).join(derived, "product_id", "left_anti")
+    rows = products.join(ids, "product_id", "left_anti").unionByName(derived).unionByName(staying.drop("id"))
+    return Batch(run.scratch.keep(rows), ids, **set_aside)
+
+
+def _unfounded_products(run: Increment, order_keys: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored products whose order line or restaurant is gone, and that no ``fresh`` line supersedes."""
+    stored, version = run.all(tables.DM_PRODUCTS), F.struct(*tables.DM_PRODUCTS.version)
+    doubtful = matching(stored, order_keys.toDF("seen_in_order"))
+    doubtful = doubtful.union(run.children(stored, run.went(tables.DM_RESTAURANTS))).distinct()
+    compared = doubtful.join(fresh.select("product_id", version.alias("fresh")), "product_id", "left")
+    return run.scratch.keep(compared.where(F.isnull("fresh") | (F.col("fresh") < version)).drop("fresh"))
 
 
 def _orders(run: Increment) -> Batch:
     """Each affected order has all five of its references resolved afresh."""
     keys = run.all(tables.PARSED_ORDERS).select("order_key") if run.is_first else _affected_orders(run)
-    orders, records = concurrently(
+    orders, records, documents = concurrently(
         run.warehouse.spark,
         lambda: run.keep_needed(tables.PARSED_ORDERS, keys),
         lambda: run.keep_needed(tables.STG_DELIVERIES, keys.toDF("order_id")),
+        lambda: run.needed(tables.STG_ORDERS, keys.toDF("object_id")),
+    )
+    users, times, known_deliveries = concurrently(
+        run.warehouse.spark,
+        lambda: run.needed(tables.DM_USERS, orders.select("user_id")),
+        lambda: run.needed(tables.DM_TIMESTAMPS, orders.selectExpr("order_ts AS ts")),
+        lambda: run.needed(tables.DM_DELIVERIES, records.select("delivery_id")),
     )
-    users = run.needed(tables.DM_USERS, orders.select("user_id"))
-    times = run.needed(tables.DM_TIMESTAMPS, orders.selectExpr("order_ts AS ts"))
-    known_deliveries = run.needed(tables.DM_DELIVERIES, records.select("delivery_id"))
     deliveries = dimensions.order_deliveries(records, known_deliveries, run.all(tables.DM_COURIERS))
 
     checked = dimensions.check_orders(orders, run.all(tables.DM_RESTAURANTS), users)
     checked = lookup(checked, times.selectExpr("ts AS order_ts", "id AS timestamp_ref"), "order_ts")
     checked = run.scratch.keep(checked.join(deliveries.drop("delivery_ts", "rate", "tip_sum"), "order_key", "left"))
-    texts = run.needed(tables.STG_ORDERS, keys.toDF("object_id")).selectExpr("object_id AS order_key", "object_value")
+    texts = documents.selectExpr("object_id AS order_key", "object_value")
     return Batch(accepted(checked), keys, rejected(checked), keys, texts)
 
 
 def _affected_orders(run: Increment) -> DataFrame:
-    """Orders that changed themselves, or whose restaurant, user, delivery or courier did."""
-    parents = ["order_key", "restaurant_id", "user_id"]
-    seen = run.ever(tables.DM_ORDERS).select(parents).union(run.ever(tables.REJECTED_ORDERS).select(parents))
+    """Orders that changed themselves, or whose restaurant, user, delivery or courier did.
+
+    A parent that came concerns only held orders. Loaded ones are searched only if a parent went.
+    """
+    held, loaded = run.ever(tables.REJECTED_ORDERS), run.ever(tables.DM_ORDERS)
     deliveries = run.all(tables.STG_DELIVERIES).withColumnRenamed("order_id", "order_key")
+    searches = [
+        *((held, run.came_or_went(parent)) for parent in (tables.DM_RESTAURANTS, tables.DM_USERS)),
+        *((loaded, run.went(parent)) for parent in (tables.DM_RESTAURANTS, tables.DM_USERS)),
+        *((deliveries, run.came_or_went(parent)) for parent in (tables.DM_DELIVERIES, tables.DM_COURIERS)),
+    ]
     return _order_keys(
         run,
         run.new(tables.PARSED_ORDERS),
         run.new(tables.STG_DELIVERIES).withColumnRenamed("order_id", "order_key"),
-        matching(seen, run.came_or_went(tables.DM_RESTAURANTS)),
-        matching(seen, run.came_or_went(tables.DM_USERS)),
-        matching(deliveries, run.came_or_went(tables.DM_DELIVERIES)),
-        matching(deliveries, run.came_or_went(tables.DM_COURIERS)),
+        *concurrently(run.warehouse.spark, *(partial(run.children, *search) for search in searches)),
     )
 
 
@@ -115,15 +145,20 @@ def _sales(run: Increment) -> Batch:
     """An affected order is recomputed from all its events, so a retried event cannot undo a newer one."""
     payments = run.new(tables.PARSED_PAYMENTS)
     if not run.is_first:
-        held = matching(run.ever(tables.REJECTED_PAYMENTS), run.came_or_went(tables.DM_PRODUCTS))
-        affected = _order_keys(run, payments, held, run.came_or_went(tables.DM_ORDERS))
+        held = run.children(run.ever(tables.REJECTED_PAYMENTS), run.came_or_went(tables.DM_PRODUCTS))
+        orphaned = run.children(parsing.payment_lines(run.all(tables.PARSED_PAYMENTS)), run.went(tables.DM_PRODUCTS))
+        affected = _order_keys(run, payments, held, orphaned, run.changed(tables.DM_ORDERS))
         without_order = payments.where("order_key IS NULL")
         payments = run.scratch.keep(run.needed(tables.PARSED_PAYMENTS, affected).unionByName(without_order))
-    orders, events = payments.select("order_key"), payments.select("event_id")
-    checked = sales.check_payments(payments, run.needed(tables.DM_ORDERS, orders), run.all(tables.DM_PRODUCTS))
-    checked = run.scratch.keep(checked)
-    texts = run.needed(tables.STG_BONUS_EVENTS, events.toDF("id")).selectExpr("id AS event_id", "event_value")
-    return Batch(sales.facts(checked), orders, sales.rejected_payments(checked), events, texts)
+    order_keys, event_ids = payments.select("order_key"), payments.select("event_id")
+    orders, events = concurrently(
+        run.warehouse.spark,
+        lambda: run.needed(tables.DM_ORDERS, order_keys),
+        lambda: run.needed(tables.STG_BONUS_EVENTS, payments.selectExpr("event_id AS id", "event_ts")),
+    )
+    checked = run.scratch.keep(sales.check_payments(payments, orders, run.all(tables.DM_PRODUCTS)))
+    texts = events.selectExpr("id AS event_id", "event_ts", "event_value")
+    return Batch(sales.facts(checked), order_keys, sales.rejected_payments(checked), event_ids, texts)
 
 
 def _order_keys(run: Increment, *frames: DataFrame) -> DataFrame:

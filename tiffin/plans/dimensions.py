@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.documents import parse_documents
 from tiffin.functions.times import OPEN_END, calendar_parts, time_literal
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import lookup, matching
 from tiffin.operators.merge import latest_per_key
 from tiffin.operators.quality import REASON, Rule, accepted, check, failing, in_range, passing, required
 from tiffin.plans.parsing import IS_FINISHED, item_lines
@@ -33,6 +33,7 @@ def check_users(staged: DataFrame) -> DataFrame:
         "object_id AS user_id",
         "document.name AS user_name",
         "document.login AS user_login",
+        "update_ts",
         "document IS NOT NULL AS readable",
     )
     return check(users, [UNREADABLE, *required("user_name", "user_login")]).drop("readable")
@@ -74,18 +75,17 @@ def usable_items(orders: DataFrame) -> DataFrame:
     return passing(item_lines(orders), ITEM_RULES)
 
 
-def products(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+def products(orders: DataFrame, restaurants: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """One row per product ordered from a known restaurant: active from its first line, as on its last.
 
     Lines are reduced to one row per product and restaurant before restaurants are looked up, so the
-    join never sees the many lines of a busy restaurant.
+    join never sees the many lines of a busy restaurant. ``only`` lists the product ids that are wanted.
     """
     last_line = """max(struct(update_ts AS seen_at, order_key AS seen_in_order,
         position AS seen_at_position, product_name, price AS product_price)) AS line"""
-    offers = (
-        usable_items(orders)
-        .groupBy("product_id", "restaurant_id")
-        .agg(F.expr("min(update_ts) AS active_from"), F.expr(last_line))
+    lines = usable_items(orders) if only is None else matching(usable_items(orders), only)
+    offers = lines.groupBy("product_id", "restaurant_id").agg(
+        F.expr("min(update_ts) AS active_from"), F.expr(last_line)
     )
     return (
         _with_restaurant(offers, restaurants, "inner")

@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
+from tiffin.operators.joins import matching
 from tiffin.operators.keys import with_ids
 from tiffin.operators.merge import DELETED, FIRST_LOAD
 from tiffin.operators.quality import OnError, fail_on_any
@@ -48,15 +49,30 @@ class Increment:
         rows = self.needed(spec, keys)
         return rows if self.is_first else self.scratch.keep(rows)
 
+    def new_keys(self, spec: TableSpec, column: str) -> DataFrame:
+        """A column of the :meth:`new` rows. Once it is kept, Spark knows its size and need not shuffle to match it."""
+        keys = self.new(spec).selectExpr(column)
+        return keys if self.is_first else self.scratch.keep(keys)
+
     def new(self, spec: TableSpec) -> DataFrame:
         """The rows inserted or updated since the last run."""
         return self.warehouse.table(spec).written_since(self.cursor.get(spec.name, 0))
 
+    def changed(self, spec: TableSpec) -> DataFrame:
+        """The rows inserted, updated or deleted since the last run, with their audit columns."""
+        return self.warehouse.table(spec).changes_since(self.cursor.get(spec.name, 0))
+
+    def went(self, spec: TableSpec) -> DataFrame:
+        """The keys deleted since the last run."""
+        return self.changed(spec).where(DELETED).select(*spec.key)
+
     def came_or_went(self, spec: TableSpec) -> DataFrame:
         """The keys inserted or deleted since the last run. A mere update does not concern children."""
-        seen = self.cursor.get(spec.name, 0)
-        changes = self.warehouse.table(spec).changes_since(seen)
-        return changes.where(f"{DELETED} OR {FIRST_LOAD} > {seen}").select(*spec.key)
+        return self.changed(spec).where(f"{DELETED} OR {FIRST_LOAD} > {self.cursor.get(spec.name, 0)}").select(*spec.key)
+
+    def children(self, rows: DataFrame, parents: DataFrame) -> DataFrame:
+        """The ``rows`` that name one of the ``parents``. If there is none, the rows are not scanned."""
+        return rows.limit(0) if parents.isEmpty() else matching(rows, self.scratch.keep(parents))
 
     def ever(self, spec: TableSpec) -> DataFrame:
         """Present and deleted rows, so that a restart still finds what a stopped run had removed."""

@@ -1,8 +1,8 @@
 """Unique and foreign keys of the detail layer. Parquet enforces neither, so they are checked.
 
-Each row *owns* its business key and its id, and *mentions* the ids of its parents. Every value must
-have exactly one owner. In that form all checks share one scan of each table and one aggregation.
-Withdrawn rows still own their id.
+Each live row *owns* its business key and its id, and *mentions* the ids of its parents. Every value must
+have exactly one owner. In that form all checks share one aggregation. It covers the rows written since
+the last passed check, and the older children of parents that were withdrawn since.
 """
 
 from __future__ import annotations
@@ -13,17 +13,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import matching, within_bounds
-from tiffin.operators.merge import LAST_LOAD
+from tiffin.operators.joins import matching
+from tiffin.operators.merge import DELETED, LAST_LOAD
 from tiffin.operators.quality import fail_on_any
 from tiffin.plans.tables import FOREIGN_KEYS
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import Table, TableSpec
 from tiffin.storage.warehouse import Warehouse
 
+_VALUE = ("subject", "id", "key")
+
 
 def verify_keys(warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
-    """Raise if a row written since the last passed check repeats a key or an id, or points nowhere."""
+    """Raise if a change since the last passed check repeats a key or an id, or leaves a reference dangling."""
     progress, tables = warehouse.progress("key_checks"), [warehouse.table(spec) for spec in specs]
     passed_checks, last_check = progress.latest()
     checked, cursor = last_check.get("cursor", {}), {table.spec.name: table.last_load for table in tables}
@@ -34,31 +36,41 @@ def verify_keys(warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
 
 
 def key_problems(tables: Sequence[Table], checked: Mapping[str, int], scratch: Scratch) -> DataFrame:
-    """The values whose number of ``owners`` is not 1, among the rows after each table's last ``checked`` load."""
-    recent, older = [], []
+    """The values whose number of ``owners`` is not 1, given the last ``checked`` load of each table."""
+    recent, withdrawn, old_owners, old_mentions = [], [], [], []
     for table in tables:
         spec, since = table.spec, checked.get(table.spec.name, 0)
-        recent.append(_mentions(spec, table.changes_since(since), FOREIGN_KEYS.get(spec, {})))
+        changes = table.changes_since(since)
+        recent.append(_stacked(changes.where(f"NOT {DELETED}"), [*_owned(spec), *_mentioned(spec)]))
         if since:
-            older.append(_mentions(spec, _possible_owners(table, since), parents={}))
-    mentions = reduce(DataFrame.union, recent)
-    if older:
-        mentions = scratch.keep(mentions)
-        mentions = mentions.union(matching(reduce(DataFrame.union, older), mentions.drop("owns")))
-    return mentions.groupBy("subject", "value").agg(F.expr("sum(owns) AS owners")).where("owners != 1")
-
-
-def _possible_owners(table: Table, since: int) -> DataFrame:
-    """The checked rows that a newer one could clash with or point to. Without ids, only nearby keys can."""
-    rows = table.changes_since(0).where(f"{LAST_LOAD} <= {since}")
-    return rows if "id" in rows.columns else within_bounds(rows, table.changes_since(since).select(*table.spec.key))
-
-
-def _mentions(spec: TableSpec, rows: DataFrame, parents: Mapping[str, TableSpec]) -> DataFrame:
-    key = spec.key[0] if len(spec.key) == 1 else f"to_json(array({', '.join(spec.key)}))"
-    mentions = [(f"{spec.name} key", key, 1)]
-    if "id" in rows.columns:
-        mentions.append((f"{spec.name} id", "id", 1))
-    mentions += [(f"{parent.name} id", column, 0) for column, parent in parents.items()]
-    cells = ", ".join(f"'{subject}', string({value}), {owns}" for subject, value, owns in mentions)
-    return rows.selectExpr(f"stack({len(mentions)}, {cells}) AS (subject, value, owns)").where("value IS NOT NULL")
+            older = table.changes_since(0).where(f"{LAST_LOAD} <= {since} AND NOT {DELETED}")
+            withdrawn.append(_stacked(changes.where(DELETED), _owned(spec)))
+            old_owners.append(_stacked(older, _owned(spec)))
+            old_mentions += [_stacked(older, _mentioned(spec))] if spec in FOREIGN_KEYS else []
+    if old_mentions:
+        gone = scratch.keep(_union(withdrawn).where("key = ''").select(*_VALUE))
+        recent += [] if gone.isEmpty() else [matching(_union(old_mentions), gone)]
+    values = _union(recent)
+    if old_owners:
+        values = scratch.keep(values)
+        values = values.union(matching(_union(old_owners), values.select(*_VALUE)))
+    return values.groupBy(*_VALUE).agg(F.expr("sum(owns) AS owners")).where("owners != 1")
+
+
+def _owned(spec: TableSpec) -> list[str]:
+    key = f"string({spec.key[0]})" if len(spec.key) == 1 else f"to_json(array({', '.join(spec.key)}))"
+    ids = [f"'{spec.name} id', id, '', 1"] if "id" in spec.layout.names else []
+    return [f"'{spec.name} key', 0L, {key}, 1", *ids]
+
+
+def _mentioned(spec: TableSpec) -> list[str]:
+    return [f"'{parent.name} id', {column}, '', 0" for column, parent in FOREIGN_KEYS.get(spec, {}).items()]
+
+
+def _stacked(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    stack = f"stack({len(values)}, {', '.join(values)}) AS ({', '.join(_VALUE)}, owns)"
+    return rows.selectExpr(stack).where("id IS NOT NULL")
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, frames)

@@ -6,11 +6,13 @@ that no longer exist are removed, because an order that moved would otherwise be
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.tariff import STANDARD_TARIFF, Tariff
-from tiffin.functions.times import Period
+from tiffin.functions.times import Period, in_any
 from tiffin.operators.joins import lookup
 from tiffin.operators.keys import with_ids
 from tiffin.operators.quality import OnError, accepted, fail_on_any, rejected
@@ -18,48 +20,86 @@ from tiffin.plans import payouts, tables
 from tiffin.plans.payouts import Grain
 from tiffin.session import concurrently
 from tiffin.storage.scratch import Scratch
-from tiffin.storage.table import Scope, Table, Written
+from tiffin.storage.table import Scope, Table, TableSpec, Written
 from tiffin.storage.warehouse import Warehouse
 
+MARTS = (tables.SETTLEMENT_REPORT, tables.COURIER_LEDGER)
+
 
 def refresh_marts(
     warehouse: Warehouse,
-    period: Period | None = None,
+    *periods: Period,
     tariff: Tariff = STANDARD_TARIFF,
     grain: Grain = Grain.ORDER,
     on_error: OnError = OnError.QUARANTINE,
+    marts: Sequence[TableSpec] = MARTS,
+    detail: Warehouse | None = None,
 ) -> dict[str, Written]:
-    """Recompute both marts from the stored detail layer, and say how each changed.
+    """Recompute ``marts`` from the stored detail layer, or from that of ``detail``, and say how each changed.
 
-    A courier's pay depends on the whole month, so a period of single days leaves the ledger alone.
+    With ``periods``, only their partitions of the orders and facts are read. A courier's pay depends on
+    the whole month, so a period of single days leaves the ledger alone.
     """
+    detail = detail or warehouse
+
+    def scope(mart: TableSpec) -> Column | None:
+        return in_any(periods, F.expr(mart.dated_by)) if periods else None
+
     with Scratch(warehouse.spark) as scratch:
-        totals = scratch.keep(_order_totals(warehouse, period, scratch))
+        totals = scratch.keep(stored_order_totals(detail, periods or None))
 
         def settle() -> Written:
-            checked = payouts.check_settlements(totals, warehouse.read(tables.DM_RESTAURANTS), tariff)
-            return store_settlements(warehouse, checked, period and settlement_days(period), on_error)
+            checked = payouts.check_settlements(totals, detail.read(tables.DM_RESTAURANTS), tariff)
+            return store_settlements(warehouse, checked, scope(tables.SETTLEMENT_REPORT), on_error)
 
         def pay_couriers() -> Written:
-            deliveries = warehouse.read(tables.DM_DELIVERIES).select("delivery_id", "rate", "tip_sum")
-            credits = lookup(totals, deliveries, "delivery_id", "inner")
-            checked = payouts.check_ledger(credits, warehouse.read(tables.DM_COURIERS), tariff, grain)
-            return store_ledger(warehouse, checked, period and ledger_months(period), on_error)
+            table = detail.table(tables.DM_DELIVERIES)
+            deliveries = table.rows_for(totals.select("delivery_id")) if periods else table.read()
+            credits = lookup(totals, deliveries.select("delivery_id", "rate", "tip_sum"), "delivery_id", "inner")
+            checked = payouts.check_ledger(credits, detail.read(tables.DM_COURIERS), tariff, grain)
+            return store_ledger(warehouse, checked, scope(tables.COURIER_LEDGER), on_error)
 
-        refreshes = {tables.SETTLEMENT_REPORT.name: settle}
-        if not period or period.is_whole_months:
-            refreshes[tables.COURIER_LEDGER.name] = pay_couriers
-        return dict(zip(refreshes, concurrently(warehouse.spark, *refreshes.values()), strict=True))
+        refreshes = {tables.SETTLEMENT_REPORT: settle}
+        if all(period.is_whole_months for period in periods):
+            refreshes[tables.COURIER_LEDGER] = pay_couriers
+        wanted = {mart.name: refresh for mart, refresh in refreshes.items() if mart in marts}
+        return dict(zip(wanted, concurrently(warehouse.spark, *wanted.values()), strict=True))
 
 
-def settlement_days(period: Period) -> Column:
-    """The settlement rows of a period, as a scope."""
-    return period.contains(F.col("settlement_date"))
+def refresh_changed_months(
+    warehouse: Warehouse,
+    tariff: Tariff = STANDARD_TARIFF,
+    grain: Grain = Grain.ORDER,
+    on_error: OnError = OnError.QUARANTINE,
+    marts: Sequence[TableSpec] = MARTS,
+) -> dict[str, Written]:
+    """Refresh just the months whose orders, facts or deliveries changed since this last ran for ``marts``.
+
+    A restaurant's new name reaches its other months with the next full refresh.
+    """
+    progress = warehouse.progress("_and_".join(mart.name for mart in marts))
+    finished_runs, last_run = progress.latest()
+    orders, sales, deliveries = map(warehouse.table, (tables.DM_ORDERS, tables.FCT_PRODUCT_SALES, tables.DM_DELIVERIES))
+    cursor = {table.spec.name: table.last_load for table in (orders, sales, deliveries)}
+    seen = last_run.get("cursor", dict.fromkeys(cursor, 0))
+    if cursor == seen:
+        return {}
+
+    months = orders.months_changed_since(seen[orders.spec.name]) | sales.months_changed_since(seen[sales.spec.name])
+    if finished_runs and tables.COURIER_LEDGER in marts:
+        rated = orders.rows_for(deliveries.changes_since(seen[deliveries.spec.name]).select("delivery_id"))
+        months |= {Period.month(*month) for month in rated.selectExpr(*payouts.LEDGER_MONTH).distinct().collect()}
+    options = {"tariff": tariff, "grain": grain, "on_error": on_error, "marts": marts}
+    written = refresh_marts(warehouse, *months, **options) if months else {}
+    progress.append({"cursor": cursor}, after=finished_runs)
+    return written
 
 
-def ledger_months(period: Period) -> Column:
-    """The ledger rows of a period, as a scope."""
-    return period.contains(F.expr("make_date(settlement_year, settlement_month, 1)"))
+def stored_order_totals(warehouse: Warehouse, periods: Sequence[Period] | None = None) -> DataFrame:
+    """The totals of the closed orders that were placed in ``periods``, by default ever."""
+    sales, orders = (warehouse.table(spec).read(periods) for spec in (tables.FCT_PRODUCT_SALES, tables.DM_ORDERS))
+    orders = orders.select("order_key", "order_status", "order_ts", "restaurant_id", "courier_id", "delivery_id")
+    return payouts.order_totals(sales, orders)
 
 
 def store_settlements(
@@ -78,15 +118,6 @@ def store_ledger(
     return _store(mart, withheld, checked, scope, on_error)
 
 
-def _order_totals(warehouse: Warehouse, period: Period | None, scratch: Scratch) -> DataFrame:
-    sales, orders = warehouse.table(tables.FCT_PRODUCT_SALES), warehouse.read(tables.DM_ORDERS)
-    orders = orders.select("order_key", "order_status", "order_ts", "restaurant_id", "courier_id", "delivery_id")
-    if period is None:
-        return payouts.order_totals(sales.read(), orders)
-    orders = scratch.keep(orders.where(period.contains(F.col("order_ts"))))
-    return payouts.order_totals(sales.rows_for(orders.select("order_key")), orders)
-
-
 def _store(mart: Table, withheld: Table, checked: DataFrame, scope: Scope | None, on_error: OnError) -> Written:
     with Scratch(mart.spark) as scratch:
         checked = scratch.keep(checked)

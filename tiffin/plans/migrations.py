@@ -14,7 +14,11 @@ from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
 
 ORDER_LOG = TableSpec(
-    "detail", "order_log", "order_key string, order_status string, order_ts timestamp_ntz", key=("order_key",)
+    "detail",
+    "order_log",
+    "order_key string, order_status string, order_ts timestamp_ntz",
+    key=("order_key",),
+    dated_by="order_ts",
 )
 ORDER_LOG_WITH_DELIVERIES = replace(
     ORDER_LOG,

@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tiffin.functions.times import Period
-from tiffin.operators.quality import OnError
+from tiffin.operators.merge import FIRST_LOAD, LAST_LOAD
+from tiffin.operators.quality import OnError, fail_on_any
 from tiffin.plans import staging
-from tiffin.plans.staging import StagingOptions, StagingRun
+from tiffin.plans.staging import COURIERS, DELIVERIES, StagingOptions, StagingRun
+from tiffin.session import concurrently
 from tiffin.sources.bonus_database import read_bonus_table
-from tiffin.sources.courier_service import WINDOW, CourierService, time_windows
+from tiffin.sources.courier_service import WINDOW, CourierService, poll_windows, utc_now
 from tiffin.sources.raw import Sources
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.warehouse import Warehouse
 
+# Ratings, tips and reassignments reach the courier service up to six weeks after a delivery.
+CORRECTION_PERIOD = timedelta(days=42)
+
+
+class Poll(NamedTuple):
+    """What a poll did, and the valid ``records`` that it read, which last as long as its scratch space."""
+
+    run: StagingRun
+    records: DataFrame
+
 
 def poll_bonus_database(
     warehouse: Warehouse,
@@ -38,18 +53,108 @@ def poll_bonus_database(
 
 
 def poll_courier_service(
-    warehouse: Warehouse, service: CourierService, period: Period, on_error: OnError = OnError.QUARANTINE
+    warehouse: Warehouse,
+    service: CourierService,
+    now: datetime | None = None,
+    look_back: timedelta = CORRECTION_PERIOD,
+    on_error: OnError = OnError.QUARANTINE,
 ) -> list[StagingRun]:
-    """Stage all couriers, and the deliveries made in ``period`` as the service has them now.
+    """Run :func:`poll_couriers` and :func:`poll_deliveries`. One that fails does not stop the other."""
+    with Scratch(warehouse.spark) as scratch:
+        return concurrently(
+            warehouse.spark,
+            lambda: poll_couriers(warehouse, service, scratch, on_error=on_error).run,
+            lambda: poll_deliveries(warehouse, service, scratch, now or utc_now(), look_back, on_error).run,
+        )
 
-    Polling a period again picks up the ratings, tips and reassignments that have come in since.
+
+def poll_couriers(
+    warehouse: Warehouse,
+    service: CourierService,
+    scratch: Scratch,
+    as_of: DataFrame | None = None,
+    on_error: OnError = OnError.QUARANTINE,
+) -> Poll:
+    """Stage the present list of couriers, or the lists ``as_of`` some times.
+
+    Nothing is staged of a list with a failed page. That is raised once the whole lists are stored.
     """
-    with Scratch(warehouse.spark) as scratch:
+    fetched = service.couriers(scratch, as_of)
+    run = staging.run_load(warehouse, COURIERS, fetched.records, StagingOptions(on_error))
+    return Poll(run, COURIERS.valid(fetched.all_records()))
+
+
+def poll_deliveries(
+    warehouse: Warehouse,
+    service: CourierService,
+    scratch: Scratch,
+    now: datetime,
+    look_back: timedelta = CORRECTION_PERIOD,
+    on_error: OnError = OnError.QUARANTINE,
+) -> Poll:
+    """Stage the deliveries made from ``look_back`` before the saved cursor, or from the beginning, until ``now``.
+
+    The cursor is the latest delivery time yet read, so missed polls are caught up. A failed page fails
+    the poll before anything is stored. A record that is read again unchanged is not marked as changed.
+    """
+    progress, table = warehouse.progress(DELIVERIES.name), warehouse.table(DELIVERIES.table)
+    finished_runs, last_run = progress.latest()
+    cursor = last_run.get("cursor") and datetime.fromisoformat(last_run["cursor"])
+    windows = poll_windows(warehouse.spark, cursor and min(cursor, now) - look_back, now)
+    read = service.deliveries(windows, scratch, now).all_records().drop(*WINDOW, "record_no")
+    if on_error == OnError.FAIL:
+        fail_on_any(DELIVERIES.invalid(read), f"{DELIVERIES.name} read an invalid record")
+
+    count = F.count("*").alias("records")
+    valid, seen = scratch.keep_and_measure(DELIVERIES.valid(read), count, F.max("delivery_ts").alias("latest"))
+    invalid, refused = scratch.keep_and_measure(DELIVERIES.invalid(read), count)
+    news = _unlike(table.spec.latest(valid), table.rows_for(valid.select(*table.spec.key, "delivery_ts")))
+    written, _ = concurrently(
+        warehouse.spark,
+        lambda: table.upsert(news, finished_runs + 1),
+        lambda: warehouse.table(DELIVERIES.quarantine).upsert(_once_per_record(invalid, read.columns)),
+    )
+    run = StagingRun(
+        job=DELIVERIES.name,
+        number=finished_runs + 1,
+        cursor=max(filter(None, (cursor, seen["latest"])), default=None),
+        read_through=last_run.get("read_through"),
+        rows_read=seen["records"] + refused["records"],
+        rows_rejected=refused["records"],
+        rows_written=written.total,
+    )
+    return Poll(staging.save_progress(warehouse, run), valid)
+
+
+def courier_sightings(warehouse: Warehouse, poll: Poll) -> DataFrame:
+    """The staged couriers that a poll saw, with when it first and last saw them and how often."""
+    seen = poll.records.groupBy("id").agg(
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count("*").alias("records")
+    )
+    return warehouse.read(COURIERS.table).drop("fetched_at").join(seen, "id")
+
+
+def delivery_sightings(warehouse: Warehouse, polls: Sequence[Poll]) -> DataFrame:
+    """The staged deliveries that ``polls`` read: which first stored each, which last changed it, how many read it."""
+    key, stored = list(DELIVERIES.table.key), warehouse.table(DELIVERIES.table).changes_since(0)
+    reads = reduce(DataFrame.union, (poll.records.select(key).distinct() for poll in polls))
+    return stored.join(reads.groupBy(key).count(), key).selectExpr(
+        *_without_poll_time(DELIVERIES.table.layout.names),
+        f"{FIRST_LOAD} AS first_poll",
+        f"{LAST_LOAD} AS changed_poll",
+        "int(count) AS polls_read",
+    )
+
+
+def _without_poll_time(columns: Sequence[str]) -> list[str]:
+    return [name for name in columns if name != DELIVERIES.poll_column]
+
+
+def _unlike(records: DataFrame, stored: DataFrame) -> DataFrame:
+    values = F.struct(*_without_poll_time(stored.columns)).alias("values")
+    return records.select("*", values).join(stored.select(values), "values", "left_anti")
 
-        def fetch(source: str) -> DataFrame:
-            if source == staging.COURIERS.source:
-                return service.couriers(scratch)
-            fetched = service.deliveries(time_windows(warehouse.spark, period), scratch)
-            return fetched.all_records().drop(*WINDOW, "record_no")
 
-        return staging.run_staging(warehouse, Sources(fetch), staging.SYSTEMS["courier"], StagingOptions(on_error))
+def _once_per_record(invalid: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Quarantine rows that are the same in every poll that reads the record again."""
+    return DELIVERIES.quarantine.latest(staging.with_record(invalid, _without_poll_time(columns)))

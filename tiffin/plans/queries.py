@@ -2,7 +2,7 @@
 
 Given a source folder, a function named after a load runs that load, and those it depends on, in an
 empty temporary warehouse and returns the stored rows. Given a warehouse, it returns that table as it
-stands. The accounts of whole layers always need a source folder.
+stands, a mart after refreshing it. The accounts of whole layers always need a source folder.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tiffin.operators.quality import accepted
 from tiffin.plans import detail, marts, parsing, payouts, staging, tables
 from tiffin.plans.full_run import run_warehouse
 from tiffin.plans.trial import loaded_by, loaded_through
-from tiffin.plans.views import Views, open_views, sales_views
+from tiffin.plans.views import open_views, sales_views
 from tiffin.sources.raw import Sources
 from tiffin.storage.scratch import materialize
 from tiffin.storage.warehouse import Warehouse
@@ -109,7 +109,7 @@ def staging_layer_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def dm_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose latest document is readable and has a name and a login."""
-    return _detail(spark, folder, detail.USERS)
+    return _detail(spark, folder, detail.USERS).drop("update_ts")
 
 
 def dm_restaurants(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,31 +155,28 @@ def detail_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     staging.run_staging(warehouse, Sources.from_folder(spark, folder), feeding)
     runs = {run.job: run for run in detail.run_detail(warehouse)}
 
-    def counts(load: detail.DetailLoad) -> str:
+    def counts(load: detail.DetailLoad) -> DataFrame:
         # Loads of JSON documents get their staged rows by way of a parsing load.
         reader = runs.get(load.inputs[0].name, runs[load.name])
-        return f"('{load.name}', {reader.rows_read}L, {runs[load.name].rows_written}L)"
+        return warehouse.read(load.table).selectExpr(
+            f"'{load.name}' AS job", f"{reader.rows_read}L AS staged_rows", "count(*) AS rows_stored"
+        )
 
-    rows = ", ".join(map(counts, detail.STAR_LOADS))
-    return spark.sql(f"VALUES {rows} AS loads(job, staged_rows, rows_stored)")
+    return reduce(DataFrame.union, map(counts, detail.STAR_LOADS))
 
 
 def settlement_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each restaurant is owed per day: revenue, bonuses, the platform's fee and the payout."""
-
-    def run(warehouse: Warehouse, sources: Sources) -> None:
-        marts.store_settlements(warehouse, Views(spark, sources).ready_for_sales().checked_settlements)
-
-    return loaded_by(spark, folder, run).read(tables.SETTLEMENT_REPORT)
+    warehouse = loaded_through(spark, folder, detail.SALES, deliveries=False)
+    marts.refresh_marts(warehouse, marts=[tables.SETTLEMENT_REPORT])
+    return warehouse.read(tables.SETTLEMENT_REPORT)
 
 
 def courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """What each courier is owed per month: pay by rating tier, plus their share of the tips."""
-
-    def run(warehouse: Warehouse, sources: Sources) -> None:
-        marts.store_ledger(warehouse, Views(spark, sources).ready_for_sales().checked_ledger)
-
-    return loaded_by(spark, folder, run).read(tables.COURIER_LEDGER).select(*payouts.LEDGER_COLUMNS)
+    warehouse = loaded_through(spark, folder, detail.SALES)
+    marts.refresh_marts(warehouse, marts=[tables.COURIER_LEDGER])
+    return warehouse.read(tables.COURIER_LEDGER).select(*payouts.LEDGER_COLUMNS)
 
 
 def courier_ledger_line_grain(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,9 @@ from tiffin.operators.keys import with_ids
 from tiffin.operators.merge import FIRST_LOAD, LAST_LOAD, compare
 from tiffin.operators.quality import duplicate_keys, fail_on_any
 from tiffin.plans import detail, dimensions, marts, payouts, sales, staging, tables
+from tiffin.plans.full_run import run_warehouse
 from tiffin.plans.queries import PRODUCT_COLUMNS
+from tiffin.plans.trial import load_through
 from tiffin.plans.views import Views
 from tiffin.session import concurrently
 from tiffin.sources.raw import Sources
@@ -81,11 +83,36 @@ def settlement_month_backfill(
     spark: SparkSession, folder: str, period: Period = PAID_MONTH, cutoff: datetime = PAYDAY
 ) -> DataFrame:
     """The settlements stored at ``cutoff`` after recomputing one period and leaving the others alone."""
-    warehouse, days = Warehouse.temporary(spark), marts.settlement_days(period)
-    then, now = _then_and_now(spark, folder, cutoff, lambda views: views.checked_settlements)
-    marts.store_settlements(warehouse, then)
-    marts.store_settlements(warehouse, now.where(days), scope=days)
-    return warehouse.read(tables.SETTLEMENT_REPORT)
+    sources, mart = Sources.from_folder(spark, folder), tables.SETTLEMENT_REPORT
+
+    def detail_layer(visible: Sources) -> Warehouse:
+        return load_through(Warehouse.temporary(spark), visible, detail.SALES, deliveries=False)
+
+    then, now = concurrently(spark, lambda: detail_layer(sources.before(cutoff)), lambda: detail_layer(sources))
+    marts.refresh_marts(then, marts=[mart])
+    marts.refresh_marts(then, period, marts=[mart], detail=now)
+    return then.read(mart)
+
+
+def warehouse_incremental_run(spark: SparkSession, folder: str, cutoff: datetime = PAYDAY) -> DataFrame:
+    """The payouts after a run at ``cutoff`` and another on everything, beside those of a single run.
+
+    They differ where a product keeps the ``active_from`` of the first run, or outlives its last order line.
+    """
+    warehouse, sources = Warehouse.temporary(spark), Sources.from_folder(spark, folder)
+
+    def in_two_runs() -> DataFrame:
+        run_warehouse(warehouse, sources.committed_by(cutoff))
+        run_warehouse(warehouse, sources)
+        return payouts.payout_register(*map(warehouse.read, marts.MARTS))
+
+    def in_one_run() -> DataFrame:
+        return payouts.payout_register(*Views(spark, sources).ready_for_sales().both_marts())
+
+    (register, single), key = concurrently(spark, in_two_runs, in_one_run), ["payee_type", "payee_id", "period_start"]
+    return register.join(single.selectExpr(*key, "reward_sum AS single_run_reward"), key, "full").selectExpr(
+        "*", f"CAST(coalesce(reward_sum, 0) - coalesce(single_run_reward, 0) AS {MONEY_TOTAL}) AS difference"
+    )
 
 
 def staging_restart_after_stop(
@@ -113,15 +140,7 @@ def staging_restart_after_stop(
 def late_parent_retry(spark: SparkSession, folder: str, cutoff: datetime = PAYDAY) -> DataFrame:
     """The orders and payments held at ``cutoff`` for a missing parent, and whether the next run freed them."""
     warehouse, sources = Warehouse.temporary(spark), Sources.from_folder(spark, folder)
-    feeding = (staging.EVENTS, *staging.SYSTEMS["order"])
-    loads = [load for load in detail.LOADS if load not in (detail.COURIERS, detail.DELIVERIES)]
-
-    def run(visible: Sources) -> None:
-        # Cutting the outbox by event time leaves gaps behind its id cursor, which a rescan closes.
-        staging.run_staging(warehouse, visible, feeding, staging.StagingOptions(rescan=True))
-        detail.run_detail(warehouse, loads, verify=False)
-
-    run(sources.before(cutoff))
+    load_through(warehouse, sources.committed_by(cutoff), detail.SALES, deliveries=False)
     orders = warehouse.read(tables.REJECTED_ORDERS).selectExpr(
         "'order' AS kind", "order_key AS item_key", "order_key", "reason"
     )
@@ -130,7 +149,7 @@ def late_parent_retry(spark: SparkSession, folder: str, cutoff: datetime = PAYDA
     )
     missing_parent = (dimensions.UNKNOWN_RESTAURANT, dimensions.UNKNOWN_USER, sales.UNKNOWN_ORDER)
     held = orders.union(events).where(F.col("reason").isin([rule.reason for rule in missing_parent]))
-    run(sources)
+    load_through(warehouse, sources, detail.SALES, deliveries=False)
     loaded = warehouse.read(tables.DM_ORDERS).select("order_key", "id")
     return held.join(loaded, "order_key", "left").selectExpr(*held.columns, "id IS NOT NULL AS resolved")
 

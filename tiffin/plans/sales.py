@@ -32,7 +32,7 @@ def check_lines(payments: DataFrame, products: DataFrame) -> DataFrame:
 
 def check_payments(payments: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The checked lines of events whose order is known, and one row with a reason for each other event."""
-    events = lookup(payments, orders.selectExpr("order_key", "id AS order_ref"), "order_key")
+    events = lookup(payments, orders.selectExpr("order_key", "order_ts", "id AS order_ref"), "order_key")
     events = events.withColumn("lines", F.expr(f"IF({UNKNOWN_ORDER.broken_when}, NULL, lines)"))
     lines = _matched_lines(events, products).where(f"position IS NOT NULL OR {UNKNOWN_ORDER.broken_when}")
     return _with_reason(lines, (*EVENT_RULES, *LINE_RULES))

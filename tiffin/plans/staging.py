@@ -232,8 +232,12 @@ def run_load(
 
     ``raw`` is read more than once and must not grow meanwhile. The readers in :mod:`tiffin.sources` see to that.
     """
-    run = write_batch(warehouse, load, raw, options)
-    warehouse.progress(load.name).append(asdict(run), after=run.number - 1)
+    return save_progress(warehouse, write_batch(warehouse, load, raw, options))
+
+
+def save_progress(warehouse: Warehouse, run: StagingRun) -> StagingRun:
+    """Record a run whose data are stored, which moves its load's cursor."""
+    warehouse.progress(run.job).append(asdict(run), after=run.number - 1)
     log.info("%s", run)
     return run
 

@@ -2,29 +2,38 @@
 
 A column ending in ``_ref`` holds the surrogate ``id`` of a parent. The parent's business key is
 stored beside it, so that marts and reports need no join just to name a restaurant or a day.
+
+Tables that grow with trade are partitioned by a date. Orders, facts and marts share that of the order,
+so a period of the marts is computed from the same period of the others.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from tiffin.sources.raw import DOCUMENT_ENVELOPE, SCHEMAS
 from tiffin.storage.table import TableSpec
 
 STG_BONUS_RANKS = TableSpec("staging", "stg_bonus_ranks", SCHEMAS["bonus_ranks"], key=("id",))
 STG_BONUS_USERS = TableSpec("staging", "stg_bonus_users", SCHEMAS["bonus_users"], key=("id",))
-STG_BONUS_EVENTS = TableSpec("staging", "stg_bonus_events", SCHEMAS["bonus_outbox"], key=("id",))
+STG_BONUS_EVENTS = TableSpec("staging", "stg_bonus_events", SCHEMAS["bonus_outbox"], key=("id",), dated_by="event_ts")
 STG_RESTAURANTS = TableSpec(
     "staging",
     "stg_restaurants",
     f"{DOCUMENT_ENVELOPE}, name string, menu_size int",
     key=("object_id",),
     version=("update_ts", "name", "menu_size", "object_value"),
+    dated_by="update_ts",
 )
 STG_ORDERS = TableSpec(
-    "staging", "stg_orders", DOCUMENT_ENVELOPE, key=("object_id",), version=("update_ts", "object_value")
-)
-STG_USERS = TableSpec(
-    "staging", "stg_users", DOCUMENT_ENVELOPE, key=("object_id",), version=("update_ts", "object_value")
+    "staging",
+    "stg_orders",
+    DOCUMENT_ENVELOPE,
+    key=("object_id",),
+    version=("update_ts", "object_value"),
+    dated_by="update_ts",
 )
+STG_USERS = replace(STG_ORDERS, name="stg_users")
 STG_COURIERS = TableSpec(
     "staging",
     "stg_couriers",
@@ -39,6 +48,7 @@ STG_DELIVERIES = TableSpec(
     tip_sum decimal(14,2), fetched_at timestamp_ntz""",
     key=("order_id", "delivery_id"),
     version=("fetched_at", "delivery_ts", "courier_id", "rate", "tip_sum"),
+    dated_by="delivery_ts",
 )
 
 # Staged JSON in typed form. It is parsed once here for all the loads that need it.
@@ -49,6 +59,7 @@ PARSED_ORDERS = TableSpec(
     order_ts timestamp_ntz, restaurant_id string, user_id string, item_count int,
     items array<struct<product_id: string, product_name: string, price: decimal(14,2), quantity: int>>""",
     key=("order_key",),
+    dated_by="update_ts",
 )
 PARSED_PAYMENTS = TableSpec(
     "detail",
@@ -57,10 +68,15 @@ PARSED_PAYMENTS = TableSpec(
     lines array<struct<product_id: string, quantity: int, price: decimal(19,5),
     product_cost: decimal(19,5), bonus_payment: decimal(19,5), bonus_grant: decimal(19,5)>>, has_gaps boolean""",
     key=("event_id",),
+    dated_by="event_ts",
 )
 
 DM_USERS = TableSpec(
-    "detail", "dm_users", "id bigint, user_id string, user_name string, user_login string", key=("user_id",)
+    "detail",
+    "dm_users",
+    "id bigint, user_id string, user_name string, user_login string, update_ts timestamp_ntz",
+    key=("user_id",),
+    dated_by="update_ts",
 )
 DM_RESTAURANTS = TableSpec(
     "detail",
@@ -74,6 +90,7 @@ DM_TIMESTAMPS = TableSpec(
     "dm_timestamps",
     "id bigint, ts timestamp_ntz, year int, month int, day int, date date, time string",
     key=("ts",),
+    dated_by="ts",
 )
 DM_COURIERS = TableSpec(
     "detail", "dm_couriers", "id bigint, courier_id string, courier_name string", key=("courier_id",)
@@ -84,6 +101,7 @@ DM_DELIVERIES = TableSpec(
     "id bigint, delivery_id string, delivery_ts timestamp_ntz, rate int, tip_sum decimal(14,2)",
     key=("delivery_id",),
     defaults={"tip_sum": "0"},
+    dated_by="delivery_ts",
 )
 # The seen_ columns name the order line that a product's attributes came from.
 DM_PRODUCTS = TableSpec(
@@ -95,6 +113,7 @@ DM_PRODUCTS = TableSpec(
     key=("product_id",),
     version=("seen_at", "seen_in_order", "seen_at_position"),
     keep=("active_from",),
+    dated_by="seen_at",
 )
 DM_ORDERS = TableSpec(
     "detail",
@@ -103,15 +122,17 @@ DM_ORDERS = TableSpec(
     user_id string, courier_id string, delivery_id string, item_count int, restaurant_ref bigint,
     timestamp_ref bigint, user_ref bigint, courier_ref bigint, delivery_ref bigint""",
     key=("order_key",),
+    dated_by="order_ts",
 )
 FCT_PRODUCT_SALES = TableSpec(
     "detail",
     "fct_product_sales",
     """order_key string, product_id string, count int, price decimal(19,5), total_sum decimal(19,5),
     bonus_payment decimal(19,5), bonus_grant decimal(19,5), order_ref bigint, product_ref bigint,
-    event_id bigint, position int""",
+    order_ts timestamp_ntz, event_id bigint, position int""",
     key=("order_key", "product_id"),
     version=("event_id", "position"),
+    dated_by="order_ts",
 )
 
 # For each table with foreign keys, the parent whose id each of them holds.
@@ -135,6 +156,7 @@ SETTLEMENT_REPORT = TableSpec(
     orders_bonus_granted_sum decimal(14,2), order_processing_fee decimal(14,2),
     restaurant_reward_sum decimal(14,2)""",
     key=("restaurant_id", "settlement_date"),
+    dated_by="settlement_date",
 )
 COURIER_LEDGER = TableSpec(
     "marts",
@@ -146,6 +168,7 @@ COURIER_LEDGER = TableSpec(
     key=("courier_id", "settlement_year", "settlement_month"),
     keep=("courier_name", "created_at", "updated_at"),
     defaults={"created_at": "current_timestamp()", "updated_at": "current_timestamp()"},
+    dated_by="make_date(settlement_year, settlement_month, 1)",
 )
 
 
@@ -177,12 +200,15 @@ REJECTED_ORDERS = TableSpec(
     """order_key string, reason string, update_ts timestamp_ntz, restaurant_id string, user_id string,
     object_value string""",
     key=("order_key",),
+    dated_by="update_ts",
 )
 REJECTED_PAYMENTS = TableSpec(
     "quarantine",
     "fct_product_sales",
-    "event_id bigint, position int, reason string, order_key string, product_id string, event_value string",
+    """event_id bigint, position int, reason string, order_key string, product_id string, event_value string,
+    event_ts timestamp_ntz""",
     key=("event_id", "position"),
+    dated_by="event_ts",
 )
 WITHHELD_SETTLEMENTS = TableSpec(
     "quarantine",

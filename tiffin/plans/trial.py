@@ -23,15 +23,19 @@ def loaded_by(spark: SparkSession, folder: str, run: Callable[[Warehouse, Source
     return warehouse
 
 
-def loaded_through(spark: SparkSession, folder: str, load: detail.DetailLoad, deliveries: bool = True) -> Warehouse:
-    """A warehouse in which ``load`` and all that it depends on have run, optionally but for the courier service."""
+def load_through(
+    warehouse: Warehouse, sources: Sources, *wanted: detail.DetailLoad, deliveries: bool = True
+) -> Warehouse:
+    """Run the ``wanted`` loads and all that they depend on, optionally but for the courier service."""
     unwanted = () if deliveries else (*staging.SYSTEMS["courier"], detail.COURIERS, detail.DELIVERIES)
-    loads = [each for each in detail.with_prerequisites(load) if each not in unwanted]
+    loads = [each for each in detail.with_prerequisites(*wanted) if each not in unwanted]
     inputs = {spec for each in loads for spec in each.inputs}
     feeding = [each for each in staging.LOADS if each.table in inputs and each not in unwanted]
+    staging.run_staging(warehouse, sources, feeding)
+    detail.run_detail(warehouse, loads, verify=False)
+    return warehouse
 
-    def run(warehouse: Warehouse, sources: Sources) -> None:
-        staging.run_staging(warehouse, sources, feeding)
-        detail.run_detail(warehouse, loads, verify=False)
 
-    return loaded_by(spark, folder, run)
+def loaded_through(spark: SparkSession, folder: str, load: detail.DetailLoad, deliveries: bool = True) -> Warehouse:
+    """The warehouse in ``folder``, or a temporary one that is loaded from there as far as ``load``."""
+    return loaded_by(spark, folder, lambda *ends: load_through(*ends, load, deliveries=deliveries))

@@ -2,6 +2,7 @@
 
 Given a warehouse, a report reads its tables. Given a source folder, it computes what it needs from
 the sources. Name histories and linked accounts rest on old versions, which only a source folder has.
+Exports and sketches are kept in the warehouse ``target``, by default in the given warehouse.
 """
 
 from __future__ import annotations
@@ -74,9 +75,10 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
     return products.bought_together(sales_views(spark, folder).closed_sales)
 
 
-def sales_wide_export(spark: SparkSession, folder: str) -> DataFrame:
+def sales_wide_export(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """The sales facts joined to all their dimensions, as readers see them once published by order month."""
-    return products.publish_wide_sales(Warehouse.temporary(spark), products.wide_sales(sales_views(spark, folder)))
+    warehouse = Warehouse.for_results(spark, folder, target)
+    return products.publish_wide_sales(warehouse, products.wide_sales(sales_views(spark, folder)))
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,9 +86,9 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_retention(sales_views(spark, folder).order_totals)
 
 
-def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """Estimated distinct customers per restaurant and month, per restaurant, per month and overall."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.for_results(spark, folder, target)
     customers.store_customer_sketches(warehouse, open_views(spark, folder).parsed_orders)
     return customers.distinct_customers(warehouse.read(customers.CUSTOMER_SKETCHES))
 

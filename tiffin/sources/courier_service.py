@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.documents import amount, integer, parse_documents
@@ -64,6 +64,15 @@ def time_windows(spark: SparkSession, period: Period, length: timedelta = timede
     return numbers.select(format_time(start), format_time(end)).toDF(*WINDOW)
 
 
+def poll_windows(spark: SparkSession, start: datetime | None, end: datetime, daily_windows: int = 60) -> DataFrame:
+    """The time from ``start``, if any, until ``end``: its last days one by one, and all before them as one window."""
+    midnights = (datetime.combine(end.date(), datetime.min.time()) - timedelta(days=n) for n in range(daily_windows))
+    cuts = {f"{cut:%Y-%m-%d %H:%M:%S}".zfill(19) for cut in (start, *midnights, end) if cut and cut >= (start or cut)}
+    windows = F.lit([list(window) for window in itertools.pairwise(sorted(cuts if start else {"", *cuts}))])
+    listed = spark.range(1).select(F.explode(windows.cast("array<array<string>>")).alias("window"))
+    return listed.selectExpr("window[0]", "window[1]").toDF(*WINDOW)
+
+
 @dataclass(frozen=True)
 class Fetched:
     """The ``records`` of the windows that were read whole, and one row of ``outcomes`` per window.
@@ -94,19 +103,20 @@ class CourierService:
     readers_per_window: int = 4
     connections: int = 16
 
-    def couriers(self, scratch: Scratch) -> DataFrame:
-        """A full snapshot in the layout of ``courier_feed``. An incomplete one raises."""
-        everything = scratch.spark.sql("SELECT '' AS window_from, '' AS window_to")
-        fetched = self._fetch("couriers", {}, _COURIER_FIELDS, everything, scratch)
-        return fetched.all_records().select("record.*", _now().alias("fetched_at"))
+    def couriers(self, scratch: Scratch, as_of: DataFrame | None = None) -> Fetched:
+        """Full snapshots in the layout of ``courier_feed``: the present one, or one ``as_of`` each ``fetched_at``."""
+        times = scratch.spark.sql("SELECT CAST(NULL AS timestamp_ntz) AS fetched_at") if as_of is None else as_of
+        windows = times.selectExpr("'' AS window_from", "coalesce(string(fetched_at), '') AS window_to").distinct()
+        fetched = self._fetch("couriers", {}, _COURIER_FIELDS, windows, scratch)
+        fetched_at = F.coalesce(F.col("window_to").try_cast("timestamp_ntz"), time_literal(utc_now()))
+        return Fetched(fetched.records.select("record.*", fetched_at.alias("fetched_at")), fetched.outcomes)
 
-    def deliveries(self, windows: DataFrame, scratch: Scratch) -> Fetched:
+    def deliveries(self, windows: DataFrame, scratch: Scratch, now: datetime | None = None) -> Fetched:
         """The deliveries of each window in the layout of ``delivery_feed``, with window and ``record_no``."""
         fetched = self._fetch("deliveries", _BY_DELIVERY_TIME, _DELIVERY_FIELDS, windows, scratch)
-        records = fetched.records.select(*WINDOW, "record_no", "record.*").withColumns(
-            {"rate": integer(F.col("rate")), "tip_sum": amount(F.col("tip_sum")), "fetched_at": _now()}
-        )
-        return Fetched(records, fetched.outcomes)
+        typed = {"rate": integer(F.col("rate")), "tip_sum": amount(F.col("tip_sum"))}
+        records = fetched.records.select(*WINDOW, "record_no", "record.*").withColumns(typed)
+        return Fetched(records.withColumn("fetched_at", time_literal(now or utc_now())), fetched.outcomes)
 
     def _fetch(
         self, endpoint: str, parameters: Mapping[str, str], fields: str, windows: DataFrame, scratch: Scratch
@@ -138,7 +148,7 @@ class CourierService:
         transport, page_size, stride = self.transport, self.page_size, self.page_size * self.readers_per_window
 
         def pages_of(window_from: str, window_to: str, reader: int) -> Iterator[tuple]:
-            bounds = {"from": window_from, "to": window_to} if window_from else {}
+            bounds = {name: bound for name, bound in (("from", window_from), ("to", window_to)) if bound}
             for offset in itertools.count(reader * page_size, stride):
                 try:
                     body = transport(endpoint, {**parameters, **bounds, "offset": offset, "limit": page_size})
@@ -167,5 +177,5 @@ def _outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
-def _now() -> Column:
-    return time_literal(datetime.now(UTC).replace(tzinfo=None))
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)

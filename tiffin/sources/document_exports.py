@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiffin.functions.documents import parse_documents
 from tiffin.functions.times import parse_time
 from tiffin.operators.quality import Rule, check, required
 
+EXPORT_FILE = "file_path string, file_size bigint, modified_at timestamp"
 LINE_RULES = (Rule("unreadable", "NOT readable"), *required("object_id"), Rule("bad_update_ts", "update_ts IS NULL"))
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def list_export(spark: SparkSession, path: str) -> DataFrame:
+    """The files of an export as they are now, without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "length", "modificationTime").toDF(*StructType.fromDDL(EXPORT_FILE).names)
+
+
+def read_export(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Each line as a raw document, keyed and dated by its own ``_id`` and ``update_ts`` fields.
 
     The line is kept unchanged as ``object_value``. A corrupt line has a ``reason``.
     """
-    lines = spark.read.schema("object_value string").text(path)
+    lines = spark.read.schema("object_value string").text([_literal_path(file) for file in files])
     documents = parse_documents(lines, "object_value", "_id: string, update_ts: string").select(
         F.expr("document._id AS object_id"),
         parse_time(F.col("document.update_ts")).alias("update_ts"),
@@ -25,3 +36,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         F.expr("document IS NOT NULL AS readable"),
     )
     return check(documents, LINE_RULES).drop("readable")
+
+
+def _literal_path(path: str) -> str:
+    """Spark reads paths as glob patterns."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

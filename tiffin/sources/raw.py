@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.documents import as_json
 from tiffin.functions.times import time_literal
+from tiffin.operators.cursors import high_water_mark, up_to
 
 DOCUMENT_ENVELOPE = "object_id string, update_ts timestamp_ntz, object_value string"
 MENU = "array<struct<id: string, name: string, price: decimal(14,2), category: string>>"
@@ -74,6 +75,12 @@ class Sources:
 
         return Sources(open_table)
 
+    def committed_by(self, cutoff: datetime) -> Sources:
+        """As :meth:`before`, but the outbox has no gaps: it holds every event up to the last one dated earlier."""
+        earlier = self.before(cutoff)
+        last_event = high_water_mark(earlier["bonus_outbox"], "id")
+        return earlier.replacing(bonus_outbox=up_to(self["bonus_outbox"], "id", last_event))
+
 
 def envelope(documents: DataFrame, *beside: Column) -> DataFrame:
     """Nested records, as a connector to a document store returns them, as JSON text with key and update time."""

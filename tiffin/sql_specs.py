@@ -3,7 +3,8 @@
 Each package keeps one ``.sql`` file per result in its ``sql`` folder. They are an independent second
 account of the business rules, and the tests hold the Spark jobs to them. A statement may select
 from another by its name. Writing ``{name}`` instead inserts a full copy of that statement, which
-then reads whatever the source tables' names mean at that point.
+then reads whatever the source tables' names mean at that point. In ``{name usual=other}`` the copy also
+takes the statement ``other`` for ``usual``.
 
 DuckDB reads JSON numbers as doubles and takes the first of two equal names, so the statements do
 not describe documents with repeated names or with numbers of more than 15 digits.
@@ -27,9 +28,9 @@ def sql_spec(name: str) -> str:
     return self_contained(_statements()[name])
 
 
-def self_contained(statement: str) -> str:
-    """``statement`` preceded by every named statement that it relies on."""
-    known = _statements()
+def self_contained(statement: str, **instead: str) -> str:
+    """``statement`` preceded by every named statement that it relies on, or by the one named ``instead``."""
+    known = _statements() | {usual: _statements()[other] for usual, other in instead.items()}
     uses, waiting = {}, _named_in(statement)
     while waiting:
         name = waiting.pop()
@@ -46,4 +47,8 @@ def _named_in(statement: str) -> list[str]:
 
 
 def _with_copies(statement: str) -> str:
-    return re.sub(r"\{([a-z_]+)\}", lambda match: sql_spec(match[1]), statement)
+    def copy(match: re.Match[str]) -> str:
+        name, *swaps = match[1].split()
+        return self_contained(_statements()[name], **dict(swap.split("=") for swap in swaps))
+
+    return re.sub(r"\{([a-z_]+(?: [a-z_]+=[a-z_]+)*)\}", copy, statement)

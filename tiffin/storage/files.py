@@ -32,11 +32,6 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
-
     def children(self) -> list[Location]:
         file_system, path = self._resolve()
         statuses = file_system.listStatus(path) if file_system.exists(path) else []

@@ -49,10 +49,6 @@ class Scratch:
     def discard(self) -> None:
         self._folder.discard()
 
-    def size(self) -> int:
-        """Bytes kept so far."""
-        return self._folder.size()
-
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read back."""
         path = self._folder.new_folder("rows").path

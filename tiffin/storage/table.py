@@ -1,22 +1,27 @@
-"""Upserts into folders of plain Parquet, which has no ``MERGE INTO``.
+"""Upserts into plain Parquet, which has no ``MERGE INTO``.
 
-Every write goes to a new folder, and a journal record then names the folders that make up the
-table. Readers therefore never see half a write, and a failed job leaves the table as it was.
-A small table is simply rewritten. A large one takes only the changed rows of each load, until
-those add up to enough for a rewrite. Each table must have one writer at a time.
+A table is partitioned by date. A write merges its batch with the partitions that it touches, saves
+those in new folders, and then moves the table's pointer, which names one folder per partition. A read
+is a plain scan. Readers never see half a write, and a failed job leaves the table as it was. Each table
+must have one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
+from enum import IntEnum
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tiffin.operators.joins import lookup, matching, within_bounds
+from tiffin.functions.times import Period, in_any
+from tiffin.operators.joins import lookup, matching
 from tiffin.operators.merge import (
     AUDIT_LAYOUT,
     CHANGE,
@@ -36,6 +41,14 @@ from tiffin.storage.scratch import Scratch
 Scope = Column | DataFrame
 
 _DATA, _JOURNAL = "data", "journal"
+_PARTITION, _FORMER_PARTITION, _UNDATED = "dated", "_formerly_dated", "never"
+
+
+class PartitionBy(IntEnum):
+    """How much time a partition holds, as the length of the date prefix that names it."""
+
+    MONTH = len("yyyy-MM")
+    DAY = len("yyyy-MM-dd")
 
 
 @dataclass(frozen=True)
@@ -44,7 +57,8 @@ class TableSpec:
 
     ``key`` columns are never null. ``version`` ranks the rows of one key, so that an old row that
     arrives late cannot overwrite a newer one. ``keep`` columns stay as first written. ``defaults``
-    are SQL expressions for columns that a batch omits or that older rows never had.
+    are SQL expressions for columns that a batch omits or that older rows never had. ``dated_by`` is
+    the SQL for the date that decides a row's partition; it may change, but not rest on a kept column.
     """
 
     layer: str
@@ -54,31 +68,21 @@ class TableSpec:
     version: tuple[str, ...] = ()
     keep: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict, hash=False)
+    dated_by: str = "NULL"
 
     @cached_property
     def layout(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    @property
+    def date_columns(self) -> set[str]:
+        return set(re.findall(r"\w+", self.dated_by)) & set(self.layout.names)
+
     def latest(self, versions: DataFrame, *aggregates: Column) -> DataFrame:
         """The one row of each key that the table would keep, and any ``aggregates`` over all of them."""
         return latest_per_key(versions, self.key, self.version, aggregates)
 
 
-@dataclass(frozen=True)
-class Compaction:
-    """Up to which size a table is rewritten by every load, and how many changes a larger one collects."""
-
-    small_table_bytes: int = 64 * 1024 * 1024
-    max_change_share: float = 0.2
-    max_change_folders: int = 200
-
-    def is_due(self, base_bytes: int, *change_bytes: int) -> bool:
-        return sum(change_bytes) > base_bytes * self.max_change_share or len(change_bytes) >= self.max_change_folders
-
-
-DEFAULT_COMPACTION = Compaction()
-
-
 @dataclass(frozen=True)
 class Written:
     """How many rows a write changed."""
@@ -92,53 +96,60 @@ class Written:
         return self.inserted + self.updated + self.deleted
 
 
-@dataclass(frozen=True)
-class _Folder:
-    name: str
+class _Partition(NamedTuple):
+    """The load that last changed a partition, and its folder unless all rows have moved out."""
+
     load: int
-    bytes: int
+    folder: str | None
 
 
 @dataclass(frozen=True)
-class _State:
+class _Pointer:
     """The newest journal record, with the spec's newer columns added to its layout."""
 
     number: int
     layout: StructType
     layout_is_saved: bool
-    folders: tuple[_Folder, ...]
+    partition_by: int
+    partitions: Mapping[str, _Partition]
 
     @property
     def load(self) -> int:
-        return self.folders[-1].load if self.folders else 0
+        return max((partition.load for partition in self.partitions.values()), default=0)
 
-    @property
-    def sizes(self) -> list[int]:
-        return [folder.bytes for folder in self.folders]
+    def changed_since(self, load: int) -> list[str]:
+        return [name for name, partition in self.partitions.items() if partition.load > load]
 
 
 class Table:
-    """A stored table. One that was never written reads as empty."""
+    """A stored table. One that was never written reads as empty. ``partition_by`` counts only at its creation."""
 
-    def __init__(self, location: Location, spec: TableSpec, compaction: Compaction = DEFAULT_COMPACTION) -> None:
+    def __init__(self, location: Location, spec: TableSpec, partition_by: PartitionBy = PartitionBy.MONTH) -> None:
         self.spec = spec
         self.spark = location.spark
         self._data = location / _DATA
         self._journal = Journal(location / _JOURNAL)
-        self._compaction = compaction
+        self._partition_by = partition_by
 
     @property
     def last_load(self) -> int:
         """The number of the last load that changed the table; 0 if none has."""
-        return self._state().load
-
-    def read(self) -> DataFrame:
-        """The present rows. Later writes do not affect the returned DataFrame."""
-        return self.written_since(0)
+        return self._pointer().load
+
+    def read(self, periods: Sequence[Period] | None = None) -> DataFrame:
+        """The present rows, or those dated in some ``periods``. Later writes do not affect the DataFrame."""
+        if periods is None:
+            return self.written_since(0)
+        pointer = self._pointer()
+        width = pointer.partition_by
+        spans = [(str(period.start)[:width], str(period.end - timedelta(days=1))[:width]) for period in periods]
+        names = [name for name in pointer.partitions if any(first <= name <= last for first, last in spans)]
+        return _present(self._scan(pointer, names)).where(in_any(periods, F.expr(self.spec.dated_by)))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The present rows that agree with some row of ``keys``, which should be cheap to read twice."""
-        return _present(self._matching(self._state(), keys))
+        pointer = self._pointer()
+        return matching(_present(self._scan(pointer, self._holding(pointer, keys))), keys)
 
     def written_since(self, load: int) -> DataFrame:
         """The present rows that were inserted or updated after ``load``."""
@@ -146,13 +157,20 @@ class Table:
 
     def changes_since(self, load: int) -> DataFrame:
         """The last state of every row changed after ``load``, deleted ones too, with audit columns."""
-        return self._scan(self._state(), load)
+        pointer = self._pointer()
+        rows = self._scan(pointer, pointer.changed_since(load))
+        return rows.where(f"{LAST_LOAD} > {load}") if load else rows
+
+    def months_changed_since(self, load: int) -> set[Period]:
+        """The months in which a row changed, arrived or left after ``load``. No data are read."""
+        names = self._pointer().changed_since(load)
+        return {Period.month(*map(int, name.split("-")[:2])) for name in names if name != _UNDATED}
 
     def ensure(self) -> None:
         """Create the table if it is missing, and add declared columns it lacks. No row is touched."""
-        state = self._state()
-        if not state.layout_is_saved:
-            self._commit(state)
+        pointer = self._pointer()
+        if not pointer.layout_is_saved:
+            self._publish(pointer)
 
     def upsert(self, batch: DataFrame, load: int = 0) -> Written:
         """Insert new keys, and update known ones unless their stored version is greater.
@@ -165,100 +183,101 @@ class Table:
     def restate(self, batch: DataFrame, scope: Scope | None = None, load: int = 0) -> Written:
         """Make the rows in ``scope``, by default all, equal to ``batch``; what it lacks is deleted.
 
-        The batch must have one row per key, and no stored key outside the scope.
+        The batch must have one row per key, and satisfy a predicate. Rows beyond listed keys are upserted.
         """
         return self._write(batch, F.lit(True) if scope is None else scope, load)
 
-    def _state(self) -> _State:
+    def _pointer(self) -> _Pointer:
         number, record = self._journal.latest()
         if not record:
-            return _State(number, self.spec.layout, False, ())
+            return _Pointer(number, self.spec.layout, False, int(self._partition_by), {})
         saved = StructType.fromJson(record["layout"])
         added = [self._with_default(column) for column in self.spec.layout if column.name not in saved.names]
-        folders = tuple(_Folder(**folder) for folder in record["folders"])
-        return _State(number, StructType([*saved, *added]), not added, folders)
+        partitions = {name: _Partition(*partition) for name, partition in record["partitions"].items()}
+        return _Pointer(number, StructType([*saved, *added]), not added, record["partition_by"], partitions)
+
+    def _publish(self, pointer: _Pointer) -> None:
+        layout, partitions = pointer.layout.jsonValue(), pointer.partitions
+        record = {"layout": layout, "partition_by": pointer.partition_by, "partitions": partitions}
+        self._journal.append(record, after=pointer.number)
 
     def _with_default(self, column: StructField) -> StructField:
         """Mark an added column so that Spark reads its default from files that predate it."""
         default = self.spec.defaults.get(column.name)
         return StructField(column.name, column.dataType, True, {"EXISTS_DEFAULT": default} if default else {})
 
-    def _is_small(self, state: _State) -> bool:
-        return sum(state.sizes) <= self._compaction.small_table_bytes
+    def _partition_name(self, pointer: _Pointer) -> Column:
+        return F.expr(f"coalesce(left(string(date({self.spec.dated_by})), {pointer.partition_by}), '{_UNDATED}')")
 
-    def _scan(self, state: _State, since: int = 0) -> DataFrame:
-        layout = StructType([*state.layout, *AUDIT_LAYOUT])
-        paths = [(self._data / folder.name).path for folder in state.folders if folder.load > since]
+    def _scan(self, pointer: _Pointer, names: Iterable[str]) -> DataFrame:
+        layout = StructType([*pointer.layout, *AUDIT_LAYOUT])
+        folders = (pointer.partitions[name].folder for name in sorted(pointer.partitions.keys() & names))
+        paths = [(self._data / folder).path for folder in folders if folder]
         if not paths:
             return conform(self.spark.range(0), layout).limit(0)
-        reader = self.spark.read.schema(layout)
-        rows = reader.parquet(paths[0])
-        if paths[1:]:
-            later, key = reader.parquet(*paths[1:]), list(self.spec.key)
-            untouched = rows.join(later.select(key), key, "left_anti")
-            rows = (latest_per_key(later, key, [LAST_LOAD]) if paths[2:] else later).unionByName(untouched)
-        return rows.where(f"{LAST_LOAD} > {since}") if since else rows
-
-    def _matching(self, state: _State, keys: DataFrame) -> DataFrame:
-        stored = self._scan(state)
-        return matching(stored if self._is_small(state) else within_bounds(stored, keys), keys)
+        return self.spark.read.schema(layout).parquet(*paths)
+
+    def _holding(self, pointer: _Pointer, wanted: Scope) -> set[str]:
+        """The partitions with wanted rows. Keys that come without their date are sought in the key columns."""
+        if not self.spec.date_columns:
+            return {_UNDATED}
+        if isinstance(wanted, Column):
+            wanted = self._scan(pointer, pointer.partitions).where(wanted)
+        elif not self.spec.date_columns <= set(wanted.columns):
+            wanted = matching(self._scan(pointer, pointer.partitions), wanted)
+        return set(wanted.agg(F.collect_set(self._partition_name(pointer))).first()[0])
 
     def _write(self, batch: DataFrame, scope: Scope | None, load: int) -> Written:
-        state = self._state()
-        batch, load = conform(batch, state.layout, self.spec.defaults), max(load, state.load + 1)
-        if self._is_small(state):
-            return self._rewrite(state, batch, scope, load)
+        pointer, spec = self._pointer(), self.spec
+        batch, load = conform(batch, pointer.layout, spec.defaults), max(load, pointer.load + 1)
+        partition = self._partition_name(pointer)
+        if not pointer.partitions:
+            return self._save(pointer, as_inserted(batch, load).withColumn(_FORMER_PARTITION, partition), load)
         with Scratch(self.spark) as scratch:
-            batch = scratch.keep(batch)
-            if self._compaction.is_due(*state.sizes, scratch.size()):
-                return self._rewrite(state, batch, scope, load)
-            if isinstance(scope, Column):
-                touched = self._scan(state).where(scope)
-            else:
-                # Written keys have a known size, so Spark can pick out their rows without a shuffle.
-                keys = batch.select(*self.spec.key) if scope is None else scope.distinct()
-                touched = self._matching(state, scratch.keep(keys))
-            rows = self._merge(touched.withColumn(RESTATED, F.lit(scope is not None)), batch, load)
-            return self._add_folder(state, rows.where(f"{CHANGE} != 'unchanged'"), load, on_top_of=state.folders)
-
-    def _rewrite(self, state: _State, batch: DataFrame, scope: Scope | None, load: int) -> Written:
-        if not state.folders:
-            return self._add_folder(state, as_inserted(batch, load), load)
-        return self._add_folder(state, self._merge(_mark_scope(self._scan(state), scope), batch, load), load)
-
-    def _merge(self, stored: DataFrame, batch: DataFrame, load: int) -> DataFrame:
-        return merge(stored, batch, self.spec.key, load, self.spec.version, self.spec.keep)
-
-    def _add_folder(self, state: _State, rows: DataFrame, load: int, on_top_of: tuple[_Folder, ...] = ()) -> Written:
-        """Write merged rows and commit them, if that changes the table or leaves it with fewer folders."""
+            batch, seen = scratch.keep_and_measure(batch, F.collect_set(partition).alias("partitions"))
+            touched = self._holding(pointer, _reach(batch, spec.key, scope)).union(seen["partitions"])
+            stored = _mark_scope(self._scan(pointer, touched), scope).withColumn(_FORMER_PARTITION, partition)
+            return self._save(pointer, merge(stored, batch, spec.key, load, spec.version, spec.keep), load)
+
+    def _save(self, pointer: _Pointer, merged: DataFrame, load: int) -> Written:
+        """Write whole partitions, and point to those in which something changed."""
         folder, observation = self._data.new_folder(f"load-{load:08d}"), Observation()
-        counts = (F.expr(f"count_if({CHANGE} = '{kind}') AS {kind}") for kind in asdict(Written()))
-        parquet_writer(rows.observe(observation, *counts).drop(CHANGE)).save(folder.path)
-        written = Written(**observation.get)
-        folders = (*on_top_of, _Folder(folder.name, load, folder.size()))
-        if written.total or len(folders) < len(state.folders):
-            self._commit(replace(state, folders=folders))
+        counts = [F.expr(f"count_if({CHANGE} = '{kind}') AS {kind}") for kind in asdict(Written())]
+        moves = F.expr(f"collect_set(IF({CHANGE} != 'unchanged', array({_FORMER_PARTITION}, {_PARTITION}), NULL))")
+        rows = merged.withColumn(_PARTITION, self._partition_name(pointer))
+        rows = rows.observe(observation, *counts, F.flatten(moves).alias("changed")).drop(CHANGE, _FORMER_PARTITION)
+        parquet_writer(rows).partitionBy(_PARTITION).save(folder.path)
+
+        seen = dict(observation.get)
+        if changed := set(seen.pop("changed")) - {None}:
+            saved = {child.name.partition("=")[2]: f"{folder.name}/{child.name}" for child in folder.children()}
+            partitions = {name: _Partition(load, saved.get(name)) for name in changed}
+            self._publish(replace(pointer, partitions={**pointer.partitions, **partitions}))
         else:
             folder.discard()
             self.ensure()
-        return written
-
-    def _commit(self, state: _State) -> None:
-        record = {"layout": state.layout.jsonValue(), "folders": [asdict(folder) for folder in state.folders]}
-        self._journal.append(record, after=state.number)
+        return Written(**seen)
 
 
 def superseded_folders(table: Location) -> list[str]:
-    """The data folders that the table stored at a location no longer uses."""
+    """The partition folders that the table stored at a location does not point to."""
     _, record = Journal(table / _JOURNAL).latest()
-    used = {folder["name"] for folder in record.get("folders", ())}
-    return [child.path for child in (table / _DATA).children() if child.name not in used]
+    used = {_Partition(*partition).folder for partition in record.get("partitions", {}).values()}
+    loads = (table / _DATA).children()
+    return [child.path for load in loads for child in load.children() if f"{load.name}/{child.name}" not in used]
 
 
 def _present(rows: DataFrame) -> DataFrame:
     return rows.where(f"NOT {DELETED}").drop(*AUDIT_LAYOUT.names)
 
 
+def _reach(batch: DataFrame, key: Sequence[str], scope: Scope | None) -> Scope:
+    """All stored rows that a write can change."""
+    if isinstance(scope, DataFrame):
+        return scope.union(batch.select(scope.columns))
+    return batch.select(*key) if scope is None else scope
+
+
 def _mark_scope(stored: DataFrame, scope: Scope | None) -> DataFrame:
     if isinstance(scope, DataFrame):
         stored = lookup(stored, scope.distinct().withColumn(RESTATED, F.lit(True)), scope.columns)

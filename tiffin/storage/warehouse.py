@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.storage.files import Location
 from tiffin.storage.journal import Journal
 from tiffin.storage.scratch import scratch_folder
-from tiffin.storage.table import DEFAULT_COMPACTION, Compaction, Table, TableSpec, superseded_folders
+from tiffin.storage.table import PartitionBy, Table, TableSpec, superseded_folders
 
 
 class Warehouse:
-    """Access to everything stored under ``folder``. Every read sees what was last committed there."""
+    """Access to everything stored under ``folder``. Every read sees what was last committed there.
 
-    def __init__(self, spark: SparkSession, folder: str, compaction: Compaction = DEFAULT_COMPACTION) -> None:
+    ``partition_by`` applies to the tables that are created through this object.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, partition_by: PartitionBy = PartitionBy.MONTH) -> None:
         self.spark = spark
         self.location = Location(spark, folder)
-        self._compaction = compaction
+        self._partition_by = partition_by
         self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
@@ -32,8 +35,16 @@ class Warehouse:
         """The warehouse in ``folder``, if a load has ever finished there."""
         return cls(spark, folder) if (Location(spark, folder) / "progress").exists() else None
 
+    @classmethod
+    def for_results(cls, spark: SparkSession, folder: str, target: str = "") -> Warehouse:
+        """Where to keep what is made from ``folder``: in ``target``, else in the folder if that is a warehouse.
+
+        Results from a source folder without a target are a trial, and last as long as the application.
+        """
+        return cls(spark, target) if target else cls.at(spark, folder) or cls.temporary(spark)
+
     def table(self, spec: TableSpec) -> Table:
-        return self._tables.setdefault(spec, Table(self.location / spec.layer / spec.name, spec, self._compaction))
+        return self._tables.setdefault(spec, Table(self.location / spec.layer / spec.name, spec, self._partition_by))
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()

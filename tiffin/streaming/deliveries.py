@@ -7,70 +7,31 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.tariff import STANDARD_TARIFF, Tariff
 from tiffin.operators.history import join_nearby
-from tiffin.operators.joins import lookup, matching
-from tiffin.operators.keys import hashed_id
-from tiffin.plans import dimensions, marts, payouts, staging, tables
-from tiffin.storage.scratch import Scratch
+from tiffin.operators.joins import lookup
+from tiffin.plans import staging
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
-from tiffin.streaming.micro_batches import StreamJob, catch_up, ingest
+from tiffin.streaming.micro_batches import StreamJob
 
 LONGEST_PAUSE = timedelta(hours=2)
-_FEED = (staging.DELIVERIES.source,)
 
-# The courier is part of the key, so a reassignment shows as a change in both couriers' months.
-CREDITED_ORDERS = TableSpec(
-    "live",
-    "credited_orders",
-    """order_key string, courier_id string, order_ts timestamp_ntz, settlement_year int, settlement_month int,
-    total_sum decimal(28,5), rate int, tip_sum decimal(14,2)""",
-    key=("order_key", "courier_id"),
-)
 SIGHTINGS = TableSpec(
     "live",
     "courier_sightings",
     "courier_id string, delivery_id string, delivery_ts timestamp_ntz",
     key=("courier_id", "delivery_id", "delivery_ts"),
+    dated_by="delivery_ts",
 )
 SHIFTS = TableSpec(
     "live",
     "courier_shifts",
     "courier_id string, shift_start timestamp_ntz, shift_end timestamp_ntz, sightings bigint",
     key=("courier_id", "shift_start"),
+    dated_by="shift_start",
 )
 
 
-def courier_ledger(
-    warehouse: Warehouse, order_totals: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF
-) -> StreamJob:
-    """Stage deliveries, credit each order to its courier, and restate the courier months that changed."""
-
-    def credit_orders(changed: DataFrame, scratch: Scratch) -> None:
-        staged = warehouse.table(tables.STG_DELIVERIES)
-        # Orders that share a delivery id share its rating and tip, so a change concerns them all.
-        keys = staged.rows_for(changed.select("delivery_id")).selectExpr("order_id AS order_key")
-        keys = scratch.keep(keys.distinct())
-        theirs = scratch.keep(staged.rows_for(keys.toDF("order_id")))
-        known = dimensions.deliveries(staged.rows_for(theirs.select("delivery_id")))
-        delivered = dimensions.order_deliveries(theirs, known.withColumn("id", hashed_id(["delivery_id"])), couriers)
-        credits = payouts.credited_orders(matching(order_totals, keys), delivered)
-        warehouse.table(CREDITED_ORDERS).restate(credits.selectExpr("*", *payouts.LEDGER_MONTH), keys)
-
-    def restate_months(changed: DataFrame, scratch: Scratch) -> None:
-        months = scratch.keep(changed.select(*tables.COURIER_LEDGER.key).distinct())
-        credits = warehouse.table(CREDITED_ORDERS).rows_for(months)
-        marts.store_ledger(warehouse, payouts.check_ledger(credits, couriers, tariff), months)
-
-    def apply(records: DataFrame) -> None:
-        ingest(warehouse, staging.DELIVERIES).apply(records)
-        catch_up(warehouse, CREDITED_ORDERS.name, tables.STG_DELIVERIES, credit_orders)
-        catch_up(warehouse, "live_ledger", CREDITED_ORDERS, restate_months)
-
-    return StreamJob(warehouse, "live_ledger", _FEED, apply)
-
-
 def courier_shifts(warehouse: Warehouse, longest_pause: timedelta = LONGEST_PAUSE) -> StreamJob:
     """Group each courier's deliveries into shifts. A late record can join two stored shifts into one."""
 
@@ -86,7 +47,7 @@ def courier_shifts(warehouse: Warehouse, longest_pause: timedelta = LONGEST_PAUS
             merged = join_nearby(spans.union(nearby), "courier_id", longest_pause)
             shifts.restate(merged.toDF(*nearby.columns), nearby.select(*SHIFTS.key), load=sightings.last_load)
 
-    return StreamJob(warehouse, SHIFTS.name, _FEED, apply)
+    return StreamJob(warehouse, SHIFTS.name, (staging.DELIVERIES.source,), apply)
 
 
 def _shifts_in_reach(shifts: DataFrame, added: DataFrame, longest_pause: timedelta) -> DataFrame:

@@ -26,12 +26,14 @@ ORDER_STATES = TableSpec(
     restaurant_id string, user_id string, item_count int, object_value string""",
     key=("order_key",),
     version=("update_ts", "object_value"),
+    dated_by="update_ts",
 )
 DELIVERY_MATCHES = TableSpec(
     "live",
     "delivery_matches",
     "order_key string, order_ts timestamp_ntz, deliveries bigint, first_delivery_ts timestamp_ntz, overdue boolean",
     key=("order_key",),
+    dated_by="order_ts",
 )
 # The match keeps both of its sides for itself, so that it can run beside the other jobs.
 _MATCH_ORDERS = replace(ORDER_STATES, name="delivery_match_orders")

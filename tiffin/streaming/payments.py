@@ -7,11 +7,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.tariff import STANDARD_TARIFF, Tariff
 from tiffin.functions.times import floor_time
-from tiffin.operators.joins import matching
-from tiffin.plans import marts, parsing, payouts, sales, staging, tables
-from tiffin.session import concurrently
+from tiffin.plans import parsing, staging
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
@@ -27,20 +24,23 @@ EVENT_TOTALS = TableSpec(
     "event_totals",
     f"event_id bigint, window_start timestamp_ntz, line_count bigint, {_FLOW_COLUMNS}",
     key=("event_id",),
+    dated_by="window_start",
 )
 PAYMENT_WINDOWS = TableSpec(
     "live",
     "payment_windows",
     f"window_start timestamp_ntz, events bigint, line_count bigint, {_FLOW_COLUMNS}",
     key=("window_start",),
+    dated_by="window_start",
 )
 BONUS_LINES = TableSpec(
     "live",
     "bonus_lines",
-    """account_id bigint, order_key string, product_id string, event_id bigint, position int,
+    """account_id bigint, order_key string, product_id string, event_id bigint, position int, event_ts timestamp_ntz,
     bonus_payment decimal(19,5), bonus_grant decimal(19,5)""",
     key=("account_id", "order_key", "product_id"),
     version=("event_id", "position"),
+    dated_by="event_ts",
 )
 BONUS_BALANCES = TableSpec(
     "live",
@@ -51,54 +51,6 @@ BONUS_BALANCES = TableSpec(
 )
 
 
-def product_sales(warehouse: Warehouse, orders: DataFrame, products: DataFrame) -> StreamJob:
-    """Keep the sales facts and their quarantine current, against dimensions that stand still."""
-
-    def apply(batch: DataFrame) -> None:
-        events = staging.EVENTS.staged(batch)
-        with Scratch(warehouse.spark) as scratch:
-            payments = scratch.keep(parsing.parse_payments(events))
-            their_orders = matching(orders, payments.select("order_key"))
-            checked = scratch.keep(sales.check_payments(payments, their_orders, products))
-            texts = events.selectExpr("id AS event_id", "event_value")
-            dropped = texts.join(sales.rejected_payments(checked), "event_id")
-            concurrently(
-                warehouse.spark,
-                lambda: warehouse.table(tables.FCT_PRODUCT_SALES).upsert(sales.facts(checked)),
-                lambda: warehouse.table(tables.REJECTED_PAYMENTS).upsert(dropped),
-            )
-
-    return StreamJob(warehouse, "product_sales", _OUTBOX, apply)
-
-
-def settlements(
-    warehouse: Warehouse,
-    orders: DataFrame,
-    products: DataFrame,
-    restaurants: DataFrame,
-    tariff: Tariff = STANDARD_TARIFF,
-) -> StreamJob:
-    """Do the work of :func:`product_sales`, and restate the restaurant days whose facts changed."""
-    name, facts = "live_settlements", product_sales(warehouse, orders, products)
-    closed = orders.where(parsing.IS_CLOSED).selectExpr(
-        "order_key", "order_status", "order_ts", "restaurant_id", "to_date(order_ts) AS settlement_date"
-    )
-
-    def restate_days(changed: DataFrame, scratch: Scratch) -> None:
-        days = matching(closed, changed.select("order_key")).select(*tables.SETTLEMENT_REPORT.key)
-        days = scratch.keep(days.distinct())
-        their_orders = scratch.keep(matching(closed, days))
-        their_sales = warehouse.table(tables.FCT_PRODUCT_SALES).rows_for(their_orders.select("order_key"))
-        totals = payouts.order_totals(their_sales, their_orders)
-        marts.store_settlements(warehouse, payouts.check_settlements(totals, restaurants, tariff), days)
-
-    def apply(batch: DataFrame) -> None:
-        facts.apply(batch)
-        catch_up(warehouse, name, tables.FCT_PRODUCT_SALES, restate_days)
-
-    return StreamJob(warehouse, name, _OUTBOX, apply)
-
-
 def payment_windows(warehouse: Warehouse, length: timedelta = WINDOW_LENGTH) -> StreamJob:
     """Count payments and sum their amounts per window of event time. Corrections count as traffic too."""
 

@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.plans import payouts, staging, tables
+from tiffin.operators.keys import with_ids
+from tiffin.plans import detail, dimensions, payouts, staging, tables
+from tiffin.plans.marts import MARTS
 from tiffin.plans.queries import SALES_COLUMNS
-from tiffin.plans.views import Views, open_views, sales_views
+from tiffin.plans.trial import load_through
+from tiffin.plans.views import Views
+from tiffin.sources.raw import Sources
+from tiffin.storage.scratch import Scratch
 from tiffin.storage.warehouse import Warehouse
-from tiffin.streaming import deliveries, orders, payments
+from tiffin.streaming import deliveries, layers, orders, payments
 from tiffin.streaming.micro_batches import ingest
 
 
-def _finished_dimensions(spark: SparkSession, folder: str) -> Views:
-    return open_views(spark, folder).keep("parsed_orders", "users", "restaurants").keep("orders", "product_validity")
+def _loaded(spark: SparkSession, folder: str, *loads: detail.DetailLoad) -> Warehouse:
+    """A temporary warehouse in which ``loads`` have run, without anything from the courier service."""
+    return load_through(Warehouse.temporary(spark), Sources.from_folder(spark, folder), *loads, deliveries=False)
 
 
 def stream_outbox_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,23 +37,32 @@ def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales facts after streaming the outbox against finished dimensions."""
-    views = _finished_dimensions(spark, folder)
-    job = payments.product_sales(Warehouse.temporary(spark), views.orders, views.product_validity)
+    job = layers.product_sales(_loaded(spark, folder, detail.ORDERS, detail.PRODUCTS))
     return job.replay(folder).read(tables.FCT_PRODUCT_SALES).select(*SALES_COLUMNS)
 
 
 def stream_settlement_report(spark: SparkSession, folder: str) -> DataFrame:
     """The daily settlements after streaming the outbox against finished dimensions."""
-    views = _finished_dimensions(spark, folder)
-    job = payments.settlements(Warehouse.temporary(spark), views.orders, views.product_validity, views.restaurants)
+    job = layers.settlements(_loaded(spark, folder, detail.ORDERS, detail.PRODUCTS))
     return job.replay(folder).read(tables.SETTLEMENT_REPORT)
 
 
 def stream_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The courier ledger after streaming the delivery feed against finished orders and sales."""
-    views = sales_views(spark, folder).keep("order_totals", "couriers")
-    job = deliveries.courier_ledger(Warehouse.temporary(spark), views.order_totals, views.couriers)
-    return job.replay(folder).read(tables.COURIER_LEDGER).select(*payouts.LEDGER_COLUMNS)
+    warehouse = load_through(_loaded(spark, folder, detail.SALES), Sources.from_folder(spark, folder), detail.COURIERS)
+    return layers.courier_ledger(warehouse).replay(folder).read(tables.COURIER_LEDGER).select(*payouts.LEDGER_COLUMNS)
+
+
+def stream_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The payout register after streaming users, orders, payments and deliveries against a finished catalogue."""
+    sources = Sources.from_folder(spark, folder)
+    warehouse = load_through(Warehouse.temporary(spark), sources, detail.RESTAURANTS, detail.COURIERS)
+    products = dimensions.products(Views(spark, sources).parsed_orders, warehouse.read(tables.DM_RESTAURANTS))
+    with Scratch(spark) as scratch:
+        table = warehouse.table(tables.DM_PRODUCTS)
+        table.upsert(with_ids(scratch.keep(products), table, scratch))
+    layers.trade(warehouse).replay(folder)
+    return payouts.payout_register(*map(warehouse.read, MARTS))
 
 
 def stream_payment_windows(spark: SparkSession, folder: str) -> DataFrame:
