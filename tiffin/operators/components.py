@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     scratch = Scratch(links.sparkSession)
     ordered = links.selectExpr("greatest(node, neighbour) AS high", "least(node, neighbour) AS low")
     edges = scratch.keep(ordered.where("high != low").distinct())
-    while not _only_stars(edges):
+    while not only_stars(edges):
         with scratch:
             scratch = Scratch(links.sparkSession)
             edges = scratch.keep(_small_star(_large_star(edges)))
@@ -42,7 +42,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lookup(edges, least, "high").selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lesser neighbour has no other edge."""
+def only_stars(edges: DataFrame) -> bool:
+    """Whether, among edges from a ``high`` to a ``low`` node, every high one has no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
     return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
