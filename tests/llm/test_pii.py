@@ -12,6 +12,8 @@ from tests.support import rows
 from tiffin.llm import queries
 from tiffin.llm.pii import KINDS, find_identifiers, redact_identifiers, spans_in
 
+FRAGMENTS = [*"@.+- a1٣", "a.b", "1.2", ".0255", "256", "4111 1111", "11111111", "(555)", " one "]
+
 
 def written_spans(text):
     def digits(match):
@@ -41,7 +43,7 @@ def test_sample_has_the_written_identifiers_and_no_false_disguise(spark, sample,
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.sampled_from([*"@.+- a1٣", "a.b", "1.2", ".0255", "256", "4111 1111", "11111111", "(555)", " one "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_written_identifiers_are_exactly_those_of_the_plain_patterns(parts):
     text = "".join(parts)
     assert [span[:3] for span in spans_in(text) if not span.disguised] == written_spans(text)
@@ -69,10 +71,13 @@ def test_written_identifiers_are_exactly_those_of_the_plain_patterns(parts):
 )
 def test_a_disguise_is_mapped_back_to_exactly_its_own_characters(kind, disguise):
     text = f"🙂 ﬃ\u200b seven point plan: {disguise}\u200b, thanks"
-    assert [(span.kind, text[span.start : span.end], span.disguised) for span in spans_in(text)] == [(kind, disguise, True)]
+    found = [(span.kind, text[span.start : span.end], span.disguised) for span in spans_in(text)]
+    assert found == [(kind, disguise, True)]
 
 
-@pytest.mark.parametrize("text", ["look at example.com", "meet at noon. Bring one or two", "the dot com years", "v1.2.3"])
+@pytest.mark.parametrize(
+    "text", ["look at example.com", "meet at noon. Bring one or two", "the dot com years", "v1.2.3"]
+)
 def test_ordinary_prose_is_left_alone(text):
     assert spans_in(text) == []
 
@@ -90,7 +95,13 @@ def test_redaction_changes_only_the_identifiers(spark):
     assert redacted.columns == docs.columns
     expected = [(None, "<PHONE>"), (None, "<PHONE>"), (1, "Mail <EMAIL> or <EMAIL>, é"), *enumerate(ODD_TEXTS, 2)]
     assert rows(redacted, "doc_id", "text") == expected
-    assert rows(find_identifiers(docs).where("doc_id < 3"), "doc_id", "spans.kind") == [(1, ["email", "email", "ip"]), (2, [])]
+    kinds = rows(find_identifiers(docs).where("doc_id < 3"), "doc_id", "spans.kind")
+    assert kinds == [(1, ["email", "email", "ip"]), (2, [])]
+
+
+def test_redaction_catches_numbers_that_run_into_each_other(spark):
+    docs = documents(spark, [(1, "+1 (555) 010-9999 4111111111111111 192.0.2.7 in 2024 12 times")])
+    assert rows(redact_identifiers(docs), "text") == [("<PHONE> <CARD> <IP> in 2024 12 times",)]
 
 
 def test_empty_table(spark):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tiffin.llm.tasks import ship_package
-from tiffin.llm.transducers import DEFAULT_TRANSDUCERS, Edit, Rewrite, Transducer
+from tiffin.llm.transducers import DEFAULT_TRANSDUCERS, Edit, Rewrite, Transducer, adjoining_numbers
 
 
 class Span(NamedTuple):
@@ -75,11 +75,12 @@ def find_identifiers(docs: DataFrame, transducers: Sequence[Transducer] = DEFAUL
 def redact_identifiers(docs: DataFrame, transducers: Sequence[Transducer] = DEFAULT_TRANSDUCERS) -> DataFrame:
     """Each row with the identifiers in its ``text`` replaced by ``<EMAIL>``, ``<IP>``, ``<CARD>`` or ``<PHONE>``.
 
-    Spans that overlap become one placeholder, named after the first. A null text stays null.
+    Numbers that run into each other, and so fail the detectors as written, are parted as well. Spans that
+    overlap become one placeholder, named after the first. A null text stays null.
     """
 
     def redacted(text: str | None) -> str | None:
-        return text and Rewrite(text, _placeholders(spans_in(text, transducers))).text
+        return text and Rewrite(text, _placeholders(spans_in(text, [*transducers, adjoining_numbers]))).text
 
     return _from_text(docs, "text", redacted, pa.string())
 

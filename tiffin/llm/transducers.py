@@ -7,6 +7,7 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import pairwise
 
 # The start and end of a stretch of text, and what replaces it.
 Edit = tuple[int, int, str]
@@ -34,6 +35,8 @@ _DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerat
 _INITIALS = "".join(sorted({name[0] for name in _DIGITS}))
 _DIGIT_NAME = re.compile(rf"\b(?=[{_INITIALS}])(?:{'|'.join(_DIGITS)})\b", re.IGNORECASE)
 _PLUS = re.compile(r"\bplus ?\Z", re.IGNORECASE)
+_NUMBER = re.compile(r"[0-9][0-9.]*")
+_WHOLE_NUMBER = re.compile(r"[0-9]{14}|(?:[0-9]+\.){3}[0-9]")
 _NOT_ASCII = re.compile(r"[^\x00-\x7f\xc0-\xff]")
 
 
@@ -118,6 +121,13 @@ def dots(text: str) -> Iterator[Edit]:
     return ((*match.span(), ".") for match in _DOT.finditer(text))
 
 
+def adjoining_numbers(text: str) -> Iterator[Edit]:
+    """Part two numbers with just a space between them if one is as long as a card number or has three dots."""
+    for left, right in pairwise(_NUMBER.finditer(text)):
+        if text[left.end() : right.start()] == " " and any(_WHOLE_NUMBER.match(each[0]) for each in (left, right)):
+            yield left.end(), right.start(), ";"
+
+
 @cache
 def _plain(character: str) -> str:
     category = unicodedata.category(character)
