@@ -46,7 +46,8 @@ def test_events_are_folded_in_sequence_whatever_their_arrival(spark):
     ]
     events = [(1, turn, seq, *rest) for seq, (turn, *rest) in enumerate(log)] * 2
     random.Random(0).shuffle(events)
-    formatted = chat.format_conversations(frame(spark, EVENT, events).repartition(5).withColumn("segment", F.lit("clash")))
+    arrived = frame(spark, EVENT, events).repartition(5)
+    formatted = chat.format_conversations(arrived.withColumn("segment", F.lit("clash")))
     assert final_messages(formatted) == [("user", "Hello"), ("assistant", "Hii"), ("assistant", "Bye")]
 
 

@@ -58,7 +58,8 @@ def test_the_whole_text_votes(model):
 
 def test_odd_rows(spark, model):
     mixed = " ".join(prose(3, words, LETTERS[lang]) for lang, words in (("aa", 220), ("bb", 200), ("cc", 100)))
-    docs = documents(spark, [(None, "АБВГ ДЕАБ"), (1, None), (2, ""), (3, "12 ½ 🙂"), (4, "zyx wuv"), (4, "zyx wuv"), (5, mixed)])
+    letterless = [(1, None), (2, ""), (3, "12 ½ 🙂")]
+    docs = documents(spark, [(None, "АБВГ ДЕАБ"), *letterless, (4, "zyx wuv"), (4, "zyx wuv"), (5, mixed)])
     guesses = rows(identify_languages(docs, model), "doc_id", "lang_pred", "score > 0")
     undetermined = [(doc_id, "und", False) for doc_id in (1, 2, 3)]
     assert guesses == [(None, "cc", True), *undetermined, (4, "bb", True), (4, "bb", True), (5, "aa", True)]

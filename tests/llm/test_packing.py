@@ -52,7 +52,7 @@ def covered(stretches):
 @given(st.lists(st.tuples(st.integers(0, 60), st.integers(1, 50)), min_size=1, max_size=6), st.integers(1, 20))
 def test_any_token_is_placed_where_the_loop_would_send_it(queues, window):
     sizes, weights = zip(*queues, strict=True)
-    stretches = np.array([(q, first, min(7, size - first)) for q, size in enumerate(sizes) for first in range(0, size, 7)])
+    stretches = np.array([(q, at, min(7, size - at)) for q, size in enumerate(sizes) for at in range(0, size, 7)])
     placed = {}
     for pieces in RoundRobin.over(sizes, weights, window).cut(*stretches.reshape(-1, 3).T):
         for stretch, start, length, sequence, offset in pieces.T:
@@ -91,10 +91,12 @@ def test_every_window_has_the_target_shares_whatever_the_partitioning(spark, tok
 
 
 def test_odd_rows_come_back_out_of_the_windows(spark, tokenizer):
-    records = [(None, "no id"), *enumerate(ODD_TEXTS), (50, "twice"), (50, "twice"), (60, prose(0, 30_000) + "a" * 9000)]
+    long = prose(0, 30_000) + "a" * 9000
+    records = [(None, "no id"), *enumerate(ODD_TEXTS), (50, "twice"), (50, "twice"), (60, long)]
     windows = rows(assemble(pack(documents(spark, records), tokenizer, end_id=1, window=500), window=500, pad_id=7))
     expected = np.concatenate(library_ids(text for _, text in records))
-    assert b"".join(ids for _, ids, _, _ in windows) == np.pad(expected, (0, -len(expected) % 500), constant_values=7).tobytes()
+    padded = np.pad(expected, (0, -len(expected) % 500), constant_values=7)
+    assert b"".join(ids for _, ids, _, _ in windows) == padded.tobytes()
 
 
 def test_a_last_window_whose_length_is_a_power_of_two_is_not_padded(spark, tokenizer):

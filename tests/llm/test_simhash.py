@@ -47,7 +47,7 @@ def test_fingerprints_follow_their_definition(text):
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7, 8, 17, 63])
 def test_bit_planes_find_exactly_the_close_pairs(radius):
     prints, bounds = crowd(330, radius + 4), np.array([0, 1, 3, 64, 65, 128, 330])
-    found = sorted(pair for left, right in close_pairs(prints, bounds, radius) for pair in zip(left, right, strict=True))
+    found = sorted(pair for step in close_pairs(prints, bounds, radius) for pair in zip(*step, strict=True))
     groups = (combinations(range(first, end), 2) for first, end in pairwise(bounds))
     assert found == [(a, b) for pairs in groups for a, b in pairs if int(prints[a] ^ prints[b]).bit_count() <= radius]
 

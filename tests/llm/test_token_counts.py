@@ -36,7 +36,8 @@ def all_splits(word):
 def test_terminals_hold_the_best_of_all_splits_and_each_prefix_is_scored_once(words):
     trie = PrefixTrie(UnigramModel(TOY))
     for word in words:
-        assert trie.insert(word.encode())[1] == min((-sum(map(TOY.get, each)), len(each)) for each in all_splits(word))[1]
+        _, fewest = min((-sum(map(TOY.get, split)), len(split)) for split in all_splits(word))
+        assert trie.insert(word.encode())[1] == fewest
     assert len(trie) == len({word[: end + 1] for word in words for end in range(len(word))})
 
 

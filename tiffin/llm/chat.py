@@ -1,6 +1,7 @@
 """Chat logs to training text: replay each conversation's events, then render the messages that remain.
 
-An event has a ``conv_id``, the ``turn`` that it concerns, its ``seq`` in the log, a ``kind``, a ``role`` and a ``text``:
+An event has a ``conv_id``, the ``turn`` that it concerns, its ``seq`` in the log, a ``role``, a ``text``
+and one of these values as its ``kind``:
 
 =============  ==========================================================
 ``message``    opens a new message in the turn
@@ -37,7 +38,9 @@ _TO_ESCAPE = re.compile(r"(?=\\)|(?<=<)(?=turn>|text>|/turn>)")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(r"<turn>(.*?)<text>(.*?)</turn>\n", re.DOTALL)
 
-_FORMATTED = "conv_id bigint, segment bigint, part int, formatted string, loss_spans array<struct<start: int, end: int>>"
+_FORMATTED = (
+    "conv_id bigint, segment bigint, part int, formatted string, loss_spans array<struct<start: int, end: int>>"
+)
 _READ_BACK = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 )

@@ -67,6 +67,7 @@ class RoundRobin:
             had_their_turn = np.arange(len(self.sizes)) < queue[:, None]
             sent = np.where(had_their_turn, after, before).sum(axis=1) + position - before[each, queue]
             window, offset = np.divmod(sent, self.window)
-            taken = np.minimum.reduce([lengths[stretches] - starts, after[each, queue] - position, self.window - offset])
+            left_in_turn = after[each, queue] - position
+            taken = np.minimum.reduce([lengths[stretches] - starts, left_in_turn, self.window - offset])
             yield np.array([stretches, starts, taken, window, offset])
             starts = starts + taken

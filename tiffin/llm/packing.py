@@ -104,7 +104,8 @@ def _tokenize(docs: DataFrame, tokenizer: ByteLevelTokenizer, end_id: int) -> Da
 def _queue_sizes(tokenized: DataFrame, mixture: Mapping[str, float], max_queues: int) -> dict[str, int]:
     """The tokens of each source that gets a queue of its own, largest first."""
     totals = tokenized.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    chosen = totals.orderBy(~F.col("source").isin(*mixture), F.desc("tokens"), "source").limit(len(mixture) + max_queues)
+    named_first = totals.orderBy(~F.col("source").isin(*mixture), F.desc("tokens"), "source")
+    chosen = named_first.limit(len(mixture) + max_queues)
     return dict(sorted(chosen.collect(), key=lambda total: (-total.tokens, total.source)))
 
 
