@@ -103,7 +103,8 @@ def test_a_kept_model_scores_orders_without_being_fitted_again(spark, tiffin, da
     sources, kept = data_dir / "sf0.001", tmp_path / "models"
     tiffin("query", sources, "delivery_time_model", f"target={kept}", "--output", tmp_path / "fitted")
     monkeypatch.delattr(TrackRecordModel, "fit")
-    tiffin("score", kept, "delivery_time", "--orders", sources, "--since", "2025-03-01", "--output", tmp_path / "scored")
+    orders = ("--orders", sources, "--since", "2025-03-01")
+    tiffin("score", kept, "delivery_time", *orders, "--output", tmp_path / "scored")
     fitted, scored = (spark.read.parquet(str(tmp_path / name)) for name in ("fitted", "scored"))
     assert rows(scored, "order_key", "prediction") == rows(fitted, "order_key", "predicted_seconds") != []
 

@@ -62,14 +62,19 @@ def test_amounts_round_exactly_from_the_written_digits(spark, reader, places, ro
         for tail in tails * 20
     ]
     written = [*numbers, *(f'"{number}"' for number in numbers), "7", '"007"', "1.5e3", "2.5E-5", "999999999999.99"]
-    written += [f"{Decimal(number):e}" for number in numbers] + [number + "0" * 30 + end for number in numbers for end in "01"]
+    written += [f"{Decimal(number):e}" for number in numbers]
+    written += [number + "0" * 30 + end for number in numbers for end in "01"]
     with localcontext(prec=60):
         expected = {value: Decimal(value.strip('"')).quantize(Decimal(places), rounding) for value in written}
     assert read_values(spark, written, reader) == expected
 
 
 def test_numbers_that_no_double_can_hold_keep_their_digits(spark):
-    expected = {"1234567890123.123456e0": "1234567890123.12346", "1.0000050000000000001e0": "1.00001", "25e-6": "0.00002"}
+    expected = {
+        "1234567890123.123456e0": "1234567890123.12346",
+        "1.0000050000000000001e0": "1.00001",
+        "25e-6": "0.00002",
+    }
     assert read_values(spark, expected, precise_amount) == {text: Decimal(value) for text, value in expected.items()}
 
 

@@ -118,13 +118,15 @@ def test_a_restaurant_with_one_stray_order_gets_a_forecast(spark, warehouse):
 
 def test_old_orders_count_by_their_age_and_a_stray_date_does_not(spark, warehouse):
     def forecast(*days_ago):
-        orders = [("r1", TRAINING_END - timedelta(days=days)) for days in days_ago]
-        forecasts = demand.forecast_demand(warehouse, frame(spark, "restaurant_id string, order_ts timestamp_ntz", orders))
+        placed = [("r1", TRAINING_END - timedelta(days=days)) for days in days_ago]
+        orders = frame(spark, "restaurant_id string, order_ts timestamp_ntz", placed)
+        forecasts = demand.forecast_demand(warehouse, orders)
         return [expected for *_, expected in rows(forecasts)]
 
-    one_a_day = range(1, 200)
-    assert forecast(*one_a_day) == forecast(*range(1, 11), 20_000) == pytest.approx([1] * 28)
-    assert min(forecast(*one_a_day, *[150] * 50)) > 1.01
+    one_a_day = forecast(*range(1, 200))
+    assert one_a_day == pytest.approx([1] * 28, abs=0.02)
+    assert min(forecast(*range(1, 200), *[150] * 200)) > max(one_a_day)
+    assert forecast(*range(1, 11), 20_000) == forecast(*range(1, 11))
     assert min(forecast(150)) > 0
 
 

@@ -68,7 +68,8 @@ class Increment:
 
     def came_or_went(self, spec: TableSpec) -> DataFrame:
         """The keys inserted or deleted since the last run. A mere update does not concern children."""
-        return self.changed(spec).where(f"{DELETED} OR {FIRST_LOAD} > {self.cursor.get(spec.name, 0)}").select(*spec.key)
+        seen = self.cursor.get(spec.name, 0)
+        return self.changed(spec).where(f"{DELETED} OR {FIRST_LOAD} > {seen}").select(*spec.key)
 
     def children(self, rows: DataFrame, parents: DataFrame) -> DataFrame:
         """The ``rows`` that name one of the ``parents``. If there is none, the rows are not scanned."""

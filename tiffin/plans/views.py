@@ -179,10 +179,13 @@ class StoredViews(Views):
     couriers = _stored(tables.DM_COURIERS)
     deliveries = _stored(tables.DM_DELIVERIES)
     products = _stored(tables.DM_PRODUCTS)
-    paid_lines = _stored(tables.FCT_PRODUCT_SALES)
     settlements = _stored(tables.SETTLEMENT_REPORT)
     ledger = _stored(tables.COURIER_LEDGER)
 
+    @cached_property
+    def paid_lines(self) -> DataFrame:
+        return self.warehouse.read(tables.FCT_PRODUCT_SALES).drop("order_ts")
+
     @cached_property
     def orders(self) -> DataFrame:
         return self.warehouse.read(tables.DM_ORDERS).drop("courier_id", "courier_ref", "delivery_id", "delivery_ref")
