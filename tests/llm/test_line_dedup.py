@@ -2,6 +2,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.support import documents, least_reachable, prose
 from tests.support import rows
@@ -20,15 +22,16 @@ def jaccard(left, right):
 
 
 def by_all_pairs(texts):
-    lines = {(n, place): line for n, text in texts.items() for place, line in enumerate(text.split("\n")) if line.strip()}
-    sets = {place: shingles(line) for place, line in lines.items()}
+    lines = {(n, place): line for n, text in texts.items() for place, line in enumerate(text.split("\n"))}
+    sets = {place: shingles(line) for place, line in lines.items() if line.strip()}
     alike = ((a, b) for a, b in combinations(sets, 2) if 0.8 <= len(sets[a]) / len(sets[b]) <= 1.25)
     first = least_reachable(sets, ((a, b) for a, b in alike if jaccard(sets[a], sets[b]) >= 0.8))
     expected = []
     for n, text in sorted(texts.items()):
         split = text.split("\n")
         removed = [place for place in range(len(split)) if first.get((n, place), (n, place)) != (n, place)]
-        expected.append((n, "\n".join(line for place, line in enumerate(split) if place not in removed), len(split), removed))
+        remaining = "\n".join(line for place, line in enumerate(split) if place not in removed)
+        expected.append((n, remaining, len(split), removed))
     return expected
 
 
@@ -41,9 +44,9 @@ def test_smallest_sample_equals_comparing_all_pairs(spark, data_dir):
 
 def test_chains_near_misses_and_a_crowd_over_many_cells(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_KEYS_PER_CELL", 500)
-    ribbon = prose("ribbon", 200)
+    footer, short, ribbon = prose("footer", 30), prose("short", 6), prose("ribbon", 200)
     texts = {
-        n: f"{prose('footer', 30)} page {n}\n{prose('short', 6)} {prose(n, 1)}\n\n{ribbon[12 * n : 12 * n + 200]}\n{prose(n, 20)}"
+        n: f"{footer} page {n}\n{short} {prose(n, 1)}\n\n{ribbon[12 * n : 12 * n + 200]}\n{prose(n, 20)}"
         for n in range(90)
     }
     expected = by_all_pairs(texts)
@@ -65,7 +68,8 @@ def test_bands_propose_nearly_all_pairs_at_the_threshold(length):
 
 def test_odd_rows(spark):
     long = prose(0, 60_000)
-    records = [(None, "no id"), (1, None), (2, ""), (3, "a\n\n a\na\n \nno id\n"), (4, "🙂"), (4, "🙂"), (5, long), (6, long + "!")]
+    records = [(None, "no id"), (1, None), (2, ""), (3, "a\n\n a\na\n \nno id\n")]
+    records += [(4, "🙂"), (4, "🙂"), (5, long), (6, long + "!")]
     assert rows(dedup_lines(documents(spark, records))) == [
         (None, "no id", 1, []),
         (1, None, 0, []),
@@ -80,3 +84,9 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert rows(dedup_lines(documents(spark, []))) == []
+
+
+@given(st.lists(st.text("ab\0é你\U0010ffff", min_size=7, max_size=30), min_size=1, max_size=5))
+def test_shared_shingles_are_counted_exactly_in_any_script(lines):
+    lines = [*lines, lines[0] + lines[-1]]
+    assert MinHash().shared_shingles(lines).tolist() == [[len(shingles(a) & shingles(b)) for b in lines] for a in lines]

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.buckets import cluster_buckets
 from tiffin.llm.minhash import MinHash, mix
-from tiffin.llm.ragged import expand, run_bounds
+from tiffin.llm.ragged import run_bounds
 from tiffin.llm.tasks import Batches, map_batches, releasing_shuffles, text_blocks
 from tiffin.storage.scratch import Scratch, materialize
 
@@ -44,9 +45,9 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, slice_size:
     with Scratch(docs.sparkSession) as scratch, releasing_shuffles(docs.sparkSession):
         lines, seen = scratch.keep_and_measure(_distinct_lines(split), F.count("*").alias("lines"))
         shared = scratch.keep(_shared_buckets(lines, seen["lines"], minhash))
-        proposed = scratch.keep(lines.select("node", "line").join(shared, "node"))
+        proposed = scratch.keep(lines.join(shared, "node"))
         members = proposed.select(F.explode("buckets").alias("bucket"), "node", "line")
-        kept = materialize(_first_lines(lines, cluster_buckets(members, minhash.match, slice_size)))
+        kept = materialize(_first_lines(lines, proposed, cluster_buckets(members, minhash.match, slice_size)))
 
     numbers = F.transform("lines", lambda _, number: number)
     blank = F.filter(numbers, lambda number: _is_blank(F.col("lines")[number]))
@@ -72,11 +73,17 @@ def _distinct_lines(split: DataFrame) -> DataFrame:
     return distinct.select(F.monotonically_increasing_id().alias("node"), "line", "first")
 
 
-def _first_lines(lines: DataFrame, forest: DataFrame) -> DataFrame:
+def _first_lines(lines: DataFrame, proposed: DataFrame, forest: DataFrame) -> DataFrame:
     """For each ``document``, the numbers of its lines that are ``kept`` as the first of their component."""
-    components = lines.select("node", "first").join(forest, "node", "left").groupBy(F.coalesce("parent", "node"))
-    firsts = components.agg(F.min("first").alias("first")).select("first.*")
-    return firsts.groupBy("document").agg(F.collect_list("number").alias("kept"))
+    components = proposed.select("node", "first").join(forest, "node", "left").groupBy(F.coalesce("parent", "node"))
+    winners = components.agg(F.min("first").alias("first"))
+    kinds = {"distinct": lines, "proposed": proposed, "winners": winners}
+    labelled = (rows.select("first.*", F.lit(kind).alias("kind")) for kind, rows in kinds.items())
+    places = reduce(DataFrame.union, labelled)
+    distinct, contested, won = (F.collect_list(F.when(F.col("kind") == kind, F.col("number"))) for kind in kinds)
+    return places.repartition("document").groupBy("document").agg(
+        F.concat(F.array_except(distinct, contested), won).alias("kept")
+    )
 
 
 def _shared_buckets(lines: DataFrame, count: int, minhash: MinHash) -> DataFrame:
@@ -100,14 +107,22 @@ def _deal_keys(minhash: MinHash, cells: int, batches: Batches) -> Iterator[pa.Re
     """Send each key to its own cell. Beyond a crowd, a key is known to be shared, and its lines go anywhere."""
     for block in text_blocks(batches, _BLOCK_BYTES, "line"):
         keys = minhash.band_keys(block["line"].to_pylist()).ravel()
-        order = np.argsort(keys)
-        keys, nodes = keys[order], block["node"].to_numpy()[order // minhash.bands]
-        _, places = expand(np.diff(run_bounds(keys)))
-        targets = np.where(places < _CROWD, keys, _scrambled(nodes)) % cells
-        order = np.lexsort((nodes, targets))
-        bounds = run_bounds(targets[order])
+        nodes = np.repeat(block["node"].to_numpy(), minhash.bands)
+        targets, crowded = keys % cells, _repeated(keys, _CROWD + 1)
+        surplus = crowded[_CROWD:][keys[crowded[_CROWD:]] == keys[crowded[:-_CROWD]]]
+        targets[surplus] = _scrambled(nodes[surplus]) % cells
+        targets, order = np.divmod(np.sort(targets * len(keys) + np.arange(len(keys))), len(keys))
+        bounds = run_bounds(targets)
         arrays = (pa.ListArray.from_arrays(bounds, values[order]) for values in (keys, nodes))
-        yield pa.record_batch([targets[order[bounds[:-1]]], *arrays], names=["cell", "keys", "nodes"])
+        yield pa.record_batch([targets[bounds[:-1]], *arrays], names=["cell", "keys", "nodes"])
+
+
+def _repeated(keys: np.ndarray, times: int) -> np.ndarray:
+    """Where the keys lie that occur at least so many ``times``, in order of key."""
+    ordered = np.sort(keys)
+    frequent = ordered[times - 1 :][ordered[times - 1 :] == ordered[: 1 - times]]
+    places = np.flatnonzero(pc.is_in(keys, pa.array(frequent)))
+    return places[np.argsort(keys[places], kind="stable")]
 
 
 def _shared_keys(cell: pa.Table, cells: int) -> pa.Table:

@@ -8,11 +8,13 @@ from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from tiffin.llm.ragged import bounds_of
 
 _EMPTY = np.uint32(2**32 - 1)
+_MATRIX_CELLS = 1 << 20
 # Odd multipliers for mixing, by word size: the golden ratio and the constant of a common integer hash.
 _MULTIPLIERS = {32: (0x9E3779B1, 0x85EBCA6B), 64: (0x9E3779B97F4A7C15, 0xFF51AFD7ED558CCD)}
 
@@ -36,9 +38,9 @@ class MinHash:
         Shingles are hashed once and dealt into bins that keep their minimum (Li et al. 2012). An empty bin
         borrows from the first full one in an order of its own (Shrivastava 2017).
         """
-        bins, lengths = self.bands * self.rows, np.fromiter(map(len, lines), np.int64, len(lines))
-        characters = np.frombuffer("".join([*lines, " " * self.shingle_chars]).encode("utf-32-le"), "<u4")
-        hashes = _hash_columns([characters[shift : shift + lengths.sum()] for shift in range(self.shingle_chars)], 32)
+        bins, (characters, lengths) = self.bands * self.rows, _code_points(lines)
+        padded = np.pad(characters, (0, self.shingle_chars))
+        hashes = _hash_columns([padded[shift : shift + len(characters)] for shift in range(self.shingle_chars)], 32)
         hashes[bounds_of(lengths)[1:, None] - np.arange(1, self.shingle_chars)] = _EMPTY
         least = np.full(len(lines) * bins, _EMPTY)
         np.minimum.at(least, np.repeat(np.arange(len(lines)) * bins, lengths) + ((hashes >> 16) * bins >> 16), hashes)
@@ -57,30 +59,44 @@ class MinHash:
         bands = np.broadcast_to(np.arange(self.bands, dtype=np.uint32), (len(lines), self.bands))
         return _hash_columns([bands, *values.swapaxes(0, 1)], 64).view(np.int64)
 
-    def shingles(self, line: str) -> set[str]:
-        return {line[start : start + self.shingle_chars] for start in range(len(line) - self.shingle_chars + 1)}
-
-    def similar(self, left: set[str], right: set[str]) -> bool:
-        shared = len(left & right)
-        return shared / (len(left) + len(right) - shared) >= self.threshold
-
     def match(self, members: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Enough similar pairs to connect each group: a line is tried on a cluster only until it matches once."""
-        links = []
+        """The similar lines within each group, by exact counts of their shingles."""
+        links, waiting = [], 0
         for first, end in pairwise(bounds.tolist()):
-            sets = dict(enumerate(map(self.shingles, members["line"][first:end].to_pylist()), first))
-            clusters: list[list[int]] = []
-            for row, shingles in sets.items():
-                joined, apart = [], []
-                for cluster in clusters:
-                    partner = next((other for other in cluster if self.similar(shingles, sets[other])), None)
-                    if partner is None:
-                        apart.append(cluster)
-                    else:
-                        links.append((row, partner))
-                        joined += cluster
-                clusters = [*apart, [*joined, row]]
-        yield tuple(np.array(links, np.int64).reshape(-1, 2).T)
+            shared = self.shared_shingles(members["line"][first:end].to_pylist())
+            sizes = shared.diagonal()
+            links.append(np.argwhere(shared / (sizes[:, None] + sizes - shared) >= self.threshold) + first)
+            waiting += len(links[-1])
+            if waiting >= _MATRIX_CELLS or end == len(members):
+                yield tuple(np.concatenate(links).T)
+                links, waiting = [], 0
+
+    def shared_shingles(self, lines: Sequence[str]) -> np.ndarray:
+        """How many distinct shingles every two lines have in common: their incidence matrix times its transpose."""
+        characters, lengths = _code_points(lines)
+        rows = np.repeat(np.arange(len(lines)), lengths - self.shingle_chars + 1)
+        starts = np.arange(len(rows)) + rows * (self.shingle_chars - 1)
+        columns, distinct = pd.factorize(self._exact_codes(characters)[starts])
+        shared, step = np.zeros((len(lines), len(lines))), max(_MATRIX_CELLS // len(lines), 1)
+        for first in range(0, len(distinct), step):
+            has = np.zeros((len(lines), min(step, len(distinct) - first)), np.float32)
+            inside = (columns >= first) & (columns < first + step)
+            has.ravel()[(rows * has.shape[1] + columns - first)[inside]] = 1
+            shared += has @ has.T
+        return shared
+
+    def _exact_codes(self, characters: np.ndarray) -> np.ndarray:
+        """An integer per start that is equal just for equal shingles. Codes are renumbered before they overflow."""
+        count, bits = len(characters) - self.shingle_chars + 1, int(characters.max()).bit_length()
+        codes, used = characters[:count].astype(np.int64), bits
+        for shift in range(1, self.shingle_chars):
+            if used + bits > 63:
+                codes, distinct = pd.factorize(codes)
+                used = len(distinct).bit_length()
+            codes <<= bits
+            codes |= characters[shift : shift + count]
+            used += bits
+        return mix(codes.view(np.uint64))
 
     @cached_property
     def _steps_to_lenders(self) -> np.ndarray:
@@ -100,6 +116,11 @@ def mix(words: np.ndarray) -> np.ndarray:
     return words
 
 
+def _code_points(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of the lines end to end, and how many each line has."""
+    return np.frombuffer("".join(lines).encode("utf-32-le"), "<u4"), np.fromiter(map(len, lines), np.int64, len(lines))
+
+
 def _hash_columns(columns: Sequence[np.ndarray], bits: int) -> np.ndarray:
     hashes = np.ones(columns[0].shape, f"uint{bits}")
     for column in columns:
