@@ -10,7 +10,7 @@ from tests.llm.support import least_reachable
 from tests.support import frame, rows, settings
 from tiffin.llm.buckets import cluster_buckets
 from tiffin.llm.tasks import text_blocks, whole_groups
-from tiffin.llm.union_find import DisjointSets, union_find
+from tiffin.llm.union_find import LINK, DisjointSets, union_find
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -24,7 +24,7 @@ def as_forest(links):
 def test_disjoint_sets_find_the_least_node(links):
     sets = DisjointSets(np.array(links).ravel())
     sets.union(np.arange(0, 2 * len(links), 2), np.arange(1, 2 * len(links), 2))
-    assert list(zip(*sets.forest(), strict=True)) == as_forest(links)
+    assert list(zip(*sets.forest().to_pydict().values(), strict=True)) == as_forest(links)
 
 
 @given(st.lists(st.integers(0, 6)), st.integers(1, 5), st.integers(1, 12))
@@ -41,8 +41,9 @@ def test_regrouping_loses_no_row_and_cuts_no_group(keys, batch_rows, block_bytes
 def test_chains_and_stars_are_united_across_tasks(spark):
     shuffled = random.Random(1).sample(range(1000, 1200), 200)
     links = [*pairwise(range(200)), *pairwise(shuffled), *((999, node) for node in range(500, 700)), (-5, -9), (-5, -9)]
+    table = frame(spark, LINK, [(max(link), min(link)) for link in links])
     with settings(spark, MANY_TASKS):
-        forest = union_find(frame(spark, "node bigint, parent bigint", [(max(link), min(link)) for link in links]))
+        forest = union_find(table.repartition(8), links_per_task=50)
     assert rows(forest) == as_forest(links)
 
 
@@ -56,6 +57,7 @@ def test_crowded_buckets_are_sliced_without_losing_a_link(spark):
 
     draw = random.Random(2)
     buckets = [draw.sample(range(1000), size) for size in (300, 40, 2, 1)]
-    members = frame(spark, "bucket bigint, node bigint", [(n, node) for n, nodes in enumerate(buckets) for node in nodes])
+    records = [(bucket, node) for bucket, nodes in enumerate(buckets) for node in nodes]
+    members = frame(spark, "bucket bigint, node bigint", records)
     links = [(a, b) for nodes in buckets for a, b in combinations(nodes, 2) if abs(a - b) <= 4]
     assert rows(cluster_buckets(members, matcher, slice_size=20)) == as_forest(links)

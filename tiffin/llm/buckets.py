@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.ragged import run_bounds
 from tiffin.llm.tasks import Batches, map_batches, whole_groups
-from tiffin.llm.union_find import DisjointSets, union_find
+from tiffin.llm.union_find import LINK, DisjointSets, union_find
 from tiffin.operators.joins import lookup
 from tiffin.storage.scratch import Scratch
 
@@ -78,7 +78,7 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
 
 def _match_tiles(tiles: DataFrame, matcher: Matcher) -> DataFrame:
     dealt = tiles.repartition("tile").sortWithinPartitions("tile")
-    return map_batches(dealt, partial(_spanning_forests, matcher), "node bigint, parent bigint")
+    return map_batches(dealt, partial(_spanning_forests, matcher), LINK)
 
 
 def _spanning_forests(matcher: Matcher, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -86,4 +86,4 @@ def _spanning_forests(matcher: Matcher, batches: Batches) -> Iterator[pa.RecordB
         sets = DisjointSets(tiles["node"].to_numpy())
         for left, right in matcher(tiles, run_bounds(tiles["tile"].to_numpy())):
             sets.union(left, right)
-        yield pa.record_batch(list(sets.forest()), names=["node", "parent"])
+        yield sets.forest()

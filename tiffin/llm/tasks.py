@@ -80,13 +80,13 @@ def text_blocks(batches: Batches, block_bytes: int, column: str = "text") -> Ite
         yield pa.concat_batches(held)
 
 
-def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Batches, key: str, min_rows: int = 1) -> Iterator[pa.RecordBatch]:
     """Regroup rows sorted by an integer ``key`` so that no group is cut. Groups must be of bounded size."""
     held = []
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()
         last_group = int(np.searchsorted(keys, keys[-1]))
-        if last_group:
+        if last_group and sum(map(len, held)) + last_group >= min_rows:
             yield pa.concat_batches([*held, batch[:last_group]])
             held = []
         held.append(batch[last_group:])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.tasks import Batches, map_batches, whole_groups
+from tiffin.operators.components import only_stars
 from tiffin.operators.joins import lookup
 from tiffin.storage.scratch import Scratch
 
+LINK = "node bigint, parent bigint"
+
 
 class DisjointSets:
     """Sets of integer nodes inside one task, addressed by position in ``nodes``. Equal nodes start united."""
@@ -30,44 +34,40 @@ class DisjointSets:
             while not np.array_equal(above := self._roots[self._roots], self._roots):
                 self._roots = above
 
-    def forest(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every node that is not the least of its set, and that least node."""
+    def forest(self) -> pa.RecordBatch:
+        """Every ``node`` that is not the least of its set, and that least node as its ``parent``."""
         below = self._roots != np.arange(len(self._roots))
-        return self._nodes[below], self._nodes[self._roots[below]]
+        return pa.record_batch({"node": self._nodes[below], "parent": self._nodes[self._roots[below]]})
 
 
-def union_find(links: DataFrame) -> DataFrame:
+def union_find(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
     """For links from ``node`` to a lesser ``parent``: each such node once, its ``parent`` now the least reachable.
 
-    A round halves all paths with a join, then gives each task all links of some nodes to unite. Work is
-    dealt by child, so the members of a huge set stay spread over the cluster. The links should come from
-    :meth:`DisjointSets.forest`, which gives a node one parent per batch however many neighbours it has.
+    Tasks first unite the links that they happen to read. While any set is not yet a star, a round halves
+    all paths with a join and gives each task all links of some nodes to unite. Work is dealt by child, so
+    the members of a huge set stay spread over the cluster, and a task gives a node one parent at most.
     """
+
+    def unite(dealt: DataFrame) -> DataFrame:
+        return map_batches(dealt.sortWithinPartitions("node"), partial(_unite, links_per_task), LINK)
+
     scratch = Scratch(links.sparkSession)
-    forest, seen = scratch.keep_and_measure(links.select("node", "parent"), F.expr("count(*) > 0 AS moved"))
-    while seen["moved"]:
-        dealt = _halve_paths(forest).repartition("node").sortWithinPartitions("node")
-        united = map_batches(dealt, _unite, "node bigint, parent bigint, moved boolean")
+    links, seen = scratch.keep_and_measure(links.select("node", "parent"), F.count("*").alias("links"))
+    forest = scratch.keep(unite(links.coalesce(seen["links"] // links_per_task + 1)))
+    while not only_stars(forest.toDF("high", "low")):
         with scratch:
             scratch = Scratch(links.sparkSession)
-            forest, seen = scratch.keep_and_measure(united, F.expr("bool_or(moved) AS moved"))
-    return forest.select("node", "parent")
+            forest = scratch.keep(unite(_halve_paths(forest).repartition("node")))
+    return forest
 
 
 def _halve_paths(forest: DataFrame) -> DataFrame:
     above = forest.groupBy("node").agg(F.min("parent").alias("grandparent")).withColumnRenamed("node", "parent")
-    return lookup(forest.select("node", "parent"), above, "parent").selectExpr(
-        "node", "coalesce(grandparent, parent) AS parent", "grandparent IS NOT NULL AS moved"
-    )
-
-
-def _unite(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The sets are final once no parent had a parent and no node had two."""
-    for links in whole_groups(batches, "node"):
-        nodes, count = links["node"].to_numpy(), len(links)
-        sets = DisjointSets(np.concatenate([nodes, links["parent"].to_numpy()]))
-        sets.union(np.arange(count), np.arange(count) + count)
-        children, roots = sets.forest()
-        settled = np.array_equal(roots[np.searchsorted(children, nodes)], links["parent"].to_numpy())
-        moved = np.full(len(children), links["moved"].true_count > 0 or not settled)
-        yield pa.record_batch({"node": children, "parent": roots, "moved": moved})
+    return lookup(forest, above, "parent").selectExpr("node", "coalesce(grandparent, parent) AS parent")
+
+
+def _unite(links_at_once: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for links in whole_groups(batches, "node", links_at_once):
+        sets = DisjointSets(np.concatenate([links["node"].to_numpy(), links["parent"].to_numpy()]))
+        sets.union(np.arange(len(links)), np.arange(len(links)) + len(links))
+        yield sets.forest()
