@@ -3,13 +3,13 @@
 An event has a ``conv_id``, the ``turn`` that it concerns, its ``seq`` in the log, a ``role``, a ``text``
 and one of these values as its ``kind``:
 
-=============  ==========================================================
-``message``    opens a new message in the turn
-``delta``      appends streamed text to the turn's newest message
-``edit``       replaces that message's text
-``regenerate`` discards all that the turn holds and starts its answer anew
-``delete``     removes the turn's newest message
-=============  ==========================================================
+==============  =========================================================
+``message``     opens a new message in the turn, and closes the one before
+``delta``       appends streamed text to the open message
+``edit``        replaces its text
+``regenerate``  discards it and starts it anew, under a new role if given
+``delete``      removes it
+==============  =========================================================
 """
 
 from __future__ import annotations
@@ -88,25 +88,27 @@ def read_back(formatted: DataFrame) -> DataFrame:
     return _map_rows(ordered.sortWithinPartitions("conv_id", F.asc_nulls_last("segment"), "part"), _digest, _READ_BACK)
 
 
-def fold_turn(events: Iterable[dict]) -> list[Message]:
-    """The messages that a turn's events leave, in order. A delta or edit with nothing to change opens a message."""
-    messages: list[tuple[str, list[str]]] = []
-    previous = None
+def fold_turn(events: Iterable[dict]) -> Iterator[Message]:
+    """The messages that a turn's events leave, in order. An event with no open message to change opens one."""
+    role, chunks, previous = "", [], None
     for event in events:
         if event == previous and event["seq"] is not None:
             continue
-        previous, kind, role, text = event, event["kind"], event["role"], event["text"]
-        if kind == "message" or (kind in ("delta", "edit", "regenerate") and not messages):
-            messages.append((role, [text]))
+        previous, kind = event, event["kind"]
+        if kind == "message" and chunks:
+            yield Message(role, "".join(chunks))
+        if kind == "message" or (kind in ("delta", "edit", "regenerate") and not chunks):
+            role, chunks = event["role"], [event["text"]]
         elif kind == "delta":
-            messages[-1][1].append(text)
+            chunks.append(event["text"])
         elif kind == "edit":
-            messages[-1] = messages[-1][0], [text]
+            chunks = [event["text"]]
         elif kind == "regenerate":
-            messages = [(role or messages[-1][0], [text])]
+            role, chunks = event["role"] or role, [event["text"]]
         elif kind == "delete":
-            del messages[-1:]
-    return [Message(role, "".join(chunks)) for role, chunks in messages]
+            chunks = []
+    if chunks:
+        yield Message(role, "".join(chunks))
 
 
 def render(messages: Iterable[Message]) -> tuple[str, list[tuple[int, int]]]:
