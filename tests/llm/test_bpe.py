@@ -40,7 +40,8 @@ def assert_round_trips(spark, texts, ranks, **options):
 def test_words_are_the_matches_of_the_pattern(texts):
     distinct, refers, bounds = byte_level_pre_tokens(pa.array(["sliced off", *texts])[1:])
     words = [word.decode() for word in distinct.take(refers).to_pylist()]
-    assert [words[first:end] for first, end in pairwise(bounds)] == [regex.findall(BYTE_LEVEL_PATTERN, t) for t in texts]
+    expected = [regex.findall(BYTE_LEVEL_PATTERN, text) for text in texts]
+    assert [words[first:end] for first, end in pairwise(bounds)] == expected
     assert len(distinct) == len(set(words))
 
 
@@ -61,7 +62,7 @@ def test_ranks_in_any_order_merge_as_in_the_library(spark):
     pieces = [bytes(letters) for size in (2, 3, 4, 5) for letters in product(b"ab", repeat=size)]
     shuffled = BYTES | {piece: rank for rank, piece in enumerate(random.Random(3).sample(pieces, 30), 256)}
     texts = [prose(seed, seed, "ab").replace(" ", "", seed - 3) for seed in range(90)]
-    assert_round_trips(spark, texts, shuffled, block_bytes=2000)
+    assert_round_trips(spark, texts, shuffled, common_words=5, block_bytes=2000)
 
 
 def test_null_ids_repeated_rows_and_no_rows(spark):

@@ -1,8 +1,9 @@
-"""Byte-level BPE as Spark expressions: higher-order functions merge the bytes, and a literal holds the ranks.
+"""Byte-level BPE encoding and decoding. The merges run in Spark expressions, on distinct words.
 
-Each task turns a block of texts into one row that lists the block's distinct words and refers to them
-from the texts. The merges are folded once per listed word, and the ids are gathered in the same row.
-A corpus-wide word list would fold fewer words, but joining it back would shuffle every occurrence.
+The corpus's commonest words are folded once, and that bounded list is broadcast. Each task then turns a
+block of texts into one row that lists the block's distinct words and refers to them from the texts. The
+words not yet known are folded there, and the ids are gathered in the same row. Joining all words back
+instead would shuffle every occurrence; this way no text is shuffled at all.
 """
 
 from __future__ import annotations
@@ -10,8 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -20,22 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.llm.bpe_fold import LONGEST_WORD, Ranks, let, merge_bytes
 from tiffin.llm.pre_tokens import PreTokens, byte_level_pre_tokens
-from tiffin.llm.ragged import bounds_of
+from tiffin.llm.ragged import bounds_of, flat_bytes
 from tiffin.llm.tasks import Batches, map_batches, text_blocks, text_or_empty
 
-Ranks = Mapping[bytes, int]
-
-BLOCK_BYTES = 16 << 20
-
-# Two neighbouring parts of a word are one integer: the rank of their merger, then a byte each for where
-# they start and end. The least integer is the pair to merge next. The fold is quadratic in a word's length.
-_NO_RANK = 1 << 30
-_LONGEST_FOLDED_WORD = 254
-# Spark searches a map entry by entry, so the rank map is an array of small maps, addressed by a checksum.
-_RANKS_PER_MAP = 3
-
-_BLOCK = "words array<binary>, docs array<struct<doc_id: bigint, refers: array<int>>>"
+_BLOCK = """words array<struct<bytes: array<smallint>, ids: array<int>>>,
+    docs array<struct<doc_id: bigint, refers: array<int>>>"""
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,27 +35,30 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in lines}
 
 
-def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, common_words: int = 1 << 19, block_bytes: int = 8 << 20) -> DataFrame:
     """For each row: ``doc_id`` and the ``ids`` of its whole text, without special tokens. Null is empty.
 
     Words are the matches of ``BYTE_LEVEL_PATTERN``. One that has a rank is a token. In any other the
     neighbours whose joined bytes rank lowest are merged, the leftmost first, until no pair has a rank.
+    ``common_words`` bounds the broadcast list; neither it nor ``block_bytes`` changes the result.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for every single byte")
-    shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    texts, fold = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()), merge_bytes(ranks)
+    common = _fold_common_words(texts, fold, common_words, block_bytes)
+    tokens = pa.table([list(ranks), [[rank] for rank in ranks.values()]], common.schema)
+    known = pa.concat_tables([tokens, common]).combine_chunks()
+    shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), known))
 
     def list_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (_block_row(block, shared.value) for block in text_blocks(batches, block_bytes))
+        return (_block_row(block, *shared.value) for block in text_blocks(batches, block_bytes))
 
-    def gather(encoded_words: Column) -> Column:
-        def ids(doc: Column) -> Column:
-            return F.flatten(F.transform(doc["refers"], lambda word: encoded_words[word]))
+    def gather(ids: Column) -> Column:
+        return F.transform("docs", lambda doc: F.struct(doc["doc_id"], F.transform(doc["refers"], lambda n: ids[n])))
 
-        return F.transform("docs", lambda doc: F.struct(doc["doc_id"].alias("doc_id"), ids(doc).alias("ids")))
-
-    blocks = map_batches(docs.select(F.col("doc_id").cast("bigint"), text_or_empty()), list_words, _BLOCK)
-    return blocks.select(F.inline_outer(_let(_encode_words(F.col("words"), ranks), gather)))
+    word_ids = F.transform("words", lambda word: F.coalesce(word["ids"], fold(word["bytes"])))
+    by_word = map_batches(texts, list_words, _BLOCK).select(F.inline_outer(let(word_ids, gather)))
+    return by_word.toDF("doc_id", "ids").withColumn("ids", F.flatten("ids"))
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
@@ -81,75 +75,42 @@ def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(ids, lambda position: table[position]), "").cast("binary")
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _encode_words(words: Column, ranks: Ranks) -> Column:
-    maps: list[list[dict]] = [[] for _ in range(len(ranks) // _RANKS_PER_MAP)]
-    for piece, rank in ranks.items():
-        maps[zlib.crc32(piece) % len(maps)].append({"p": base64.b64encode(piece).decode(), "r": rank})
-    entries = F.from_json(F.lit(json.dumps(maps)), "array<array<struct<p: binary, r: int>>>")
-
-    def encode_all(rank_map: Column) -> Column:
-        def rank_of(piece: Column) -> Column:
-            return rank_map[F.crc32(piece) % len(maps)][piece]
-
-        return F.transform(
-            words, lambda word: F.when(rank_of(word).isNull(), _fold(word, rank_of)).otherwise(F.array(rank_of(word)))
-        )
-
-    return _let(F.transform(entries, F.map_from_entries), encode_all)
-
-
-def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """The ids of a word. There is a pair for each part; the last reaches past the word and never merges."""
-    size = F.length(word)
-
-    def start(pair: Column) -> Column:
-        return F.shiftright(pair, 8).bitwiseAND(0xFF)
-
-    def end(pair: Column) -> Column:
-        return pair.bitwiseAND(0xFF)
-
-    def pair_over(first: Column, last: Column) -> Column:
-        rank = F.when(last <= size, _let(F.substring(word, first + 1, last - first), rank_of))
-        return F.shiftleft(F.coalesce(rank, F.lit(_NO_RANK)).cast("bigint"), 16) + F.shiftleft(first, 8) + last
-
-    def merge(pairs: Column, best: Column) -> Column:
-        def widened(pair: Column) -> Column:
-            return (
-                F.when((end(pair) <= start(best)) | (start(pair) >= end(best)), pair)
-                .when(end(pair) < end(best), pair_over(start(pair), end(best)))
-                .otherwise(pair_over(start(best), end(pair)))
-            )
-
-        return F.when(best >= _NO_RANK << 16, pairs).otherwise(F.transform(F.array_remove(pairs, best), widened))
-
-    def ids(pairs: Column) -> Column:
-        def part(pair: Column, index: Column) -> Column:
-            return F.substring(word, start(pair) + 1, F.coalesce(start(F.get(pairs, index + 1)), size) - start(pair))
+def _fold_common_words(texts: DataFrame, fold: Callable[[Column], Column], limit: int, block_bytes: int) -> pa.Table:
+    """The ``word`` and ``ids`` of at most ``limit`` words: those that repeat most within blocks."""
 
-        return F.transform(F.transform(pairs, part), rank_of)
+    def repeated_words(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, block_bytes):
+            words, refers, _ = byte_level_pre_tokens(block["text"])
+            counts = np.bincount(refers)
+            wanted = (counts > 1) & (pc.binary_length(words).to_numpy() <= LONGEST_WORD)
+            yield pa.record_batch({"word": words, "count": counts}).filter(wanted)
 
-    places = F.sequence(F.lit(0), size - 1)
-    byte_pairs = F.transform(places, lambda place: pair_over(place, place + 2))
-    return F.aggregate(places, byte_pairs, lambda pairs, _: _let(F.array_min(pairs), lambda best: merge(pairs, best)), ids)
+    counts = map_batches(texts, repeated_words, "word binary, count bigint").groupBy("word").sum().toDF("word", "count")
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    common = counts.orderBy(F.desc("count"), "word").limit(limit).repartition(cores)
+    as_bytes = F.expr("transform(sequence(1, length(word)), n -> smallint(conv(hex(substring(word, n, 1)), 16, 10)))")
+    return common.select("word", let(as_bytes, fold).alias("ids")).toArrow()
 
 
-def _block_row(block: pa.RecordBatch, ranks: Ranks) -> pa.RecordBatch:
+def _block_row(block: pa.RecordBatch, ranks: Ranks, known: pa.Table) -> pa.RecordBatch:
+    """The block's words, each with the ids of its first entry in ``known`` if it has one, and the block's texts."""
     words, refers, bounds = _cut_long_words(byte_level_pre_tokens(block["text"]), ranks)
-    docs = pa.StructArray.from_arrays([block["doc_id"], pa.ListArray.from_arrays(bounds, refers)], ["doc_id", "refers"])
-    return pa.record_batch([pa.ListArray.from_arrays([0, len(each)], each) for each in (words, docs)], ["words", "docs"])
+    data, word_bounds = flat_bytes(words)
+    ids = known["ids"].chunk(0).take(pc.index_in(words, known["word"]))
+    columns = {
+        "words": {"bytes": pa.ListArray.from_arrays(word_bounds, data.astype(np.int16)), "ids": ids},
+        "docs": {"doc_id": block["doc_id"], "refers": pa.ListArray.from_arrays(bounds, refers)},
+    }
+    structs = {name: pa.record_batch(fields).to_struct_array() for name, fields in columns.items()}
+    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in structs.items()})
 
 
 def _cut_long_words(pre_tokens: PreTokens, ranks: Ranks) -> PreTokens:
     """Replace each word that is too long to fold by its tokens, each of which then encodes as itself."""
     words, refers, bounds = pre_tokens
-    if pc.binary_length(words).to_numpy().max(initial=0) <= _LONGEST_FOLDED_WORD:
+    if pc.binary_length(words).to_numpy().max(initial=0) <= LONGEST_WORD:
         return pre_tokens
-    parts = pa.array([_merged(word, ranks) if len(word) > _LONGEST_FOLDED_WORD else [word] for word in words.to_pylist()])
+    parts = pa.array([_merged(word, ranks) if len(word) > LONGEST_WORD else [word] for word in words.to_pylist()])
     occurrences = pa.ListArray.from_arrays(parts.offsets, np.arange(len(parts.values), dtype=np.int32)).take(refers)
     return PreTokens(parts.values, occurrences.values.to_numpy(), bounds_of(occurrences.value_lengths())[bounds])
 
