@@ -9,7 +9,7 @@ must have one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence, Set
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 from enum import IntEnum
@@ -74,9 +74,10 @@ class TableSpec:
     def layout(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
-    @property
-    def date_columns(self) -> set[str]:
-        return set(re.findall(r"\w+", self.dated_by)) & set(self.layout.names)
+    def is_dated_by(self, columns: Iterable[str]) -> bool:
+        """Whether the table has dates, and these columns are enough to work one out."""
+        needed = set(re.findall(r"\w+", self.dated_by)) & set(self.layout.names)
+        return bool(needed) and needed <= set(columns)
 
     def latest(self, versions: DataFrame, *aggregates: Column) -> DataFrame:
         """The one row of each key that the table would keep, and any ``aggregates`` over all of them."""
@@ -149,7 +150,9 @@ class Table:
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The present rows that agree with some row of ``keys``, which should be cheap to read twice."""
         pointer = self._pointer()
-        return matching(_present(self._scan(pointer, self._holding(pointer, keys))), keys)
+        names = pointer.partitions.keys()
+        holding = self._holding(pointer, keys, names) if len(names) > 1 else names
+        return matching(_present(self._scan(pointer, holding)), keys)
 
     def written_since(self, load: int) -> DataFrame:
         """The present rows that were inserted or updated after ``load``."""
@@ -217,15 +220,15 @@ class Table:
             return conform(self.spark.range(0), layout).limit(0)
         return self.spark.read.schema(layout).parquet(*paths)
 
-    def _holding(self, pointer: _Pointer, wanted: Scope) -> set[str]:
-        """The partitions with wanted rows. Keys that come without their date are sought in the key columns."""
-        if not self.spec.date_columns:
-            return {_UNDATED}
+    def _holding(self, pointer: _Pointer, wanted: Scope, among: Set[str]) -> Set[str]:
+        """Which of some partitions have wanted rows. Keys that come without their date are sought by a narrow scan."""
+        if not among:
+            return among
         if isinstance(wanted, Column):
-            wanted = self._scan(pointer, pointer.partitions).where(wanted)
-        elif not self.spec.date_columns <= set(wanted.columns):
-            wanted = matching(self._scan(pointer, pointer.partitions), wanted)
-        return set(wanted.agg(F.collect_set(self._partition_name(pointer))).first()[0])
+            wanted = self._scan(pointer, among).where(wanted)
+        elif not self.spec.is_dated_by(wanted.columns):
+            wanted = matching(self._scan(pointer, among), wanted)
+        return among & set(wanted.agg(F.collect_set(self._partition_name(pointer))).first()[0])
 
     def _write(self, batch: DataFrame, scope: Scope | None, load: int) -> Written:
         pointer, spec = self._pointer(), self.spec
@@ -235,7 +238,11 @@ class Table:
             return self._save(pointer, as_inserted(batch, load).withColumn(_FORMER_PARTITION, partition), load)
         with Scratch(self.spark) as scratch:
             batch, seen = scratch.keep_and_measure(batch, F.collect_set(partition).alias("partitions"))
-            touched = self._holding(pointer, _reach(batch, spec.key, scope)).union(seen["partitions"])
+            touched = set(seen["partitions"])
+            touched |= self._holding(pointer, _reach(batch, spec.key, scope), pointer.partitions.keys() - touched)
+            if not touched:
+                self.ensure()
+                return Written()
             stored = _mark_scope(self._scan(pointer, touched), scope).withColumn(_FORMER_PARTITION, partition)
             return self._save(pointer, merge(stored, batch, spec.key, load, spec.version, spec.keep), load)
 
