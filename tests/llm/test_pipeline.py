@@ -1,12 +1,14 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import documents, prose
 from tests.support import rows
-from tiffin.llm.queries import tokenizer_file
+from tests.test_lost_executors import losing_shuffle_output
+from tiffin.llm.queries import deduplicated_lines, nearest_vectors, tokenizer_file
 from tiffin.storage.scratch import materialize
 
 CLEAN = {n: prose(n, 1500, ("abcdef", "uvwxyz")[n % 2]) for n in range(8)}
@@ -48,6 +50,13 @@ def test_windows_hold_exactly_the_cleaned_texts(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("job", [corpus_pipeline.run, deduplicated_lines, nearest_vectors])
+def test_lost_shuffle_output_changes_no_result(spark, sample, job):
+    with losing_shuffle_output(spark, times=20, every_seconds=0.4):
+        disturbed = rows(job(spark, sample))
+    assert disturbed == rows(job(spark, sample))
+
+
 def test_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
