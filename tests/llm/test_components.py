@@ -27,11 +27,11 @@ def test_disjoint_sets_find_the_least_node(links):
     assert list(zip(*sets.forest().to_pydict().values(), strict=True)) == as_forest(links)
 
 
-@given(st.lists(st.integers(0, 6)), st.integers(1, 5), st.integers(1, 12))
-def test_regrouping_loses_no_row_and_cuts_no_group(keys, batch_rows, block_bytes):
+@given(st.lists(st.integers(0, 6)), st.integers(1, 5), st.integers(1, 9), st.integers(1, 12))
+def test_regrouping_loses_no_row_and_cuts_no_group(keys, batch_rows, min_rows, block_bytes):
     table = pa.table({"key": sorted(keys), "text": ["x" * key for key in keys]})
     batches = table.to_batches(batch_rows)
-    groups, blocks = list(whole_groups(batches, "key")), list(text_blocks(batches, block_bytes))
+    groups, blocks = list(whole_groups(batches, "key", min_rows)), list(text_blocks(batches, block_bytes))
     for regrouped in (groups, blocks):
         assert [row for batch in regrouped for row in batch.to_pylist()] == table.to_pylist()
     assert all(left["key"][-1] != right["key"][0] for left, right in pairwise(groups))

@@ -88,7 +88,8 @@ def whole_groups(batches: Batches, key: str, min_rows: int = 1) -> Iterator[pa.R
         last_group = int(np.searchsorted(keys, keys[-1]))
         if last_group and sum(map(len, held)) + last_group >= min_rows:
             yield pa.concat_batches([*held, batch[:last_group]])
-            held = []
-        held.append(batch[last_group:])
+            held = [batch[last_group:]]
+        else:
+            held.append(batch)
     if held:
         yield pa.concat_batches(held)
