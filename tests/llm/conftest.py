@@ -4,6 +4,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, settings
+
+# A Spark session shares the machine, so how long an example takes says nothing.
+settings.register_profile("beside spark", deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside spark")
 
 
 @pytest.fixture(scope="session")

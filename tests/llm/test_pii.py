@@ -42,7 +42,7 @@ def test_sample_has_the_written_identifiers_and_no_false_disguise(spark, sample,
     assert rows(queries.personal_data(spark, sample)) == expected
 
 
-@settings(max_examples=1000, deadline=None)
+@settings(max_examples=1000)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_written_identifiers_are_exactly_those_of_the_plain_patterns(parts):
     text = "".join(parts)
