@@ -38,7 +38,7 @@ def cluster_buckets(members: DataFrame, matcher: Matcher, slice_size: int) -> Da
         sizes = members.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {slice_size}) AS slices"))
         crowded, seen = scratch.keep_and_measure(sizes.where("slices > 1"), F.count("*").alias("buckets"))
         sliced = lookup(members, crowded, "bucket").selectExpr(
-            "xxhash64(bucket, pmod(xxhash64(bucket, node), coalesce(slices, 1))) AS tile", *carried
+            "xxhash64(bucket, pmod(xxhash64(bucket, node), coalesce(slices, 1))) AS tile", "node AS parent", *carried
         )
         forest = union_find(_match_tiles(sliced, matcher))
         if not seen["buckets"]:
@@ -49,7 +49,7 @@ def cluster_buckets(members: DataFrame, matcher: Matcher, slice_size: int) -> Da
         divided, seen = scratch.keep_and_measure(_divided(crowds, slice_size), F.count("*").alias("buckets"))
         if not seen["buckets"]:
             return forest
-        tiles = _stray_tiles(lookup(crowds, divided, "bucket", "inner")).select("tile", *carried)
+        tiles = _stray_tiles(lookup(crowds, divided, "bucket", "inner")).select("tile", "parent", *carried)
         return union_find(_match_tiles(tiles, matcher).union(forest))
 
 
@@ -77,13 +77,14 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
 
 
 def _match_tiles(tiles: DataFrame, matcher: Matcher) -> DataFrame:
+    """Links between the components, named by ``parent``, of members that match. What is known is not said again."""
     dealt = tiles.repartition("tile").sortWithinPartitions("tile")
     return map_batches(dealt, partial(_spanning_forests, matcher), LINK)
 
 
 def _spanning_forests(matcher: Matcher, batches: Batches) -> Iterator[pa.RecordBatch]:
     for tiles in whole_groups(batches, "tile"):
-        sets = DisjointSets(tiles["node"].to_numpy())
+        sets = DisjointSets(tiles["parent"].to_numpy())
         for left, right in matcher(tiles, run_bounds(tiles["tile"].to_numpy())):
             sets.union(left, right)
         yield sets.forest()
