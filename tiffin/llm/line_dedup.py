@@ -132,14 +132,13 @@ def _shared_keys(cell: pa.Table, cells: int) -> pa.Table:
     which makes all those meetings one.
     """
     keys, nodes = (cell[name].combine_chunks().flatten().to_numpy() for name in ("keys", "nodes"))
-    order = np.argsort(keys)
-    keys, nodes = keys[order], nodes[order]
-    bounds = run_bounds(keys)
-    sizes = np.repeat(np.diff(bounds), np.diff(bounds))
-    crowded = (sizes >= _CROWD) | (keys % cells != cell["cell"][0].as_py())
-    by_members = np.repeat(np.add.reduceat(_scrambled(nodes), bounds[:-1]), np.diff(bounds))
-    shared = crowded | (sizes > 1)
-    return pa.table({"bucket": np.where(crowded, keys, by_members)[shared], "node": nodes[shared]})
+    surplus = keys % cells != cell["cell"][0].as_py()
+    own = np.flatnonzero(~surplus)
+    shared = own[_repeated(keys[own], 2)]
+    buckets, firsts, sizes = np.unique(keys[shared], return_index=True, return_counts=True)
+    buckets = np.where(sizes < _CROWD, np.add.reduceat(_scrambled(nodes[shared]), firsts), buckets)
+    members = {"bucket": (np.repeat(buckets, sizes), keys[surplus]), "node": (nodes[shared], nodes[surplus])}
+    return pa.table({name: np.concatenate(parts) for name, parts in members.items()})
 
 
 def _scrambled(nodes: np.ndarray) -> np.ndarray:
