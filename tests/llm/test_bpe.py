@@ -35,7 +35,7 @@ def assert_round_trips(spark, texts, ranks, **options):
     assert result == [(n, encode(text or ""), (text or "").encode()) for n, text in enumerate(texts)]
 
 
-@settings(max_examples=1000, deadline=None)
+@settings(max_examples=1000)
 @given(st.lists(st.text("'''   strevmld\n\t\x1c\x85\u00a0\u2003é你🙂7٣.", max_size=12) | st.text(max_size=5), max_size=5))
 def test_words_are_the_matches_of_the_pattern(texts):
     distinct, refers, bounds = byte_level_pre_tokens(pa.array(["sliced off", *texts])[1:])
@@ -61,7 +61,7 @@ def test_odd_and_very_long_texts(spark, ranks):
 def test_ranks_in_any_order_merge_as_in_the_library(spark):
     pieces = [bytes(letters) for size in (2, 3, 4, 5) for letters in product(b"ab", repeat=size)]
     shuffled = BYTES | {piece: rank for rank, piece in enumerate(random.Random(3).sample(pieces, 30), 256)}
-    texts = [prose(seed, seed, "ab").replace(" ", "", seed - 3) for seed in range(90)]
+    texts = [prose(seed, seed, "ab").replace(" ", "", seed - 3) for seed in [*range(90), 1, 2]]
     assert_round_trips(spark, texts, shuffled, common_words=5, block_bytes=2000)
 
 

@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding. The merges run in Spark expressions, on distinct words.
 
-The corpus's commonest words are folded once, and that bounded list is broadcast. Each task then turns a
-block of texts into one row that lists the block's distinct words and refers to them from the texts. The
-words not yet known are folded there, and the ids are gathered in the same row. Joining all words back
-instead would shuffle every occurrence; this way no text is shuffled at all.
+The corpus's distinct words are counted, the commonest of them are folded once, and that bounded list is
+broadcast. Each task then turns a block of texts into one row: the block's remaining distinct words, and
+its texts as stretches that either refer to such a word or hold known ids. Those words are folded there.
+Joining all words back instead would shuffle every occurrence; this way no text is shuffled at all.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import base64
 import heapq
 import json
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 from tiffin.llm.bpe_fold import LONGEST_WORD, Ranks, let, merge_bytes
 from tiffin.llm.pre_tokens import PreTokens, byte_level_pre_tokens
 from tiffin.llm.ragged import bounds_of, flat_bytes
-from tiffin.llm.tasks import Batches, map_batches, text_blocks, text_or_empty
+from tiffin.llm.tasks import Batches, map_batches, releasing_shuffles, text_blocks, text_or_empty
+from tiffin.storage.scratch import Scratch
 
-_BLOCK = """words array<struct<bytes: array<smallint>, ids: array<int>>>,
-    docs array<struct<doc_id: bigint, refers: array<int>>>"""
+_BLOCK = """words array<array<smallint>>,
+    docs array<struct<doc_id: bigint, stretches: array<struct<word: int, ids: array<int>>>>>"""
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,7 +37,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in lines}
 
 
-def encode(docs: DataFrame, ranks: Ranks, common_words: int = 1 << 19, block_bytes: int = 8 << 20) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, common_words: int = 1 << 20, block_bytes: int = 8 << 20) -> DataFrame:
     """For each row: ``doc_id`` and the ``ids`` of its whole text, without special tokens. Null is empty.
 
     Words are the matches of ``BYTE_LEVEL_PATTERN``. One that has a rank is a token. In any other the
@@ -46,19 +48,21 @@ def encode(docs: DataFrame, ranks: Ranks, common_words: int = 1 << 19, block_byt
         raise ValueError("a byte-level vocabulary needs a rank for every single byte")
     texts, fold = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()), merge_bytes(ranks)
     common = _fold_common_words(texts, fold, common_words, block_bytes)
+    # A word's first entry counts, so one that is a token stays whole whatever merging would make of it.
     tokens = pa.table([list(ranks), [[rank] for rank in ranks.values()]], common.schema)
-    known = pa.concat_tables([tokens, common]).combine_chunks()
-    shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), known))
+    shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), pa.concat_tables([tokens, common])))
 
     def list_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         return (_block_row(block, *shared.value) for block in text_blocks(batches, block_bytes))
 
-    def gather(ids: Column) -> Column:
-        return F.transform("docs", lambda doc: F.struct(doc["doc_id"], F.transform(doc["refers"], lambda n: ids[n])))
+    def gather(folded: Column) -> Column:
+        def ids_of(stretch: Column) -> Column:
+            return F.coalesce(folded[stretch["word"]], stretch["ids"])
 
-    word_ids = F.transform("words", lambda word: F.coalesce(word["ids"], fold(word["bytes"])))
-    by_word = map_batches(texts, list_words, _BLOCK).select(F.inline_outer(let(word_ids, gather)))
-    return by_word.toDF("doc_id", "ids").withColumn("ids", F.flatten("ids"))
+        return F.transform("docs", lambda doc: F.struct(doc["doc_id"], F.transform(doc["stretches"], ids_of)))
+
+    gathered = map_batches(texts, list_words, _BLOCK).select(F.inline_outer(let(F.transform("words", fold), gather)))
+    return gathered.toDF("doc_id", "ids").withColumn("ids", F.flatten("ids"))
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
@@ -76,33 +80,51 @@ def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
 
 
 def _fold_common_words(texts: DataFrame, fold: Callable[[Column], Column], limit: int, block_bytes: int) -> pa.Table:
-    """The ``word`` and ``ids`` of at most ``limit`` words: those that repeat most within blocks."""
+    """The ``word`` and ``ids`` of the commonest words, ``limit`` at most."""
 
-    def repeated_words(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_bytes):
             words, refers, _ = byte_level_pre_tokens(block["text"])
-            counts = np.bincount(refers)
-            wanted = (counts > 1) & (pc.binary_length(words).to_numpy() <= LONGEST_WORD)
-            yield pa.record_batch({"word": words, "count": counts}).filter(wanted)
+            foldable = pc.less_equal(pc.binary_length(words), LONGEST_WORD)
+            yield pa.record_batch({"word": words, "count": np.bincount(refers)}).filter(foldable)
 
-    counts = map_batches(texts, repeated_words, "word binary, count bigint").groupBy("word").sum().toDF("word", "count")
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    common = counts.orderBy(F.desc("count"), "word").limit(limit).repartition(cores)
+    counts = map_batches(texts, count_words, "word binary, count bigint").groupBy("word").sum().toDF("word", "count")
+    repeated = counts.where("count > 1").selectExpr("word", "int(8 * log2(count)) AS level")
     as_bytes = F.expr("transform(sequence(1, length(word)), n -> smallint(conv(hex(substring(word, n, 1)), 16, 10)))")
-    return common.select("word", let(as_bytes, fold).alias("ids")).toArrow()
+    with Scratch(texts.sparkSession) as scratch, releasing_shuffles(texts.sparkSession):
+        repeated = scratch.keep(repeated)
+        # A histogram of at most 512 levels finds the cut, so the words are never sorted in one place.
+        sizes = sorted(repeated.groupBy("level").count().collect(), reverse=True)
+        totals = accumulate(size for _, size in sizes)
+        levels = [level for (level, _), total in zip(sizes, totals, strict=True) if total <= limit]
+        return repeated.where(F.col("level").isin(levels)).select("word", let(as_bytes, fold).alias("ids")).toArrow()
 
 
 def _block_row(block: pa.RecordBatch, ranks: Ranks, known: pa.Table) -> pa.RecordBatch:
-    """The block's words, each with the ids of its first entry in ``known`` if it has one, and the block's texts."""
+    """The bytes of the block's unknown words, and its texts cut before and after each such word."""
     words, refers, bounds = _cut_long_words(byte_level_pre_tokens(block["text"]), ranks)
-    data, word_bounds = flat_bytes(words)
-    ids = known["ids"].chunk(0).take(pc.index_in(words, known["word"]))
+    known = known.filter(pc.is_in(known["word"], words))
+    ids = known["ids"].take(pc.index_in(words, known["word"])).combine_chunks()
+    unknown = ids.is_null().to_numpy(zero_copy_only=False)
+    data, word_bounds = flat_bytes(words.filter(unknown))
+
+    gaps, occurrences = np.flatnonzero(unknown[refers]), ids.take(refers)
+    cuts = np.unique(np.concatenate([bounds, gaps, gaps + 1]))
+    first_words = refers[cuts[:-1]]
+    stretches = _structs(
+        word=pa.array(np.cumsum(unknown, dtype=np.int32)[first_words] - 1, mask=~unknown[first_words]),
+        ids=pa.ListArray.from_arrays(occurrences.offsets.take(cuts), occurrences.values),
+    )
+    by_doc = pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), stretches)
     columns = {
-        "words": {"bytes": pa.ListArray.from_arrays(word_bounds, data.astype(np.int16)), "ids": ids},
-        "docs": {"doc_id": block["doc_id"], "refers": pa.ListArray.from_arrays(bounds, refers)},
+        "words": pa.ListArray.from_arrays(word_bounds, data.astype(np.int16)),
+        "docs": _structs(doc_id=block["doc_id"], stretches=by_doc),
     }
-    structs = {name: pa.record_batch(fields).to_struct_array() for name, fields in columns.items()}
-    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in structs.items()})
+    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in columns.items()})
+
+
+def _structs(**fields: pa.Array) -> pa.StructArray:
+    return pa.record_batch(fields).to_struct_array()
 
 
 def _cut_long_words(pre_tokens: PreTokens, ranks: Ranks) -> PreTokens:
