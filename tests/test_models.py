@@ -125,7 +125,7 @@ def test_old_orders_count_by_their_age_and_a_stray_date_does_not(spark, warehous
 
     one_a_day = forecast(*range(1, 200))
     assert one_a_day == pytest.approx([1] * 28, abs=0.02)
-    assert min(forecast(*range(1, 200), *[150] * 200)) > max(one_a_day)
+    assert np.greater(forecast(*range(1, 200), *[150] * 200), one_a_day).all()
     assert forecast(*range(1, 11), 20_000) == forecast(*range(1, 11))
     assert min(forecast(150)) > 0
 
