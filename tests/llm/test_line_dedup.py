@@ -82,6 +82,16 @@ def test_odd_rows(spark):
     ]
 
 
+def test_only_line_feeds_end_lines_and_blank_lines_of_any_script_stay(spark):
+    blank = "\u00a0\u3000\n\r\n\u00a0\u3000"
+    records = [(1, blank), (2, "é\r\né\u2028é\né\r"), (3, f"é\u2028é\n{blank}")]
+    assert rows(dedup_lines(documents(spark, records))) == [
+        (1, blank, 3, []),
+        (2, "é\r\né\u2028é", 3, [2]),
+        (3, blank, 4, [0]),
+    ]
+
+
 def test_empty_table(spark):
     assert rows(dedup_lines(documents(spark, []))) == []
 

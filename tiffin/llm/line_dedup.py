@@ -14,17 +14,20 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.buckets import cluster_buckets
 from tiffin.llm.minhash import MinHash, mix
-from tiffin.llm.ragged import run_bounds
+from tiffin.llm.ragged import bounds_of, expand, run_bounds
 from tiffin.llm.tasks import Batches, map_batches, releasing_shuffles, text_blocks
 from tiffin.storage.scratch import Scratch, materialize
 
 DEFAULT_MINHASH = MinHash()
 
+_OCCURRENCE = "document struct<doc_id: bigint, version: bigint>, number int, line string"
+_DEDUPLICATED = "doc_id bigint, text string, n_lines bigint, removed_lines array<int>"
+
 _BLOCK_BYTES = 1 << 20
 _KEYS_PER_CELL = 1 << 18
 # A block sends at most so many lines of one key to the key's cell, so a crowded key cannot flood it.
@@ -39,37 +42,59 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, slice_size:
     blank lines always stay. A null text stays null and has no lines. Rows equal in id and text are one
     document, and each gets its result.
     """
-    split = docs.select(
-        F.struct("doc_id", F.xxhash64("text").alias("version")).alias("document"), F.split("text", "\n").alias("lines")
-    )
+    document = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"))
+    texts = docs.select(document.alias("document"), "text")
     with Scratch(docs.sparkSession) as scratch, releasing_shuffles(docs.sparkSession):
-        lines, seen = scratch.keep_and_measure(_distinct_lines(split), F.count("*").alias("lines"))
+        lines, seen = scratch.keep_and_measure(_distinct_lines(texts), F.count("*").alias("lines"))
         shared = scratch.keep(_shared_buckets(lines, seen["lines"], minhash))
         proposed = scratch.keep(lines.join(shared, "node"))
         members = proposed.select(F.explode("buckets").alias("bucket"), "node", "line")
         kept = materialize(_first_lines(lines, proposed, cluster_buckets(members, minhash.match, slice_size)))
+    decided = texts.join(kept, "document", "left").select("document.doc_id", "text", "kept")
+    return map_batches(decided, _remove_lines, _DEDUPLICATED)
 
-    numbers = F.transform("lines", lambda _, number: number)
-    blank = F.filter(numbers, lambda number: _is_blank(F.col("lines")[number]))
-    staying = F.sort_array(F.concat(F.coalesce("kept", F.array()), blank))
-    decided = split.join(kept, "document", "left").select("document.doc_id", "lines", staying.alias("staying"))
-    return decided.select(
-        "doc_id",
-        F.array_join(F.transform("staying", lambda number: F.col("lines")[number]), "\n").alias("text"),
-        F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.array_except(numbers, "staying"), F.array()).alias("removed_lines"),
-    )
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lines of texts end to end, and how many each has. Unlike Spark's ``split``, this decodes no text."""
+    lines = pc.split_pattern(texts, "\n")
+    return lines.flatten(), lines.value_lengths().fill_null(0).to_numpy()
+
+
+def _is_blank(lines: pa.Array) -> np.ndarray:
+    return np.array(pc.or_(pc.utf8_is_space(lines), pc.equal(lines, "")))
+
+
+def _list_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Every line that is not blank, with its place."""
+    for batch in batches:
+        lines, counts = _split(batch["text"])
+        rows, numbers = expand(counts)
+        listed = {"document": batch["document"].take(rows), "number": numbers.astype(np.int32), "line": lines}
+        yield pa.record_batch(listed).filter(~_is_blank(lines))
 
 
-def _is_blank(line: Column) -> Column:
-    return ~line.rlike(r"(?U)\S")
+def _remove_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Every text with just its blank lines and those whose numbers are ``kept``."""
+    for batch in batches:
+        (lines, counts), kept = _split(batch["text"]), batch["kept"]
+        bounds, numbers, stays = bounds_of(counts), expand(counts)[1].astype(np.int32), _is_blank(lines)
+        stays[bounds[kept.value_parent_indices().to_numpy()] + kept.flatten().to_numpy()] = True
+        staying = bounds_of(stays)[bounds]
+        remaining = pa.ListArray.from_arrays(staying, lines.filter(stays), mask=batch["text"].is_null())
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "text": pc.binary_join(remaining, "\n"),
+                "n_lines": counts.astype(np.int64),
+                "removed_lines": pa.ListArray.from_arrays(bounds - staying, numbers[~stays]),
+            }
+        )
 
 
-def _distinct_lines(split: DataFrame) -> DataFrame:
+def _distinct_lines(texts: DataFrame) -> DataFrame:
     """Each ``line`` once with its ``first`` place. ``node`` differs from run to run, so this must be written."""
-    occurrences = split.select("document", F.posexplode_outer("lines").alias("number", "line"))
     first_place = F.min(F.struct("document", "number")).alias("first")
-    distinct = occurrences.where(~_is_blank(F.col("line"))).groupBy(F.xxhash64("line"), "line").agg(first_place)
+    distinct = map_batches(texts, _list_lines, _OCCURRENCE).groupBy(F.xxhash64("line"), "line").agg(first_place)
     return distinct.select(F.monotonically_increasing_id().alias("node"), "line", "first")
 
 
