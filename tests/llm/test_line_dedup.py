@@ -54,6 +54,12 @@ def test_chains_near_misses_and_a_crowd_over_many_cells(spark, monkeypatch):
     assert expected[0][3] == [] and {0, 3} <= set(expected[50][3])
 
 
+def test_copies_that_are_read_by_different_tasks_and_out_of_order(spark):
+    footer = prose("footer", 20)
+    texts = {n: f"ok\n{footer}\n{prose(n % 30, 9)}\n{footer} {n % 4}\n{n % 7}" for n in reversed(range(60))}
+    assert rows(dedup_lines(documents(spark, texts.items()).repartition(11))) == by_all_pairs(texts)
+
+
 @pytest.mark.parametrize("length", [15, 42, 186, 1806])
 def test_bands_propose_nearly_all_pairs_at_the_threshold(length):
     shift = (length - 6) // 9

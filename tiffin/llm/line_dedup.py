@@ -1,8 +1,8 @@
 """Removing lines that repeat across the corpus, exactly or nearly, and keeping the first of each kind.
 
-Equal lines are combined first. The distinct ones get MinHash band keys, which are shuffled without their
-text. Only lines that share a key fetch it again, for the exact Jaccard test. Union-find joins the
-confirmed pairs into components.
+Equal lines are first combined where they are read. The rest get MinHash band keys, which are shuffled
+without their text. Only lines that share a key fetch it again: equal ones are combined across the corpus,
+and the others take the exact Jaccard test. Union-find joins the confirmed pairs into components.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tiffin.storage.scratch import Scratch, materialize
 
 DEFAULT_MINHASH = MinHash()
 
-_OCCURRENCE = "document struct<doc_id: bigint, version: bigint>, number int, line string"
+_LINE = "line string, first struct<document: struct<doc_id: bigint, version: bigint>, number: int>"
 _DEDUPLICATED = "doc_id bigint, text string, n_lines bigint, removed_lines array<int>"
 
 _BLOCK_BYTES = 1 << 20
@@ -44,12 +44,17 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, slice_size:
     """
     document = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"))
     texts = docs.select(document.alias("document"), "text")
+    # Nodes are numbered differently from run to run, so they are written before any use.
+    listed = map_batches(texts, _list_lines, _LINE).withColumn("node", F.monotonically_increasing_id())
+    has_shingle = F.length(F.left("line", F.lit(minhash.shingle_chars))) == minhash.shingle_chars
     with Scratch(docs.sparkSession) as scratch, releasing_shuffles(docs.sparkSession):
-        lines, seen = scratch.keep_and_measure(_distinct_lines(texts), F.count("*").alias("lines"))
-        shared = scratch.keep(_shared_buckets(lines, seen["lines"], minhash))
-        proposed = scratch.keep(lines.join(shared, "node"))
-        members = proposed.select(F.explode("buckets").alias("bucket"), "node", "line")
-        kept = materialize(_first_lines(lines, proposed, cluster_buckets(members, minhash.match, slice_size)))
+        lines, seen = scratch.keep_and_measure(listed, F.count("*").alias("lines"))
+        shared = scratch.keep(_shared_buckets(lines.where(has_shingle), seen["lines"], minhash))
+        proposed = scratch.keep(lines.join(shared, "node", "left").where(F.isnotnull("buckets") | ~has_shingle))
+        distinct = scratch.keep(_combine_equal(proposed))
+        members = distinct.select(F.explode("buckets").alias("bucket"), "node", "line")
+        winners = _winners(distinct, cluster_buckets(members, minhash.match, slice_size))
+        kept = materialize(_kept_numbers(lines, proposed, winners))
     decided = texts.join(kept, "document", "left").select("document.doc_id", "text", "kept")
     return map_batches(decided, _remove_lines, _DEDUPLICATED)
 
@@ -65,12 +70,15 @@ def _is_blank(lines: pa.Array) -> np.ndarray:
 
 
 def _list_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Every line that is not blank, with its place."""
+    """Each batch's distinct lines that are not blank, with their ``first`` place in it."""
     for batch in batches:
-        lines, counts = _split(batch["text"])
-        rows, numbers = expand(counts)
-        listed = {"document": batch["document"].take(rows), "number": numbers.astype(np.int32), "line": lines}
-        yield pa.record_batch(listed).filter(~_is_blank(lines))
+        ordered = batch.take(pc.array_sort_indices(batch["document"], null_placement="at_start"))
+        lines, counts = _split(ordered["text"])
+        (rows, numbers), encoded = expand(counts), lines.dictionary_encode()
+        _, firsts = np.unique(encoded.indices, return_index=True)
+        places = {"document": ordered["document"].take(rows[firsts]), "number": numbers[firsts].astype(np.int32)}
+        listed = pa.record_batch({"line": encoded.dictionary, "first": pa.record_batch(places).to_struct_array()})
+        yield listed.filter(~_is_blank(encoded.dictionary))
 
 
 def _remove_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -91,23 +99,26 @@ def _remove_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each ``line`` once with its ``first`` place. ``node`` differs from run to run, so this must be written."""
-    first_place = F.min(F.struct("document", "number")).alias("first")
-    distinct = map_batches(texts, _list_lines, _OCCURRENCE).groupBy(F.xxhash64("line"), "line").agg(first_place)
-    return distinct.select(F.monotonically_increasing_id().alias("node"), "line", "first")
+def _combine_equal(proposed: DataFrame) -> DataFrame:
+    """Each ``line`` once, as its ``first`` copy. Equal lines have the same keys, and so the same ``buckets``."""
+    earliest = F.min(F.struct("first", "node", "buckets")).alias("earliest")
+    return proposed.groupBy(F.xxhash64("line"), "line").agg(earliest).select("line", "earliest.*")
 
 
-def _first_lines(lines: DataFrame, proposed: DataFrame, forest: DataFrame) -> DataFrame:
-    """For each ``document``, the numbers of its lines that are ``kept`` as the first of their component."""
-    components = proposed.select("node", "first").join(forest, "node", "left").groupBy(F.coalesce("parent", "node"))
-    winners = components.agg(F.min("first").alias("first"))
-    kinds = {"distinct": lines, "proposed": proposed, "winners": winners}
+def _winners(distinct: DataFrame, forest: DataFrame) -> DataFrame:
+    """The ``first`` place of each component."""
+    components = distinct.select("node", "first").join(forest, "node", "left").groupBy(F.coalesce("parent", "node"))
+    return components.agg(F.min("first").alias("first"))
+
+
+def _kept_numbers(lines: DataFrame, proposed: DataFrame, winners: DataFrame) -> DataFrame:
+    """For each ``document``, the numbers of its lines that are ``kept``: those never proposed, and the winners."""
+    kinds = {"listed": lines, "proposed": proposed, "winners": winners}
     labelled = (rows.select("first.*", F.lit(kind).alias("kind")) for kind, rows in kinds.items())
     places = reduce(DataFrame.union, labelled)
-    distinct, contested, won = (F.collect_list(F.when(F.col("kind") == kind, F.col("number"))) for kind in kinds)
+    listed, contested, won = (F.collect_list(F.when(F.col("kind") == kind, F.col("number"))) for kind in kinds)
     return places.repartition("document").groupBy("document").agg(
-        F.concat(F.array_except(distinct, contested), won).alias("kept")
+        F.concat(F.array_except(listed, contested), won).alias("kept")
     )
 
 
@@ -118,9 +129,8 @@ def _shared_buckets(lines: DataFrame, count: int, minhash: MinHash) -> DataFrame
     shared ones ever become rows. The number of cells grows with the corpus.
     """
     cells = max(math.ceil(count * minhash.bands / _KEYS_PER_CELL), 1)
-    long_enough = lines.where(F.length(F.left("line", F.lit(minhash.shingle_chars))) == minhash.shingle_chars)
     keys = map_batches(
-        long_enough.select("node", "line"),
+        lines.select("node", "line"),
         partial(_deal_keys, minhash, cells),
         "cell bigint, keys array<bigint>, nodes array<bigint>",
     )

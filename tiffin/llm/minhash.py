@@ -62,12 +62,13 @@ class MinHash:
     def match(self, members: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The similar lines within each group, by exact counts of their shingles."""
         links, waiting = [], 0
-        for first, end in pairwise(bounds.tolist()):
+        groups = [(first, end) for first, end in pairwise(bounds.tolist()) if end - first > 1]
+        for first, end in groups:
             shared = self.shared_shingles(members["line"][first:end].to_pylist())
             sizes = shared.diagonal()
             links.append(np.argwhere(shared / (sizes[:, None] + sizes - shared) >= self.threshold) + first)
             waiting += len(links[-1])
-            if waiting >= _MATRIX_CELLS or end == len(members):
+            if waiting >= _MATRIX_CELLS or (first, end) == groups[-1]:
                 yield tuple(np.concatenate(links).T)
                 links, waiting = [], 0
 
