@@ -135,7 +135,8 @@ def _shared_buckets(lines: DataFrame, count: int, minhash: MinHash) -> DataFrame
         "cell bigint, keys array<bigint>, nodes array<bigint>",
     )
     members = keys.groupBy("cell").applyInArrow(lambda cell: _shared_keys(cell, cells), "bucket bigint, node bigint")
-    return members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    # A node has one row per band at most, spread over the cells, so gathering before the shuffle saves little.
+    return members.repartition("node").distinct().groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
 
 
 def _deal_keys(minhash: MinHash, cells: int, batches: Batches) -> Iterator[pa.RecordBatch]:
