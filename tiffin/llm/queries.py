@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import bpe, exact_dedup, language, line_dedup, packing, pii, simhash, top_k
+from tiffin.llm import bpe, exact_dedup, language, line_dedup, main_text, packing, pii, simhash, top_k
 from tiffin.llm.token_counts import UnigramModel, count_tokens
 from tiffin.llm.token_ids import ByteLevelTokenizer
 
@@ -105,3 +105,10 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier line of the corpus equals or resembles."""
     return line_dedup.dedup_lines(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length, by weights learned from the pages that mark their article."""
+    pages = read_table(spark, folder, "pages")
+    texts = main_text.extract_main_text(pages, main_text.fit_weights(main_text.label_by_markup(pages)))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
