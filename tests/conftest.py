@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import PLANNED_STOPS, Stop
-from tiffin import Sources, Warehouse, build_session, run_warehouse
+from tiffin import PartitionBy, Partitioning, Sources, Warehouse, build_session, run_warehouse
 from tiffin.storage.journal import Journal
 
 
@@ -51,12 +51,12 @@ def data_dir() -> Path:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), Partitioning(key_ranges=2))
 
 
 @pytest.fixture(scope="session")
 def loaded(spark: SparkSession, data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> Warehouse:
     """A warehouse loaded from the middle-sized sample sources. Tests must not change it."""
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")))
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")), Partitioning(PartitionBy.MONTH, 2))
     run_warehouse(warehouse, Sources.from_folder(spark, str(data_dir / "sf0.01")))
     return warehouse

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -58,6 +59,26 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(spark: SparkSession, folder: Path, work: Callable[[], object]) -> int:
+    """How many rows all tasks read from files during ``work``, by an event log that is written to a new folder."""
+    folder.mkdir()
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = ("log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()))
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, plain, context.hadoopConfiguration())
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        work()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    tasks = (json.loads(line) for line in (folder / "log").read_text().split("\n") if "TaskEnd" in line[:40])
+    return sum(task.get("Task Metrics", {}).get("Input Metrics", {}).get("Records Read", 0) for task in tasks)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}

@@ -11,7 +11,6 @@ from tiffin.operators.quality import accepted, rejected
 from tiffin.plans import detail, dimensions, replays, sales
 from tiffin.plans.integrity import key_problems, verify_keys
 from tiffin.plans.views import Views
-from tiffin.storage.scratch import Scratch
 
 LATER = NOON + timedelta(days=1)
 
@@ -151,7 +150,7 @@ def test_a_new_row_that_shares_an_id_or_points_nowhere_fails_the_run(spark, ware
     with pytest.raises(DataQualityError, match="'subject': 'dm_users id', 'id': 1, 'key': '', 'owners': 2"):
         run_detail(warehouse, [detail.COURIERS])
     warehouse.table(orders).upsert(frame(spark, order_columns, [(3, "o3", 3)]))
-    problems = key_problems([warehouse.table(spec) for spec in specs], {users.name: 1, orders.name: 1}, Scratch(spark))
+    problems = key_problems(warehouse, specs, {users.name: 1, orders.name: 1})
     assert rows(problems, "id", "owners") == [(1, 2), (3, 0)]
 
 
@@ -178,10 +177,13 @@ def test_products_follow_a_restaurant_that_is_withdrawn_and_returns(warehouse):
     scenario.order("o1", item("shared", 100))
     scenario.order("o2", item("shared", 120), item("own", 500), restaurant="r2", status="OPEN")
     scenario.payment(1, "o1", line("shared", 100), line("own", 500))
-    with_both = [("own", 500, "r2"), ("shared", 120, "r2")], [("own", 500), ("shared", 100)]
+    # While the product of its incomplete line is known, this whole correction is rejected.
+    scenario.order("o3", item("spare"))
+    scenario.payment(2, "o3", line("spare", 30), line("own", "n/a"))
+    with_both = [("own", 500, "r2"), ("shared", 120, "r2"), ("spare", 100, "r1")], [("own", 500), ("shared", 100)]
     assert stored() == with_both
     scenario.restaurant("r2", None, LATER)
-    assert stored() == ([("shared", 100, "r1")], [("shared", 100)])
+    assert stored() == ([("shared", 100, "r1"), ("spare", 100, "r1")], [("shared", 100), ("spare", 30)])
     assert rows(warehouse.read(tables.REJECTED_ITEMS), "order_key", "reason") == [("o2", "unknown_restaurant")]
     scenario.restaurant("r2", "Reopened", LATER + timedelta(days=1))
     assert stored() == with_both

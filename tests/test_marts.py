@@ -4,12 +4,13 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.scenario import item, line, with_parents
-from tests.support import at, frame, rows
+from tests.support import at, frame, rows, stopping_at
 from tiffin import DataQualityError, Grain, OnError, Period, Tariff, run_detail, run_staging, run_warehouse
 from tiffin.plans import marts, payouts, tables
-from tiffin.plans.marts import refresh_marts
+from tiffin.plans.marts import last_changed_groups, refresh_changed, refresh_marts
 from tiffin.storage.table import Written
 
 # By order: restaurant, time, status, and the delivery's courier, rating and tip.
@@ -82,7 +83,7 @@ def test_the_worked_example_at_both_grains(spark, warehouse, example):
     assert printed(warehouse) == SETTLEMENTS + LEDGER
     assert set(run_warehouse(warehouse, example.sources(spark)).marts.values()) == {Written()}
 
-    refresh_marts(warehouse, grain=Grain.LINE)
+    refresh_changed(warehouse, grain=Grain.LINE)
     three_tips = "c1 Rider 2025 3 2 2800.00 4.25 700.00 300.00 300.00 585.00"
     assert printed(warehouse) == [*SETTLEMENTS, three_tips, *LEDGER[1:]]
 
@@ -111,6 +112,52 @@ def test_a_refresh_restates_its_period_only_and_pays_no_order_twice(spark, wareh
     assert set(kept) < set(first_written)
 
 
+def change(warehouse, spec, where, **values):
+    """Alter rows of a detail table, as a load would."""
+    altered = warehouse.read(spec).where(where).withColumns({name: F.expr(value) for name, value in values.items()})
+    warehouse.table(spec).upsert(altered)
+
+
+def test_only_the_groups_of_changed_orders_are_recomputed_and_a_new_name_reaches_all_rows(spark, warehouse, example):
+    def refreshed():
+        written = refresh_changed(warehouse).values()
+        return [(each, rows(last_changed_groups(warehouse, mart))) for each, mart in zip(written, marts.MARTS)]
+
+    run_warehouse(warehouse, example.sources(spark))
+    change(warehouse, tables.FCT_PRODUCT_SALES, "order_key = 'o2'", total_sum="900")
+    assert refreshed() == [
+        (Written(updated=1), [("r1", date(2025, 3, 1), 1)]),
+        (Written(updated=1), [("c1", 2025, 3, 1)]),
+    ]
+
+    change(warehouse, tables.DM_RESTAURANTS, "restaurant_id = 'r1'", restaurant_name="'Bistro'")
+    change(warehouse, tables.DM_ORDERS, "order_key = 'o5'", order_ts="TIMESTAMP_NTZ '2025-04-20'")
+    change(warehouse, tables.DM_DELIVERIES, "delivery_id = 'd5'", rate="NULL")
+    assert refreshed() == [
+        (Written(inserted=1, updated=4), [("r2", date(2025, 4, 1), 1), ("r2", date(2025, 4, 20), 1)]),
+        (Written(deleted=1), [("c3", 2025, 4, 1)]),
+    ]
+    assert rows(warehouse.read(tables.WITHHELD_LEDGER), "courier_id", "reason") == [("c3", "no_rate")]
+    assert {*refresh_changed(warehouse).values(), *refresh_marts(warehouse).values()} == {Written()}
+
+
+def test_an_order_that_moves_back_after_a_stopped_or_a_partial_refresh_is_paid_once(spark, warehouse, example):
+    def move(day):
+        for spec in (tables.DM_ORDERS, tables.FCT_PRODUCT_SALES):
+            change(warehouse, spec, "order_key = 'o3'", order_ts=f"TIMESTAMP_NTZ '{day}'")
+
+    run_warehouse(warehouse, example.sources(spark))
+    move("0001-01-01")
+    with stopping_at(warehouse, "progress/settlement_report", record=2):
+        refresh_changed(warehouse)
+    move("9999-12-31")
+    assert refresh_marts(warehouse, Period.month(9999, 12))["settlement_report"] == Written(inserted=1)
+    assert rows(warehouse.read(tables.WITHHELD_LEDGER), "settlement_year") == [(1,), (9999,)]
+    move("2025-03-31")
+    refresh_changed(warehouse)
+    assert (printed(warehouse), rows(warehouse.read(tables.WITHHELD_LEDGER))) == (SETTLEMENTS + LEDGER, [])
+
+
 def test_a_mean_shown_as_the_threshold_is_still_paid_below_it(spark):
     credits = [("c1", at("2025-03-01"), Decimal(10_000), rate, Decimal(0)) for rate in [5] * 26 + [4] * 3 + [None]]
     ledger = checked_ledger(spark, credits)

@@ -17,10 +17,12 @@ from tiffin.operators.cursors import batch_bound
 from tiffin.operators.history import as_of, join_nearby, validity_intervals
 from tiffin.operators.itemsets import frequent_sets
 from tiffin.operators.joins import lookup, matching
-from tiffin.operators.keys import assign_ids
+from tiffin.operators.keys import assign_ids, hashed_id, id_registry
 from tiffin.operators.merge import compare, conform, latest_per_key
 from tiffin.operators.ordered import following, previous, running_max, running_sum, scan
+from tiffin.operators.pushdown import KeySearch
 from tiffin.storage.scratch import Scratch
+from tiffin.storage.table import TableSpec
 
 START = at("2025-01-01")
 
@@ -78,13 +80,28 @@ def test_rules_give_the_first_reason_or_all_of_them(spark):
         quality.fail_on_any(quality.rejected(checked), "bad records")
 
 
-def test_ids_stay_unique_and_stable_when_hashes_collide(spark):
-    issued = []
+def test_ids_stay_unique_and_stable_when_hashes_collide(spark, warehouse):
+    registry, issued = warehouse.table(id_registry(TableSpec("layer", "things", "id bigint, key int", ("key",)))), []
     for keys in (range(12), range(6, 24), range(24)):
-        batch, known = frame(spark, "key int", [(key,) for key in keys]), frame(spark, "key int, id bigint", issued)
-        issued = in_order({*issued, *rows(assign_ids(batch, ["key"], known, Scratch(spark), bits=6))})
+        batch = frame(spark, "key int", [(key,) for key in keys])
+        issued = in_order({*issued, *rows(assign_ids(batch, ["key"], registry, Scratch(spark), bits=6))})
     assert [key for key, _ in issued] == list(range(24))
     assert len({surrogate for _, surrogate in issued}) == 24
+    assert issued != rows(batch.withColumn("id", hashed_id(["key"], bits=6)))
+    assert (rows(registry.read(), "owner.key", "id"), registry.last_load) == (issued, 2)
+
+
+@pytest.mark.parametrize("most_listed", [100, 12, 2])
+@pytest.mark.parametrize("columns", [["text"], ["time"], ["number", "text"]])
+def test_a_search_finds_the_same_rows_whether_its_keys_are_listed_or_not(spark, columns, most_listed):
+    texts = ["", " a ", "A", "it's", "back\\slash", "${spark.app.name}", "щи 🙂", "\x00\n", "') OR ('1' = '1", None]
+    records = [(n - 2, text, START + timedelta(microseconds=n)) for n, text in enumerate([*texts, "a", "A", "it"])]
+    layout, wanted = "number bigint, text string, time timestamp_ntz", records[: len(texts)] * 2
+    table, keys = frame(spark, layout, records), frame(spark, layout, wanted).select(columns)
+    search = KeySearch.of(keys, ["'here'"], most_listed)
+    assert rows(search.among(table)) == rows(matching(table, keys)) != []
+    assert (search.is_exact, search.places) == (most_listed > 2 and len(columns) == 1, {"here"})
+    assert rows(KeySearch.of(keys.limit(0)).among(table)) == []
 
 
 @pytest.mark.parametrize("key", [["group"], []])

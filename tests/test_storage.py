@@ -7,15 +7,16 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import Stop, frame, rows, stopping_at
-from tiffin import Period, Warehouse
+from tiffin import PartitionBy, Partitioning, Period, Warehouse
 from tiffin.storage.journal import Journal
 from tiffin.storage.scratch import Scratch
-from tiffin.storage.table import PartitionBy, TableSpec, Written
+from tiffin.storage.table import TableSpec, Written
 
 COLUMNS = "key int, version int, label string"
 # Version 0 lies in January 2025, version 1 in February and so on, so an update can move its row.
@@ -74,7 +75,7 @@ def test_readers_see_neither_failed_nor_later_writes(spark, warehouse):
     assert rows(opened) == [(1, 1, "old")]
 
 
-def test_a_write_leaves_the_files_of_other_months_alone(spark, warehouse):
+def test_a_write_leaves_the_files_of_other_dates_alone(spark, warehouse):
     def files(month):
         return set(table.read([Period.month(2025, month)]).inputFiles())
 
@@ -83,25 +84,48 @@ def test_a_write_leaves_the_files_of_other_months_alone(spark, warehouse):
     january, february, march = map(files, (1, 2, 3))
     table.restate(frame(spark, COLUMNS, [*records[:3], (3, 2, "b")]))
     assert (files(1), files(2)) == (january, february) and not files(3) & march
-    assert table.months_changed_since(1) == {Period.month(2025, 3)}
+    assert set(table.changes_since(1).inputFiles()) == files(3)
 
     table.upsert(frame(spark, COLUMNS, [(0, 3, "moved")]))
     assert (files(1), files(2)) == (set(), february)
-    assert table.months_changed_since(2) == {Period.month(2025, 1), Period.month(2025, 4)}
+    assert set(table.changes_since(2).inputFiles()) == files(4)
     assert rows(table.read()) == [(0, 3, "moved"), (1, 1, "a"), (2, 2, "a"), (3, 2, "b")]
     superseded = warehouse.superseded_folders()
     assert all(any(folder in file for folder in superseded) for file in january | march)
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
-def test_a_table_keeps_the_partitioning_that_it_was_created_with(spark, warehouse):
+@pytest.mark.parametrize(("dates", "files"), [(PartitionBy.DAY, 3), (PartitionBy.MONTH, 1)])
+def test_a_table_keeps_the_partitioning_that_it_was_created_with(spark, warehouse, dates, files):
     spec = replace(SPEC, dated_by="make_date(2025, 1, key)")
-    Warehouse(spark, warehouse.location.path, PartitionBy.DAY).table(spec).ensure()
+    Warehouse(spark, warehouse.location.path, Partitioning(dates)).table(spec).ensure()
     table = warehouse.table(spec)
     table.upsert(frame(spark, COLUMNS, [(day, 1, "a") for day in (1, 2, 3)]))
     second = table.read([Period.day(date(2025, 1, 2))])
     assert rows(second) == [(2, 1, "a")] and len(second.inputFiles()) == 1
-    assert table.read([Period.month(2025, 1)]).count() == 3
+    assert table.read([Period.month(2025, 1)]).count() == 3 and len(table.read().inputFiles()) == files
+    with pytest.raises(ValueError, match="another rule"):
+        warehouse.read(SPEC)
+
+
+def test_an_undated_table_rewrites_only_the_key_range_in_which_a_snapshot_differs(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path), Partitioning(key_ranges=16)).table(replace(SPEC, dated_by="NULL"))
+    snapshot = spark.range(0, 1600, 1, 8).selectExpr("1599 - id AS key", "1 AS version", "'a' AS label")
+    table.upsert(snapshot)
+    first_files = set(tmp_path.rglob("*.parquet"))
+    assert table.upsert(snapshot.withColumn("label", F.expr("IF(key = 7, 'b', label)"))) == Written(updated=1)
+    [rewritten] = set(tmp_path.rglob("*.parquet")) - first_files
+    keys = pq.read_table(rewritten)["key"].to_pylist()
+    assert len(first_files) == 16 and 7 in keys and len(keys) < 130 and keys == sorted(keys)
+    found = table.rows_for(spark.range(7, 8).toDF("key"))
+    assert rows(found) == [(7, 1, "b")] and len(found.inputFiles()) == 1
+
+
+def test_appended_rows_join_those_of_their_partition(spark, warehouse):
+    table, records = warehouse.table(SPEC), [(1, 1, "a"), (2, None, "undated"), (3, 1, "a"), (4, 0, "a")]
+    assert [table.append(frame(spark, COLUMNS, part)) for part in (records[:2], records[2:])] == [Written(2)] * 2
+    assert (rows(table.read()), rows(table.written_since(1))) == (records, records[2:])
+    assert rows(table.read_newest(), "key") == [(1,), (3,)]
 
 
 def test_old_rows_show_the_default_of_an_added_column(spark, warehouse):

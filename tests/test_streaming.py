@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.scenario import NOON, Scenario, line, messy, with_parents
-from tests.support import arrow_table, in_background, in_order, rows, run_sql, stopping_at
+from tests.support import arrow_table, at, in_background, in_order, rows, run_sql, stopping_at
 from tiffin import Warehouse, run_warehouse, tables
 from tiffin.plans import detail, staging
 from tiffin.plans.marts import MARTS
@@ -101,14 +101,20 @@ def test_a_running_stream_settles_an_order_that_a_batch_run_loads_after_its_paym
     assert rows(warehouse.read(tables.SETTLEMENT_REPORT), "orders_count", "orders_total_sum") == [(2, 500)]
 
 
-def test_a_streamed_change_of_date_moves_an_order_to_another_month_of_both_marts(spark, warehouse, tmp_path):
+def test_streamed_changes_of_date_move_orders_to_any_month_of_both_marts(spark, warehouse, tmp_path):
     scenario, change = with_parents(), Scenario()
     scenario.order("o1")
     scenario.payment(1, "o1", line("p1", 4000))
     scenario.delivery("o1", "d1")
+    for event, far in enumerate(["0001-01-01", "9999-12-31"], 2):
+        scenario.order(far)
+        scenario.payment(event, far)
+        scenario.delivery(far, far)
+        change.order(far, placed=at(far), saved=NOON + timedelta(days=1))
     run_warehouse(warehouse, scenario.sources(spark))
     change.order("o1", placed=NOON + timedelta(days=31))
     land(tmp_path, job := layers.everything(warehouse), change, 0)
     job.watch(str(tmp_path), files_per_batch=1).awaitTermination()
     register = rows(payout_register(*map(warehouse.read, MARTS)), "payee_id", "period_start", "reward_sum")
-    assert register == [("c1", date(2025, 4, 1), 400), ("r1", date(2025, 4, 1), 3000)]
+    april = date(2025, 4, 1)
+    assert register == [("c1", april, 400), ("r1", date.min, 75), ("r1", april, 3000), ("r1", date.max, 75)]

@@ -6,12 +6,12 @@ from tiffin.operators.quality import DataQualityError, OnError
 from tiffin.plans import tables
 from tiffin.plans.detail import run_detail
 from tiffin.plans.full_run import run_warehouse
-from tiffin.plans.marts import refresh_changed_months, refresh_marts
+from tiffin.plans.marts import refresh_changed, refresh_marts
 from tiffin.plans.payouts import Grain
 from tiffin.plans.staging import StagingOptions, run_staging
 from tiffin.session import build_session
 from tiffin.sources.raw import Sources
-from tiffin.storage.table import PartitionBy
+from tiffin.storage.layout import PartitionBy, Partitioning
 from tiffin.storage.warehouse import Warehouse
 
 __all__ = [
@@ -19,6 +19,7 @@ __all__ = [
     "Grain",
     "OnError",
     "PartitionBy",
+    "Partitioning",
     "PayTier",
     "Period",
     "Sources",
@@ -26,7 +27,7 @@ __all__ = [
     "Tariff",
     "Warehouse",
     "build_session",
-    "refresh_changed_months",
+    "refresh_changed",
     "refresh_marts",
     "run_detail",
     "run_staging",

@@ -21,14 +21,14 @@ from tiffin.plans import staging
 from tiffin.plans.detail import run_detail
 from tiffin.plans.exports import COLLECTIONS, ingest_export
 from tiffin.plans.full_run import run_warehouse
-from tiffin.plans.marts import refresh_changed_months, refresh_marts
+from tiffin.plans.marts import refresh_changed, refresh_marts
 from tiffin.plans.payouts import Grain
 from tiffin.plans.polling import CORRECTION_PERIOD, poll_bonus_database, poll_courier_service
 from tiffin.session import build_session
 from tiffin.sources.courier_service import CourierService, ServiceError, http_transport
 from tiffin.sources.raw import Sources
+from tiffin.storage.layout import PartitionBy, Partitioning
 from tiffin.storage.scratch import Scratch
-from tiffin.storage.table import PartitionBy
 from tiffin.storage.warehouse import Warehouse
 
 # A command returns what it has to report, which is printed as JSON.
@@ -58,7 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> object:
     """Run every layer, from the sources to both payout marts."""
-    return run_warehouse(_warehouse(spark, args), Sources.from_folder(spark, args.sources), args.on_error)
+    sources = Sources.from_folder(spark, args.sources)
+    return run_warehouse(_warehouse(spark, args), sources, args.on_error, args.changed)
 
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -91,8 +92,8 @@ def detail(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def marts(spark: SparkSession, args: argparse.Namespace) -> object:
-    """Recompute the payout marts from the detail layer, for all history, one period or the changed months."""
-    refresh, periods = refresh_changed_months if args.changed else refresh_marts, [args.period] if args.period else []
+    """Recompute the payout marts from the detail layer, for all history, one period or just what changed."""
+    refresh, periods = refresh_changed if args.changed else refresh_marts, [args.period] if args.period else []
     return refresh(_warehouse(spark, args), *periods, grain=args.grain, on_error=args.on_error)
 
 
@@ -131,12 +132,13 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, PartitionBy[args.partition_by.upper()])
+    return Warehouse(spark, args.warehouse, Partitioning(PartitionBy[args.partition_by.upper()], args.key_ranges))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tiffin", description=__doc__)
-    parser.add_argument("--partition-by", choices=("month", "day"), default="month", help="for tables yet to be made")
+    parser.add_argument("--partition-by", choices=("month", "day"), default="day", help="for tables yet to be made")
+    parser.add_argument("--key-ranges", type=int, default=Partitioning.key_ranges, help="for those without a date")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(
@@ -153,7 +155,8 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
         return sub
 
-    add(run, "sources", "warehouse", checks_rows=True)
+    sub = add(run, "sources", "warehouse", checks_rows=True)
+    sub.add_argument("--changed", action="store_true", help="refresh the marts only where their orders changed")
 
     sub = add(stage, "sources", "warehouse", checks_rows=True)
     sub.add_argument("--system", choices=staging.SYSTEMS, help="load only this source system")
@@ -177,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     period = sub.add_mutually_exclusive_group()
     period.add_argument("--month", dest="period", type=_month, metavar="YYYY-MM")
     period.add_argument("--day", dest="period", type=_day, metavar="YYYY-MM-DD", help="leaves the ledger alone")
-    period.add_argument("--changed", action="store_true", help="the months that changed since this last ran")
+    period.add_argument("--changed", action="store_true", help="only the days and months whose orders changed")
     sub.add_argument("--grain", type=Grain, choices=list(Grain), default=Grain.ORDER, help=Grain.__doc__)
 
     sub = add(stream, "sources", "warehouse")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -68,31 +69,39 @@ def floor_time(moment: Column, step: timedelta) -> Column:
 
 @dataclass(frozen=True)
 class Period:
-    """Whole days from ``start`` up to, but not including, ``end``."""
+    """Whole days from the ``first`` through the ``last``. No later day is ever needed, so year 9999 can be held."""
 
-    start: date
-    end: date
+    first: date
+    last: date
 
     def __post_init__(self) -> None:
-        if self.end <= self.start:
-            raise ValueError(f"a period must end after it starts, got {self.start} to {self.end}")
+        if self.last < self.first:
+            raise ValueError(f"a period must end after it starts, got {self.first} to {self.last}")
 
     @classmethod
     def day(cls, day: date) -> Period:
-        return cls(day, day + timedelta(days=1))
+        return cls(day, day)
 
     @classmethod
     def month(cls, year: int, month: int) -> Period:
-        following = date(year + 1, 1, 1) if month == 12 else date(year, month + 1, 1)
-        return cls(date(year, month, 1), following)
+        return cls(date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1]))
 
     @property
     def is_whole_months(self) -> bool:
-        return self.start.day == 1 and self.end.day == 1
+        return self.first.day == 1 and self.last == Period.month(self.last.year, self.last.month).last
+
+    @property
+    def length(self) -> timedelta:
+        return self.last - self.first + timedelta(days=1)
+
+    @property
+    def end(self) -> Column:
+        """The midnight after the last day, which Spark can hold even where Python cannot."""
+        return time_literal(self.last) + F.lit(timedelta(days=1))
 
     def contains(self, moment: Column) -> Column:
         """Whether a date or time lies in the period."""
-        return (moment >= time_literal(self.start)) & (moment < time_literal(self.end))
+        return (moment >= time_literal(self.first)) & (moment < self.end)
 
 
 def in_any(periods: Iterable[Period], moment: Column) -> Column:

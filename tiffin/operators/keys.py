@@ -1,4 +1,8 @@
-"""Surrogate ids without a sequence, so that no single task has to number the rows."""
+"""Surrogate ids without a sequence, so that no single task has to number the rows.
+
+An id is a hash of the key. Among billions of keys a few hashes do coincide, so each table has a registry of
+the ids that it has issued. The registry is ordered by id and only ever added to.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.quality import DataQualityError
 from tiffin.storage.scratch import Scratch
-from tiffin.storage.table import Table
+from tiffin.storage.table import Table, TableSpec
+from tiffin.storage.warehouse import Warehouse
 
 ID_BITS = 63
 MAX_ATTEMPTS = 32
@@ -20,51 +25,56 @@ def hashed_id(key: Sequence[str], attempt: Column | None = None, bits: int = ID_
     return F.shiftrightunsigned(F.xxhash64(F.lit(0) if attempt is None else attempt, *key), 64 - bits)
 
 
-def with_ids(rows: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
-    """``rows`` ready to be written to ``table``: with a surrogate ``id``, if the table has such a column."""
-    if "id" not in table.spec.layout.names:
+def id_registry(spec: TableSpec) -> TableSpec:
+    """Where the ids of a table are recorded: each with the key of its ``owner``, by the day of issue."""
+    key = ", ".join(spec.layout[name].simpleString() for name in spec.key)
+    return TableSpec("ids", spec.name, f"id bigint, owner struct<{key}>, issued_on date", ("id",), dated_by="issued_on")
+
+
+def with_ids(rows: DataFrame, warehouse: Warehouse, spec: TableSpec, scratch: Scratch) -> DataFrame:
+    """``rows`` ready to be written to a table: with a surrogate ``id``, if the table has such a column."""
+    if "id" not in spec.layout.names:
         return rows
-    return assign_ids(rows, table.spec.key, table.changes_since(0), scratch)
+    return assign_ids(rows, spec.key, warehouse.table(id_registry(spec)), scratch)
 
 
 def assign_ids(
-    rows: DataFrame, key: Sequence[str], issued: DataFrame, scratch: Scratch, bits: int = ID_BITS
+    rows: DataFrame, key: Sequence[str], registry: Table, scratch: Scratch, bits: int = ID_BITS
 ) -> DataFrame:
-    """Add ``id`` to ``rows``: unique per key, and the same as in ``issued`` for a known key.
+    """Add ``id`` to ``rows``: unique per key, and the same as ever for a key that the ``registry`` knows.
 
-    ``issued`` holds the key and ``id`` of everything that was ever stored. An id is a hash of the
-    key. Among billions of keys a few hashes do coincide; the id then stays with its holder, or goes
-    to the least new key, and the others move on to their next hash. Usually nobody has to move and
-    the cost is one narrow aggregation.
+    A contested id stays with its owner, or goes to the least new key, and the others move on to their next
+    hash. Usually nobody has to move, and the registry is probed once. New ids are registered before they are
+    returned, so none is ever stored without its owner being known.
     """
-    key = list(key)
-    moved = rows.select(*key, F.lit(0).alias("_attempt")).limit(0)
+    key, claims, moved = list(key), rows.withColumn("_attempt", F.lit(0)), None
     for _ in range(MAX_ATTEMPTS):
-        claims = (
-            rows.join(moved, key, "left")
-            .withColumn("_attempt", F.expr("coalesce(_attempt, 0)"))
-            .withColumn("id", hashed_id(key, F.col("_attempt"), bits))
+        claims = claims.withColumn("id", hashed_id(key, F.col("_attempt"), bits))
+        owners, seen = scratch.keep_and_measure(
+            _owners(claims.select("id", F.struct(*key).alias("owner")), registry),
+            F.expr("count_if(is_contested) AS contested"),
+            F.expr("count_if(is_new) AS new"),
         )
-        owners = _contested_ids(claims, issued, key)
-        if owners.isEmpty():
+        if not seen["contested"]:
+            if seen["new"]:
+                # The ids of a first load get no day, or every later load of that day would rewrite them.
+                today = F.current_date() if registry.last_load else F.lit(None)
+                registry.append(owners.where("is_new").withColumn("issued_on", today))
             return claims.drop("_attempt")
-        losers = claims.join(owners, "id").where(F.struct(*key) != F.col("owner"))
-        attempts = moved.unionByName(losers.select(*key, F.expr("_attempt + 1 AS _attempt")))
+        losers = claims.join(owners.where("is_contested"), "id").where(F.struct(*key) != F.col("owner"))
+        attempts = losers.select(*key, F.expr("_attempt + 1 AS _attempt"))
+        attempts = attempts if moved is None else attempts.union(moved)
         moved = scratch.keep(attempts.groupBy(*key).agg(F.expr("max(_attempt) AS _attempt")))
+        claims = rows.join(moved, key, "left").fillna({"_attempt": 0})
     raise DataQualityError(f"two values of {key} would share an id even after {MAX_ATTEMPTS} attempts")
 
 
-def _contested_ids(claims: DataFrame, issued: DataFrame, key: list[str]) -> DataFrame:
-    """The ids wanted by more than one key, each with the ``owner`` that gets it."""
-    claimant = F.struct(*key).alias("claimant")
-    holders = issued.join(claims.select("id"), "id", "left_semi").select("id", claimant, F.lit(0).alias("rank"))
+def _owners(claims: DataFrame, registry: Table) -> DataFrame:
+    """Each claimed id with the ``owner`` that gets it, whether it ``is_new``, and whether it ``is_contested``."""
+    holders = registry.rows_for(claims.select("id")).selectExpr("id", "owner", "false AS is_new")
     return (
-        holders.unionByName(claims.select("id", claimant, F.lit(1).alias("rank")))
+        holders.union(claims.selectExpr("id", "owner", "true"))
         .groupBy("id")
-        .agg(
-            F.expr("min(struct(rank, claimant)).claimant AS owner"),
-            F.expr("min(claimant) != max(claimant) AS contested"),
-        )
-        .where("contested")
-        .select("id", "owner")
+        .agg(F.expr("min(struct(is_new, owner)) AS first"), F.expr("min(owner) != max(owner) AS is_contested"))
+        .select("id", "first.*", "is_contested")
     )

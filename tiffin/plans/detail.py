@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup, matching
-from tiffin.operators.quality import OnError, accepted, rejected
+from tiffin.operators.quality import REASON, OnError, accepted, rejected
 from tiffin.plans import dimensions, parsing, sales, tables
 from tiffin.plans.increments import Batch, DetailLoad, DetailRun, Increment, run_load
 from tiffin.plans.integrity import verify_keys
@@ -25,13 +25,13 @@ from tiffin.storage.warehouse import Warehouse
 
 
 def _parsed_orders(run: Increment) -> Batch:
-    keys = run.new_keys(tables.STG_ORDERS, "object_id AS order_key")
-    return Batch(parsing.parse_orders(run.new(tables.STG_ORDERS)), keys)
+    staged = run.new(tables.STG_ORDERS)
+    return Batch(parsing.parse_orders(staged), staged.selectExpr("object_id AS order_key"))
 
 
 def _parsed_payments(run: Increment) -> Batch:
-    keys = run.new_keys(tables.STG_BONUS_EVENTS, "id AS event_id")
-    return Batch(parsing.parse_payments(run.new(tables.STG_BONUS_EVENTS)), keys)
+    staged = run.new(tables.STG_BONUS_EVENTS)
+    return Batch(parsing.parse_payments(staged), staged.selectExpr("id AS event_id"))
 
 
 def _users(run: Increment) -> Batch:
@@ -61,20 +61,27 @@ def _couriers(run: Increment) -> Batch:
 
 def _deliveries(run: Increment) -> Batch:
     """A changed record competes again with those of the same delivery under other orders."""
-    keys = run.new_keys(tables.STG_DELIVERIES, "delivery_id")
+    keys = run.new(tables.STG_DELIVERIES).select("delivery_id")
     staged = run.keep_needed(tables.STG_DELIVERIES, keys)
     deliveries = run.scratch.keep(dimensions.deliveries(staged))
     return Batch(deliveries, keys, rejected(dimensions.check_deliveries(staged)), keys)
 
 
+def _item_lines(run: Increment) -> Batch:
+    orders = run.new(tables.PARSED_ORDERS)
+    return Batch(dimensions.usable_items(orders), orders.select("order_key"))
+
+
 def _products(run: Increment) -> Batch:
     """Changed orders, and those whose restaurant came or went, add, update or withdraw products."""
-    keys = run.new(tables.PARSED_ORDERS).select("order_key")
-    if not run.is_first:
-        held = run.children(run.ever(tables.REJECTED_ITEMS), run.came_or_went(tables.DM_RESTAURANTS))
-        orphaned = run.children(run.all(tables.PARSED_ORDERS), run.went(tables.DM_RESTAURANTS))
-        keys = _order_keys(run, keys, held, orphaned)
-    orders, restaurants = run.keep_needed(tables.PARSED_ORDERS, keys), run.all(tables.DM_RESTAURANTS)
+    orders = run.new(tables.PARSED_ORDERS)
+    if not run.is_first and run.has_changed(tables.DM_RESTAURANTS):
+        held_or_orphaned = run.children(
+            (tables.REJECTED_ITEMS, run.came_or_went(tables.DM_RESTAURANTS)),
+            (tables.PARSED_ORDERS, run.went(tables.DM_RESTAURANTS)),
+        )
+        orders = run.keep_needed(tables.PARSED_ORDERS, _order_keys(run, orders, *held_or_orphaned))
+    keys, restaurants = orders.select("order_key"), run.needed(tables.DM_RESTAURANTS, orders.select("restaurant_id"))
     products = run.scratch.keep(dimensions.products(orders, restaurants))
     set_aside = {"rejected": dimensions.rejected_items(orders, restaurants), "rechecked": keys}
     if run.is_first or (unfounded := _unfounded_products(run, keys, products)).isEmpty():
@@ -82,43 +89,50 @@ def _products(run: Increment) -> Batch:
 
     # These fall back on their best remaining line. One that has none stays for as long as its restaurant does.
     ids = unfounded.select("product_id")
-    derived = run.scratch.keep(dimensions.products(run.all(tables.PARSED_ORDERS), restaurants, only=ids))
+    lines = run.keep_needed(tables.ITEM_LINES, ids)
+    owners = lines.select("restaurant_id").union(unfounded.select("restaurant_id"))
+    restaurants = run.needed(tables.DM_RESTAURANTS, owners)
+    derived = run.scratch.keep(dimensions.products_of_lines(lines, restaurants))
     staying = matching(unfounded, restaurants.select("restaurant_id")).join(derived, "product_id", "left_anti")
-    rows = products.join(ids, "product_id", "left_anti").unionByName(derived).unionByName(staying.drop("id"))
-    return Batch(run.scratch.keep(rows), ids, **set_aside)
+    rows = run.scratch.keep(derived.unionByName(staying.drop("id")))
+    return Batch(rows, ids, **set_aside, further=products.join(ids, "product_id", "left_anti"))
 
 
 def _unfounded_products(run: Increment, order_keys: DataFrame, fresh: DataFrame) -> DataFrame:
     """The stored products whose order line or restaurant is gone, and that no ``fresh`` line supersedes."""
-    stored, version = run.all(tables.DM_PRODUCTS), F.struct(*tables.DM_PRODUCTS.version)
-    doubtful = matching(stored, order_keys.toDF("seen_in_order"))
-    doubtful = doubtful.union(run.children(stored, run.went(tables.DM_RESTAURANTS))).distinct()
+    searches = (order_keys.toDF("seen_in_order"), run.went(tables.DM_RESTAURANTS))
+    doubtful = reduce(DataFrame.union, run.all_needed(*((tables.DM_PRODUCTS, keys) for keys in searches))).distinct()
+    version = F.struct(*tables.DM_PRODUCTS.version)
     compared = doubtful.join(fresh.select("product_id", version.alias("fresh")), "product_id", "left")
     return run.scratch.keep(compared.where(F.isnull("fresh") | (F.col("fresh") < version)).drop("fresh"))
 
 
 def _orders(run: Increment) -> Batch:
     """Each affected order has all five of its references resolved afresh."""
-    keys = run.all(tables.PARSED_ORDERS).select("order_key") if run.is_first else _affected_orders(run)
-    orders, records, documents = concurrently(
+    keys = run.new(tables.PARSED_ORDERS).select("order_key") if run.is_first else _affected_orders(run)
+    orders, records = concurrently(
         run.warehouse.spark,
         lambda: run.keep_needed(tables.PARSED_ORDERS, keys),
         lambda: run.keep_needed(tables.STG_DELIVERIES, keys.toDF("order_id")),
-        lambda: run.needed(tables.STG_ORDERS, keys.toDF("object_id")),
     )
-    users, times, known_deliveries = concurrently(
-        run.warehouse.spark,
-        lambda: run.needed(tables.DM_USERS, orders.select("user_id")),
-        lambda: run.needed(tables.DM_TIMESTAMPS, orders.selectExpr("order_ts AS ts")),
-        lambda: run.needed(tables.DM_DELIVERIES, records.select("delivery_id")),
+    restaurants, users, times, known_deliveries, couriers = run.all_needed(
+        (tables.DM_RESTAURANTS, orders.select("restaurant_id")),
+        (tables.DM_USERS, orders.select("user_id")),
+        (tables.DM_TIMESTAMPS, orders.selectExpr("order_ts AS ts")),
+        (tables.DM_DELIVERIES, records.select("delivery_id")),
+        (tables.DM_COURIERS, records.select("courier_id")),
     )
-    deliveries = dimensions.order_deliveries(records, known_deliveries, run.all(tables.DM_COURIERS))
+    deliveries = dimensions.order_deliveries(records, known_deliveries, couriers)
 
-    checked = dimensions.check_orders(orders, run.all(tables.DM_RESTAURANTS), users)
+    checked = dimensions.check_orders(orders, restaurants, users)
     checked = lookup(checked, times.selectExpr("ts AS order_ts", "id AS timestamp_ref"), "order_ts")
     checked = run.scratch.keep(checked.join(deliveries.drop("delivery_ts", "rate", "tip_sum"), "order_key", "left"))
-    texts = documents.selectExpr("object_id AS order_key", "object_value")
-    return Batch(accepted(checked), keys, rejected(checked), keys, texts)
+
+    def with_texts(held: DataFrame) -> DataFrame:
+        documents = run.needed(tables.STG_ORDERS, held.selectExpr("order_key AS object_id"))
+        return documents.selectExpr("object_id AS order_key", "object_value").join(held, "order_key")
+
+    return Batch(accepted(checked), keys, rejected(checked), keys, with_texts)
 
 
 def _affected_orders(run: Increment) -> DataFrame:
@@ -126,39 +140,52 @@ def _affected_orders(run: Increment) -> DataFrame:
 
     A parent that came concerns only held orders. Loaded ones are searched only if a parent went.
     """
-    held, loaded = run.ever(tables.REJECTED_ORDERS), run.ever(tables.DM_ORDERS)
-    deliveries = run.all(tables.STG_DELIVERIES).withColumnRenamed("order_id", "order_key")
-    searches = [
-        *((held, run.came_or_went(parent)) for parent in (tables.DM_RESTAURANTS, tables.DM_USERS)),
-        *((loaded, run.went(parent)) for parent in (tables.DM_RESTAURANTS, tables.DM_USERS)),
-        *((deliveries, run.came_or_went(parent)) for parent in (tables.DM_DELIVERIES, tables.DM_COURIERS)),
-    ]
-    return _order_keys(
-        run,
-        run.new(tables.PARSED_ORDERS),
-        run.new(tables.STG_DELIVERIES).withColumnRenamed("order_id", "order_key"),
-        *concurrently(run.warehouse.spark, *(partial(run.children, *search) for search in searches)),
+    required = [spec for spec in (tables.DM_RESTAURANTS, tables.DM_USERS) if run.has_changed(spec)]
+    optional = [spec for spec in (tables.DM_DELIVERIES, tables.DM_COURIERS) if run.has_changed(spec)]
+    children = run.children(
+        *((tables.REJECTED_ORDERS, run.came_or_went(parent)) for parent in required),
+        *((tables.DM_ORDERS, run.went(parent)) for parent in required),
+        *((tables.STG_DELIVERIES, run.came_or_went(parent)) for parent in optional),
     )
+    changed = (run.new(tables.PARSED_ORDERS), run.new(tables.STG_DELIVERIES), *children)
+    return _order_keys(run, *(rows.withColumnRenamed("order_id", "order_key") for rows in changed))
 
 
 def _sales(run: Increment) -> Batch:
     """An affected order is recomputed from all its events, so a retried event cannot undo a newer one."""
     payments = run.new(tables.PARSED_PAYMENTS)
     if not run.is_first:
-        held = run.children(run.ever(tables.REJECTED_PAYMENTS), run.came_or_went(tables.DM_PRODUCTS))
-        orphaned = run.children(parsing.payment_lines(run.all(tables.PARSED_PAYMENTS)), run.went(tables.DM_PRODUCTS))
-        affected = _order_keys(run, payments, held, orphaned, run.changed(tables.DM_ORDERS))
+        affected = _order_keys(run, payments, run.changed(tables.DM_ORDERS), *_paid_for_changed_products(run))
         without_order = payments.where("order_key IS NULL")
         payments = run.scratch.keep(run.needed(tables.PARSED_PAYMENTS, affected).unionByName(without_order))
     order_keys, event_ids = payments.select("order_key"), payments.select("event_id")
-    orders, events = concurrently(
-        run.warehouse.spark,
-        lambda: run.needed(tables.DM_ORDERS, order_keys),
-        lambda: run.needed(tables.STG_BONUS_EVENTS, payments.selectExpr("event_id AS id", "event_ts")),
+    orders, products = run.all_needed(
+        (tables.DM_ORDERS, order_keys), (tables.DM_PRODUCTS, parsing.payment_lines(payments).select("product_id"))
+    )
+    checked = run.scratch.keep(sales.check_payments(payments, orders, products))
+
+    def with_texts(held: DataFrame) -> DataFrame:
+        events = run.needed(tables.STG_BONUS_EVENTS, held.selectExpr("event_id AS id"))
+        return events.selectExpr("id AS event_id", "event_ts", "event_value").join(held, "event_id")
+
+    return Batch(sales.facts(checked), order_keys, sales.rejected_payments(checked), event_ids, with_texts)
+
+
+def _paid_for_changed_products(run: Increment) -> list[DataFrame]:
+    """Rows with the order key of every payment line whose product came or went.
+
+    Such a line is held or has become a fact, unless it is incomplete and has spoilt its whole event.
+    """
+    if not run.has_changed(tables.DM_PRODUCTS):
+        return []
+    gone = run.went(tables.DM_PRODUCTS)
+    held, sold, spoilt = run.children(
+        (tables.REJECTED_PAYMENTS, run.came_or_went(tables.DM_PRODUCTS)),
+        (tables.FCT_PRODUCT_SALES, gone),
+        (tables.REJECTED_PAYMENTS, gone.select(F.lit(sales.BAD_LINE.reason).alias(REASON))),
     )
-    checked = run.scratch.keep(sales.check_payments(payments, orders, run.all(tables.DM_PRODUCTS)))
-    texts = events.selectExpr("id AS event_id", "event_ts", "event_value")
-    return Batch(sales.facts(checked), order_keys, sales.rejected_payments(checked), event_ids, texts)
+    spoilt = run.needed(tables.PARSED_PAYMENTS, spoilt.select("event_id"))
+    return [held, sold, matching(parsing.payment_lines(spoilt), gone)]
 
 
 def _order_keys(run: Increment, *frames: DataFrame) -> DataFrame:
@@ -167,6 +194,7 @@ def _order_keys(run: Increment, *frames: DataFrame) -> DataFrame:
 
 PARSED_ORDERS = DetailLoad(tables.PARSED_ORDERS, (tables.STG_ORDERS,), _parsed_orders)
 PARSED_PAYMENTS = DetailLoad(tables.PARSED_PAYMENTS, (tables.STG_BONUS_EVENTS,), _parsed_payments)
+ITEM_LINES = DetailLoad(tables.ITEM_LINES, (tables.PARSED_ORDERS,), _item_lines)
 USERS = DetailLoad(tables.DM_USERS, (tables.STG_USERS,), _users, tables.REJECTED_USERS)
 RESTAURANTS = DetailLoad(
     tables.DM_RESTAURANTS, (tables.STG_RESTAURANTS,), _restaurants, tables.REJECTED_RESTAURANTS
@@ -175,7 +203,10 @@ TIMESTAMPS = DetailLoad(tables.DM_TIMESTAMPS, (tables.PARSED_ORDERS,), _timestam
 COURIERS = DetailLoad(tables.DM_COURIERS, (tables.STG_COURIERS,), _couriers)
 DELIVERIES = DetailLoad(tables.DM_DELIVERIES, (tables.STG_DELIVERIES,), _deliveries, tables.REJECTED_DELIVERIES)
 PRODUCTS = DetailLoad(
-    tables.DM_PRODUCTS, (tables.PARSED_ORDERS, tables.DM_RESTAURANTS), _products, tables.REJECTED_ITEMS
+    tables.DM_PRODUCTS,
+    (tables.PARSED_ORDERS, tables.ITEM_LINES, tables.DM_RESTAURANTS),
+    _products,
+    tables.REJECTED_ITEMS,
 )
 ORDERS = DetailLoad(
     tables.DM_ORDERS,
@@ -200,7 +231,7 @@ SALES = DetailLoad(
 
 # Each load stands after those that write its inputs.
 STAR_LOADS = (USERS, RESTAURANTS, TIMESTAMPS, COURIERS, DELIVERIES, PRODUCTS, ORDERS, SALES)
-LOADS = (PARSED_ORDERS, PARSED_PAYMENTS, *STAR_LOADS)
+LOADS = (PARSED_ORDERS, PARSED_PAYMENTS, ITEM_LINES, *STAR_LOADS)
 
 
 def with_prerequisites(*wanted: DetailLoad) -> tuple[DetailLoad, ...]:

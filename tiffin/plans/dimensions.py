@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.documents import parse_documents
 from tiffin.functions.times import OPEN_END, calendar_parts, time_literal
-from tiffin.operators.joins import lookup, matching
+from tiffin.operators.joins import lookup
 from tiffin.operators.merge import latest_per_key
 from tiffin.operators.quality import REASON, Rule, accepted, check, failing, in_range, passing, required
 from tiffin.plans.parsing import IS_FINISHED, item_lines
@@ -75,15 +75,19 @@ def usable_items(orders: DataFrame) -> DataFrame:
     return passing(item_lines(orders), ITEM_RULES)
 
 
-def products(orders: DataFrame, restaurants: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """One row per product ordered from a known restaurant: active from its first line, as on its last.
+def products(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """One row per product ordered from a known restaurant: active from its first line, as on its last."""
+    return products_of_lines(usable_items(orders), restaurants)
+
+
+def products_of_lines(lines: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """As :func:`products`, given the :func:`usable_items`.
 
     Lines are reduced to one row per product and restaurant before restaurants are looked up, so the
-    join never sees the many lines of a busy restaurant. ``only`` lists the product ids that are wanted.
+    join never sees the many lines of a busy restaurant.
     """
     last_line = """max(struct(update_ts AS seen_at, order_key AS seen_in_order,
         position AS seen_at_position, product_name, price AS product_price)) AS line"""
-    lines = usable_items(orders) if only is None else matching(usable_items(orders), only)
     offers = lines.groupBy("product_id", "restaurant_id").agg(
         F.expr("min(update_ts) AS active_from"), F.expr(last_line)
     )
@@ -101,7 +105,7 @@ def products(orders: DataFrame, restaurants: DataFrame, only: DataFrame | None =
 
 def rejected_items(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The whole orders and the single lines that contribute nothing to :func:`products`."""
-    columns = ["order_key", "position", REASON, "restaurant_id"]
+    columns = ["order_key", "position", REASON, "restaurant_id", "update_ts"]
     whole = failing(_with_restaurant(orders, restaurants), [UNREADABLE, UNKNOWN_RESTAURANT, MISSING_ITEMS])
     lines = failing(item_lines(orders), ITEM_RULES)
     return whole.withColumn("position", F.lit(WHOLE)).select(columns).union(lines.select(columns))

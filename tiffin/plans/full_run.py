@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from tiffin.operators.quality import OnError
 from tiffin.plans.detail import DetailRun, run_detail
-from tiffin.plans.marts import refresh_marts
+from tiffin.plans.marts import refresh_changed, refresh_marts
 from tiffin.plans.staging import StagingOptions, StagingRun, run_staging
 from tiffin.sources.raw import Sources
 from tiffin.storage.table import Written
@@ -22,10 +22,15 @@ class WarehouseRun:
     marts: dict[str, Written]
 
 
-def run_warehouse(warehouse: Warehouse, sources: Sources, on_error: OnError = OnError.QUARANTINE) -> WarehouseRun:
-    """Load each layer from the one before. After a stop at any point, just run it again."""
+def run_warehouse(
+    warehouse: Warehouse, sources: Sources, on_error: OnError = OnError.QUARANTINE, only_changed: bool = False
+) -> WarehouseRun:
+    """Load each layer from the one before. After a stop at any point, just run it again.
+
+    The marts are recomputed whole, or with ``only_changed`` just where their orders changed.
+    """
     return WarehouseRun(
         staging=run_staging(warehouse, sources, options=StagingOptions(on_error)),
         detail=run_detail(warehouse, on_error=on_error),
-        marts=refresh_marts(warehouse, on_error=on_error),
+        marts=(refresh_changed if only_changed else refresh_marts)(warehouse, on_error=on_error),
     )

@@ -10,10 +10,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tiffin.operators.joins import matching
 from tiffin.operators.keys import with_ids
 from tiffin.operators.merge import DELETED, FIRST_LOAD
 from tiffin.operators.quality import OnError, fail_on_any
@@ -37,23 +37,22 @@ class Increment:
     def is_first(self) -> bool:
         return not self.cursor
 
-    def all(self, spec: TableSpec) -> DataFrame:
-        return self.warehouse.read(spec)
+    def has_changed(self, spec: TableSpec) -> bool:
+        return self.warehouse.table(spec).last_load > self.cursor.get(spec.name, 0)
 
     def needed(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
-        """The rows for ``keys``, so that a small increment never shuffles a whole table. A first run needs all."""
-        return self.all(spec) if self.is_first else self.warehouse.table(spec).rows_for(keys)
+        """The rows for ``keys``, so that a small increment never reads a whole table. A first run needs all."""
+        return self.warehouse.read(spec) if self.is_first else self.warehouse.table(spec).rows_for(keys)
+
+    def all_needed(self, *searches: tuple[TableSpec, DataFrame]) -> list[DataFrame]:
+        """:meth:`needed` for several tables side by side."""
+        return concurrently(self.warehouse.spark, *(partial(self.needed, *search) for search in searches))
 
     def keep_needed(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
         """As :meth:`needed`, for rows that are read more than once."""
         rows = self.needed(spec, keys)
         return rows if self.is_first else self.scratch.keep(rows)
 
-    def new_keys(self, spec: TableSpec, column: str) -> DataFrame:
-        """A column of the :meth:`new` rows. Once it is kept, Spark knows its size and need not shuffle to match it."""
-        keys = self.new(spec).selectExpr(column)
-        return keys if self.is_first else self.scratch.keep(keys)
-
     def new(self, spec: TableSpec) -> DataFrame:
         """The rows inserted or updated since the last run."""
         return self.warehouse.table(spec).written_since(self.cursor.get(spec.name, 0))
@@ -71,28 +70,29 @@ class Increment:
         seen = self.cursor.get(spec.name, 0)
         return self.changed(spec).where(f"{DELETED} OR {FIRST_LOAD} > {seen}").select(*spec.key)
 
-    def children(self, rows: DataFrame, parents: DataFrame) -> DataFrame:
-        """The ``rows`` that name one of the ``parents``. If there is none, the rows are not scanned."""
-        return rows.limit(0) if parents.isEmpty() else matching(rows, self.scratch.keep(parents))
+    def children(self, *searches: tuple[TableSpec, DataFrame]) -> list[DataFrame]:
+        """For each table and some parents, its rows that name one of them.
 
-    def ever(self, spec: TableSpec) -> DataFrame:
-        """Present and deleted rows, so that a restart still finds what a stopped run had removed."""
-        return self.warehouse.table(spec).changes_since(0)
+        Deleted rows are included, so that a restart still finds what a stopped run had removed.
+        """
+        finds = (partial(self.warehouse.table(spec).history_for, parents) for spec, parents in searches)
+        return concurrently(self.warehouse.spark, *finds)
 
 
 @dataclass(frozen=True)
 class Batch:
     """What a run stores.
 
-    ``rows`` restate the table for the keys in ``scope``; without a scope they are upserted.
-    ``rejected`` restate the quarantine for the keys in ``rechecked``, joined to their staged ``texts``.
+    ``rows`` restate the table for the keys in ``scope``; without a scope they are upserted, as any ``further`` are.
+    ``rejected`` restate the quarantine for the keys in ``rechecked``; ``with_texts`` adds their staged text.
     """
 
     rows: DataFrame
     scope: DataFrame | None = None
     rejected: DataFrame | None = None
     rechecked: DataFrame | None = None
-    texts: DataFrame | None = None
+    with_texts: Callable[[DataFrame], DataFrame] | None = None
+    further: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -135,7 +135,7 @@ def run_load(warehouse: Warehouse, load: DetailLoad, on_error: OnError = OnError
             fail_on_any(batch.rejected, f"{load.name} cannot load a row")
         written, quarantined, rows_read = concurrently(
             warehouse.spark,
-            lambda: _store(warehouse.table(load.table), batch, scratch),
+            lambda: _store(warehouse, load.table, batch, scratch),
             lambda: _set_aside(warehouse.table(load.quarantine), batch, scratch) if load.quarantine else Written(),
             increment.new(load.inputs[0]).count,
         )
@@ -145,14 +145,13 @@ def run_load(warehouse: Warehouse, load: DetailLoad, on_error: OnError = OnError
     return run
 
 
-def _store(table: Table, batch: Batch, scratch: Scratch) -> Written:
-    rows = with_ids(batch.rows, table, scratch)
-    return table.upsert(rows) if batch.scope is None else table.restate(rows, batch.scope)
+def _store(warehouse: Warehouse, spec: TableSpec, batch: Batch, scratch: Scratch) -> Written:
+    table, rows = warehouse.table(spec), with_ids(batch.rows, warehouse, spec, scratch)
+    written = table.upsert(rows) if batch.scope is None else table.restate(rows, batch.scope)
+    return written if batch.further is None else written + _store(warehouse, spec, Batch(batch.further), scratch)
 
 
 def _set_aside(quarantine: Table, batch: Batch, scratch: Scratch) -> Written:
-    rows = batch.rejected
-    if batch.texts is not None:
-        # Once Spark knows how few the rejected rows are, it can fetch their texts without a shuffle.
-        rows = batch.texts.join(scratch.keep(rows), batch.rechecked.columns)
+    # Once Spark knows how few the rejected rows are, it can fetch their texts without a shuffle.
+    rows = batch.with_texts(scratch.keep(batch.rejected)) if batch.with_texts else batch.rejected
     return quarantine.restate(rows, batch.rechecked)

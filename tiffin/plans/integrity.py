@@ -2,23 +2,23 @@
 
 Each live row *owns* its business key and its id, and *mentions* the ids of its parents. Every value must
 have exactly one owner. In that form all checks share one aggregation. It covers the rows written since
-the last passed check, and the older children of parents that were withdrawn since.
+the last passed check. Older rows are fetched only for the values that those own or mention, and for the
+ids of parents that were withdrawn since.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import matching
 from tiffin.operators.merge import DELETED, LAST_LOAD
 from tiffin.operators.quality import fail_on_any
 from tiffin.plans.tables import FOREIGN_KEYS
-from tiffin.storage.scratch import Scratch
-from tiffin.storage.table import Table, TableSpec
+from tiffin.session import concurrently
+from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
 
 _VALUE = ("subject", "id", "key")
@@ -26,45 +26,55 @@ _VALUE = ("subject", "id", "key")
 
 def verify_keys(warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
     """Raise if a change since the last passed check repeats a key or an id, or leaves a reference dangling."""
-    progress, tables = warehouse.progress("key_checks"), [warehouse.table(spec) for spec in specs]
+    progress = warehouse.progress("key_checks")
     passed_checks, last_check = progress.latest()
-    checked, cursor = last_check.get("cursor", {}), {table.spec.name: table.last_load for table in tables}
+    checked, cursor = last_check.get("cursor", {}), {spec.name: warehouse.table(spec).last_load for spec in specs}
     if cursor != checked:
-        with Scratch(warehouse.spark) as scratch:
-            fail_on_any(key_problems(tables, checked, scratch), "the detail layer breaks a key")
+        fail_on_any(key_problems(warehouse, specs, checked), "the detail layer breaks a key")
         progress.append({"cursor": cursor}, after=passed_checks)
 
 
-def key_problems(tables: Sequence[Table], checked: Mapping[str, int], scratch: Scratch) -> DataFrame:
+def key_problems(warehouse: Warehouse, specs: Sequence[TableSpec], checked: Mapping[str, int]) -> DataFrame:
     """The values whose number of ``owners`` is not 1, given the last ``checked`` load of each table."""
-    recent, withdrawn, old_owners, old_mentions = [], [], [], []
-    for table in tables:
-        spec, since = table.spec, checked.get(table.spec.name, 0)
-        changes = table.changes_since(since)
-        recent.append(_stacked(changes.where(f"NOT {DELETED}"), [*_owned(spec), *_mentioned(spec)]))
-        if since:
-            older = table.changes_since(0).where(f"{LAST_LOAD} <= {since} AND NOT {DELETED}")
-            withdrawn.append(_stacked(changes.where(DELETED), _owned(spec)))
-            old_owners.append(_stacked(older, _owned(spec)))
-            old_mentions += [_stacked(older, _mentioned(spec))] if spec in FOREIGN_KEYS else []
-    if old_mentions:
-        gone = scratch.keep(_union(withdrawn).where("key = ''").select(*_VALUE))
-        recent += [] if gone.isEmpty() else [matching(_union(old_mentions), gone)]
-    values = _union(recent)
-    if old_owners:
-        values = scratch.keep(values)
-        values = values.union(matching(_union(old_owners), values.select(*_VALUE)))
+    changes = {spec: warehouse.table(spec).changes_since(checked.get(spec.name, 0)) for spec in specs}
+    recent = {spec: rows.where(f"NOT {DELETED}") for spec, rows in changes.items()}
+    references = [(child, *reference) for child in specs for reference in FOREIGN_KEYS.get(child, {}).items()]
+
+    def older(spec: TableSpec, wanted: DataFrame, value: str) -> DataFrame:
+        rows = warehouse.table(spec).history_for(wanted)
+        return _stacked(rows.where(f"{LAST_LOAD} <= {checked[spec.name]} AND NOT {DELETED}"), [value])
+
+    searches = []
+    for spec in (spec for spec in specs if checked.get(spec.name)):
+        searches.append(partial(older, spec, recent[spec].select(*spec.key), _owned_key(spec)))
+        mentioned = [recent[child].select(column) for child, column, parent in references if parent == spec]
+        for value in _owned_ids(spec):
+            searches.append(partial(older, spec, _union([recent[spec].select("id"), *mentioned]), value))
+    for child, column, parent in references:
+        if checked.get(child.name) and checked.get(parent.name, 0) < warehouse.table(parent).last_load:
+            withdrawn = warehouse.table(parent).changes_since(checked.get(parent.name, 0)).where(DELETED)
+            searches.append(partial(older, child, withdrawn.selectExpr(f"id AS {column}"), _mention(column, parent)))
+
+    values = [_stacked(rows, [_owned_key(spec), *_owned_ids(spec), *_mentions(spec)]) for spec, rows in recent.items()]
+    values = _union([*values, *concurrently(warehouse.spark, *searches)])
     return values.groupBy(*_VALUE).agg(F.expr("sum(owns) AS owners")).where("owners != 1")
 
 
-def _owned(spec: TableSpec) -> list[str]:
+def _owned_key(spec: TableSpec) -> str:
     key = f"string({spec.key[0]})" if len(spec.key) == 1 else f"to_json(array({', '.join(spec.key)}))"
-    ids = [f"'{spec.name} id', id, '', 1"] if "id" in spec.layout.names else []
-    return [f"'{spec.name} key', 0L, {key}, 1", *ids]
+    return f"'{spec.name} key', 0L, {key}, 1"
 
 
-def _mentioned(spec: TableSpec) -> list[str]:
-    return [f"'{parent.name} id', {column}, '', 0" for column, parent in FOREIGN_KEYS.get(spec, {}).items()]
+def _owned_ids(spec: TableSpec) -> list[str]:
+    return [f"'{spec.name} id', id, '', 1"] if "id" in spec.layout.names else []
+
+
+def _mentions(spec: TableSpec) -> list[str]:
+    return [_mention(column, parent) for column, parent in FOREIGN_KEYS.get(spec, {}).items()]
+
+
+def _mention(column: str, parent: TableSpec) -> str:
+    return f"'{parent.name} id', {column}, '', 0"
 
 
 def _stacked(rows: DataFrame, values: Sequence[str]) -> DataFrame:

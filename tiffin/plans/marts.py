@@ -1,12 +1,16 @@
 """The mart layer: storing and refreshing the daily settlements and the monthly courier ledger.
 
-A refresh recomputes its period, by default all history, so late facts restate old days. Groups
-that no longer exist are removed, because an order that moved would otherwise be paid twice.
+Each mart is summed from a stored table of *credits*: what one order adds to one restaurant day or courier month.
+A credit's key holds its group, so an order that moves leaves a deleted credit behind. The credits changed since
+the last finished refresh therefore name exactly the groups to recompute, even after a stop. Groups that no
+longer exist are removed, because an order that moved would otherwise be paid twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +21,41 @@ from tiffin.operators.joins import lookup
 from tiffin.operators.keys import with_ids
 from tiffin.operators.quality import OnError, accepted, fail_on_any, rejected
 from tiffin.plans import payouts, tables
+from tiffin.plans.increments import Increment
 from tiffin.plans.payouts import Grain
 from tiffin.session import concurrently
 from tiffin.storage.scratch import Scratch
-from tiffin.storage.table import Scope, Table, TableSpec, Written
+from tiffin.storage.table import Scope, TableSpec, Written
 from tiffin.storage.warehouse import Warehouse
 
 MARTS = (tables.SETTLEMENT_REPORT, tables.COURIER_LEDGER)
 
+_INPUTS = (tables.DM_ORDERS, tables.FCT_PRODUCT_SALES, tables.DM_DELIVERIES, tables.DM_RESTAURANTS)
+_ORDER_COLUMNS = ("order_key", "order_status", "order_ts", "restaurant_id", "courier_id", "delivery_id")
+
+# Gives a detail table, or at least its rows for some keys.
+_Fetch = Callable[[TableSpec, DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class _Terms:
+    tariff: Tariff
+    grain: Grain
+
+    def __str__(self) -> str:
+        return f"{self.tariff} per {self.grain}"
+
+
+@dataclass(frozen=True)
+class _Mart:
+    """A mart's tables, how order totals become its ``credits``, and how those become its checked rows."""
+
+    table: TableSpec
+    withheld: TableSpec
+    credits: TableSpec
+    credit: Callable[[DataFrame, _Fetch, _Terms], DataFrame]
+    check: Callable[[DataFrame, _Fetch, _Terms], DataFrame]
+
 
 def refresh_marts(
     warehouse: Warehouse,
@@ -40,92 +71,194 @@ def refresh_marts(
     With ``periods``, only their partitions of the orders and facts are read. A courier's pay depends on
     the whole month, so a period of single days leaves the ledger alone.
     """
-    detail = detail or warehouse
+    source, terms = detail or warehouse, _Terms(tariff, grain)
+    if not all(period.is_whole_months for period in periods):
+        marts = [mart for mart in marts if mart != tables.COURIER_LEDGER]
 
-    def scope(mart: TableSpec) -> Column | None:
-        return in_any(periods, F.expr(mart.dated_by)) if periods else None
+    def scope(spec: TableSpec) -> Column | None:
+        return in_any(periods, F.expr(spec.dated_by)) if periods else None
 
-    with Scratch(warehouse.spark) as scratch:
-        totals = scratch.keep(stored_order_totals(detail, periods or None))
+    def fetch(spec: TableSpec, keys: DataFrame) -> DataFrame:
+        return source.table(spec).rows_for(keys) if periods else source.read(spec)
 
-        def settle() -> Written:
-            checked = payouts.check_settlements(totals, detail.read(tables.DM_RESTAURANTS), tariff)
-            return store_settlements(warehouse, checked, scope(tables.SETTLEMENT_REPORT), on_error)
+    def refresh(mart: _Mart) -> Written:
+        if _cursor_of(warehouse, mart.table) and (detail or not _cursor_of(warehouse, mart.table, terms)):
+            _save_progress(warehouse, mart, {})
+        credits = warehouse.table(mart.credits)
+        credits.restate(mart.credit(totals, fetch, terms), scope(mart.credits))
+        checked = mart.check(credits.read(periods or None), fetch, terms)
+        written = _store(warehouse, mart, checked, scope(mart.table), on_error)
+        return written if periods or detail else _finish(warehouse, mart, cursor, terms, written)
 
-        def pay_couriers() -> Written:
-            table = detail.table(tables.DM_DELIVERIES)
-            deliveries = table.rows_for(totals.select("delivery_id")) if periods else table.read()
-            credits = lookup(totals, deliveries.select("delivery_id", "rate", "tip_sum"), "delivery_id", "inner")
-            checked = payouts.check_ledger(credits, detail.read(tables.DM_COURIERS), tariff, grain)
-            return store_ledger(warehouse, checked, scope(tables.COURIER_LEDGER), on_error)
-
-        refreshes = {tables.SETTLEMENT_REPORT: settle}
-        if all(period.is_whole_months for period in periods):
-            refreshes[tables.COURIER_LEDGER] = pay_couriers
-        wanted = {mart.name: refresh for mart, refresh in refreshes.items() if mart in marts}
-        return dict(zip(wanted, concurrently(warehouse.spark, *wanted.values()), strict=True))
+    with Scratch(warehouse.spark) as scratch:
+        cursor, totals = _cursor(source), stored_order_totals(source, periods or None)
+        totals = scratch.keep(totals) if periods or len(marts) > 1 else totals
+        return _for_each(warehouse, marts, refresh)
 
 
-def refresh_changed_months(
+def refresh_changed(
     warehouse: Warehouse,
     tariff: Tariff = STANDARD_TARIFF,
     grain: Grain = Grain.ORDER,
     on_error: OnError = OnError.QUARANTINE,
     marts: Sequence[TableSpec] = MARTS,
 ) -> dict[str, Written]:
-    """Refresh just the months whose orders, facts or deliveries changed since this last ran for ``marts``.
+    """Bring ``marts`` to where :func:`refresh_marts` would, at the cost of what changed since their last refresh.
 
-    A restaurant's new name reaches its other months with the next full refresh.
+    Only the restaurant days and courier months are recomputed that an order entered or left, or in which its
+    amounts, rating or tip changed. A renamed restaurant gets its new name in all of its rows. Everything is
+    recomputed if a mart was never refreshed whole, or by another tariff or grain.
     """
-    progress = warehouse.progress("_and_".join(mart.name for mart in marts))
-    finished_runs, last_run = progress.latest()
-    orders, sales, deliveries = map(warehouse.table, (tables.DM_ORDERS, tables.FCT_PRODUCT_SALES, tables.DM_DELIVERIES))
-    cursor = {table.spec.name: table.last_load for table in (orders, sales, deliveries)}
-    seen = last_run.get("cursor", dict.fromkeys(cursor, 0))
-    if cursor == seen:
-        return {}
-
-    months = orders.months_changed_since(seen[orders.spec.name]) | sales.months_changed_since(seen[sales.spec.name])
-    if finished_runs and tables.COURIER_LEDGER in marts:
-        rated = orders.rows_for(deliveries.changes_since(seen[deliveries.spec.name]).select("delivery_id"))
-        months |= {Period.month(*month) for month in rated.selectExpr(*payouts.LEDGER_MONTH).distinct().collect()}
-    options = {"tariff": tariff, "grain": grain, "on_error": on_error, "marts": marts}
-    written = refresh_marts(warehouse, *months, **options) if months else {}
-    progress.append({"cursor": cursor}, after=finished_runs)
-    return written
+    terms, cursor = _Terms(tariff, grain), _cursor(warehouse)
+    seen = {mart: _cursor_of(warehouse, mart, terms) for mart in marts}
+    if not all(seen.values()):
+        return refresh_marts(warehouse, tariff=tariff, grain=grain, on_error=on_error, marts=marts)
+    if all(seen[mart] == _cursor(warehouse, _MARTS[mart].credits) for mart in marts):
+        return {mart.name: Written() for mart in marts}
+
+    def refresh(mart: _Mart) -> Written:
+        run = Increment(warehouse, seen[mart.table], scratch)
+        warehouse.table(mart.credits).restate(mart.credit(totals, run.needed, terms), order_keys)
+        groups = run.changed(mart.credits).select(*mart.table.key)
+        follows_restaurants = mart is _SETTLEMENTS and run.has_changed(tables.DM_RESTAURANTS)
+        if follows_restaurants:
+            rows = run.needed(mart.credits, run.came_or_went(tables.DM_RESTAURANTS))
+            groups = groups.union(rows.select(*mart.table.key))
+        groups = scratch.keep(groups.distinct())
+        checked = mart.check(run.keep_needed(mart.credits, groups), run.needed, terms)
+        written = _store(warehouse, mart, checked, groups, on_error)
+        written += _rename_restaurants(run) if follows_restaurants else Written()
+        return _finish(warehouse, mart, cursor, terms, written)
+
+    with Scratch(warehouse.spark) as scratch:
+        since = Increment(warehouse, {name: min(each[name] for each in seen.values()) for name in cursor}, scratch)
+        order_keys = _changed_orders(since, with_deliveries=tables.COURIER_LEDGER in marts)
+        sales, orders = since.all_needed((tables.FCT_PRODUCT_SALES, order_keys), (tables.DM_ORDERS, order_keys))
+        totals = scratch.keep(payouts.order_totals(sales, orders.select(*_ORDER_COLUMNS)))
+        return _for_each(warehouse, marts, refresh)
+
+
+def last_changed_groups(warehouse: Warehouse, mart: TableSpec) -> DataFrame:
+    """The keys of a mart whose orders changed in its last refresh, with the number of ``changed_orders``."""
+    _, last_run = warehouse.progress(mart.name).latest()
+    changes = warehouse.table(_MARTS[mart].credits).changes_since(last_run.get("credits_before", 0))
+    return changes.groupBy(*mart.key).agg(F.expr("count(*) AS changed_orders"))
 
 
 def stored_order_totals(warehouse: Warehouse, periods: Sequence[Period] | None = None) -> DataFrame:
     """The totals of the closed orders that were placed in ``periods``, by default ever."""
     sales, orders = (warehouse.table(spec).read(periods) for spec in (tables.FCT_PRODUCT_SALES, tables.DM_ORDERS))
-    orders = orders.select("order_key", "order_status", "order_ts", "restaurant_id", "courier_id", "delivery_id")
-    return payouts.order_totals(sales, orders)
+    return payouts.order_totals(sales, orders.select(*_ORDER_COLUMNS))
 
 
 def store_settlements(
     warehouse: Warehouse, checked: DataFrame, scope: Scope | None = None, on_error: OnError = OnError.QUARANTINE
 ) -> Written:
     """Make the stored settlements in ``scope`` equal to the valid rows of ``checked``."""
-    mart, withheld = warehouse.table(tables.SETTLEMENT_REPORT), warehouse.table(tables.WITHHELD_SETTLEMENTS)
-    return _store(mart, withheld, checked, scope, on_error)
+    return _store(warehouse, _SETTLEMENTS, checked, scope, on_error)
 
 
 def store_ledger(
     warehouse: Warehouse, checked: DataFrame, scope: Scope | None = None, on_error: OnError = OnError.QUARANTINE
 ) -> Written:
     """Make the stored ledger in ``scope`` equal to the valid rows of ``checked``, but for kept columns."""
-    mart, withheld = warehouse.table(tables.COURIER_LEDGER), warehouse.table(tables.WITHHELD_LEDGER)
-    return _store(mart, withheld, checked, scope, on_error)
+    return _store(warehouse, _LEDGER, checked, scope, on_error)
+
+
+def _restaurant_credits(totals: DataFrame, *_: object) -> DataFrame:
+    return totals.selectExpr("*", "to_date(order_ts) AS settlement_date")
+
+
+def _courier_credits(totals: DataFrame, fetch: _Fetch, terms: _Terms) -> DataFrame:
+    deliveries = fetch(tables.DM_DELIVERIES, totals.select("delivery_id")).select("delivery_id", "rate", "tip_sum")
+    return lookup(totals.where("courier_id IS NOT NULL"), deliveries, "delivery_id", "inner").selectExpr(
+        "*",
+        *payouts.LEDGER_MONTH,
+        "to_date(order_ts) AS first_dated",
+        f"{'line_count' if terms.grain == Grain.LINE else 1} AS weight",
+    )
+
 
+def _checked_settlements(credits: DataFrame, fetch: _Fetch, terms: _Terms) -> DataFrame:
+    restaurants = fetch(tables.DM_RESTAURANTS, credits.select("restaurant_id"))
+    totals = credits.withColumnRenamed("settlement_date", "order_ts")
+    return payouts.check_settlements(totals, restaurants, terms.tariff)
 
-def _store(mart: Table, withheld: Table, checked: DataFrame, scope: Scope | None, on_error: OnError) -> Written:
-    with Scratch(mart.spark) as scratch:
+
+def _checked_ledger(credits: DataFrame, fetch: _Fetch, terms: _Terms) -> DataFrame:
+    couriers = fetch(tables.DM_COURIERS, credits.select("courier_id"))
+    totals = credits.selectExpr("courier_id", "first_dated AS order_ts", "weight AS line_count", *payouts.CREDITED)
+    return payouts.check_ledger(totals, couriers, terms.tariff, terms.grain)
+
+
+_SETTLEMENTS = _Mart(
+    tables.SETTLEMENT_REPORT,
+    tables.WITHHELD_SETTLEMENTS,
+    tables.RESTAURANT_CREDITS,
+    _restaurant_credits,
+    _checked_settlements,
+)
+_LEDGER = _Mart(
+    tables.COURIER_LEDGER, tables.WITHHELD_LEDGER, tables.COURIER_CREDITS, _courier_credits, _checked_ledger
+)
+_MARTS = {mart.table: mart for mart in (_SETTLEMENTS, _LEDGER)}
+
+
+def _for_each(
+    warehouse: Warehouse, marts: Sequence[TableSpec], refresh: Callable[[_Mart], Written]
+) -> dict[str, Written]:
+    written = concurrently(warehouse.spark, *(partial(refresh, _MARTS[mart]) for mart in marts))
+    return {mart.name: each for mart, each in zip(marts, written, strict=True)}
+
+
+def _changed_orders(run: Increment, with_deliveries: bool) -> DataFrame:
+    changed = [run.changed(tables.DM_ORDERS), run.changed(tables.FCT_PRODUCT_SALES)]
+    if with_deliveries:
+        changed.append(run.needed(tables.DM_ORDERS, run.changed(tables.DM_DELIVERIES).select("delivery_id")))
+    return run.scratch.keep(reduce(DataFrame.union, (rows.select("order_key") for rows in changed)).distinct())
+
+
+def _rename_restaurants(run: Increment) -> Written:
+    names = run.new(tables.DM_RESTAURANTS).select("restaurant_id", "restaurant_name")
+    stored = run.needed(tables.SETTLEMENT_REPORT, names.select("restaurant_id"))
+    named = lookup(stored.withColumnRenamed("restaurant_name", "former_name"), names, "restaurant_id", "inner")
+    return run.warehouse.table(tables.SETTLEMENT_REPORT).upsert(named.where("restaurant_name != former_name"))
+
+
+def _store(warehouse: Warehouse, mart: _Mart, checked: DataFrame, scope: Scope | None, on_error: OnError) -> Written:
+    table, withheld = warehouse.table(mart.table), warehouse.table(mart.withheld)
+    with Scratch(warehouse.spark) as scratch:
         checked = scratch.keep(checked)
         if on_error == OnError.FAIL:
-            fail_on_any(rejected(checked), f"{mart.spec.name} has a row that cannot be paid")
+            fail_on_any(rejected(checked), f"{mart.table.name} has a row that cannot be paid")
         written, _ = concurrently(
-            mart.spark,
-            lambda: mart.restate(with_ids(accepted(checked), mart, scratch), scope),
+            warehouse.spark,
+            lambda: table.restate(with_ids(accepted(checked), warehouse, mart.table, scratch), scope),
             lambda: withheld.restate(rejected(checked), scope),
         )
     return written
+
+
+def _cursor(warehouse: Warehouse, *further: TableSpec) -> dict[str, int]:
+    return {spec.name: warehouse.table(spec).last_load for spec in (*_INPUTS, *further)}
+
+
+def _cursor_of(warehouse: Warehouse, mart: TableSpec, terms: _Terms | None = None) -> dict[str, int]:
+    """How far all of a mart's rows reach; nothing if that is unknown, or if they follow other than the given terms."""
+    _, last_run = warehouse.progress(mart.name).latest()
+    return last_run["cursor"] if last_run and (terms is None or last_run["terms"] == str(terms)) else {}
+
+
+def _finish(warehouse: Warehouse, mart: _Mart, cursor: Mapping[str, int], terms: _Terms, written: Written) -> Written:
+    run = {
+        "cursor": {**cursor, mart.credits.name: warehouse.table(mart.credits).last_load},
+        "credits_before": _cursor_of(warehouse, mart.table).get(mart.credits.name, 0),
+        "terms": str(terms),
+    }
+    _save_progress(warehouse, mart, run | asdict(written))
+    return written
+
+
+def _save_progress(warehouse: Warehouse, mart: _Mart, run: dict[str, object]) -> None:
+    progress = warehouse.progress(mart.table.name)
+    progress.append(run, after=progress.latest()[0])

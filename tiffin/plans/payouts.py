@@ -44,6 +44,8 @@ LEDGER_COLUMNS = (
 )
 # The month in which an order counts.
 LEDGER_MONTH = ("year(order_ts) AS settlement_year", "month(order_ts) AS settlement_month")
+# What an order adds to its courier's month.
+CREDITED = ("total_sum", "rate", "tip_sum")
 
 OVERFLOW = Rule("overflow", "overflows")
 LEDGER_RULES = (
@@ -142,8 +144,8 @@ def _with_rounded(groups: DataFrame, exact: dict[str, Column]) -> DataFrame:
     return rounded.withColumn("overflows", F.expr(" OR ".join(f"{name} IS NULL" for name in exact)))
 
 
-def payout_register(settlements: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Both marts in one layout: who is paid how much for which period."""
+def payout_register(settlements: DataFrame, ledger: DataFrame, *carried: str) -> DataFrame:
+    """Both marts in one layout: who is paid how much for which period, and any columns ``carried`` by both."""
     shared = ("orders_count", "orders_total_sum", "order_processing_fee")
     restaurants = settlements.selectExpr(
         "'restaurant' AS payee_type",
@@ -152,6 +154,7 @@ def payout_register(settlements: DataFrame, ledger: DataFrame) -> DataFrame:
         "restaurant_name AS payee_name",
         *shared,
         "restaurant_reward_sum AS reward_sum",
+        *carried,
     )
     couriers = ledger.selectExpr(
         "'courier' AS payee_type",
@@ -160,5 +163,6 @@ def payout_register(settlements: DataFrame, ledger: DataFrame) -> DataFrame:
         "courier_name AS payee_name",
         *shared,
         "courier_reward_sum AS reward_sum",
+        *carried,
     )
     return restaurants.unionByName(couriers)

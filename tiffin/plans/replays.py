@@ -115,6 +115,33 @@ def warehouse_incremental_run(spark: SparkSession, folder: str, cutoff: datetime
     )
 
 
+def marts_changed_refresh(spark: SparkSession, folder: str, cutoff: datetime = PAYDAY) -> DataFrame:
+    """The payouts stored at ``cutoff`` after a second run has refreshed only what changed, with each row's change.
+
+    ``changed_orders`` counts the orders that entered or left a row's group, or stayed with other values.
+    """
+    warehouse, sources = Warehouse.temporary(spark), Sources.from_folder(spark, folder)
+    run_warehouse(warehouse, sources.committed_by(cutoff))
+    before = {mart: warehouse.read(mart) for mart in marts.MARTS}
+    run_warehouse(warehouse, sources, only_changed=True)
+
+    def changes(mart: TableSpec, name: str, reward: str) -> DataFrame:
+        figures = (column for column in mart.layout.names if column not in (*mart.key, *mart.keep, name))
+        same_figures = " AND ".join(f"old.{column} <=> new.{column}" for column in figures)
+        compared = compare(before[mart], warehouse.read(mart), mart.key)
+        return compared.join(marts.last_changed_groups(warehouse, mart), list(mart.key), "left").selectExpr(
+            *mart.key,
+            "new.*",
+            f"old.{reward} AS previous_reward_sum",
+            "coalesce(changed_orders, 0) AS changed_orders",
+            f"CASE WHEN change != 'updated' THEN change WHEN {same_figures} THEN 'renamed' ELSE 'restated' END change",
+        )
+
+    settlements = changes(tables.SETTLEMENT_REPORT, "restaurant_name", "restaurant_reward_sum")
+    ledger = changes(tables.COURIER_LEDGER, "courier_name", "courier_reward_sum")
+    return payouts.payout_register(settlements, ledger, "previous_reward_sum", "changed_orders", "change")
+
+
 def staging_restart_after_stop(
     spark: SparkSession,
     folder: str,
@@ -157,7 +184,7 @@ def late_parent_retry(spark: SparkSession, folder: str, cutoff: datetime = PAYDA
 def products_incremental_merge(spark: SparkSession, folder: str, cutoff: datetime = PAYDAY) -> DataFrame:
     """The product dimension after merging orders from ``cutoff`` on into that of the earlier ones."""
     sources = Sources.from_folder(spark, folder)
-    table, versions = Warehouse.temporary(spark).table(tables.DM_PRODUCTS), []
+    warehouse, versions = Warehouse.temporary(spark), []
 
     def batch_of(documents: DataFrame) -> DataFrame:
         views = Views(spark, sources.replacing(order_docs=documents))
@@ -168,24 +195,24 @@ def products_incremental_merge(spark: SparkSession, folder: str, cutoff: datetim
         lambda: batch_of(sources.before(cutoff)["order_docs"]),
         lambda: batch_of(_from(sources["order_docs"], cutoff)),
     ):
-        _register(table, products)
+        table = _register(warehouse, tables.DM_PRODUCTS, products)
         versions.append(table.read().select(*PRODUCT_COLUMNS))
-    return compare(*versions, table.spec.key).select("product_id", "new.*", "change")
+    return compare(*versions, tables.DM_PRODUCTS.key).select("product_id", "new.*", "change")
 
 
 def surrogate_key_assignment(spark: SparkSession, folder: str, cutoff: datetime = PAYDAY) -> DataFrame:
     """Order keys registered in two loads, with their ids after each: a later load changes none."""
-    sources = Sources.from_folder(spark, folder)
-    table = Warehouse.temporary(spark).table(ORDER_KEYS)
+    warehouse, sources = Warehouse.temporary(spark), Sources.from_folder(spark, folder)
     earlier, later = sources.before(cutoff)["order_docs"], _from(sources["order_docs"], cutoff)
-    _register(table, earlier.selectExpr("object_id AS order_key").distinct(), load=1)
+    table = _register(warehouse, ORDER_KEYS, earlier.selectExpr("object_id AS order_key").distinct(), load=1)
     after_first = table.read().withColumnRenamed("id", "id_after_first")
-    _register(table, later.selectExpr("object_id AS order_key").distinct(), load=2)
+    _register(warehouse, ORDER_KEYS, later.selectExpr("object_id AS order_key").distinct(), load=2)
     fail_on_any(duplicate_keys(table.read(), ["id"]), "two order keys share an id")
     registered = table.changes_since(0).selectExpr("order_key", f"{FIRST_LOAD} AS first_load", "id")
     return registered.join(after_first, "order_key", "left")
 
 
-def _register(table: Table, rows: DataFrame, load: int = 0) -> None:
-    with Scratch(table.spark) as scratch:
-        table.upsert(with_ids(rows, table, scratch), load)
+def _register(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load: int = 0) -> Table:
+    with Scratch(warehouse.spark) as scratch:
+        warehouse.table(spec).upsert(with_ids(rows, warehouse, spec, scratch), load)
+    return warehouse.table(spec)

@@ -24,7 +24,7 @@ from tiffin.operators.cursors import Cursor, batch_bound, cursor_literal, high_w
 from tiffin.operators.quality import OnError, Rule, not_negative, required
 from tiffin.plans import tables
 from tiffin.session import concurrently
-from tiffin.sources.raw import Sources, envelope
+from tiffin.sources.raw import TIME_COLUMNS, Sources, envelope
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
 
@@ -244,8 +244,8 @@ def save_progress(warehouse: Warehouse, run: StagingRun) -> StagingRun:
 
 def delivered_in(feed: DataFrame, period: Period) -> DataFrame:
     """The raw delivery records of a period. Valid times sort as text, so the filter reaches the scan."""
-    delivered = F.col("delivery_ts")
-    return feed.where((delivered >= period.start.isoformat()) & (delivered < period.end.isoformat()))
+    delivered, day_after = F.col("delivery_ts"), f"{period.last.isoformat()[:-2]}{period.last.day + 1:02}"
+    return feed.where((delivered >= period.first.isoformat()) & (delivered < day_after))
 
 
 def write_batch(
@@ -270,7 +270,7 @@ def write_batch(
     return StagingRun(
         job=load.name,
         number=finished_runs + 1,
-        cursor=read_through if load.is_incremental else high_water_mark(warehouse.read(load.table), load.cursor_column),
+        cursor=read_through if load.is_incremental else _stored_high_water(warehouse, load),
         read_through=read_through,
         rows_read=valid.records + invalid.records,
         rows_rejected=invalid.records,
@@ -278,6 +278,12 @@ def write_batch(
     )
 
 
+def _stored_high_water(warehouse: Warehouse, load: StagingLoad) -> Cursor | None:
+    table = warehouse.table(load.table)
+    rows = table.read_newest() if load.table.dated_by == load.cursor_column else table.read()
+    return high_water_mark(rows, load.cursor_column)
+
+
 def store_records(warehouse: Warehouse, load: StagingLoad, batch: DataFrame, number: int = 0) -> list[Tally]:
     """Upsert the valid records into the load's table and the others into its quarantine, and tally both."""
     position = load.position_column or "NULL"
@@ -301,5 +307,7 @@ def store_records(warehouse: Warehouse, load: StagingLoad, batch: DataFrame, num
 
 
 def with_record(rejected: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add what a quarantine keeps: the source ``columns`` as one JSON ``record``, and its ``fingerprint``."""
-    return rejected.withColumn("record", as_json(columns)).selectExpr("*", "sha2(record, 256) AS fingerprint")
+    """Add what a quarantine keeps: the source ``columns`` as one JSON ``record``, its ``fingerprint`` and its time."""
+    time = next((name for name in columns if name in TIME_COLUMNS.values()), "CAST(NULL AS timestamp_ntz)")
+    with_text = rejected.withColumn("record", as_json(columns))
+    return with_text.selectExpr("*", "sha2(record, 256) AS fingerprint", f"{time} AS recorded_at")

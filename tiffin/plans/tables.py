@@ -4,7 +4,8 @@ A column ending in ``_ref`` holds the surrogate ``id`` of a parent. The parent's
 stored beside it, so that marts and reports need no join just to name a restaurant or a day.
 
 Tables that grow with trade are partitioned by a date. Orders, facts and marts share that of the order,
-so a period of the marts is computed from the same period of the others.
+so a period of the marts is computed from the same period of the others. Users, restaurants, couriers and
+products change at any age and are sought without a date, so they are partitioned by key.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ STG_RESTAURANTS = TableSpec(
     f"{DOCUMENT_ENVELOPE}, name string, menu_size int",
     key=("object_id",),
     version=("update_ts", "name", "menu_size", "object_value"),
-    dated_by="update_ts",
 )
 STG_ORDERS = TableSpec(
     "staging",
@@ -33,7 +33,7 @@ STG_ORDERS = TableSpec(
     version=("update_ts", "object_value"),
     dated_by="update_ts",
 )
-STG_USERS = replace(STG_ORDERS, name="stg_users")
+STG_USERS = replace(STG_ORDERS, name="stg_users", dated_by="NULL")
 STG_COURIERS = TableSpec(
     "staging",
     "stg_couriers",
@@ -49,6 +49,7 @@ STG_DELIVERIES = TableSpec(
     key=("order_id", "delivery_id"),
     version=("fetched_at", "delivery_ts", "courier_id", "rate", "tip_sum"),
     dated_by="delivery_ts",
+    sought_by=("delivery_id", "courier_id"),
 )
 
 # Staged JSON in typed form. It is parsed once here for all the loads that need it.
@@ -60,6 +61,18 @@ PARSED_ORDERS = TableSpec(
     items array<struct<product_id: string, product_name: string, price: decimal(14,2), quantity: int>>""",
     key=("order_key",),
     dated_by="update_ts",
+    sought_by=("restaurant_id",),
+)
+# The order lines that can describe a product. New lines go to the newest day, and each day is laid out by product.
+ITEM_LINES = TableSpec(
+    "detail",
+    "item_lines",
+    """product_id string, restaurant_id string, order_key string, position int, update_ts timestamp_ntz,
+    product_name string, price decimal(14,2)""",
+    key=("order_key", "position"),
+    dated_by="update_ts",
+    sorted_by=("product_id",),
+    sought_by=("product_id",),
 )
 PARSED_PAYMENTS = TableSpec(
     "detail",
@@ -69,6 +82,7 @@ PARSED_PAYMENTS = TableSpec(
     product_cost: decimal(19,5), bonus_payment: decimal(19,5), bonus_grant: decimal(19,5)>>, has_gaps boolean""",
     key=("event_id",),
     dated_by="event_ts",
+    sought_by=("order_key",),
 )
 
 DM_USERS = TableSpec(
@@ -76,7 +90,6 @@ DM_USERS = TableSpec(
     "dm_users",
     "id bigint, user_id string, user_name string, user_login string, update_ts timestamp_ntz",
     key=("user_id",),
-    dated_by="update_ts",
 )
 DM_RESTAURANTS = TableSpec(
     "detail",
@@ -113,7 +126,7 @@ DM_PRODUCTS = TableSpec(
     key=("product_id",),
     version=("seen_at", "seen_in_order", "seen_at_position"),
     keep=("active_from",),
-    dated_by="seen_at",
+    sought_by=("seen_in_order", "restaurant_id"),
 )
 DM_ORDERS = TableSpec(
     "detail",
@@ -123,6 +136,7 @@ DM_ORDERS = TableSpec(
     timestamp_ref bigint, user_ref bigint, courier_ref bigint, delivery_ref bigint""",
     key=("order_key",),
     dated_by="order_ts",
+    sought_by=("delivery_id", "delivery_ref", "user_id", "user_ref", "restaurant_id"),
 )
 FCT_PRODUCT_SALES = TableSpec(
     "detail",
@@ -133,6 +147,7 @@ FCT_PRODUCT_SALES = TableSpec(
     key=("order_key", "product_id"),
     version=("event_id", "position"),
     dated_by="order_ts",
+    sought_by=("product_id", "product_ref"),
 )
 
 # For each table with foreign keys, the parent whose id each of them holds.
@@ -148,6 +163,30 @@ FOREIGN_KEYS = {
     FCT_PRODUCT_SALES: {"order_ref": DM_ORDERS, "product_ref": DM_PRODUCTS},
 }
 
+# What each closed order adds to a row of a mart, whose key follows that of the order.
+RESTAURANT_CREDITS = TableSpec(
+    "marts",
+    "restaurant_credits",
+    """order_key string, restaurant_id string, settlement_date date, total_sum decimal(28,5),
+    bonus_payment decimal(28,5), bonus_grant decimal(28,5)""",
+    key=("order_key", "restaurant_id", "settlement_date"),
+    dated_by="settlement_date",
+    sorted_by=("restaurant_id",),
+    sought_by=("restaurant_id",),
+)
+# Rating and tip count ``weight`` times. A credit stays on its first day, since another in that month pays the same.
+COURIER_CREDITS = TableSpec(
+    "marts",
+    "courier_credits",
+    """order_key string, courier_id string, settlement_year int, settlement_month int, first_dated date,
+    total_sum decimal(28,5), rate int, tip_sum decimal(14,2), weight bigint""",
+    key=("order_key", "courier_id", "settlement_year", "settlement_month"),
+    keep=("first_dated",),
+    dated_by="first_dated",
+    sorted_by=("courier_id",),
+    sought_by=("courier_id",),
+)
+
 SETTLEMENT_REPORT = TableSpec(
     "marts",
     "settlement_report",
@@ -174,25 +213,36 @@ COURIER_LEDGER = TableSpec(
 
 def raw_quarantine(name: str) -> TableSpec:
     """Source records set aside by the load ``name``, as JSON. A record that returns is kept once."""
-    return TableSpec("quarantine", name, "fingerprint string, reason string, record string", key=("fingerprint",))
+    columns = "fingerprint string, reason string, record string, recorded_at timestamp_ntz"
+    return TableSpec("quarantine", name, columns, key=("fingerprint",), dated_by="recorded_at")
 
 
 REJECTED_USERS = TableSpec("quarantine", "dm_users", "user_id string, reason string", key=("user_id",))
 REJECTED_RESTAURANTS = TableSpec(
     "quarantine", "dm_restaurants", "restaurant_id string, reason string", key=("restaurant_id",)
 )
-REJECTED_TIMES = TableSpec("quarantine", "dm_timestamps", "order_key string, reason string", key=("order_key",))
+REJECTED_TIMES = TableSpec(
+    "quarantine",
+    "dm_timestamps",
+    "order_key string, reason string, update_ts timestamp_ntz",
+    key=("order_key",),
+    dated_by="update_ts",
+)
 REJECTED_DELIVERIES = TableSpec(
     "quarantine",
     "dm_deliveries",
-    "order_id string, delivery_id string, reason string, rate int",
+    "order_id string, delivery_id string, reason string, rate int, delivery_ts timestamp_ntz",
     key=("order_id", "delivery_id"),
+    dated_by="delivery_ts",
+    sought_by=("delivery_id",),
 )
 REJECTED_ITEMS = TableSpec(
     "quarantine",
     "dm_products",
-    "order_key string, position int, reason string, restaurant_id string",
+    "order_key string, position int, reason string, restaurant_id string, update_ts timestamp_ntz",
     key=("order_key", "position"),
+    dated_by="update_ts",
+    sought_by=("restaurant_id",),
 )
 REJECTED_ORDERS = TableSpec(
     "quarantine",
@@ -201,6 +251,7 @@ REJECTED_ORDERS = TableSpec(
     object_value string""",
     key=("order_key",),
     dated_by="update_ts",
+    sought_by=("restaurant_id", "user_id"),
 )
 REJECTED_PAYMENTS = TableSpec(
     "quarantine",
@@ -209,6 +260,7 @@ REJECTED_PAYMENTS = TableSpec(
     event_ts timestamp_ntz""",
     key=("event_id", "position"),
     dated_by="event_ts",
+    sought_by=("product_id",),
 )
 WITHHELD_SETTLEMENTS = TableSpec(
     "quarantine",

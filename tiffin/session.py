@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run generates several hundred classes, and streaming jobs need the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table has a folder per day. Starting one task for each costs more than listing it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 

@@ -58,9 +58,9 @@ def http_transport(base_url: str, headers: Mapping[str, str], timeout: float = 6
 
 def time_windows(spark: SparkSession, period: Period, length: timedelta = timedelta(days=1)) -> DataFrame:
     """The period cut into windows from ``window_from`` up to ``window_to``, as the service spells times."""
-    start = time_literal(period.start) + F.lit(length) * F.col("id")
-    end = F.least(start + F.lit(length), time_literal(period.end))
-    numbers = spark.range(math.ceil((period.end - period.start) / length))
+    start = time_literal(period.first) + F.lit(length) * F.col("id")
+    end = F.least(start + F.lit(length), period.end)
+    numbers = spark.range(math.ceil(period.length / length))
     return numbers.select(format_time(start), format_time(end)).toDF(*WINDOW)
 
 

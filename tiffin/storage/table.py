@@ -1,27 +1,24 @@
 """Upserts into plain Parquet, which has no ``MERGE INTO``.
 
-A table is partitioned by date. A write merges its batch with the partitions that it touches, saves
-those in new folders, and then moves the table's pointer, which names one folder per partition. A read
-is a plain scan. Readers never see half a write, and a failed job leaves the table as it was. Each table
-must have one writer at a time.
+A write merges its batch with the stored rows of the same keys. It saves the partitions in which that changes
+something in new folders, and then moves the table's pointer, which names one folder per partition. A read is a
+plain scan. Readers never see half a write, and a failed job leaves the table as it was. Each table must have one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence, Set
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import timedelta
-from enum import IntEnum
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tiffin.functions.times import Period, in_any
-from tiffin.operators.joins import lookup, matching
 from tiffin.operators.merge import (
     AUDIT_LAYOUT,
     CHANGE,
@@ -33,32 +30,30 @@ from tiffin.operators.merge import (
     latest_per_key,
     merge,
 )
+from tiffin.operators.pushdown import KeySearch
 from tiffin.storage.files import Location, parquet_writer
 from tiffin.storage.journal import Journal
+from tiffin.storage.layout import FOR_INCREMENTS, Partitioning, is_key_range, searchable_by
 from tiffin.storage.scratch import Scratch
 
 # The stored rows that a batch restates: a predicate on key columns, or values of some key columns.
 Scope = Column | DataFrame
 
 _DATA, _JOURNAL = "data", "journal"
-_PARTITION, _FORMER_PARTITION, _UNDATED = "dated", "_formerly_dated", "never"
-
-
-class PartitionBy(IntEnum):
-    """How much time a partition holds, as the length of the date prefix that names it."""
-
-    MONTH = len("yyyy-MM")
-    DAY = len("yyyy-MM-dd")
+_PARTITION, _FORMER_PARTITION = "part", "_former_part"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's place, columns and merge rules.
+    """A table's place, columns, merge rules and layout.
 
     ``key`` columns are never null. ``version`` ranks the rows of one key, so that an old row that
     arrives late cannot overwrite a newer one. ``keep`` columns stay as first written. ``defaults``
-    are SQL expressions for columns that a batch omits or that older rows never had. ``dated_by`` is
-    the SQL for the date that decides a row's partition; it may change, but not rest on a kept column.
+    are SQL expressions for columns that a batch omits or that older rows never had.
+
+    ``dated_by`` is the SQL for the date that decides a row's partition, and may change. Where it is null, the
+    first key column decides. Files are ordered by ``sorted_by`` and then by key. Rows can be found quickly by
+    the first key column, by ``id`` and by the columns in ``sought_by``.
     """
 
     layer: str
@@ -69,15 +64,16 @@ class TableSpec:
     keep: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict, hash=False)
     dated_by: str = "NULL"
+    sorted_by: tuple[str, ...] = ()
+    sought_by: tuple[str, ...] = ()
 
     @cached_property
     def layout(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
     def is_dated_by(self, columns: Iterable[str]) -> bool:
-        """Whether the table has dates, and these columns are enough to work one out."""
-        needed = set(re.findall(r"\w+", self.dated_by)) & set(self.layout.names)
-        return bool(needed) and needed <= set(columns)
+        """Whether these columns are enough to work out a row's date."""
+        return set(re.findall(r"\w+", self.dated_by)) & set(self.layout.names) <= set(columns)
 
     def latest(self, versions: DataFrame, *aggregates: Column) -> DataFrame:
         """The one row of each key that the table would keep, and any ``aggregates`` over all of them."""
@@ -92,6 +88,9 @@ class Written:
     updated: int = 0
     deleted: int = 0
 
+    def __add__(self, other: Written) -> Written:
+        return Written(self.inserted + other.inserted, self.updated + other.updated, self.deleted + other.deleted)
+
     @property
     def total(self) -> int:
         return self.inserted + self.updated + self.deleted
@@ -111,26 +110,24 @@ class _Pointer:
     number: int
     layout: StructType
     layout_is_saved: bool
-    partition_by: int
+    partitioning: Partitioning
     partitions: Mapping[str, _Partition]
 
     @property
     def load(self) -> int:
         return max((partition.load for partition in self.partitions.values()), default=0)
 
-    def changed_since(self, load: int) -> list[str]:
-        return [name for name, partition in self.partitions.items() if partition.load > load]
-
 
 class Table:
-    """A stored table. One that was never written reads as empty. ``partition_by`` counts only at its creation."""
+    """A stored table. One that was never written reads as empty. ``partitioning`` counts only at its creation."""
 
-    def __init__(self, location: Location, spec: TableSpec, partition_by: PartitionBy = PartitionBy.MONTH) -> None:
+    def __init__(self, location: Location, spec: TableSpec, partitioning: Partitioning = FOR_INCREMENTS) -> None:
         self.spec = spec
         self.spark = location.spark
         self._data = location / _DATA
         self._journal = Journal(location / _JOURNAL)
-        self._partition_by = partition_by
+        self._partitioning = partitioning
+        self._whole_scan: dict[int, DataFrame] = {}
 
     @property
     def last_load(self) -> int:
@@ -142,17 +139,22 @@ class Table:
         if periods is None:
             return self.written_since(0)
         pointer = self._pointer()
-        width = pointer.partition_by
-        spans = [(str(period.start)[:width], str(period.end - timedelta(days=1))[:width]) for period in periods]
-        names = [name for name in pointer.partitions if any(first <= name <= last for first, last in spans)]
+        names = {name for name in pointer.partitions for each in periods if pointer.partitioning.overlaps(name, each)}
         return _present(self._scan(pointer, names)).where(in_any(periods, F.expr(self.spec.dated_by)))
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The present rows that agree with some row of ``keys``, which should be cheap to read twice."""
+    def read_newest(self) -> DataFrame:
+        """The present rows of the partition with the latest date."""
         pointer = self._pointer()
-        names = pointer.partitions.keys()
-        holding = self._holding(pointer, keys, names) if len(names) > 1 else names
-        return matching(_present(self._scan(pointer, holding)), keys)
+        dates = [name for name, partition in pointer.partitions.items() if partition.folder and not is_key_range(name)]
+        return _present(self._scan(pointer, sorted(dates)[-1:]))
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The present rows that agree with some row of ``keys``, which should be cheap to read several times."""
+        return _present(self.history_for(keys))
+
+    def history_for(self, keys: DataFrame) -> DataFrame:
+        """As :meth:`rows_for`, but with the deleted rows and the audit columns."""
+        return self._find(self._pointer(), keys)
 
     def written_since(self, load: int) -> DataFrame:
         """The present rows that were inserted or updated after ``load``."""
@@ -161,20 +163,19 @@ class Table:
     def changes_since(self, load: int) -> DataFrame:
         """The last state of every row changed after ``load``, deleted ones too, with audit columns."""
         pointer = self._pointer()
-        rows = self._scan(pointer, pointer.changed_since(load))
+        rows = self._scan(pointer, [name for name, partition in pointer.partitions.items() if partition.load > load])
         return rows.where(f"{LAST_LOAD} > {load}") if load else rows
 
-    def months_changed_since(self, load: int) -> set[Period]:
-        """The months in which a row changed, arrived or left after ``load``. No data are read."""
-        names = self._pointer().changed_since(load)
-        return {Period.month(*map(int, name.split("-")[:2])) for name in names if name != _UNDATED}
-
     def ensure(self) -> None:
         """Create the table if it is missing, and add declared columns it lacks. No row is touched."""
         pointer = self._pointer()
         if not pointer.layout_is_saved:
             self._publish(pointer)
 
+    def append(self, batch: DataFrame, load: int = 0) -> Written:
+        """Insert rows whose keys are known to be distinct and new, which spares the search for them."""
+        return self._write(batch, None, load, is_new=True)
+
     def upsert(self, batch: DataFrame, load: int = 0) -> Written:
         """Insert new keys, and update known ones unless their stored version is greater.
 
@@ -186,22 +187,25 @@ class Table:
     def restate(self, batch: DataFrame, scope: Scope | None = None, load: int = 0) -> Written:
         """Make the rows in ``scope``, by default all, equal to ``batch``; what it lacks is deleted.
 
-        The batch must have one row per key, and satisfy a predicate. Rows beyond listed keys are upserted.
+        The batch must have one row per key, and lie within the scope.
         """
         return self._write(batch, F.lit(True) if scope is None else scope, load)
 
     def _pointer(self) -> _Pointer:
         number, record = self._journal.latest()
         if not record:
-            return _Pointer(number, self.spec.layout, False, int(self._partition_by), {})
+            return _Pointer(number, self.spec.layout, False, self._partitioning, {})
+        if record.get("dated_by") != self.spec.dated_by:
+            raise ValueError(f"{self._data.path} is partitioned by another rule and has to be loaded again")
         saved = StructType.fromJson(record["layout"])
         added = [self._with_default(column) for column in self.spec.layout if column.name not in saved.names]
+        partitioning = Partitioning(**record["partitioning"])
         partitions = {name: _Partition(*partition) for name, partition in record["partitions"].items()}
-        return _Pointer(number, StructType([*saved, *added]), not added, record["partition_by"], partitions)
+        return _Pointer(number, StructType([*saved, *added]), not added, partitioning, partitions)
 
     def _publish(self, pointer: _Pointer) -> None:
-        layout, partitions = pointer.layout.jsonValue(), pointer.partitions
-        record = {"layout": layout, "partition_by": pointer.partition_by, "partitions": partitions}
+        rules = {"dated_by": self.spec.dated_by, "partitioning": asdict(pointer.partitioning)}
+        record = {"layout": pointer.layout.jsonValue(), **rules, "partitions": pointer.partitions}
         self._journal.append(record, after=pointer.number)
 
     def _with_default(self, column: StructField) -> StructField:
@@ -209,61 +213,82 @@ class Table:
         default = self.spec.defaults.get(column.name)
         return StructField(column.name, column.dataType, True, {"EXISTS_DEFAULT": default} if default else {})
 
+    def _places(self, pointer: _Pointer) -> tuple[str, str]:
+        """SQL for a row's partition by its date, and failing that by its key."""
+        key = pointer.layout[self.spec.key[0]]
+        typed_key = f"CAST(`{key.name}` AS {key.dataType.simpleString()})"
+        return pointer.partitioning.date_name(self.spec.dated_by), pointer.partitioning.range_name(typed_key)
+
     def _partition_name(self, pointer: _Pointer) -> Column:
-        return F.expr(f"coalesce(left(string(date({self.spec.dated_by})), {pointer.partition_by}), '{_UNDATED}')")
+        return F.expr(f"coalesce({', '.join(self._places(pointer))})")
 
     def _scan(self, pointer: _Pointer, names: Iterable[str]) -> DataFrame:
-        layout = StructType([*pointer.layout, *AUDIT_LAYOUT])
-        folders = (pointer.partitions[name].folder for name in sorted(pointer.partitions.keys() & names))
+        names = sorted(pointer.partitions.keys() & names)
+        is_whole, listed = len(names) == len(pointer.partitions), self._whole_scan.get(pointer.number)
+        if is_whole and listed is not None:
+            return listed
+        layout, folders = StructType([*pointer.layout, *AUDIT_LAYOUT]), (pointer.partitions[n].folder for n in names)
         paths = [(self._data / folder).path for folder in folders if folder]
         if not paths:
             return conform(self.spark.range(0), layout).limit(0)
-        return self.spark.read.schema(layout).parquet(*paths)
-
-    def _holding(self, pointer: _Pointer, wanted: Scope, among: Set[str]) -> Set[str]:
-        """Which of some partitions have wanted rows. Keys that come without their date are sought by a narrow scan."""
-        if not among:
-            return among
-        if isinstance(wanted, Column):
-            wanted = self._scan(pointer, among).where(wanted)
-        elif not self.spec.is_dated_by(wanted.columns):
-            wanted = matching(self._scan(pointer, among), wanted)
-        return among & set(wanted.agg(F.collect_set(self._partition_name(pointer))).first()[0])
-
-    def _write(self, batch: DataFrame, scope: Scope | None, load: int) -> Written:
+        rows = self.spark.read.schema(layout).parquet(*paths)
+        if is_whole:
+            # Listing every folder is slow, and a run searches the same state of a table many times.
+            self._whole_scan = {pointer.number: rows}
+        return rows
+
+    def _find(self, pointer: _Pointer, keys: Scope) -> DataFrame:
+        """Scan the partitions that ``keys`` do not rule out, with a predicate by which their files skip the rest."""
+        if not pointer.partitions:
+            return self._scan(pointer, [])
+        if isinstance(keys, Column):
+            return self._scan(pointer, pointer.partitions).where(keys)
+        tells_date, tells_range = self.spec.is_dated_by(keys.columns), self.spec.key[0] in keys.columns
+        known = [place for place, is_told in zip(self._places(pointer), (tells_date, tells_range)) if is_told]
+        search = KeySearch.of(keys, known)
+        untold = (name for name in pointer.partitions if not (tells_range if is_key_range(name) else tells_date))
+        return search.among(self._scan(pointer, () if search.is_empty else search.places.union(untold)))
+
+    def _write(self, batch: DataFrame, scope: Scope | None, load: int, is_new: bool = False) -> Written:
         pointer, spec = self._pointer(), self.spec
         batch, load = conform(batch, pointer.layout, spec.defaults), max(load, pointer.load + 1)
         partition = self._partition_name(pointer)
         if not pointer.partitions:
-            return self._save(pointer, as_inserted(batch, load).withColumn(_FORMER_PARTITION, partition), load)
+            return Written(inserted=self._save(pointer, as_inserted(batch, load).drop(CHANGE), load))
         with Scratch(self.spark) as scratch:
-            batch, seen = scratch.keep_and_measure(batch, F.collect_set(partition).alias("partitions"))
-            touched = set(seen["partitions"])
-            touched |= self._holding(pointer, _reach(batch, spec.key, scope), pointer.partitions.keys() - touched)
-            if not touched:
-                self.ensure()
-                return Written()
-            stored = _mark_scope(self._scan(pointer, touched), scope).withColumn(_FORMER_PARTITION, partition)
-            return self._save(pointer, merge(stored, batch, spec.key, load, spec.version, spec.keep), load)
-
-    def _save(self, pointer: _Pointer, merged: DataFrame, load: int) -> Written:
-        """Write whole partitions, and point to those in which something changed."""
-        folder, observation = self._data.new_folder(f"load-{load:08d}"), Observation()
-        counts = [F.expr(f"count_if({CHANGE} = '{kind}') AS {kind}") for kind in asdict(Written())]
-        moves = F.expr(f"collect_set(IF({CHANGE} != 'unchanged', array({_FORMER_PARTITION}, {_PARTITION}), NULL))")
-        rows = merged.withColumn(_PARTITION, self._partition_name(pointer))
-        rows = rows.observe(observation, *counts, F.flatten(moves).alias("changed")).drop(CHANGE, _FORMER_PARTITION)
-        parquet_writer(rows).partitionBy(_PARTITION).save(folder.path)
-
-        seen = dict(observation.get)
-        if changed := set(seen.pop("changed")) - {None}:
-            saved = {child.name.partition("=")[2]: f"{folder.name}/{child.name}" for child in folder.children()}
-            partitions = {name: _Partition(load, saved.get(name)) for name in changed}
-            self._publish(replace(pointer, partitions={**pointer.partitions, **partitions}))
-        else:
+            if is_new:
+                merged = as_inserted(batch, load).withColumn(_FORMER_PARTITION, F.expr("string(NULL)"))
+            else:
+                batch = scratch.keep(batch) if scope is None else batch
+                stored = self._find(pointer, batch.select(*spec.key) if scope is None else scope)
+                stored = stored.withColumns({RESTATED: F.lit(scope is not None), _FORMER_PARTITION: partition})
+                merged = merge(stored, batch, spec.key, load, spec.version, spec.keep)
+            changes, seen = _keep_changes(merged.withColumn(_PARTITION, partition), scratch)
+            former, present = seen.pop("former"), seen.pop("present")
+            if touched := {*former, *present}:
+                others = self._scan(pointer, touched)
+                others = others.join(changes, list(spec.key), "left_anti") if former else others
+                self._save(pointer, changes.unionByName(others), load, touched)
+        self.ensure()
+        return Written(**seen)
+
+    def _save(self, pointer: _Pointer, rows: DataFrame, load: int, replaced: Iterable[str] = ()) -> int:
+        """Write whole partitions, point to them instead of the ``replaced`` ones, and return the number of rows."""
+        folder, observation, spec = self._data.new_folder(f"load-{load:08d}"), Observation(), self.spec
+        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+        rows = rows.withColumn(_PARTITION, self._partition_name(pointer)).hint("rebalance", F.col(_PARTITION))
+        rows = rows.observe(observation, F.expr("count(*) AS rows"))
+        writer = parquet_writer(rows.sortWithinPartitions(_PARTITION, *spec.sorted_by, *spec.key))
+        writer.options(**searchable_by({spec.key[0], "id", *spec.sought_by})).partitionBy(_PARTITION).save(folder.path)
+
+        saved = {child.name.partition("=")[2]: f"{folder.name}/{child.name}" for child in folder.children()}
+        if not saved:
             folder.discard()
             self.ensure()
-        return Written(**seen)
+            return 0
+        partitions = {name: _Partition(load, saved.get(name)) for name in {*replaced, *saved}}
+        self._publish(replace(pointer, partitions={**pointer.partitions, **partitions}))
+        return observation.get["rows"]
 
 
 def superseded_folders(table: Location) -> list[str]:
@@ -278,15 +303,9 @@ def _present(rows: DataFrame) -> DataFrame:
     return rows.where(f"NOT {DELETED}").drop(*AUDIT_LAYOUT.names)
 
 
-def _reach(batch: DataFrame, key: Sequence[str], scope: Scope | None) -> Scope:
-    """All stored rows that a write can change."""
-    if isinstance(scope, DataFrame):
-        return scope.union(batch.select(scope.columns))
-    return batch.select(*key) if scope is None else scope
-
-
-def _mark_scope(stored: DataFrame, scope: Scope | None) -> DataFrame:
-    if isinstance(scope, DataFrame):
-        stored = lookup(stored, scope.distinct().withColumn(RESTATED, F.lit(True)), scope.columns)
-        return stored.withColumn(RESTATED, F.isnotnull(RESTATED))
-    return stored.withColumn(RESTATED, F.lit(False) if scope is None else scope)
+def _keep_changes(merged: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, Any]]:
+    """The rows that a merge changed, their number by kind, and their ``former`` and ``present`` partitions."""
+    counts = (F.expr(f"count_if({CHANGE} = '{kind}') AS {kind}") for kind in asdict(Written()))
+    partitions = F.collect_set(_FORMER_PARTITION).alias("former"), F.collect_set(_PARTITION).alias("present")
+    changes, seen = scratch.keep_and_measure(merged.where(f"{CHANGE} != 'unchanged'"), *counts, *partitions)
+    return changes.drop(CHANGE, _FORMER_PARTITION, _PARTITION), dict(seen)

@@ -9,26 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.storage.files import Location
 from tiffin.storage.journal import Journal
+from tiffin.storage.layout import FOR_FEW_LOADS, FOR_INCREMENTS, Partitioning
 from tiffin.storage.scratch import scratch_folder
-from tiffin.storage.table import PartitionBy, Table, TableSpec, superseded_folders
+from tiffin.storage.table import Table, TableSpec, superseded_folders
 
 
 class Warehouse:
     """Access to everything stored under ``folder``. Every read sees what was last committed there.
 
-    ``partition_by`` applies to the tables that are created through this object.
+    ``partitioning`` applies to the tables that are created through this object.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: PartitionBy = PartitionBy.MONTH) -> None:
+    def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning = FOR_INCREMENTS) -> None:
         self.spark = spark
         self.location = Location(spark, folder)
-        self._partition_by = partition_by
+        self._partitioning = partitioning
         self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
+    def temporary(cls, spark: SparkSession, partitioning: Partitioning = FOR_FEW_LOADS) -> Warehouse:
         """An empty warehouse in the shared checkpoint folder that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "warehouse").path)
+        return cls(spark, scratch_folder(spark, "warehouse").path, partitioning)
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Warehouse | None:
@@ -44,7 +45,7 @@ class Warehouse:
         return cls(spark, target) if target else cls.at(spark, folder) or cls.temporary(spark)
 
     def table(self, spec: TableSpec) -> Table:
-        return self._tables.setdefault(spec, Table(self.location / spec.layer / spec.name, spec, self._partition_by))
+        return self._tables.setdefault(spec, Table(self.location / spec.layer / spec.name, spec, self._partitioning))
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()

@@ -44,8 +44,8 @@ def courier_shifts(warehouse: Warehouse, longest_pause: timedelta = LONGEST_PAUS
             added = sightings.written_since(shifts.last_load)
             nearby = _shifts_in_reach(shifts.read(), added, longest_pause)
             spans = added.selectExpr("courier_id", "delivery_ts AS start", "delivery_ts AS end", "1L AS weight")
-            merged = join_nearby(spans.union(nearby), "courier_id", longest_pause)
-            shifts.restate(merged.toDF(*nearby.columns), nearby.select(*SHIFTS.key), load=sightings.last_load)
+            merged = join_nearby(spans.union(nearby), "courier_id", longest_pause).toDF(*nearby.columns)
+            shifts.restate(merged, nearby.union(merged).select(*SHIFTS.key), load=sightings.last_load)
 
     return StreamJob(warehouse, SHIFTS.name, (staging.DELIVERIES.source,), apply)
 

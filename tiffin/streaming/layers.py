@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.functions.tariff import STANDARD_TARIFF, Tariff
 from tiffin.plans import detail, staging, tables
-from tiffin.plans.marts import MARTS, refresh_changed_months
+from tiffin.plans.marts import MARTS, refresh_changed
 from tiffin.session import concurrently
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
@@ -69,6 +69,6 @@ def _through_layers(
         concurrently(warehouse.spark, *stagers)
         detail.run_detail(warehouse, loads, verify=False)
         if marts:
-            refresh_changed_months(warehouse, tariff, marts=marts)
+            refresh_changed(warehouse, tariff, marts=marts)
 
     return StreamJob(warehouse, name, tuple(feed.source for feed in feeds), apply)

@@ -59,8 +59,8 @@ def stream_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = load_through(Warehouse.temporary(spark), sources, detail.RESTAURANTS, detail.COURIERS)
     products = dimensions.products(Views(spark, sources).parsed_orders, warehouse.read(tables.DM_RESTAURANTS))
     with Scratch(spark) as scratch:
-        table = warehouse.table(tables.DM_PRODUCTS)
-        table.upsert(with_ids(scratch.keep(products), table, scratch))
+        products = with_ids(scratch.keep(products), warehouse, tables.DM_PRODUCTS, scratch)
+        warehouse.table(tables.DM_PRODUCTS).upsert(products)
     layers.trade(warehouse).replay(folder)
     return payouts.payout_register(*map(warehouse.read, MARTS))
 
