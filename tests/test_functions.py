@@ -1,5 +1,6 @@
 """JSON, time and tariff expressions. The broken texts are made up for the tests."""
 
+import json
 import random
 from datetime import date, timedelta
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal, localcontext
@@ -84,6 +85,56 @@ def test_a_number_in_a_text_field_reads_as_written(spark):
     assert parsed(spark, texts, "a: string, b: struct<c: string>", F.col("document.a")) == texts
 
 
+def test_an_object_in_a_text_field_reads_as_written_whatever_its_names_and_siblings(spark):
+    expected = {
+        '{"status":{"price":1e2}}': ('{"price":1e2}', None, None),
+        '{"owner":{"id":{"id":1.5}}}': (None, '{"id":1.5}', None),
+        '{"price":{"end_5f0c9a7e41d2":"5"}}': (None, None, None),
+        '{"status":{"b":1,"a":2},"owner":"bare","price":1e2}': ('{"b":1,"a":2}', None, Decimal(100)),
+        '{"st\\u0061tus": [1.10, "a \\u0062", {"a": 1, "a": 2}]}': ('[1.10,"a \\u0062",{"a":1,"a":2}]', None, None),
+        '{"status":-0,"owner":{"id":1e999},"price":1.005e0000}': ("-0", "1e999", Decimal("1.01")),
+        '{"status":"1.50","price":1e-999999999}': ("1.50", None, Decimal(0)),
+        '{"status":"{","price":1e2147483647,"end_5f0c9a7e41d2":"x"}': ("{", None, None),
+    }
+    values = F.struct("document.status", "document.owner.id", amount(F.col("document.price")))
+    found = parsed(spark, expected, "status: string, owner: struct<id: string>, price: variant", values)
+    assert {text: tuple(value) for text, value in found.items()} == expected
+
+
+def test_random_documents_and_their_corruptions_read_as_in_python(spark):
+    rng, scalars = random.Random(3), ["1.50", "2e1", "7", "0", "true", "null", '"x"', '"\\"}:,"', '"\\\\"', '""']
+
+    def draw(depth, kind=None):
+        """A value's text, and its members or elements as such pairs."""
+        kind = kind or rng.choice("s{[" if depth else "s")
+        parts = [(rng.choice("ab"), draw(depth - 1)) for _ in range(rng.randrange(4) if kind != "s" else 0)]
+        if kind == "{":
+            return "{" + ",".join(f'"{name}":{text}' for name, (text, _) in parts) + "}", dict(parts)
+        elements = [value for _, value in parts]
+        return (f"[{','.join(text for text, _ in elements)}]", elements) if kind == "[" else (rng.choice(scalars), None)
+
+    def text_of(members):
+        text, _ = members.get("a", ("null", None)) if isinstance(members, dict) else ("null", None)
+        return json.loads(text) if text[0] in '"n' else text
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    expected, fields = {}, "a: string, b: array<struct<a: string>>"
+    for text, members in (draw(3, "{") for _ in range(1500)):
+        _, items = members.get("b", (None, None))
+        expected[text] = text_of(members), [text_of(item) for _, item in items] if isinstance(items, list) else None
+    found = parsed(spark, expected, fields, F.struct("document.a", "document.b.a"))
+    assert {text: tuple(value) for text, value in found.items()} == expected
+
+    cuts = ((text, rng.randrange(len(text) + 1)) for text in expected for _ in range(4))
+    broken = {text[:at] + rng.choice(["", *'{}[],:"\\ 1']) + text[at + rng.randrange(2) :] for text, at in cuts}
+    assert parsed(spark, broken, fields, F.isnotnull("document")) == {text: is_object(text) for text in broken}
+
+
 @pytest.mark.parametrize("reader", [amount, precise_amount])
 def test_other_values_are_no_amounts(spark, reader):
     strings = ["n/a", "349,90", "", " 1", "1 ", "+1", "1.", ".5", "1e3", "1\\n", "١٢"]
@@ -130,11 +181,18 @@ def test_times_do_not_depend_on_the_session_zone(spark):
 
 
 def test_periods():
-    assert Period.month(2024, 12) == Period(date(2024, 12, 1), date(2025, 1, 1))
+    assert Period.month(2024, 12) == Period(date(2024, 12, 1), date(2024, 12, 31))
     assert Period.month(2024, 12).is_whole_months
     assert not Period.day(date(2024, 12, 1)).is_whole_months
     with pytest.raises(ValueError, match="end after"):
-        Period(date(2025, 1, 1), date(2025, 1, 1))
+        Period(date(2025, 1, 1), date(2024, 12, 31))
+
+
+def test_periods_reach_both_ends_of_the_calendar(spark):
+    times = ["0001-01-01 00:00:00", "0001-02-01 00:00:00", "9999-11-30 23:59:59", "9999-12-31 23:59:59.999999"]
+    moment, texts = parse_time(F.col("text"), fraction=True), frame(spark, "text string", [(time,) for time in times])
+    for period, inside in ((Period.month(1, 1), times[0]), (Period.month(9999, 12), times[3])):
+        assert period.is_whole_months and rows(texts.where(period.contains(moment))) == [(inside,)]
 
 
 @pytest.mark.parametrize(

@@ -6,74 +6,56 @@ the digits as written and whether they were quoted, which :func:`amount` and :fu
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from tiffin.functions.json_tokens import STANDARD_JSON, read_from_tokens
 from tiffin.functions.money import MEASURE, MONEY
 
 # Spark stops reading at the end of the first JSON value and ignores whatever follows. Parsing the
 # text as the first of exactly two array elements, the second being this marker, exposes such tails.
 # The marker's value is a hash of the text, so the text cannot bring a marker of its own.
 _MARK = "end_5f0c9a7e41d2"
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "mismatch",
-}
 _LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 # The JSON type of a variant, by the first letters of its Spark type. All others are numbers.
 _JSON_TYPES = "map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null')"
 
 # An amount written as a string: digits with an optional minus and an optional fraction.
-_QUOTED_AMOUNT = r'^"(-?[0-9]+(?:\.[0-9]+)?)"$'
+_QUOTED_AMOUNT = r"^-?[0-9]+(\.[0-9]+)?\z"
 # An amount of up to this many characters fits a decimal of as many places.
 _PLACES_READ = 18
 
-# Spark turns some JSON numbers into doubles, which loses their written digits. A string field suffers
-# from any fraction or exponent, and a variant from an exponent or from more than 38 digits.
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]{1,3})?"
-_INEXACT_AS = {"string": r"(?=-?[0-9]++[.eE])", "variant": r"(?=[-0-9.]++[eE]|[-0-9.]{39})"}
-# Such a number is quoted before parsing. For a variant it is also wrapped, to tell it from a real string.
-_PROTECTED_AS = {"string": '$1"$2"', "variant": f'$1{{"{_MARK}":"$2"}}'}
-_PROTECTED_NUMBER = rf'^\{{"{_MARK}":"({_NUMBER})"\}}$'
-
-
-def accept_repeated_names(spark: SparkSession) -> None:
-    """Make the session's variant parser take the last of two equal names instead of refusing the text."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
 
 def parse_documents(rows: DataFrame, text: str, fields: str) -> DataFrame:
     """Add ``document``: the column ``text`` parsed into a struct of the declared ``fields``.
 
     ``document`` is null unless the text is exactly one well-formed JSON object. Inside it, a value
-    of the wrong shape is null and leaves its siblings intact, a non-string stands for its JSON text
-    where a string is declared, and the last of two equal names counts.
+    of the wrong shape is null and leaves its siblings intact, and the last of two equal names counts.
+    Where a string is declared, any other value stands for its tokens as written, without white space.
 
-    Documents that fit the schema take one typed pass. Only the others are read a second time, by
-    the slower variant parser.
+    Ordinary documents take one typed pass. Only those that do not fit the schema, or in which that
+    pass may have altered a value, are read again from their raw tokens.
     """
-    accept_repeated_names(rows.sparkSession)
-    marked, pair = _with_marker(_with_exact_numbers(text, fields), text), f"array<struct<{fields}, {_MARK}: bigint>>"
-    typed = F.from_json(marked, f"struct<{_MARK}: {pair}, mismatch: string>", _STANDARD_JSON)
-    either = F.when(F.isnull("_typed.mismatch"), F.col(f"_typed.{_MARK}")).otherwise(_forgiving(marked, pair))
-    return (
-        rows.withColumn("_typed", _once(typed))
-        .withColumn("_pair", _once(either))
-        .selectExpr("* EXCEPT (_typed, _pair)", f"IF({_ends_at_marker(text)}, get(_pair, 0), NULL) AS document")
-    )
+    schema = f"struct<{_MARK}: array<struct<{fields}, {_MARK}: bigint>>, mismatch: string>"
+    typed = rows.selectExpr("*", _once(f"from_json({_with_marker(text)}, '{schema}', {STANDARD_JSON})", "_typed"))
+    return typed.selectExpr("* EXCEPT (_typed)", _once(_document(text, fields), "document"))
 
 
 def document_fields(rows: DataFrame, text: str) -> DataFrame:
-    """Each row once per top-level ``field`` of its JSON object, with the ``json_type`` of the value."""
-    accept_repeated_names(rows.sparkSession)
+    """Each row once per top-level ``field`` of its JSON object, with the ``json_type`` of the value.
+
+    This sets the session's variant parser to take the last of two equal names instead of refusing the text.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = f"try_variant_get(try_parse_json({_with_marker(text)}), '$.{_MARK}', 'array<map<string, variant>>')"
     json_type = f"coalesce({_JSON_TYPES}[left(schema_of_variant(_value), 3)], 'number')"
     return (
-        rows.withColumn("_pair", _once(_forgiving(_with_marker(F.col(text), text), "array<map<string, variant>>")))
-        .where(_ends_at_marker(text))
+        rows.selectExpr("*", _once(pair, "_pair"))
+        .where(_ends_at_marker("_pair", text))
         .selectExpr("*", "explode(get(_pair, 0)) AS (field, _value)")
         .selectExpr("* EXCEPT (_pair, _value)", f"{json_type} AS json_type")
     )
@@ -86,8 +68,7 @@ def as_json(columns: Sequence[str]) -> Column:
 
 def amount(value: Column) -> Column:
     """A variant as money: two places, half away from zero. Null if it is no amount or too large."""
-    text = F.to_json(value)
-    return F.coalesce(text.try_cast(MONEY), _written_number(text).try_cast(MONEY))
+    return F.coalesce(F.to_json(value).try_cast(MONEY), _written_number(value).try_cast(MONEY))
 
 
 def precise_amount(value: Column) -> Column:
@@ -96,7 +77,7 @@ def precise_amount(value: Column) -> Column:
     # Nearly all amounts are short numbers, and only the others pay for regular expressions.
     short_number = F.when(F.octet_length(text) <= _PLACES_READ, text).try_cast(f"decimal(38,{_PLACES_READ})")
     # A cast rounds half up from all digits. Only a tie differs from that, and a tie has no seventh place.
-    number = _written_number(text)
+    number = _written_number(value)
     six_places = number.try_cast("decimal(37,6)")
     is_whole = _significant_digits(six_places.cast("string")) == _significant_digits(number)
     any_amount = F.when(is_whole, F.bround(six_places, 5)).otherwise(number.try_cast(MEASURE))
@@ -108,37 +89,47 @@ def integer(value: Column, width: str = "int") -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast(width))
 
 
-def _with_exact_numbers(text: str, fields: str) -> Column:
-    """The text with those numbers of declared fields protected that parsing would change."""
-    protected = F.col(text)
-    for kind, inexact in _INEXACT_AS.items():
-        if names := "|".join(re.findall(rf"(\w+): {kind}", fields)):
-            field = rf'("(?:{names})"\s*:\s*){inexact}({_NUMBER})(?=\s*[,}}])'
-            protected = F.regexp_replace(protected, field, _PROTECTED_AS[kind])
-    return protected
+@cache
+def _document(text: str, fields: str) -> str:
+    """SQL for the outcome of the typed pass where that can be trusted, and else for a reading of the tokens."""
+    declared, pair = StructType.fromDDL(f"struct<{fields}>"), f"_typed.{_MARK}"
+    typed = f"get({pair}, 0)"
+    fits = f"_typed.mismatch IS NULL AND {_ends_at_marker(pair, text)} AND {typed} IS NOT NULL"
+    members = ", ".join(f"{typed}.`{name}` AS `{name}`" for name in declared.names)
+    is_exact = f"({_may_be_altered(typed, declared)}) IS NOT TRUE"
+    return f"IF({fits} AND {is_exact}, struct({members}), {read_from_tokens(text, declared)})"
 
 
-def _with_marker(json_text: Column, source: str) -> Column:
-    seal = F.xxhash64(source).cast("string")
-    return F.concat(F.lit(f'{{"{_MARK}":['), json_text, F.lit(f',{{"{_MARK}":'), seal, F.lit("}]}"))
+def _may_be_altered(value: str, kind: DataType) -> str:
+    """SQL for whether a parsed value may have passed through a double, which loses the digits as written."""
+    if isinstance(kind, StructType):
+        return " OR ".join(_may_be_altered(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return f"exists({value}, element -> {_may_be_altered('element', kind.elementType)})"
+    if isinstance(kind, StringType):
+        is_fraction = f"contains({value}, '.') AND btrim({value}, '-.0123456789E') = ''"
+        is_extreme = f"""{value} IN ('0', '"Infinity"', '"-Infinity"')"""
+        return f"startswith({value}, '{{') OR startswith({value}, '[') OR {is_fraction} OR {is_extreme}"
+    return f"schema_of_variant({value}) = 'DOUBLE'"
 
 
-def _ends_at_marker(source: str) -> str:
-    return f"try_cast(get(_pair, 1).{_MARK} AS bigint) = xxhash64({source})"
+def _with_marker(text: str) -> str:
+    return f"""concat('{{"{_MARK}":[', {text}, ',{{"{_MARK}":', xxhash64({text}), '}}]}}')"""
 
 
-def _forgiving(marked: Column, pair: str) -> Column:
-    return F.try_variant_get(F.try_parse_json(marked), f"$.{_MARK}", pair)
+def _ends_at_marker(pair: str, text: str) -> str:
+    return f"try_cast(get({pair}, 1).{_MARK} AS bigint) = xxhash64({text})"
 
 
-def _once(value: Column) -> Column:
+def _once(value: str, name: str) -> str:
     """Evaluate ``value`` once per row: Catalyst copies projections into filters, but not generators."""
-    return F.explode_outer(F.array(value))
+    return f"explode_outer(array({value})) AS {name}"
 
 
-def _written_number(json_text: Column) -> Column:
-    """The digits of a quoted amount or of a protected number. Any other JSON text stays as it is."""
-    return F.regexp_replace(json_text, f"{_QUOTED_AMOUNT}|{_PROTECTED_NUMBER}", "$1$2")
+def _written_number(value: Column) -> Column:
+    """A variant as text, which for a number is exact. Null for a string that is no amount."""
+    text = value.cast("string")
+    return F.when((F.schema_of_variant(value) != "STRING") | text.rlike(_QUOTED_AMOUNT), text)
 
 
 def _significant_digits(number: Column) -> Column:
