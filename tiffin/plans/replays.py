@@ -7,7 +7,7 @@ regular job again on what came after, and reports the outcome.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tiffin.operators.cursors import up_to
 from tiffin.operators.keys import with_ids
 from tiffin.operators.merge import FIRST_LOAD, LAST_LOAD, compare
 from tiffin.operators.quality import duplicate_keys, fail_on_any
-from tiffin.plans import detail, dimensions, marts, payouts, sales, staging, tables
+from tiffin.plans import detail, dimensions, marts, payouts, repairs, sales, staging, tables
 from tiffin.plans.full_run import run_warehouse
 from tiffin.plans.queries import PRODUCT_COLUMNS
 from tiffin.plans.trial import load_through
@@ -32,6 +32,7 @@ from tiffin.storage.warehouse import Warehouse
 # Payouts are made on the 10th of a month, for the month before.
 PAYDAY = datetime(2025, 2, 10)
 PAID_MONTH = Period.month(2025, 1)
+WEEK_BEFORE_PAYDAY = Period(date(2025, 2, 3), date(2025, 2, 9))
 
 ORDER_KEYS = TableSpec("detail", "order_keys", "order_key string, id bigint", key=("order_key",))
 
@@ -164,6 +165,14 @@ def staging_restart_after_stop(
     )
 
 
+def staging_gap_repair(spark: SparkSession, folder: str, late: Period = WEEK_BEFORE_PAYDAY) -> DataFrame:
+    """The keys that a repair finds missing or stale if the rows of a ``late`` period arrive behind the cursors."""
+    warehouse, sources = Warehouse.temporary(spark), Sources.from_folder(spark, folder)
+    staging.run_staging(warehouse, sources.without(late), repairs.RESUMING_LOADS)
+    repairs.repair_staging(warehouse, sources)
+    return repairs.last_findings(warehouse)
+
+
 def late_parent_retry(spark: SparkSession, folder: str, cutoff: datetime = PAYDAY) -> DataFrame:
     """The orders and payments held at ``cutoff`` for a missing parent, and whether the next run freed them."""
     warehouse, sources = Warehouse.temporary(spark), Sources.from_folder(spark, folder)

@@ -25,7 +25,7 @@ from tiffin.operators.quality import OnError, Rule, not_negative, required
 from tiffin.plans import tables
 from tiffin.session import concurrently
 from tiffin.sources.raw import TIME_COLUMNS, Sources, envelope
-from tiffin.storage.table import TableSpec
+from tiffin.storage.table import TableSpec, Written
 from tiffin.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,8 @@ class StagingLoad:
     A load with a ``start`` is incremental: it reads only rows whose ``cursor_column`` lies after the
     saved cursor. For the others the cursor merely records how far the stored data reach; they read all
     they are given, or if they have a ``poll_column``, all from the last poll that they saw.
-    ``parse`` adds columns for the rules to test; ``shape`` lays out the valid rows.
+    ``parse`` adds columns for the rules to test; ``shape`` lays out the valid rows. ``tie_breakers`` are those
+    of the table's version columns that only make a choice between equally good versions repeatable.
     """
 
     source: str
@@ -57,6 +58,7 @@ class StagingLoad:
     poll_column: str | None = None
     parse: Callable[[DataFrame], DataFrame] = _unchanged
     shape: Callable[[DataFrame], DataFrame] = _unchanged
+    tie_breakers: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -133,6 +135,7 @@ RESTAURANTS = StagingLoad(
     cursor_column="update_ts",
     start=FIRST_DOCUMENT_CURSOR,
     shape=_restaurant_envelope,
+    tie_breakers=("object_value",),
 )
 ORDERS = StagingLoad(
     "order_docs",
@@ -208,7 +211,7 @@ class Tally(NamedTuple):
 
     records: int
     furthest: Cursor | None
-    rows_written: int
+    written: Written
 
 
 def run_staging(
@@ -267,21 +270,24 @@ def write_batch(
     if not for_one_day:
         reached = [tally.furthest for tally in (valid, invalid) if tally.furthest is not None]
         read_through = max(reached, default=read_through)
+    cursor = read_through
+    if not load.is_incremental:
+        cursor = high_water_mark(furthest_rows(warehouse, load), load.cursor_column)
     return StagingRun(
         job=load.name,
         number=finished_runs + 1,
-        cursor=read_through if load.is_incremental else _stored_high_water(warehouse, load),
+        cursor=cursor,
         read_through=read_through,
         rows_read=valid.records + invalid.records,
         rows_rejected=invalid.records,
-        rows_written=valid.rows_written,
+        rows_written=valid.written.total,
     )
 
 
-def _stored_high_water(warehouse: Warehouse, load: StagingLoad) -> Cursor | None:
+def furthest_rows(warehouse: Warehouse, load: StagingLoad) -> DataFrame:
+    """Staged rows among which is the one with the greatest value of the load's cursor column."""
     table = warehouse.table(load.table)
-    rows = table.read_newest() if load.table.dated_by == load.cursor_column else table.read()
-    return high_water_mark(rows, load.cursor_column)
+    return table.read_newest() if load.table.dated_by == load.cursor_column else table.read()
 
 
 def store_records(warehouse: Warehouse, load: StagingLoad, batch: DataFrame, number: int = 0) -> list[Tally]:
@@ -292,12 +298,12 @@ def store_records(warehouse: Warehouse, load: StagingLoad, batch: DataFrame, num
         table = warehouse.table(spec)
         if records.isEmpty():
             table.ensure()
-            return Tally(records=0, furthest=None, rows_written=0)
+            return Tally(records=0, furthest=None, written=Written())
         # The tally rides on the aggregation that picks the latest versions, and needs no pass of its own.
         latest, observation = spec.latest(records, F.expr("count(*) AS versions")), Observation()
         tally = (F.expr("coalesce(sum(versions), 0) AS records"), F.expr(f"max({position}) AS furthest"))
         written = table.upsert(latest.observe(observation, *tally), number)
-        return Tally(**observation.get, rows_written=written.total)
+        return Tally(**observation.get, written=written)
 
     return concurrently(
         warehouse.spark,

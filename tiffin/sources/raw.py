@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.documents import as_json
-from tiffin.functions.times import time_literal
+from tiffin.functions.times import Period, time_literal
 from tiffin.operators.cursors import high_water_mark, up_to
 
 DOCUMENT_ENVELOPE = "object_id string, update_ts timestamp_ntz, object_value string"
@@ -75,6 +75,15 @@ class Sources:
 
         return Sources(open_table)
 
+    def without(self, period: Period) -> Sources:
+        """The sources as if the rows dated in ``period`` had yet to arrive."""
+
+        def open_table(name: str) -> DataFrame:
+            is_late = period.contains(F.col(TIME_COLUMNS[name])) if name in TIME_COLUMNS else F.lit(False)
+            return self[name].where(~F.coalesce(is_late, F.lit(False)))
+
+        return Sources(open_table)
+
     def committed_by(self, cutoff: datetime) -> Sources:
         """As :meth:`before`, but the outbox has no gaps: it holds every event up to the last one dated earlier."""
         earlier = self.before(cutoff)
