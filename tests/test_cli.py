@@ -46,6 +46,11 @@ def test_layer_by_layer_to_a_payout_file_which_streams_then_keep_current(spark,
         corrections.sources(spark)[source].write.parquet(str(landing / f"{source}.parquet"))
         tiffin("stream", landing, warehouse, job)
     assert payouts(tmp_path / "second") == {"r1": "2250.00", "c1": "210.00"}
+    assert tiffin("status", warehouse)["stream-live_ledger-stg_deliveries"]["totals"]["rows_updated"] == 1
+    tiffin("batches", warehouse, "--output", tmp_path / "batches")
+    assert rows(spark.read.parquet(str(tmp_path / "batches")), "stream") == [("live_ledger",), ("live_settlements",)]
+    tiffin("repair", tmp_path / "sources", warehouse, "--report-only", "--output", tmp_path / "gaps")
+    assert rows(spark.read.parquet(str(tmp_path / "gaps")), "row_key", "finding") == [("o2", "missing")]
     assert any("marts/courier_ledger" in folder for folder in tiffin("superseded", warehouse))
 
 
@@ -75,7 +80,8 @@ def test_a_poll_asks_for_the_days_from_before_its_cursor(spark, tiffin, tmp_path
     def transport(url, headers):
         def get(endpoint, asked):
             record = {"order_id": url, "courier_id": headers["Key"], "delivery_ts": asked.get("from")}
-            return json.dumps([] if asked["offset"] else [record | {"delivery_id": asked.get("to")}])
+            is_empty = asked["offset"] or asked.get("to", "now") < "2025"
+            return json.dumps([] if is_empty else [record | {"delivery_id": asked.get("to")}])
 
         return get
 

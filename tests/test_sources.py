@@ -6,8 +6,10 @@ import subprocess
 import sys
 import urllib.error
 import urllib.request
+from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
 from pyspark import cloudpickle
@@ -24,7 +26,7 @@ from tiffin.sources.raw import SCHEMAS
 from tiffin.sources.saved_cursors import read_cursors
 from tiffin.storage.scratch import Scratch
 
-THREE_DAYS = Period(date(2025, 3, 1), date(2025, 3, 4))
+THREE_DAYS = Period(date(2025, 3, 1), date(2025, 3, 3))
 COURIERS = [{"_id": f"c{n:02}", "name": "Rider"} for n in range(30)]
 # 25 records of one instant on the first day, which therefore tie across pages, and one on the second.
 DELIVERIES = [
@@ -144,6 +146,32 @@ def test_polls_catch_up_on_missed_and_failed_days_and_on_late_ratings(spark, war
     assert warehouse.read(staging.DELIVERIES.quarantine).count() == 1
 
 
+def delivered_at(times):
+    return [DELIVERIES[0] | {"order_id": f"o{n}", "delivery_ts": str(time)} for n, time in enumerate(sorted(times))]
+
+
+def test_long_and_busy_windows_are_bisected_and_empty_years_cost_no_pages():
+    rush, instant = [NOON + timedelta(seconds=n / 2) for n in range(200)], [NOON - timedelta(days=1)] * 50
+    deliveries = delivered_at([at("0001-01-01"), *(NOON - timedelta(days=30 * n) for n in range(25)), *rush, *instant])
+    windows = replace(service_of(deliveries), window_pages=2).delivery_windows("", "2026-01-01 00:00:00")
+    sizes = [sum(start <= record["delivery_ts"] < end for record in deliveries) for start, end in windows]
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(windows))
+    assert sum(sizes) == len(deliveries) and 35 < len(windows) < 80
+    assert [window for window, size in zip(windows, sizes) if size > 20] == [(str(instant[0]), "2025-02-28 12:00:01")]
+
+
+def test_a_first_poll_of_two_years_is_spread_out_and_resumes_at_a_failed_page(spark, warehouse):
+    def poll(broken=()):
+        return polling.poll_deliveries(warehouse, service_of(deliveries, broken), Scratch(spark), NOON, timedelta()).run
+
+    deliveries = delivered_at(NOON - timedelta(days=30 * n) for n in range(1, 25))
+    assert rows(service_of(deliveries).deliveries_between(None, NOON, Scratch(spark)).outcomes, "pages") == [(1,)] * 24
+    with pytest.raises(ServiceError, match="from 2024-12-01 00:00:00 on"):
+        poll({("2024-12-01 00:00:00", 0): OSError("timed out")})
+    assert warehouse.read(tables.STG_DELIVERIES).count() == 21
+    assert ((run := poll()).rows_read, run.rows_written) == (4, 3)
+
+
 def test_executors_can_fetch_pages_without_this_package(tmp_path):
     task = CourierService(http_transport("https://couriers.example", {}))._page_reader("couriers", {})
     script = "import pickle, sys; sys.modules['tiffin'] = None; pickle.load(sys.stdin.buffer)"

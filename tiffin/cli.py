@@ -12,6 +12,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.catalog import QUERIES, STREAM_JOBS
 from tiffin.functions.times import Period
@@ -24,12 +25,14 @@ from tiffin.plans.full_run import run_warehouse
 from tiffin.plans.marts import refresh_changed, refresh_marts
 from tiffin.plans.payouts import Grain
 from tiffin.plans.polling import CORRECTION_PERIOD, poll_bonus_database, poll_courier_service
+from tiffin.plans.repairs import last_findings, repair_staging
 from tiffin.session import build_session
 from tiffin.sources.courier_service import CourierService, ServiceError, http_transport
 from tiffin.sources.raw import Sources
 from tiffin.storage.layout import PartitionBy, Partitioning
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.warehouse import Warehouse
+from tiffin.streaming.counts import batch_counts
 
 # A command returns what it has to report, which is printed as JSON.
 Command = Callable[[SparkSession, argparse.Namespace], object]
@@ -75,10 +78,17 @@ def poll(spark: SparkSession, args: argparse.Namespace) -> object:
     warehouse, settings = _warehouse(spark, args), json.loads(args.settings.read_text())[args.system]
     if args.system == "bonus":
         return poll_bonus_database(warehouse, settings["connection"], settings["tables"], args.on_error)
-    service = CourierService(http_transport(settings["url"], settings.get("headers", {})))
+    service = _courier_service(settings)
     return poll_courier_service(warehouse, service, args.until, timedelta(days=args.look_back), args.on_error)
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find the rows that reached the sources behind a cursor, stage them, and show or save the findings."""
+    warehouse = _warehouse(spark, args)
+    repair_staging(warehouse, Sources.from_folder(spark, args.sources), report_only=args.report_only)
+    _deliver(last_findings(warehouse), args)
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> object:
     """Stage what is new in a JSON Lines export of restaurants, orders or users."""
     with Scratch(spark) as scratch:
@@ -98,9 +108,17 @@ def marts(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a table current from the files that land in a source folder."""
-    job = STREAM_JOBS[args.job](_warehouse(spark, args))
-    job.watch(args.sources, args.files_per_batch, args.every).awaitTermination()
+    """Keep a table current from the files that land in a source folder, and from the courier service if given."""
+    job, live = STREAM_JOBS[args.job](_warehouse(spark, args)), {}
+    if args.service:
+        service = _courier_service(json.loads(args.service.read_text())["courier"])
+        live[staging.DELIVERIES.source] = service.delivery_stream(spark, timedelta(days=args.look_back))
+    job.watch(args.sources, args.files_per_batch, args.every, **live).awaitTermination()
+
+
+def batches(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show or save the rows that each micro-batch of each stream read, rejected and wrote, the newest first."""
+    _deliver(batch_counts(_warehouse(spark, args)).orderBy(F.desc("batch_id"), "stream", "job"), args)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,7 +132,7 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> object:
-    """Report the cursor and the row counts of each load's last run."""
+    """Report the cursor and the row counts of each load's last run, and the totals of each stream."""
     warehouse = _warehouse(spark, args)
     return {job: warehouse.progress(job).latest()[1] for job in warehouse.jobs()}
 
@@ -131,6 +149,10 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(truncate=40)
 
 
+def _courier_service(settings: dict) -> CourierService:
+    return CourierService(http_transport(settings["url"], settings.get("headers", {})))
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, Partitioning(PartitionBy[args.partition_by.upper()], args.key_ranges))
 
@@ -170,6 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--until", type=datetime.fromisoformat, help="fetch deliveries made before this time, not now")
     sub.add_argument("--look-back", type=int, default=CORRECTION_PERIOD.days, help="days to read again for corrections")
 
+    sub = add(repair, "sources", "warehouse", gives_rows=True)
+    sub.add_argument("--report-only", action="store_true", help="store the findings, but leave staging as it is")
+
     sub = add(ingest, "export", "warehouse")
     sub.add_argument("collection", choices=COLLECTIONS)
 
@@ -187,6 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("--files-per-batch", type=int, default=1000)
     sub.add_argument("--every", type=_minutes, metavar="MINUTES", help="keep running instead of stopping")
+    sub.add_argument("--service", type=Path, metavar="SETTINGS", help="take deliveries from the courier service")
+    sub.add_argument("--look-back", type=int, default=CORRECTION_PERIOD.days, help="days to read again for corrections")
 
     sub = add(query, "folder", gives_rows=True)
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -200,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--since", type=datetime.fromisoformat, default=datetime.min, help="only orders placed from then")
 
     add(status, "warehouse")
+    add(batches, "warehouse", gives_rows=True)
     add(superseded, "warehouse")
     return parser
 

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.merge import FIRST_LOAD, LAST_LOAD
-from tiffin.operators.quality import OnError, fail_on_any
+from tiffin.operators.quality import REASON, OnError, check, fail_on_any
 from tiffin.plans import staging
 from tiffin.plans.staging import COURIERS, DELIVERIES, StagingOptions, StagingRun
 from tiffin.session import concurrently
 from tiffin.sources.bonus_database import read_bonus_table
-from tiffin.sources.courier_service import WINDOW, CourierService, poll_windows, utc_now
+from tiffin.sources.courier_service import POLLED_AT, WINDOW, CourierService, ServiceError
+from tiffin.sources.paging import earlier, utc_now
 from tiffin.sources.raw import Sources
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.warehouse import Warehouse
@@ -95,13 +96,16 @@ def poll_deliveries(
     """Stage the deliveries made from ``look_back`` before the saved cursor, or from the beginning, until ``now``.
 
     The cursor is the latest delivery time yet read, so missed polls are caught up. A failed page fails
-    the poll before anything is stored. A record that is read again unchanged is not marked as changed.
+    the poll, but what lies before its window is staged first, so a long poll resumes there and leaves no hole.
+    A record that is read again unchanged is not marked as changed.
     """
     progress, table = warehouse.progress(DELIVERIES.name), warehouse.table(DELIVERIES.table)
     finished_runs, last_run = progress.latest()
     cursor = last_run.get("cursor") and datetime.fromisoformat(last_run["cursor"])
-    windows = poll_windows(warehouse.spark, cursor and min(cursor, now) - look_back, now)
-    read = service.deliveries(windows, scratch, now).all_records().drop(*WINDOW, "record_no")
+    fetched = service.deliveries_between(cursor and earlier(min(cursor, now), look_back), now, scratch)
+    failure = fetched.first_failure()
+    read = fetched.records.where(F.col("window_from") < failure.window_from) if failure else fetched.records
+    read = read.drop(*WINDOW, "record_no")
     if on_error == OnError.FAIL:
         fail_on_any(DELIVERIES.invalid(read), f"{DELIVERIES.name} read an invalid record")
 
@@ -123,7 +127,25 @@ def poll_deliveries(
         rows_rejected=refused["records"],
         rows_written=written.total,
     )
-    return Poll(staging.save_progress(warehouse, run), valid)
+    staging.save_progress(warehouse, run)
+    if failure:
+        raise ServiceError(f"the deliveries from {failure.window_from} on are not staged: {failure.error}")
+    return Poll(run, valid)
+
+
+def without_repeats(warehouse: Warehouse, streamed: DataFrame) -> DataFrame:
+    """Records of the delivery stream as ``delivery_feed``, less those that only a later poll time sets apart.
+
+    Such a record is dropped if it is staged already. If it is invalid it loses that time, and so is quarantined once.
+    """
+    table, is_stamped = warehouse.table(DELIVERIES.table), F.col("fetched_at") == F.col(POLLED_AT)
+    stored = table.rows_for(DELIVERIES.valid(streamed).select(*table.spec.key, "delivery_ts"))
+    stored = stored.drop("fetched_at").withColumnRenamed("delivery_ts", "delivered_at")
+    values = F.struct(*stored.columns)
+    checked = check(DELIVERIES.parse(streamed), DELIVERIES.rules).withColumn("values", F.when(is_stamped, values))
+    news = checked.join(stored.select(values.alias("values")), "values", "left_anti")
+    fetched_at = F.when(F.isnull(REASON) | ~is_stamped, F.col("fetched_at"))
+    return news.withColumn("fetched_at", fetched_at).select(streamed.columns).drop(POLLED_AT)
 
 
 def courier_sightings(warehouse: Warehouse, poll: Poll) -> DataFrame:

@@ -3,29 +3,29 @@
 from __future__ import annotations
 
 import itertools
-import json
 import math
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.documents import amount, integer, parse_documents
-from tiffin.functions.times import Period, format_time, time_literal
+from tiffin.functions.times import Period, format_time, parse_time, time_literal
 from tiffin.operators.joins import lookup
+from tiffin.sources.paging import Listing, PageStream, Transport, Window, paged_source, spelled, utc_now
 from tiffin.storage.scratch import Scratch
 
-# Takes an endpoint and query parameters, and returns the body of the response or raises.
-Transport = Callable[[str, Mapping[str, str | int]], str]
-
 WINDOW = ["window_from", "window_to"]
+POLLED_AT = "polled_at"
 # The service's own names for the order in which it lists deliveries.
 _BY_DELIVERY_TIME = {"sort_field": "date", "sort_direction": "asc"}
 _COURIER_FIELDS = "_id: string, name: string"
@@ -64,15 +64,6 @@ def time_windows(spark: SparkSession, period: Period, length: timedelta = timede
     return numbers.select(format_time(start), format_time(end)).toDF(*WINDOW)
 
 
-def poll_windows(spark: SparkSession, start: datetime | None, end: datetime, daily_windows: int = 60) -> DataFrame:
-    """The time from ``start``, if any, until ``end``: its last days one by one, and all before them as one window."""
-    midnights = (datetime.combine(end.date(), datetime.min.time()) - timedelta(days=n) for n in range(daily_windows))
-    cuts = {f"{cut:%Y-%m-%d %H:%M:%S}".zfill(19) for cut in (start, *midnights, end) if cut and cut >= (start or cut)}
-    windows = F.lit([list(window) for window in itertools.pairwise(sorted(cuts if start else {"", *cuts}))])
-    listed = spark.range(1).select(F.explode(windows.cast("array<array<string>>")).alias("window"))
-    return listed.selectExpr("window[0]", "window[1]").toDF(*WINDOW)
-
-
 @dataclass(frozen=True)
 class Fetched:
     """The ``records`` of the windows that were read whole, and one row of ``outcomes`` per window.
@@ -83,9 +74,13 @@ class Fetched:
     records: DataFrame
     outcomes: DataFrame
 
+    def first_failure(self) -> Row | None:
+        """The outcome of the earliest window that was not read whole, if there is one."""
+        return self.outcomes.where("error IS NOT NULL").orderBy(*WINDOW).first()
+
     def all_records(self) -> DataFrame:
         """The records, provided that every window was read whole."""
-        if failure := self.outcomes.where("error IS NOT NULL").first():
+        if failure := self.first_failure():
             raise ServiceError(f"the service's answer is incomplete: {failure.error}")
         return self.records
 
@@ -94,14 +89,40 @@ class Fetched:
 class CourierService:
     """How to reach the service and how hard to press it.
 
-    The pages of a window are shared among ``readers_per_window`` readers, so that a busy window does
-    not fall to one task. At most ``connections`` requests are open at a time.
+    Time is cut into windows of ``window_pages`` at most. The pages of a window are shared among
+    ``readers_per_window`` readers, so that even one that cannot be cut does not fall to one task.
+    At most ``connections`` requests are open at a time.
     """
 
     transport: Transport
     page_size: int = 100
     readers_per_window: int = 4
     connections: int = 16
+    window_pages: int = 40
+
+    def delivery_windows(self, start: str, end: str) -> list[Window]:
+        """Windows, in order, that hold all deliveries from ``start``, if not empty, until ``end``. None is large."""
+        return self._listing("deliveries", _BY_DELIVERY_TIME).split((start, end))
+
+    def deliveries_between(self, start: datetime | None, end: datetime, scratch: Scratch) -> Fetched:
+        """The :meth:`deliveries` from ``start``, if any, until ``end``, as fetched at that time."""
+        windows = self.delivery_windows(spelled(start) if start else "", spelled(end))
+        bounds = {name: pa.array([window[side] for window in windows], pa.string()) for side, name in enumerate(WINDOW)}
+        return self.deliveries(scratch.spark.createDataFrame(pa.table(bounds)), scratch, end)
+
+    def delivery_stream(
+        self, spark: SparkSession, look_back: timedelta = timedelta(), until: str | None = None
+    ) -> DataFrame:
+        """The deliveries as a stream in the layout of ``delivery_feed``, with the ``polled_at`` time of their batch.
+
+        A batch reads from ``look_back`` before the end of the last one up to the present, or ``until`` a time.
+        That end counts as the ``fetched_at`` of a record that has none of its own. A failed page fails its batch.
+        """
+        pages = PageStream(self._listing("deliveries", _BY_DELIVERY_TIME), look_back, until)
+        spark.dataSource.register(source := paged_source(f"deliveries_{uuid.uuid4().hex}", pages))
+        parsed = _parsed(spark.readStream.format(source.name()).load(), f"{_DELIVERY_FIELDS}, fetched_at: string")
+        records = _typed(parsed.selectExpr("inline(document.records)", f"CAST({POLLED_AT} AS timestamp_ntz)"))
+        return records.withColumn("fetched_at", F.coalesce(parse_time(F.col("fetched_at"), fraction=True), POLLED_AT))
 
     def couriers(self, scratch: Scratch, as_of: DataFrame | None = None) -> Fetched:
         """Full snapshots in the layout of ``courier_feed``: the present one, or one ``as_of`` each ``fetched_at``."""
@@ -114,8 +135,7 @@ class CourierService:
     def deliveries(self, windows: DataFrame, scratch: Scratch, now: datetime | None = None) -> Fetched:
         """The deliveries of each window in the layout of ``delivery_feed``, with window and ``record_no``."""
         fetched = self._fetch("deliveries", _BY_DELIVERY_TIME, _DELIVERY_FIELDS, windows, scratch)
-        typed = {"rate": integer(F.col("rate")), "tip_sum": amount(F.col("tip_sum"))}
-        records = fetched.records.select(*WINDOW, "record_no", "record.*").withColumns(typed)
+        records = _typed(fetched.records.select(*WINDOW, "record_no", "record.*"))
         return Fetched(records.withColumn("fetched_at", time_literal(now or utc_now())), fetched.outcomes)
 
     def _fetch(
@@ -126,10 +146,9 @@ class CourierService:
             self._page_reader(endpoint, parameters),
             "window_from string, window_to string, offset bigint, body string, error string",
         )
-        bodies = bodies.withColumn("body", F.concat(F.lit('{"records":'), "body", F.lit("}")))
         # Keeping the pages means that nothing below asks the service a second time.
         pages = scratch.keep(
-            parse_documents(bodies, "body", f"records: array<struct<{fields}>>").selectExpr(
+            _parsed(bodies, fields).selectExpr(
                 *WINDOW,
                 "offset",
                 "document.records",
@@ -141,24 +160,19 @@ class CourierService:
         records = whole.selectExpr("*", "posexplode(records) AS (position, record)")
         return Fetched(records.selectExpr(*WINDOW, "offset + position AS record_no", "record"), outcomes)
 
+    def _listing(self, endpoint: str, parameters: Mapping[str, str]) -> Listing:
+        pace = (self.page_size, self.readers_per_window, self.connections, self.window_pages)
+        return Listing(self.transport, endpoint, parameters, *pace)
+
     def _page_reader(
         self, endpoint: str, parameters: Mapping[str, str]
     ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         """A task that reads every n-th page of its windows, each up to an empty or a failed page."""
-        transport, page_size, stride = self.transport, self.page_size, self.page_size * self.readers_per_window
+        listing = self._listing(endpoint, parameters)
 
         def pages_of(window_from: str, window_to: str, reader: int) -> Iterator[tuple]:
-            bounds = {name: bound for name, bound in (("from", window_from), ("to", window_to)) if bound}
-            for offset in itertools.count(reader * page_size, stride):
-                try:
-                    body = transport(endpoint, {**parameters, **bounds, "offset": offset, "limit": page_size})
-                    records = json.loads(body)
-                except (OSError, ValueError) as error:
-                    yield window_from, window_to, offset, None, f"offset {offset}: {error}"
-                    return
-                yield window_from, window_to, offset, body, None
-                if not records or not isinstance(records, list):
-                    return
+            for page in listing.pages((window_from, window_to), reader):
+                yield window_from, window_to, page.offset, page.body, page.error
 
         def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             pages = (page for batch in batches for row in batch.itertuples(index=False) for page in pages_of(*row))
@@ -168,6 +182,15 @@ class CourierService:
         return read
 
 
+def _parsed(pages: DataFrame, fields: str) -> DataFrame:
+    wrapped = pages.withColumn("body", F.concat(F.lit('{"records":'), "body", F.lit("}")))
+    return parse_documents(wrapped, "body", f"records: array<struct<{fields}>>")
+
+
+def _typed(deliveries: DataFrame) -> DataFrame:
+    return deliveries.withColumns({"rate": integer(F.col("rate")), "tip_sum": amount(F.col("tip_sum"))})
+
+
 def _outcomes(pages: DataFrame) -> DataFrame:
     """A window also fails if its records leave a gap, as when a page before the last one is short or empty."""
     has_gap = "sum(size(records)) != max(offset + size(records)) FILTER (WHERE size(records) > 0)"
@@ -175,7 +198,3 @@ def _outcomes(pages: DataFrame) -> DataFrame:
         F.expr("count_if(size(records) > 0) AS pages"),
         F.expr(f"coalesce(min(error), IF({has_gap}, 'the pages do not fit together', NULL)) AS error"),
     )
-
-
-def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from tiffin.storage.files import Location
 
 
@@ -34,5 +36,9 @@ class Journal:
         """Add the record that follows number ``after``. Fails if another writer got there first."""
         self._file(after + 1).create_text(json.dumps(record, indent=1, default=str))
 
+    def read(self, columns: str) -> DataFrame:
+        """Some fields of all records, of which there must be at least one."""
+        return self.folder.spark.read.json(self.folder.path, columns, multiLine=True, pathGlobFilter="*.json")
+
     def _file(self, number: int) -> Location:
         return self.folder / f"{number:010d}.json"

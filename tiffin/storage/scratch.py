@@ -53,7 +53,7 @@ class Scratch:
         """Compute ``rows`` once and return them as read back."""
         path = self._folder.new_folder("rows").path
         parquet_writer(rows).save(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep_and_measure(self, rows: DataFrame, *metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """As :meth:`keep`, and return named aggregates gathered during the same pass."""

@@ -59,6 +59,10 @@ class Warehouse:
         """One record per finished run of a load, with its cursor and row counts."""
         return Journal(self.location / "progress" / job)
 
+    def attempts(self, job: str) -> Journal:
+        """What a job notes before a step, so that it can take that step again in the same way after a stop."""
+        return Journal(self.location / "attempts" / job)
+
     def jobs(self) -> list[str]:
         """The loads that have finished at least one run."""
         return sorted(job.name for job in (self.location / "progress").children())

@@ -35,7 +35,7 @@ SHIFTS = TableSpec(
 def courier_shifts(warehouse: Warehouse, longest_pause: timedelta = LONGEST_PAUSE) -> StreamJob:
     """Group each courier's deliveries into shifts. A late record can join two stored shifts into one."""
 
-    def apply(records: DataFrame) -> None:
+    def apply(_: int, records: DataFrame) -> None:
         sightings, shifts = warehouse.table(SIGHTINGS), warehouse.table(SHIFTS)
         sightings.upsert(staging.DELIVERIES.valid(records).select(*SIGHTINGS.key).distinct())
         # Adding sightings twice would count them twice. So the shifts are stamped with the last load

@@ -18,7 +18,8 @@ from tiffin.plans.marts import MARTS, refresh_changed
 from tiffin.session import concurrently
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
-from tiffin.streaming.micro_batches import StreamJob, ingest
+from tiffin.streaming.counts import stage_batch
+from tiffin.streaming.micro_batches import StreamJob
 
 # What a company changes rarely enough to load in batches while orders stream.
 CATALOGUE_LOADS = (detail.RESTAURANTS, detail.COURIERS, detail.PRODUCTS)
@@ -64,8 +65,9 @@ def _through_layers(
     marts: Sequence[TableSpec] = (),
     tariff: Tariff = STANDARD_TARIFF,
 ) -> StreamJob:
-    def apply(*batches: DataFrame) -> None:
-        stagers = (partial(ingest(warehouse, feed).apply, rows) for feed, rows in zip(feeds, batches, strict=True))
+    def apply(batch_id: int, *batches: DataFrame) -> None:
+        arrived = zip(feeds, batches, strict=True)
+        stagers = (partial(stage_batch, warehouse, name, feed, batch_id, rows) for feed, rows in arrived)
         concurrently(warehouse.spark, *stagers)
         detail.run_detail(warehouse, loads, verify=False)
         if marts:

@@ -5,26 +5,28 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.functions.documents import accept_repeated_names
-from tiffin.plans.staging import StagingLoad, store_records
+from tiffin.plans.staging import StagingLoad
+from tiffin.sources.courier_service import CourierService
+from tiffin.sources.paging import spelled
 from tiffin.sources.raw import SCHEMAS, table_path
 from tiffin.storage.files import parquet_writer
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
+from tiffin.streaming.counts import stage_batch
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A job on one or more raw tables, and the warehouse that holds its outcome and its checkpoint.
 
-    For each micro-batch, ``apply`` is given one DataFrame per name in ``sources``.
+    For each micro-batch, ``apply`` is given its id and one DataFrame per name in ``sources``.
     """
 
     warehouse: Warehouse
@@ -34,25 +36,51 @@ class StreamJob:
 
     def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the checkpoint, with one stream per source. Without ``every``, stop once caught up."""
-        # Batches run in a copy of the session, and their plans mix with those of the original.
-        accept_repeated_names(self.warehouse.spark)
-        writer = self._combined(streams).writeStream.foreachBatch(lambda batch, _: self.apply(*self._parts(batch)))
+        writer = self._combined(streams).writeStream.foreachBatch(self._apply_once_read)
         writer = writer.option("checkpointLocation", self.warehouse.checkpoint(self.name))
         if every is None:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
 
-    def watch(self, folder: str, files_per_batch: int, every: timedelta | None = None) -> StreamingQuery:
-        """Start on the Parquet files that land in the tables of a source folder."""
-        spark = self.warehouse.spark
-        streams = (_file_stream(spark, table_path(folder, name), name, files_per_batch) for name in self.sources)
-        return self.start(*streams, every=every)
+    def watch(
+        self, folder: str, files_per_batch: int, every: timedelta | None = None, **instead: DataFrame
+    ) -> StreamingQuery:
+        """Start on the Parquet files that land in the tables of a source folder, or on streams named ``instead``."""
+
+        def stream(name: str) -> DataFrame:
+            path = table_path(folder, name)
+            return instead[name] if name in instead else _file_stream(self.warehouse.spark, path, name, files_per_batch)
+
+        return self.start(*map(stream, self.sources), every=every)
+
+    def drain(self, service: CourierService, until: datetime, batches: int = 3) -> Warehouse:
+        """Work through the deliveries made before ``until`` in about ``batches`` micro-batches, or resume doing so.
+
+        Spark lets a Python source neither see nor cap the next batch. So the stream is run once per batch, up to
+        an end that is noted beforehand and only ever moves on.
+        """
+        horizons = self.warehouse.attempts(f"{self.name}-horizon")
+        noted, last = horizons.latest()
+        reached, end = last.get("until", ""), spelled(until)
+        starts = [start for start, _ in service.delivery_windows(reached, end)]
+        step = max(math.ceil(len(starts) / batches), 1)
+        for horizon in sorted({reached, *starts[step::step], max(reached, end)} - {""}):
+            if horizon != reached:
+                horizons.append({"until": horizon}, after=noted)
+                noted += 1
+            self.start(service.delivery_stream(self.warehouse.spark, until=horizon)).awaitTermination()
+        return self.warehouse
 
     def replay(self, folder: str, batches: int = 3) -> Warehouse:
         """Work through a finished source folder in about ``batches`` micro-batches, or resume doing so."""
         self.start(*(self._replayed(folder, name, batches) for name in self.sources)).awaitTermination()
         return self.warehouse
 
+    def _apply_once_read(self, batch: DataFrame, batch_id: int) -> None:
+        """Each action on a batch would read its source again, and a service might then answer otherwise."""
+        with Scratch(self.warehouse.spark) as scratch:
+            self.apply(batch_id, *self._parts(scratch.keep(batch)))
+
     def _replayed(self, folder: str, source: str, batches: int) -> DataFrame:
         spark, path = self.warehouse.spark, table_path(folder, source)
         reader, pieces = spark.read.schema(SCHEMAS[source]), f"{self.name}_{source}_pieces"
@@ -85,11 +113,7 @@ def _file_stream(spark: SparkSession, path: str, source: str, files_per_batch: i
 
 def ingest(warehouse: Warehouse, load: StagingLoad) -> StreamJob:
     """Stage a source by the rules of ``load``. The checkpoint stands in for its cursor, so late rows load too."""
-
-    def apply(raw: DataFrame) -> None:
-        store_records(warehouse, load, load.pending(raw))
-
-    return StreamJob(warehouse, load.name, (load.source,), apply)
+    return StreamJob(warehouse, load.name, (load.source,), partial(stage_batch, warehouse, load.name, load))
 
 
 def catch_up(warehouse: Warehouse, job: str, source: TableSpec, apply: Callable[[DataFrame, Scratch], object]) -> None:

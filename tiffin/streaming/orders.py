@@ -47,7 +47,7 @@ def _states(documents: DataFrame) -> DataFrame:
 def order_states(warehouse: Warehouse) -> StreamJob:
     """Keep the typed header of each order's newest version, even if that version is unreadable."""
 
-    def apply(documents: DataFrame) -> None:
+    def apply(_: int, documents: DataFrame) -> None:
         warehouse.table(ORDER_STATES).upsert(_states(documents))
 
     return StreamJob(warehouse, ORDER_STATES.name, (staging.ORDERS.source,), apply)
@@ -56,7 +56,7 @@ def order_states(warehouse: Warehouse) -> StreamJob:
 def delivery_matches(warehouse: Warehouse, promise: timedelta = DELIVERY_PROMISE) -> StreamJob:
     """Flag closed orders without a delivery within ``promise``. Either side may come first, by any delay."""
 
-    def apply(documents: DataFrame, records: DataFrame) -> None:
+    def apply(_: int, documents: DataFrame, records: DataFrame) -> None:
         mentioned = documents.selectExpr("object_id AS order_key").union(records.select("order_id"))
         with Scratch(warehouse.spark) as scratch:
             keys, *_ = concurrently(

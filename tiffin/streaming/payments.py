@@ -54,7 +54,7 @@ BONUS_BALANCES = TableSpec(
 def payment_windows(warehouse: Warehouse, length: timedelta = WINDOW_LENGTH) -> StreamJob:
     """Count payments and sum their amounts per window of event time. Corrections count as traffic too."""
 
-    def apply(batch: DataFrame) -> None:
+    def apply(_: int, batch: DataFrame) -> None:
         window_start = floor_time(F.col("event_ts"), length).alias("window_start")
         flows = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _FLOWS]
         events = _lines(batch).groupBy("event_id", window_start).agg(F.expr("count(*) AS line_count"), *flows)
@@ -68,7 +68,7 @@ def payment_windows(warehouse: Warehouse, length: timedelta = WINDOW_LENGTH) ->
 def bonus_balances(warehouse: Warehouse) -> StreamJob:
     """Keep each account's bonuses earned less spent. A correction replaces the line that it corrects."""
 
-    def apply(batch: DataFrame) -> None:
+    def apply(_: int, batch: DataFrame) -> None:
         complete = _lines(batch).dropna(subset=[*BONUS_LINES.key, "bonus_payment", "bonus_grant"])
         warehouse.table(BONUS_LINES).upsert(BONUS_LINES.latest(complete.select(BONUS_LINES.layout.names)))
         _regroup(
