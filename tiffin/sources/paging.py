@@ -69,9 +69,9 @@ class Listing:
     def split(self, window: Window) -> list[Window]:
         """Bisect a window into pieces, in order, that lie within a day and hold ``window_pages`` at most.
 
-        Asking for a single record decides each step: a window of several days is halved unless it proves empty,
-        and a shorter one if it proves busy. A single second is never split. No record is kept, so only the bounds
-        of the pieces pass through here.
+        Asking for single records decides each step: a window is dropped if it proves empty, and halved if it spans
+        several days or proves busy. A single second is never split. No record is kept, so only the bounds of the
+        pieces pass through here.
         """
         pieces, waiting = [], [window] if window[0] < window[1] else []
         with ThreadPoolExecutor(self.connections) as pool:
@@ -85,12 +85,11 @@ class Listing:
         """A window whose probe fails stays whole. Reading it will then either succeed or report the failure."""
         start, end = window
         first, last = datetime.fromisoformat(start) if start else _NOMINAL_START, datetime.fromisoformat(end) - _SECOND
-        if last <= first:
-            return [window]
-        further_days = (last.date() - first.date()).days
-        probe = self.ask(window, 0 if further_days else self.window_pages * self.page_size, 1)
+        probe, further_days = self.ask(window, 0, 1), (last.date() - first.date()).days
         if not probe.records:
-            return [] if further_days and not probe.error else [window]
+            return [window] if probe.error else []
+        if last <= first or not (further_days or self.ask(window, self.window_pages * self.page_size, 1).records):
+            return [window]
         if further_days:
             middle = datetime.combine(last.date() - timedelta(days=further_days // 2), datetime.min.time())
         else:
