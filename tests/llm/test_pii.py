@@ -60,7 +60,10 @@ def test_written_identifiers_are_exactly_those_of_the_plain_patterns(parts):
         ("email", "kim arroba ejemplo punto es"),
         ("email", "ｋｉｍ＠ехаmрlе．com"),
         ("email", "ﬁ\u200bn@exam\u00adple.com"),
+        ("email", "kim [at] " + "h1." * 300 + "com"),
+        ("email", "kim." + "e" * 300 + " at example.com"),
         ("ip", "192[.]0[.]2[.]7"),
+        ("ip", "192 punto 0 punto 2 punto 7"),
         ("ip", "one nine two dot zero dot two dot seven"),
         ("card", "four one one one " + "1111 " * 2 + "one-one-one-one"),
         ("card", "４１１１–１１１１–１１１１–１１１１"),
@@ -76,13 +79,17 @@ def test_a_disguise_is_mapped_back_to_exactly_its_own_characters(kind, disguise)
 
 
 @pytest.mark.parametrize(
-    "text", ["look at example.com", "meet at noon. Bring one or two", "the dot com years", "v1.2.3"]
+    "text",
+    [
+        *("look at example.com", "meet at noon. Bring one or two", "the dot com years", "v1.2.3"),
+        *("index.html at example.com", "html5 at w3.org", "1 point 2 point 3 point 4"),
+    ],
 )
 def test_ordinary_prose_is_left_alone(text):
     assert spans_in(text) == []
 
 
-@pytest.mark.parametrize("run", ["a", "7", "1 ", "a.", "a@", "+1", "x at ", "x dot ", "one "])
+@pytest.mark.parametrize("run", ["a", "7", "1 ", "a.", "a@", "+1", "x at ", "x dot ", "at dot ", "1 point ", "one "])
 def test_very_long_runs_are_scanned_to_the_end(run):
     text = run * 100_000 + "; kim@example.com"
     assert spans_in(text)[-1] == ("email", len(text) - 15, len(text), False)

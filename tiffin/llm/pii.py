@@ -68,8 +68,8 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa
 
 
 def find_identifiers(docs: DataFrame, transducers: Sequence[Transducer] = DEFAULT_TRANSDUCERS) -> DataFrame:
-    """Each row with the ``spans`` of its ``text``, as :func:`spans_in` gives them. A null text has none."""
-    return _from_text(docs, "spans", lambda text: spans_in(text or "", transducers), _SPANS)
+    """For each row: ``doc_id``, ``text`` and its ``spans``, as :func:`spans_in` gives them. A null text has none."""
+    return _from_text(docs.select("doc_id", "text"), "spans", lambda text: spans_in(text or "", transducers), _SPANS)
 
 
 def redact_identifiers(docs: DataFrame, transducers: Sequence[Transducer] = DEFAULT_TRANSDUCERS) -> DataFrame:

@@ -30,6 +30,8 @@ DIGIT_NAMES = (
 # What "@" and "." are called in those languages.
 AT_NAMES = "at|ät|arobase|arroba"
 DOT_NAMES = "dot|punkt|point|punto"
+# Common endings of file and site names, which tell "index.html" from a handle such as "kim.lee".
+NAME_ENDINGS = "com|css|csv|docx?|exe|gif|html?|jpe?g|js|json|md|net|org|pdf|php|png|py|txt|xlsx?|xml|zip"
 
 _DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
 _INITIALS = "".join(sorted({name[0] for name in _DIGITS}))
@@ -45,12 +47,12 @@ def _bracketed(names: str) -> str:
 
 
 _DOT = re.compile(rf"(?<=[a-z0-9])(?:{_bracketed(DOT_NAMES + '|[.]')}| (?:{DOT_NAMES}) )(?=[a-z0-9])", re.IGNORECASE)
-_HOST = rf"(?:[a-z0-9-]++(?:\.|{_DOT.pattern})){{1,8}}[a-z]{{2,}}\b"
+_HOST = rf"(?:[a-z0-9-]++(?:\.|{_DOT.pattern}))+[a-z]{{2,}}\b"
 _AT = re.compile(
     rf"(?<=[a-z0-9])(?:{_bracketed(AT_NAMES + '|@')}| @ | (?P<word>{AT_NAMES}) )(?=(?P<host>{_HOST}))", re.IGNORECASE
 )
-_HANDLE = re.compile(r"[a-z](?:[._][a-z0-9]+|[0-9]+)\Z", re.IGNORECASE)
-_LONGEST_HANDLE = 64
+_HANDLE = re.compile(rf"[a-z][._](?!(?:{NAME_ENDINGS})\Z)[a-z0-9]++\Z", re.IGNORECASE)
+_COUNTING = re.compile(r"(?<![0-9])[0-9]++(?: (?:punkt|point|punto) [0-9]++)++", re.IGNORECASE)
 
 
 class Rewrite:
@@ -103,7 +105,7 @@ def at_signs(text: str) -> Iterator[Edit]:
     """Turn "[at]" and the like into "@" where a host name follows.
 
     The bare word is ordinary prose, as in "look at example.com". It counts only if it is in capitals
-    among small letters, follows something like a handle, or comes with a disguised dot.
+    among small letters, follows a handle of two parts, or comes with a disguised dot.
     """
     for match in _AT.finditer(text):
         word, host, start = match["word"], match["host"], match.start()
@@ -111,14 +113,20 @@ def at_signs(text: str) -> Iterator[Edit]:
             not word
             or (word.isupper() and not host.isupper())
             or _DOT.search(host)
-            or _HANDLE.search(text, max(start - _LONGEST_HANDLE, 0), start)
+            or _HANDLE.search(text, text.rfind(" ", 0, start) + 1, start)
         ):
             yield start, match.end(), "@"
 
 
 def dots(text: str) -> Iterator[Edit]:
-    """Turn "[dot]", "[.]", " dot " and the like between letters or digits into a full stop."""
-    return ((*match.span(), ".") for match in _DOT.finditer(text))
+    """Turn "[dot]", "[.]", " dot " and the like between letters or digits into a full stop.
+
+    Numerals joined by a bare "point" are ordinary prose, as in "1 point 2", unless one of them has three digits.
+    """
+    found = list(_DOT.finditer(text))
+    counting = (chain for chain in _COUNTING.finditer(text if found else "") if not re.search("[0-9]{3}", chain[0]))
+    prose = {position for chain in counting for position in range(*chain.span())}
+    return ((*match.span(), ".") for match in found if match.start() not in prose)
 
 
 def adjoining_numbers(text: str) -> Iterator[Edit]:
