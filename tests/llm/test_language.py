@@ -1,5 +1,8 @@
+import math
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose
 from tests.support import rows
@@ -30,6 +33,32 @@ def test_held_out_accuracy_on_the_sample(spark, sample):
     assert guesses.where("score BETWEEN 0.25 AND 1").count() == 1000
 
 
+def test_held_out_labels_and_sources_change_no_prediction(spark, tmp_path):
+    docs = labelled(spark)
+    wrong = F.when(queries.is_held_out(), "zz").otherwise(docs.lang)
+    relabelled = docs.withColumns({"lang": wrong, "source": docs.lang})
+    for name, table in (("given", docs), ("relabelled", relabelled)):
+        table.write.parquet(str(tmp_path / name / "documents.parquet"))
+    given, again = (rows(queries.document_languages(spark, str(tmp_path / name))) for name in ("given", "relabelled"))
+    assert given == again and {held_out for _, held_out, _, _ in given} == {True, False}
+
+
+def test_the_forward_pass_equals_plain_loops():
+    def probabilities(window):
+        features = [
+            max(0, *(sum(bank[n][window[at + n]][each] for n in range(len(bank))) for at in range(10 - len(bank))))
+            for bank in network.filters
+            for each in range(2)
+        ]
+        odds = [math.exp(sum(map(np.multiply, features, weights))) for weights in network.weights.T]
+        return [each / sum(odds) for each in odds]
+
+    random = np.random.default_rng(1)
+    network = ByteCnn.untrained(3, Training(window=9, filters_per_width=2), random)
+    windows = random.integers(256, size=(300, 9)).astype(np.uint8)
+    assert network.probabilities(windows) == pytest.approx(np.array(list(map(probabilities, windows))), abs=1e-6)
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     start = ByteCnn.untrained(3, Training(window=9, filters_per_width=2), random)

@@ -8,7 +8,7 @@ import corpus_pipeline
 from tests.llm.support import documents, prose
 from tests.support import rows
 from tests.test_lost_executors import losing_shuffle_output
-from tiffin.llm.queries import deduplicated_lines, nearest_vectors, tokenizer_file
+from tiffin.llm.queries import deduplicated_lines, nearest_vectors, read_table, tokenizer_file
 from tiffin.storage.scratch import materialize
 
 CLEAN = {n: prose(n, 1500, ("abcdef", "uvwxyz")[n % 2]) for n in range(8)}
@@ -37,6 +37,26 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert docs.where("n_chars = length(text)").count() == len(survivors)
 
 
+def test_the_language_stage_drops_other_languages_and_noise_but_no_corpus_for_want_of_labels(spark, sample):
+    foreign = ["Съешь ещё этих мягких булок", "今天天气很好，我们去公园。", "مرحبا بكم في المدينة", "asdfg qwpoi zxcvb"]
+    others, docs = documents(spark, enumerate([*foreign, "123", None], -9)), read_table(spark, sample, "documents")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(others.select(docs.columns)), "unused")
+    [(strangers, natives)] = rows(kept, "count_if(doc_id < 0)", "count_if(doc_id >= 0)")
+    assert strangers == 0 and natives >= 995
+    assert rows(corpus_pipeline.keep_known_languages(spark, others, "unused"), "text") == sorted(zip(foreign))
+
+
+def test_each_stage_on_null_empty_very_long_and_repeated_texts(spark):
+    long = prose("long", 150_000, "abcdef")
+    docs = materialize(documents(spark, [(1, None), (2, ""), (3, long, "aa"), (3, long, "aa")]))
+    *filters, packing = (stage(spark, docs, "unused") for _, stage in corpus_pipeline.STAGES)
+    null, empty, whole = (1, None), (2, 0), (3, len(long))
+    kept = [rows(result, "doc_id", "length(text)") for result in filters]
+    assert kept == [[whole, whole], [empty, whole], [null, whole], [null, empty, whole, whole]]
+    tokens = len(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).encode(long, add_special_tokens=False)) + 1
+    assert rows(packing.groupBy("doc_id").sum("length")) == [(1, 1), (2, 1), (3, 2 * tokens)]
+
+
 def test_windows_hold_exactly_the_cleaned_texts(spark, tmp_path):
     documents(spark, RECORDS).write.parquet(str(tmp_path / "documents.parquet"))
     ids = defaultdict(list)

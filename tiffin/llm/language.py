@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.byte_cnn import PADDING, ByteCnn, Training, train
+from tiffin.llm.familiarity import Trigrams
 from tiffin.llm.ragged import bounds_of
 from tiffin.llm.tasks import ship_package, text_blocks, text_or_empty
 
@@ -25,10 +27,11 @@ _BLOCK_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network and the names of its classes. Without labelled text there is neither."""
+    """A trained network, the names of its classes and their usual trigrams. Without labelled text there are none."""
 
     languages: tuple[str, ...] = ()
     network: ByteCnn | None = None
+    trigrams: Trigrams | None = None
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """The likeliest language of each text and its probability; ties go to the first by name.
@@ -80,7 +83,8 @@ def fit_language_model(
     for example in examples.distinct().orderBy("rank", "lang", "text").limit(max_examples).collect():
         texts[example.lang].append(example.text.lower().encode())
     languages = tuple(sorted(texts))
-    return LanguageModel(languages, train([texts[language] for language in languages], training) if texts else None)
+    by_class = [texts[language] for language in languages]
+    return LanguageModel(languages, train(by_class, training), Trigrams.of(by_class)) if texts else LanguageModel()
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -91,19 +95,39 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", _guess(docs.sparkSession, model)).select("doc_id", "guess.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the model's languages with at least ``min_score``."""
-    guessed = docs.select(F.struct("*").alias("row"), _guess(docs.sparkSession, model))
-    accepted = (F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= min_score)
-    return guessed.where(accepted).select("row.*")
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, min_familiar: float = 0.4
+) -> DataFrame:
+    """The rows, unchanged, whose text is in one of the model's languages with at least ``min_score``.
+
+    The network has to name one of its languages for any text. To tell others and noise, at least ``min_familiar`` of
+    the text's trigrams must also be usual ones. Null and letterless texts go. A model that learned nothing
+    has no grounds to reject any other.
+    """
+
+    def accepted(texts: list[str]) -> np.ndarray:
+        if model.trigrams is None:
+            return np.array([bool(_LETTER.search(text)) for text in texts])
+        is_sure = [language != UNDETERMINED and score >= min_score for language, score in model.predict(texts)]
+        return is_sure & (model.trigrams.familiar_shares([text.lower().encode() for text in texts]) >= min_familiar)
+
+    @F.arrow_udf("boolean")
+    def is_identified(texts: pa.Array) -> pa.Array:
+        return pa.array([verdict for block in _blocks(texts) for verdict in accepted(block).tolist()], pa.bool_())
+
+    ship_package(docs.sparkSession)
+    return docs.where(is_identified(text_or_empty()))
 
 
 def _guess(spark: SparkSession, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def guess_language(texts: pa.Array) -> pa.Array:
-        blocks = text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES)
-        guesses = [guess for block in blocks for guess in model.predict(block["text"].to_pylist())]
+        guesses = [guess for block in _blocks(texts) for guess in model.predict(block)]
         return pa.array(guesses, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
     ship_package(spark)
     return guess_language(text_or_empty()).alias("guess")
+
+
+def _blocks(texts: pa.Array) -> Iterator[list[str]]:
+    return (block["text"].to_pylist() for block in text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES))
