@@ -16,27 +16,45 @@ from tiffin.storage.scratch import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the languages learned from the labels in ``docs``."""
+    """Drop texts that are null, have no letter, or are in none of the languages learned from the labels in ``docs``.
+
+    Each row is judged by its whole text alone, so repeated rows share their fate. If no row has a label,
+    every text with a letter stays.
+    """
     return language.keep_identified(docs, language.fit_language_model(docs.where(~is_held_out())))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, the one with the largest id. A null text equals an empty one."""
+    """Keep one row of each text, the one with the largest id. A null text equals an empty one.
+
+    Texts of any length are compared whole. A null id ranks lowest, and of rows equal in id and text one stays.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of SimHash fingerprints, of four-word shingles, linked at four bits."""
+    """Keep the least id of each group of SimHash fingerprints, of four-word shingles, linked at four bits.
+
+    Whole texts are fingerprinted. Null, empty and wordless ones form one group. Of rows that share an id, null
+    included, the one with the least text stays.
+    """
     return simhash.drop_near_copies(docs, simhash.SimHash(shingle_words=4, radius=4))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers by placeholders and count the characters anew. Every row stays, null texts too."""
+    """Replace identifiers by placeholders and count the characters anew. Texts of any length are scanned whole.
+
+    Every row stays, repeated ones too. An empty text stays empty, and a null one stays null and has a null count.
+    """
     return pii.redact_identifiers(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row's tokens into the pieces of 2048-token windows that each mirror the mix of sources."""
+    """Cut every row's tokens into the pieces of 2048-token windows that each mirror the mix of sources.
+
+    A long text spans many windows, and a null or empty one is just its end token. A repeated row is packed each
+    time, a null source counts as the empty one, and a null id comes first in its queue.
+    """
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
