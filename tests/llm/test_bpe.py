@@ -62,7 +62,15 @@ def test_ranks_in_any_order_merge_as_in_the_library(spark):
     pieces = [bytes(letters) for size in (2, 3, 4, 5) for letters in product(b"ab", repeat=size)]
     shuffled = BYTES | {piece: rank for rank, piece in enumerate(random.Random(3).sample(pieces, 30), 256)}
     texts = [prose(seed, seed, "ab").replace(" ", "", seed - 3) for seed in [*range(90), 1, 2]]
-    assert_round_trips(spark, texts, shuffled, common_words=5, block_bytes=2000)
+    assert_round_trips(spark, texts, shuffled, common_bytes=20, block_bytes=2000)
+
+
+def test_a_last_byte_that_shifts_every_merger_before_it(spark):
+    word = bytes([*range(1, 9), *range(14, 28), *range(33, 39), *range(40, 48), *range(58, 65), *range(91, 97)])
+    word += word[::2] + word[::3]
+    pairs = [word[at : at + 2] for at in reversed(range(len(word) - 1))]
+    texts = [word[:end].decode() for end in (64, 65, 66, len(word))]
+    assert_round_trips(spark, texts, BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)})
 
 
 def test_null_ids_repeated_rows_and_no_rows(spark):

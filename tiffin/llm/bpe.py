@@ -9,7 +9,6 @@ Joining all words back instead would shuffle every occurrence; this way no text
 from __future__ import annotations
 
 import base64
-import heapq
 import json
 from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
@@ -21,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.bpe_fold import LONGEST_WORD, Ranks, let, merge_bytes
-from tiffin.llm.pre_tokens import PreTokens, byte_level_pre_tokens
-from tiffin.llm.ragged import bounds_of, flat_bytes
+from tiffin.llm.bpe_fold import Ranks, let, merge_bytes
+from tiffin.llm.pre_tokens import byte_level_pre_tokens
+from tiffin.llm.ragged import flat_bytes
 from tiffin.llm.tasks import Batches, map_batches, releasing_shuffles, text_blocks, text_or_empty
 from tiffin.storage.scratch import Scratch
 
@@ -37,23 +36,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in lines}
 
 
-def encode(docs: DataFrame, ranks: Ranks, common_words: int = 1 << 20, block_bytes: int = 8 << 20) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, common_bytes: int = 12 << 20, block_bytes: int = 8 << 20) -> DataFrame:
     """For each row: ``doc_id`` and the ``ids`` of its whole text, without special tokens. Null is empty.
 
     Words are the matches of ``BYTE_LEVEL_PATTERN``. One that has a rank is a token. In any other the
     neighbours whose joined bytes rank lowest are merged, the leftmost first, until no pair has a rank.
-    ``common_words`` bounds the broadcast list; neither it nor ``block_bytes`` changes the result.
+    ``common_bytes`` bounds the words in the broadcast list; neither it nor ``block_bytes`` changes the result.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for every single byte")
     texts, fold = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()), merge_bytes(ranks)
-    common = _fold_common_words(texts, fold, common_words, block_bytes)
+    common = _fold_common_words(texts, fold, common_bytes, block_bytes)
     # A word's first entry counts, so one that is a token stays whole whatever merging would make of it.
     tokens = pa.table([list(ranks), [[rank] for rank in ranks.values()]], common.schema)
-    shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), pa.concat_tables([tokens, common])))
+    shared = docs.sparkSession.sparkContext.broadcast(pa.concat_tables([tokens, common]))
 
     def list_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (_block_row(block, *shared.value) for block in text_blocks(batches, block_bytes))
+        return (_block_row(block, shared.value) for block in text_blocks(batches, block_bytes))
 
     def gather(folded: Column) -> Column:
         def ids_of(stretch: Column) -> Column:
@@ -80,13 +79,12 @@ def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
 
 
 def _fold_common_words(texts: DataFrame, fold: Callable[[Column], Column], limit: int, block_bytes: int) -> pa.Table:
-    """The ``word`` and ``ids`` of the commonest words, ``limit`` at most."""
+    """The ``word`` and ``ids`` of the commonest words, which together have ``limit`` bytes at most."""
 
     def count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_bytes):
             words, refers, _ = byte_level_pre_tokens(block["text"])
-            foldable = pc.less_equal(pc.binary_length(words), LONGEST_WORD)
-            yield pa.record_batch({"word": words, "count": np.bincount(refers)}).filter(foldable)
+            yield pa.record_batch({"word": words, "count": np.bincount(refers)})
 
     counts = map_batches(texts, count_words, "word binary, count bigint").groupBy("word").sum().toDF("word", "count")
     repeated = counts.where("count > 1").selectExpr("word", "int(8 * log2(count)) AS level")
@@ -94,15 +92,15 @@ def _fold_common_words(texts: DataFrame, fold: Callable[[Column], Column], limit
     with Scratch(texts.sparkSession) as scratch, releasing_shuffles(texts.sparkSession):
         repeated = scratch.keep(repeated)
         # A histogram of at most 512 levels finds the cut, so the words are never sorted in one place.
-        sizes = sorted(repeated.groupBy("level").count().collect(), reverse=True)
+        sizes = sorted(repeated.groupBy("level").agg(F.sum(F.length("word"))).collect(), reverse=True)
         totals = accumulate(size for _, size in sizes)
         levels = [level for (level, _), total in zip(sizes, totals, strict=True) if total <= limit]
         return repeated.where(F.col("level").isin(levels)).select("word", let(as_bytes, fold).alias("ids")).toArrow()
 
 
-def _block_row(block: pa.RecordBatch, ranks: Ranks, known: pa.Table) -> pa.RecordBatch:
+def _block_row(block: pa.RecordBatch, known: pa.Table) -> pa.RecordBatch:
     """The bytes of the block's unknown words, and its texts cut before and after each such word."""
-    words, refers, bounds = _cut_long_words(byte_level_pre_tokens(block["text"]), ranks)
+    words, refers, bounds = byte_level_pre_tokens(block["text"])
     known = known.filter(pc.is_in(known["word"], words))
     ids = known["ids"].take(pc.index_in(words, known["word"])).combine_chunks()
     unknown = ids.is_null().to_numpy(zero_copy_only=False)
@@ -125,37 +123,3 @@ def _block_row(block: pa.RecordBatch, ranks: Ranks, known: pa.Table) -> pa.Recor
 
 def _structs(**fields: pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
-
-
-def _cut_long_words(pre_tokens: PreTokens, ranks: Ranks) -> PreTokens:
-    """Replace each word that is too long to fold by its tokens, each of which then encodes as itself."""
-    words, refers, bounds = pre_tokens
-    if pc.binary_length(words).to_numpy().max(initial=0) <= LONGEST_WORD:
-        return pre_tokens
-    parts = pa.array([_merged(word, ranks) if len(word) > LONGEST_WORD else [word] for word in words.to_pylist()])
-    occurrences = pa.ListArray.from_arrays(parts.offsets, np.arange(len(parts.values), dtype=np.int32)).take(refers)
-    return PreTokens(parts.values, occurrences.values.to_numpy(), bounds_of(occurrences.value_lengths())[bounds])
-
-
-def _merged(word: bytes, ranks: Ranks) -> list[bytes]:
-    """The parts that the fold would leave, found with a heap in time close to linear."""
-    if word in ranks:
-        return [word]
-    after = {cut: cut + 1 for cut in range(len(word))}
-    before = {cut + 1: cut for cut in range(len(word))}
-    pairs: list[tuple[int, int, int]] = []
-
-    def offer(first: int | None, last: int | None) -> None:
-        if first is not None and last is not None and word[first:last] in ranks:
-            heapq.heappush(pairs, (ranks[word[first:last]], first, last))
-
-    for first in range(len(word) - 1):
-        offer(first, first + 2)
-    while pairs:
-        _, first, last = heapq.heappop(pairs)
-        if first in after and after.get(after[first]) == last:
-            del after[after[first]]
-            after[first], before[last] = last, first
-            offer(before.get(first), last)
-            offer(first, after.get(last))
-    return [word[first:last] for first, last in after.items()]

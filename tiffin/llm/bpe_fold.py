@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 Ranks = Mapping[bytes, int]
 
-# The fold is quadratic in a word's length, and a place in a word has eight bits.
-LONGEST_WORD = 255
-
 # Each part of a word is one integer: from the top, the rank of its merger with the next part, its place
 # in the word, and its id. The least integer is therefore the part that merges next.
-_ID_BITS, _RANK_SHIFT = 24, 32
+_ID_BITS, _RANK_SHIFT = 18, 45
 _ID = (1 << _ID_BITS) - 1
 _PLACE = (1 << _RANK_SHIFT) - 1 - _ID
 _NO_MERGER = _ID << _RANK_SHIFT
 _END_OF_WORD = 256
+_ALL = 1 << _RANK_SHIFT - _ID_BITS
+# How many bytes a word grows by at a time, and how many parts are reopened at each attempt to add them.
+_STRIDE, _REOPENED = 64, (2, 8, 64, _ALL)
 # Spark searches a map entry by entry, so the rank map is an array of small maps, addressed by a remainder.
 _RANKS_PER_MAP = 3
 
@@ -31,7 +31,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def merge_bytes(ranks: Ranks) -> Callable[[Column], Column]:
-    """A function from a word, as an array of 1 to ``LONGEST_WORD`` bytes, to the ids that merging leaves."""
+    """A function from a word, as a non-empty array of bytes of any length, to the ids that merging leaves."""
+    if max(ranks.values()) >= _ID:
+        raise ValueError(f"ranks must lie below {_ID}")
     first_parts, rank_maps = _first_parts(ranks), _rank_maps(ranks)
     literal = _literal(rank_maps, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
 
@@ -39,7 +41,7 @@ def merge_bytes(ranks: Ranks) -> Callable[[Column], Column]:
         found = let(F.shiftleft(left, _ID_BITS).bitwiseOR(right), lambda pair: maps[pair % len(rank_maps)][pair])
         return F.coalesce(found, F.lit(_NO_MERGER))
 
-    return lambda word: let(literal, lambda maps: _fold(word, first_parts, partial(merger, maps)))
+    return lambda word: let(literal, lambda maps: _grow(word, partial(_fold, first_parts, partial(merger, maps))))
 
 
 def _literal(value: list, kind: str) -> Column:
@@ -68,12 +70,46 @@ def _rank_maps(ranks: Ranks) -> list[dict[int, int]]:
     return maps
 
 
-def _fold(word: Column, first_parts: Column, merger: Callable[[Column, Column], Column]) -> Column:
-    """A part that never merges stands in front of the word, so that every other has one before it."""
+def _grow(word: Column, fold: Callable[[Column, Column], Column]) -> Column:
+    """Fold a word stride by stride, because a single fold is quadratic in its length.
+
+    Each stride is folded together with the last few parts so far. If the first of those comes out as it was, no
+    merger reaches further back, and the parts before it stand. Otherwise more are reopened, in the end all.
+    """
+
+    def refolded(parts: Column, end: Column, standing: Column) -> Column:
+        def joined(fresh: Column) -> Column:
+            holds = (standing == 0) | (fresh[0].bitwiseXOR(first).bitwiseAND(_ID) == 0)
+            return F.when(holds, F.concat(F.slice(parts, 1, standing), fresh))
+
+        first = F.get(parts, standing)
+        start = F.shiftright(F.coalesce(first, F.lit(0)).bitwiseAND(_PLACE), _ID_BITS).cast("int")
+        return let(let(start, lambda at: let(F.slice(word, at + 1, end - at), lambda some: fold(some, at))), joined)
+
+    def extended(parts: Column, stride: Column) -> Column:
+        def attempt(done: Column, reopened: Column) -> Column:
+            standing = F.greatest(F.size(parts) - reopened, F.lit(0))
+            return F.coalesce(done, refolded(parts, stride + _STRIDE, standing))
+
+        return F.aggregate(F.lit(list(_REOPENED)), F.lit(None).cast("array<bigint>"), attempt)
+
+    return F.aggregate(
+        F.sequence(F.lit(0), F.size(word) - 1, F.lit(_STRIDE)),
+        F.array().cast("array<bigint>"),
+        extended,
+        lambda parts: F.transform(parts, lambda part: part.bitwiseAND(_ID).cast("int")),
+    )
+
+
+def _fold(first_parts: Column, merger: Callable[[Column, Column], Column], word: Column, start: Column) -> Column:
+    """The parts that the bytes from the place ``start`` on merge into.
+
+    A part that never merges stands in front of them, so that every other has one before it.
+    """
 
     def first_part(byte: Column, place: Column) -> Column:
         following = F.coalesce(F.get(word, place + 1), F.lit(_END_OF_WORD).cast("smallint"))
-        return first_parts[byte][following].bitwiseOR(F.shiftleft(place.cast("bigint"), _ID_BITS))
+        return first_parts[byte][following].bitwiseOR(F.shiftleft((start + place).cast("bigint"), _ID_BITS))
 
     def merge(parts: Column, best: Column, number: Column) -> Column:
         merged, before, after = F.shiftright(best, _RANK_SHIFT), parts[number - 2], F.get(parts, number + 1)
@@ -81,7 +117,7 @@ def _fold(word: Column, first_parts: Column, merger: Callable[[Column, Column],
             merger(before.bitwiseAND(_ID), merged).bitwiseOR(before.bitwiseAND(_PLACE | _ID)),
             merger(merged, after.bitwiseAND(_ID)).bitwiseOR(best.bitwiseAND(_PLACE)).bitwiseOR(merged),
         )
-        return F.concat(F.slice(parts, 1, number - 2), renewed, F.slice(parts, number + 2, LONGEST_WORD))
+        return F.concat(F.slice(parts, 1, number - 2), renewed, F.slice(parts, number + 2, _ALL))
 
     def step(parts: Column, best: Column) -> Column:
         # Inside a lambda, counting is several times cheaper than array_position.
@@ -89,8 +125,8 @@ def _fold(word: Column, first_parts: Column, merger: Callable[[Column, Column],
         return F.when(best < _NO_MERGER, let(number, partial(merge, parts, best))).otherwise(parts)
 
     return F.aggregate(
-        F.slice(word, 2, LONGEST_WORD),
+        F.slice(word, 2, _ALL),
         F.concat(F.array(F.lit(_NO_MERGER | _ID)), F.transform(word, first_part)),
         lambda parts, _: let(F.array_min(parts), partial(step, parts)),
-        lambda parts: F.transform(F.slice(parts, 2, LONGEST_WORD), lambda part: part.bitwiseAND(_ID).cast("int")),
+        lambda parts: F.slice(parts, 2, _ALL),
     )
