@@ -1,3 +1,5 @@
+import tracemalloc
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -5,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
-from tests.llm.support import ODD_TEXTS, documents
+from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import rows
 from tiffin.llm import queries
 from tiffin.llm.token_counts import PrefixTrie, UnigramModel, count_tokens
@@ -35,12 +37,23 @@ def all_splits(word):
 @given(st.lists(st.text("ab ", min_size=1, max_size=9)))
 def test_terminals_hold_the_best_of_all_splits_and_each_prefix_is_scored_once(words):
     trie = PrefixTrie(UnigramModel(TOY))
-    for word in words:
+    for word in sorted(words):
         _, fewest = min((-sum(map(TOY.get, split)), len(split)) for split in all_splits(word))
         assert trie.insert(word.encode())[1] == fewest
     assert len(trie) == len({word[: end + 1] for word in words for end in range(len(word))})
 
 
+def test_many_long_pre_tokens_need_little_memory():
+    words = sorted(("ab" * 17_000 + prose(seed, 800, "ab").replace(" ", "")).encode() for seed in range(8))
+    model = UnigramModel(TOY)
+    alone = [PrefixTrie(model).insert(word) for word in words]
+    tracemalloc.start()
+    together = list(map(PrefixTrie(model).insert, words))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert together == alone and peak < 4_000_000
+
+
 def test_sample_equals_a_unigram_tokenizer_and_is_close_to_the_files_own_merges(spark, sample, sample_texts, model):
     texts = [text for _, text in sorted(sample_texts.items())]
     counts = [count for _, count, _ in rows(queries.token_counts(spark, sample))]

@@ -14,6 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -30,6 +31,7 @@ _FALLBACK_PENALTY = 10.0
 # A cost is one integer: minus the log-probability in fixed point, and below that the number of tokens.
 _UNITS_PER_NAT = 1 << 20
 _TOKEN_LIMIT = 1 << 32
+_KEPT_DEPTH = 1 << 14
 
 
 class UnigramModel:
@@ -81,40 +83,49 @@ class UnigramModel:
 
 
 class PrefixTrie:
-    """Pre-tokens by their bytes. A node stores the cost of the best split of its prefix, token count included."""
+    """Pre-tokens by their bytes. A node stores the cost of the best split of its prefix, token count included.
+
+    Inserted in ascending order, a pre-token shares no more with any earlier one than with the last. So only the
+    nodes on the path to that are kept, down to ``_KEPT_DEPTH``, and memory does not depend on the text.
+    """
 
     def __init__(self, model: UnigramModel) -> None:
-        self._endings = model.endings
-        self._children: dict[int, int] = {}
+        self._endings, self._reach = model.endings, max(map(len, model.endings))
+        self._last, self._scored = b"", 0
         self._forward = [0]
         # For each node, where the longest stretch starts that ends there and could still grow into a piece.
         self._open_from = [0]
 
     def __len__(self) -> int:
         """The number of prefixes that have been scored."""
-        return len(self._children)
+        return self._scored
 
     def insert(self, pre_token: bytes) -> tuple[int, int]:
         """Add the missing nodes; return the fixed-point cost and token count stored at the terminal one."""
-        endings, children, forward, open_from = self._endings, self._children, self._forward, self._open_from
-        node, path = 0, [0]
-        for end, byte in enumerate(pre_token, 1):
-            parent, node = node, children.setdefault(node << 8 | byte, len(forward))
-            if node == len(forward):
-                start = open_from[parent]
-                while (pieces := endings.get(pre_token[start:end])) is None:
-                    start += 1
-                open_from.append(start)
-                forward.append(min([path[-length] + cost for length, cost in pieces]))
-            path.append(forward[node])
-        return divmod(forward[node], _TOKEN_LIMIT)
+        endings, forward, open_from, shared = self._endings, self._forward, self._open_from, 0
+        for earlier, byte in zip(self._last, pre_token):
+            if earlier != byte:
+                break
+            shared += 1
+        del forward[shared + 1 :], open_from[shared + 1 :]
+        start = open_from[-1]
+        for end in range(shared + 1, len(pre_token) + 1):
+            while (pieces := endings.get(pre_token[start:end])) is None:
+                start += 1
+            open_from.append(start)
+            forward.append(min([forward[-length] + cost for length, cost in pieces]))
+            if not end % _KEPT_DEPTH:
+                del forward[_KEPT_DEPTH + 1 : -self._reach], open_from[_KEPT_DEPTH + 1 :]
+        self._last, self._scored = pre_token[:_KEPT_DEPTH], self._scored + len(pre_token) - shared
+        return divmod(forward[-1], _TOKEN_LIMIT)
 
 
 def count_tokens(docs: DataFrame, model: UnigramModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For each row: ``doc_id``, and ``n_tokens`` and ``log_probability`` of the likeliest split of its whole text.
 
     As in SentencePiece, a space is put before the text and "▁" reads as a space; nothing else is
-    normalised. Of equally likely splits the shortest counts. Null and empty texts have no tokens.
+    normalised. Of equally likely splits the shortest counts. Null and empty texts have no tokens, and a
+    repeated row is counted each time. A task holds one block of texts, or one text if that is longer.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -128,6 +139,8 @@ def count_tokens(docs: DataFrame, model: UnigramModel, block_bytes: int = BLOCK_
 
 def _count_block(block: pa.RecordBatch, model: UnigramModel) -> pa.RecordBatch:
     distinct, refers, bounds = model.pre_tokens(block["text"])
-    terminals = np.fromiter(map(PrefixTrie(model).insert, distinct.to_pylist()), np.dtype((np.int64, 2)))
+    ascending = pc.sort_indices(distinct).to_numpy()
+    inserted = map(PrefixTrie(model).insert, distinct.take(ascending).to_pylist())
+    terminals = np.fromiter(inserted, np.dtype((np.int64, 2)))[np.argsort(ascending)]
     costs, tokens = (np.diff(bounds_of(stored[refers])[bounds]) for stored in terminals.T)
     return pa.record_batch({"doc_id": block["doc_id"], "n_tokens": tokens, "log_probability": -costs / _UNITS_PER_NAT})
