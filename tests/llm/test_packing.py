@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import rows
 from tiffin.llm import queries
-from tiffin.llm.mixture import CREDIT_PER_TOKEN, RoundRobin
+from tiffin.llm.mixture import CREDIT_PER_TOKEN, Paths, RoundRobin
 from tiffin.llm.packing import assemble, pack
 from tiffin.llm.token_ids import ByteLevelTokenizer
 
@@ -76,7 +76,7 @@ def test_sample_is_packed_whole_into_full_windows(spark, sample, sample_texts):
 def test_every_window_has_the_target_shares_whatever_the_partitioning(spark, tokenizer):
     sources = ["web"] * 60 + ["books"] * 10 + ["code"] * 20 + [None, "tiny"] * 5
     docs = documents(spark, [(n, prose(n, 60), None, source) for n, source in enumerate(sources)])
-    options = {"end_id": 1, "window": 100, "mixture": {"books": 0.555, "absent": 0.1}, "max_queues": 1}
+    options = {"end_id": 1, "window": 100, "mixture": {"books": 0.555, "absent": 0.1}}
     pieces = rows(pack(docs.repartition(7), tokenizer, **options))
     assert pieces == rows(pack(docs.coalesce(1), tokenizer, **options))
 
@@ -89,6 +89,27 @@ def test_every_window_has_the_target_shares_whatever_the_partitioning(spark, tok
     assert abs(sum(while_they_last) - share * len(while_they_last)) < 3
 
 
+def test_each_of_two_hundred_uneven_sources_keeps_its_share_of_every_window(spark, tokenizer):
+    records = [(n, prose(n, 20 + 4000 // (n % 200 + 1)), None, f"site {n % 200}") for n in range(400)]
+    packed = pack(documents(spark, records), tokenizer, end_id=1, window=500)
+    pieces = rows(packed, "doc_id", "sequence_id", "offset", "length")
+    tokens = np.zeros((200, max(sequence for _, sequence, _, _ in pieces) + 1))
+    for doc_id, sequence, _, length in pieces:
+        tokens[doc_id % 200, sequence] += length
+    assert covered((sequence * 500 + offset, length) for _, sequence, offset, length in pieces) == tokens.sum()
+    owed = np.outer(tokens.sum(axis=1), tokens.sum(axis=0)) / tokens.sum()
+    # Each level of the tree carries less than one token.
+    assert np.abs((tokens - owed).cumsum(axis=1)).max() < np.log2(200)
+
+
+@given(st.integers(1, 10**14), st.integers(1, 10**14), st.floats(0, 1, exclude_max=True), st.integers(0, 1))
+def test_a_token_of_a_huge_source_falls_in_the_turn_that_its_position_names(own, other, share, leaf):
+    path, position = Paths.of(np.array([leaf]), np.array([[own, own + other]])), min(int(own * share), own - 1)
+    at = path.position_in_queue(np.array([position]))
+    turn, ahead = path.own_turn(np.array([at, at + 1]))
+    assert (turn.ravel().tolist(), ahead) == ([position, position + 1], 0)
+
+
 def test_odd_rows_come_back_out_of_the_windows(spark, tokenizer):
     long = prose(0, 30_000) + "a" * 9000
     records = [(None, "no id"), *enumerate(ODD_TEXTS), (50, "twice"), (50, "twice"), (60, long)]

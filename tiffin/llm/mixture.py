@@ -4,6 +4,10 @@ In every round each queue is credited its quantum and sends the whole tokens tha
 fraction left over is its deficit, carried into the next round. The quanta add up to one window, and are
 shared out anew whenever a queue runs dry. Between those moments credit grows linearly, so the state at
 any round follows from a table with one line per queue, and no task has to wait for the one before it.
+
+A queue can stand for any number of sources. They are the leaves of a binary tree, in which every node deals its
+turn to its two halves in proportion to their tokens and carries the fractions likewise. A source therefore
+needs to know only the sizes along its own path.
 """
 
 from __future__ import annotations
@@ -17,6 +21,41 @@ import numpy as np
 CREDIT_PER_TOKEN = 1 << 16
 
 
+@dataclass(frozen=True)
+class Paths:
+    """By level from the leaves up, and by source: a node's tokens, those of its left half, and the source's side."""
+
+    total: np.ndarray
+    left: np.ndarray
+    is_right: np.ndarray
+
+    @classmethod
+    def of(cls, leaves: np.ndarray, sizes: np.ndarray) -> Paths:
+        """From the numbers of sources and, for each, the sizes of all nodes from its leaf to the root."""
+        own, total = sizes.T[:-1], sizes.T[1:]
+        is_right = (leaves >> np.arange(len(own))[:, None] & 1).astype(bool)
+        return cls(total, np.where(is_right, total - own, own), is_right)
+
+    def __getitem__(self, sources: np.ndarray) -> Paths:
+        return Paths(self.total[:, sources], self.left[:, sources], self.is_right[:, sources])
+
+    def position_in_queue(self, positions: np.ndarray) -> np.ndarray:
+        """Where the token at a position of each source stands among those of the whole tree."""
+        for total, left, is_right in zip(self.total, self.left, self.is_right, strict=True):
+            whole, rest = _scaled(positions + ~is_right, total, np.where(is_right, total - left, left))
+            positions = whole - (~is_right & (rest == 0))
+        return positions
+
+    def own_turn(self, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From the tokens sent before and after a tree's turn: the same for the source, and how many precede it."""
+        ahead = np.zeros_like(turn[0])
+        for total, left, is_right in zip(self.total[::-1], self.left[::-1], self.is_right[::-1], strict=True):
+            to_left, _ = _scaled(turn, left, total)
+            ahead += is_right * (to_left[1] - to_left[0])
+            turn = np.where(is_right, turn - to_left, to_left)
+        return turn, ahead
+
+
 @dataclass(frozen=True)
 class RoundRobin:
     """A *phase* is a run of rounds with the same quanta. ``credits`` at its start and ``quanta`` are by queue."""
@@ -53,21 +92,32 @@ class RoundRobin:
         phases = (self.credits[:, queues] <= short_of_it).sum(axis=0) - 1
         return self.first_rounds[phases] + (short_of_it - self.credits[phases, queues]) // self.quanta[phases, queues]
 
-    def cut(self, queues: np.ndarray, positions: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-        """Cut stretches of queues wherever a turn or a window ends, a piece of every stretch at a time.
+    def cut(
+        self, queues: np.ndarray, positions: np.ndarray, lengths: np.ndarray, paths: Paths | None = None
+    ) -> Iterator[np.ndarray]:
+        """Cut stretches of sources wherever a turn or a window ends, a piece of every stretch at a time.
 
-        The rows of each result are: the stretch, the start within it, the length, the window and the offset there.
+        Without ``paths``, each queue is one source. The rows of each result are: the stretch, the start within it,
+        the length, the window and the offset there.
         """
         stretches, starts = np.arange(len(queues)), np.zeros(len(queues), np.int64)
+        paths = paths or Paths.of(starts, starts[:, None])
         while (unfinished := starts < lengths[stretches]).any():
             stretches, starts = stretches[unfinished], starts[unfinished]
             queue, position, each = queues[stretches], positions[stretches] + starts, np.arange(len(stretches))
-            rounds = self.round_of(queue, position)
+            rounds = self.round_of(queue, (path := paths[stretches]).position_in_queue(position))
             before, after = self.sent_before(rounds), self.sent_before(rounds + 1)
+            (first, end), ahead = path.own_turn(np.array([before[each, queue], after[each, queue]]))
             had_their_turn = np.arange(len(self.sizes)) < queue[:, None]
-            sent = np.where(had_their_turn, after, before).sum(axis=1) + position - before[each, queue]
+            sent = np.where(had_their_turn, after, before).sum(axis=1) + ahead + position - first
             window, offset = np.divmod(sent, self.window)
-            left_in_turn = after[each, queue] - position
-            taken = np.minimum.reduce([lengths[stretches] - starts, left_in_turn, self.window - offset])
+            taken = np.minimum.reduce([lengths[stretches] - starts, end - position, self.window - offset])
             yield np.array([stretches, starts, taken, window, offset])
             starts = starts + taken
+
+
+def _scaled(values: np.ndarray, numerator: np.ndarray, denominator: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exact quotient and remainder of a product that may overflow: the error of a rough quotient does not."""
+    rough = (values * (numerator / denominator)).astype(np.int64)
+    correction, remainder = np.divmod(values * numerator - rough * denominator, denominator)
+    return rough + correction, remainder

@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.mixture import RoundRobin
+from tiffin.llm.mixture import Paths, RoundRobin
 from tiffin.llm.ragged import binaries, bounds_of, flat_bytes
 from tiffin.llm.tasks import Batches, map_batches, text_blocks, text_or_empty
 from tiffin.llm.token_ids import ByteLevelTokenizer
+from tiffin.operators.joins import lookup
 from tiffin.operators.ordered import running_sum, scan
 from tiffin.storage.scratch import Scratch
 
@@ -35,7 +36,6 @@ def pack(
     end_id: int,
     window: int = 2048,
     mixture: Mapping[str, float] | None = None,
-    max_queues: int = 64,
 ) -> DataFrame:
     """One row per piece of a document; every token lies in one piece, and only the last window is not full.
 
@@ -43,8 +43,8 @@ def pack(
     little-endian 32-bit integers, ``doc_tokens``, and its ``sequence_id`` and ``offset`` there.
 
     ``mixture`` gives sources their share of every window. The other sources divide what is left in
-    proportion to their tokens, so by default every window mirrors the corpus. The ``max_queues`` largest
-    of those get a queue each, and the rest share one. When a source runs out, the others fill its place.
+    proportion to their tokens, so by default every window mirrors the corpus, however many sources it
+    has. When a source runs out, the others fill its place.
 
     A document is its ids and then ``end_id``. A null text is empty, a null source is the source "", queues
     are in order of ``doc_id`` with nulls first, and a repeated row is packed each time.
@@ -52,17 +52,14 @@ def pack(
     mixture = dict(mixture or {})
     if window < 1 or any(share <= 0 for share in mixture.values()) or round(sum(mixture.values()), 9) > 1:
         raise ValueError("the window and all shares must be positive, and the shares add up to 1 at most")
-    tokenized, seen = Scratch(docs.sparkSession).keep_and_measure(
-        _tokenize(docs, tokenizer, end_id), F.expr("coalesce(sum(doc_tokens), 0) AS tokens")
-    )
-    sizes = _queue_sizes(tokenized, mixture, max_queues)
-    round_robin = _round_robin({**sizes, None: seen["tokens"] - sum(sizes.values())}, mixture, window)
-
-    listed_at = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("source"))
-    queue = F.pmod(listed_at - 1, F.lit(len(sizes) + 1))
-    queued = tokenized.select(queue.alias("queue"), "doc_id", "checksum", "row", "doc_tokens")
-    places = scan(queued, ["queue"], ["doc_id", "checksum", "row"], end=running_sum("doc_tokens"))
-    placed = tokenized.select("row", "doc_id", "ids").join(places.select("row", "queue", "doc_tokens", "end"), "row")
+    scratch = Scratch(docs.sparkSession)
+    tokenized = scratch.keep(_tokenize(docs, tokenizer, end_id))
+    sources, round_robin = _queues(tokenized, mixture, window, scratch)
+
+    queued = tokenized.select("source", "doc_id", "checksum", "row", "doc_tokens")
+    places = scan(queued, ["source"], ["doc_id", "checksum", "row"], end=running_sum("doc_tokens"))
+    places = lookup(places, sources, "source", "inner").select("row", "doc_tokens", "end", "queue", "leaf", "path")
+    placed = tokenized.select("row", "doc_id", "ids").join(places, "row")
     return map_batches(placed, partial(_cut_pieces, round_robin, tokenizer.id_type), _PIECE)
 
 
@@ -101,26 +98,30 @@ def _tokenize(docs: DataFrame, tokenizer: ByteLevelTokenizer, end_id: int) -> Da
     return tokenized.withColumns({"checksum": F.xxhash64("ids"), "row": F.monotonically_increasing_id()})
 
 
-def _queue_sizes(tokenized: DataFrame, mixture: Mapping[str, float], max_queues: int) -> dict[str, int]:
-    """The tokens of each source that gets a queue of its own, largest first."""
-    totals = tokenized.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    named_first = totals.orderBy(~F.col("source").isin(*mixture), F.desc("tokens"), "source")
-    chosen = named_first.limit(len(mixture) + max_queues)
-    return dict(sorted(chosen.collect(), key=lambda total: (-total.tokens, total.source)))
-
-
-def _round_robin(sizes: Mapping[str | None, int], mixture: Mapping[str, float], window: int) -> RoundRobin:
+def _queues(
+    tokenized: DataFrame, mixture: Mapping[str, float], window: int, scratch: Scratch
+) -> tuple[DataFrame, RoundRobin]:
+    """Each source's ``queue``, ``leaf`` and ``path``. Those of the mixture have a queue each, and the others a tree."""
+    queue = F.pmod(F.array_position(F.lit(list(mixture)).cast("array<string>"), F.col("source")) - 1, len(mixture) + 1)
+    sizes = ", ".join(f"coalesce(sum(tokens) FILTER (WHERE queue = {each}), 0)" for each in range(len(mixture) + 1))
+    totals = scratch.keep(tokenized.groupBy("source", queue.alias("queue")).agg(F.sum("doc_tokens").alias("tokens")))
+    sizes, count = totals.selectExpr(f"array({sizes})", "count(*)").first()
+
+    numbered = scan(totals, ["queue"], ["source"], so_far=running_sum("1L")).selectExpr("*", "so_far - 1 AS leaf")
+    nodes = f"transform(sequence(0, {max(count - 1, 0).bit_length()}), level -> shiftright(leaf, level))"
+    steps, node = numbered.selectExpr("*", f"posexplode({nodes}) AS (level, node)"), ["queue", "level", "node"]
+    steps = lookup(steps, steps.groupBy(node).agg(F.sum("tokens").alias("size")), node, "inner")
+    path = F.expr("sort_array(collect_list(size)) AS path")
     # Sources that the mixture leaves no room for still have to be packed: their tiny weight puts them last.
-    left_over = max(1 - sum(mixture.values()), 1e-12)
-    other_tokens = sum(size for source, size in sizes.items() if source not in mixture)
-    weights = [mixture.get(source, left_over * size / max(other_tokens, 1)) for source, size in sizes.items()]
-    return RoundRobin.over(list(sizes.values()), weights, window)
+    weights = [*mixture.values(), max(1 - sum(mixture.values()), 1e-12)]
+    return scratch.keep(steps.groupBy("source", "queue", "leaf").agg(path)), RoundRobin.over(sizes, weights, window)
 
 
 def _cut_pieces(round_robin: RoundRobin, id_type: np.dtype, batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _ID_BLOCK_BYTES, "ids"):
         queues, doc_tokens, ends = (block[name].to_numpy() for name in ("queue", "doc_tokens", "end"))
-        pieces = np.hstack(list(round_robin.cut(queues, ends - doc_tokens, doc_tokens)))
+        paths = Paths.of(block["leaf"].to_numpy(), block["path"].flatten().to_numpy().reshape(len(block), -1))
+        pieces = np.hstack(list(round_robin.cut(queues, ends - doc_tokens, doc_tokens, paths)))
         docs, starts, lengths, sequences, offsets = pieces[:, np.argsort(pieces[0], kind="stable")]
         ids = flat_bytes(block["ids"])[0].view(id_type).astype(ID_TYPE)
         yield pa.record_batch(
