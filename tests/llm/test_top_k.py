@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import sql_rows
 from tests.support import frame, rows
 from tiffin.llm import queries
-from tiffin.llm.top_k import quantize, top_k
+from tiffin.llm.top_k import _ShardSearch, quantize, top_k
 from tiffin.sql_specs import sql_spec
 
 
@@ -44,6 +44,30 @@ def test_scores_beyond_floating_point_stay_exact(spark):
     assert rows(top_k(vectors(spark, records), vectors(spark, records), 1)) == by_sorting(records, records, 1)
 
 
+def test_only_the_score_of_a_real_candidate_can_overflow(spark):
+    records = [(1, [2_560_000_000, 0]), (2, [64, 1]), (3, [-3, 2])]
+    assert rows(top_k(vectors(spark, records), vectors(spark, records), 2)) == by_sorting(records, records, 2)
+    with pytest.raises(Exception, match="62 bits"):
+        top_k(vectors(spark, records), vectors(spark, records), 2, skip_own_id=False)
+
+
+def test_the_cutoff_spares_most_products_after_the_first_phase(spark, monkeypatch):
+    first, later = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    class Counting(_ShardSearch):
+        def _score_lists(self, block, shard, cutoffs):
+            for queries, ids, partial in super()._score_lists(block, shard, cutoffs):
+                (later if "cutoff" in block.column_names else first).add(len(queries) * len(ids))
+                yield queries, ids, partial
+
+    draw = random.Random(0)
+    records = [(n, [draw.randint(-9, 9) * (1 + n % 13) for _ in range(8)]) for n in range(2000)]
+    monkeypatch.setattr(_ShardSearch, "over", Counting.over)
+    found = top_k(vectors(spark, records[:40]), vectors(spark, records), 5, shard_rows=100)
+    assert rows(found) == by_sorting(records[:40], records, 5)
+    assert first.value == 40 * 2000 and later.value < first.value / 5
+
+
 def test_unusable_and_repeated_rows(spark):
     bad = [None, [0.5, None], [math.nan, 0.0], [math.inf, 0.0], [-math.inf, 0.0]]
     records = [(1, [0.5, -0.01]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (None, [1.0, 1.0]), *enumerate(bad, 3)]

@@ -4,9 +4,11 @@ The dimensions are divided among several *lists*, and a score is the sum of one
 Queries in blocks meet candidates in shards, so a task holds one block and one shard of bounded size.
 
 1. Each shard scores the leaders of its lists in full and reports its best. The k-th best that is gathered
-   for a query is a real score, so the true k-th is no lower: it is a safe cutoff.
-2. The cutoff travels with its query to every shard. Whatever reaches it has at least ``cutoff / lists``
-   in some list, so the entries at or above that uniform threshold are sufficient.
+   for a query is a real score, so the true k-th is no lower: it is a safe cutoff. The shard also reports
+   a bound on all its scores, since what leads no list has at most the last leader's score in each.
+2. The cutoff travels with its query only to the shards whose bound reaches it, and there meets only the
+   candidates that are long enough. Whatever reaches it has at least ``cutoff / lists`` in some list, so
+   the entries at or above that uniform threshold are sufficient.
 3. Their missing partial scores are resolved, in the shard that holds them, and the exact scores are ranked.
 """
 
@@ -18,8 +20,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tiffin.llm.ragged import expand
 from tiffin.llm.tasks import ship_package
@@ -27,7 +30,7 @@ from tiffin.storage.scratch import Scratch
 
 _SCORES_PER_STEP = 1 << 21
 _BELOW_ALL_SCORES = -(1 << 62)
-_ENTRY = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_ENTRY = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "bound": pa.int64()})
 
 
 def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
@@ -53,7 +56,8 @@ def top_k(
 
     Both sides have ``vec_id`` and an integer ``vector``. Ties go to the smaller id. A shorter vector is
     filled up with zeros, a repeated id counts once with its greatest vector, and rows with a null anywhere
-    take no part. Scores too large for 62 bits are an error. The last three arguments change only the cost.
+    take no part. A score whose terms add up beyond 62 bits is an error.
+    The last three arguments change only the cost.
     """
     if min(k, lists, block_rows, shard_rows) < 1:
         raise ValueError("k, lists, block_rows and shard_rows must be positive")
@@ -61,22 +65,27 @@ def top_k(
     scratch = Scratch(queries.sparkSession)
     queries, blocks = _dealt(queries, "block", block_rows, scratch)
     candidates, shards = _dealt(candidates, "shard", shard_rows, scratch)
-    # Hashing spreads a query's best over the shards, so a few from each make a tight cutoff.
-    search = _ShardSearch(k, min(k, math.ceil(2 * k / shards)), lists, skip_own_id)
-
-    def ranked(asked: DataFrame, phase: Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]) -> DataFrame:
-        left = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        right = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        entries = left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard")).applyInArrow(
-            lambda block, shard: pa.Table.from_batches(phase(block, shard), _ENTRY),
-            "query_id bigint, vec_id bigint, score bigint",
+    search = _ShardSearch.over(shards, k, lists, skip_own_id)
+
+    def ranked(asked: DataFrame, offered: DataFrame, phase: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+        entries = asked.groupBy("block", "shard").cogroup(offered.groupBy("block", "shard")).applyInArrow(
+            lambda block, shard: pa.Table.from_batches(phase(block, shard), _ENTRY), from_arrow_schema(_ENTRY)
         )
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return entries.withColumn("rank", F.row_number().over(best_first))
+        return scratch.keep(entries).withColumn("rank", F.row_number().over(best_first))
 
     queries = queries.selectExpr("vec_id AS query_id", "vector AS query", "block")
-    cutoffs = ranked(queries, search.leaders).where(F.col("rank") == k).selectExpr("query_id", "score AS cutoff")
-    found = ranked(queries.join(cutoffs, "query_id", "left"), search.above_cutoff)
+    leaders = ranked(
+        queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))),
+        candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
+        search.leaders,
+    )
+    cutoffs = leaders.where(F.col("rank") == k).selectExpr("query_id", "score AS cutoff")
+    hopeful = leaders.join(cutoffs, "query_id", "left").where("cutoff IS NULL OR bound >= cutoff")
+    hopeful = hopeful.select("query_id", _part_of(shards).alias("shard"), "cutoff").distinct()
+    asked = scratch.keep(hopeful).join(queries, "query_id")
+    meetings = asked.selectExpr("block AS met", "shard").distinct()
+    found = ranked(asked, candidates.join(meetings, "shard").withColumnRenamed("met", "block"), search.above_cutoff)
     return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -88,7 +97,11 @@ def _dealt(vectors: DataFrame, part: str, rows_per_part: int, scratch: Scratch)
         usable.groupBy("vec_id").agg(F.max("vector").alias("vector")), F.count("*").alias("rows")
     )
     parts = max(math.ceil(seen["rows"] / rows_per_part), 1)
-    return kept.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
+    return kept.withColumn(part, _part_of(parts)), parts
+
+
+def _part_of(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -100,41 +113,61 @@ class _ShardSearch:
     lists: int
     skip_own_id: bool
 
+    @classmethod
+    def over(cls, shards: int, k: int, lists: int, skip_own_id: bool) -> _ShardSearch:
+        """Hashing spreads a query's best over the shards, so a few leaders from each make a tight cutoff."""
+        return cls(k, min(k, math.ceil(2 * k / shards)), lists, skip_own_id)
+
     def leaders(self, block: pa.Table, shard: pa.Table) -> Iterator[pa.RecordBatch]:
         """Phase one."""
-        depth = min(self.k + self.skip_own_id, len(shard))
-        for queries, partial in self._score_lists(block, shard):
+        for queries, ids, partial in self._score_lists(block, shard, np.full(len(block), _BELOW_ALL_SCORES)):
+            depth = min(self.k + self.skip_own_id, len(ids))
+            places = np.argpartition(partial, -depth, axis=2)[:, :, -depth:]
             leading = np.zeros(partial.shape[1:], bool)
-            for scores in partial:
-                np.put_along_axis(leading, np.argpartition(scores, -depth, axis=1)[:, -depth:], True, axis=1)
+            np.put_along_axis(leading, np.hstack(places), True, axis=1)
             asked, found = np.nonzero(leading)
-            yield self._best(queries, shard, asked, found, partial[:, asked, found].sum(axis=0), self.reported_leaders)
+            others = np.take_along_axis(partial, places[:, :, :1], axis=2)[:, :, 0].astype(object).sum(axis=0)
+            others = np.clip(others, _BELOW_ALL_SCORES, -_BELOW_ALL_SCORES).astype(np.int64)
+            scores = partial[:, asked, found].sum(axis=0)
+            entries = [queries["query_id"].to_numpy()[asked], ids[found], scores, np.maximum(scores, others[asked])]
+            yield self._best(np.array(entries), self.reported_leaders)
 
     def above_cutoff(self, block: pa.Table, shard: pa.Table) -> Iterator[pa.RecordBatch]:
         """Phases two and three. A query that gathered fewer than k scores has no cutoff."""
-        for queries, partial in self._score_lists(block, shard):
-            cutoffs = queries["cutoff"].fill_null(_BELOW_ALL_SCORES).to_numpy()
+        for queries, ids, partial in self._score_lists(block, shard, _cutoffs(block)):
+            cutoffs = _cutoffs(queries)
             thresholds = -(-cutoffs // self.lists)
             asked, found = np.nonzero((partial >= thresholds[:, None]).any(axis=0))
             scores = partial[:, asked, found].sum(axis=0)
-            reached = scores >= cutoffs[asked]
-            yield self._best(queries, shard, asked[reached], found[reached], scores[reached], self.k)
+            entries = np.array([queries["query_id"].to_numpy()[asked], ids[found], scores, scores])
+            yield self._best(entries[:, scores >= cutoffs[asked]], self.k)
 
-    def _score_lists(self, block: pa.Table, shard: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
-        """A few queries at a time, with their partial scores by list, query and candidate."""
+    def _score_lists(
+        self, block: pa.Table, shard: pa.Table, cutoffs: np.ndarray
+    ) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+        """A few queries at a time: the ids of the candidates long enough for their cutoffs, and the scores by list."""
         if not len(block) or not len(shard):
             return
         queries, candidates = _matrices(block["query"], shard["vector"])
-        parts = list(zip(*(np.array_split(side, self.lists, axis=1) for side in (queries, candidates)), strict=True))
+        query_norms, norms = (np.linalg.norm(side.astype(float), axis=1) for side in (queries, candidates))
+        greatest_score, longest_first = query_norms.max() * norms.max(), np.argsort(-norms)
+        # Floating point multiplies much faster, and is used where it is exact.
+        number = float if greatest_score < 2**52 else np.int64
+        queries, candidates = queries.astype(number), candidates[longest_first].astype(number)
+        query_ids, ids = block["query_id"].to_numpy(), shard["vec_id"].to_numpy()[longest_first]
+        least_norms = cutoffs / np.maximum(query_norms, 1) * (1 - 1e-9)
         step = max(_SCORES_PER_STEP // (len(shard) * self.lists), 1)
         for first in range(0, len(block), step):
-            partial = [asking[first : first + step] @ offered.T for asking, offered in parts]
-            yield block.slice(first, step), np.array(partial, np.int64)
-
-    def _best(
-        self, queries: pa.Table, shard: pa.Table, asked: np.ndarray, found: np.ndarray, scores: np.ndarray, count: int
-    ) -> pa.RecordBatch:
-        entries = np.array([queries["query_id"].to_numpy()[asked], shard["vec_id"].to_numpy()[found], scores])
+            some = slice(first, first + step)
+            enough = slice(np.count_nonzero(norms >= least_norms[some].min()))
+            if greatest_score >= -_BELOW_ALL_SCORES:
+                sizes = np.abs(queries[some].astype(float)) @ np.abs(candidates[enough].astype(float)).T
+                takes_part = (query_ids[some, None] != ids[enough]) | (not self.skip_own_id)
+                if (sizes[takes_part] >= -_BELOW_ALL_SCORES).any():
+                    raise OverflowError("an inner product of these vectors does not fit 62 bits")
+            yield block[some], ids[enough], _partial_scores(queries[some], candidates[enough], self.lists)
+
+    def _best(self, entries: np.ndarray, count: int) -> pa.RecordBatch:
         if self.skip_own_id:
             entries = entries[:, entries[0] != entries[1]]
         entries = entries[:, np.lexsort((entries[1], -entries[2], entries[0]))]
@@ -142,15 +175,21 @@ class _ShardSearch:
         return pa.record_batch(list(entries[:, places < count]), schema=_ENTRY)
 
 
+def _cutoffs(queries: pa.Table) -> np.ndarray:
+    return queries["cutoff"].fill_null(_BELOW_ALL_SCORES).to_numpy()
+
+
+def _partial_scores(queries: np.ndarray, candidates: np.ndarray, lists: int) -> np.ndarray:
+    parts = zip(*(np.array_split(side, lists, axis=1) for side in (queries, candidates)), strict=True)
+    return np.array([asking @ offered.T for asking, offered in parts], np.int64)
+
+
 def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """Vectors as rows of equal width, in floating point where that is exact, since it multiplies much faster."""
+    """Vectors as rows of equal width."""
     vectors = [side.combine_chunks() for side in sides]
     lengths = [side.value_lengths().to_numpy() for side in vectors]
     width = int(max(map(np.max, lengths)))
     matrices = [np.zeros((len(side), width), np.int64) for side in vectors]
     for matrix, side, sizes in zip(matrices, vectors, lengths, strict=True):
         matrix[expand(sizes)] = side.flatten().to_numpy()
-    greatest_score = math.prod(np.linalg.norm(matrix.astype(float), axis=1).max() for matrix in matrices)
-    if greatest_score >= -_BELOW_ALL_SCORES:
-        raise OverflowError("inner products of these vectors may not fit 62 bits")
-    return [matrix.astype(float if greatest_score < 2**52 else np.int64) for matrix in matrices]
+    return matrices
