@@ -36,7 +36,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in lines}
 
 
-def encode(docs: DataFrame, ranks: Ranks, common_bytes: int = 12 << 20, block_bytes: int = 8 << 20) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, common_bytes: int = 8 << 20, block_bytes: int = 4 << 20) -> DataFrame:
     """For each row: ``doc_id`` and the ``ids`` of its whole text, without special tokens. Null is empty.
 
     Words are the matches of ``BYTE_LEVEL_PATTERN``. One that has a rank is a token. In any other the
