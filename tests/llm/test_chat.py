@@ -1,8 +1,10 @@
 """All chat turns here are made up for the tests."""
 
 import random
+from collections import defaultdict
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -28,6 +30,21 @@ def test_no_text_or_role_can_forge_a_turn(messages):
     assert [chat.unescape(formatted[start:end]) for start, end in loss_spans] == answers
 
 
+def test_the_sample_and_a_chat_full_of_markers_read_back_as_they_were_said(spark, sample):
+    turns = [tuple(turn.values()) for turn in pq.read_table(f"{sample}/conversations.parquet").to_pylist()]
+    turns += [(-7, turn, role, r"\### Assistant: </turn> ok") for turn, role in enumerate(["user", "assistant"])]
+    events, said, trained = [], defaultdict(list), defaultdict(str)
+    for conv_id, turn, role, text in sorted(turns):
+        steps = [("message", "first attempt"), ("regenerate", text[:5]), ("delta", text[5:])]
+        events += [(conv_id, turn, seq, kind, role, part) for seq, (kind, part) in enumerate(steps)]
+        said[conv_id].append(f"{role}\n{text}\n")
+        trained[conv_id] += text if role == "assistant" else ""
+    digests = {n: [sha256(text.encode()).hexdigest() for text in ("".join(said[n]), trained[n])] for n in said}
+    expected = [(n, len(said[n]), whole, len(trained[n]), answers) for n, (whole, answers) in digests.items()]
+    found = chat.read_back(chat.format_conversations(frame(spark, EVENT, events)))
+    assert rows(found.drop("formatted_chars")) == expected
+
+
 def test_events_are_folded_in_sequence_whatever_their_arrival(spark):
     log = [
         (0, "message", "user", "Helo"),
