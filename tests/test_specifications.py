@@ -3,7 +3,7 @@
 import pytest
 
 from tests.scenario import Scenario, messy
-from tests.support import in_background, in_order, rows, run_sql
+from tests.support import at, in_background, in_order, rows, run_sql
 from tiffin.catalog import QUERIES
 from tiffin.sql_specs import sql_spec
 
@@ -67,7 +67,11 @@ def both_results(spark, name, folder, sources):
 
 @pytest.fixture(scope="module")
 def messy_results(request, spark, tmp_path_factory):
-    folder = messy(4).write(tmp_path_factory.mktemp("messy"))
+    scenario, before_payday = messy(4), at("2025-02-09 23:59:59.999999")
+    scenario.user("newcomer", saved=before_payday)
+    for rate, fetched in ((None, at("2025-02-02 23:59")), (4, before_payday)):
+        scenario.delivery("o1", "rated late", rate=rate, fetched=fetched)
+    folder = scenario.write(tmp_path_factory.mktemp("messy"))
     yield from in_background(request, lambda name: both_results(spark, name, folder, folder))
 
 

@@ -14,7 +14,7 @@ from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.documents import as_json
@@ -296,14 +296,11 @@ def store_records(warehouse: Warehouse, load: StagingLoad, batch: DataFrame, num
 
     def store(spec: TableSpec, records: DataFrame) -> Tally:
         table = warehouse.table(spec)
-        if records.isEmpty():
+        # Counting during the write would come before its shuffle, and count twice what a lost executor had done.
+        count, furthest = records.selectExpr("count(*)", f"max({position})").first()
+        if not count:
             table.ensure()
-            return Tally(records=0, furthest=None, written=Written())
-        # The tally rides on the aggregation that picks the latest versions, and needs no pass of its own.
-        latest, observation = spec.latest(records, F.expr("count(*) AS versions")), Observation()
-        tally = (F.expr("coalesce(sum(versions), 0) AS records"), F.expr(f"max({position}) AS furthest"))
-        written = table.upsert(latest.observe(observation, *tally), number)
-        return Tally(**observation.get, written=written)
+        return Tally(count, furthest, table.upsert(spec.latest(records), number) if count else Written())
 
     return concurrently(
         warehouse.spark,
