@@ -25,7 +25,7 @@ def rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_items(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of the product dimension: unusable order lines, and whole orders under position -1."""
-    return loaded_through(spark, folder, detail.PRODUCTS).read(tables.REJECTED_ITEMS)
+    return loaded_through(spark, folder, detail.PRODUCTS).read(tables.REJECTED_ITEMS).drop("update_ts")
 
 
 def rejected_payments(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.operators.joins import matching
 
-# The most keys that are brought to the driver.
+# The most keys that are ever collected.
 MOST_LISTED = 2000
 
 
