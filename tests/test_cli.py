@@ -7,10 +7,12 @@ import pytest
 
 from tests.scenario import Scenario, line, with_parents
 from tests.support import at, rows
+from tests.test_sources import DELIVERIES, service_of
 from tiffin import Warehouse, cli, tables
 from tiffin.catalog import STREAM_JOBS
 from tiffin.models.track_record import TrackRecordModel
 from tiffin.reports.products import WIDE_SALES
+from tiffin.streaming.orders import DELIVERY_MATCHES
 
 
 @pytest.fixture
@@ -96,6 +98,18 @@ def test_a_poll_asks_for_the_days_from_before_its_cursor(spark, tiffin, tmp_path
     assert rows(staged, "string(delivery_ts)") == [("2025-03-02 00:00:00",), ("2025-03-03 00:00:00",)]
 
 
+def test_a_job_on_two_sources_takes_its_deliveries_from_the_service(spark, tiffin, tmp_path, monkeypatch):
+    scenario, settings, warehouse = Scenario(), tmp_path / "settings.json", tmp_path / "warehouse"
+    scenario.order("o25", placed=at("2025-03-01 23:00"))
+    scenario.sources(spark)["order_docs"].write.parquet(str(tmp_path / "order_docs.parquet"))
+    # The address is made up, and nothing is sent anywhere.
+    settings.write_text(json.dumps({"courier": {"url": "https://couriers.example"}}))
+    monkeypatch.setattr(cli, "http_transport", lambda *_: service_of(DELIVERIES).transport)
+    tiffin("stream", tmp_path, warehouse, "delivery_matches", "--service", settings)
+    matches = Warehouse(spark, str(warehouse)).read(DELIVERY_MATCHES)
+    assert rows(matches, "order_key", "first_delivery_ts") == [("o25", at("2025-03-02"))]
+
+
 def test_an_export_of_restaurants_is_staged_with_their_names(spark, tiffin, tmp_path):
     export, warehouse = tmp_path / "restaurants.jsonl", tmp_path / "warehouse"
     export.write_text('{"_id": "r1", "update_ts": "2025-03-01 10:00:00", "name": "Canteen", "menu": [{}, {}]}')
