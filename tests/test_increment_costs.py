@@ -1,6 +1,6 @@
 """What a small batch reads and writes must not grow with the history behind it."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -11,11 +11,12 @@ from tests.scenario import NOON, Scenario, item, line
 from tests.support import rows, rows_scanned
 from tiffin import Partitioning, Warehouse, refresh_changed, run_detail, run_staging, run_warehouse, tables
 from tiffin.operators.keys import with_ids
+from tiffin.operators.pushdown import MOST_LISTED
 from tiffin.plans import detail
 from tiffin.plans.integrity import verify_keys
 from tiffin.session import concurrently
 from tiffin.storage.scratch import Scratch
-from tiffin.storage.table import TableSpec
+from tiffin.storage.table import TableSpec, Written
 
 ORDERS_A_DAY = 400
 THINGS = TableSpec("layer", "things", "id bigint, key string, day date", ("key",), dated_by="day")
@@ -78,8 +79,38 @@ def test_an_increment_costs_the_same_after_ten_times_the_history(costs, step):
 
 def test_issuing_ids_reads_none_of_those_issued_before(spark, warehouse, tmp_path):
     def issue(first, end):
-        things = spark.range(first, end).selectExpr("md5(string(id)) AS key")
-        return with_ids(things, warehouse, THINGS, Scratch(spark))
+        return with_ids(things(spark, first, end).select("key"), warehouse, THINGS, Scratch(spark))
 
     issue(0, 100_000)
     assert rows_scanned(spark, tmp_path / "log", lambda: issue(100_000, 100_020)) < 100
+
+
+def things(spark, first, end, day="date_add(DATE '2025-01-01', int(id DIV 1000))"):
+    return spark.range(first, end).selectExpr("id", "md5(string(id)) AS key", f"{day} AS day")
+
+
+def partitions_read(found):
+    return sorted({Path(file).parent.name.partition("=")[2] for file in found.inputFiles()})
+
+
+def test_too_many_keys_to_list_fetch_whole_rows_only_where_they_lie(spark, warehouse):
+    table = warehouse.table(THINGS)
+    table.upsert(things(spark, 0, 20_000))
+    unknown = things(spark, 20_000, 20_001 + MOST_LISTED)
+    found = table.rows_for(unknown.union(things(spark, 19_500, 20_000)).union(things(spark, 3000, 3001)).select("key"))
+    assert rows(found, "id") == [(3000,), *((n,) for n in range(19_500, 20_000))]
+    assert partitions_read(found) == ["2025-01-04", "2025-01-20"]
+    assert partitions_read(table.rows_for(unknown.select("key"))) == []
+
+
+def test_a_large_batch_still_finds_redated_undated_and_deleted_rows(spark, warehouse):
+    table, end = warehouse.table(THINGS), 4010 + MOST_LISTED
+    table.upsert(things(spark, 0, 4000).union(things(spark, 4000, 4010, "date(NULL)")))
+    table.restate(things(spark, 0, 0), things(spark, 3000, 4000).select("key"))
+    batch = things(spark, 2990, end, "DATE '2026-01-01'")
+    assert table.history_for(batch.select("key")).count() == 1020
+    assert table.upsert(batch) == Written(inserted=1000 + MOST_LISTED, updated=20)
+    assert rows(table.read().where("id >= 2000").groupBy("day").count()) == [
+        (date(2025, 1, 3), 990),
+        (date(2026, 1, 1), end - 2990),
+    ]

@@ -20,12 +20,16 @@ MOST_LISTED = 2000
 
 @dataclass(frozen=True)
 class KeySearch:
-    """A search for ``keys``. All rows that agree with one satisfy ``predicate``, and no others if it ``is_exact``."""
+    """A search for ``keys``. All rows that agree with one satisfy ``predicate``, and no others if it ``is_exact``.
+
+    Unless it ``lists_keys``, the predicate is only a range, which rules out little where keys are scattered.
+    """
 
     keys: DataFrame
     predicate: str
     is_exact: bool
     places: frozenset[str]
+    lists_keys: bool = True
 
     @classmethod
     def of(cls, keys: DataFrame, places: Sequence[str] = (), most_listed: int = MOST_LISTED) -> KeySearch:
@@ -46,7 +50,7 @@ class KeySearch:
             for name, both in zip(types, summary)
             for sign, end in zip((">=", "<="), both, strict=True)
         )
-        return cls(keys, " AND ".join(bounds), False, frozenset().union(*summary[len(types) :]))
+        return cls(keys, " AND ".join(bounds), False, frozenset().union(*summary[len(types) :]), lists_keys=False)
 
     @property
     def is_empty(self) -> bool:

@@ -246,9 +246,19 @@ class Table:
         tells_date, tells_range = self.spec.is_dated_by(keys.columns), self.spec.key[0] in keys.columns
         known = [place for place, is_told in zip(self._places(pointer), (tells_date, tells_range)) if is_told]
         search = KeySearch.of(keys, known)
-        untold = (name for name in pointer.partitions if not (tells_range if is_key_range(name) else tells_date))
+        untold = [name for name in pointer.partitions if not (tells_range if is_key_range(name) else tells_date)]
+        if len(untold) > 1 and not search.lists_keys:
+            untold = self._holders(pointer, untold, search)
         return search.among(self._scan(pointer, () if search.is_empty else search.places.union(untold)))
 
+    def _holders(self, pointer: _Pointer, names: Iterable[str], search: KeySearch) -> list[str]:
+        """Which of some partitions hold a wanted row, by their keys and dates alone.
+
+        Files cannot skip rows for keys that are too many to list. This spares reading and joining all of them whole.
+        """
+        places = self._scan(pointer, names).select(*search.keys.columns, self._partition_name(pointer).alias(_PARTITION))
+        return search.among(places).agg(F.collect_set(_PARTITION)).first()[0]
+
     def _write(self, batch: DataFrame, scope: Scope | None, load: int, is_new: bool = False) -> Written:
         pointer, spec = self._pointer(), self.spec
         batch, load = conform(batch, pointer.layout, spec.defaults), max(load, pointer.load + 1)
