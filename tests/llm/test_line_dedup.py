@@ -1,3 +1,4 @@
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -42,8 +43,11 @@ def test_smallest_sample_equals_comparing_all_pairs(spark, data_dir):
     assert any(removed for *_, removed in expected)
 
 
-def test_chains_near_misses_and_a_crowd_over_many_cells(spark, monkeypatch):
+@pytest.mark.parametrize("most_hot_keys", [0, 5, 1000])
+def test_chains_near_misses_and_a_crowd_over_many_cells(spark, monkeypatch, most_hot_keys):
     monkeypatch.setattr(line_dedup, "_KEYS_PER_CELL", 500)
+    monkeypatch.setattr(line_dedup, "_SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(line_dedup, "_MOST_HOT_KEYS", most_hot_keys)
     footer, short, ribbon = prose("footer", 30), prose("short", 6), prose("ribbon", 200)
     texts = {
         n: f"{footer} page {n}\n{short} {prose(n, 1)}\n\n{ribbon[12 * n : 12 * n + 200]}\n{prose(n, 20)}"
@@ -54,6 +58,32 @@ def test_chains_near_misses_and_a_crowd_over_many_cells(spark, monkeypatch):
     assert expected[0][3] == [] and {0, 3} <= set(expected[50][3])
 
 
+def test_a_footer_in_a_third_of_all_lines_floods_no_cell(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_KEYS_PER_CELL", 50)
+    monkeypatch.setattr(line_dedup, "_SAMPLE_SHARE", 0.5)
+    line = f"IF(id % 3 = 0, concat('{prose('footer', 30)} ', id), sha2(string(id), 256)) AS line"
+    lines = spark.range(0, 960, 1, 40).selectExpr("id AS node", line)
+    cells = line_dedup._cells(lines, 960, MinHash(bands=1))
+    sizes = [size for _, size in rows(cells.selectExpr("cell", "explode(keys)").groupBy("cell").count())]
+    assert sum(sizes) == 960 and max(sizes) < 80
+
+
+def test_many_long_near_copies_are_compared_in_bounded_memory(spark):
+    class Watched(MinHash):
+        def shared_shingles(self, lines):
+            tracemalloc.start()
+            shared = MinHash.shared_shingles(self, lines)
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            assert peak < 200e6, f"{len(lines)} lines took {peak} bytes"
+            return shared
+
+    long = prose(0, 20_000)
+    docs = documents(spark, [(n, f"{long} {n}") for n in range(64)])
+    removed = rows(dedup_lines(docs, Watched()), "doc_id", "removed_lines")
+    assert removed == [(0, []), *((n, [0]) for n in range(1, 64))]
+
+
 def test_copies_that_are_read_by_different_tasks_and_out_of_order(spark):
     footer = prose("footer", 20)
     texts = {n: f"ok\n{footer}\n{prose(n % 30, 9)}\n{footer} {n % 4}\n{n % 7}" for n in reversed(range(60))}

@@ -27,15 +27,16 @@ from tiffin.storage.scratch import Scratch
 Matcher = Callable[[pa.RecordBatch, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
-def cluster_buckets(members: DataFrame, matcher: Matcher, slice_size: int) -> DataFrame:
+def cluster_buckets(members: DataFrame, matcher: Matcher, slice_size: int, weight: str = "1") -> DataFrame:
     """Each ``node`` that is connected to a lesser one, with the least of its component as ``parent``.
 
     ``members`` is unique on the integers ``bucket`` and ``node``, and has whatever else ``matcher``
-    reads. It is read several times. A slice holds ``slice_size`` members on average at most.
+    reads. It is read several times. ``weight`` is SQL for the room that a member takes, and the members of a
+    slice weigh ``slice_size`` on average at most.
     """
     carried = [name for name in members.columns if name != "bucket"]
     with Scratch(members.sparkSession) as scratch:
-        sizes = members.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {slice_size}) AS slices"))
+        sizes = members.groupBy("bucket").agg(F.expr(f"ceil(sum({weight}) / {slice_size}) AS slices"))
         crowded, seen = scratch.keep_and_measure(sizes.where("slices > 1"), F.count("*").alias("buckets"))
         sliced = lookup(members, crowded, "bucket").selectExpr(
             "xxhash64(bucket, pmod(xxhash64(bucket, node), coalesce(slices, 1))) AS tile", "node AS parent", *carried
@@ -46,16 +47,16 @@ def cluster_buckets(members: DataFrame, matcher: Matcher, slice_size: int) -> Da
 
         crowds = lookup(lookup(members, crowded, "bucket", "inner"), forest, "node")
         crowds = scratch.keep(crowds.withColumn("parent", F.coalesce("parent", "node")))
-        divided, seen = scratch.keep_and_measure(_divided(crowds, slice_size), F.count("*").alias("buckets"))
+        divided, seen = scratch.keep_and_measure(_divided(crowds, slice_size, weight), F.count("*").alias("buckets"))
         if not seen["buckets"]:
             return forest
         tiles = _stray_tiles(lookup(crowds, divided, "bucket", "inner")).select("tile", "parent", *carried)
         return union_find(_match_tiles(tiles, matcher).union(forest))
 
 
-def _divided(crowds: DataFrame, slice_size: int) -> DataFrame:
+def _divided(crowds: DataFrame, slice_size: int, weight: str) -> DataFrame:
     """The buckets that hold several components: the ``main`` one, and how many slices it and the strays fill."""
-    components = crowds.groupBy("bucket", "parent").agg(F.count("*").alias("size"))
+    components = crowds.groupBy("bucket", "parent").agg(F.expr(f"sum({weight}) AS size"))
     buckets = components.groupBy("bucket").agg(F.expr("max(struct(size, parent)) AS main"), F.sum("size").alias("size"))
     return buckets.where("size > main.size").selectExpr(
         "bucket",

@@ -14,7 +14,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.buckets import cluster_buckets
@@ -29,9 +29,15 @@ _LINE = "line string, first struct<document: struct<doc_id: bigint, version: big
 _DEDUPLICATED = "doc_id bigint, text string, n_lines bigint, removed_lines array<int>"
 
 _BLOCK_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 20
 _KEYS_PER_CELL = 1 << 18
-# A block sends at most so many lines of one key to the key's cell, so a crowded key cannot flood it.
+_CELLS_PER_TASK = 4
+# A key is hot from about 8,000 lines on. The list of hot keys that every task gets takes 2 MB at most.
+_SAMPLE_SHARE = 1 / 256
+_HOT_IN_SAMPLE = 32
+_MOST_HOT_KEYS = 1 << 18
 _CROWD = 8
+_MEETINGS_OF_A_CROWD = 4
 
 
 def dedup_lines(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, slice_size: int = 256) -> DataFrame:
@@ -40,7 +46,8 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, slice_size:
     Lines end at "\\n". Of each component of similar lines the one with the least ``doc_id`` stays, nulls
     first, then the earliest in its document. Lines too short for a shingle match only when equal, and
     blank lines always stay. A null text stays null and has no lines. Rows equal in id and text are one
-    document, and each gets its result.
+    document, and each gets its result. Lines of any length are compared whole, in slices of about
+    ``slice_size`` lines or 1 MB, whichever is less, so memory follows the longest line and not their number.
     """
     document = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"))
     texts = docs.select(document.alias("document"), "text")
@@ -51,9 +58,9 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, slice_size:
         lines, seen = scratch.keep_and_measure(listed, F.count("*").alias("lines"))
         shared = scratch.keep(_shared_buckets(lines.where(has_shingle), seen["lines"], minhash))
         proposed = scratch.keep(lines.join(shared, "node", "left").where(F.isnotnull("buckets") | ~has_shingle))
-        distinct = scratch.keep(_combine_equal(proposed))
-        members = distinct.select(F.explode("buckets").alias("bucket"), "node", "line")
-        winners = _winners(distinct, cluster_buckets(members, minhash.match, slice_size))
+        distinct = scratch.keep(_combine_equal(proposed).withColumn("weight", _weight(slice_size)))
+        members = distinct.select(F.explode("buckets").alias("bucket"), "node", "line", "weight")
+        winners = _winners(distinct, cluster_buckets(members, minhash.match, slice_size, "weight"))
         kept = materialize(_kept_numbers(lines, proposed, winners))
     decided = texts.join(kept, "document", "left").select("document.doc_id", "text", "kept")
     return map_batches(decided, _remove_lines, _DEDUPLICATED)
@@ -122,60 +129,81 @@ def _kept_numbers(lines: DataFrame, proposed: DataFrame, winners: DataFrame) ->
     )
 
 
+def _weight(slice_size: int) -> Column:
+    """The room that a ``line`` takes in a slice: more than 1 if it is long, but never so much that it stays alone."""
+    by_bytes = F.ceil(F.octet_length("line") / _SLICE_BYTES * slice_size)
+    return F.least(by_bytes, F.lit(math.ceil(slice_size / 2)))
+
+
 def _shared_buckets(lines: DataFrame, count: int, minhash: MinHash) -> DataFrame:
     """Each ``node`` that shares a band key with another, and its ``buckets``.
 
-    Nearly all keys are unique, so they travel in arrays, by ranges of keys called cells, and only the
-    shared ones ever become rows. The number of cells grows with the corpus.
+    Nearly all keys are unique, so they travel in arrays and only the shared ones ever become rows.
     """
+    members = _cells(lines, count, minhash).groupBy("cell").applyInArrow(_shared_keys, "bucket bigint, node bigint")
+    # A node has one row per band at most, spread over the cells, so gathering before the shuffle saves little.
+    return members.repartition("node").distinct().groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+
+
+def _cells(lines: DataFrame, count: int, minhash: MinHash) -> DataFrame:
+    """The band ``keys`` of ``count`` lines and their ``nodes``, by ``cell``. More lines make more cells and tasks."""
     cells = max(math.ceil(count * minhash.bands / _KEYS_PER_CELL), 1)
+    tasks = max(math.ceil(cells / _CELLS_PER_TASK), min(cells, lines.sparkSession.sparkContext.defaultParallelism))
     keys = map_batches(
         lines.select("node", "line"),
-        partial(_deal_keys, minhash, cells),
-        "cell bigint, keys array<bigint>, nodes array<bigint>",
+        partial(_deal_keys, minhash, cells, _hot_keys(lines, minhash)),
+        "cell int, keys array<bigint>, nodes array<bigint>",
     )
-    members = keys.groupBy("cell").applyInArrow(lambda cell: _shared_keys(cell, cells), "bucket bigint, node bigint")
-    # A node has one row per band at most, spread over the cells, so gathering before the shuffle saves little.
-    return members.repartition("node").distinct().groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    return keys.repartition(tasks, "cell")
+
+
+def _hot_keys(lines: DataFrame, minhash: MinHash) -> np.ndarray:
+    """The keys that would flood a cell, by a sample. They decide which way a key travels, never what is found."""
+    sample = lines.select("line").sample(_SAMPLE_SHARE, seed=0)
+    counts = map_batches(sample, partial(_list_keys, minhash), "key bigint").groupBy("key").count()
+    hottest = counts.where(F.col("count") >= _HOT_IN_SAMPLE).orderBy(F.desc("count"), "key").limit(_MOST_HOT_KEYS)
+    return np.array([row.key for row in hottest.collect()], np.int64)
+
+
+def _list_keys(minhash: MinHash, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, _BLOCK_BYTES, "line"):
+        yield pa.record_batch({"key": minhash.band_keys(block["line"].to_pylist()).ravel()})
 
 
-def _deal_keys(minhash: MinHash, cells: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Send each key to its own cell. Beyond a crowd, a key is known to be shared, and its lines go anywhere."""
+def _deal_keys(minhash: MinHash, cells: int, hot_keys: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Send each key to its own cell. Hot keys are known to be shared, so a block sends them to any negative cell."""
     for block in text_blocks(batches, _BLOCK_BYTES, "line"):
         keys = minhash.band_keys(block["line"].to_pylist()).ravel()
         nodes = np.repeat(block["node"].to_numpy(), minhash.bands)
-        targets, crowded = keys % cells, _repeated(keys, _CROWD + 1)
-        surplus = crowded[_CROWD:][keys[crowded[_CROWD:]] == keys[crowded[:-_CROWD]]]
-        targets[surplus] = _scrambled(nodes[surplus]) % cells
+        targets = np.where(pc.is_in(keys, pa.array(hot_keys)), ~(_scrambled(nodes[:1]) % cells), keys % cells)
         targets, order = np.divmod(np.sort(targets * len(keys) + np.arange(len(keys))), len(keys))
         bounds = run_bounds(targets)
         arrays = (pa.ListArray.from_arrays(bounds, values[order]) for values in (keys, nodes))
-        yield pa.record_batch([targets[bounds[:-1]], *arrays], names=["cell", "keys", "nodes"])
+        yield pa.record_batch([targets[bounds[:-1]].astype(np.int32), *arrays], names=["cell", "keys", "nodes"])
 
 
-def _repeated(keys: np.ndarray, times: int) -> np.ndarray:
-    """Where the keys lie that occur at least so many ``times``, in order of key."""
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    """Where the keys lie that occur more than once, in order of key."""
     ordered = np.sort(keys)
-    frequent = ordered[times - 1 :][ordered[times - 1 :] == ordered[: 1 - times]]
-    places = np.flatnonzero(pc.is_in(keys, pa.array(frequent)))
+    places = np.flatnonzero(pc.is_in(keys, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])))
     return places[np.argsort(keys[places], kind="stable")]
 
 
-def _shared_keys(cell: pa.Table, cells: int) -> pa.Table:
+def _shared_keys(cell: pa.Table) -> pa.Table:
     """The lines of a cell whose key is shared.
 
     Similar lines meet in many bands. A bucket that is here in full is therefore renamed after its members,
-    which makes all those meetings one.
+    which makes all those meetings one. A crowd keeps a few, because it takes different slicings to unite it.
     """
     keys, nodes = (cell[name].combine_chunks().flatten().to_numpy() for name in ("keys", "nodes"))
-    surplus = keys % cells != cell["cell"][0].as_py()
-    own = np.flatnonzero(~surplus)
-    shared = own[_repeated(keys[own], 2)]
+    if cell["cell"][0].as_py() < 0:
+        return pa.table({"bucket": keys, "node": nodes})
+    shared = _repeated(keys)
     buckets, firsts, sizes = np.unique(keys[shared], return_index=True, return_counts=True)
-    buckets = np.where(sizes < _CROWD, np.add.reduceat(_scrambled(nodes[shared]), firsts), buckets)
-    members = {"bucket": (np.repeat(buckets, sizes), keys[surplus]), "node": (nodes[shared], nodes[surplus])}
-    return pa.table({name: np.concatenate(parts) for name, parts in members.items()})
+    meetings = np.where(sizes < _CROWD, 0, _scrambled(buckets) % _MEETINGS_OF_A_CROWD)
+    buckets = np.add.reduceat(_scrambled(nodes[shared] + 1), firsts) + meetings
+    return pa.table({"bucket": np.repeat(buckets, sizes), "node": nodes[shared]})
 
 
-def _scrambled(nodes: np.ndarray) -> np.ndarray:
-    return mix(nodes.astype(np.uint64)).view(np.int64)
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    return mix(numbers.astype(np.uint64)).view(np.int64)
