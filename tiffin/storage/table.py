@@ -256,7 +256,8 @@ class Table:
 
         Files cannot skip rows for keys that are too many to list. This spares reading and joining all of them whole.
         """
-        places = self._scan(pointer, names).select(*search.keys.columns, self._partition_name(pointer).alias(_PARTITION))
+        partition = self._partition_name(pointer).alias(_PARTITION)
+        places = self._scan(pointer, names).select(*search.keys.columns, partition)
         return search.among(places).agg(F.collect_set(_PARTITION)).first()[0]
 
     def _write(self, batch: DataFrame, scope: Scope | None, load: int, is_new: bool = False) -> Written:
