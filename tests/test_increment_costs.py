@@ -114,3 +114,34 @@ def test_a_large_batch_still_finds_redated_undated_and_deleted_rows(spark, wareh
         (date(2025, 1, 3), 990),
         (date(2026, 1, 1), end - 2990),
     ]
+
+
+def test_many_recent_keys_and_a_few_others_cost_the_same_after_ten_times_the_history(spark, tmp_path):
+    def scanned(days):
+        end = days * 3000
+        table = Warehouse(spark, str(tmp_path / f"{days} days")).table(THINGS)
+        table.upsert(things(spark, 0, end, "date_add(DATE '2025-01-01', int(id DIV 3000))"))
+        wanted, found = things(spark, end - 5000, end + 50).union(things(spark, 7, 8)).select("key"), []
+        cost = rows_scanned(spark, tmp_path / f"log{days}", lambda: found.extend(rows(table.rows_for(wanted), "id")))
+        assert found == [(7,), *((n,) for n in range(end - 5000, end))]
+        return cost
+
+    short, long = scanned(6), scanned(60)
+    assert 0 < long <= 1.2 * short
+
+
+def test_keys_of_every_age_are_all_found_however_often_they_are_asked_for(spark, warehouse):
+    table = warehouse.table(THINGS)
+    table.upsert(things(spark, 0, 40_000))
+    table.upsert(things(spark, 0, 3, "DATE '9999-12-31'").union(things(spark, 3, 6, "date(NULL)")))
+    table.restate(things(spark, 0, 0), things(spark, 6, 9).select("key"))
+    wanted = things(spark, 0, 50_000).where("id % 3 = 0").select("key")
+    wanted = wanted.union(wanted).union(wanted.selectExpr("string(NULL)"))
+    assert rows(table.rows_for(wanted), "id") == [(n,) for n in range(0, 40_000, 3) if n != 6]
+
+
+def test_a_large_search_of_history_shows_a_key_that_was_wrongly_stored_twice(spark, warehouse):
+    table = warehouse.table(THINGS)
+    table.upsert(things(spark, 0, 12_000))
+    table.append(things(spark, 0, 3000, "DATE '2026-01-01'"))
+    assert table.history_for(things(spark, 0, 3000).select("key")).count() == 6000

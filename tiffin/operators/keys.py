@@ -71,7 +71,8 @@ def assign_ids(
 
 def _owners(claims: DataFrame, registry: Table) -> DataFrame:
     """Each claimed id with the ``owner`` that gets it, whether it ``is_new``, and whether it ``is_contested``."""
-    holders = registry.rows_for(claims.select("id")).selectExpr("id", "owner", "false AS is_new")
+    # Most claims are new, so a search that hopes to end early would only take more steps.
+    holders = registry.history_for(claims.select("id")).selectExpr("id", "owner", "false AS is_new")
     return (
         holders.union(claims.selectExpr("id", "owner", "true"))
         .groupBy("id")

@@ -41,6 +41,8 @@ Scope = Column | DataFrame
 
 _DATA, _JOURNAL = "data", "journal"
 _PARTITION, _FORMER_PARTITION = "part", "_former_part"
+# A search that can end early starts with this many partitions, and takes this many times more at each step.
+_FIRST_STEP, _STEP_GROWTH = 2, 8
 
 
 @dataclass(frozen=True)
@@ -149,11 +151,14 @@ class Table:
         return _present(self._scan(pointer, sorted(dates)[-1:]))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The present rows that agree with some row of ``keys``, which should be cheap to read several times."""
-        return _present(self.history_for(keys))
+        """The present rows that agree with some row of ``keys``, which should be cheap to read several times.
+
+        A whole key is stored only once, so the search for one ends where it is found.
+        """
+        return _present(self._find(self._pointer(), keys, until_found=set(self.spec.key) <= set(keys.columns)))
 
     def history_for(self, keys: DataFrame) -> DataFrame:
-        """As :meth:`rows_for`, but with the deleted rows and the audit columns."""
+        """As :meth:`rows_for`, but with deleted rows and audit columns, and without taking keys for unique."""
         return self._find(self._pointer(), keys)
 
     def written_since(self, load: int) -> DataFrame:
@@ -237,7 +242,7 @@ class Table:
             self._whole_scan = {pointer.number: rows}
         return rows
 
-    def _find(self, pointer: _Pointer, keys: Scope) -> DataFrame:
+    def _find(self, pointer: _Pointer, keys: Scope, until_found: bool = False) -> DataFrame:
         """Scan the partitions that ``keys`` do not rule out, with a predicate by which their files skip the rest."""
         if not pointer.partitions:
             return self._scan(pointer, [])
@@ -248,7 +253,7 @@ class Table:
         search = KeySearch.of(keys, known)
         untold = [name for name in pointer.partitions if not (tells_range if is_key_range(name) else tells_date)]
         if len(untold) > 1 and not search.lists_keys:
-            untold = self._holders(pointer, untold, search)
+            untold = (self._first_holders if until_found else self._holders)(pointer, untold, search)
         return search.among(self._scan(pointer, () if search.is_empty else search.places.union(untold)))
 
     def _holders(self, pointer: _Pointer, names: Iterable[str], search: KeySearch) -> list[str]:
@@ -256,9 +261,31 @@ class Table:
 
         Files cannot skip rows for keys that are too many to list. This spares reading and joining all of them whole.
         """
+        return self._locate(pointer, names, search).agg(F.collect_set(_PARTITION)).first()[0]
+
+    def _first_holders(self, pointer: _Pointer, names: Iterable[str], search: KeySearch) -> list[str]:
+        """As :meth:`_holders` for whole keys, from the partitions that were written last back to the first.
+
+        Most keys of a batch are recent, and drop out of the search at once. When the others are few enough
+        to list, the files of all older partitions can skip their rows again.
+        """
+        names = sorted(names, key=lambda name: (pointer.partitions[name].load, name), reverse=True)
+        holders, step = [], _FIRST_STEP
+        with Scratch(self.spark) as scratch:
+            while len(names) > 2 * step and not search.lists_keys:
+                found = self._locate(pointer, names[:step], search)
+                found, seen = scratch.keep_and_measure(found, F.collect_set(_PARTITION).alias("holders"))
+                if seen["holders"]:
+                    holders += seen["holders"]
+                    missing = search.keys.distinct().join(found, search.keys.columns, "left_anti")
+                    search = KeySearch.of(scratch.keep(missing))
+                names, step = names[step:], step * _STEP_GROWTH
+            return holders if search.is_empty else holders + self._holders(pointer, names, search)
+
+    def _locate(self, pointer: _Pointer, names: Iterable[str], search: KeySearch) -> DataFrame:
+        """The wanted keys that some partitions hold, each with its partition."""
         partition = self._partition_name(pointer).alias(_PARTITION)
-        places = self._scan(pointer, names).select(*search.keys.columns, partition)
-        return search.among(places).agg(F.collect_set(_PARTITION)).first()[0]
+        return search.among(self._scan(pointer, names).select(*search.keys.columns, partition))
 
     def _write(self, batch: DataFrame, scope: Scope | None, load: int, is_new: bool = False) -> Written:
         pointer, spec = self._pointer(), self.spec
