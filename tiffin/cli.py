@@ -26,6 +26,7 @@ from tiffin.plans.marts import refresh_changed, refresh_marts
 from tiffin.plans.payouts import Grain
 from tiffin.plans.polling import CORRECTION_PERIOD, poll_bonus_database, poll_courier_service
 from tiffin.plans.repairs import last_findings, repair_staging
+from tiffin.plans.upkeep import ROWS_PER_RANGE, repartition_tables
 from tiffin.session import build_session
 from tiffin.sources.courier_service import CourierService, ServiceError, http_transport
 from tiffin.sources.raw import Sources
@@ -137,6 +138,12 @@ def status(spark: SparkSession, args: argparse.Namespace) -> object:
     return {job: warehouse.progress(job).latest()[1] for job in warehouse.jobs()}
 
 
+def repartition(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Give the tables that have grown more key ranges, so that an increment keeps rewriting little."""
+    dates = PartitionBy[args.dates.upper()] if args.dates else None
+    return repartition_tables(_warehouse(spark, args), rows_per_range=args.rows_per_range, dates=dates)
+
+
 def superseded(spark: SparkSession, args: argparse.Namespace) -> object:
     """List the data folders that no table uses any more. Nothing is deleted."""
     return _warehouse(spark, args).superseded_folders()
@@ -226,6 +233,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--orders", help="a warehouse or source folder to score instead of this warehouse")
     sub.add_argument("--since", type=datetime.fromisoformat, default=datetime.min, help="only orders placed from then")
 
+    sub = add(repartition, "warehouse")
+    sub.add_argument("--rows-per-range", type=int, default=ROWS_PER_RANGE, help="the most that ranges may average")
+    sub.add_argument("--dates", choices=("month", "day"), help="also cut the rows that have a date like this")
+
     add(status, "warehouse")
     add(batches, "warehouse", gives_rows=True)
     add(superseded, "warehouse")

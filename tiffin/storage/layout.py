@@ -41,6 +41,10 @@ class Partitioning:
         """SQL for the partition of a row that has no date."""
         return f"concat('{_RANGE_PREFIX}', shiftright(shiftrightunsigned(xxhash64({key}), 32) * {self.key_ranges}, 32))"
 
+    def agrees_on(self, name: str, other: Partitioning) -> bool:
+        """Whether a partition holds the same rows under both rules."""
+        return self.key_ranges == other.key_ranges if is_key_range(name) else self.dates == other.dates
+
     def overlaps(self, name: str, period: Period) -> bool:
         return period.first.isoformat()[: self.dates] <= name <= period.last.isoformat()[: self.dates]
 

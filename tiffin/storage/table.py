@@ -121,7 +121,7 @@ class _Pointer:
 
 
 class Table:
-    """A stored table. One that was never written reads as empty. ``partitioning`` counts only at its creation."""
+    """A stored table. One that was never written reads as empty. It is created with ``partitioning``."""
 
     def __init__(self, location: Location, spec: TableSpec, partitioning: Partitioning = FOR_INCREMENTS) -> None:
         self.spec = spec
@@ -136,6 +136,15 @@ class Table:
         """The number of the last load that changed the table; 0 if none has."""
         return self._pointer().load
 
+    @property
+    def partitioning(self) -> Partitioning:
+        return self._pointer().partitioning
+
+    def count_undated(self) -> int:
+        """How many rows lie in the key ranges, deleted ones included."""
+        pointer = self._pointer()
+        return self._scan(pointer, filter(is_key_range, pointer.partitions)).count()
+
     def read(self, periods: Sequence[Period] | None = None) -> DataFrame:
         """The present rows, or those dated in some ``periods``. Later writes do not affect the DataFrame."""
         if periods is None:
@@ -196,6 +205,22 @@ class Table:
         """
         return self._write(batch, F.lit(True) if scope is None else scope, load)
 
+    def repartition(self, partitioning: Partitioning) -> int:
+        """Cut the table by another rule, and return how many rows had to be rewritten for that.
+
+        Rows keep the loads that they are stamped with, so the jobs that follow the table see no change.
+        """
+        pointer = self._pointer()
+        if partitioning == pointer.partitioning:
+            return 0
+        stale = {name for name in pointer.partitions if not pointer.partitioning.agrees_on(name, partitioning)}
+        staying = {name: partition for name, partition in pointer.partitions.items() if name not in stale}
+        recut = replace(pointer, partitioning=partitioning, partitions=staying)
+        if any(pointer.partitions[name].folder for name in stale):
+            return self._save(recut, self._scan(pointer, stale), max(pointer.partitions[name].load for name in stale))
+        self._publish(recut)
+        return 0
+
     def _pointer(self) -> _Pointer:
         number, record = self._journal.latest()
         if not record:
