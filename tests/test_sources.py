@@ -101,6 +101,20 @@ def test_an_export_is_resumed_after_its_cursor_and_its_finished_files(spark, war
     assert warehouse.table(tables.STG_USERS).last_load == 2
 
 
+def test_an_export_read_in_lots_has_one_cursor_and_one_version_of_each_key(spark, warehouse, tmp_path, monkeypatch):
+    (export := tmp_path / "export").mkdir()
+    for day in range(1, 10):
+        lines = (json.dumps({"_id": key, "update_ts": f"2025-03-0{day} 10:00:00"}) for key in ("daily", f"u{day}"))
+        (export / f"{day}.jsonl").write_text("\n".join([*lines, "corrupt"]))
+    lots, read_export = [], exports.read_export
+    monkeypatch.setattr(exports, "read_export", lambda session, paths: lots.append(paths) or read_export(session, paths))
+
+    run, staged = exports.ingest_export(warehouse, str(export), staging.USERS, Scratch(spark), files_at_once=3)
+    assert (len(lots), sum(map(len, lots))) == (3, 9)
+    assert (run.rows_read, run.rows_rejected, run.keys_inserted, run.cursor) == (27, 9, 10, at("2025-03-09 10:00"))
+    assert rows(staged.where("versions > 1"), "object_id", "update_ts", "versions") == [("daily", run.cursor, 9)]
+
+
 def test_windows_cover_a_period_without_running_over(spark):
     windows = time_windows(spark, Period.day(date(2025, 3, 1)), timedelta(hours=16))
     assert rows(windows) == [

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
 
 COLLECTIONS = {"restaurants": staging.RESTAURANTS, "orders": staging.ORDERS, "users": staging.USERS}
+FILES_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
@@ -28,17 +31,20 @@ class ExportRun(StagingRun):
     keys_updated: int
 
 
-def ingest_export(warehouse: Warehouse, path: str, load: StagingLoad, scratch: Scratch) -> tuple[ExportRun, DataFrame]:
+def ingest_export(
+    warehouse: Warehouse, path: str, load: StagingLoad, scratch: Scratch, files_at_once: int = FILES_AT_ONCE
+) -> tuple[ExportRun, DataFrame]:
     """Stage the documents of an export that lie after the load's cursor, and quarantine its corrupt lines.
 
     Files that an earlier run finished are not read again unless they changed. Beside the run, this returns
-    the stored document of each key that was taken, with the number of ``versions`` taken of it.
+    the stored document of each key that was taken, with the number of ``versions`` taken of it. New files are
+    read about ``files_at_once`` at a time, which bounds the list of their paths and changes no result.
     """
     finished_runs, last_run = warehouse.progress(load.name).latest()
     table, finished_files = warehouse.table(load.table), warehouse.table(_finished_files(load))
-    files = scratch.keep(list_export(warehouse.spark, path).subtract(finished_files.read()))
-    paths = [file.file_path for file in files.collect()]
-    lines, unusable = scratch.keep_and_measure(read_export(warehouse.spark, paths), F.count("reason").alias("lines"))
+    unread = list_export(warehouse.spark, path).subtract(finished_files.read())
+    files, listed = scratch.keep_and_measure(unread, F.count("*").alias("files"))
+    lines, unusable = _read_in_lots(files, ceil(listed["files"] / files_at_once) or 1, scratch)
 
     documents = load.pending(accepted(lines), last_run.get("read_through"))
     if load is staging.RESTAURANTS:
@@ -61,8 +67,8 @@ def ingest_export(warehouse: Warehouse, path: str, load: StagingLoad, scratch: S
         number=finished_runs + 1,
         cursor=cursor,
         read_through=cursor,
-        rows_read=taken["documents"] + unusable["lines"],
-        rows_rejected=unusable["lines"],
+        rows_read=taken["documents"] + unusable,
+        rows_rejected=unusable,
         rows_written=written.total,
         keys_inserted=written.inserted,
         keys_updated=taken["keys"] - written.inserted,
@@ -91,6 +97,17 @@ def account_for(warehouse: Warehouse, collection: str, run: ExportRun) -> DataFr
     )
 
 
+def _read_in_lots(files: DataFrame, lots: int, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The lines of all ``files``, and how many of them are corrupt."""
+    parts, corrupt = [], 0
+    for lot in range(lots):
+        paths = [file.file_path for file in files.where(f"pmod(xxhash64(file_path), {lots}) = {lot}").collect()]
+        lines, seen = scratch.keep_and_measure(read_export(scratch.spark, paths), F.count("reason").alias("corrupt"))
+        parts.append(lines)
+        corrupt += seen["corrupt"]
+    return reduce(DataFrame.union, parts), corrupt
+
+
 def _finished_files(load: StagingLoad) -> TableSpec:
     return TableSpec("landing", f"{load.name}_files", EXPORT_FILE, key=("file_path",))
 
