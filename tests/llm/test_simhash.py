@@ -70,5 +70,11 @@ def test_odd_rows(spark):
     assert rows(kept, "doc_id", "text") == [(2, None), (5, text), (9, "x")]
 
 
+def test_rows_equal_in_id_and_text_have_the_same_winner_in_any_order(spark):
+    docs = documents(spark, [(1, "a", "fr"), (1, "a", "de"), (2, "b", "de"), (2, "b", "fr")]).coalesce(1)
+    kept = drop_near_copies(docs.selectExpr("*", "map('k', lang) AS notes"))
+    assert rows(kept, "doc_id", "notes.k") == [(1, "de"), (2, "de")]
+
+
 def test_empty_table(spark):
     assert rows(group_near_copies(documents(spark, []))) == []

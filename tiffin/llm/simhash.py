@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from tiffin.llm.bit_slices import BITS, close_pairs, pack, unpack
 from tiffin.llm.buckets import cluster_buckets
-from tiffin.llm.tasks import Batches, map_batches, text_or_empty
+from tiffin.llm.tasks import Batches, beside_text, map_batches, row_rank, text_or_empty
 from tiffin.operators.joins import lookup
 from tiffin.storage.scratch import materialize
 
@@ -111,9 +111,11 @@ def group_near_copies(docs: DataFrame, simhash: SimHash = DEFAULT_SIMHASH) -> Da
 def drop_near_copies(docs: DataFrame, simhash: SimHash = DEFAULT_SIMHASH) -> DataFrame:
     """The document with the least id of each component, with all its columns.
 
-    Rows that share an id, null included, count as one document, of which the least text is returned.
+    Rows that share an id, null included, count as one document, of which the least text is returned. Where
+    that is shared too, the other columns that are least as JSON win.
     """
     first = group_near_copies(docs, simhash).where("doc_id <=> component_id")
     identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id")).alias("identity")
-    rows = docs.groupBy(identity).agg(F.min_by(F.struct("*"), F.struct("text")).alias("row"))
+    rank = F.struct("text", row_rank(beside_text(docs)))
+    rows = docs.groupBy(identity).agg(F.min_by(F.struct("*"), rank).alias("row"))
     return rows.join(first.select(identity).distinct(), "identity", "left_semi").select("row.*")

@@ -30,6 +30,17 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
 
 
+def beside_text(docs: DataFrame) -> Column:
+    """All columns but ``text``, as one struct."""
+    return F.struct(*(f"`{name}`" for name in docs.columns if name != "text"))
+
+
+def row_rank(row: Column) -> Column:
+    """A value that orders structs of any columns, maps included, in the same way wherever they lie."""
+    to_the_microsecond = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    return F.to_json(row, {"timestampFormat": f"{to_the_microsecond}XXX", "timestampNTZFormat": to_the_microsecond})
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this library to the executors, unless it was submitted as an archive and is there already."""
     with _shipping:
