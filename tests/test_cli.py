@@ -41,6 +41,11 @@ def test_layer_by_layer_to_a_payout_file_which_streams_then_keep_current(spark,
     assert tiffin("status", warehouse)["stg_deliveries"]["cursor"] == "2025-03-01 13:00:00"
     assert payouts(tmp_path / "first") == {"r1": "3000.00", "c1": "400.00"}
 
+    recut = {change["table"]: change for change in tiffin("repartition", warehouse, "--dates", "month")}
+    assert (recut["detail/dm_orders"]["partition_by"], recut["detail/dm_orders"]["rows_rewritten"]) == ("month", 1)
+    assert recut["detail/dm_users"]["rows_rewritten"] == recut["ids/dm_orders"]["rows_rewritten"] == 0
+    assert not any(run["rows_read"] for run in tiffin("detail", warehouse))
+
     corrections, landing = Scenario(), tmp_path / "landing"
     corrections.payment(2, "o1", line("p1", 3000))
     corrections.delivery("o1", "d1", rate=4, fetched=at("2025-04-01"))
