@@ -50,5 +50,24 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
     assert rows(kept, "doc_id", "text", "lang") == [(None, "b", None), (1, "c", None), (2, "a", "de"), (4, "", None)]
 
 
+@pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.length(text) % 3])
+def test_dropping_keeps_the_rows_that_grouping_names_however_weak_the_digest(spark, digest):
+    kept = exact_dedup.drop_copies(documents(spark, RECORDS), salts=3, digest=digest)
+    winners = {text or "": (doc_id, text) for doc_id, text in in_order(RECORDS)}
+    assert rows(kept, "doc_id", "text") == in_order(winners.values())
+    assert not any(word in final_plan(kept) for word in ("Python", "Pandas", "Join"))
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_rows_equal_in_id_and_text_have_the_same_winner_in_any_order(spark, order):
+    docs = documents(spark, [(1, "a", "de"), (1, "a", "fr"), (1, "a", "en"), (2, "", "de"), (2, None, "fr")][::order])
+    clashing = {"winner": F.expr("map('k', lang)"), "rank": F.lit(1), "digest": F.lit("mine"), "a.b": F.lit(2)}
+    docs = docs.coalesce(1).withColumns(clashing)
+    kept = exact_dedup.drop_copies(docs)
+    assert kept.dtypes == docs.dtypes
+    assert rows(kept, "doc_id", "text", "winner.k", "digest") == [(1, "a", "fr", "mine"), (2, "", "de", "mine")]
+
+
 def test_empty_table(spark):
+    assert rows(exact_dedup.drop_copies(documents(spark, []))) == []
     assert rows(exact_dedup.group_copies(documents(spark, []))) == []

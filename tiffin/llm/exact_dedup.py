@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.tasks import releasing_shuffles, text_or_empty
+from tiffin.llm.tasks import beside_text, releasing_shuffles, row_rank, text_or_empty
 from tiffin.operators.joins import lookup
 from tiffin.storage.scratch import materialize
 
@@ -41,12 +41,20 @@ def group_copies(docs: DataFrame, salts: int = DEFAULT_SALTS, digest: Callable[[
     )
 
 
-def drop_copies(docs: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """One row for each distinct text, with all its columns: the one that :func:`group_copies` keeps, once."""
-    winners = group_copies(docs, salts).where("kept").select(F.struct("doc_id", "digest").alias("identity"))
-    identity = F.struct("doc_id", sha256(text_or_empty()).alias("digest"))
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(winners.distinct(), "identity", "left_semi").select("row.*")
+def drop_copies(docs: DataFrame, salts: int = DEFAULT_SALTS, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+    """One row for each distinct text, with all its columns: the one that :func:`group_copies` keeps, once.
+
+    Among rows of that id and text, an empty text goes before a null one, and then the other columns that are
+    greatest as JSON win. The winner travels through the three stages with its text, so no join has to fetch it.
+    """
+    others = beside_text(docs)
+    rank = F.struct("doc_id", F.isnotnull("text").alias("has_text"), row_rank(others).alias("others"))
+    entrants = docs.select(text_or_empty(), F.struct(rank.alias("rank"), others.alias("others")).alias("winner"))
+    salt, best = F.pmod(F.xxhash64("winner.rank.doc_id"), F.lit(salts)), F.expr("max_by(winner, winner.rank) AS winner")
+    salt_winners = entrants.groupBy(digest(F.col("text")).alias("digest"), salt, "text").agg(best)
+    winners = salt_winners.groupBy("digest", "text").agg(best)
+    kept = winners.selectExpr("IF(winner.rank.has_text, text, NULL) AS text", "winner.others.*")
+    return kept.select(*(f"`{name}`" for name in docs.columns))
 
 
 def _combine(texts: DataFrame, salts: int) -> DataFrame:
