@@ -27,7 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, the one with the largest id. A null text equals an empty one.
 
-    Texts of any length are compared whole. A null id ranks lowest, and of rows equal in id and text one stays.
+    Texts of any length are compared whole. A null id ranks lowest, and of rows equal in id and text the one
+    whose other columns are greatest as JSON stays.
     """
     return exact_dedup.drop_copies(docs)
 
@@ -36,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the least id of each group of SimHash fingerprints, of four-word shingles, linked at four bits.
 
     Whole texts are fingerprinted. Null, empty and wordless ones form one group. Of rows that share an id, null
-    included, the one with the least text stays.
+    included, the one with the least text stays, and of those the one whose other columns are least as JSON.
     """
     return simhash.drop_near_copies(docs, simhash.SimHash(shingle_words=4, radius=4))
 
