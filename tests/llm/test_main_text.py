@@ -15,7 +15,7 @@ from tests.llm.support import prose
 from tests.support import frame, in_order, rows
 from tiffin.llm.html_tokens import NEAR, Page
 from tiffin.llm.main_text import Weights, best_region, extract_main_text, fit_weights, label_by_markup
-from tiffin.llm.queries import page_texts
+from tiffin.llm.queries import page_texts, read_table
 
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 LAYOUTS = {
@@ -128,3 +128,36 @@ def test_the_sample_pages_give_their_whole_articles(spark, sample):
     pages = pq.read_table(f"{sample}/pages.parquet").to_pylist()
     expected = ((page["page_id"], page["url"], text := article(page["html"]), len(text)) for page in pages)
     assert rows(page_texts(spark, sample)) == in_order(expected)
+
+
+# Made-up pages of layouts that no label has shown. Each holds the same article.
+STORY = ["Tides of the bay", *(f"Part {n} tells how the water rises and falls again. " * 4 + "End." for n in range(4))]
+TITLE, PARTS = f"<h1>{STORY[0]}</h1>", [f"<p>{part}</p>" for part in STORY[1:]]
+OPENING, CLOSING = "".join(PARTS[:2]), "".join(PARTS[2:])
+REMARK = "<p>I sailed there last summer and saw nothing of the kind at all.</p>"
+LINKS = "".join(f"<li><a href='/{n}'>Another story about the sea</a></li>" for n in range(4))
+UNSEEN_LAYOUTS = {
+    "replies as inner articles": f"<article>{TITLE}{OPENING}{CLOSING}<article>{REMARK}</article></article>",
+    "names run together": f"<main>{TITLE}{OPENING}<div id=ad2>Buy</div>{CLOSING}<ol class=commentlist>{REMARK}</ol>",
+    "fallbacks": f"<article>{TITLE}{OPENING}<video>No player found</video><object>No plugin</object>{CLOSING}</article>",
+    "invisible": f"<article>{TITLE}{OPENING}<p style='VISIBILITY: hidden'>Unseen</p>{CLOSING}</article>",
+    "search box": f"<main><div role=search><label>Find a story</label><input></div>{TITLE}{OPENING}{CLOSING}</main>",
+    "own header": f"<div><div class=post-header>{TITLE}</div><div class=post-body>{OPENING}{CLOSING}</div></div>",
+    "links in main": f"<main><ul>{LINKS}</ul><div>{TITLE}{OPENING}{CLOSING}</div><ul>{LINKS}</ul></main>",
+    "wrapped parts": f"<ul>{LINKS}</ul><div>{TITLE}{''.join(f'<div><div>{part}</div></div>' for part in PARTS)}</div>",
+}
+
+
+def test_layouts_that_no_label_has_shown(spark, sample):
+    weights = fit_weights(label_by_markup(read_table(spark, sample, "pages")))
+    pages = frame(spark, "layout string, html string", UNSEEN_LAYOUTS.items())
+    assert dict(rows(extract_main_text(pages, weights, ["layout"]))) == dict.fromkeys(UNSEEN_LAYOUTS, "\n".join(STORY))
+
+
+def test_parts_of_an_article_that_resemble_furniture_stay(spark, weights):
+    expected = {
+        f"<article>{TITLE}<article>{OPENING}{CLOSING}</article></article>": STORY,
+        f"<main><article>{TITLE}{OPENING}{CLOSING}<ul>{LINKS}</ul>": [*STORY, *["Another story about the sea"] * 4],
+        "<article><p id=ad42>one<p style='backface-visibility: hidden'>two <video>no</video> 3": ["one", "two 3"],
+    }
+    assert extracted(spark, expected, weights) == ["\n".join(blocks) for blocks in expected.values()]

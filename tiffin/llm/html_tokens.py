@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,25 +15,29 @@ CORE, NEAR, BESIDE, FURNITURE = "core", "near", "beside", "furniture"
 
 # HTML element names by how they behave. All that are not inline begin and end a block of text.
 _INLINE = frozenset(
-    """a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr q rp rt
-    ruby s samp select small span strike strong sub sup svg time tt u var wbr""".split()
+    """a abbr acronym audio b bdi bdo big button canvas cite code data del dfn em font i img input ins kbd label mark
+    nobr object q rp rt ruby s samp select small span strike strong sub sup svg time tt u var video wbr""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_ITS_LIKE = frozenset("a dd dt li option td th tr".split())
-_FURNITURE_NAMES = frozenset("aside button dialog footer form menu nav select svg template".split())
+_FURNITURE_NAMES = frozenset(
+    "aside audio button canvas datalist dialog footer form menu nav object search select svg template video".split()
+)
 _BLOCK_KINDS = {
     "h1": "title",
     **dict.fromkeys(["h2", "h3", "h4", "h5", "h6"], "heading"),
     **dict.fromkeys(["blockquote", "br", "p", "pre"], "paragraph"),
     **dict.fromkeys(["dd", "dl", "dt", "li", "ol", "ul"], "list"),
 }
-# Words by which class names, ids and roles commonly label furniture, and the top of a page.
+# Words by which class names, ids and roles commonly label furniture, the top of a page, and an article's own parts.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies dialog footer mainmenu mainnav menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies share sidebar sidenav signup social sponsor sponsored
+    submenu subnav subscribe topnav widget""".split()
 )
 _HEADER_WORDS = frozenset(["header", "masthead"])
+_ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 
 # Every alternative also ends at the end of the page, so that nothing is scanned twice.
 _MARKUP = re.compile(
@@ -48,6 +53,9 @@ _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*+")
 # Python refuses to convert thousands of digits. Eight are enough to lie beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z0-9]++|[A-Z]++")
+# The digit of "sidebar2". Names with more digits may be random ones, which spell "ad" by chance.
+_LABEL_NUMBER = re.compile(r"(?<=[a-z])[0-9]\b")
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|(?<!-)visibility\s*+:\s*+hidden", re.IGNORECASE)
 
 
 class Token(NamedTuple):
@@ -66,6 +74,7 @@ class _Element:
     kind: str = "other"
     is_marked: bool = False
     in_marked: bool = False
+    is_header: bool = False
     is_furniture: bool = False
     has_title: bool = False
     words: int = 0
@@ -95,11 +104,15 @@ class Page:
         return self._article is not None
 
     def tokens(self, heed_marks: bool = True) -> list[Token]:
-        """All tokens in page order. The core is the marked article, or else the container with the most prose."""
+        """All tokens in page order. The core is the marked article, or else the container with the most prose.
+
+        The article's own header belongs to it, also where it stands beside that container.
+        """
         article = self._article if heed_marks else None
         core, zones = article or self._densest(), {None: BESIDE if article else NEAR}
         for element in self._elements:
-            zones[element] = FURNITURE if element.is_furniture else CORE if element is core else zones[element.parent]
+            is_core = element is core or (element.is_header and not element.in_marked and element.parent is core.parent)
+            zones[element] = FURNITURE if element.is_furniture else CORE if is_core else zones[element.parent]
         return [Token(zones[element], element.kind, text, element.name in _INLINE) for element, text in self._pieces]
 
     def _add_text(self, raw: str) -> None:
@@ -117,11 +130,12 @@ class Page:
         kind = "link" if name == "a" else parent.kind if inherits else _BLOCK_KINDS.get(name, "other")
         element = _Element(name, parent, kind, name in ("article", "main") or "=main" in labels, has_title=name == "h1")
         element.in_marked = element.is_marked or parent.in_marked
+        element.is_header = name == "header" or not labels.isdisjoint(_HEADER_WORDS)
         element.is_furniture = (
             name in _FURNITURE_NAMES
-            or "=hidden" in labels
+            or "=furniture" in labels
             or (not labels.isdisjoint(_FURNITURE_WORDS) and not self._open["pre"] and not self._open["code"])
-            or (not element.in_marked and (name == "header" or not labels.isdisjoint(_HEADER_WORDS)))
+            or (element.is_header and not element.in_marked and labels.isdisjoint(_ARTICLE_WORDS))
         )
         self._elements.append(element)
         self._pieces.append((element, None))
@@ -142,12 +156,25 @@ class Page:
         words = self._words_within()
         for element in reversed(self._elements[1:]):
             element.parent.has_title |= element.has_title
+        for element in self._unnamed_furniture(words):
+            element.is_furniture = True
         for element in self._elements[1:]:
             is_wrapper = element.has_title and element.name in ("article", "div", "form", "main", "section")
             is_wrapper = is_wrapper and 2 * words[element] > words[self._elements[0]]
             element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
             element.words = 0 if element.is_furniture else element.words
 
+    def _unnamed_furniture(self, words: Counter) -> Iterator[_Element]:
+        """Lists of mere links in a main region, and replies: untitled articles within one that has more to say."""
+        articles, prose = {None: None}, Counter()
+        for element in self._elements:
+            article = articles[element] = element if element.name == "article" else articles[element.parent]
+            if article and element.kind not in ("title", "heading"):
+                prose[article] += element.words
+            elif element.name in ("ol", "ul") and element.in_marked and not words[element]:
+                yield element
+        yield from (inner for inner in prose if not inner.has_title and prose[inner] < prose[articles[inner.parent]])
+
     def _words_within(self) -> Counter:
         words = Counter()
         for element in reversed(self._elements):
@@ -163,23 +190,36 @@ class Page:
         return max(likely, key=lambda each: (each.has_title, each.name == "article", words[each]), default=None)
 
     def _densest(self) -> _Element:
-        """The container with the most words in its own paragraphs, counting half those of the containers within it."""
-        containers, words = {}, Counter()
+        """The container with the most words in its own paragraphs, counting half those of the containers within it.
+
+        Beside the title, what only wraps one paragraph counts as that paragraph.
+        """
+        containers, words, wrappers = {}, Counter(), self._paragraph_wrappers()
+        titled = {element.parent for element in self._elements if element.name == "h1"}
         for element in self._elements:
-            is_container = element.name not in _INLINE and element.name not in _BLOCK_KINDS
+            is_paragraph = element in wrappers and containers.get(element.parent) in titled
+            is_container = element.name not in _INLINE and element.name not in _BLOCK_KINDS and not is_paragraph
             container = containers[element] = element if is_container else containers[element.parent]
             words[container] += element.words
             words[containers.get(container.parent)] += element.words / 2
         return max(self._elements, key=words.__getitem__)
 
+    def _paragraph_wrappers(self) -> set[_Element]:
+        """The elements whose words all lie in one paragraph."""
+        words, wrappers = self._words_within(), set()
+        for element in reversed(self._elements[1:]):
+            if (element.name == "p" or element in wrappers) and words[element] == words[element.parent]:
+                wrappers.add(element.parent)
+        return wrappers
+
 
 def _labels(attributes: str) -> set[str]:
-    """The words of an element's class, id and role, and ``=main`` or ``=hidden`` if its attributes say so."""
+    """The words of an element's class, id and role, and ``=main`` or ``=furniture`` if its attributes say so."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    labels = {word.lower() for word in _LABEL_WORD.findall(names)}
+    labels = {word.lower() for word in _LABEL_WORD.findall(_LABEL_NUMBER.sub("", names))}
     if values.get("role") == "main" or values.get("itemprop") == "articleBody":
         labels.add("=main")
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        labels.add("=hidden")
+    if "hidden" in values or values.get("role") == "search" or _HIDING_STYLE.search(values.get("style", "")):
+        labels.add("=furniture")
     return labels
