@@ -61,6 +61,15 @@ def final_plan(result: DataFrame) -> str:
 
 def rows_scanned(spark: SparkSession, folder: Path, work: Callable[[], object]) -> int:
     """How many rows all tasks read from files during ``work``, by an event log that is written to a new folder."""
+    return _task_total(spark, folder, work, "Input Metrics", "Records Read")
+
+
+def bytes_shuffled(spark: SparkSession, folder: Path, work: Callable[[], object]) -> int:
+    """As :func:`rows_scanned`, for the bytes that all tasks wrote to shuffles."""
+    return _task_total(spark, folder, work, "Shuffle Write Metrics", "Shuffle Bytes Written")
+
+
+def _task_total(spark: SparkSession, folder: Path, work: Callable[[], object], group: str, metric: str) -> int:
     folder.mkdir()
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -76,7 +85,7 @@ def rows_scanned(spark: SparkSession, folder: Path, work: Callable[[], object])
         context.removeSparkListener(log)
         log.stop()
     tasks = (json.loads(line) for line in (folder / "log").read_text().split("\n") if "TaskEnd" in line[:40])
-    return sum(task.get("Task Metrics", {}).get("Input Metrics", {}).get("Records Read", 0) for task in tasks)
+    return sum(task.get("Task Metrics", {}).get(group, {}).get(metric, 0) for task in tasks)
 
 
 @contextmanager

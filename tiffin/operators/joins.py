@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+# A sieve is a Bloom filter of at most this many 64-bit words. Ten million keys let a fifth of the other rows through.
+_SIEVE_WORDS = 1 << 19
+_WORD, _BITS = "_sieve_word", "_sieve_bits"
 
 
 def lookup(rows: DataFrame, parents: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -31,3 +34,23 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     found = lookup(rows, keys.distinct(), keys.columns, "left_semi")
     return found.selectExpr(*(f"`{name}`" for name in rows.columns))
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those that may agree with some row of ``keys`` and the rest.
+
+    Only the first part has to take part in a join. Rows with equal keys fall on the same side. The sieve that is
+    broadcast has a bounded size, and just gets coarser with more keys. The columns must agree in type.
+    """
+    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
+    word = F.expr(f"{key_hash} & {_SIEVE_WORDS - 1}")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {start}) & 63))" for start in (32, 40, 48))
+    sieve = F.broadcast(keys.groupBy(word.alias(_WORD)).agg(F.expr(f"bit_or({bits}) AS {_BITS}")))
+    same_word, passes = word == F.col(_WORD), F.expr(f"(coalesce({_BITS}, 0) & ({bits})) = ({bits})")
+    near, far = rows.join(sieve, same_word).where(passes), rows.join(sieve, same_word, "left").where(~passes)
+    return near.drop(_WORD, _BITS), far.drop(_WORD, _BITS)
+
+
+def maybe_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The :func:`matching` rows and those of some other keys, found without shuffling ``rows``."""
+    return sift(rows, keys)[0]

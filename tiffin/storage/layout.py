@@ -33,6 +33,11 @@ class Partitioning:
         if self.key_ranges < 1:
             raise ValueError(f"a table needs at least one key range, got {self.key_ranges}")
 
+    @property
+    def is_coarse(self) -> bool:
+        """Whether partitions are so few that every task can write to all, and a large batch touches most."""
+        return self.dates == PartitionBy.MONTH and self.key_ranges == 1
+
     def date_name(self, moment: str) -> str:
         """SQL for the partition of a date or time; null if there is none."""
         return f"left(string(date({moment})), {int(self.dates)})"

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tiffin.functions.times import Period, in_any
+from tiffin.operators.joins import lookup, maybe_matching, sift
 from tiffin.operators.merge import (
     AUDIT_LAYOUT,
     CHANGE,
@@ -30,8 +31,8 @@ from tiffin.operators.merge import (
     latest_per_key,
     merge,
 )
-from tiffin.operators.pushdown import KeySearch
-from tiffin.storage.files import Location, parquet_writer
+from tiffin.operators.pushdown import MOST_LISTED, KeySearch
+from tiffin.storage.files import Location, NewFolder, parquet_writer
 from tiffin.storage.journal import Journal
 from tiffin.storage.layout import FOR_INCREMENTS, Partitioning, is_key_range, searchable_by
 from tiffin.storage.scratch import Scratch
@@ -43,6 +44,8 @@ _DATA, _JOURNAL = "data", "journal"
 _PARTITION, _FORMER_PARTITION = "part", "_former_part"
 # A search that can end early starts with this many partitions, and takes this many times more at each step.
 _FIRST_STEP, _STEP_GROWTH = 2, 8
+# A large batch is merged in one pass over a coarsely cut table that has at most this many times its rows.
+_ONE_PASS_RATIO = 10
 
 
 @dataclass(frozen=True)
@@ -323,36 +326,94 @@ class Table:
                 merged = as_inserted(batch, load).withColumn(_FORMER_PARTITION, F.expr("string(NULL)"))
             else:
                 batch = scratch.keep(batch) if scope is None else batch
-                stored = self._find(pointer, batch.select(*spec.key) if scope is None else scope)
+                wanted = batch.select(*spec.key) if scope is None else scope
+                if self._is_bulk(pointer, wanted):
+                    batch = scratch.keep(batch) if isinstance(scope, DataFrame) else batch
+                    return self._rewrite(pointer, self._all_merged(pointer, batch, scope, load), load)
+                stored = self._find(pointer, wanted)
                 stored = stored.withColumns({RESTATED: F.lit(scope is not None), _FORMER_PARTITION: partition})
                 merged = merge(stored, batch, spec.key, load, spec.version, spec.keep)
             changes, seen = _keep_changes(merged.withColumn(_PARTITION, partition), scratch)
             former, present = seen.pop("former"), seen.pop("present")
             if touched := {*former, *present}:
                 others = self._scan(pointer, touched)
-                others = others.join(changes, list(spec.key), "left_anti") if former else others
+                others = _without(others, changes.select(*spec.key), sum(seen.values())) if former else others
                 self._save(pointer, changes.unionByName(others), load, touched)
         self.ensure()
         return Written(**seen)
 
+    def _is_bulk(self, pointer: _Pointer, wanted: Scope) -> bool:
+        """Whether a write concerns so much of the table that working out its changes first would spare nothing."""
+        if not pointer.partitioning.is_coarse:
+            return False
+        stored = self._scan(pointer, pointer.partitions)
+        size = (stored.where(wanted) if isinstance(wanted, Column) else wanted).count()
+        return size > MOST_LISTED and size * _ONE_PASS_RATIO >= stored.count()
+
+    def _all_merged(self, pointer: _Pointer, batch: DataFrame, scope: Scope | None, load: int) -> DataFrame:
+        """Every row of the table after a merge. Only rows that may meet one of the other side are shuffled."""
+        spec, stored = self.spec, self._scan(pointer, pointer.partitions)
+        stored = stored.withColumn(_FORMER_PARTITION, self._partition_name(pointer))
+        if isinstance(scope, Column):
+            near, far = stored.where(scope), stored.where(~scope.eqNullSafe(True))
+            known, fresh = batch, batch.limit(0)
+        else:
+            keys = batch.select(*spec.key) if scope is None else conform(scope, batch.select(scope.columns).schema)
+            near, far = sift(stored, keys)
+            known, fresh = sift(batch, near.select(keys.columns))
+        if isinstance(scope, DataFrame):
+            restated = maybe_matching(keys, near.select(keys.columns)).distinct().withColumn(RESTATED, F.lit(True))
+            near = lookup(near, restated, keys.columns).fillna({RESTATED: False})
+        else:
+            near = near.withColumn(RESTATED, F.lit(scope is not None))
+        return (
+            merge(near, known, spec.key, load, spec.version, spec.keep)
+            .unionByName(far.withColumn(CHANGE, F.lit("unchanged")))
+            .unionByName(as_inserted(fresh, load), allowMissingColumns=True)
+        )
+
+    def _rewrite(self, pointer: _Pointer, merged: DataFrame, load: int) -> Written:
+        """Write all ``merged`` rows, and point to those partitions in which that changed something."""
+        rows, observation = self._placed(pointer, merged), Observation()
+        changed = (F.when(F.col(CHANGE) != "unchanged", F.col(name)) for name in (_FORMER_PARTITION, _PARTITION))
+        rows = rows.observe(observation, *_change_counts(), F.concat(*map(F.collect_set, changed)).alias("touched"))
+        folder, saved = self._write_files(rows.drop(CHANGE, _FORMER_PARTITION), load)
+        seen = dict(observation.get)
+        if touched := set(seen.pop("touched")):
+            self._point_to(pointer, {name: saved.get(name) for name in touched}, load)
+        else:
+            folder.discard()
+            self.ensure()
+        return Written(**seen)
+
     def _save(self, pointer: _Pointer, rows: DataFrame, load: int, replaced: Iterable[str] = ()) -> int:
         """Write whole partitions, point to them instead of the ``replaced`` ones, and return the number of rows."""
-        folder, observation, spec = self._data.new_folder(f"load-{load:08d}"), Observation(), self.spec
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        rows = rows.withColumn(_PARTITION, self._partition_name(pointer)).hint("rebalance", F.col(_PARTITION))
-        rows = rows.observe(observation, F.expr("count(*) AS rows"))
-        writer = parquet_writer(rows.sortWithinPartitions(_PARTITION, *spec.sorted_by, *spec.key))
-        writer.options(**searchable_by({spec.key[0], "id", *spec.sought_by})).partitionBy(_PARTITION).save(folder.path)
-
-        saved = {child.name.partition("=")[2]: f"{folder.name}/{child.name}" for child in folder.children()}
+        rows, observation = self._placed(pointer, rows), Observation()
+        folder, saved = self._write_files(rows.observe(observation, F.expr("count(*) AS rows")), load)
         if not saved:
             folder.discard()
             self.ensure()
             return 0
-        partitions = {name: _Partition(load, saved.get(name)) for name in {*replaced, *saved}}
-        self._publish(replace(pointer, partitions={**pointer.partitions, **partitions}))
+        self._point_to(pointer, {name: saved.get(name) for name in {*replaced, *saved}}, load)
         return observation.get["rows"]
 
+    def _placed(self, pointer: _Pointer, rows: DataFrame) -> DataFrame:
+        """``rows`` with their partition, in the tasks that are to write them."""
+        rows = rows.withColumn(_PARTITION, self._partition_name(pointer))
+        # Rebalancing gathers a small partition into one file. That is worth a shuffle only if partitions are many.
+        return rows if pointer.partitioning.is_coarse else rows.hint("rebalance", F.col(_PARTITION))
+
+    def _write_files(self, placed: DataFrame, load: int) -> tuple[NewFolder, dict[str, str]]:
+        """Write rows to a new folder, and return that with the folder of each partition in it."""
+        folder, spec = self._data.new_folder(f"load-{load:08d}"), self.spec
+        writer = parquet_writer(placed.sortWithinPartitions(_PARTITION, *spec.sorted_by, *spec.key))
+        writer.options(**searchable_by({spec.key[0], "id", *spec.sought_by})).partitionBy(_PARTITION).save(folder.path)
+        return folder, {child.name.partition("=")[2]: f"{folder.name}/{child.name}" for child in folder.children()}
+
+    def _point_to(self, pointer: _Pointer, folders: Mapping[str, str | None], load: int) -> None:
+        partitions = {name: _Partition(load, folder) for name, folder in folders.items()}
+        self._publish(replace(pointer, partitions={**pointer.partitions, **partitions}))
+
 
 def superseded_folders(table: Location) -> list[str]:
     """The partition folders that the table stored at a location does not point to."""
@@ -366,9 +427,18 @@ def _present(rows: DataFrame) -> DataFrame:
     return rows.where(f"NOT {DELETED}").drop(*AUDIT_LAYOUT.names)
 
 
+def _without(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows that agree with none of ``keys``. Spark broadcasts a few keys, but would shuffle all rows for many."""
+    near, far = sift(rows, keys) if key_count > MOST_LISTED else (rows, rows.limit(0))
+    return near.join(keys, keys.columns, "left_anti").unionByName(far)
+
+
+def _change_counts() -> list[Column]:
+    return [F.expr(f"count_if({CHANGE} = '{kind}') AS {kind}") for kind in asdict(Written())]
+
+
 def _keep_changes(merged: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, Any]]:
     """The rows that a merge changed, their number by kind, and their ``former`` and ``present`` partitions."""
-    counts = (F.expr(f"count_if({CHANGE} = '{kind}') AS {kind}") for kind in asdict(Written()))
     partitions = F.collect_set(_FORMER_PARTITION).alias("former"), F.collect_set(_PARTITION).alias("present")
-    changes, seen = scratch.keep_and_measure(merged.where(f"{CHANGE} != 'unchanged'"), *counts, *partitions)
+    changes, seen = scratch.keep_and_measure(merged.where(f"{CHANGE} != 'unchanged'"), *_change_counts(), *partitions)
     return changes.drop(CHANGE, _FORMER_PARTITION, _PARTITION), dict(seen)
