@@ -56,3 +56,12 @@ def test_a_large_restatement_deletes_and_revives_only_within_its_scope(spark, by
     assert spans(table) == [(None, 1, 500, 1499, 1000), (1, 0, 0, 999, 1000), (2, 0, 3000, 4999, 2000)]
     assert table.restate(things(spark, 0, 3000, 1), scope) == Written(inserted=2000, deleted=1000)
     assert spans(table) == [(1, 0, 0, 2999, 3000), (2, 0, 3000, 4999, 2000)]
+
+
+def test_a_search_for_many_keys_does_not_shuffle_the_other_rows(spark, tmp_path):
+    table, keys, found = Warehouse.temporary(spark).table(THINGS), spark.range(0, 30_000, 10).toDF("key"), []
+    table.upsert(things(spark, 0, 30_000, 1))
+    shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: found.extend(rows(table.rows_for(keys))))
+    assert [key for key, *_ in found] == list(range(0, 30_000, 10))
+    assert shuffled < 0.25 * 30_000 * TEXT_BYTES
+    assert set(found) <= set(rows(table.rows_for(keys, exact=False)))

@@ -1,7 +1,7 @@
 """Turning wanted keys into a predicate that reaches the scan.
 
 Spark pushes literals down to Parquet's statistics, dictionaries and Bloom filters, but not the keys of a join.
-So a few keys are fetched and listed. Of many, only the least and the greatest are, and the join does the rest.
+So a few keys are fetched and listed. Of many, only the least and the greatest are, and a sieve and a join follow.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tiffin.operators.joins import matching
+from tiffin.operators.joins import matching, maybe_matching
 
 # The most keys that are ever collected.
 MOST_LISTED = 2000
@@ -35,16 +35,24 @@ class KeySearch:
     def of(cls, keys: DataFrame, places: Sequence[str] = (), most_listed: int = MOST_LISTED) -> KeySearch:
         """Look at ``keys``, and gather the values of ``places``: SQL expressions on them that take few values."""
         keys, types = keys.dropna(), dict(keys.dtypes)
-        for wanted in (keys, keys.distinct()):
-            listed = wanted.selectExpr(*(_bytes(f"`{name}`") for name in types), *places).take(most_listed + 1)
-            if len(listed) <= most_listed:
-                columns = [set(column) for column in zip(*listed)]
-                lists = (f"`{name}` IN ({_literals(values, types[name])})" for name, values in zip(types, columns))
-                is_exact = len(types) == 1 or len(listed) <= 1
-                return cls(keys, " AND ".join(lists) or "false", is_exact, frozenset().union(*columns[len(types) :]))
 
+        def by_list(wanted: DataFrame) -> KeySearch | None:
+            listed = wanted.selectExpr(*(_bytes(f"`{name}`") for name in types), *places).take(most_listed + 1)
+            if len(listed) > most_listed:
+                return None
+            columns = [set(column) for column in zip(*listed)]
+            lists = (f"`{name}` IN ({_literals(values, types[name])})" for name, values in zip(types, columns))
+            is_exact = len(types) == 1 or len(listed) <= 1
+            return cls(keys, " AND ".join(lists) or "false", is_exact, frozenset().union(*columns[len(types) :]))
+
+        if search := by_list(keys):
+            return search
         ends = (f"array({_bytes(f'min(`{name}`)')}, {_bytes(f'max(`{name}`)')})" for name in types)
-        summary = keys.selectExpr(*ends, *(f"collect_set({place})" for place in places)).first()
+        gathered = (f"collect_set({place})" for place in places)
+        *summary, estimate = keys.selectExpr(*ends, *gathered, "approx_count_distinct(xxhash64(*))").first()
+        # Removing repeats takes a shuffle, which is in vain if far too many keys remain.
+        if estimate <= 2 * most_listed and (search := by_list(keys.distinct())):
+            return search
         bounds = (
             f"`{name}` {sign} {_literals([end], types[name])}"
             for name, both in zip(types, summary)
@@ -58,9 +66,14 @@ class KeySearch:
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that agree with some key in all of its columns."""
-        candidates = rows.where(self.predicate)
+        candidates = self.candidates(rows)
         return candidates if self.is_exact else matching(candidates, self.keys)
 
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that cannot be ruled out without shuffling them."""
+        rows = rows.where(self.predicate)
+        return rows if self.lists_keys else maybe_matching(rows, self.keys)
+
 
 def _bytes(value: str) -> str:
     return f"binary(string({value}))"

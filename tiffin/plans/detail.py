@@ -19,7 +19,6 @@ from tiffin.operators.quality import REASON, OnError, accepted, rejected
 from tiffin.plans import dimensions, parsing, sales, tables
 from tiffin.plans.increments import Batch, DetailLoad, DetailRun, Increment, run_load
 from tiffin.plans.integrity import verify_keys
-from tiffin.session import concurrently
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
 
@@ -110,17 +109,19 @@ def _unfounded_products(run: Increment, order_keys: DataFrame, fresh: DataFrame)
 def _orders(run: Increment) -> Batch:
     """Each affected order has all five of its references resolved afresh."""
     keys = run.new(tables.PARSED_ORDERS).select("order_key") if run.is_first else _affected_orders(run)
-    orders, records = concurrently(
-        run.warehouse.spark,
-        lambda: run.keep_needed(tables.PARSED_ORDERS, keys),
-        lambda: run.keep_needed(tables.STG_DELIVERIES, keys.toDF("order_id")),
-    )
+    orders = run.needed(tables.PARSED_ORDERS, keys, exact=False).drop("items")
+    if not run.is_first:
+        # Resolving a few more orders is harmless, and cheaper than telling them from the affected ones.
+        orders = run.scratch.keep(orders)
+        keys = keys.union(orders.select("order_key"))
+    records = run.keep_needed(tables.STG_DELIVERIES, orders.selectExpr("order_key AS order_id"), exact=False)
     restaurants, users, times, known_deliveries, couriers = run.all_needed(
         (tables.DM_RESTAURANTS, orders.select("restaurant_id")),
         (tables.DM_USERS, orders.select("user_id")),
         (tables.DM_TIMESTAMPS, orders.selectExpr("order_ts AS ts")),
         (tables.DM_DELIVERIES, records.select("delivery_id")),
         (tables.DM_COURIERS, records.select("courier_id")),
+        exact=False,
     )
     deliveries = dimensions.order_deliveries(records, known_deliveries, couriers)
 
@@ -157,11 +158,11 @@ def _sales(run: Increment) -> Batch:
     if not run.is_first:
         affected = _order_keys(run, payments, run.changed(tables.DM_ORDERS), *_paid_for_changed_products(run))
         without_order = payments.where("order_key IS NULL")
-        payments = run.scratch.keep(run.needed(tables.PARSED_PAYMENTS, affected).unionByName(without_order))
+        of_affected = run.needed(tables.PARSED_PAYMENTS, affected, exact=False)
+        payments = run.scratch.keep(of_affected.unionByName(without_order))
     order_keys, event_ids = payments.select("order_key"), payments.select("event_id")
-    orders, products = run.all_needed(
-        (tables.DM_ORDERS, order_keys), (tables.DM_PRODUCTS, parsing.payment_lines(payments).select("product_id"))
-    )
+    product_ids = parsing.payment_lines(payments).select("product_id")
+    orders, products = run.all_needed((tables.DM_ORDERS, order_keys), (tables.DM_PRODUCTS, product_ids), exact=False)
     checked = run.scratch.keep(sales.check_payments(payments, orders, products))
 
     def with_texts(held: DataFrame) -> DataFrame:

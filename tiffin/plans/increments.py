@@ -40,17 +40,20 @@ class Increment:
     def has_changed(self, spec: TableSpec) -> bool:
         return self.warehouse.table(spec).last_load > self.cursor.get(spec.name, 0)
 
-    def needed(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
-        """The rows for ``keys``, so that a small increment never reads a whole table. A first run needs all."""
-        return self.warehouse.read(spec) if self.is_first else self.warehouse.table(spec).rows_for(keys)
+    def needed(self, spec: TableSpec, keys: DataFrame, exact: bool = True) -> DataFrame:
+        """The rows for ``keys``, so that a small increment never reads a whole table. A first run needs all.
 
-    def all_needed(self, *searches: tuple[TableSpec, DataFrame]) -> list[DataFrame]:
+        Unless the search has to be ``exact``, all the rows of some other keys may come with them.
+        """
+        return self.warehouse.read(spec) if self.is_first else self.warehouse.table(spec).rows_for(keys, exact)
+
+    def all_needed(self, *searches: tuple[TableSpec, DataFrame], exact: bool = True) -> list[DataFrame]:
         """:meth:`needed` for several tables side by side."""
-        return concurrently(self.warehouse.spark, *(partial(self.needed, *search) for search in searches))
+        return concurrently(self.warehouse.spark, *(partial(self.needed, *search, exact) for search in searches))
 
-    def keep_needed(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
+    def keep_needed(self, spec: TableSpec, keys: DataFrame, exact: bool = True) -> DataFrame:
         """As :meth:`needed`, for rows that are read more than once."""
-        rows = self.needed(spec, keys)
+        rows = self.needed(spec, keys, exact)
         return rows if self.is_first else self.scratch.keep(rows)
 
     def new(self, spec: TableSpec) -> DataFrame:

@@ -162,16 +162,17 @@ class Table:
         dates = [name for name, partition in pointer.partitions.items() if partition.folder and not is_key_range(name)]
         return _present(self._scan(pointer, sorted(dates)[-1:]))
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
+    def rows_for(self, keys: DataFrame, exact: bool = True) -> DataFrame:
         """The present rows that agree with some row of ``keys``, which should be cheap to read several times.
 
-        A whole key is stored only once, so the search for one ends where it is found.
+        A whole key is stored only once, so the search for one ends where it is found. A search that need not be
+        ``exact`` may also return all the rows of some other keys, if that spares it a shuffle.
         """
-        return _present(self._find(self._pointer(), keys, until_found=set(self.spec.key) <= set(keys.columns)))
+        return _present(self._find(self._pointer(), keys, exact, until_found=set(self.spec.key) <= set(keys.columns)))
 
-    def history_for(self, keys: DataFrame) -> DataFrame:
+    def history_for(self, keys: DataFrame, exact: bool = True) -> DataFrame:
         """As :meth:`rows_for`, but with deleted rows and audit columns, and without taking keys for unique."""
-        return self._find(self._pointer(), keys)
+        return self._find(self._pointer(), keys, exact)
 
     def written_since(self, load: int) -> DataFrame:
         """The present rows that were inserted or updated after ``load``."""
@@ -270,7 +271,7 @@ class Table:
             self._whole_scan = {pointer.number: rows}
         return rows
 
-    def _find(self, pointer: _Pointer, keys: Scope, until_found: bool = False) -> DataFrame:
+    def _find(self, pointer: _Pointer, keys: Scope, exact: bool = True, until_found: bool = False) -> DataFrame:
         """Scan the partitions that ``keys`` do not rule out, with a predicate by which their files skip the rest."""
         if not pointer.partitions:
             return self._scan(pointer, [])
@@ -280,6 +281,8 @@ class Table:
         known = [place for place, is_told in zip(self._places(pointer), (tells_date, tells_range)) if is_told]
         search = KeySearch.of(keys, known)
         untold = [name for name in pointer.partitions if not (tells_range if is_key_range(name) else tells_date)]
+        if pointer.partitioning.is_coarse and not search.lists_keys:
+            return (search.among if exact else search.candidates)(self._scan(pointer, search.places.union(untold)))
         if len(untold) > 1 and not search.lists_keys:
             untold = (self._first_holders if until_found else self._holders)(pointer, untold, search)
         return search.among(self._scan(pointer, () if search.is_empty else search.places.union(untold)))
