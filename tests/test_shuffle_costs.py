@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bytes_shuffled, rows, settings
 from tiffin import Warehouse
+from tiffin.plans.integrity import key_problems
 from tiffin.storage.table import TableSpec, Written
 
 THINGS = TableSpec(
@@ -65,3 +66,11 @@ def test_a_search_for_many_keys_does_not_shuffle_the_other_rows(spark, tmp_path)
     assert [key for key, *_ in found] == list(range(0, 30_000, 10))
     assert shuffled < 0.25 * 30_000 * TEXT_BYTES
     assert set(found) <= set(rows(table.rows_for(keys, exact=False)))
+
+
+def test_key_checks_shuffle_the_text_of_repeated_keys_only(spark, tmp_path):
+    warehouse, spec, found = Warehouse.temporary(spark), TableSpec("layer", "texts", "text string", ("text",)), []
+    warehouse.table(spec).append(things(spark, 0, 5000, 1).union(things(spark, 7, 8, 1)))
+    shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: found.extend(rows(key_problems(warehouse, [spec], {}))))
+    assert found == [("texts key", 0, things(spark, 7, 8, 1).first().text, 2)]
+    assert shuffled < 0.2 * 5000 * TEXT_BYTES

@@ -14,6 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.joins import maybe_matching
 from tiffin.operators.merge import DELETED, LAST_LOAD
 from tiffin.operators.quality import fail_on_any
 from tiffin.plans.tables import FOREIGN_KEYS
@@ -40,8 +41,9 @@ def key_problems(warehouse: Warehouse, specs: Sequence[TableSpec], checked: Mapp
     recent = {spec: rows.where(f"NOT {DELETED}") for spec, rows in changes.items()}
     references = [(child, *reference) for child in specs for reference in FOREIGN_KEYS.get(child, {}).items()]
 
-    def older(spec: TableSpec, wanted: DataFrame, value: str) -> DataFrame:
-        rows = warehouse.table(spec).history_for(wanted)
+    def older(spec: TableSpec, wanted: DataFrame, value: str, exact: bool = False) -> DataFrame:
+        """A further owner does no harm, whereas a further mention would seem to lack one."""
+        rows = warehouse.table(spec).history_for(wanted, exact)
         return _stacked(rows.where(f"{LAST_LOAD} <= {checked[spec.name]} AND NOT {DELETED}"), [value])
 
     searches = []
@@ -53,11 +55,19 @@ def key_problems(warehouse: Warehouse, specs: Sequence[TableSpec], checked: Mapp
     for child, column, parent in references:
         if checked.get(child.name) and checked.get(parent.name, 0) < warehouse.table(parent).last_load:
             withdrawn = warehouse.table(parent).changes_since(checked.get(parent.name, 0)).where(DELETED)
-            searches.append(partial(older, child, withdrawn.selectExpr(f"id AS {column}"), _mention(column, parent)))
+            ids = withdrawn.selectExpr(f"id AS {column}")
+            searches.append(partial(older, child, ids, _mention(column, parent), exact=True))
 
     values = [_stacked(rows, [_owned_key(spec), *_owned_ids(spec), *_mentions(spec)]) for spec, rows in recent.items()]
     values = _union([*values, *concurrently(warehouse.spark, *searches)])
-    return values.groupBy(*_VALUE).agg(F.expr("sum(owns) AS owners")).where("owners != 1")
+    # Business keys are never mentioned, so those with a hash of their own are sound and need not be shuffled.
+    values = values.withColumn("digest", F.expr("IF(key = '', id, xxhash64(key))"))
+    suspects = _not_owned_once(values, ("subject", "digest")).drop("owners")
+    return _not_owned_once(maybe_matching(values, suspects), _VALUE)
+
+
+def _not_owned_once(values: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return values.groupBy(*columns).agg(F.expr("sum(owns) AS owners")).where("owners != 1")
 
 
 def _owned_key(spec: TableSpec) -> str:

@@ -118,14 +118,15 @@ def refresh_changed(
 
     def refresh(mart: _Mart) -> Written:
         run = Increment(warehouse, seen[mart.table], scratch)
-        warehouse.table(mart.credits).restate(mart.credit(totals, run.needed, terms), order_keys)
+        fetch = partial(run.needed, exact=False)
+        warehouse.table(mart.credits).restate(mart.credit(totals, fetch, terms), order_keys)
         groups = run.changed(mart.credits).select(*mart.table.key)
         follows_restaurants = mart is _SETTLEMENTS and run.has_changed(tables.DM_RESTAURANTS)
         if follows_restaurants:
             rows = run.needed(mart.credits, run.came_or_went(tables.DM_RESTAURANTS))
             groups = groups.union(rows.select(*mart.table.key))
         groups = scratch.keep(groups.distinct())
-        checked = mart.check(run.keep_needed(mart.credits, groups), run.needed, terms)
+        checked = mart.check(run.keep_needed(mart.credits, groups), fetch, terms)
         written = _store(warehouse, mart, checked, groups, on_error)
         written += _rename_restaurants(run) if follows_restaurants else Written()
         return _finish(warehouse, mart, cursor, terms, written)
@@ -133,7 +134,11 @@ def refresh_changed(
     with Scratch(warehouse.spark) as scratch:
         since = Increment(warehouse, {name: min(each[name] for each in seen.values()) for name in cursor}, scratch)
         order_keys = _changed_orders(since, with_deliveries=tables.COURIER_LEDGER in marts)
-        sales, orders = since.all_needed((tables.FCT_PRODUCT_SALES, order_keys), (tables.DM_ORDERS, order_keys))
+        sales, orders = concurrently(
+            warehouse.spark,
+            lambda: since.needed(tables.FCT_PRODUCT_SALES, order_keys, exact=False),
+            lambda: since.needed(tables.DM_ORDERS, order_keys),
+        )
         totals = scratch.keep(payouts.order_totals(sales, orders.select(*_ORDER_COLUMNS)))
         return _for_each(warehouse, marts, refresh)
 
