@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bytes_shuffled, rows, settings
+from tests.support import bytes_shuffled, frame, rows, settings
 from tiffin import Warehouse
+from tiffin.operators.keys import abridged, hashed_id, with_reference
 from tiffin.plans.integrity import key_problems
+from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import TableSpec, Written
 
 THINGS = TableSpec(
@@ -74,3 +76,13 @@ def test_key_checks_shuffle_the_text_of_repeated_keys_only(spark, tmp_path):
     shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: found.extend(rows(key_problems(warehouse, [spec], {}))))
     assert found == [("texts key", 0, things(spark, 7, 8, 1).first().text, 2)]
     assert shuffled < 0.2 * 5000 * TEXT_BYTES
+
+
+def test_abridged_parents_list_only_missing_and_moved_ids_yet_resolve_all(spark):
+    parents = frame(spark, "key string, id bigint", [("usual", None), ("moved", 7), ("childless", 8)])
+    parents = parents.withColumn("id", F.coalesce("id", hashed_id(["key"])))
+    children = frame(spark, "key string", [("usual",), ("usual",), ("moved",), ("moved",), ("missing",), (None,)])
+    exceptions = abridged(parents, children, Scratch(spark))
+    assert rows(exceptions, "key", "id") == [(None, None), ("missing", None), ("moved", 7)]
+    by_exceptions, by_all = (rows(with_reference(children, known, "key", "ref")) for known in (exceptions, parents))
+    assert by_exceptions == by_all

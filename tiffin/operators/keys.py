@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.joins import lookup
 from tiffin.operators.quality import DataQualityError
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import Table, TableSpec
@@ -19,12 +20,37 @@ from tiffin.storage.warehouse import Warehouse
 ID_BITS = 63
 MAX_ATTEMPTS = 32
 
+_IS_EXCEPTION = "_is_exception"
+
 
 def hashed_id(key: Sequence[str], attempt: Column | None = None, bits: int = ID_BITS) -> Column:
     """The non-negative id that a key asks for at the given attempt, by default its first."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(0) if attempt is None else attempt, *key), 64 - bits)
 
 
+def with_reference(rows: DataFrame, parents: DataFrame, key: str, name: str, carried: Sequence[str] = ()) -> DataFrame:
+    """Add the ``id`` of each row's parent as ``name``, null if it has none, and the parent's ``carried`` columns.
+
+    The ``parents`` may be :func:`abridged`, in which case they have no columns to carry.
+    """
+    if _IS_EXCEPTION not in parents.columns:
+        return lookup(rows, parents.select(key, F.col("id").alias(name), *carried), key)
+    found = lookup(rows, parents.withColumnRenamed("id", name), key)
+    is_usual = F.isnull(_IS_EXCEPTION) & F.isnotnull(key)
+    return found.withColumn(name, F.when(is_usual, hashed_id([key])).otherwise(F.col(name))).drop(_IS_EXCEPTION)
+
+
+def abridged(parents: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame:
+    """All that :func:`with_reference` has to know of ``parents`` to serve rows with these ``keys``.
+
+    That is the keys without a parent, and those whose id is not their first hash. They are usually few enough
+    to broadcast, so that only the keys are shuffled and not the rows.
+    """
+    found = keys.distinct().join(parents.select(*keys.columns, "id"), keys.columns, "left")
+    exceptions = found.where(~F.col("id").eqNullSafe(hashed_id(keys.columns)))
+    return scratch.keep(exceptions).withColumn(_IS_EXCEPTION, F.lit(True))
+
+
 def id_registry(spec: TableSpec) -> TableSpec:
     """Where the ids of a table are recorded: each with the key of its ``owner``, by the day of issue."""
     key = ", ".join(spec.layout[name].simpleString() for name in spec.key)

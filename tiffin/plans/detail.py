@@ -8,17 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import lookup, matching
+from tiffin.operators.joins import matching
+from tiffin.operators.keys import abridged, with_reference
 from tiffin.operators.quality import REASON, OnError, accepted, rejected
 from tiffin.plans import dimensions, parsing, sales, tables
 from tiffin.plans.increments import Batch, DetailLoad, DetailRun, Increment, run_load
 from tiffin.plans.integrity import verify_keys
+from tiffin.session import concurrently
 from tiffin.storage.table import TableSpec
 from tiffin.storage.warehouse import Warehouse
 
@@ -115,19 +117,24 @@ def _orders(run: Increment) -> Batch:
         orders = run.scratch.keep(orders)
         keys = keys.union(orders.select("order_key"))
     records = run.keep_needed(tables.STG_DELIVERIES, orders.selectExpr("order_key AS order_id"), exact=False)
-    restaurants, users, times, known_deliveries, couriers = run.all_needed(
-        (tables.DM_RESTAURANTS, orders.select("restaurant_id")),
-        (tables.DM_USERS, orders.select("user_id")),
-        (tables.DM_TIMESTAMPS, orders.selectExpr("order_ts AS ts")),
-        (tables.DM_DELIVERIES, records.select("delivery_id")),
-        (tables.DM_COURIERS, records.select("courier_id")),
-        exact=False,
+    finished = dimensions.possibly_finished(orders)
+
+    def parents(spec: TableSpec, wanted: DataFrame) -> DataFrame:
+        return abridged(run.needed(spec, wanted, exact=False), wanted, run.scratch)
+
+    restaurants, users, times, known_deliveries, couriers = concurrently(
+        run.warehouse.spark,
+        partial(parents, tables.DM_RESTAURANTS, finished.select("restaurant_id")),
+        partial(parents, tables.DM_USERS, finished.select("user_id")),
+        partial(parents, tables.DM_TIMESTAMPS, finished.selectExpr("order_ts AS ts")),
+        partial(parents, tables.DM_DELIVERIES, records.select("delivery_id")),
+        partial(parents, tables.DM_COURIERS, records.select("courier_id")),
     )
     deliveries = dimensions.order_deliveries(records, known_deliveries, couriers)
 
-    checked = dimensions.check_orders(orders, restaurants, users)
-    checked = lookup(checked, times.selectExpr("ts AS order_ts", "id AS timestamp_ref"), "order_ts")
-    checked = run.scratch.keep(checked.join(deliveries.drop("delivery_ts", "rate", "tip_sum"), "order_key", "left"))
+    checked = dimensions.check_orders(finished.join(deliveries, "order_key", "left"), restaurants, users)
+    checked = with_reference(checked, times.withColumnRenamed("ts", "order_ts"), "order_ts", "timestamp_ref")
+    checked = run.scratch.keep(checked)
 
     def with_texts(held: DataFrame) -> DataFrame:
         documents = run.needed(tables.STG_ORDERS, held.selectExpr("order_key AS object_id"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.documents import parse_documents
 from tiffin.functions.times import OPEN_END, calendar_parts, time_literal
 from tiffin.operators.joins import lookup
+from tiffin.operators.keys import with_reference
 from tiffin.operators.merge import latest_per_key
 from tiffin.operators.quality import REASON, Rule, accepted, check, failing, in_range, passing, required
 from tiffin.plans.parsing import IS_FINISHED, item_lines
@@ -61,7 +62,7 @@ def deliveries(staged: DataFrame) -> DataFrame:
 
 
 def check_order_times(orders: DataFrame) -> DataFrame:
-    return check(_possibly_finished(orders), [UNREADABLE, BAD_DATE])
+    return check(possibly_finished(orders), [UNREADABLE, BAD_DATE])
 
 
 def timestamps(orders: DataFrame) -> DataFrame:
@@ -113,8 +114,8 @@ def rejected_items(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 def check_orders(orders: DataFrame, restaurants: DataFrame, users: DataFrame) -> DataFrame:
     """Finished orders with their restaurant and user resolved. Open orders are left out, not rejected."""
-    headers = _with_restaurant(_possibly_finished(orders).drop("items"), restaurants)
-    resolved = lookup(headers, users.selectExpr("user_id", "id AS user_ref"), "user_id")
+    headers = with_reference(possibly_finished(orders).drop("items"), restaurants, "restaurant_id", "restaurant_ref")
+    resolved = with_reference(headers, users, "user_id", "user_ref")
     return check(resolved, [UNREADABLE, UNKNOWN_RESTAURANT, BAD_DATE, UNKNOWN_USER]).drop("readable")
 
 
@@ -125,8 +126,9 @@ def order_deliveries(staged: DataFrame, known_deliveries: DataFrame, known_couri
     """
     candidates = staged.selectExpr("order_id AS order_key", "delivery_ts", "delivery_id", "courier_id")
     latest = latest_per_key(candidates, ["order_key"], ["delivery_ts", "delivery_id"]).drop("delivery_ts")
-    resolved = lookup(latest, known_deliveries.withColumnRenamed("id", "delivery_ref"), "delivery_id")
-    resolved = lookup(resolved, known_couriers.selectExpr("courier_id", "id AS courier_ref"), "courier_id")
+    carried = [name for name in known_deliveries.columns if name not in ("id", "delivery_id")]
+    resolved = with_reference(latest, known_deliveries, "delivery_id", "delivery_ref", carried)
+    resolved = with_reference(resolved, known_couriers, "courier_id", "courier_ref")
     return resolved.withColumns(
         {
             "delivery_id": F.expr("IF(delivery_ref IS NULL, NULL, delivery_id)"),
@@ -135,7 +137,7 @@ def order_deliveries(staged: DataFrame, known_deliveries: DataFrame, known_couri
     )
 
 
-def _possibly_finished(orders: DataFrame) -> DataFrame:
+def possibly_finished(orders: DataFrame) -> DataFrame:
     """Closed and cancelled orders, and those whose status cannot be read."""
     return orders.where(f"NOT readable OR {IS_FINISHED}")
 
