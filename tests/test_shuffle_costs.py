@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import bytes_shuffled, frame, rows, settings
 from tiffin import Warehouse
 from tiffin.operators.keys import abridged, hashed_id, with_reference
+from tiffin.plans.increments import Increment
 from tiffin.plans.integrity import key_problems
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import TableSpec, Written
@@ -86,3 +87,10 @@ def test_abridged_parents_list_only_missing_and_moved_ids_yet_resolve_all(spark)
     assert rows(exceptions, "key", "id") == [(None, None), ("missing", None), ("moved", 7)]
     by_exceptions, by_all = (rows(with_reference(children, known, "key", "ref")) for known in (exceptions, parents))
     assert by_exceptions == by_all
+
+
+def test_a_first_run_narrows_the_texts_down_to_about_those_of_held_rows(spark):
+    warehouse = Warehouse.temporary(spark)
+    warehouse.table(THINGS).upsert(things(spark, 0, 5000, 1))
+    found = rows(Increment(warehouse, {}, Scratch(spark)).narrowed(THINGS, spark.range(50).toDF("key")), "key")
+    assert found[:50] == [(key,) for key in range(50)] and len(found) < 55

@@ -137,7 +137,7 @@ def _orders(run: Increment) -> Batch:
     checked = run.scratch.keep(checked)
 
     def with_texts(held: DataFrame) -> DataFrame:
-        documents = run.needed(tables.STG_ORDERS, held.selectExpr("order_key AS object_id"))
+        documents = run.narrowed(tables.STG_ORDERS, held.selectExpr("order_key AS object_id"))
         return documents.selectExpr("object_id AS order_key", "object_value").join(held, "order_key")
 
     return Batch(accepted(checked), keys, rejected(checked), keys, with_texts)
@@ -173,7 +173,7 @@ def _sales(run: Increment) -> Batch:
     checked = run.scratch.keep(sales.check_payments(payments, orders, products))
 
     def with_texts(held: DataFrame) -> DataFrame:
-        events = run.needed(tables.STG_BONUS_EVENTS, held.selectExpr("event_id AS id"))
+        events = run.narrowed(tables.STG_BONUS_EVENTS, held.selectExpr("event_id AS id"))
         return events.selectExpr("id AS event_id", "event_ts", "event_value").join(held, "event_id")
 
     return Batch(sales.facts(checked), order_keys, sales.rejected_payments(checked), event_ids, with_texts)

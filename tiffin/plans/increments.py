@@ -14,6 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tiffin.operators.joins import maybe_matching
 from tiffin.operators.keys import with_ids
 from tiffin.operators.merge import DELETED, FIRST_LOAD
 from tiffin.operators.quality import OnError, fail_on_any
@@ -56,6 +57,11 @@ class Increment:
         rows = self.needed(spec, keys, exact)
         return rows if self.is_first else self.scratch.keep(rows)
 
+    def narrowed(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
+        """The rows for ``keys`` and not many others, even in a first run, ahead of a join with those keys."""
+        rows = self.needed(spec, keys, exact=False)
+        return maybe_matching(rows, keys) if self.is_first else rows
+
     def new(self, spec: TableSpec) -> DataFrame:
         """The rows inserted or updated since the last run."""
         return self.warehouse.table(spec).written_since(self.cursor.get(spec.name, 0))
@@ -155,6 +161,6 @@ def _store(warehouse: Warehouse, spec: TableSpec, batch: Batch, scratch: Scratch
 
 
 def _set_aside(quarantine: Table, batch: Batch, scratch: Scratch) -> Written:
-    # Once Spark knows how few the rejected rows are, it can fetch their texts without a shuffle.
+    # The rejected rows are read twice: to narrow down the staged texts, and to join them.
     rows = batch.with_texts(scratch.keep(batch.rejected)) if batch.with_texts else batch.rejected
     return quarantine.restate(rows, batch.rechecked)
