@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import bytes_shuffled, frame, rows, settings
 from tiffin import Warehouse
 from tiffin.operators.keys import abridged, hashed_id, with_reference
+from tiffin.plans import staging
 from tiffin.plans.increments import Increment
 from tiffin.plans.integrity import key_problems
 from tiffin.storage.scratch import Scratch
@@ -94,3 +95,17 @@ def test_a_first_run_narrows_the_texts_down_to_about_those_of_held_rows(spark):
     warehouse.table(THINGS).upsert(things(spark, 0, 5000, 1))
     found = rows(Increment(warehouse, {}, Scratch(spark)).narrowed(THINGS, spark.range(50).toDF("key")), "key")
     assert found[:50] == [(key,) for key in range(50)] and len(found) < 55
+
+
+def order_versions(spark):
+    """12,000 made-up orders, of which the first 100 have a second version."""
+    saved = "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, 0, id)"
+    columns = ("string(id % 12000) AS object_id", f"{saved} AS update_ts", f"{TEXT} AS object_value")
+    return spark.range(0, 12_100, 1, 2).selectExpr(*columns)
+
+
+def test_staging_shuffles_only_documents_with_several_versions(spark, tmp_path):
+    warehouse, versions = Warehouse.temporary(spark), order_versions(spark)
+    shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: staging.run_load(warehouse, staging.ORDERS, versions))
+    assert rows(warehouse.read(staging.ORDERS.table)) == rows(staging.ORDERS.table.latest(versions))
+    assert shuffled < 0.2 * 12_000 * TEXT_BYTES

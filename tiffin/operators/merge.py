@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiffin.operators.joins import sift
+
 # Every merged row says which load inserted it, which last changed it, and whether it was deleted.
 FIRST_LOAD, LAST_LOAD, DELETED = "_first_load", "_last_load", "_deleted"
 AUDIT_LAYOUT = StructType().add(FIRST_LOAD, "integer").add(LAST_LOAD, "integer").add(DELETED, "boolean")
@@ -34,6 +36,17 @@ def latest_per_key(
     return latest.selectExpr(*own, f"* EXCEPT ({_listed([*key, 'latest'])})")
 
 
+def latest_of_few_repeats(rows: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+    """As :func:`latest_per_key`, for wide rows that are cheap to read three times and mostly alone with their key.
+
+    Hashes of the keys are counted first, and a row whose hash is not repeated usually escapes the shuffle.
+    """
+    hashed = rows.withColumn("_digest", F.xxhash64(*key))
+    repeated = hashed.groupBy("_digest").count().where("count > 1").select("_digest")
+    rivals, alone = (part.drop("_digest") for part in sift(hashed, repeated))
+    return latest_per_key(rivals, key, version).unionByName(alone)
+
+
 def conform(rows: DataFrame, layout: StructType, defaults: Mapping[str, str] | None = None) -> DataFrame:
     """Give ``rows`` exactly the columns and types of ``layout``.
 

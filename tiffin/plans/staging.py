@@ -21,6 +21,7 @@ from tiffin.functions.documents import as_json
 from tiffin.functions.times import Period, parse_time
 from tiffin.operators import quality
 from tiffin.operators.cursors import Cursor, batch_bound, cursor_literal, high_water_mark, is_after, up_to
+from tiffin.operators.merge import latest_of_few_repeats
 from tiffin.operators.quality import OnError, Rule, not_negative, required
 from tiffin.plans import tables
 from tiffin.session import concurrently
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 # Where the incremental loads begin when no cursor has been saved.
 FIRST_EVENT_CURSOR = -1
 FIRST_DOCUMENT_CURSOR = datetime(2022, 1, 1)
+# Up to this many records, shuffling them all is quicker than first finding the keys that repeat.
+_SMALL_BATCH = 10_000
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -300,7 +303,11 @@ def store_records(warehouse: Warehouse, load: StagingLoad, batch: DataFrame, num
         count, furthest = records.selectExpr("count(*)", f"max({position})").first()
         if not count:
             table.ensure()
-        return Tally(count, furthest, table.upsert(spec.latest(records), number) if count else Written())
+            return Tally(count, furthest, Written())
+        # Snapshots and polls repeat most of their keys.
+        few_repeats = load.is_incremental and count > _SMALL_BATCH
+        latest = latest_of_few_repeats(records, spec.key, spec.version) if few_repeats else spec.latest(records)
+        return Tally(count, furthest, table.upsert(latest, number))
 
     return concurrently(
         warehouse.spark,
