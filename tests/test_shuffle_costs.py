@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import bytes_shuffled, frame, rows, settings
 from tiffin import Warehouse
 from tiffin.operators.keys import abridged, hashed_id, with_reference
-from tiffin.plans import staging
+from tiffin.plans import sales, staging
 from tiffin.plans.increments import Increment
 from tiffin.plans.integrity import key_problems
 from tiffin.storage.scratch import Scratch
@@ -109,3 +109,11 @@ def test_staging_shuffles_only_documents_with_several_versions(spark, tmp_path):
     shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: staging.run_load(warehouse, staging.ORDERS, versions))
     assert rows(warehouse.read(staging.ORDERS.table)) == rows(staging.ORDERS.table.latest(versions))
     assert shuffled < 0.2 * 12_000 * TEXT_BYTES
+
+
+def test_facts_shuffle_only_the_lines_that_compete(spark, tmp_path):
+    line = ("string(id % 5000) order_key", "'p' product_id", "id event_id", "0 position", "string(NULL) reason")
+    checked, found = spark.range(0, 5050, 1, 2).selectExpr(*line, f"{TEXT} text"), []
+    shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: found.extend(rows(sales.facts(checked, is_kept=True))))
+    assert len(found) == 5000 and found == rows(sales.facts(checked))
+    assert shuffled < 0.2 * 5000 * TEXT_BYTES

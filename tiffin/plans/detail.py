@@ -176,7 +176,7 @@ def _sales(run: Increment) -> Batch:
         events = run.narrowed(tables.STG_BONUS_EVENTS, held.selectExpr("event_id AS id"))
         return events.selectExpr("id AS event_id", "event_ts", "event_value").join(held, "event_id")
 
-    return Batch(sales.facts(checked), order_keys, sales.rejected_payments(checked), event_ids, with_texts)
+    return Batch(sales.facts(checked, is_kept=True), order_keys, sales.rejected_payments(checked), event_ids, with_texts)
 
 
 def _paid_for_changed_products(run: Increment) -> list[DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup
-from tiffin.operators.merge import latest_per_key
+from tiffin.operators.merge import latest_of_few_repeats, latest_per_key
 from tiffin.operators.quality import REASON, Rule, accepted, check, rejected
 from tiffin.plans.dimensions import UNREADABLE
 from tiffin.plans.parsing import PAYMENT_LINE, flatten
@@ -59,10 +59,14 @@ def _with_reason(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return check(lines, rules).drop("account_id", *evidence)
 
 
-def facts(checked: DataFrame) -> DataFrame:
-    """One row per order and product. A later line replaces an earlier one; nothing is summed."""
+def facts(checked: DataFrame, is_kept: bool = False) -> DataFrame:
+    """One row per order and product. A later line replaces an earlier one; nothing is summed.
+
+    If ``checked`` ``is_kept`` in files, it is read several times so that only competing lines are shuffled.
+    """
     lines = accepted(checked).withColumnsRenamed({"quantity": "count", "product_cost": "total_sum"})
-    return latest_per_key(lines, FCT_PRODUCT_SALES.key, FCT_PRODUCT_SALES.version)
+    latest = latest_of_few_repeats if is_kept else latest_per_key
+    return latest(lines, FCT_PRODUCT_SALES.key, FCT_PRODUCT_SALES.version)
 
 
 def rejected_payments(checked: DataFrame) -> DataFrame:
