@@ -117,3 +117,23 @@ def test_facts_shuffle_only_the_lines_that_compete(spark, tmp_path):
     shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: found.extend(rows(sales.facts(checked, is_kept=True))))
     assert len(found) == 5000 and found == rows(sales.facts(checked))
     assert shuffled < 0.2 * 5000 * TEXT_BYTES
+
+
+def test_usual_payment_lines_are_not_shuffled_to_their_products(spark, tmp_path):
+    def lines(product):
+        amounts = "1 quantity, 1 price, 1 product_cost, 0 bonus_payment, 0 bonus_grant"
+        return f"array(struct({product} product_id, {amounts}, {TEXT} text)) lines"
+
+    event = ("id event_id", "5 event_ts", "true readable", "string(id) order_key", "false has_gaps")
+    product = "CASE id WHEN 1 THEN 'moved' WHEN 2 THEN 'later' WHEN 3 THEN 'unknown' ELSE 'usual' END"
+    payments = Scratch(spark).keep(spark.range(0, 5000, 1, 2).selectExpr(*event, lines(product)))
+    orders, found = spark.range(1, 5000, 1, 2).selectExpr("id", "string(id) order_key", "0 order_ts"), []
+    catalogue = [("usual", None, 0, 9), ("moved", 7, 0, 9), ("later", None, 6, 9)]
+    products = frame(spark, "product_id string, id bigint, active_from int, active_to int", catalogue)
+    products = products.withColumn("id", F.coalesce("id", hashed_id(["product_id"])))
+    checked = sales.check_payments(payments, orders, products)
+    shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: found.extend(checked.collect()))
+    reasons, ids = {row.event_id: row.reason for row in found if row.reason}, dict(rows(products, "product_id", "id"))
+    assert reasons == {0: "unknown_order", 2: "product_not_active", 3: "unknown_product"}
+    assert len(found) == 5000 and all(row.product_ref == ids.get(row.product_id) for row in found)
+    assert shuffled < 1.8 * 5000 * TEXT_BYTES

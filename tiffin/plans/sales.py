@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import lookup, sift
+from tiffin.operators.keys import hashed_id
 from tiffin.operators.merge import latest_of_few_repeats, latest_per_key
 from tiffin.operators.quality import REASON, Rule, accepted, check, rejected
 from tiffin.plans.dimensions import UNREADABLE
-from tiffin.plans.parsing import PAYMENT_LINE, flatten
+from tiffin.plans.parsing import PAYMENT_LINE, flatten, payment_lines
 from tiffin.plans.tables import FCT_PRODUCT_SALES, WHOLE
 
 UNKNOWN_ORDER = Rule("unknown_order", "order_ref IS NULL")
@@ -32,22 +33,46 @@ def check_lines(payments: DataFrame, products: DataFrame) -> DataFrame:
 
 def check_payments(payments: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The checked lines of events whose order is known, and one row with a reason for each other event."""
-    events = lookup(payments, orders.selectExpr("order_key", "order_ts", "id AS order_ref"), "order_key")
-    events = events.withColumn("lines", F.expr(f"IF({UNKNOWN_ORDER.broken_when}, NULL, lines)"))
-    lines = _matched_lines(events, products).where(f"position IS NOT NULL OR {UNKNOWN_ORDER.broken_when}")
+    unusual, usual = (_with_order(part, orders) for part in sift(payments, _unusual_events(payments, products)))
+    lines = _matched_lines(unusual, products).unionByName(_usual_lines(usual))
+    lines = lines.where(f"position IS NOT NULL OR {UNKNOWN_ORDER.broken_when}")
     return _with_reason(lines, (*EVENT_RULES, *LINE_RULES))
 
 
+def _with_order(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    events = lookup(payments, orders.selectExpr("order_key", "order_ts", "id AS order_ref"), "order_key")
+    return events.withColumn("lines", F.expr(f"IF({UNKNOWN_ORDER.broken_when}, NULL, lines)"))
+
+
+def _unusual_events(payments: DataFrame, products: DataFrame) -> DataFrame:
+    """The ids of events with a gap, or with a product that is unknown, inactive or has not its first hash as id."""
+    lines = _with_product(payment_lines(payments).select("product_id", "event_id", "event_ts", "has_gaps"), products)
+    is_usual = ~F.col("has_gaps") & F.col("product_is_active") & (F.col("product_ref") == hashed_id(["product_id"]))
+    return lines.where(~is_usual.eqNullSafe(True)).select("event_id")
+
+
+def _usual_lines(payments: DataFrame) -> DataFrame:
+    """What :func:`_matched_lines` gives for the other events, without shuffling their amounts to the products."""
+    product_ref = F.when(F.isnotnull("product_id"), hashed_id(["product_id"]))
+    return flatten(payments, "lines").withColumns(
+        {"product_ref": product_ref, "product_is_active": F.lit(True), "event_has_bad_line": F.lit(False)}
+    )
+
+
+def _with_product(lines: DataFrame, products: DataFrame) -> DataFrame:
+    validity = products.selectExpr("product_id", "id AS product_ref", "active_from", "active_to")
+    return lookup(lines, validity, "product_id").selectExpr(
+        "* EXCEPT (active_from, active_to)", "active_from <= event_ts AND event_ts < active_to AS product_is_active"
+    )
+
+
 def _matched_lines(payments: DataFrame, products: DataFrame) -> DataFrame:
     """Flatten the events and say of each line whether its product is active and its event has a bad line.
 
     A line is bad if it has no product id, or is incomplete although its product matches. Only events
     with such a gap need a window, which then holds no more than the lines of one payload.
     """
-    validity = products.selectExpr("product_id", "id AS product_ref", "active_from", "active_to")
-    lines = lookup(flatten(payments, "lines"), validity, "product_id").selectExpr(
-        "* EXCEPT (active_from, active_to)", "active_from <= event_ts AND event_ts < active_to AS product_is_active"
-    )
+    lines = _with_product(flatten(payments, "lines"), products)
     incomplete = " OR ".join(f"{name} IS NULL" for name in PAYMENT_LINE)
     any_bad = f"bool_or(product_id IS NULL OR product_is_active AND ({incomplete})) OVER (PARTITION BY event_id)"
     doubtful = lines.where("has_gaps").selectExpr("*", f"{any_bad} AS event_has_bad_line")
