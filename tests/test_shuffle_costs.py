@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bytes_shuffled, frame, rows, settings
-from tiffin import Warehouse
+from tiffin import PartitionBy, Partitioning, Warehouse
 from tiffin.operators.keys import abridged, hashed_id, with_reference
 from tiffin.plans import sales, staging
 from tiffin.plans.increments import Increment
@@ -137,3 +137,13 @@ def test_usual_payment_lines_are_not_shuffled_to_their_products(spark, tmp_path)
     assert reasons == {0: "unknown_order", 2: "product_not_active", 3: "unknown_product"}
     assert len(found) == 5000 and all(row.product_ref == ids.get(row.product_id) for row in found)
     assert shuffled < 1.8 * 5000 * TEXT_BYTES
+
+
+def test_a_table_for_few_loads_does_not_pay_for_bloom_filters(spark, tmp_path):
+    def size(dates):
+        folder = tmp_path / dates.name
+        table = Warehouse(spark, str(folder), Partitioning(dates, key_ranges=1)).table(THINGS)
+        table.upsert(things(spark, 0, 20_000, 1).drop("text"))
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+    assert size(PartitionBy.MONTH) < 0.5 * size(PartitionBy.DAY)

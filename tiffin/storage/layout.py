@@ -1,7 +1,8 @@
 """Where a table's rows lie, so that a write rewrites little and a search reads little.
 
 A row with a date lies in the partition of that date, and any other row in one of the ranges that the hashes of
-the keys are cut into. Within a partition, files are sorted and carry Parquet's Bloom filters.
+the keys are cut into. Within a partition, files are sorted. They carry Parquet's Bloom filters, unless the
+table is cut for a few large loads.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from enum import IntEnum
 from tiffin.functions.times import Period
 
 _RANGE_PREFIX = "keys-"
+_SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "200000"}
 
 
 class PartitionBy(IntEnum):
@@ -38,6 +40,10 @@ class Partitioning:
         """Whether partitions are so few that every task can write to all, and a large batch touches most."""
         return self.dates == PartitionBy.MONTH and self.key_ranges == 1
 
+    def file_options(self, sought_by: Iterable[str]) -> dict[str, str]:
+        """Parquet writer options. Large loads have too many keys to list, so Bloom filters would not repay them."""
+        return dict(_SHORT_ROW_GROUPS) if self.is_coarse else searchable_by(sought_by)
+
     def date_name(self, moment: str) -> str:
         """SQL for the partition of a date or time; null if there is none."""
         return f"left(string(date({moment})), {int(self.dates)})"
@@ -73,6 +79,6 @@ def searchable_by(columns: Iterable[str]) -> dict[str, str]:
     return {
         **{f"parquet.bloom.filter.{name}#{column}": value for column in columns for name, value in per_column.items()},
         "parquet.bloom.filter.adaptive.enabled": "true",
-        "parquet.block.row.count.limit": "200000",
+        **_SHORT_ROW_GROUPS,
         "parquet.page.row.count.limit": "1000",
     }

@@ -34,7 +34,7 @@ from tiffin.operators.merge import (
 from tiffin.operators.pushdown import MOST_LISTED, KeySearch
 from tiffin.storage.files import Location, NewFolder, parquet_writer
 from tiffin.storage.journal import Journal
-from tiffin.storage.layout import FOR_INCREMENTS, Partitioning, is_key_range, searchable_by
+from tiffin.storage.layout import FOR_INCREMENTS, Partitioning, is_key_range
 from tiffin.storage.scratch import Scratch
 
 # The stored rows that a batch restates: a predicate on key columns, or values of some key columns.
@@ -380,7 +380,7 @@ class Table:
         rows, observation = self._placed(pointer, merged), Observation()
         changed = (F.when(F.col(CHANGE) != "unchanged", F.col(name)) for name in (_FORMER_PARTITION, _PARTITION))
         rows = rows.observe(observation, *_change_counts(), F.concat(*map(F.collect_set, changed)).alias("touched"))
-        folder, saved = self._write_files(rows.drop(CHANGE, _FORMER_PARTITION), load)
+        folder, saved = self._write_files(pointer, rows.drop(CHANGE, _FORMER_PARTITION), load)
         seen = dict(observation.get)
         if touched := set(seen.pop("touched")):
             self._point_to(pointer, {name: saved.get(name) for name in touched}, load)
@@ -392,7 +392,7 @@ class Table:
     def _save(self, pointer: _Pointer, rows: DataFrame, load: int, replaced: Iterable[str] = ()) -> int:
         """Write whole partitions, point to them instead of the ``replaced`` ones, and return the number of rows."""
         rows, observation = self._placed(pointer, rows), Observation()
-        folder, saved = self._write_files(rows.observe(observation, F.expr("count(*) AS rows")), load)
+        folder, saved = self._write_files(pointer, rows.observe(observation, F.expr("count(*) AS rows")), load)
         if not saved:
             folder.discard()
             self.ensure()
@@ -406,11 +406,12 @@ class Table:
         # Rebalancing gathers a small partition into one file. That is worth a shuffle only if partitions are many.
         return rows if pointer.partitioning.is_coarse else rows.hint("rebalance", F.col(_PARTITION))
 
-    def _write_files(self, placed: DataFrame, load: int) -> tuple[NewFolder, dict[str, str]]:
+    def _write_files(self, pointer: _Pointer, placed: DataFrame, load: int) -> tuple[NewFolder, dict[str, str]]:
         """Write rows to a new folder, and return that with the folder of each partition in it."""
         folder, spec = self._data.new_folder(f"load-{load:08d}"), self.spec
         writer = parquet_writer(placed.sortWithinPartitions(_PARTITION, *spec.sorted_by, *spec.key))
-        writer.options(**searchable_by({spec.key[0], "id", *spec.sought_by})).partitionBy(_PARTITION).save(folder.path)
+        options = pointer.partitioning.file_options({spec.key[0], "id", *spec.sought_by})
+        writer.options(**options).partitionBy(_PARTITION).save(folder.path)
         return folder, {child.name.partition("=")[2]: f"{folder.name}/{child.name}" for child in folder.children()}
 
     def _point_to(self, pointer: _Pointer, folders: Mapping[str, str | None], load: int) -> None:
