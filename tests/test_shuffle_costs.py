@@ -147,3 +147,10 @@ def test_a_table_for_few_loads_does_not_pay_for_bloom_filters(spark, tmp_path):
         return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
 
     assert size(PartitionBy.MONTH) < 0.5 * size(PartitionBy.DAY)
+
+
+def test_the_latest_versions_in_several_files_are_found_without_shuffling_the_rest(spark, tmp_path):
+    versions, found = Scratch(spark).keep(order_versions(spark)), []
+    shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: found.extend(rows(staging.ORDERS.staged(versions))))
+    assert found == rows(staging.ORDERS.table.latest(versions))
+    assert shuffled < 0.2 * 12_000 * TEXT_BYTES

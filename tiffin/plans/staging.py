@@ -99,7 +99,11 @@ class StagingLoad:
 
     def staged(self, raw: DataFrame) -> DataFrame:
         """What loading ``raw`` into an empty table would store, without storing it."""
-        return self.table.latest(self.valid(self.pending(raw)))
+        records = self.valid(self.pending(raw))
+        # A source in a single file needs the shuffle, which spreads the parsing of its documents over the cores.
+        if self.is_incremental and len(raw.inputFiles()) > 1:
+            return latest_of_few_repeats(records, self.table.key, self.table.version)
+        return self.table.latest(records)
 
 
 def _restaurant_envelope(documents: DataFrame) -> DataFrame:
