@@ -157,6 +157,13 @@ def test_fewer_products_are_recommended_only_when_fewer_are_left(spark, warehous
     assert rows(recommended, "user_id", "place", "product_id") == [("one", 1, "p0"), ("one", 2, "p2")]
 
 
+def test_a_product_on_two_shelves_is_kept_as_one_candidate(spark):
+    purchases = [("both", "at r1", "o1", "p0"), ("both", "at r1", "o1", "p1")]
+    purchases += [("one", "at r1", f"o{n}", "p1") for n in (2, 3, 4)]
+    training = frame(spark, "user_id string, shelf string, order_key string, product_id string", purchases)
+    assert rows(recommendations._candidates(training, 5)) == [("one", "p0", 0.375, 0.125)]
+
+
 def test_segments_are_tight_stable_and_numbered_by_spend(warehouse, views):
     users = segments.segment_customers(warehouse, views.order_totals).toPandas()
     measures = users[list(segments.MEASURES)].astype(float)

@@ -29,6 +29,7 @@ RECOMMENDATIONS = TableSpec(
 # The shelf of all products. Restaurant shelves have a prefix, so no id can be mistaken for it.
 _EVERYTHING = "all"
 _RESTAURANT_SHELF = "concat('at ', restaurant_id) AS shelf"
+_PAIR = ["user_id", "product_id"]
 # One row is expanded into at most this many ranks, so that a user who buys everything does not fall to one task.
 _RANKS_PER_ROW = 10_000
 
@@ -49,14 +50,14 @@ def recommend(
     def hits(recommended: DataFrame) -> int:
         return matching(later, recommended.select("user_id", "product_id")).select("user_id").distinct().count()
 
-    best_sellers = _best(candidates.where(f"shelf = '{_EVERYTHING}'"), places)
+    best_sellers = _best(candidates.selectExpr(*_PAIR, "overall_score AS score").where("score IS NOT NULL"), places)
     own, baseline = concurrently(warehouse.spark, lambda: hits(table.read()), lambda: hits(best_sellers))
     report_quality(warehouse, RECOMMENDATIONS.name, {"hits": own, "hits_of_best_sellers": baseline})
     return table.read()
 
 
 def _candidates(training: DataFrame, places: int) -> DataFrame:
-    """The unbought products that can be among a user's best, each with its ``shelf`` and ``score``."""
+    """The unbought products that can be among a user's best, with their best ``score`` and any ``overall_score``."""
     buyers = training.groupBy("product_id", "shelf").agg(F.count_distinct("user_id").alias("buyers"))
     homes, bought, visits = materialize_all(
         # A product sold by several restaurants stands on the shelf where it has most buyers.
@@ -68,8 +69,12 @@ def _candidates(training: DataFrame, places: int) -> DataFrame:
     visits = visits.union(visits.selectExpr("user_id", f"'{_EVERYTHING}'", "1L").distinct())
     wanted = _ranks_wanted(visits, lookup(bought, homes, "product_id"), places)
     offered = lookup(wanted, _shelves(homes, bought, visits), ["shelf", "rank"], "inner")
-    return offered.join(bought, ["user_id", "product_id"], "left_anti").selectExpr(
-        "user_id", "product_id", "shelf", "chance * appeal AS score"
+    offered = offered.selectExpr(*_PAIR, f"shelf = '{_EVERYTHING}' AS is_overall", "chance * appeal AS score")
+    # The join has brought the offers of a pair together, so combining them takes no further shuffle.
+    return (
+        offered.join(bought, _PAIR, "left_anti")
+        .groupBy(_PAIR)
+        .agg(F.expr("max(score) AS score"), F.expr("max(score) FILTER (WHERE is_overall) AS overall_score"))
     )
 
 
@@ -98,7 +103,7 @@ def _ranks_wanted(visits: DataFrame, bought: DataFrame, places: int) -> DataFram
 
 
 def _best(candidates: DataFrame, places: int) -> DataFrame:
-    scores = candidates.groupBy("user_id", "product_id").agg(F.expr("max(score) AS score"))
+    scores = candidates.select(*_PAIR, "score")
     # Spark applies a small rank limit inside every task first, so a large group is never gathered.
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
     return scores.withColumn("place", place).where(f"place <= {places}")
