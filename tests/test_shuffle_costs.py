@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bytes_shuffled, frame, rows, settings
 from tiffin import PartitionBy, Partitioning, Warehouse
-from tiffin.operators.keys import abridged, hashed_id, with_reference
+from tiffin.operators.keys import abridged, assign_ids, hashed_id, id_registry, with_reference
 from tiffin.plans import sales, staging
 from tiffin.plans.increments import Increment
 from tiffin.plans.integrity import key_problems
@@ -154,3 +154,15 @@ def test_the_latest_versions_in_several_files_are_found_without_shuffling_the_re
     shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: found.extend(rows(staging.ORDERS.staged(versions))))
     assert found == rows(staging.ORDERS.table.latest(versions))
     assert shuffled < 0.2 * 12_000 * TEXT_BYTES
+
+
+def test_the_first_ids_are_registered_without_shuffling_their_owners(spark, tmp_path):
+    registry = Warehouse.temporary(spark).table(id_registry(TableSpec("layer", "texts", "text string", ("text",))))
+    texts, issued = things(spark, 0, 5000, 1).select("text"), []
+
+    def issue():
+        issued.extend(rows(assign_ids(texts, ["text"], registry, Scratch(spark))))
+
+    assert bytes_shuffled(spark, tmp_path / "log", issue) < 0.1 * 5000 * TEXT_BYTES
+    assert issued == rows(texts.withColumn("id", hashed_id(["text"])))
+    assert issued == rows(registry.read().where("issued_on IS NULL").select("owner.text", "id"))

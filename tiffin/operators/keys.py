@@ -73,6 +73,12 @@ def assign_ids(
     hash. Usually nobody has to move, and the registry is probed once. New ids are registered before they are
     returned, so none is ever stored without its owner being known.
     """
+    if not registry.last_load:
+        first = rows.withColumn("id", hashed_id(key, bits=bits))
+        # Counting the bare ids shows that none is contested, without shuffling or keeping their owners.
+        if not first.groupBy("id").count().where("count > 1").count():
+            registry.append(first.select("id", F.struct(*key).alias("owner")))
+            return first
     key, claims, moved = list(key), rows.withColumn("_attempt", F.lit(0)), None
     for _ in range(MAX_ATTEMPTS):
         claims = claims.withColumn("id", hashed_id(key, F.col("_attempt"), bits))
