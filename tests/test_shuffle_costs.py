@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import bytes_shuffled, frame, rows, settings
 from tiffin import PartitionBy, Partitioning, Warehouse
 from tiffin.operators.keys import abridged, assign_ids, hashed_id, id_registry, with_reference
-from tiffin.plans import sales, staging
+from tiffin.plans import detail, sales, staging, tables
 from tiffin.plans.increments import Increment
 from tiffin.plans.integrity import key_problems
 from tiffin.storage.scratch import Scratch
@@ -166,3 +166,20 @@ def test_the_first_ids_are_registered_without_shuffling_their_owners(spark, tmp_
     assert bytes_shuffled(spark, tmp_path / "log", issue) < 0.1 * 5000 * TEXT_BYTES
     assert issued == rows(texts.withColumn("id", hashed_id(["text"])))
     assert issued == rows(registry.read().where("issued_on IS NULL").select("owner.text", "id"))
+
+
+def delivery_records(spark, first, end, rate=5):
+    """Made-up deliveries with long ids, in the layout of their staging table."""
+    times = ("TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, 0, id) AS delivery_ts", "delivery_ts AS fetched_at")
+    values = ("'c' courier_id", f"int({rate}) rate", "CAST(NULL AS decimal(14,2)) tip_sum")
+    return spark.range(first, end, 1, 2).selectExpr("string(id) order_id", f"{TEXT} delivery_id", *values, *times)
+
+
+def test_only_deliveries_under_several_orders_are_shuffled(spark, tmp_path):
+    warehouse, batches = Warehouse.temporary(spark), []
+    rivals = delivery_records(spark, 0, 20, rate=3).withColumn("order_id", F.lit("other"))
+    warehouse.table(tables.STG_DELIVERIES).upsert(delivery_records(spark, 0, 5000).union(rivals))
+    run = Increment(warehouse, {}, Scratch(spark))
+    shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: batches.append(detail.DELIVERIES.batch(run)))
+    assert rows(batches[0].rows.groupBy("rate").count()) == [(3, 20), (5, 4980)]
+    assert shuffled < 0.2 * 5000 * TEXT_BYTES

@@ -64,7 +64,7 @@ def _deliveries(run: Increment) -> Batch:
     """A changed record competes again with those of the same delivery under other orders."""
     keys = run.new(tables.STG_DELIVERIES).select("delivery_id")
     staged = run.keep_needed(tables.STG_DELIVERIES, keys)
-    deliveries = run.scratch.keep(dimensions.deliveries(staged))
+    deliveries = run.scratch.keep(dimensions.deliveries(staged, is_kept=True))
     return Batch(deliveries, keys, rejected(dimensions.check_deliveries(staged)), keys)
 
 

@@ -13,7 +13,7 @@ from tiffin.functions.documents import parse_documents
 from tiffin.functions.times import OPEN_END, calendar_parts, time_literal
 from tiffin.operators.joins import lookup
 from tiffin.operators.keys import with_reference
-from tiffin.operators.merge import latest_per_key
+from tiffin.operators.merge import latest_of_few_repeats, latest_per_key
 from tiffin.operators.quality import REASON, Rule, accepted, check, failing, in_range, passing, required
 from tiffin.plans.parsing import IS_FINISHED, item_lines
 from tiffin.plans.tables import WHOLE
@@ -55,10 +55,14 @@ def check_deliveries(staged: DataFrame) -> DataFrame:
     return check(staged, [RATE_IN_RANGE])
 
 
-def deliveries(staged: DataFrame) -> DataFrame:
-    """One row per delivery with a valid rating. If it is listed under several orders, the latest."""
+def deliveries(staged: DataFrame, is_kept: bool = False) -> DataFrame:
+    """One row per delivery with a valid rating. If it is listed under several orders, the latest.
+
+    If ``staged`` ``is_kept`` in files, it is read several times so that only such deliveries are shuffled.
+    """
     valid = accepted(check_deliveries(staged)).select("delivery_id", "delivery_ts", "order_id", "rate", "tip_sum")
-    return latest_per_key(valid, ["delivery_id"], ["delivery_ts", "order_id"]).drop("order_id")
+    latest = latest_of_few_repeats if is_kept else latest_per_key
+    return latest(valid, ["delivery_id"], ["delivery_ts", "order_id"]).drop("order_id")
 
 
 def check_order_times(orders: DataFrame) -> DataFrame:
