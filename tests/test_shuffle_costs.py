@@ -11,6 +11,7 @@ from tiffin.plans.increments import Increment
 from tiffin.plans.integrity import key_problems
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import TableSpec, Written
+from tiffin.streaming.counts import batch_counts, stage_batch
 
 THINGS = TableSpec(
     "layer",
@@ -183,3 +184,16 @@ def test_only_deliveries_under_several_orders_are_shuffled(spark, tmp_path):
     shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: batches.append(detail.DELIVERIES.batch(run)))
     assert rows(batches[0].rows.groupBy("rate").count()) == [(3, 20), (5, 4980)]
     assert shuffled < 0.2 * 5000 * TEXT_BYTES
+
+
+def test_streamed_deliveries_with_a_time_of_their_own_are_not_shuffled_to_find_repeats(spark, tmp_path):
+    def streamed(first, end, polled_at):
+        records = delivery_records(spark, first, end)
+        return records.withColumns({"delivery_ts": F.expr("string(delivery_ts)"), "polled_at": F.expr(polled_at)})
+
+    warehouse, load, later = Warehouse.temporary(spark), staging.DELIVERIES, "TIMESTAMP_NTZ '2025-02-01'"
+    warehouse.table(load.table).upsert(delivery_records(spark, 0, 100))
+    batch = streamed(110, 5000, later).union(streamed(90, 110, later).withColumn("fetched_at", F.expr(later)))
+    shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: stage_batch(warehouse, "pages", load, 0, batch))
+    assert rows(batch_counts(warehouse), "rows_read", "rows_inserted", "rows_updated") == [(4910, 4900, 0)]
+    assert shuffled < 1.6 * 5000 * TEXT_BYTES

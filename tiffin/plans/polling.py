@@ -133,19 +133,23 @@ def poll_deliveries(
     return Poll(run, valid)
 
 
-def without_repeats(warehouse: Warehouse, streamed: DataFrame) -> DataFrame:
+def without_repeats(warehouse: Warehouse, streamed: DataFrame, scratch: Scratch) -> DataFrame:
     """Records of the delivery stream as ``delivery_feed``, less those that only a later poll time sets apart.
 
     Such a record is dropped if it is staged already. If it is invalid it loses that time, and so is quarantined once.
+    Records with a time of their own take no part in the comparison, whose outcome is kept in ``scratch``.
     """
-    table, is_stamped = warehouse.table(DELIVERIES.table), F.col("fetched_at") == F.col(POLLED_AT)
-    stored = table.rows_for(DELIVERIES.valid(streamed).select(*table.spec.key, "delivery_ts"))
+    table, is_stamped = warehouse.table(DELIVERIES.table), F.col("fetched_at").eqNullSafe(F.col(POLLED_AT))
+    stamped, dated = (streamed.where(side).drop(POLLED_AT) for side in (is_stamped, ~is_stamped))
+    if stamped.isEmpty():
+        return dated
+    stored = table.rows_for(DELIVERIES.valid(stamped).select(*table.spec.key, "delivery_ts"), exact=False)
     stored = stored.drop("fetched_at").withColumnRenamed("delivery_ts", "delivered_at")
-    values = F.struct(*stored.columns)
-    checked = check(DELIVERIES.parse(streamed), DELIVERIES.rules).withColumn("values", F.when(is_stamped, values))
-    news = checked.join(stored.select(values.alias("values")), "values", "left_anti")
-    fetched_at = F.when(F.isnull(REASON) | ~is_stamped, F.col("fetched_at"))
-    return news.withColumn("fetched_at", fetched_at).select(streamed.columns).drop(POLLED_AT)
+    values = F.struct(*stored.columns).alias("values")
+    checked = check(DELIVERIES.parse(stamped), DELIVERIES.rules).select("*", values)
+    news = checked.join(stored.select(values), "values", "left_anti")
+    fetched_at = F.when(F.isnull(REASON), F.col("fetched_at"))
+    return dated.union(scratch.keep(news.withColumn("fetched_at", fetched_at).select(dated.columns)))
 
 
 def courier_sightings(warehouse: Warehouse, poll: Poll) -> DataFrame:

@@ -118,7 +118,9 @@ class PageStream(DataSourceStreamReader):
         since = start["until"] and spelled(earlier(datetime.fromisoformat(start["until"]), self.look_back))
         shares = list(itertools.product(range(self.listing.readers), self.listing.split((since, end["until"]))))
         tasks = max(min(self.listing.connections, len(shares)), 1)
-        return [InputPartition((end["until"], shares[task::tasks])) for task in range(tasks)]
+        # A task asks for neighbouring windows in turn, which lets the service answer from what it has just read.
+        cuts = itertools.pairwise(len(shares) * task // tasks for task in range(tasks + 1))
+        return [InputPartition((end["until"], shares[first:last])) for first, last in cuts]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         polled_at, shares = partition.value

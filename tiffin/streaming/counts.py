@@ -13,6 +13,7 @@ from tiffin.plans.polling import without_repeats
 from tiffin.plans.staging import StagingLoad, store_records
 from tiffin.session import concurrently
 from tiffin.sources.courier_service import POLLED_AT
+from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import Table, Written
 from tiffin.storage.warehouse import Warehouse
 
@@ -38,10 +39,11 @@ def stage_batch(warehouse: Warehouse, stream: str, load: StagingLoad, batch_id:
         attempts.append({"batch_id": batch_id, "load_before": table.last_load}, after=begun)
 
     pending = load.pending(raw)
-    offered = without_repeats(warehouse, pending) if POLLED_AT in raw.columns else pending
-    (valid, invalid), rows_read = concurrently(
-        warehouse.spark, lambda: store_records(warehouse, load, offered), raw.count
-    )
+    with Scratch(warehouse.spark) as scratch:
+        offered = without_repeats(warehouse, pending, scratch) if POLLED_AT in raw.columns else pending
+        (valid, invalid), rows_read = concurrently(
+            warehouse.spark, lambda: store_records(warehouse, load, offered), raw.count
+        )
     if last.get("batch_id") == batch_id:
         return
     written = _written_since(table, attempt["load_before"]) if is_replay else valid.written
