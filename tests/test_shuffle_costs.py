@@ -197,3 +197,24 @@ def test_streamed_deliveries_with_a_time_of_their_own_are_not_shuffled_to_find_r
     shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: stage_batch(warehouse, "pages", load, 0, batch))
     assert rows(batch_counts(warehouse), "rows_read", "rows_inserted", "rows_updated") == [(4910, 4900, 0)]
     assert shuffled < 1.6 * 5000 * TEXT_BYTES
+
+
+def test_orders_with_usual_parents_are_shuffled_once_even_if_nothing_is_broadcast(spark, tmp_path):
+    warehouse, placed, batches = Warehouse.temporary(spark), "TIMESTAMP_NTZ '2025-01-01'", []
+    user = "CASE id WHEN 1 THEN 'moved' WHEN 2 THEN 'missing' WHEN 3 THEN NULL ELSE 'usual' END AS user_id"
+    order = (f"{TEXT} order_key", "true readable", "'CLOSED' order_status", f"{placed} order_ts", "'r' restaurant_id")
+    warehouse.table(tables.PARSED_ORDERS).upsert(spark.range(0, 5000, 1, 2).selectExpr(*order, user))
+    users = frame(spark, "user_id string, id bigint", [("usual", None), ("moved", 7)])
+    users = users.withColumn("id", F.coalesce("id", hashed_id(["user_id"])))
+    warehouse.table(tables.DM_USERS).upsert(users)
+    for spec in (tables.DM_RESTAURANTS, tables.DM_TIMESTAMPS):
+        parent = spark.sql(f"SELECT 'r' restaurant_id, {placed} ts")
+        warehouse.table(spec).upsert(parent.withColumn("id", hashed_id(spec.key)))
+
+    def resolve():
+        batch = detail.ORDERS.batch(Increment(warehouse, {}, Scratch(spark)))
+        batches.extend([rows(batch.rows, "user_id", "user_ref"), rows(batch.rejected, "user_id", "reason")])
+
+    assert bytes_shuffled(spark, tmp_path / "log", resolve) < 1.5 * 5000 * TEXT_BYTES
+    assert len(batches[0]) == 4998 and set(batches[0]) == set(rows(users))
+    assert batches[1] == [(None, "unknown_user"), ("missing", "unknown_user")]

@@ -42,13 +42,26 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     Only the first part has to take part in a join. Rows with equal keys fall on the same side. The sieve that is
     broadcast has a bounded size, and just gets coarser with more keys. The columns must agree in type.
     """
+    sieve, same_word, passes = _sieve(keys)
+    near, far = rows.join(sieve, same_word).where(passes), rows.join(sieve, same_word, "left").where(~passes)
+    return near.drop(_WORD, _BITS), far.drop(_WORD, _BITS)
+
+
+def mark_maybe_matching(rows: DataFrame, name: str, *key_sets: DataFrame) -> DataFrame:
+    """Add ``name``: whether :func:`sift` would put a row into its first part for any of several sets of keys."""
+    rows = rows.withColumn(name, F.lit(False))
+    for sieve, same_word, passes in map(_sieve, key_sets):
+        rows = rows.join(sieve, same_word, "left").withColumn(name, F.col(name) | passes).drop(_WORD, _BITS)
+    return rows
+
+
+def _sieve(keys: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """The words of a sieve, the condition that joins a row to its word, and whether the row then passes."""
     key_hash = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
     word = F.expr(f"{key_hash} & {_SIEVE_WORDS - 1}")
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {start}) & 63))" for start in (32, 40, 48))
     sieve = F.broadcast(keys.groupBy(word.alias(_WORD)).agg(F.expr(f"bit_or({bits}) AS {_BITS}")))
-    same_word, passes = word == F.col(_WORD), F.expr(f"(coalesce({_BITS}, 0) & ({bits})) = ({bits})")
-    near, far = rows.join(sieve, same_word).where(passes), rows.join(sieve, same_word, "left").where(~passes)
-    return near.drop(_WORD, _BITS), far.drop(_WORD, _BITS)
+    return sieve, word == F.col(_WORD), F.expr(f"(coalesce({_BITS}, 0) & ({bits})) = ({bits})")
 
 
 def maybe_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ When a restaurant, user, product or order is withdrawn, the rows that need it go
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial, reduce
 
@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import matching
+from tiffin.operators.joins import mark_maybe_matching, matching
 from tiffin.operators.keys import abridged, with_reference
 from tiffin.operators.quality import REASON, OnError, accepted, rejected
 from tiffin.plans import dimensions, parsing, sales, tables
@@ -130,11 +130,20 @@ def _orders(run: Increment) -> Batch:
         partial(parents, tables.DM_DELIVERIES, records.select("delivery_id")),
         partial(parents, tables.DM_COURIERS, records.select("courier_id")),
     )
-    deliveries = dimensions.order_deliveries(records, known_deliveries, couriers)
-
-    checked = dimensions.check_orders(finished.join(deliveries, "order_key", "left"), restaurants, users)
-    checked = with_reference(checked, times.withColumnRenamed("ts", "order_ts"), "order_ts", "timestamp_ref")
-    checked = run.scratch.keep(checked)
+    exceptions = {
+        "restaurant_id": restaurants,
+        "user_id": users,
+        "order_ts": times.withColumnRenamed("ts", "order_ts"),
+        "delivery_id": known_deliveries,
+        "courier_id": couriers,
+    }
+    # Exceptions grow too many to broadcast, so only the orders that may name one are joined to them.
+    delivered = finished.join(dimensions.latest_deliveries(records), "order_key", "left")
+    unusual_keys = (rows.select(key).dropna() for key, rows in exceptions.items())
+    marked = run.scratch.keep(mark_maybe_matching(delivered, "is_unusual", *unusual_keys))
+    unusual = run.scratch.keep(_resolved(marked.where("is_unusual"), exceptions))
+    usual = _resolved(marked.where("NOT is_unusual"), {key: rows.limit(0) for key, rows in exceptions.items()})
+    checked = unusual.unionByName(usual).drop("is_unusual")
 
     def with_texts(held: DataFrame) -> DataFrame:
         documents = run.narrowed(tables.STG_ORDERS, held.selectExpr("order_key AS object_id"))
@@ -143,6 +152,13 @@ def _orders(run: Increment) -> Batch:
     return Batch(accepted(checked), keys, rejected(checked), keys, with_texts)
 
 
+def _resolved(orders: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``orders`` with their five references and a ``reason``, given the ``parents`` of each key column."""
+    orders = dimensions.with_delivery_references(orders, parents["delivery_id"], parents["courier_id"])
+    checked = dimensions.check_orders(orders, parents["restaurant_id"], parents["user_id"])
+    return with_reference(checked, parents["order_ts"], "order_ts", "timestamp_ref")
+
+
 def _affected_orders(run: Increment) -> DataFrame:
     """Orders that changed themselves, or whose restaurant, user, delivery or courier did.
 

@@ -128,10 +128,19 @@ def order_deliveries(staged: DataFrame, known_deliveries: DataFrame, known_couri
 
     ``delivery_id`` and ``courier_id`` are each null if their dimension lacks them.
     """
+    return with_delivery_references(latest_deliveries(staged), known_deliveries, known_couriers)
+
+
+def latest_deliveries(staged: DataFrame) -> DataFrame:
+    """The ``delivery_id`` and ``courier_id`` of each order's latest staged delivery."""
     candidates = staged.selectExpr("order_id AS order_key", "delivery_ts", "delivery_id", "courier_id")
-    latest = latest_per_key(candidates, ["order_key"], ["delivery_ts", "delivery_id"]).drop("delivery_ts")
+    return latest_per_key(candidates, ["order_key"], ["delivery_ts", "delivery_id"]).drop("delivery_ts")
+
+
+def with_delivery_references(orders: DataFrame, known_deliveries: DataFrame, known_couriers: DataFrame) -> DataFrame:
+    """Resolve the ``delivery_id`` and ``courier_id`` of ``orders``, and clear those that their dimension lacks."""
     carried = [name for name in known_deliveries.columns if name not in ("id", "delivery_id")]
-    resolved = with_reference(latest, known_deliveries, "delivery_id", "delivery_ref", carried)
+    resolved = with_reference(orders, known_deliveries, "delivery_id", "delivery_ref", carried)
     resolved = with_reference(resolved, known_couriers, "courier_id", "courier_ref")
     return resolved.withColumns(
         {
