@@ -218,3 +218,18 @@ def test_orders_with_usual_parents_are_shuffled_once_even_if_nothing_is_broadcas
     assert bytes_shuffled(spark, tmp_path / "log", resolve) < 1.5 * 5000 * TEXT_BYTES
     assert len(batches[0]) == 4998 and set(batches[0]) == set(rows(users))
     assert batches[1] == [(None, "unknown_user"), ("missing", "unknown_user")]
+
+
+def test_the_lines_of_a_product_that_is_active_throughout_are_checked_as_one(spark, tmp_path):
+    amounts = "1 quantity, 1 price, 1 product_cost, 0 bonus_payment, 0 bonus_grant"
+    lines = f"transform(sequence(0, IF(id < 2, 50, 49)), n -> struct(string(n) product_id, {amounts})) lines"
+    event = ("xxhash64(id) event_id", "id event_ts", "true readable", "string(id) order_key", "false has_gaps")
+    payments = Scratch(spark).keep(spark.range(0, 2000, 1, 2).selectExpr(*event, lines))
+    orders, found = spark.range(0, 2000, 1, 2).selectExpr("id", "string(id) order_key", "0 order_ts"), []
+    products = spark.range(51).selectExpr("string(id) product_id", "0 active_from", "IF(id = 50, 1, 2000) active_to")
+    checked = sales.check_payments(payments, orders, products.withColumn("id", hashed_id(["product_id"])))
+    shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: found.extend(checked.collect()))
+    assert len(found) == 100_002
+    held = [(row.order_key, row.product_id, row.reason) for row in found if row.reason]
+    assert held == [("1", "50", "product_not_active")]
+    assert shuffled < 6 * len(found)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import lookup, sift
+from tiffin.operators.joins import lookup, maybe_matching, sift
 from tiffin.operators.keys import hashed_id
 from tiffin.operators.merge import latest_of_few_repeats, latest_per_key
 from tiffin.operators.quality import REASON, Rule, accepted, check, rejected
@@ -46,9 +46,22 @@ def _with_order(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _unusual_events(payments: DataFrame, products: DataFrame) -> DataFrame:
     """The ids of events with a gap, or with a product that is unknown, inactive or has not its first hash as id."""
-    lines = _with_product(payment_lines(payments).select("product_id", "event_id", "event_ts", "has_gaps"), products)
-    is_usual = ~F.col("has_gaps") & F.col("product_is_active") & (F.col("product_ref") == hashed_id(["product_id"]))
-    return lines.where(~is_usual.eqNullSafe(True)).select("event_id")
+    lines = payment_lines(payments.where("NOT has_gaps")).select("product_id", "event_id", "event_ts")
+    lines = _with_product(maybe_matching(lines, _unusual_products(lines, products)), products)
+    return _unusual(lines).select("event_id").union(payments.where("has_gaps").select("event_id"))
+
+
+def _unusual_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The products that make some line unusual. Each is active for one period, so its first and last line tell."""
+    ends = ("min(event_ts) AS first_ts", "max(event_ts) AS last_ts", "every(event_ts IS NOT NULL) AS is_dated")
+    spans = lines.groupBy("product_id").agg(*map(F.expr, ends)).join(products, "product_id", "left")
+    is_active = "is_dated AND active_from <= first_ts AND last_ts < active_to AS product_is_active"
+    return _unusual(spans.selectExpr("product_id", "id AS product_ref", is_active)).select("product_id")
+
+
+def _unusual(matched: DataFrame) -> DataFrame:
+    is_usual = F.col("product_is_active") & (F.col("product_ref") == hashed_id(["product_id"]))
+    return matched.where(~is_usual.eqNullSafe(True))
 
 
 def _usual_lines(payments: DataFrame) -> DataFrame:
