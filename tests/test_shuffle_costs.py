@@ -1,11 +1,14 @@
 """Large loads shuffle keys, and whole rows only where those meet."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bytes_shuffled, frame, rows, settings
 from tiffin import PartitionBy, Partitioning, Warehouse
-from tiffin.operators.keys import abridged, assign_ids, hashed_id, id_registry, with_reference
+from tiffin.operators.keys import abridged, assign_ids, hashed_id, id_registry, keep_with_references, with_reference
 from tiffin.plans import detail, sales, staging, tables
 from tiffin.plans.increments import Increment
 from tiffin.plans.integrity import key_problems
@@ -233,3 +236,14 @@ def test_the_lines_of_a_product_that_is_active_throughout_are_checked_as_one(spa
     held = [(row.order_key, row.product_id, row.reason) for row in found if row.reason]
     assert held == [("1", "50", "product_not_active")]
     assert shuffled < 6 * len(found)
+
+
+def test_usual_references_take_no_room_in_kept_rows_and_all_come_back(spark):
+    def size(kept):
+        return sum(Path(urlparse(file).path).stat().st_size for file in kept.inputFiles())
+
+    lines = spark.range(0, 20_000, 1, 2).selectExpr("string(id) AS key").withColumn("ref", hashed_id(["key"]))
+    lines = lines.union(frame(spark, "key string, ref bigint", [("moved", 7), ("missing", None), (None, None)]))
+    kept = keep_with_references(lines, {"ref": "key"}, Scratch(spark))
+    assert rows(kept) == rows(lines)
+    assert size(kept) < size(Scratch(spark).keep(lines)) - 7 * 20_000

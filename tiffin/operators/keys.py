@@ -6,7 +6,7 @@ the ids that it has issued. The registry is ordered by id and only ever added to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,15 @@ def abridged(parents: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame
     return scratch.keep(exceptions).withColumn(_IS_EXCEPTION, F.lit(True))
 
 
+def keep_with_references(rows: DataFrame, keys: Mapping[str, str], scratch: Scratch) -> DataFrame:
+    """As :meth:`Scratch.keep`, given for each reference in ``rows`` the column with its parent's key.
+
+    Hashes do not compress. So the files hold how each id differs from its key's first hash, which is mostly zero.
+    """
+    flipped = {name: F.col(name).bitwiseXOR(hashed_id([key])) for name, key in keys.items()}
+    return scratch.keep(rows.withColumns(flipped)).withColumns(flipped)
+
+
 def id_registry(spec: TableSpec) -> TableSpec:
     """Where the ids of a table are recorded: each with the key of its ``owner``, by the day of issue."""
     key = ", ".join(spec.layout[name].simpleString() for name in spec.key)

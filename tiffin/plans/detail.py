@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import mark_maybe_matching, matching
-from tiffin.operators.keys import abridged, with_reference
+from tiffin.operators.keys import abridged, keep_with_references, with_reference
 from tiffin.operators.quality import REASON, OnError, accepted, rejected
 from tiffin.plans import dimensions, parsing, sales, tables
 from tiffin.plans.increments import Batch, DetailLoad, DetailRun, Increment, run_load
@@ -186,7 +186,8 @@ def _sales(run: Increment) -> Batch:
     order_keys, event_ids = payments.select("order_key"), payments.select("event_id")
     product_ids = parsing.payment_lines(payments).select("product_id")
     orders, products = run.all_needed((tables.DM_ORDERS, order_keys), (tables.DM_PRODUCTS, product_ids), exact=False)
-    checked = run.scratch.keep(sales.check_payments(payments, orders, products))
+    references = {"order_ref": "order_key", "product_ref": "product_id"}
+    checked = keep_with_references(sales.check_payments(payments, orders, products), references, run.scratch)
 
     def with_texts(held: DataFrame) -> DataFrame:
         events = run.narrowed(tables.STG_BONUS_EVENTS, held.selectExpr("event_id AS id"))
