@@ -1,5 +1,7 @@
 """Large loads shuffle keys, and whole rows only where those meet."""
 
+import json
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 from tests.support import bytes_shuffled, frame, rows, settings
 from tiffin import PartitionBy, Partitioning, Warehouse
 from tiffin.operators.keys import abridged, assign_ids, hashed_id, id_registry, keep_with_references, with_reference
-from tiffin.plans import detail, sales, staging, tables
+from tiffin.plans import detail, polling, sales, staging, tables
 from tiffin.plans.increments import Increment
 from tiffin.plans.integrity import key_problems
+from tiffin.sources.courier_service import CourierService
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.table import TableSpec, Written
 from tiffin.streaming.counts import batch_counts, stage_batch
@@ -247,3 +250,22 @@ def test_usual_references_take_no_room_in_kept_rows_and_all_come_back(spark):
     kept = keep_with_references(lines, {"ref": "key"}, Scratch(spark))
     assert rows(kept) == rows(lines)
     assert size(kept) < size(Scratch(spark).keep(lines)) - 7 * 20_000
+
+
+def test_a_poll_compares_read_and_stored_deliveries_with_one_shuffle_of_each(spark, tmp_path):
+    warehouse, polls = Warehouse.temporary(spark), []
+    warehouse.table(tables.STG_DELIVERIES).upsert(delivery_records(spark, 0, 4990))
+    offered = delivery_records(spark, 0, 5000, rate="IF(id < 7, NULL, 5)").drop("fetched_at")
+    records = [row.asDict() for row in offered.withColumn("delivery_ts", F.expr("string(delivery_ts)")).collect()]
+
+    def get(_, asked):
+        listed = [record for record in records if asked.get("from", "") <= record["delivery_ts"] < asked["to"]]
+        return json.dumps(listed[asked["offset"] :][: asked["limit"]])
+
+    def poll():
+        polls.append(polling.poll_deliveries(warehouse, CourierService(get), Scratch(spark), datetime(2025, 2, 1)).run)
+
+    # The comparison shuffles each side once, and the upsert shuffles the partition that it rewrites.
+    assert bytes_shuffled(spark, tmp_path / "log", poll) < 3.6 * 5000 * TEXT_BYTES
+    assert (polls[0].rows_read, polls[0].rows_written) == (5000, 17)
+    assert rows(warehouse.read(tables.STG_DELIVERIES).select(offered.columns)) == rows(offered)

@@ -112,7 +112,8 @@ def poll_deliveries(
     count = F.count("*").alias("records")
     valid, seen = scratch.keep_and_measure(DELIVERIES.valid(read), count, F.max("delivery_ts").alias("latest"))
     invalid, refused = scratch.keep_and_measure(DELIVERIES.invalid(read), count)
-    news = _unlike(table.spec.latest(valid), table.rows_for(valid.select(*table.spec.key, "delivery_ts")))
+    stored = table.rows_for(valid.select(*table.spec.key, "delivery_ts"), exact=False)
+    news = _unlike(table.spec.latest(valid), stored)
     written, _ = concurrently(
         warehouse.spark,
         lambda: table.upsert(news, finished_runs + 1),
@@ -177,8 +178,11 @@ def _without_poll_time(columns: Sequence[str]) -> list[str]:
 
 
 def _unlike(records: DataFrame, stored: DataFrame) -> DataFrame:
-    values = F.struct(*_without_poll_time(stored.columns)).alias("values")
-    return records.select("*", values).join(stored.select(values), "values", "left_anti")
+    """Both sides have one row per key. Joining on the key alone reuses the shuffle that made ``records`` so."""
+    key = list(DELIVERIES.table.key)
+    values = F.struct(*_without_poll_time(stored.drop(*key).columns))
+    compared = records.join(stored.select(*key, values.alias("stored")), key, "left")
+    return compared.where(~values.eqNullSafe(F.col("stored"))).drop("stored")
 
 
 def _once_per_record(invalid: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -142,7 +142,8 @@ class CourierService:
         self, endpoint: str, parameters: Mapping[str, str], fields: str, windows: DataFrame, scratch: Scratch
     ) -> Fetched:
         readers = windows.selectExpr(*WINDOW, f"explode(sequence(0, {self.readers_per_window - 1})) AS reader")
-        bodies = readers.repartition(self.connections).mapInPandas(
+        # A task asks for its windows in order, which lets the service answer from what it has just read.
+        bodies = readers.repartition(self.connections).sortWithinPartitions(*WINDOW).mapInPandas(
             self._page_reader(endpoint, parameters),
             "window_from string, window_to string, offset bigint, body string, error string",
         )
@@ -155,8 +156,8 @@ class CourierService:
                 "coalesce(error, IF(document.records IS NULL, 'a page is no JSON array', NULL)) AS error",
             )
         )
-        outcomes = scratch.keep(_outcomes(pages))
-        whole = lookup(pages, outcomes.where("error IS NOT NULL"), WINDOW, "left_anti")
+        outcomes, seen = scratch.keep_and_measure(_outcomes(pages), F.count("error").alias("failed"))
+        whole = lookup(pages, outcomes.where("error IS NOT NULL"), WINDOW, "left_anti") if seen["failed"] else pages
         records = whole.selectExpr("*", "posexplode(records) AS (position, record)")
         return Fetched(records.selectExpr(*WINDOW, "offset + position AS record_no", "record"), outcomes)
 
