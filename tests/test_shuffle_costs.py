@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import bytes_shuffled, frame, rows, settings
 from tiffin import PartitionBy, Partitioning, Warehouse
 from tiffin.operators.keys import abridged, assign_ids, hashed_id, id_registry, keep_with_references, with_reference
-from tiffin.plans import detail, polling, sales, staging, tables
+from tiffin.plans import detail, dimensions, polling, sales, staging, tables
 from tiffin.plans.increments import Increment
 from tiffin.plans.integrity import key_problems
 from tiffin.sources.courier_service import CourierService
@@ -269,3 +269,57 @@ def test_a_poll_compares_read_and_stored_deliveries_with_one_shuffle_of_each(spa
     assert bytes_shuffled(spark, tmp_path / "log", poll) < 3.6 * 5000 * TEXT_BYTES
     assert (polls[0].rows_read, polls[0].rows_written) == (5000, 17)
     assert rows(warehouse.read(tables.STG_DELIVERIES).select(offered.columns)) == rows(offered)
+
+
+def restaurants_and_orders(spark, orders):
+    """A warehouse with parsed ``orders`` and three restaurants, of which one has not its first hash as id."""
+    warehouse, known = Warehouse.temporary(spark), [("usual", None), ("other", None), ("moved", 7)]
+    restaurants = frame(spark, "restaurant_id string, id bigint", known)
+    restaurants = restaurants.withColumn("id", F.coalesce("id", hashed_id(["restaurant_id"])))
+    warehouse.table(tables.DM_RESTAURANTS).upsert(restaurants)
+    warehouse.table(tables.PARSED_ORDERS).upsert(orders)
+    return warehouse
+
+
+def test_only_the_last_line_of_a_product_is_shuffled_whole(spark, tmp_path):
+    saved, batches = "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, 0, id) AS update_ts", []
+    order = ("string(id) order_key", saved, "true readable", "'usual' restaurant_id", "1 item_count")
+    items = f"array(struct(string(id % 1000), {TEXT}, id, 1)) items"
+    warehouse = restaurants_and_orders(spark, spark.range(0, 8000, 1, 8).selectExpr(*order, items))
+    run = Increment(warehouse, {}, Scratch(spark))
+    shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: batches.append(detail.PRODUCTS.batch(run)))
+    first_seen = "minute(active_from) * 60 + second(active_from)"
+    found = rows(batches[0].rows, "int(product_id)", first_seen, "product_price")
+    assert found == [(number, number, 7000 + number) for number in range(1000)]
+    assert shuffled < 1.8 * 1000 * TEXT_BYTES
+
+
+def test_only_orders_that_may_yield_no_products_are_shuffled_to_their_restaurants(spark, tmp_path):
+    restaurant = "CASE id WHEN 1 THEN 'moved' WHEN 2 THEN 'missing' WHEN 3 THEN NULL ELSE 'usual' END AS restaurant_id"
+    order = (f"{TEXT} order_key", "id != 4 AS readable", restaurant, "IF(id = 5, NULL, 0) item_count")
+    warehouse, found = restaurants_and_orders(spark, spark.range(0, 5000, 1, 2).selectExpr(*order)), []
+
+    def set_aside():
+        batch = detail.PRODUCTS.batch(Increment(warehouse, {}, Scratch(spark)))
+        found.extend(rows(batch.rejected, "restaurant_id", "reason", "order_key"))
+
+    assert bytes_shuffled(spark, tmp_path / "log", set_aside) < 0.1 * 5000 * TEXT_BYTES
+    unknown = [(None, "unknown_restaurant"), ("missing", "unknown_restaurant")]
+    assert [row[:2] for row in found] == [*unknown, ("usual", "missing_items"), ("usual", "unreadable")]
+
+
+def test_many_orders_give_the_same_products_with_ties_nulls_and_several_restaurants(spark):
+    def one_of(salt, *values):
+        return f"array({', '.join(values)})[pmod(hash(id, {salt}), {len(values)})]"
+
+    saved = one_of(1, "NULL", *(f"TIMESTAMP_NTZ '2025-0{month}-01'" for month in (1, 2, 3)))
+    restaurant = one_of(2, "'usual'", "'other'", "'moved'", "'missing'", "NULL")
+    item = "struct(string(nullif(pmod(hash(id, n), 2500), 0)), string(id), nullif(pmod(hash(n, id), 9), 0), 1)"
+    order = ("string(id) order_key", f"{saved} update_ts", "true readable", f"{restaurant} restaurant_id")
+    items = ("3 item_count", f"transform(array(0, 1, 0), n -> {item}) items")
+    warehouse = restaurants_and_orders(spark, spark.range(0, 4000, 1, 2).selectExpr(*order, *items))
+    orders, restaurants = warehouse.read(tables.PARSED_ORDERS), warehouse.read(tables.DM_RESTAURANTS)
+    batch = detail.PRODUCTS.batch(Increment(warehouse, {}, Scratch(spark)))
+    assert rows(batch.rows) == rows(dimensions.products(orders, restaurants))
+    assert rows(batch.rejected) == rows(dimensions.rejected_items(orders, restaurants))
+    assert len(set(rows(batch.rows, "restaurant_id", "active_from IS NULL"))) == 6

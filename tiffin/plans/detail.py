@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.joins import mark_maybe_matching, matching
 from tiffin.operators.keys import abridged, keep_with_references, with_reference
+from tiffin.operators.pushdown import MOST_LISTED
 from tiffin.operators.quality import REASON, OnError, accepted, rejected
 from tiffin.plans import dimensions, parsing, sales, tables
 from tiffin.plans.increments import Batch, DetailLoad, DetailRun, Increment, run_load
@@ -83,8 +84,12 @@ def _products(run: Increment) -> Batch:
         )
         orders = run.keep_needed(tables.PARSED_ORDERS, _order_keys(run, orders, *held_or_orphaned))
     keys, restaurants = orders.select("order_key"), run.needed(tables.DM_RESTAURANTS, orders.select("restaurant_id"))
-    products = run.scratch.keep(dimensions.products(orders, restaurants))
-    set_aside = {"rejected": dimensions.rejected_items(orders, restaurants), "rechecked": keys}
+    if orders.count() > MOST_LISTED:
+        unusual = dimensions.unusual_restaurants(orders, restaurants, run.scratch)
+        products = run.scratch.keep(dimensions.products_of_many(orders, restaurants, unusual, run.scratch))
+    else:
+        unusual, products = None, run.scratch.keep(dimensions.products(orders, restaurants))
+    set_aside = {"rejected": dimensions.rejected_items(orders, restaurants, unusual), "rechecked": keys}
     if run.is_first or (unfounded := _unfounded_products(run, keys, products)).isEmpty():
         return Batch(products, **set_aside)
 

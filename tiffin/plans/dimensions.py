@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.documents import parse_documents
 from tiffin.functions.times import OPEN_END, calendar_parts, time_literal
-from tiffin.operators.joins import lookup
-from tiffin.operators.keys import with_reference
+from tiffin.operators.joins import lookup, mark_maybe_matching, maybe_matching, sift
+from tiffin.operators.keys import abridged, hashed_id, with_reference
 from tiffin.operators.merge import latest_of_few_repeats, latest_per_key
 from tiffin.operators.quality import REASON, Rule, accepted, check, failing, in_range, passing, required
 from tiffin.plans.parsing import IS_FINISHED, item_lines
 from tiffin.plans.tables import WHOLE
+from tiffin.storage.scratch import Scratch
 
 UNREADABLE = Rule("unreadable", "NOT readable")
 UNKNOWN_RESTAURANT = Rule("unknown_restaurant", "restaurant_ref IS NULL")
@@ -28,6 +29,10 @@ ITEM_RULES = required("product_id", "product_name", "price")
 
 IS_DELIVERED = "courier_id IS NOT NULL AND delivery_id IS NOT NULL"
 
+# What a line says of its product, after the fields that rank it among the product's lines.
+_LINE = """struct(update_ts AS seen_at, order_key AS seen_in_order, position AS seen_at_position,
+    product_name, price AS product_price)"""
+
 
 def check_users(staged: DataFrame) -> DataFrame:
     users = parse_documents(staged, "object_value", "name: string, login: string").selectExpr(
@@ -91,14 +96,41 @@ def products_of_lines(lines: DataFrame, restaurants: DataFrame) -> DataFrame:
     Lines are reduced to one row per product and restaurant before restaurants are looked up, so the
     join never sees the many lines of a busy restaurant.
     """
-    last_line = """max(struct(update_ts AS seen_at, order_key AS seen_in_order,
-        position AS seen_at_position, product_name, price AS product_price)) AS line"""
-    offers = lines.groupBy("product_id", "restaurant_id").agg(
-        F.expr("min(update_ts) AS active_from"), F.expr(last_line)
+    return _products_of_offers(_offers(lines, restaurants))
+
+
+def unusual_restaurants(orders: DataFrame, restaurants: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``restaurant_id`` of ``orders`` that is null or unknown, or has not its first hash as id."""
+    return abridged(restaurants, orders.select("restaurant_id"), scratch).select("restaurant_id")
+
+
+def products_of_many(orders: DataFrame, restaurants: DataFrame, unusual: DataFrame, scratch: Scratch) -> DataFrame:
+    """As :func:`products`, for many orders that are kept in files, given their :func:`unusual_restaurants`.
+
+    The more products there are, the fewer lines of each a task can combine. So the first and last time of every
+    product are found beforehand, and a line from before the last usually escapes the shuffle.
+    """
+    doubtful, usual = map(usable_items, sift(orders, unusual))
+    ends = ("min(update_ts) AS active_from", "max(update_ts) AS update_ts")
+    spans = scratch.keep(usual.groupBy("product_id").agg(*map(F.expr, ends)))
+    last_lines = maybe_matching(usual, spans.drop("active_from")).select(
+        "product_id", "restaurant_id", F.expr(f"{_LINE} AS line"), hashed_id(["restaurant_id"]).alias("restaurant_ref")
     )
+    return _products_of_offers(
+        _offers(doubtful, restaurants)
+        .unionByName(last_lines, allowMissingColumns=True)
+        .unionByName(spans.drop("update_ts"), allowMissingColumns=True)
+    )
+
+
+def _offers(lines: DataFrame, restaurants: DataFrame) -> DataFrame:
+    ends = ("min(update_ts) AS active_from", f"max({_LINE}) AS line")
+    return _with_restaurant(lines.groupBy("product_id", "restaurant_id").agg(*map(F.expr, ends)), restaurants, "inner")
+
+
+def _products_of_offers(offers: DataFrame) -> DataFrame:
     return (
-        _with_restaurant(offers, restaurants, "inner")
-        .groupBy("product_id")
+        offers.groupBy("product_id")
         .agg(
             F.expr("min(active_from) AS active_from"),
             F.expr("max(struct(line, restaurant_id, restaurant_ref)) AS offer"),
@@ -108,10 +140,16 @@ def products_of_lines(lines: DataFrame, restaurants: DataFrame) -> DataFrame:
     )
 
 
-def rejected_items(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """The whole orders and the single lines that contribute nothing to :func:`products`."""
-    columns = ["order_key", "position", REASON, "restaurant_id", "update_ts"]
-    whole = failing(_with_restaurant(orders, restaurants), [UNREADABLE, UNKNOWN_RESTAURANT, MISSING_ITEMS])
+def rejected_items(orders: DataFrame, restaurants: DataFrame, unusual: DataFrame | None = None) -> DataFrame:
+    """The whole orders and the single lines that contribute nothing to :func:`products`.
+
+    Given the :func:`unusual_restaurants`, only the orders that may be rejected are joined to their restaurant.
+    """
+    columns, suspects = ["order_key", "position", REASON, "restaurant_id", "update_ts"], orders
+    if unusual is not None:
+        marked = mark_maybe_matching(orders, "is_unusual", unusual)
+        suspects = marked.where(f"is_unusual OR {UNREADABLE.broken_when} OR {MISSING_ITEMS.broken_when}")
+    whole = failing(_with_restaurant(suspects, restaurants), [UNREADABLE, UNKNOWN_RESTAURANT, MISSING_ITEMS])
     lines = failing(item_lines(orders), ITEM_RULES)
     return whole.withColumn("position", F.lit(WHOLE)).select(columns).union(lines.select(columns))
 
